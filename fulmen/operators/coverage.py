@@ -12,16 +12,22 @@ BAND_DEGREES = 0.25
 MAX_BROADCAST_EDGES = 1_000_000
 
 
-def edges_by_band(outlines: DataFrame) -> DataFrame:
-    """Per `band` of latitude, the `views` that reach it: each a sector with its edges through that band."""
+def outline_edges(outlines: DataFrame) -> DataFrame:
+    """One row per `edge` (from vertex `a` to vertex `b`) of each sector's closed outline."""
     vertices = F.col("vertices")
 
     def edge(vertex: Column, position: Column) -> Column:
         return F.struct(vertex.alias("a"), F.get(vertices, (position + 1) % F.array_size(vertices)).alias("b"))
 
-    ends = [cell_number(F.greatest(F.least(end, F.lit(90.0)), F.lit(-90.0)), BAND_DEGREES) for end in ("edge.a.lat", "edge.b.lat")]
+    return outlines.select("sector", F.explode(F.transform(vertices, edge)).alias("edge"))
+
+
+def edges_by_band(outlines: DataFrame) -> DataFrame:
+    """Per `band` of latitude, the `views` that reach it: each a sector with its edges through that band."""
+    on_globe = [F.greatest(F.least(f"edge.{end}.lat", F.lit(90.0)), F.lit(-90.0)) for end in "ab"]
+    ends = [cell_number(latitude, BAND_DEGREES) for latitude in on_globe]
     return (
-        outlines.select("sector", F.explode(F.transform(vertices, edge)).alias("edge"))
+        outline_edges(outlines)
         .withColumn("band", F.explode(F.sequence(*ends)))
         .groupBy("band", "sector")
         .agg(F.collect_list("edge").alias("edges"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from fulmen.functions.times import from_micros
 from fulmen.operators.ordering import last_per_key
+from fulmen.sources.schemas import TABLES, ddl
+from fulmen.sources.store import no_rows
+from fulmen.sources.workspace import exists
 
 BODY_MARK = "BODY"
 # Of several archives with the same content name, the last in this order counts.
@@ -30,6 +33,8 @@ _READ_BYTES = 2**20
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files in and below a folder, in the layout of the `zip_archives` table."""
+    if not exists(spark, folder):
+        return no_rows(spark, ddl(TABLES["zip_archives"]))
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from fulmen.operators.lookup import ShiftLookup
 from fulmen.session import build_session
+from fulmen.sources.tables import read_table
+from tests.samples import SMALL_LUT, table
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,13 @@ def large_sample_dir():
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def sample_lookup(spark, sample_dir):
+    return ShiftLookup.prepare(read_table(spark, sample_dir, "lut_native")).materialized()
+
+
+@pytest.fixture(scope="session")
+def small_lookup(spark):
+    return ShiftLookup.prepare(table(spark, "lut_native", SMALL_LUT)).materialized()
