@@ -71,9 +71,10 @@ def noise_event_classifier(
     kept = ["event_id", "is_test", "label"]
     examples = materialize(with_window_features(labelled, *kept), "noise-examples")
 
+    # Every split sees all features: with so few, a tree that drew only uninformative ones would stop growing.
     stages = [
         VectorAssembler(inputCols=examples.drop(*kept).columns, outputCol="features"),
-        RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed),
+        RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed),
     ]
     fit_and_save(Pipeline(stages=stages), examples.where(~F.col("is_test")), folder, "noise_model")
 

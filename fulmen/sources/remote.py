@@ -82,14 +82,14 @@ def transfer(products: DataFrame, service: RemoteService, folder: str) -> DataFr
 
 
 def _transfer(service: RemoteService, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    connection = _Connection(service, SharedFolder(folder))
+    connection = Connection(service, SharedFolder(folder))
     for batch in batches:
         outcomes = [row | connection.fetch(row["collection_code"], row["base_name"]) for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(outcomes, _REPORT)
 
 
 @dataclass
-class _Connection:
+class Connection:
     """One task's use of the service. It keeps its token until the service rejects it."""
 
     service: RemoteService

@@ -49,3 +49,14 @@ def sample_lookup(spark, sample_dir):
 @pytest.fixture(scope="session")
 def small_lookup(spark):
     return ShiftLookup.prepare(table(spark, "lut_native", SMALL_LUT)).materialized()
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Plan as for large data: small shuffles keep all their tasks, and only hinted tables are broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
