@@ -24,7 +24,7 @@ class YearWrap(Enum):
 def month_blend(date: Column | str, year_wrap: YearWrap = YearWrap.SAME_YEAR) -> dict[str, Column]:
     """The months enclosing a date, the days `elapsed` since `month_a`'s 15th and the `span` to `month_b`'s.
 
-    On a 15th both months are the date's own and the span is 0.
+    On a 15th both months are the date's own, no day has elapsed and the span counts as 1.
     """
     date = column(date)
     day = F.dayofmonth(date)
@@ -38,11 +38,17 @@ def month_blend(date: Column | str, year_wrap: YearWrap = YearWrap.SAME_YEAR) ->
         "month_a": month_a,
         "month_b": month_b,
         "elapsed": F.datediff(date, mid_a),
-        "span": F.datediff(mid_b, mid_a),
+        "span": F.when(day == MID_MONTH, 1).otherwise(F.datediff(mid_b, mid_a)),
     }
 
 
 def blended(value_a: Column, value_b: Column) -> Column:
     """The value on the date that the row's `month_blend` columns describe."""
-    span = F.col("span")
-    return F.when(span == 0, value_a).otherwise((value_b - value_a) / span * F.col("elapsed") + value_a)
+    return (value_b - value_a) / F.col("span") * F.col("elapsed") + value_a
+
+
+def calendar_day(date: Column | str) -> Column:
+    """A number that dates share if they have the same blend: the day of the year, plus 1,000 in leap years."""
+    year = F.year(date)
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    return F.dayofyear(date) + F.when(is_leap, 1_000).otherwise(0)

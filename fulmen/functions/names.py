@@ -13,7 +13,8 @@ from fulmen.functions.numbers import column
 STAMP = r"[0-9]{14}"
 PREFIX = r"(?s)\A(.*?--)"
 PRODUCT_COUNTER = r"_([0-9]{4})_0000\z"
-DATA_FILE = r"(?s)\A(.*?--)(.*)([0-9]{4})_.{4}\.nc\z"
+FILE_ENDING = r"(?s)\A([0-9]{4})_.{4}\.nc\z"
+FILE_ENDING_LENGTH = 12
 EVERY_EIGHT_DIGITS = r"(?=([0-9]{8}))"
 
 # What identifies one cycle of one station's product, in the catalogue and on disk.
@@ -58,11 +59,18 @@ def product_cycle(name: Column | str) -> dict[str, Column]:
 
 
 def file_cycles(file_name: Column | str) -> dict[str, Column]:
-    """Every cycle key that a file name answers to, one row each; none unless it names a data file.
+    """The `prefix`, `counter` and all `dates` that a file name answers to; no dates unless it is a data file.
 
     The date may stand anywhere between prefix and counter. Listing each run of eight digits there turns
     that wildcard match into an equality.
     """
-    prefix, middle, counter = (F.regexp_extract(file_name, DATA_FILE, group) for group in (1, 2, 3))
+    name = column(file_name)
+    counter = F.regexp_extract(F.right(name, F.lit(FILE_ENDING_LENGTH)), FILE_ENDING, 1)
+    prefix_length = F.instr(name, "--") + 1
+    middle = name.substr(prefix_length + 1, F.length(name) - prefix_length - FILE_ENDING_LENGTH)
     dates = F.array_distinct(F.regexp_extract_all(middle, F.lit(EVERY_EIGHT_DIGITS), 1))
-    return {"prefix": prefix, "date_text": F.explode(dates), "counter": counter}
+    return {
+        "prefix": F.left(name, prefix_length),
+        "counter": counter,
+        "dates": F.when(name.contains("--") & (counter != ""), dates),
+    }

@@ -38,8 +38,8 @@ def rejected_names(products: DataFrame) -> DataFrame:
     return products.where(F.col("status") != "ok").select("product_name", F.col("status").alias("reason"))
 
 
-def held_cycles(files: DataFrame) -> DataFrame:
-    """One row per cycle key that local files answer to, with totals over those files.
+def held_cycles(files: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per cycle key that local files answer to on the dates of `products`, with totals over those files.
 
     A file may match through its creation or end stamp although its data are of another day. `n_true` counts
     the files whose data do start on that date, and `newest_true` is the latest creation stamp among them.
@@ -49,6 +49,8 @@ def held_cycles(files: DataFrame) -> DataFrame:
         files.where(F.col("file_name").endswith(".nc"))
         .withColumns({"data_date": names.data_date("file_name"), "created": names.created_stamp("file_name")})
         .withColumns(names.file_cycles("file_name"))
+        .withColumn("date_text", F.explode_outer("dates"))
+        .join(products.select("date_text").distinct(), "date_text", "left_semi")
         .groupBy(CYCLE_KEY)
         .agg(
             F.count("*").alias("n_files"),
@@ -89,4 +91,4 @@ def audit_skips(products: DataFrame, held: DataFrame) -> DataFrame:
 
 def files_by_product(files: DataFrame, registry: Registry) -> DataFrame:
     """Each local file once for every `product` whose name pattern it contains."""
-    return files.withColumn("product", F.explode(registry.products_named_in("file_name")))
+    return files.withColumn("product", F.explode(registry.products_named_in("file_name"))).dropna(subset="product")

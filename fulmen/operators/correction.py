@@ -33,6 +33,18 @@ def shifted() -> dict[str, Column]:
     }
 
 
+def with_settled(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Like `withColumns`, but the values are computed here, once, and later steps start afresh from them.
+
+    Spark would otherwise copy their formulas into every later filter and fuse all steps into one generated
+    method. Beyond 8,000 bytes the JVM only interprets such a method, which is some forty times slower. Neither
+    copying nor fusing reaches across a generator that holds a lambda.
+    """
+    packed = rows.withColumn("_settled", F.struct(*[value.alias(name) for name, value in values.items()]))
+    kept = [name for name in rows.columns if name not in values]
+    return packed.select(*kept, F.inline(F.transform(F.array("_settled"), lambda settled: settled)))
+
+
 def correct(observations: DataFrame, lookup: ShiftLookup, date: Column, box: Box | None = None) -> DataFrame:
     """Correct time and position with the tables of `date`, keeping rows whose new position is in `box`.
 
@@ -40,7 +52,7 @@ def correct(observations: DataFrame, lookup: ShiftLookup, date: Column, box: Box
     """
     if box is not None:
         observations = observations.where(box.grown(lookup.position_margin_deg).holds())
-    corrected = lookup.with_shifts(observations, date).withColumns(shifted()).select(observations.columns)
+    corrected = with_settled(lookup.with_shifts(observations, date), shifted()).select(observations.columns)
     return corrected if box is None else corrected.where(box.holds())
 
 
@@ -66,9 +78,10 @@ def correct_by_unit(
     """
     margin_ns = lookup.time_margin_ns
     timed = observations.where(period.holds("time_ns", margin_ns) if period else F.isnotnull("time_ns"))
-    own = floor_div("time_ns", unit.length_ns)
     after_boundary = F.pmod("time_ns", F.lit(unit.length_ns)) < margin_ns
-    tried = timed.withColumn("_unit", F.explode(F.sequence(own - after_boundary.cast("long"), own)))
+    steps_back = F.explode(F.when(after_boundary, F.lit([0, 1])).otherwise(F.lit([0])))
+    own_unit = floor_div("time_ns", unit.length_ns)
+    tried = timed.withColumn("_back", steps_back).withColumn("_unit", own_unit - F.col("_back")).drop("_back")
 
     date = F.date_from_unix_date(floor_div("_unit", DAY_NS // unit.length_ns).cast("int"))
     corrected = correct(tried, lookup, date, box)

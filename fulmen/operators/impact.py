@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fulmen.functions.geo import GLOBE, cell_number, great_circle_km, map_cell
 from fulmen.functions.months import YearWrap, month_blend
 from fulmen.functions.times import utc_date
+from fulmen.operators.correction import with_settled
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.lut import SHIFTS
 from fulmen.sources.workspace import materialize
@@ -83,8 +84,10 @@ def year_wrap_difference(observations: DataFrame, lookup: ShiftLookup) -> DataFr
     date = utc_date("time_ns")
     blend = month_blend(date)
     first = _shifted_on_own_date(observations.where(blend["month_a"] > blend["month_b"]), lookup)
-    kept = first.where("has_pixel").select("time_ns", "latitude", "longitude", F.struct(*SHIFTS).alias("same_year"))
-    both = lookup.with_shifts(kept, date, year_wrap=YearWrap.CALENDAR)
+    kept = with_settled(first, {"same_year": F.when(F.col("has_pixel"), F.struct(*SHIFTS))})
+    kept = kept.select("time_ns", "latitude", "longitude", "same_year").where(F.isnotnull("same_year"))
+    second = lookup.with_shifts(kept, date, year_wrap=YearWrap.CALENDAR)
+    both = with_settled(second, {name: F.col(name) for name in ("has_pixel", *SHIFTS)})
     undefined = F.isnan(sum(F.col(name) + F.col(f"same_year.{name}") for name in SHIFTS))
     return (
         both.where(F.col("has_pixel") & ~undefined)
@@ -117,7 +120,7 @@ def seen_positions(
     for _ in range(max_steps):
         # Finished rows look up no position, which makes the remaining steps nearly free for them.
         shifted = lookup.with_shifts(state, utc_date("time_ns"), F.when(searching, F.col("seen_lat")), "seen_lon")
-        state = shifted.withColumns(step).select(state.columns)
+        state = with_settled(shifted, step).select(state.columns)
         if not lookup.profile.shared_geometry:
             state = materialize(state, "seen-positions")
     return state.withColumns({name: F.when(F.col("status") == "converged", F.col(name)) for name in guess})

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulmen.functions.times import to_micros
-
 Span = tuple[str, str]
 
-# Buckets are 2**32 microseconds (72 minutes) wide at level 0 and 32 times as wide at each further level.
-_BASE_BITS = 32
+# Buckets are 2**12 seconds (68 minutes) wide at level 0 and 32 times as wide at each further level.
+_BASE_BITS = 12
 _LEVEL_BITS = 5
 _LEVELS = 6
 
@@ -25,7 +23,7 @@ def overlap_join(
     """
 
     def hull(rows: DataFrame, span: Span, name: str) -> DataFrame:
-        ends = [to_micros(end) for end in span]
+        ends = [F.to_unix_timestamp(F.col(end)) for end in span]
         known = rows.where(F.isnotnull(span[0]) & F.isnotnull(span[1]))
         return known.withColumn(name, F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")))
 
@@ -45,8 +43,8 @@ def _holding_the_start(outer: DataFrame, span: str, inner: DataFrame, other: str
     An interval is filed at the finest level where it covers at most 33 buckets, however long it is.
     """
 
-    def bucket(micros: str) -> Column:
-        return F.call_function("shiftright", F.col(micros), F.col("_level") * _LEVEL_BITS + _BASE_BITS)
+    def bucket(seconds: str) -> Column:
+        return F.call_function("shiftright", F.col(seconds), F.col("_level") * _LEVEL_BITS + _BASE_BITS)
 
     length = F.col(f"{span}.high") - F.col(f"{span}.low")
     level = sum((length >= 2 ** (_BASE_BITS + _LEVEL_BITS * step)).cast("int") for step in range(1, _LEVELS))

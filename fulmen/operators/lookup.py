@@ -1,18 +1,20 @@
 """Finding the parallax and travel-time shifts of observations without shuffling them.
 
-Two tables serve every date of the year: the nearest pixel of each grid cell, and each pixel's monthly values.
-Observations are joined to both and interpolate their own date, so nothing here grows with the observations
-or with the number of days in a run.
+Three tables serve every date: the nearest pixel of each grid cell, each pixel's monthly values, and the month
+weights of each day of the year. Observations are joined to them and interpolate their own date, so nothing
+here grows with the observations or with the number of days in a run.
 """
 
 import logging
 import math
+from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.months import MONTHS, YearWrap, blended, month_blend
+from fulmen.functions.months import MONTHS, YearWrap, blended, calendar_day, month_blend
 from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
 from fulmen.operators.regrid import GRID_SIDE, lookup_cell, nearest_pixels
@@ -21,12 +23,14 @@ from fulmen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A pixel takes about 750 bytes. Larger tables are joined by shuffle, each pixel spread over `_SALTS` tasks.
-MAX_BROADCAST_PIXELS = 400_000
+# A pixel takes 400 bytes. Larger tables are joined by shuffle, each pixel spread over `_SALTS` tasks.
+MAX_BROADCAST_PIXELS = 1_000_000
 _SALTS = 64
 
 # Cells travel in strips of 16 along a grid row, which bounds the cell table at 129,600 rows (about 20 MB).
-_STRIP = 16
+_STRIP_BITS = 4
+_STRIP = 2**_STRIP_BITS
+_MONTHLY = ("new_lon_ice", "new_lat_ice", "temporal_shift")
 _PROFILE_SCHEMA = (
     "months array<int>, n_pixels bigint, shared_geometry boolean, max_shift_deg double, max_dtime_ms double"
 )
@@ -35,52 +39,47 @@ _OVERSHOOT = 1.11
 
 
 @dataclass(frozen=True)
-class ShiftLookup:
-    """The look-up tables, prepared for joining.
-
-    `strips` is None if the months do not share their pixel positions. The nearest pixel then depends on the
-    date and is worked out for the dates and grid rows that the observations need.
-    """
+class ShiftLookup(ABC):
+    """The look-up tables, prepared for joining. Get one from `prepare` or `load`."""
 
     profile: lut.Profile
-    pixels: DataFrame
-    strips: DataFrame | None
+    tables: dict[str, DataFrame]
     max_broadcast_pixels: int = MAX_BROADCAST_PIXELS
 
-    @classmethod
-    def prepare(cls, native: DataFrame, max_broadcast_pixels: int = MAX_BROADCAST_PIXELS) -> "ShiftLookup":
+    @staticmethod
+    def prepare(native: DataFrame, max_broadcast_pixels: int = MAX_BROADCAST_PIXELS) -> "ShiftLookup":
         profile = lut.Profile.of(native)
         if missing := sorted(set(MONTHS) - set(profile.months)):
             log.warning("The look-up table lacks months %s: dates that need them get no shift", missing)
-
-        usable = native.where(lut.sees_earth() & F.col("month_no").isin(*MONTHS))
-        by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct(*lut.VALUES))))
-        pixels = usable.groupBy("src_id").agg(by_month.alias("by_month"))
+        usable = native.where(lut.sees_earth() & F.col("month_no").between(1, 12))
         if not profile.shared_geometry:
-            return cls(profile, pixels, None, max_broadcast_pixels)
+            return _MovingPixels(profile, {"native": usable})
+
+        strips = _as_strips(nearest_pixels(usable.where(F.col("month_no") == profile.months[0])))
+        if profile.n_pixels > max_broadcast_pixels:
+            # Of a table finer than the grid, at most one pixel per cell is ever used.
+            strips = materialize(strips, "lookup-strips")
+            chosen = materialize(_as_cells(strips).select("src_id").distinct(), "lookup-chosen")
+            usable, profile = usable.join(chosen, "src_id", "left_semi"), replace(profile, n_pixels=chosen.count())
+        return _FixedPixels(profile, {"strips": strips, "pixels": _by_pixel(usable)}, max_broadcast_pixels)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str, max_broadcast_pixels: int = MAX_BROADCAST_PIXELS) -> "ShiftLookup":
+        profile = lut.Profile(**spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/profile").first().asDict())
+        kind, names = (_FixedPixels, ["strips", "pixels"]) if profile.shared_geometry else (_MovingPixels, ["native"])
+        return kind(profile, {name: spark.read.parquet(f"{folder}/{name}") for name in names}, max_broadcast_pixels)
 
-        cells = nearest_pixels(usable.where(F.col("month_no") == profile.months[0]))
-        return cls(profile, pixels, _as_strips(cells), max_broadcast_pixels)
+    def save(self, folder: str) -> "ShiftLookup":
+        """Store the prepared tables, so that later runs can `load` them instead of regridding."""
+        stored = {name: write_table(rows, folder, name) for name, rows in self.tables.items()}
+        spark = next(iter(stored.values())).sparkSession
+        profile = spark.createDataFrame(pa.Table.from_pylist([asdict(self.profile)]), _PROFILE_SCHEMA)
+        write_table(profile, folder, "profile")
+        return replace(self, tables=stored)
 
     def materialized(self) -> "ShiftLookup":
         """Work the tables out now, for a run that goes on to use them in several steps."""
-        strips = None if self.strips is None else materialize(self.strips, "lookup-strips")
-        return replace(self, pixels=materialize(self.pixels, "lookup-pixels"), strips=strips)
-
-    def save(self, folder: str) -> "ShiftLookup":
-        """Store the prepared tables, so that later runs can `load` them instead of regridding."""
-        spark = self.pixels.sparkSession
-        write_table(self.pixels, folder, "pixels")
-        if self.strips is not None:
-            write_table(self.strips, folder, "strips")
-        write_table(spark.createDataFrame([asdict(self.profile)], _PROFILE_SCHEMA), folder, "profile")
-        return self.load(spark, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ShiftLookup":
-        profile = lut.Profile(**spark.read.parquet(f"{folder}/profile").first().asDict())
-        strips = spark.read.parquet(f"{folder}/strips") if profile.shared_geometry else None
-        return cls(profile, spark.read.parquet(f"{folder}/pixels"), strips)
+        return replace(self, tables={name: materialize(rows, f"lookup-{name}") for name, rows in self.tables.items()})
 
     @property
     def time_margin_ns(self) -> int:
@@ -104,61 +103,89 @@ class ShiftLookup:
 
         The shifts are 0 without a position or a pixel, and NaN where the pixel leaves them undefined.
         """
-        blend = month_blend("lut_date", year_wrap)
-        placed = rows.withColumns({"lut_date": date, **lookup_cell(latitude, longitude)}).withColumns(blend)
-        joined = self._with_monthly_values(self._with_pixel(placed, year_wrap))
-
-        sides = {side: F.try_element_at("by_month", F.col(f"month{side}")) for side in ("_a", "_b")}
-        values = {name: blended(F.col("_a")[name], F.col("_b")[name]) for name in lut.VALUES}
-        found = {name: F.coalesce(shift, F.lit(0.0)) for name, shift in lut.shifts(values).items()}
-        return (
-            joined.withColumns(sides)
-            .withColumns({"has_pixel": F.isnotnull("_a") & F.isnotnull("_b"), **found})
-            .drop("lut_date", "src_id", "by_month", *sides, *blend)
-        )
+        placed = rows.withColumns({"lut_date": date, **lookup_cell(latitude, longitude)})
+        shifts = [F.coalesce(name, F.lit(0.0)).alias(name) for name in lut.SHIFTS]
+        found = self._join_shifts(placed, year_wrap)
+        return found.select(*rows.columns, "iy", "ix", F.isnotnull("dtime_ms").alias("has_pixel"), *shifts)
 
+    @abstractmethod
     def monthly_cells(self) -> DataFrame:
         """The regridded tables: `month_no`, `iy`, `ix` and the three shifts of every cell with a pixel."""
-        if self.strips is None:
-            cells = nearest_pixels(self._native(), by=["month_no"]).join(self._native(), ["month_no", "src_id"])
-        else:
-            cells = _as_cells(self.strips).join(self._native(), "src_id")
-        return cells.withColumns(lut.shifts()).select("month_no", "iy", "ix", *lut.SHIFTS)
 
-    def _native(self) -> DataFrame:
-        monthly = self.pixels.select("src_id", F.explode("by_month").alias("month_no", "values"))
-        return monthly.select("src_id", "month_no", "values.*")
-
-    def _with_pixel(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
-        if self.strips is not None:
-            return (
-                placed.withColumn("strip", _strip_number())
-                .join(F.broadcast(self.strips), "strip", "left")
-                .withColumn("src_id", F.get("src_ids", F.col("ix") % _STRIP))
-                .drop("strip", "src_ids")
-            )
-        needed = materialize(placed.select("lut_date", "iy").distinct(), "lookup-rows")
-        dated = lut.interpolate(self._native(), needed.select("lut_date").distinct(), year_wrap)
-        cells = materialize(nearest_pixels(dated, by=["lut_date"], grid_rows=needed), "lookup-cells")
-        return placed.join(cells.drop("distance_km"), ["lut_date", "iy", "ix"], "left")
-
-    def _with_monthly_values(self, rows: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _join_shifts(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
+        """Add the shifts of each row's `lut_date`, `iy` and `ix`; null without a pixel."""
+
+
+class _FixedPixels(ShiftLookup):
+    """The usual case: all months have the same pixels in the same places, so a cell's pixel never changes."""
+
+    def monthly_cells(self) -> DataFrame:
+        pixels = self.tables["pixels"].withColumn("month_no", F.lit(self.profile.months))
+        cells = _as_cells(self.tables["strips"]).join(pixels, "src_id")
+        monthly = cells.select("iy", "ix", "lon", "lat", F.inline(F.arrays_zip("month_no", *_MONTHLY)))
+        return monthly.withColumns(lut.shifts()).select("month_no", "iy", "ix", *lut.SHIFTS)
+
+    def _join_shifts(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
+        day = F.when(F.isnotnull("ix"), calendar_day("lut_date"))
+        rows = (
+            placed.withColumns({"calendar_day": day, "strip": _strip_number()})
+            .join(F.broadcast(self._calendar(year_wrap)), "calendar_day", "left")
+            .join(F.broadcast(self.tables["strips"]), "strip", "left")
+            .withColumn("src_id", F.get("src_ids", F.col("ix").bitwiseAND(_STRIP - 1)))
+        )
+        values = {name: blended(F.get(name, "place_a"), F.get(name, "place_b")) for name in _MONTHLY}
+        return self._join_pixels(rows).withColumns(lut.shifts(values))
+
+    def _calendar(self, year_wrap: YearWrap) -> DataFrame:
+        """The blend of all 731 days of a common and a leap year, with its months' places in the pixels' arrays."""
+        date = F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int"))
+        days = self.tables["pixels"].sparkSession.range(0, 731, numPartitions=1).select(date.alias("date"))
+        months = F.lit(self.profile.months)
+        places = [(F.array_position(months, F.col(f"month_{side}")) - 1).cast("int") for side in "ab"]
+        blends = days.withColumns(month_blend("date", year_wrap)).select(calendar_day("date"), "elapsed", "span", *places)
+        return blends.toDF("calendar_day", "elapsed", "span", "place_a", "place_b")
+
+    def _join_pixels(self, rows: DataFrame) -> DataFrame:
+        pixels = self.tables["pixels"]
         if self.profile.n_pixels <= self.max_broadcast_pixels:
-            return rows.join(F.broadcast(self.pixels), "src_id", "left")
-        copies = self.pixels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        return salted.join(copies, ["src_id", "_salt"], "left").drop("_salt")
+            return rows.join(F.broadcast(pixels), "src_id", "left")
+        copies = pixels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return rows.withColumn("_salt", F.spark_partition_id() % _SALTS).join(copies, ["src_id", "_salt"], "left")
+
+
+class _MovingPixels(ShiftLookup):
+    """Pixels move or are missing in some months, so each date that the rows need is regridded on its own."""
+
+    def monthly_cells(self) -> DataFrame:
+        native = self.tables["native"]
+        cells = nearest_pixels(native, by=["month_no"]).join(native, ["month_no", "src_id"])
+        return cells.withColumns(lut.shifts()).select("month_no", "iy", "ix", *lut.SHIFTS)
+
+    def _join_shifts(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
+        cell = ["lut_date", "iy", "ix"]
+        needed = materialize(placed.select(cell).distinct(), "lookup-needed")
+        dated = lut.interpolate(self.tables["native"], needed.select("lut_date").distinct(), year_wrap)
+        cells = nearest_pixels(dated, by=["lut_date"], grid_rows=needed).join(needed, cell, "left_semi")
+        shifts = cells.join(dated, ["lut_date", "src_id"]).withColumns(lut.shifts()).select(*cell, *lut.SHIFTS)
+        return placed.join(materialize(shifts, "lookup-shifts"), cell, "left")
+
+
+def _by_pixel(native: DataFrame) -> DataFrame:
+    """One row per pixel, with an array of each monthly value in the order of the months."""
+    months = F.sort_array(F.collect_list(F.struct("month_no", *_MONTHLY))).alias("months")
+    pixels = native.groupBy("src_id", "lon", "lat").agg(months)
+    return pixels.select("src_id", "lon", "lat", *[f"months.{name}" for name in _MONTHLY])
 
 
 def _strip_number() -> Column:
-    return F.call_function("div", F.col("iy") * GRID_SIDE + F.col("ix"), F.lit(_STRIP))
+    return F.shiftright(F.col("iy") * GRID_SIDE + F.col("ix"), _STRIP_BITS)
 
 
 def _as_strips(cells: DataFrame) -> DataFrame:
-    places = [f"max(IF(ix % {_STRIP} = {place}, src_id, NULL))" for place in range(_STRIP)]
-    return cells.groupBy("iy", _strip_number().alias("strip")).agg(
-        F.expr(f"array({', '.join(places)})").alias("src_ids")
-    ).drop("iy")
+    places = ", ".join(f"max(IF(place = {place}, src_id, NULL))" for place in range(_STRIP))
+    strips = cells.withColumn("place", F.col("ix") % _STRIP).groupBy("iy", _strip_number().alias("strip"))
+    return strips.agg(F.expr(f"array({places})").alias("src_ids")).drop("iy")
 
 
 def _as_cells(strips: DataFrame) -> DataFrame:
@@ -166,5 +193,5 @@ def _as_cells(strips: DataFrame) -> DataFrame:
     return (
         strips.select("strip", F.posexplode("src_ids").alias("place", "src_id"))
         .where(F.isnotnull("src_id"))
-        .select((cell / GRID_SIDE).cast("int").alias("iy"), (cell % GRID_SIDE).cast("int").alias("ix"), "src_id")
+        .select((cell / GRID_SIDE).cast("int").alias("iy"), (cell % GRID_SIDE).alias("ix"), "src_id")
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.months import MONTHS, YearWrap, blended, month_blend
+from fulmen.functions.months import YearWrap, blended, month_blend
 from fulmen.functions.numbers import is_finite, is_known, nan_to_null
 
 VALUES = ("lon", "lat", "new_lon_ice", "new_lat_ice", "temporal_shift")
@@ -21,8 +21,8 @@ def sees_earth() -> Column:
 
 
 def shifts(values: dict[str, Column] | None = None) -> dict[str, Column]:
-    """The three shifts that a pixel's values imply; by default, the values in the row's own columns."""
-    values = values or {name: F.col(name) for name in VALUES}
+    """The three shifts that a pixel's values imply: the given ones, and otherwise the row's own columns."""
+    values = {name: F.col(name) for name in VALUES} | (values or {})
     return {
         "dlon": values["new_lon_ice"] - values["lon"],
         "dlat": values["new_lat_ice"] - values["lat"],
@@ -66,7 +66,7 @@ class Profile:
 
         shift = shifts()
         months = (
-            native.where(sees_earth() & F.col("month_no").isin(*MONTHS))
+            native.where(sees_earth() & F.col("month_no").between(1, 12))
             .groupBy("month_no")
             .agg(
                 F.count("*").alias("n_pixels"),

@@ -57,8 +57,9 @@ def download_missing(
 ) -> DataFrame:
     """Download the products that are not local to `<out_dir>/landing`, and report on each transfer."""
     folder = output_folder(spark, out_dir)
-    held = catalog.held_cycles(DataFrame.union(*_inventory(spark, data_dir, folder)))
-    missing = catalog.missing_products(_listed_products(spark, data_dir, product, period), held)
+    products = _listed_products(spark, data_dir, product, period)
+    held = catalog.held_cycles(DataFrame.union(*_inventory(spark, data_dir, folder)), products)
+    missing = catalog.missing_products(products, held)
     return _log_outcomes(write_table(remote.transfer(missing, service, f"{folder}/landing"), folder, "transfers"))
 
 
@@ -100,7 +101,7 @@ def incremental_fetch(
 
 def _plan(products: DataFrame, inventory: DataFrame, landed: DataFrame) -> DataFrame:
     """Per well-named product, whether it is `held`, and if not, the `archive_id` of its latest archive."""
-    held = catalog.held_cycles(inventory).select(*CYCLE_KEY, F.lit(True).alias("held"))
+    held = catalog.held_cycles(inventory, products).select(*CYCLE_KEY, F.lit(True).alias("held"))
     checked = salted_join(catalog.well_named(products), held, CYCLE_KEY, "product_name", "left")
     deliveries = landed.select(base_name("zip_path").alias("zip_name"), *LANDING_ORDER)
     return (

@@ -43,7 +43,7 @@ def lut_month_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "month_a",
         "month_b",
         *[F.element_at(F.lit(list(MONTH_NAMES)), F.col(f"month_{side}")).alias(f"name_{side}") for side in "ab"],
-        F.coalesce(F.try_divide("elapsed", "span"), F.lit(0.0)).alias("weight"),
+        (F.col("elapsed") / F.col("span")).alias("weight"),
     )
 
 

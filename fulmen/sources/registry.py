@@ -60,9 +60,9 @@ class Registry:
         return _translate(collection_code, {code: name for name, code in reversed(self.collections.items())})
 
     def products_named_in(self, file_name: Column | str) -> Column:
-        """An array of the products whose name pattern occurs in a file name."""
-        products = F.lit(list(self.name_patterns)).cast("array<string>")
-        return F.filter(products, lambda product: column(file_name).contains(self.name_pattern_of(product)))
+        """An array of the products whose name pattern occurs in a file name, with null for each other one."""
+        found = [F.when(column(file_name).contains(pattern), name) for name, pattern in self.name_patterns.items()]
+        return F.array(*found).cast("array<string>")
 
 
 def name_pattern(spark: SparkSession, data_dir: str, product: str) -> str:

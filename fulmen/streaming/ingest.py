@@ -9,7 +9,7 @@ from fulmen.sources import archives
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import replace_partitions
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import cached, materialize, output_folder
+from fulmen.sources.workspace import cached, output_folder
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -28,8 +28,7 @@ class NewProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, registry: Registry, local_files: DataFrame):
         super().__init__(spark, out_dir)
-        self._registry = registry
-        self._held = materialize(catalog.held_cycles(local_files).select(CYCLE_KEY), "held-cycles")
+        self._registry, self._local_files = registry, local_files
         cycle = "prefix string, date_text string, counter string, product_name string"
         self._issues = self.table(
             "issues", f"{cycle}, published_at timestamp_ntz, data_day date", ["product_name"], "data_day"
@@ -45,7 +44,8 @@ class NewProducts(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         self._rejected.insert_missing(catalog.rejected_names(batch))
-        missing = catalog.missing_products(batch.distinct(), self._held).withColumn("data_day", _day_of("date_text"))
+        held = catalog.held_cycles(self._local_files, batch)
+        missing = catalog.missing_products(batch.distinct(), held).withColumn("data_day", _day_of("date_text"))
         with cached(missing):
             days = self._issues.partitions_of(missing)
             self._issues.insert_missing(missing, days)

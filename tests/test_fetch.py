@@ -17,7 +17,7 @@ from fulmen.plans.ingest.catalog import catalog_missing, product_name_fields, sk
 from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
 from fulmen.sources.files import SharedFolder, safe_file_name
 from fulmen.sources.remote import Connection, CredentialsRefused, RemoteService
-from tests.samples import NOON, body_name, product_name, rows_of, table, write_tables, zipped
+from tests.samples import NOON, body_name, frame, product_name, rows_of, table, write_tables, zipped
 
 NAME = product_name()
 
@@ -49,7 +49,8 @@ def test_files_match_exactly_as_the_wildcard_pattern_does(spark):
     tails += ["20240325_0073_001.nc", "20240325_0073_0001.NC", "20240325_0073_0001.nc\n", "20240325_0074_0001.nc"]
     names = [f"P--{tail}" for tail in tails] + [f"xP--{tails[0]}", f"p--{tails[0]}", f"P---{tails[0]}", "20240325P--0073_0001.nc"]
     files = table(spark, "local_files", [{"file_name": name, "size_kb": 2**bit} for bit, name in enumerate(names)])
-    held = catalog.held_cycles(files).where("prefix = 'P--' AND date_text = '20240325' AND counter = '0073'")
+    held = catalog.held_cycles(files, frame(spark, "date_text string", [("20240325",)]))
+    held = held.where("prefix = 'P--' AND counter = '0073'")
     matching = [2**bit for bit, name in enumerate(names) if fnmatchcase(name, "P--*20240325*0073_????.nc")]
     assert rows_of(held, "n_files", "local_kb") == [(4, sum(matching))]
 

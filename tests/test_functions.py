@@ -84,7 +84,7 @@ def test_floor_division_is_exact_for_all_longs(spark):
     ("day", "year_wrap", "expected"),
     [
         ("2025-03-25", YearWrap.SAME_YEAR, (3, 4, 10, 31)),
-        ("2025-03-15", YearWrap.SAME_YEAR, (3, 3, 0, 0)),
+        ("2025-03-15", YearWrap.SAME_YEAR, (3, 3, 0, 1)),
         ("2024-03-01", YearWrap.SAME_YEAR, (2, 3, 15, 29)),
         ("2025-01-01", YearWrap.SAME_YEAR, (12, 1, -348, -334)),
         ("2024-12-31", YearWrap.SAME_YEAR, (12, 1, 16, -335)),

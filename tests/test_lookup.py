@@ -1,6 +1,5 @@
 """Regridding and the look-up of shifts, against brute force."""
 
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -59,10 +58,8 @@ def test_regrid_equals_brute_force_also_at_poles_borders_and_ties(spark):
 def test_shifts_equal_brute_force(spark, variant):
     native = random_lut(2, wander=0.3 if variant == "wandering pixels" else 0)
     native = [row for row in native if variant != "missing month" or row["month_no"] != 1]
-    lookup = ShiftLookup.prepare(table(spark, "lut_native", native))
+    lookup = ShiftLookup.prepare(table(spark, "lut_native", native), 0 if variant == "shuffled" else 1_000)
     assert lookup.profile.shared_geometry == (variant != "wandering pixels")
-    if variant == "shuffled":
-        lookup = replace(lookup, max_broadcast_pixels=0)
 
     places = [*np.random.default_rng(3).uniform(-2.5, 2.5, (60, 2)).tolist(), (NAN, 0.0), (0.0, None), (-999.0, 0.0)]
     wanted = [(day, *place) for day in DATES for place in places]
