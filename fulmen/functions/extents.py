@@ -1,59 +1,54 @@
 """Bounding boxes of points in space, and the distances that they allow.
 
 A point is a struct with fields `x`, `y` and `z` (km), and perhaps more. An extent is a struct of two points,
-`low` and `high`.
+`low` and `high`. Arguments and results are SQL expressions.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fulmen.functions.sql import struct_of
 
 AXES = ("x", "y", "z")
 
 
-def extent_of(point: Column, fields: Sequence[str] = AXES) -> Column:
+def extent_of(point: str, fields: Sequence[str] = AXES) -> str:
     """Aggregate: the smallest extent that holds the points."""
-    low, high = (F.struct(*[edge(point[name]).alias(name) for name in fields]) for edge in (F.min, F.max))
-    return F.struct(low.alias("low"), high.alias("high"))
+    low, high = (struct_of({name: f"{edge}({point}.{name})" for name in fields}) for edge in ("min", "max"))
+    return struct_of({"low": low, "high": high})
 
 
-def member_of(point: Column, rank: Column, fields: Sequence[str] = AXES) -> Column:
+def member_of(point: str, rank: str, fields: Sequence[str] = AXES) -> str:
     """Aggregate: the point of lowest unique `rank`. Taken field by field, it needs no sorting."""
-    return F.struct(*[F.min_by(point[name], rank).alias(name) for name in fields])
+    return struct_of({name: f"min_by({point}.{name}, {rank})" for name in fields})
 
 
-def as_extent(point: Column) -> Column:
-    return F.struct(point.alias("low"), point.alias("high"))
+def as_extent(point: str) -> str:
+    return struct_of({"low": point, "high": point})
 
 
-def _length(sides: list[Column]) -> Column:
-    return F.sqrt(reduce(add, [side * side for side in sides]))
+def _length(sides: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({side}, 2)' for side in sides)})"
 
 
-def distance(a: Column, b: Column) -> Column:
-    return _length([a[axis] - b[axis] for axis in AXES])
+def distance(a: str, b: str) -> str:
+    return _length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
 
 
-def gap_along(a: Column, b: Column, field: str) -> Column:
+def gap_along(a: str, b: str, field: str) -> str:
     """The room between two extents along one field, 0 where they overlap."""
-    return F.greatest(a["low"][field] - b["high"][field], b["low"][field] - a["high"][field], F.lit(0))
+    return f"greatest({a}.low.{field} - {b}.high.{field}, {b}.low.{field} - {a}.high.{field}, 0)"
 
 
-def least_distance(a: Column, b: Column) -> Column:
+def least_distance(a: str, b: str) -> str:
     """No point of extent `a` is nearer than this to a point of extent `b`."""
-    return _length([gap_along(a, b, axis) for axis in AXES])
+    return _length(gap_along(a, b, axis) for axis in AXES)
 
 
-def greatest_distance(a: Column, b: Column) -> Column:
+def greatest_distance(a: str, b: str) -> str:
     """No point of extent `a` is further than this from a point of extent `b`."""
-    return _length(
-        [F.greatest(a["high"][axis] - b["low"][axis], b["high"][axis] - a["low"][axis]) for axis in AXES]
-    )
+    return _length(f"greatest({a}.high.{axis} - {b}.low.{axis}, {b}.high.{axis} - {a}.low.{axis})" for axis in AXES)
 
 
-def longest_side(extent: Column) -> Column:
+def longest_side(extent: str) -> str:
     """Some two points of the extent are at least this far apart."""
-    return F.greatest(*[extent["high"][axis] - extent["low"][axis] for axis in AXES])
+    return f"greatest({', '.join(f'{extent}.high.{axis} - {extent}.low.{axis}' for axis in AXES)})"

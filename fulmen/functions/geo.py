@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column
+from fulmen.functions.sql import column
 
 EARTH_RADIUS_KM = 6370.997
 
@@ -60,13 +60,13 @@ def map_cell(degrees: float) -> list[Column]:
     ]
 
 
-def haversine(degrees: Column) -> Column:
+def _haversine(degrees: Column) -> Column:
     return F.pow(F.sin(F.radians(degrees) / 2), 2)
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_b - lon_a)
-    return arc_km(2 * EARTH_RADIUS_KM * F.sqrt(haversine(lat_b - lat_a) + across))
+    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * _haversine(lon_b - lon_a)
+    return arc_km(2 * EARTH_RADIUS_KM * F.sqrt(_haversine(lat_b - lat_a) + across))
 
 
 def arc_km(chord: Column) -> Column:

@@ -5,9 +5,6 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column
-
-MID_MONTH = 15
 MONTHS = tuple(range(1, 13))
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -21,34 +18,29 @@ class YearWrap(Enum):
     CALENDAR = "calendar"
 
 
-def month_blend(date: Column | str, year_wrap: YearWrap = YearWrap.SAME_YEAR) -> dict[str, Column]:
+def month_blend(date: str, year_wrap: YearWrap = YearWrap.SAME_YEAR) -> dict[str, Column]:
     """The months enclosing a date, the days `elapsed` since `month_a`'s 15th and the `span` to `month_b`'s.
 
     On a 15th both months are the date's own, no day has elapsed and the span counts as 1.
     """
-    date = column(date)
-    day = F.dayofmonth(date)
-    own = F.date_add(date, MID_MONTH - day)
-    mid_a = F.add_months(own, -(day < MID_MONTH).cast("int"))
-    mid_b = F.add_months(own, (day > MID_MONTH).cast("int"))
-    month_a, month_b = F.month(mid_a), F.month(mid_b)
+    own = f"date_add({date}, 15 - day({date}))"
+    mid_a, mid_b = f"add_months({own}, -int(day({date}) < 15))", f"add_months({own}, int(day({date}) > 15))"
     if year_wrap is YearWrap.SAME_YEAR:
-        mid_a, mid_b = (F.make_date(F.year(date), month, F.lit(MID_MONTH)) for month in (month_a, month_b))
+        mid_a, mid_b = (f"make_date(year({date}), month({mid}), 15)" for mid in (mid_a, mid_b))
     return {
-        "month_a": month_a,
-        "month_b": month_b,
-        "elapsed": F.datediff(date, mid_a),
-        "span": F.when(day == MID_MONTH, 1).otherwise(F.datediff(mid_b, mid_a)),
+        "month_a": F.expr(f"month({mid_a})"),
+        "month_b": F.expr(f"month({mid_b})"),
+        "elapsed": F.expr(f"datediff({date}, {mid_a})"),
+        "span": F.expr(f"IF(day({date}) = 15, 1, datediff({mid_b}, {mid_a}))"),
     }
 
 
-def blended(value_a: Column, value_b: Column) -> Column:
+def blended(value_a: str, value_b: str) -> Column:
     """The value on the date that the row's `month_blend` columns describe."""
-    return (value_b - value_a) / F.col("span") * F.col("elapsed") + value_a
+    return F.expr(f"({value_b} - {value_a}) / span * elapsed + {value_a}")
 
 
-def calendar_day(date: Column | str) -> Column:
+def calendar_day(date: str) -> Column:
     """A number that dates share if they have the same blend: the day of the year, plus 1,000 in leap years."""
-    year = F.year(date)
-    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    return F.dayofyear(date) + F.when(is_leap, 1_000).otherwise(0)
+    year = f"year({date})"
+    return F.expr(f"dayofyear({date}) + IF({year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0), 1000, 0)")

@@ -7,7 +7,7 @@ and the day's four-digit cycle counter. Its data files end in `<counter>_<piece>
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column
+from fulmen.functions.sql import column
 
 # The parts of a name. `\z` is used because `$` would also match before a final line break.
 STAMP = r"[0-9]{14}"

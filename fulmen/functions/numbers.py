@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-
-def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from fulmen.functions.sql import column
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -43,9 +41,11 @@ def floor_div(value: Column | str, divisor: Column | int) -> Column:
 def nans_as_nulls(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column, also inside (nested) arrays."""
 
-    def cleaned(value: Column, data_type: DataType) -> Column:
+    def cleaned(value: str, data_type: DataType) -> str:
         if isinstance(data_type, ArrayType):
-            return F.transform(value, lambda element: cleaned(element, data_type.elementType))
-        return nan_to_null(value) if isinstance(data_type, DoubleType) else value
+            return f"transform({value}, element -> {cleaned('element', data_type.elementType)})"
+        return f"nanvl({value}, NULL)" if isinstance(data_type, DoubleType) else value
 
-    return rows.select([cleaned(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema])
+    return rows.selectExpr(
+        *[f"{cleaned(f'`{field.name}`', field.dataType)} AS `{field.name}`" for field in rows.schema]
+    )

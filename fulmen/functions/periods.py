@@ -10,7 +10,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column, floor_div
+from fulmen.functions.numbers import floor_div
+from fulmen.functions.sql import column
 from fulmen.functions.times import DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS, hour_of_day, utc_date
 
 _STAMP = r"(?!0000)[0-9]{8}(?:(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){0,2})?"

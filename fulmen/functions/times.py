@@ -6,7 +6,8 @@ Observation times are nanoseconds since 1970 in a BIGINT, because Spark's timest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column, floor_div
+from fulmen.functions.numbers import floor_div
+from fulmen.functions.sql import column
 
 MICROSECOND_NS = 1_000
 MILLISECOND_NS = 1_000_000

@@ -82,7 +82,12 @@ def hotspots(flashes: DataFrame, top: int = 100, cell_degrees: float = 0.25, sep
         .limit(top)
         .agg(F.sort_array(F.collect_list("own")).alias("ranking"))
         .select(F.posexplode("ranking").alias("position", "own"))
-        .select((F.col("position") + 1).alias("place"), "own.cell_y", "own.cell_x", (-F.col("own.quietness")).alias("n_flashes"))
+        .select(
+            (F.col("position") + 1).alias("place"),
+            "own.cell_y",
+            "own.cell_x",
+            (-F.col("own.quietness")).alias("n_flashes"),
+        )
     )
     return (
         located.join(F.broadcast(winners), CELL)

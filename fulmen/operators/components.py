@@ -38,8 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for leaders in reversed(contractions):
         followed = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
         labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("label")), "labels")
-    lowest = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
-    named = salted_join(labels, lowest, ["label"], "node", sizes=lowest)
+    named = salted_join(labels, labels.groupBy("label").agg(F.min("node").alias("lowest")), ["label"], "node")
     return materialize(named.select("node", F.col("lowest").alias("label")), "components")
 
 

@@ -10,6 +10,7 @@ from fulmen.functions.geo import Box
 from fulmen.functions.numbers import floor_div, nan_to_null
 from fulmen.functions.periods import Period, Unit
 from fulmen.functions.times import DAY_NS, MILLISECOND_NS
+from fulmen.operators.columns import with_settled
 from fulmen.operators.lookup import ShiftLookup
 
 # Units and descriptions of the columns that `correction_detail` adds.
@@ -33,18 +34,6 @@ def shifted() -> dict[str, Column]:
     }
 
 
-def with_settled(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Like `withColumns`, but the values are computed here, once, and later steps start afresh from them.
-
-    Spark would otherwise copy their formulas into every later filter and fuse all steps into one generated
-    method. Beyond 8,000 bytes the JVM only interprets such a method, which is some forty times slower. Neither
-    copying nor fusing reaches across a generator that holds a lambda.
-    """
-    packed = rows.withColumn("_settled", F.struct(*[value.alias(name) for name, value in values.items()]))
-    kept = [name for name in rows.columns if name not in values]
-    return packed.select(*kept, F.inline(F.transform(F.array("_settled"), lambda settled: settled)))
-
-
 def correct(observations: DataFrame, lookup: ShiftLookup, date: Column, box: Box | None = None) -> DataFrame:
     """Correct time and position with the tables of `date`, keeping rows whose new position is in `box`.
 

@@ -11,7 +11,7 @@ from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators.components import label_touching
 from fulmen.operators.events import PIXEL
 from fulmen.operators.gridding import ADJOINING, moved_by
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.schemas import FILTER_COLUMNS
 from fulmen.sources.tables import LayoutError
 from fulmen.sources.workspace import materialize
@@ -39,7 +39,7 @@ def passes_all_filters() -> Column:
 
 def window_value(window: str, down: int = 0, right: int = 0) -> Column:
     """The value of a 3x3 window at an offset from its centre; null if the window is absent or short."""
-    return F.get(F.get(window, 1 + down), 1 + right)
+    return F.expr(f"get(get({window}, {1 + down}), {1 + right})")
 
 
 def net_radiance(down: int = 0, right: int = 0) -> Column:
@@ -140,7 +140,6 @@ def form_groups(events: DataFrame) -> DataFrame:
     )
     labelled = label_touching(pixels, frame, *PIXEL)
     groups = materialize(labelled.groupBy("label").agg(F.sum("n").alias("n")), "group-sizes")
-    sized = salted_join(labelled, groups.withColumnRenamed("n", "group_size"), ["label"], "node", sizes=groups)
-    return salted_join(used, sized, lit_pixel, "event_id", sizes=pixels).select(
-        "event_id", F.col("label").alias("group_label"), "group_size"
-    )
+    sized = HotKeys.among(groups, ["label"]).join(labelled, groups.withColumnRenamed("n", "group_size"), "node")
+    members = HotKeys.among(pixels, lit_pixel).join(used, sized, "event_id")
+    return members.select("event_id", F.col("label").alias("group_label"), "group_size")

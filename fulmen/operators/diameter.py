@@ -10,8 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.extents import AXES, distance, extent_of, greatest_distance, longest_side, member_of
-from fulmen.operators.skew import salted_join
+from fulmen.functions import extents
+from fulmen.functions.extents import AXES
+from fulmen.functions.sql import struct_of
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.workspace import materialize
 
 # Each step cuts a box into 2**3 parts along every axis.
@@ -26,43 +28,44 @@ def diameters(points: DataFrame, sets: DataFrame, key: str, id_column: str) -> D
     `points` has `key`, a unique `id_column` and the point `at`. `sets` has one row per set to measure, with
     `key`, its number of points `n` and their `extent`.
     """
-    extent = F.col("extent")
-    side = F.greatest(longest_side(extent), F.lit(_TOLERANCE_KM))
+    frames = sets.selectExpr(key, "extent", f"{extents.longest_side('extent')} AS diameter_km")
     # Where a point lies in the cube around its set, from 0 to just under 1 along each axis.
-    shares = [((F.col("at")[axis] - extent["low"][axis]) / side * 0.999).alias(axis) for axis in AXES]
-    members = salted_join(points, sets.select(key, "extent"), [key], id_column, sizes=sets)
-    members = materialize(members.select(key, id_column, "at", F.struct(*shares).alias("share")), "members")
+    side = f"(diameter_km * 1.001 + {_TOLERANCE_KM})"
+    share = struct_of({axis: f"(at.{axis} - extent.low.{axis}) / {side}" for axis in AXES})
+    members = HotKeys.among(sets, [key]).join(points, frames, id_column)
+    members = materialize(members.selectExpr(key, id_column, "at", f"{share} AS share"), "members")
 
-    pairs = sets.select(key, *[_box(0).alias(f"parent_{side}") for side in "ab"])
-    longest = []
+    longest = [frames.drop("extent")]
+    pairs = longest[0].withColumns({"parent_a": _box(0), "parent_b": _box(0)})
     for depth in itertools.count(1):
         boxes = members.groupBy(key, _box(depth - 1).alias("parent"), _box(depth).alias("box")).agg(
-            extent_of(F.col("at")).alias("extent"), member_of(F.col("at"), F.col(id_column)).alias("at")
-        )
-        for end in "ab":
-            parts = boxes.select(key, F.col("parent").alias(f"parent_{end}"), F.struct("box", "extent", "at").alias(end))
-            pairs = pairs.join(parts, [key, f"parent_{end}"])
-        measured = materialize(
-            pairs.where((F.col("parent_a") != F.col("parent_b")) | (F.col("a.box") <= F.col("b.box"))).select(
-                key,
-                F.col("a.box").alias("parent_a"),
-                F.col("b.box").alias("parent_b"),
-                distance(F.col("a.at"), F.col("b.at")).alias("seen"),
-                greatest_distance(F.col("a.extent"), F.col("b.extent")).alias("possible"),
-            ),
-            "box-pairs",
+            F.expr(extents.extent_of("at")).alias("extent"), F.expr(extents.member_of("at", id_column)).alias("at")
         )
+        measured = materialize(_measured_parts(pairs, boxes, key), "box-pairs")
         longest.append(measured.groupBy(key).agg(F.max("seen").alias("diameter_km")))
-        unsettled = measured.where(F.col("possible") > F.col("seen") + _TOLERANCE_KM)
-        pairs = unsettled.join(longest[-1], key).where(F.col("possible") > F.col("diameter_km"))
-        pairs = pairs.select(key, "parent_a", "parent_b")
+        pairs = measured.join(longest[-1], key).where(f"possible > diameter_km + {_TOLERANCE_KM}")
+        pairs = pairs.drop("seen", "possible")
         if pairs.isEmpty():
             break
     return reduce(DataFrame.unionByName, longest).groupBy(key).agg(F.max("diameter_km").alias("diameter_km"))
 
 
+def _measured_parts(pairs: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
+    """The pairs of parts that could beat `diameter_km`, with the longest distance `seen` and `possible`."""
+    for end in "ab":
+        parts = boxes.selectExpr(key, f"parent AS parent_{end}", f"struct(box, extent, at) AS {end}")
+        pairs = pairs.join(parts, [key, f"parent_{end}"])
+    possible = extents.greatest_distance("a.extent", "b.extent")
+    return pairs.where(f"(parent_a != parent_b OR a.box <= b.box) AND {possible} > diameter_km").selectExpr(
+        key,
+        "a.box AS parent_a",
+        "b.box AS parent_b",
+        f"greatest({extents.distance('a.at', 'b.at')}, diameter_km) AS seen",
+        f"{possible} AS possible",
+    )
+
+
 def _box(depth: int) -> Column:
     """The box of a member after `depth` cuts."""
-    if depth == 0:
-        return F.struct(*[F.lit(0).cast("long").alias(axis) for axis in AXES])
-    return F.struct(*[F.floor(F.col("share")[axis] * 2.0 ** (_CUT_BITS * depth)).alias(axis) for axis in AXES])
+    parts = 2 ** (_CUT_BITS * depth)
+    return F.expr(struct_of({axis: f"floor(share.{axis} * {parts}D)" if depth else "0L" for axis in AXES}))

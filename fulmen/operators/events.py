@@ -1,10 +1,12 @@
 """Event files, which hold one list per camera and variable, as one row per event."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulmen.functions.sql import struct_of
 from fulmen.sources.schemas import FRAME_VARIABLES, SECTORS, sector_list
 
 PIXEL = ("central_pixel_detector_row", "central_pixel_detector_column")
@@ -43,57 +45,40 @@ def assemble_events(
     if values is None:
         values = [name for name in _variables(chunks, sectors[0]) if name not in (*_TIME_PARTS, *FRAME_VARIABLES)]
     variables = [*_TIME_PARTS, *values]
-    carried = [name for name in chunks.columns if not name.endswith("_sector") and name != "crs"]
+    carried = [f"`{name}`" for name in chunks.columns if not name.endswith("_sector") and name != "crs"]
     cameras = [
-        F.struct(F.lit(sector).alias("sector"), *[F.col(sector_list(v, sector)).alias(v) for v in variables])
+        struct_of({"sector": f"'{sector}'", **{name: sector_list(name, sector) for name in variables}})
         for sector in sectors
     ]
-    aligned = [
-        F.when(F.array_size(name) == F.array_size("time_offset"), F.col(name)).otherwise(F.array()).alias(name)
-        for name in variables
-    ]
+    aligned = [f"IF(array_size({name}) = array_size(time_offset), {name}, array()) AS {name}" for name in variables]
+    fields = ["try_add(event.epoch_time, event.time_offset) AS time_ns", *[f"event.{name}" for name in values]]
     return (
-        chunks.select(*carried, F.inline(F.array(*cameras)))
-        .select(*carried, "sector", *aligned)
-        .select(*carried, "sector", F.posexplode(F.arrays_zip(*variables)).alias("event_no", "event"))
-        .select(
-            *carried,
-            "sector",
-            "event_no",
-            F.try_add("event.epoch_time", "event.time_offset").alias("time_ns"),
-            *[f"event.{name}" for name in values],
-        )
+        chunks.selectExpr(*carried, f"inline(array({', '.join(cameras)}))")
+        .selectExpr(*carried, "sector", *aligned)
+        .selectExpr(*carried, "sector", f"posexplode(arrays_zip({', '.join(variables)})) AS (event_no, event)")
+        .selectExpr(*carried, "sector", "event_no", *fields)
     )
 
 
 def length_mismatches(chunks: DataFrame) -> DataFrame:
     """Per file and sector, the variables whose lists are not as long as the sector's list of events."""
-
-    def length(variable: str, sector: str) -> Column:
-        return F.coalesce(F.array_size(sector_list(variable, sector)), F.lit(0))
-
     lists = [(variable, sector) for sector in SECTORS for variable in _variables(chunks, sector)]
-    # Repeated chunks are dropped once they are reduced to their lengths, so no list is shuffled.
-    lengths = chunks.select(
-        "file_id", "chunk_no", *[length(*place).alias(sector_list(*place)) for place in lists]
-    ).distinct()
+    sizes = [f"coalesce(array_size({name}), 0) AS {name}" for name in itertools.starmap(sector_list, lists)]
     entries = [
-        F.struct(
-            F.lit(sector).alias("sector"),
-            F.lit(variable).alias("variable_name"),
-            F.col(sector_list("time_offset", sector)).alias("events"),
-            F.col(sector_list(variable, sector)).alias("values"),
-        )
+        f"'{sector}', '{variable}', {sector_list('time_offset', sector)}, {sector_list(variable, sector)}"
         for variable, sector in lists
     ]
+    # Repeated chunks are dropped once they are reduced to their lengths, so no list is shuffled.
     return (
-        lengths.select("file_id", F.inline(F.array(*entries)))
-        .where((F.col("events") > 0) | (F.col("values") > 0))
+        chunks.selectExpr("file_id", "chunk_no", *sizes)
+        .distinct()
+        .selectExpr("file_id", f"stack({len(lists)}, {', '.join(entries)}) AS (sector, variable_name, events, found)")
+        .where("events > 0 OR found > 0")
         .groupBy("file_id", "sector", "variable_name")
         .agg(
-            F.count_if(F.col("events") != F.col("values")).alias("n_bad_chunks"),
+            F.count_if(F.col("events") != F.col("found")).alias("n_bad_chunks"),
             F.sum("events").alias("n_events"),
-            F.sum("values").alias("n_values"),
+            F.sum("found").alias("n_values"),
         )
         .where(F.col("n_bad_chunks") > 0)
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import MAP_AREA, Box
-from fulmen.functions.numbers import column, floor_div, sum_of_measures
+from fulmen.functions.numbers import floor_div, sum_of_measures
+from fulmen.functions.sql import column
 from fulmen.functions.times import hour_of_day
 
 

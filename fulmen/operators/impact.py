@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import GLOBE, cell_number, great_circle_km, map_cell
-from fulmen.functions.months import YearWrap, month_blend
+from fulmen.functions.months import YearWrap
 from fulmen.functions.times import utc_date
-from fulmen.operators.correction import with_settled
+from fulmen.operators.columns import with_settled
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.lut import SHIFTS
 from fulmen.sources.workspace import materialize
@@ -52,7 +52,9 @@ def outcomes_by_ring(observations: DataFrame, lookup: ShiftLookup, ring_degrees:
 
 def map_difference(observations: DataFrame, lookup: ShiftLookup, cell_degrees: float = 0.25) -> DataFrame:
     """Per cell, its observations before and after correction, and those that stayed or lost their position."""
-    new_cell = [cell_number(value, cell_degrees).alias(name) for name, value in zip(("cell_y", "cell_x"), _new_position())]
+    new_cell = [
+        cell_number(value, cell_degrees).alias(name) for name, value in zip(("cell_y", "cell_x"), _new_position())
+    ]
     moves = (
         _shifted_on_own_date(observations, lookup)
         .groupBy(
@@ -82,8 +84,8 @@ def map_difference(observations: DataFrame, lookup: ShiftLookup, cell_degrees: f
 def year_wrap_difference(observations: DataFrame, lookup: ShiftLookup) -> DataFrame:
     """Per date between mid-December and mid-January, how much the two `YearWrap` rules disagree."""
     date = utc_date("time_ns")
-    blend = month_blend(date)
-    first = _shifted_on_own_date(observations.where(blend["month_a"] > blend["month_b"]), lookup)
+    around_new_year = ~(F.month(date) * 100 + F.dayofmonth(date)).between(115, 1215)
+    first = _shifted_on_own_date(observations.where(around_new_year), lookup)
     kept = with_settled(first, {"same_year": F.when(F.col("has_pixel"), F.struct(*SHIFTS))})
     kept = kept.select("time_ns", "latitude", "longitude", "same_year").where(F.isnotnull("same_year"))
     second = lookup.with_shifts(kept, date, year_wrap=YearWrap.CALENDAR)
@@ -110,17 +112,18 @@ def seen_positions(
     The shift is constant within a grid cell, so most rows are 'converged' after two or three steps. The rest
     meet an 'undefined' shift or stay 'unsettled', swinging between cells.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    state = corrected.withColumns({"status": F.lit("unsettled"), "seen_lat": lat, "seen_lon": lon})
-    searching = F.col("status") == "unsettled"
-    guess = {"seen_lat": lat - F.col("dlat"), "seen_lon": lon - F.col("dlon")}
-    change = F.greatest(*[F.abs(value - F.col(name)) for name, value in guess.items()])
-    status = F.when(_position_lost(), "undefined").when(change <= tolerance_deg, "converged").otherwise("unsettled")
-    step = {name: F.when(searching, value).otherwise(F.col(name)) for name, value in (guess | {"status": status}).items()}
+    guess = {"seen_lat": "latitude - dlat", "seen_lon": "longitude - dlon"}
+    still = " AND ".join(f"abs({value} - {name}) <= {tolerance_deg}D" for name, value in guess.items())
+    status = f"IF(isnan(dlat) OR isnan(dlon), 'undefined', IF({still}, 'converged', NULL))"
+    step = {name: F.expr(f"IF(status IS NULL, {new}, {name})") for name, new in (guess | {"status": status}).items()}
+
+    start = {"status": F.lit(None).cast("string"), "seen_lat": F.col("latitude"), "seen_lon": F.col("longitude")}
+    state, date = corrected.withColumns(start), utc_date("time_ns")
     for _ in range(max_steps):
         # Finished rows look up no position, which makes the remaining steps nearly free for them.
-        shifted = lookup.with_shifts(state, utc_date("time_ns"), F.when(searching, F.col("seen_lat")), "seen_lon")
+        shifted = lookup.with_shifts(state, date, "IF(status IS NULL, seen_lat, NULL)", "seen_lon")
         state = with_settled(shifted, step).select(state.columns)
         if not lookup.profile.shared_geometry:
             state = materialize(state, "seen-positions")
-    return state.withColumns({name: F.when(F.col("status") == "converged", F.col(name)) for name in guess})
+    found = {name: F.when(F.col("status") == "converged", F.col(name)) for name in guess}
+    return state.withColumns(found).fillna("unsettled", ["status"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fulmen.functions.months import MONTHS, YearWrap, blended, calendar_day, month_blend
 from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
+from fulmen.operators.columns import with_settled
 from fulmen.operators.regrid import GRID_SIDE, lookup_cell, nearest_pixels
 from fulmen.sources.store import write_table
 from fulmen.sources.workspace import materialize
@@ -95,8 +96,8 @@ class ShiftLookup(ABC):
         self,
         rows: DataFrame,
         date: Column,
-        latitude: Column | str = "latitude",
-        longitude: Column | str = "longitude",
+        latitude: str = "latitude",
+        longitude: str = "longitude",
         year_wrap: YearWrap = YearWrap.SAME_YEAR,
     ) -> DataFrame:
         """Add `iy`, `ix`, `has_pixel` and the shifts `dlon`, `dlat` and `dtime_ms` that apply on `date`.
@@ -104,9 +105,10 @@ class ShiftLookup(ABC):
         The shifts are 0 without a position or a pixel, and NaN where the pixel leaves them undefined.
         """
         placed = rows.withColumns({"lut_date": date, **lookup_cell(latitude, longitude)})
-        shifts = [F.coalesce(name, F.lit(0.0)).alias(name) for name in lut.SHIFTS]
+        shifts = [f"coalesce({name}, 0D) AS {name}" for name in lut.SHIFTS]
+        kept = [f"`{name}`" for name in rows.columns]
         found = self._join_shifts(placed, year_wrap)
-        return found.select(*rows.columns, "iy", "ix", F.isnotnull("dtime_ms").alias("has_pixel"), *shifts)
+        return found.selectExpr(*kept, "iy", "ix", "dtime_ms IS NOT NULL AS has_pixel", *shifts)
 
     @abstractmethod
     def monthly_cells(self) -> DataFrame:
@@ -127,24 +129,24 @@ class _FixedPixels(ShiftLookup):
         return monthly.withColumns(lut.shifts()).select("month_no", "iy", "ix", *lut.SHIFTS)
 
     def _join_shifts(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
-        day = F.when(F.isnotnull("ix"), calendar_day("lut_date"))
-        rows = (
-            placed.withColumns({"calendar_day": day, "strip": _strip_number()})
+        joined = (
+            with_settled(placed, {"calendar_day": calendar_day("lut_date"), "strip": _strip_number()})
             .join(F.broadcast(self._calendar(year_wrap)), "calendar_day", "left")
             .join(F.broadcast(self.tables["strips"]), "strip", "left")
-            .withColumn("src_id", F.get("src_ids", F.col("ix").bitwiseAND(_STRIP - 1)))
         )
-        values = {name: blended(F.get(name, "place_a"), F.get(name, "place_b")) for name in _MONTHLY}
-        return self._join_pixels(rows).withColumns(lut.shifts(values))
+        rows = with_settled(joined, {"src_id": F.expr(f"get(src_ids, ix & {_STRIP - 1})")})
+        values = {name: blended(f"get({name}, place_a)", f"get({name}, place_b)") for name in _MONTHLY}
+        return self._join_pixels(rows).withColumns(values).withColumns(lut.shifts())
 
     def _calendar(self, year_wrap: YearWrap) -> DataFrame:
         """The blend of all 731 days of a common and a leap year, with its months' places in the pixels' arrays."""
-        date = F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int"))
-        days = self.tables["pixels"].sparkSession.range(0, 731, numPartitions=1).select(date.alias("date"))
-        months = F.lit(self.profile.months)
-        places = [(F.array_position(months, F.col(f"month_{side}")) - 1).cast("int") for side in "ab"]
-        blends = days.withColumns(month_blend("date", year_wrap)).select(calendar_day("date"), "elapsed", "span", *places)
-        return blends.toDF("calendar_day", "elapsed", "span", "place_a", "place_b")
+        days = self.tables["pixels"].sparkSession.range(0, 731, numPartitions=1)
+        blends = days.selectExpr("DATE '2023-01-01' + int(id) AS lut_date").withColumns(
+            {"calendar_day": calendar_day("lut_date"), **month_blend("lut_date", year_wrap)}
+        )
+        months = ", ".join(map(str, self.profile.months))
+        places = [f"int(array_position(array({months}), month_{side}) - 1) AS place_{side}" for side in "ab"]
+        return blends.selectExpr("calendar_day", "elapsed", "span", *places)
 
     def _join_pixels(self, rows: DataFrame) -> DataFrame:
         pixels = self.tables["pixels"]
@@ -179,7 +181,7 @@ def _by_pixel(native: DataFrame) -> DataFrame:
 
 
 def _strip_number() -> Column:
-    return F.shiftright(F.col("iy") * GRID_SIDE + F.col("ix"), _STRIP_BITS)
+    return F.expr(f"shiftright(iy * {GRID_SIDE} + ix, {_STRIP_BITS})")
 
 
 def _as_strips(cells: DataFrame) -> DataFrame:

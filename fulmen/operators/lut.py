@@ -10,23 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.months import YearWrap, blended, month_blend
-from fulmen.functions.numbers import is_finite, is_known, nan_to_null
+from fulmen.functions.numbers import is_finite, nan_to_null
 
 VALUES = ("lon", "lat", "new_lon_ice", "new_lat_ice", "temporal_shift")
 SHIFTS = ("dlon", "dlat", "dtime_ms")
 
 
 def sees_earth() -> Column:
-    return is_known("lon") & is_known("lat")
+    return F.expr("NOT isnan(lon) AND NOT isnan(lat)")
 
 
-def shifts(values: dict[str, Column] | None = None) -> dict[str, Column]:
-    """The three shifts that a pixel's values imply: the given ones, and otherwise the row's own columns."""
-    values = {name: F.col(name) for name in VALUES} | (values or {})
+def shifts() -> dict[str, Column]:
+    """The three shifts that a pixel's values imply."""
     return {
-        "dlon": values["new_lon_ice"] - values["lon"],
-        "dlat": values["new_lat_ice"] - values["lat"],
-        "dtime_ms": values["temporal_shift"],
+        "dlon": F.expr("new_lon_ice - lon"),
+        "dlat": F.expr("new_lat_ice - lat"),
+        "dtime_ms": F.expr("temporal_shift"),
     }
 
 
@@ -42,7 +41,7 @@ def interpolate(native: DataFrame, dates: DataFrame, year_wrap: YearWrap = YearW
         dates.withColumns(month_blend("lut_date", year_wrap))
         .join(month("a"), "month_a")
         .join(month("b"), ["month_b", "src_id"])
-        .select("lut_date", "src_id", *[blended(F.col("a")[v], F.col("b")[v]).alias(v) for v in VALUES])
+        .select("lut_date", "src_id", *[blended(f"a.{name}", f"b.{name}").alias(name) for name in VALUES])
         .where(sees_earth())
     )
 

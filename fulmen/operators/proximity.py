@@ -2,6 +2,7 @@
 
 A storm can put a large share of all rows within reach of each other, so clusters are never built from pairs
 of rows. Rows are summarised in cells so small that all rows of a cell are neighbours, and cells are linked.
+See Gan and Tao, "DBSCAN Revisited" (2015), for the idea.
 """
 
 import itertools
@@ -12,10 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.extents import AXES, as_extent, distance, extent_of, gap_along, least_distance, member_of
+from fulmen.functions import extents
+from fulmen.functions.extents import AXES, as_extent, distance
 from fulmen.functions.geo import arc_km, cartesian, chord_km
 from fulmen.operators.components import label_nodes
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.workspace import materialize
 
 # Two cells are compared row by row only if one has at most this many rows; otherwise both are split first.
@@ -23,9 +25,9 @@ SMALL_CELL = 256
 # A row of a pair join can have many partners, so crowded blocks are split sooner than in a plain join.
 PAIRING_ROWS_PER_SPLIT = 2_000
 
-_FIELDS = (*AXES, "t")
-# Neighbours meet in blocks of 2**3 cells along each axis.
-_BLOCK_BITS = 3
+_FIELDS = ("t", *AXES)
+# Neighbours meet in blocks of 2**4 cells along each axis.
+_BLOCK_DEPTH = -4
 
 
 @dataclass(frozen=True)
@@ -35,43 +37,53 @@ class Reach:
     km: float
     ns: int
 
-    def links(self, a: Column, b: Column) -> Column:
-        return (F.abs(a["t"] - b["t"]) <= self.ns) & (distance(a, b) <= chord_km(self.km))
+    def links(self, a: str, b: str) -> Column:
+        return F.expr(self._linked(a, b))
 
-    def may_link(self, a: Column, b: Column) -> Column:
+    def links_any(self, points: str, b: str) -> Column:
+        return F.expr(f"exists({points}, point -> {self._linked('point', b)})")
+
+    def may_link(self, a: str, b: str) -> Column:
         """False if no point of extent `a` can be a neighbour of a point of extent `b`."""
-        return (gap_along(a, b, "t") <= self.ns) & (least_distance(a, b) <= chord_km(self.km))
+        in_time = f"{extents.gap_along(a, b, 't')} <= {self.ns}"
+        return F.expr(f"{in_time} AND {extents.least_distance(a, b)} <= {chord_km(self.km)}D")
 
-    def cell(self, point: Column, depth: int = 0) -> Column:
+    def cell(self, point: str, depth: int = 0) -> Column:
         """The cell of a point, halved `depth` times along every axis."""
-        return F.struct(*[self._index(point[field], field, depth).alias(field) for field in reversed(_FIELDS)])
+        return F.expr(extents.struct_of({field: self._index(f"{point}.{field}", field, depth) for field in _FIELDS}))
 
-    def own_block(self, point: Column) -> Column:
+    def own_block(self, point: str) -> Column:
         """The block of a point, and of the whole cell around it. Hash collisions only add candidates."""
-        return F.xxhash64(*[self._index(point[field], field, -_BLOCK_BITS) for field in _FIELDS])
+        return F.xxhash64(*[F.expr(self._index(f"{point}.{field}", field, _BLOCK_DEPTH)) for field in _FIELDS])
 
-    def in_nearby_blocks(self, rows: DataFrame, extent: Column) -> DataFrame:
+    def in_nearby_blocks(self, rows: DataFrame, extent: str) -> DataFrame:
         """One copy of each row for every `block` that could hold a neighbour of its extent."""
         for field in _FIELDS:
-            low, high = extent["low"][field], extent["high"][field]
-            margin = F.lit(self.ns if field == "t" else float(self.km))
-            ends = F.coalesce(F.try_subtract(low, margin), low), F.coalesce(F.try_add(high, margin), high)
-            blocks = F.sequence(*[self._index(end, field, -_BLOCK_BITS) for end in ends])
-            rows = rows.withColumn(f"_block_{field}", F.explode(blocks))
+            margin = self.ns if field == "t" else f"{self.km}D"
+            first, last = (
+                self._index(f"coalesce({widen}({edge}, {margin}), {edge})", field, _BLOCK_DEPTH)
+                for widen, edge in (("try_subtract", f"{extent}.low.{field}"), ("try_add", f"{extent}.high.{field}"))
+            )
+            # A block is wider than a cell with both its margins, so there are at most two per axis.
+            blocks = f"explode(IF({first} = {last}, array({first}), array({first}, {last})))"
+            rows = rows.withColumn(f"_block_{field}", F.expr(blocks))
         parts = [f"_block_{field}" for field in _FIELDS]
         return rows.withColumn("block", F.xxhash64(*parts)).drop(*parts)
 
-    def _index(self, value: Column, field: str, depth: int) -> Column:
+    def _linked(self, a: str, b: str) -> str:
+        return f"abs({a}.t - {b}.t) <= {self.ns} AND {distance(a, b)} <= {chord_km(self.km)}D"
+
+    def _index(self, value: str, field: str, depth: int) -> str:
         if field == "t":
-            return F.shiftright(value, max((self.ns + 1).bit_length() - 1 - depth, 0))
+            return f"shiftright({value}, {max((self.ns + 1).bit_length() - 1 - depth, 0)})"
         side = chord_km(self.km) / math.sqrt(len(AXES)) * (1 - 1e-9)
-        return F.floor(value / math.ldexp(side, -depth))
+        return f"floor({value} / {math.ldexp(side, -depth)}D)"
 
 
 def as_sites(observations: DataFrame) -> DataFrame:
     """Replace `time_ns`, `latitude` and `longitude` by the point `at`."""
     place = [value.alias(axis) for axis, value in cartesian().items()]
-    located = observations.withColumn("at", F.struct(*place, F.col("time_ns").alias("t")))
+    located = observations.withColumn("at", F.struct(F.col("time_ns").alias("t"), *place))
     return located.drop("time_ns", "latitude", "longitude")
 
 
@@ -81,30 +93,26 @@ def pairs_across(observations: DataFrame, id_column: str, side: str, reach: Reac
     Also gives `dt_ns` and `distance_km`. Rows of one side never meet, however many share a place.
     """
     sites = as_sites(observations)
-    at = F.col("at")
-    right = sites.select(reach.own_block(at).alias("block"), side, F.struct(sites.columns).alias("b"))
+    right = sites.select(reach.own_block("at").alias("block"), side, F.struct("*").alias("b"))
     present = materialize(right.groupBy("block", side).agg(F.count("*").alias("n")), "occupied-blocks")
     left = (
-        reach.in_nearby_blocks(sites, as_extent(at))
-        .select("block", F.struct(sites.columns).alias("a"))
+        reach.in_nearby_blocks(sites.select(F.struct("*").alias("a")), as_extent("a.at"))
         .join(present.drop("n"), "block")
         .where(F.col("a")[side] < F.col(side))
     )
-    met = salted_join(
-        right, left, ["block", side], f"b.{id_column}", sizes=present, rows_per_split=PAIRING_ROWS_PER_SPLIT
-    )
-    a, b = F.col("a.at"), F.col("b.at")
-    return met.where(reach.links(a, b)).select(
-        "a", "b", (b["t"] - a["t"]).alias("dt_ns"), arc_km(distance(a, b)).alias("distance_km")
+    crowded = HotKeys.among(present, ["block", side], PAIRING_ROWS_PER_SPLIT)
+    return (
+        crowded.join(right, left, f"b.{id_column}")
+        .where(reach.links("a.at", "b.at"))
+        .selectExpr("a", "b", "b.at.t - a.at.t AS dt_ns")
+        .withColumn("distance_km", arc_km(F.expr(distance("a.at", "b.at"))))
     )
 
 
 def chain_clusters(observations: DataFrame, id_column: str, reach: Reach, small_cell: int = SMALL_CELL) -> DataFrame:
     """Give each observation the `label` of its chain of neighbours, which is the lowest id in it."""
     sites = _stored_sites(observations, id_column, reach)
-    cells = _labelled_cells(sites, reach, small_cell)
-    labelled = salted_join(sites, cells.select("cell", "label"), ["cell"], "node", sizes=cells)
-    return labelled.drop("cell", "at").withColumnRenamed("node", id_column)
+    return _Cells.of(sites, reach).label_sites(small_cell).drop("cell", "at").withColumnRenamed("node", id_column)
 
 
 def density_clusters(
@@ -118,115 +126,109 @@ def density_clusters(
     sites = _stored_sites(observations, id_column, reach).select("node", "at", "cell")
     sizes = materialize(sites.groupBy("cell").agg(F.count("*").alias("n")), "cell-sizes")
 
-    # All rows of a full cell are cores. Only the few rows of each other cell list their neighbours, and as a
-    # row has a fixed number of cells around it, the list is linear in the rows.
+    # All rows of a full cell are cores. Only the few rows of each other cell count their neighbours, and as a
+    # row has a fixed number of cells around it, that work is linear in the rows.
     sparse_cells = sizes.where(F.col("n") < min_neighbours).select("cell")
-    sparse = salted_join(sites, sparse_cells, ["cell"], "node", "left_semi", sizes)
-    neighbours = materialize(_neighbouring_points(sparse, sites, reach), "neighbours")
-    counted = neighbours.groupBy(F.col("a").alias("node")).count()
-    loose = materialize(counted.where(F.col("count") < min_neighbours).select("node"), "loose")
-
-    cores = materialize(sites.join(loose, "node", "left_anti"), "cores")
-    cells = _labelled_cells(cores, reach, small_cell)
-    labelled = salted_join(cores, cells.select("cell", "label"), ["cell"], "node", sizes=sizes)
-    labelled = materialize(labelled.select("node", "label"), "labelled-cores")
-    borders = (
-        neighbours.join(loose.toDF("a"), "a", "left_semi")
-        .join(labelled.toDF("b", "label"), "b", "left")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.min("label").alias("label"))
-        .withColumn("kind", F.when(F.isnull("label"), "noise").otherwise("border"))
-    )
-    return labelled.withColumn("kind", F.lit("core")).unionByName(borders).withColumnRenamed("node", id_column)
+    sparse = HotKeys.among(sizes, ["cell"]).join(sites, sparse_cells, "node", "left_semi")
+    counted = _neighbours(sparse.drop("cell"), sites.select("at"), reach).groupBy("a.node", "a.at").count()
+    loose = materialize(counted.where(F.col("count") < min_neighbours).drop("count"), "loose")
+
+    cores = materialize(sites.join(loose.select("node"), "node", "left_anti"), "cores")
+    labelled = materialize(_Cells.of(cores, reach).label_sites(small_cell).drop("cell"), "labelled-cores")
+    borders = _neighbours(loose, labelled.drop("node"), reach).groupBy("a.node").agg(F.min("b.label").alias("label"))
+    others = loose.join(borders, "node", "left").withColumn("kind", F.expr("IF(label IS NULL, 'noise', 'border')"))
+    clustered = labelled.withColumn("kind", F.lit("core")).unionByName(others)
+    return clustered.select(F.col("node").alias(id_column), "kind", "label")
 
 
 def _stored_sites(observations: DataFrame, id_column: str, reach: Reach) -> DataFrame:
     sites = as_sites(observations).withColumnRenamed(id_column, "node")
-    return materialize(sites.withColumn("cell", reach.cell(F.col("at"))), "sites")
+    return materialize(sites.withColumn("cell", reach.cell("at")), "sites")
 
 
-def _nearby(left: DataFrame, right: DataFrame, extent: Column, reach: Reach) -> DataFrame:
+def _nearby(left: DataFrame, right: DataFrame, extent: str, reach: Reach) -> DataFrame:
     """Structs `a` and `b` of the rows where `right`'s point is in a block near `left`'s extent."""
-    lefts = reach.in_nearby_blocks(left, extent).select("block", F.struct(left.columns).alias("a"))
-    rights = right.select(reach.own_block(F.col("at")).alias("block"), F.struct(right.columns).alias("b"))
+    lefts = reach.in_nearby_blocks(left.select(F.struct("*").alias("a")), extent)
+    rights = right.select(reach.own_block("at").alias("block"), F.struct("*").alias("b"))
     return lefts.join(rights, "block").drop("block")
 
 
-def _neighbouring_points(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
-    """The nodes `a` of `left` and `b` of `right` whose points are neighbours."""
-    met = _nearby(left.select("node", "at"), right.select("node", "at"), as_extent(F.col("at")), reach)
-    linked = met.where(reach.links(F.col("a.at"), F.col("b.at")))
-    return linked.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-
+def _neighbours(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
+    """Structs `a` and `b` of the rows whose points are neighbours."""
+    return _nearby(left, right, as_extent("a.at"), reach).where(reach.links("a.at", "b.at"))
 
-def _summarise(sites: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per cell: its size, its extent, and its lowest `node` with that node's point."""
-    at = F.col("at")
-    summary = sites.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("node").alias("node"),
-        member_of(at, F.col("node"), _FIELDS).alias("at"),
-        extent_of(at, _FIELDS).alias("extent"),
-    )
-    return materialize(summary, "cells")
 
-
-def _labelled_cells(sites: DataFrame, reach: Reach, small_cell: int) -> DataFrame:
-    """Each `cell` with its size `n` and the `label` of its chain.
-
-    One row per cell is enough to link up nearly all cells of a dense region. Only nearby cells that remain in
-    different chains are then examined in full.
-    """
-    cells = _summarise(sites, "cell")
-    obvious = _neighbouring_points(cells, cells, reach).where(F.col("a") < F.col("b"))
-    chained = materialize(label_nodes(cells, obvious).drop("node"), "chained-cells")
-    doubtful = _nearby(chained, chained, F.col("extent"), reach).where(F.col("a.label") < F.col("b.label"))
-    links = _verified_links(sites, cells, doubtful, reach, small_cell)
-    return label_nodes(chained.select("cell", "n", F.col("label").alias("node")), links).drop("node")
-
-
-def _verified_links(sites: DataFrame, cells: DataFrame, pairs: DataFrame, reach: Reach, small_cell: int) -> DataFrame:
-    """The labels `a` and `b` of those pairs of cells between which some two rows are neighbours."""
-    labels = F.struct(F.col("a.label").alias("a"), F.col("b.label").alias("b")).alias("labels")
-    pairs = pairs.select(labels, "a", "b")
-    crowded = F.least("a.n", "b.n") > small_cell
-    found = []
-    for depth in itertools.count(1):
-        pairs = materialize(pairs.where(reach.may_link(F.col("a.extent"), F.col("b.extent"))), "cell-pairs")
-        found.append(_links_by_rows(sites, cells, pairs.where(~crowded), reach))
-        if pairs.where(crowded).isEmpty():
-            break
-
-        witnessed = pairs.where(reach.links(F.col("a.at"), F.col("b.at"))).select("labels").distinct()
-        found.append(witnessed)
-        parents = pairs.where(crowded).join(witnessed, "labels", "left_anti")
-        parents = parents.select("labels", F.col("a.cell").alias("parent_a"), F.col("b.cell").alias("parent_b"))
-        involved = parents.select(F.explode(F.array("parent_a", "parent_b")).alias("cell")).distinct()
-        inside = salted_join(sites, involved, ["cell"], "node", "left_semi", cells)
-        halved = inside.withColumns({"parent": F.col("cell"), "cell": reach.cell(F.col("at"), depth)})
-        sites = materialize(halved, "sites")
-        cells = _summarise(sites, "parent", "cell")
-        for side in "ab":
-            children = cells.select(F.col("parent").alias(f"parent_{side}"), F.struct(cells.columns).alias(side))
-            parents = parents.join(children, f"parent_{side}")
-        pairs = parents.select("labels", "a", "b")
-    return reduce(DataFrame.unionByName, found).select("labels.*").distinct()
-
-
-def _links_by_rows(sites: DataFrame, cells: DataFrame, pairs: DataFrame, reach: Reach) -> DataFrame:
-    """The `labels` of linked pairs, found by sending the small cell's rows to the rows of the other."""
-    a, b, at = F.col("a"), F.col("b"), F.col("at")
-    a_is_small = a["n"] <= b["n"]
-    small, large = F.when(a_is_small, a).otherwise(b), F.when(a_is_small, b).otherwise(a)
-    oriented = pairs.select(
-        "labels", small["cell"].alias("cell"), large["cell"].alias("other"), large["extent"].alias("extent")
-    )
-    probes = (
-        salted_join(sites, oriented, ["cell"], "node", sizes=cells)
-        .where(reach.may_link(as_extent(at), F.col("extent")))
-        .groupBy("labels", "cell", "other")
-        .agg(F.collect_list("at").alias("probes"))
-        .select("labels", F.col("other").alias("cell"), "probes")
-    )
-    met = salted_join(sites, probes, ["cell"], "node", sizes=cells)
-    return met.where(F.exists("probes", lambda probe: reach.links(probe, at))).select("labels")
+@dataclass(frozen=True)
+class _Cells:
+    """Sites, and per `cell` of them its size `n`, its `extent`, and its lowest `node` with that node's point."""
+
+    sites: DataFrame
+    summaries: DataFrame
+    crowded: HotKeys
+    reach: Reach
+
+    @classmethod
+    def of(cls, sites: DataFrame, reach: Reach, *also_by: str) -> "_Cells":
+        summaries = sites.groupBy("cell", *also_by).agg(
+            F.count("*").alias("n"),
+            F.min("node").alias("node"),
+            F.expr(extents.member_of("at", "node", _FIELDS)).alias("at"),
+            F.expr(extents.extent_of("at", _FIELDS)).alias("extent"),
+        )
+        summaries = materialize(summaries, "cells")
+        return cls(sites, summaries, HotKeys.among(summaries, ["cell"]), reach)
+
+    def label_sites(self, small_cell: int) -> DataFrame:
+        """Each site with the `label` of its chain.
+
+        One row per cell is enough to link up nearly all cells of a dense region. Only nearby cells that remain
+        in different chains are then examined in full.
+        """
+        samples = self.summaries.select("node", "at")
+        obvious = _neighbours(samples, samples, self.reach).selectExpr("a.node AS a", "b.node AS b").where("a < b")
+        chained = materialize(label_nodes(self.summaries, obvious).drop("node"), "chained-cells")
+        doubtful = _nearby(chained, chained, "a.extent", self.reach).where("a.label < b.label")
+        links = self._verified_links(doubtful, small_cell)
+        labels = label_nodes(chained.selectExpr("cell", "label AS node"), links).drop("node")
+        return self._join(labels)
+
+    def _join(self, per_cell: DataFrame, how: str = "inner") -> DataFrame:
+        return self.crowded.join(self.sites, per_cell, "node", how)
+
+    def _verified_links(self, pairs: DataFrame, small_cell: int) -> DataFrame:
+        """The labels `a` and `b` of those pairs of cells between which some two rows are neighbours."""
+        cells, found = self, []
+        pairs = pairs.selectExpr("struct(a.label AS a, b.label AS b) AS labels", "a", "b")
+        both_large = F.least("a.n", "b.n") > small_cell
+        for depth in itertools.count(1):
+            pairs = materialize(pairs.where(self.reach.may_link("a.extent", "b.extent")), "cell-pairs")
+            found.append(cells._links_by_rows(pairs.where(~both_large)))
+            if pairs.where(both_large).isEmpty():
+                break
+            witnessed = pairs.where(self.reach.links("a.at", "b.at")).select("labels").distinct()
+            found.append(witnessed)
+            cells, pairs = cells._halved(pairs.where(both_large).join(witnessed, "labels", "left_anti"), depth)
+        return reduce(DataFrame.unionByName, found).select("labels.*").distinct()
+
+    def _halved(self, pairs: DataFrame, depth: int) -> tuple["_Cells", DataFrame]:
+        """The parts of the paired cells, and the pairs that those parts form."""
+        parts = pairs.selectExpr("labels", "a.cell AS parent_a", "b.cell AS parent_b")
+        involved = parts.selectExpr("explode(array(parent_a, parent_b)) AS cell").distinct()
+        finer = {"parent": F.col("cell"), "cell": self.reach.cell("at", depth)}
+        sites = materialize(self._join(involved, "left_semi").withColumns(finer), "sites")
+        cells = _Cells.of(sites, self.reach, "parent")
+        for end in "ab":
+            children = cells.summaries.selectExpr(f"parent AS parent_{end}", f"struct(*) AS {end}")
+            parts = parts.join(children, f"parent_{end}")
+        return cells, parts.select("labels", "a", "b")
+
+    def _links_by_rows(self, pairs: DataFrame) -> DataFrame:
+        """The `labels` of linked pairs, found by sending the small cell's rows to the rows of the other."""
+        oriented = pairs.selectExpr("labels", "IF(a.n <= b.n, a, b).cell AS cell", "IF(a.n <= b.n, b, a) AS other")
+        probes = (
+            self._join(oriented)
+            .where(self.reach.may_link(as_extent("at"), "other.extent"))
+            .groupBy("labels", F.col("cell").alias("small"), "other.cell")
+            .agg(F.collect_list("at").alias("probes"))
+        )
+        return self._join(probes).where(self.reach.links_any("probes", "at")).select("labels")

@@ -7,7 +7,7 @@ from fulmen.functions.geo import GLOBE
 from fulmen.functions.numbers import is_known
 from fulmen.functions.times import utc_timestamp
 from fulmen.operators.events import PIXEL
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.schemas import DELIVERY_ORDER
 
 
@@ -24,8 +24,8 @@ def flash_verdicts(flashes: DataFrame, files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     once = flashes.groupBy(flashes.columns).agg(F.count("*").alias("n_copies"))
-    sizes = flashes.groupBy("file_id").agg(F.count("*").alias("n"))
-    covered = salted_join(once, files.select("file_id", "start_time", "end_time"), ["file_id"], "flash_id", "left", sizes)
+    coverage = files.select("file_id", "start_time", "end_time")
+    covered = HotKeys.of(flashes, ["file_id"]).join(once, coverage, "flash_id", "left")
     return covered.select(*once.columns, verdict.alias("verdict"))
 
 

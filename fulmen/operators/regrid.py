@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.geo import EARTH_RADIUS_KM, GLOBE, haversine
-from fulmen.functions.numbers import column, is_known, nan_to_null
+from fulmen.functions.geo import EARTH_RADIUS_KM, GLOBE
+from fulmen.functions.numbers import is_known, nan_to_null
 
 CELLS_PER_DEGREE = 8
 GRID_SIDE = 180 * CELLS_PER_DEGREE
@@ -22,20 +22,20 @@ _FIRST_CENTRE = 90 - 0.5 / CELLS_PER_DEGREE
 _SLACK_DEGREES = 1e-6
 
 
-def lookup_cell(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
+def lookup_cell(latitude: str, longitude: str) -> dict[str, Column]:
     """`iy` and `ix` of the cell that corrects a position; null unless both coordinates are known.
 
     A position takes the cell whose north-west corner is nearest, ties going north and east, although the
     cell's values are sampled at its centre. Positions beyond the grid take the nearest border cell.
     """
-
-    def clamped(index: Column) -> Column:
-        inside = F.least(F.greatest(index, F.lit(0)), F.lit(GRID_SIDE - 1))
-        return F.when(is_known(latitude) & is_known(longitude), inside.cast("int"))
-
+    known = " AND ".join(f"{value} IS NOT NULL AND NOT isnan({value})" for value in (latitude, longitude))
+    nearest = {
+        "iy": f"ceil((90 - {latitude}) * {CELLS_PER_DEGREE} - 0.5)",
+        "ix": f"floor(({longitude} + 90) * {CELLS_PER_DEGREE} + 0.5)",
+    }
     return {
-        "iy": clamped(F.ceil((90 - column(latitude)) * CELLS_PER_DEGREE - 0.5)),
-        "ix": clamped(F.floor((column(longitude) + 90) * CELLS_PER_DEGREE + 0.5)),
+        name: F.expr(f"IF({known}, int(least(greatest({index}, 0), {GRID_SIDE - 1})), NULL)")
+        for name, index in nearest.items()
     }
 
 
@@ -53,40 +53,36 @@ def nearest_pixels(
     Each pixel offers itself to exactly the cells inside its circle, so the work is linear in the pixels.
     Only (pixel, grid row) pairs are shuffled; cells are listed and decided within the row's task.
     """
-    limit = (radius_km / (2 * EARTH_RADIUS_KM)) ** 2
-    lon, lat = F.col("lon"), F.col("lat")
-    reach = F.lit(math.degrees(2 * math.asin(math.sqrt(limit))))
-    offers = pixels.where(GLOBE.holds(lat, lon)).select(
-        *by, "src_id", "lon", "lat", _cells_within(_FIRST_CENTRE - lat, reach).alias("iy")
-    )
+    half_angle = math.asin(radius_km / (2 * EARTH_RADIUS_KM))
+    rows_in_reach = _cells_within(f"{_FIRST_CENTRE} - lat", f"degrees(2 * {half_angle}D)")
+    offers = pixels.where(GLOBE.holds("lat", "lon")).selectExpr(*by, "src_id", "lon", "lat", f"{rows_in_reach} AS iy")
     if grid_rows is not None:
         offers = offers.join(grid_rows, [*by, "iy"], "left_semi")
 
     # haversine(distance) = along + scale * haversine(longitude difference), with both terms fixed per row.
-    row_lat = _FIRST_CENTRE - F.col("iy") / CELLS_PER_DEGREE
-    along, scale = F.col("along"), F.col("scale")
-    width = F.degrees(2 * F.asin(F.sqrt(F.least((limit - along) / scale, F.lit(1.0)))))
+    limit = f"{math.sin(half_angle) ** 2}D"
+    row_lat, cell_lon = f"({_FIRST_CENTRE} - iy / {CELLS_PER_DEGREE})", f"(ix / {CELLS_PER_DEGREE} - {_FIRST_CENTRE})"
+    along, scale = f"pow(sin(radians({row_lat} - lat) / 2), 2)", f"cos(radians(lat)) * cos(radians({row_lat}))"
+    gap = f"along + scale * pow(sin(radians({cell_lon} - lon) / 2), 2)"
     # Beside a pole a circle can reach around the far side of the globe; it then tries the whole row.
-    width = F.when(width < 90, width).otherwise(360.0)
-    gap = along + scale * haversine(F.col("ix") / CELLS_PER_DEGREE - _FIRST_CENTRE - lon)
+    width = f"IF({limit} - along < scale / 2, degrees(2 * asin(sqrt(greatest({limit} - along, 0) / scale))), 360)"
     return (
         offers.repartition(*by, "iy")
-        .withColumn("along", haversine(row_lat - lat))
-        .withColumn("scale", F.cos(F.radians(lat)) * F.cos(F.radians(row_lat)))
-        .withColumn("ix", _cells_within(_FIRST_CENTRE + lon, width))
+        .selectExpr("*", f"{along} AS along", f"{scale} AS scale")
+        .selectExpr("*", f"{width} AS width")
+        .selectExpr("*", f"{_cells_within(f'{_FIRST_CENTRE} + lon', 'width')} AS ix")
         .groupBy(*by, "iy", "ix")
-        .agg(F.min(F.struct(gap.alias("gap"), "src_id")).alias("best"))
-        .where(F.col("best.gap") <= limit)
-        .select(*by, "iy", "ix", "best.src_id", (2 * EARTH_RADIUS_KM * F.sqrt("best.gap")).alias("distance_km"))
+        .agg(F.expr(f"min(struct({gap} AS gap, src_id)) AS best"))
+        .where(f"best.gap <= {limit}")
+        .selectExpr(*by, "iy", "ix", "best.src_id", f"2 * {EARTH_RADIUS_KM}D * sqrt(best.gap) AS distance_km")
     )
 
 
-def _cells_within(offset: Column, reach: Column) -> Column:
+def _cells_within(offset: str, reach: str) -> str:
     """One row per cell index whose centre is within `reach` of `offset`, in degrees from the first centre."""
-    reach = reach + _SLACK_DEGREES
-    first = F.greatest(F.ceil((offset - reach) * CELLS_PER_DEGREE), F.lit(0)).cast("int")
-    last = F.least(F.floor((offset + reach) * CELLS_PER_DEGREE), F.lit(GRID_SIDE - 1)).cast("int")
-    return F.explode(F.when(first <= last, F.sequence(first, last)))
+    first = f"int(greatest(ceil(({offset} - {reach} - {_SLACK_DEGREES}) * {CELLS_PER_DEGREE}), 0))"
+    last = f"int(least(floor(({offset} + {reach} + {_SLACK_DEGREES}) * {CELLS_PER_DEGREE}), {GRID_SIDE - 1}))"
+    return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
 
 
 def bucket_means(pixels: DataFrame, values: Sequence[str], degrees: float, by: Sequence[str] = ()) -> DataFrame:

@@ -1,20 +1,19 @@
 """A queue of requests, each naming a product, a period, a folder and optional filters, handled as a table."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import floor_div, nan_to_null
 from fulmen.functions.periods import is_savable, period_fields, saved_name
-from fulmen.functions.times import MINUTE_NS, SECOND_NS, SECOND_US, combined_time_summary, time_summary, to_micros
+from fulmen.functions.sql import struct_of
+from fulmen.functions.times import MINUTE_NS, SECOND_NS, combined_time_summary, time_summary
 from fulmen.operators.catalog import files_by_product
+from fulmen.operators.columns import with_settled
 from fulmen.operators.correction import correct
 from fulmen.operators.events import PIXEL
 from fulmen.operators.intervals import overlap_join
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.schemas import SECTORS
 from fulmen.sources.workspace import materialize
@@ -27,7 +26,7 @@ _DIMENSIONS = ("second", "latitude", "longitude", "row", "column")
 
 
 def with_periods(requests: DataFrame) -> DataFrame:
-    return requests.withColumns(period_fields("period_text"))
+    return with_settled(requests, period_fields("period_text"))
 
 
 def answerable(requests: DataFrame, registry: Registry) -> DataFrame:
@@ -58,8 +57,8 @@ def save_names(requests: DataFrame, registry: Registry) -> DataFrame:
     )
     saves = materialize(saves, "saves")
     output = ["in_dir", "saved_name"]
-    outputs = saves.groupBy(output).agg(F.max("turn").alias("last_turn"), F.count("*").alias("n"))
-    allowed = salted_join(saves, outputs, output, "request_id", sizes=outputs)
+    outputs = saves.groupBy(output).agg(F.max("turn").alias("last_turn"))
+    allowed = salted_join(saves, outputs, output, "request_id")
     return (
         allowed.withColumn("overwritten", F.col("turn") < F.col("last_turn"))
         .unionByName(saves.where(F.col("status") != "ok"), allowMissingColumns=True)
@@ -80,7 +79,6 @@ def search_catalog(requests: DataFrame, listings: DataFrame, registry: Registry)
         .select("request_id", registry.collection_of("product").alias("collection_code"), *PERIOD),
         "searches",
     )
-    searches = asked.groupBy(search).agg(F.count("*").alias("n"))
     cycles = materialize(
         listings.select("product_name", "collection_code", *COVERAGE, "size_kb")
         .distinct()
@@ -89,7 +87,7 @@ def search_catalog(requests: DataFrame, listings: DataFrame, registry: Registry)
         "listed-cycles",
     )
     hits = (
-        overlap_join(searches.drop("n"), cycles, ["collection_code"], PERIOD, COVERAGE)
+        overlap_join(asked.select(search).distinct(), cycles, ["collection_code"], PERIOD, COVERAGE)
         .where((F.col("start_time") < F.col("period_end")) & (F.col("end_time") > F.col("period_start")))
         .groupBy(search)
         .agg(
@@ -99,7 +97,7 @@ def search_catalog(requests: DataFrame, listings: DataFrame, registry: Registry)
         )
     )
     return (
-        salted_join(asked, hits, search, "request_id", "left", searches)
+        salted_join(asked, hits, search, "request_id", "left")
         .select("request_id", "n_products", "total_kb", "first_product")
         .fillna(0, ["n_products", "total_kb"])
     )
@@ -230,41 +228,34 @@ class RequestBatch:
             "question", (F.col("n_obs") * F.col("times")).alias("n_obs"), "first_time_ns", "last_time_ns"
         )
         cut = touched.where(~F.col("covered")).withColumnRenamed("n_obs", "n")
-        sizes = cut.select(*source, "zone", "n").distinct()
-        single = (
-            salted_join(rows, cut, [*source, "zone"], "time_ns", sizes=sizes)
-            .where(_within_bounds(low="at", high="at"))
-            .select("question", "times", "time_ns", "time_ns")
-        )
-        return whole.union(single)
+        crowded = HotKeys.among(cut.select(*source, "zone", "n").distinct(), [*source, "zone"])
+        single = crowded.join(rows, cut, "time_ns").where(_within_bounds(low="at", high="at"))
+        return whole.union(single.select("question", "times", "time_ns", "time_ns"))
 
 
 def _wanted_ranges() -> Column:
     """A request's first and last value along each dimension; null where it sets no bounds."""
 
-    def bounds(given: Column, first: Column, last: Column) -> Column:
-        ends = (nan_to_null(end.cast("double")).alias(name) for name, end in (("first", first), ("last", last)))
-        return F.when(given, F.struct(*ends))
+    def bounds(given: str, first: str, last: str) -> str:
+        return f"IF({given} IS NULL, NULL, struct(nanvl({first}, NULL) AS first, nanvl({last}, NULL) AS last))"
 
-    def sides(box: str, first: int, last: int) -> Column:
-        return bounds(F.isnotnull(box), F.get(box, first), F.get(box, last))
+    def sides(box: str, first: int, last: int) -> str:
+        return bounds(box, f"double(get({box}, {first}))", f"double(get({box}, {last}))")
 
-    start, end = (floor_div(to_micros(name), SECOND_US) for name in PERIOD)
     ranges = [
-        bounds(F.lit(True), start, end - 1),
+        bounds("period_start", "double(to_unix_timestamp(period_start))", "double(to_unix_timestamp(period_end) - 1)"),
         sides("ll_box", 1, 0),
         sides("ll_box", 2, 3),
         sides("rc_box", 0, 1),
         sides("rc_box", 2, 3),
     ]
-    return F.struct(*[wanted.alias(name) for name, wanted in zip(_DIMENSIONS, ranges)])
+    return F.expr(struct_of(dict(zip(_DIMENSIONS, ranges))))
 
 
 def _within_bounds(low: str, high: str) -> Column:
     """Whether point `low` is at or above all `wanted` lower bounds, and `high` at or below all upper ones."""
-
-    def along(name: str) -> Column:
-        wanted = F.col("wanted")[name]
-        return wanted.isNull() | ((F.col(low)[name] >= wanted["first"]) & (F.col(high)[name] <= wanted["last"]))
-
-    return reduce(and_, map(along, _DIMENSIONS))
+    checks = [
+        f"(wanted.{name} IS NULL OR ({low}.{name} >= wanted.{name}.first AND {high}.{name} <= wanted.{name}.last))"
+        for name in _DIMENSIONS
+    ]
+    return F.expr(" AND ".join(checks))

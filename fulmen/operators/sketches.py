@@ -66,7 +66,9 @@ def stratified_points(flashes: DataFrame, per_stratum: int = 20, seed: int = 0)
     The flashes with the lowest seeded hash are taken: a uniform choice that ignores the order of rows.
     """
     stratum = ["cell_y", "cell_x", "hour_of_day"]
-    points = flashes.select("flash_id", *map_cell(5), hour_of_day("time_ns").alias("hour_of_day"), "latitude", "longitude")
+    points = flashes.select(
+        "flash_id", *map_cell(5), hour_of_day("time_ns").alias("hour_of_day"), "latitude", "longitude"
+    )
     chosen = top_per_group(points, stratum, [F.xxhash64(F.lit(seed), "flash_id"), "flash_id"], per_stratum)
     # The globe has at most 37 * 73 * 24 strata.
     sizes = F.broadcast(points.groupBy(stratum).count())

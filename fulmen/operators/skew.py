@@ -1,6 +1,7 @@
 """Joining on keys of which a few may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +11,43 @@ ROWS_PER_SPLIT = 250_000
 MAX_HOT_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that hold too many rows for one task; `splits` is None if there are none."""
+
+    keys: list[str]
+    splits: DataFrame | None
+
+    @classmethod
+    def among(cls, sizes: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> "HotKeys":
+        """Find them from the number of rows `n` of each key."""
+        hot = sizes.where(f"n > {rows_per_split}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
+        hot = hot.selectExpr(*keys, f"ceil(n / {rows_per_split}) AS _splits")
+        found = hot.collect()
+        return cls(list(keys), F.broadcast(sizes.sparkSession.createDataFrame(found, hot.schema)) if found else None)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> "HotKeys":
+        return cls.among(rows.groupBy(*keys).agg(F.count("*").alias("n")), keys, rows_per_split)
+
+    def join(self, rows: DataFrame, partners: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """`rows.join(partners, keys, how)` with the rows of each hot key spread over tasks by `spread_by`.
+
+        Only the partners of hot keys are copied. `how` is an inner or left join of any kind.
+        """
+        if self.splits is None:
+            return rows.join(partners, self.keys, how)
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            return side.join(self.splits, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_splits")
+
+        left = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_splits, 1))")
+        right = salted(partners, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """`rows.join(partners, keys, how)` with the rows of each hot key spread over tasks by `spread_by`.
-
-    Only the partners of hot keys are copied. `how` is an inner or left join of any kind. A caller that has
-    already counted the rows per key passes them as `sizes` (`keys`, `n`).
-    """
-    keys = list(keys)
-    if sizes is None:
-        sizes = rows.groupBy(keys).agg(F.count("*").alias("n"))
-    hot = F.broadcast(
-        sizes.where(F.col("n") > rows_per_split)
-        .orderBy(F.desc("n"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("n") / rows_per_split).alias("_splits"))
-    )
-    splits = F.coalesce("_splits", F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), splits))
-    right = partners.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return left.drop("_splits").join(right.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    """`HotKeys.join`, for rows whose keys have not been counted yet."""
+    return HotKeys.of(rows, keys).join(rows, partners, spread_by, how)

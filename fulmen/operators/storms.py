@@ -1,6 +1,6 @@
 """Flashes and storms as shapes in space and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.extents import extent_of, greatest_distance, longest_side
@@ -11,7 +11,7 @@ from fulmen.operators.components import label_nodes, label_touching
 from fulmen.operators.diameter import diameters
 from fulmen.operators.ordering import first_per_key, last_per_key, top_per_group
 from fulmen.operators.proximity import Reach, as_sites, chain_clusters
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.schemas import DELIVERY_ORDER
 from fulmen.sources.workspace import materialize
 
@@ -38,7 +38,7 @@ def recluster_groups(groups: DataFrame, reach: Reach) -> DataFrame:
         labelled.groupBy("label").agg(F.count("*").alias("n"), F.count_distinct("flash_id").alias("n_delivered")),
         "clusters",
     )
-    return salted_join(labelled, clusters, ["label"], "group_id", sizes=clusters).select(
+    return HotKeys.among(clusters, ["label"]).join(labelled, clusters, "group_id").select(
         "group_id", F.col("label").alias("cluster_label"), F.col("n").alias("cluster_size"), "n_delivered"
     )
 
@@ -51,30 +51,29 @@ def widest_flashes(groups: DataFrame, per_day: int) -> DataFrame:
     points = materialize(as_sites(groups.where(F.isnotnull("flash_id"))), "group-points")
     summaries = points.groupBy("flash_id").agg(
         F.count("*").alias("n"),
-        extent_of(F.col("at")).alias("extent"),
+        F.expr(extent_of("at")).alias("extent"),
         utc_date(F.min("at.t")).alias("obs_date"),
         F.try_subtract(F.max("at.t"), F.min("at.t")).alias("duration_ns"),
     )
     flashes = materialize(summaries, "flash-extents")
 
-    def metres(chord):
-        return F.round(arc_km(chord) * 1000).cast("long")
+    def metres(chord: str) -> Column:
+        return F.round(arc_km(F.expr(chord)) * 1000).cast("long")
 
-    def standing(chord):
+    def standing(chord: str) -> Column:
         return F.struct((-metres(chord)).alias("narrowness"), "flash_id")
 
     # The day's best by their least possible extent set a bar that any placed flash must be able to reach.
-    extent = F.col("extent")
-    assured = flashes.select("obs_date", standing(longest_side(extent)).alias("standing"))
+    assured = flashes.select("obs_date", standing(longest_side("extent")).alias("standing"))
     bars = top_per_group(assured, ["obs_date"], ["standing"], per_day).groupBy("obs_date")
     bars = bars.agg(F.max("standing").alias("bar"))
     # One row per date, and nanosecond times span fewer than 214,000 dates.
     contenders = flashes.join(F.broadcast(bars), "obs_date")
-    contenders = contenders.where(standing(greatest_distance(extent, extent)) <= F.col("bar"))
+    contenders = contenders.where(standing(greatest_distance("extent", "extent")) <= F.col("bar"))
     contenders = materialize(contenders.drop("bar"), "contenders")
 
     measured = contenders.join(diameters(points, contenders, "flash_id", "group_id"), "flash_id")
-    measured = measured.withColumn("extent_m", metres(F.col("diameter_km")))
+    measured = measured.withColumn("extent_m", metres("diameter_km"))
     return top_per_group(measured, ["obs_date"], [F.desc("extent_m"), "flash_id"], per_day).select(
         "obs_date", "place", "flash_id", "extent_m", F.col("n").alias("n_groups"), "duration_ns"
     )

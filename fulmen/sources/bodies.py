@@ -1,8 +1,9 @@
 """Data files in text form: a header line and comma-separated observations, in a layout of their own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulmen.functions.sql import struct_of
 from fulmen.sources.registry import FLASHES, GROUPS, NAME_PATTERNS
 from fulmen.sources.tables import ROLES
 
@@ -26,34 +27,13 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
 
     Columns are resolved from each body's own header. A body without a time or position column gives no rows.
     """
-    product = F.coalesce(*[F.when(F.col("member_name").contains(mark), code) for code, mark in BODY_PRODUCTS.items()])
-    text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\r\n"), F.lit("\n"))
-    header = F.split(F.substring_index("text", "\n", 1), ",")
-
-    def first_containing(word: str) -> Column:
-        return F.array_position(F.transform(header, lambda name: name.contains(word)), True)
-
-    positions = {role: first_containing(word) for word, role in ROLES.items()}
-    positions["radiance"] = F.array_position(header, "radiance")
-    layout = F.struct(F.array_size(header).alias("width"), *[(at - 1).cast("int").alias(name) for name, at in positions.items()])
-    n_lines = F.array_size("lines") - 1 - F.col("text").endswith("\n").cast("int")
-    lines = (
-        bodies.select("archive_id", "member_name", product.alias("product"), text.alias("text"))
-        .where(F.isnotnull("product"))
-        .withColumns({"layout": layout, "lines": F.split("text", "\n")})
-        .withColumn("lines", F.when(F.least(*[F.col("layout")[role] for role in ROLES.values()]) >= 0, F.slice("lines", 2, n_lines)))
-        .select("archive_id", "member_name", "product", "layout", F.posexplode("lines").alias("position", "line"))
-        .withColumns({"line_no": F.col("position") + 1, "fields": F.split("line", ",")})
-    )
-
     values, unreadable = {}, F.array_size("fields") != F.col("layout.width")
     for name, (pattern, data_type) in _FIELDS.items():
-        field = F.coalesce(F.get("fields", F.col("layout")[name]), F.lit(""))
+        field = F.expr(f"coalesce(get(fields, layout.{name}), '')")
         values[name] = F.when(field.rlike(pattern), field.try_cast(data_type))
         unreadable |= F.isnull(name) & ~field.isin(*_MISSING)
-    return lines.withColumns(values).select(
-        *_LINE, "product", *values, F.when(unreadable, F.col("line")).alias("malformed")
-    )
+    parsed = _lines(bodies).withColumn("fields", F.split("line", ",")).withColumns(values)
+    return parsed.select(*_LINE, "product", *values, F.when(unreadable, F.col("line")).alias("malformed"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -62,3 +42,27 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("malformed")).select(*_LINE, F.col("malformed").alias("line"))
+
+
+def _lines(bodies: DataFrame) -> DataFrame:
+    """Each `line` after the header, with the header's `layout`: its width and each field's place, or -1."""
+    named = [F.when(F.col("member_name").contains(mark), product) for product, mark in BODY_PRODUCTS.items()]
+    text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\r\n"), F.lit("\n"))
+
+    layout = {
+        role: f"int(array_position(transform(header, name -> contains(name, '{word}')), true) - 1)"
+        for word, role in ROLES.items()
+    }
+    layout |= {"radiance": "int(array_position(header, 'radiance') - 1)", "width": "array_size(header)"}
+    is_complete = " AND ".join(f"layout.{role} >= 0" for role in ROLES.values())
+    after_header = "slice(lines, 2, array_size(lines) - 1 - int(element_at(lines, -1) = ''))"
+    return (
+        bodies.withColumns({"product": F.coalesce(*named), "lines": F.split(text, "\n")})
+        .where(F.isnotnull("product"))
+        .withColumn("header", F.expr("split(lines[0], ',')"))
+        .withColumn("layout", F.expr(struct_of(layout)))
+        .withColumn("lines", F.expr(f"IF({is_complete}, {after_header}, NULL)"))
+        .select("archive_id", "member_name", "product", "layout", F.posexplode_outer("lines").alias("place", "line"))
+        .where(F.isnotnull("line"))
+        .withColumn("line_no", F.col("place") + 1)
+    )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import column
+from fulmen.functions.sql import column
 from fulmen.sources.tables import read_table, table_path
 from fulmen.sources.workspace import exists
 

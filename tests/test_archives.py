@@ -18,14 +18,23 @@ FLASH_BODY, GROUP_BODY = "LI-2-LFL--BODY_1.nc", "LI-2-LGR--BODY_1.nc"
 def sound_bodies(zip_bytes: bytes | None) -> dict[str, bytes] | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        return None if archive.testzip() else {n: archive.read(n) for n in archive.namelist() if "BODY" in n and "/" not in n}
+        return None if archive.testzip() else {
+            n: archive.read(n) for n in archive.namelist() if "BODY" in n and "/" not in n
+        }
     except zipfile.BadZipFile:
         return None
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_unpacking_keeps_bodies_and_reports_damage(spark, tmp_path, out_dir):
-    members = [("manifest.xml", "<pack/>"), ("b_BODY", "old"), ("a_BODY", "A"), ("b_BODY", "B"), ("x/BODY", ""), ("body", "")]
+    members = [
+        ("manifest.xml", "<pack/>"),
+        ("b_BODY", "old"),
+        ("a_BODY", "A"),
+        ("b_BODY", "B"),
+        ("x/BODY", ""),
+        ("body", ""),
+    ]
     sound = zipped(*members)
     damaged = [None, b"", b"no zip", sound[:-30], sound.replace(b"<pack/>", b"<puck/>")]
     archives = [{"zip_bytes": content} for content in (sound, zipped(("x/", "")), zipped(("BODY", "")), *damaged)]
@@ -41,7 +50,17 @@ def test_unpacking_keeps_bodies_and_reports_damage(spark, tmp_path, out_dir):
 
 
 def test_each_body_is_read_by_its_own_header(spark, tmp_path, out_dir):
-    lines = ["1,2.5,-3,4", "1,2.5,-3,4", ",nan,,", "", "1,2,3", "1,2,3,4,5", "1.5,2,3,4", f"{2**63},2,3,4", "1,#ERR,3,4"]
+    lines = [
+        "1,2.5,-3,4",
+        "1,2.5,-3,4",
+        ",nan,,",
+        "",
+        "1,2,3",
+        "1,2,3,4,5",
+        "1.5,2,3,4",
+        f"{2**63},2,3,4",
+        "1,#ERR,3,4",
+    ]
     lines += ["1, 2,3,4", "1,NaN,3,4", "1,2,3,4d", "-7,.5,1e1,+2."]
     archive = zipped(
         (FLASH_BODY, "flash_time,latitude,longitude,radiance\n" + "\n".join(lines) + "\n"),
@@ -89,7 +108,9 @@ def test_sample_bodies_equal_a_plain_reading(spark, sample_dir):
             for line_no, line in enumerate(lines, start=1):
                 try:
                     fields = [dict(zip(header, line, strict=True)).get(c, "") for c in (*columns, "radiance")]
-                    values = [None if f in ("", "nan") else kind(f) for f, kind in zip(fields, (int, float, float, float))]
+                    values = [
+                        None if f in ("", "nan") else kind(f) for f, kind in zip(fields, (int, float, float, float))
+                    ]
                 except ValueError:
                     continue
                 expected.append((archive["archive_id"], name, line_no, f"l2{product[1].lower()}", *values))

@@ -13,7 +13,9 @@ from tests.samples import NOON, SMALL_LUT, body_name, flash, ns, product_name, r
 def folders(spark, tmp_path, out_dir):
     listing = {"product_name": product_name(), "start_time": NOON, "end_time": NOON + timedelta(minutes=10)}
     flashes = [flash(ns(NOON)), flash(ns(NOON, 5), 40.0)]
-    data_dir = write_tables(tmp_path / "data", raw_flashes=flashes, lut_native=SMALL_LUT, remote_products=[listing], local_files=[])
+    data_dir = write_tables(
+        tmp_path / "data", raw_flashes=flashes, lut_native=SMALL_LUT, remote_products=[listing], local_files=[]
+    )
     return ["--data-dir", data_dir, "--out-dir", out_dir]
 
 

@@ -111,7 +111,10 @@ def test_groups_of_touching_pixels_equal_brute_force(spark, tmp_path):
         }
         for number, (cycle, camera, frame_no, row, col) in enumerate(places)
     ]
-    unusable = [events[0] | {"event_id": -1, "stc_filter_probability": 9}, events[0] | {"event_id": -2, "integration_start_time": None}]
+    unusable = [
+        events[0] | {"event_id": -1, "stc_filter_probability": 9},
+        events[0] | {"event_id": -2, "integration_start_time": None},
+    ]
     touching = [
         (a, b)
         for (a, one), (b, other) in itertools.combinations(enumerate(places), 2)
@@ -130,7 +133,10 @@ def test_tracks_equal_brute_force(spark, tmp_path):
         members[time // REACH.ns, int(lat * 4 // 1), int(lon * 4 // 1)].append(number)
     node = {cell: min(flashes) for cell, flashes in members.items()}
     adjoining = [
-        (node[a], node[b]) for a in node for b in node if a[0] == b[0] and abs(a[1] - b[1]) <= 1 and abs(a[2] - b[2]) <= 1
+        (
+            node[a],
+            node[b],
+        ) for a in node for b in node if a[0] == b[0] and abs(a[1] - b[1]) <= 1 and abs(a[2] - b[2]) <= 1
     ]
     patch = brute_force.component_labels(node.values(), adjoining)
     area = {cell: patch[node[cell]] for cell in node}

@@ -75,7 +75,12 @@ def test_travel_time_is_cut_to_whole_nanoseconds(spark):
 
 
 def test_period_and_box_apply_to_corrected_values(spark, small_lookup):
-    times = [ns("2024-03-25 12:00", 119), ns("2024-03-25 12:00", 120), ns("2024-03-25 13:00", 119), ns("2024-03-25 13:00", 120)]
+    times = [
+        ns("2024-03-25 12:00", 119),
+        ns("2024-03-25 12:00", 120),
+        ns("2024-03-25 13:00", 119),
+        ns("2024-03-25 13:00", 120),
+    ]
     moved_in = [(number, time, 0.0, 0.0) for number, time in enumerate(times)]
     rows = frame(spark, OBSERVATIONS, [*moved_in, (9, times[1], 0.25, -0.25)])
     hour, box = Period.parse("2024032512"), Box(north=0.25, south=0.2, west=-0.5, east=-0.2)
@@ -85,11 +90,15 @@ def test_period_and_box_apply_to_corrected_values(spark, small_lookup):
 
 def test_saving_a_day_again_replaces_it_and_no_other(spark, tmp_path, out_dir, small_lookup):
     days = [flash(ns("2024-03-24 12:00")), flash(ns(NOON)), flash(ns(NOON, 5))]
-    products.correct_flashes_daily(spark, write_tables(tmp_path / "old", raw_flashes=days), out_dir, lookup=small_lookup)
+    products.correct_flashes_daily(
+        spark, write_tables(tmp_path / "old", raw_flashes=days), out_dir, lookup=small_lookup
+    )
     other_day = files_in(f"{out_dir}/l2lfl/saved_name=LI-2-LFL-20240324_corrected")
     assert other_day
 
-    revised = write_tables(tmp_path / "new", raw_flashes=[flash(ns("2024-03-24 13:00"), flash_id=8), flash(ns(NOON), flash_id=9)])
+    revised = write_tables(
+        tmp_path / "new", raw_flashes=[flash(ns("2024-03-24 13:00"), flash_id=8), flash(ns(NOON), flash_id=9)]
+    )
     saved = products.correct_flashes_daily(spark, revised, out_dir, "20240325", lookup=small_lookup)
     assert rows_of(saved, "saved_name", "flash_id") == [("LI-2-LFL-20240325_corrected", 9)]
     assert rows_of(spark.read.parquet(f"{out_dir}/l2lfl"), "flash_id") == [(1,), (9,)]
@@ -117,7 +126,13 @@ def test_bad_requests_fail_before_anything_is_written(spark, tmp_path, out_dir,
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"product": "L2LFL"}, {"box": (1, 2, 3)}, {"box": (1, 2, 3, None)}, {"sectors": ["east"]}, {"pixel_box": (0, 1, 0, 1)}],
+    [
+        {"product": "L2LFL"},
+        {"box": (1, 2, 3)},
+        {"box": (1, 2, 3, None)},
+        {"sectors": ["east"]},
+        {"pixel_box": (0, 1, 0, 1)},
+    ],
 )
 def test_inconsistent_selections_are_refused(arguments):
     with pytest.raises(ValueError):
@@ -125,7 +140,13 @@ def test_inconsistent_selections_are_refused(arguments):
 
 
 def test_columns_are_found_by_name_and_others_pass_through(spark, tmp_path, out_dir, small_lookup):
-    layout = {"flash_longitude": [0.0], "flash_latitude": [0.0], "start_time": [ns(NOON)], "time_quality": [3], "note": ["x"]}
+    layout = {
+        "flash_longitude": [0.0],
+        "flash_latitude": [0.0],
+        "start_time": [ns(NOON)],
+        "time_quality": [3],
+        "note": ["x"],
+    }
     pq.write_table(pa.table(layout), tmp_path / "raw_flashes.parquet")
     saved = products.save_corrected(spark, str(tmp_path), Selection("l2lfl"), DAY, out_dir, small_lookup)
     assert saved.first().asDict() == {
@@ -153,7 +174,9 @@ def test_events_are_selected_by_sector_and_pixel_and_saved_without_their_lists(s
     options = {"sectors": ["east", "east"], "pixel_box": (0, 199, 0, 299), "lookup": small_lookup}
     saved = products.correct_events_hourly(spark, data_dir, out_dir, **options)
     assert rows_of(saved, "sector", "time_ns", "latitude") == [("east", ns(NOON), None)] * 2
-    assert not {"crs", "epoch_time", "time_offset", "frame_temperature"} & set(spark.read.parquet(f"{out_dir}/l2lef").columns)
+    assert not {"crs", "epoch_time", "time_offset", "frame_temperature"} & set(
+        spark.read.parquet(f"{out_dir}/l2lef").columns
+    )
 
 
 @pytest.mark.parametrize("keep_filter_values", [False, True])

@@ -45,9 +45,19 @@ def test_name_fields_and_their_failures(spark, tmp_path):
 
 
 def test_files_match_exactly_as_the_wildcard_pattern_does(spark):
-    tails = ["202403250073_0001.nc", "9920240325990073_ä😀\n_.nc", "20240325_20240325_0073_0001.nc", "2024032_0073_0001.nc"]
+    tails = [
+        "202403250073_0001.nc",
+        "9920240325990073_ä😀\n_.nc",
+        "20240325_20240325_0073_0001.nc",
+        "2024032_0073_0001.nc",
+    ]
     tails += ["20240325_0073_001.nc", "20240325_0073_0001.NC", "20240325_0073_0001.nc\n", "20240325_0074_0001.nc"]
-    names = [f"P--{tail}" for tail in tails] + [f"xP--{tails[0]}", f"p--{tails[0]}", f"P---{tails[0]}", "20240325P--0073_0001.nc"]
+    names = [f"P--{tail}" for tail in tails] + [
+        f"xP--{tails[0]}",
+        f"p--{tails[0]}",
+        f"P---{tails[0]}",
+        "20240325P--0073_0001.nc",
+    ]
     files = table(spark, "local_files", [{"file_name": name, "size_kb": 2**bit} for bit, name in enumerate(names)])
     held = catalog.held_cycles(files, frame(spark, "date_text string", [("20240325",)]))
     held = held.where("prefix = 'P--' AND counter = '0073'")
@@ -56,7 +66,14 @@ def test_files_match_exactly_as_the_wildcard_pattern_does(spark):
 
 
 def test_work_list_is_oldest_first_and_bad_names_are_set_apart(spark, tmp_path, out_dir):
-    listings = [listing(3), listing(1, start_time=None), listing(2), listing(2), listing(4), listing(5, collection_code="?")]
+    listings = [
+        listing(3),
+        listing(1, start_time=None),
+        listing(2),
+        listing(2),
+        listing(4),
+        listing(5, collection_code="?"),
+    ]
     files = [{"file_name": body_name(listing(4)["product_name"])}]
     data_dir = write_tables(tmp_path, remote_products=[*listings, {"product_name": "junk"}], local_files=files)
     found = rows_of(catalog_missing(spark, data_dir, out_dir), "fetch_no", "product_name")
@@ -67,7 +84,11 @@ def test_work_list_is_oldest_first_and_bad_names_are_set_apart(spark, tmp_path,
 def test_audit_finds_skips_for_another_day_and_for_an_older_issue(spark, tmp_path):
     next_day = NOON + timedelta(days=1)
     held = product_name(NOON, created=next_day)
-    verdicts = {held: "sound", product_name(next_day): "wrong_day", product_name(NOON, created=next_day + timedelta(1)): "outdated"}
+    verdicts = {
+        held: "sound",
+        product_name(next_day): "wrong_day",
+        product_name(NOON, created=next_day + timedelta(1)): "outdated",
+    }
     listings = [{"product_name": name} for name in verdicts]
     data_dir = write_tables(tmp_path, remote_products=listings, local_files=[{"file_name": body_name(held)}])
     assert dict(rows_of(skip_rule_audit(spark, data_dir), "product_name", "verdict")) == verdicts
@@ -80,7 +101,13 @@ def test_fetch_reports_every_product_and_stores_no_file_twice(spark, tmp_path, o
         members = [("manifest.xml", ""), *[(body_name(name, piece), "data") for piece in pieces]]
         return {"zip_path": f"/landing/{name}.zip", "zip_bytes": zipped(*members)}
 
-    archives = [archive(names[0], 9), archive(names[2], 1), archive(names[2]) | {"zip_bytes": b""}, archive(names[3], 1, 2), archive(names[4])]
+    archives = [
+        archive(names[0], 9),
+        archive(names[2], 1),
+        archive(names[2]) | {"zip_bytes": b""},
+        archive(names[3], 1, 2),
+        archive(names[4]),
+    ]
     data_dir = write_tables(
         tmp_path,
         remote_products=[*map(listing, range(5)), listing(3), {"product_name": "junk"}],
@@ -105,16 +132,22 @@ def test_download_goes_on_after_a_failure_and_resumes(spark, tmp_path, out_dir):
     (mirror / "token").write_text('{"access_token": "made-up"}')
     for counter in (0, 2):
         (mirror / "C:1" / listing(counter)["product_name"]).write_bytes(b"content")
-    service = RemoteService(f"{mirror.as_uri()}/token", f"{mirror.as_uri()}/{{collection}}/{{product}}", "key", "secret")
+    service = RemoteService(
+        f"{mirror.as_uri()}/token", f"{mirror.as_uri()}/{{collection}}/{{product}}", "key", "secret"
+    )
     files = [{"file_name": body_name(listing(0)["product_name"])}]
     data_dir = write_tables(tmp_path, remote_products=[*map(listing, range(3))], local_files=files)
 
-    assert [row[1:3] for row in rows_of(download_missing(spark, data_dir, service, out_dir))] == [("failed", None), ("downloaded", 7)]
+    assert [
+        row[1:3] for row in rows_of(download_missing(spark, data_dir, service, out_dir))
+    ] == [("failed", None), ("downloaded", 7)]
     assert [row[1] for row in rows_of(download_missing(spark, data_dir, service, out_dir))] == ["failed", "present"]
     assert [path.name for path in Path(out_dir, "landing").iterdir()] == [f"{listing(2)['product_name']}.zip"]
 
 
-def scripted_connection(folder: Path, *answers: int | tuple[bytes, int], token_status: int = 200) -> tuple[Connection, list]:
+def scripted_connection(
+    folder: Path, *answers: int | tuple[bytes, int], token_status: int = 200
+) -> tuple[Connection, list]:
     """A connection whose product requests get the given error codes or (content, announced length) in turn."""
     script, tokens_sent = list(answers), []
 
@@ -128,7 +161,9 @@ def scripted_connection(folder: Path, *answers: int | tuple[bytes, int], token_s
                 raise HTTPError(request.full_url, answer, "", Message(), None)
             return addinfourl(io.BytesIO(answer[0]), {"Content-Length": answer[1]}, request.full_url)
 
-    service = Scripted("https://service.invalid/token", "https://service.invalid/{product}", "key", "secret", backoff_seconds=0)
+    service = Scripted(
+        "https://service.invalid/token", "https://service.invalid/{product}", "key", "secret", backoff_seconds=0
+    )
     return Connection(service, SharedFolder(str(folder))), tokens_sent
 
 

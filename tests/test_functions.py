@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -93,7 +93,7 @@ def test_floor_division_is_exact_for_all_longs(spark):
     ],
 )
 def test_month_blend(spark, day, year_wrap, expected):
-    blend = month_blend(F.lit(date.fromisoformat(day)), year_wrap)
+    blend = month_blend(f"DATE '{day}'", year_wrap)
     assert tuple(spark.range(1).select(*blend.values()).first()) == expected
 
 

@@ -104,7 +104,11 @@ def test_loose_regrid_gives_a_near_pixel_and_its_distance(spark, tmp_path):
     found = rows_of(lut_regrid_approx(spark, write_tables(tmp_path, lut_native=SMALL_LUT)))
     expected = nearest_by_brute_force([(1, 0.0, 0.0), (2, 10.0, 10.0), (3, 20.0, 20.0)])
     np.testing.assert_allclose([row[:4] for row in found], expected, atol=1e-6)
-    assert {(row[2], *row[4:]) for row in found} == {(1, -0.5, 0.25, 120.0), (2, None, None, 120.0), (3, -0.5, 0.25, None)}
+    assert {(row[2], *row[4:]) for row in found} == {
+        (1, -0.5, 0.25, 120.0),
+        (2, None, None, 120.0),
+        (3, -0.5, 0.25, None),
+    }
 
 
 @pytest.mark.parametrize("wander", [0, 0.3])
@@ -117,7 +121,9 @@ def test_stored_grid_equals_brute_force(spark, tmp_path, out_dir, wander):
     expected = []
     for iy in sorted({cell[0] for cell in cells}):
         chosen = [june[cell[2]] for cell in cells if cell[0] == iy]
-        shifts = np.array([(p["new_lon_ice"] - p["lon"], p["new_lat_ice"] - p["lat"], p["temporal_shift"]) for p in chosen])
+        shifts = np.array(
+            [(p["new_lon_ice"] - p["lon"], p["new_lat_ice"] - p["lat"], p["temporal_shift"]) for p in chosen]
+        )
         means = np.ma.masked_invalid(np.abs(shifts)).mean(axis=0).filled(NAN)
         expected.append((6, iy, len(chosen), np.isnan(shifts).any(axis=1).sum(), *means))
     np.testing.assert_allclose(np.array(rows_of(summary.where("month_no = 6")), float), expected)

@@ -34,11 +34,19 @@ def decode_png(content: bytes) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("area", "resolution"), [((10, 0, 0, 10), 3), ((10, -5, -10, 15), 0.375), ((1.3, 0.1, -2, 0.7), 0.1), ((5, 2, -1, 1), 1 / 3)]
+    ("area", "resolution"), [
+        ((10, 0, 0, 10), 3),
+        ((10, -5, -10, 15), 0.375),
+        ((1.3, 0.1, -2, 0.7), 0.1),
+        ((5, 2, -1, 1), 1 / 3),
+    ]
 )
 def test_grid_totals_equal_a_numpy_histogram(spark, area, resolution):
     box = Box(*area)
-    edges = [np.arange(low, high + resolution, resolution, float) for low, high in ((box.south, box.north), (box.west, box.east))]
+    edges = [
+        np.arange(low, high + resolution, resolution, float)
+        for low, high in ((box.south, box.north), (box.west, box.east))
+    ]
     random = np.random.default_rng(1)
     on_and_beside = [np.concatenate([e, np.nextafter(e, 999), np.nextafter(e, -999), e.round(1)]) for e in edges]
     latitudes, longitudes = (random.choice(values, 3000) for values in on_and_beside)
@@ -68,7 +76,9 @@ def test_maps_read_the_listed_files_and_come_in_time_order(spark, tmp_path):
 def test_outlines_include_their_edges_and_follow_the_even_odd_rule(spark, max_broadcast_edges):
     notched = outline("b", (0, 0), (0, 4), (4, 4), (2, 2), (4, 0))
     twice_around = outline("c", *[(10, 0), (10, 2), (12, 1)] * 2)
-    outlines = table(spark, "camera_outlines", [notched, outline("a", (0, 3), (1, 6), (-1, 6)), twice_around, outline("d")])
+    outlines = table(
+        spark, "camera_outlines", [notched, outline("a", (0, 3), (1, 6), (-1, 6)), twice_around, outline("d")]
+    )
     expected = {
         (1.0, 1.0): ["b"],
         (3.0, 2.0): [],
@@ -92,7 +102,12 @@ def test_outlines_include_their_edges_and_follow_the_even_odd_rule(spark, max_br
 def test_a_rise_of_exactly_two_deviations_is_no_jump(spark):
     # The five earlier rises are 3, -3, 3, -3 and 0, whose standard deviation is exactly 3.
     counts = {0.0: [0, 3, 0, 3, 0, 0, 6], 1.0: [0, 3, 0, 3, 0, 0, 7], 2.0: [4], 3.0: [5]}
-    rows = [flash(ns(NOON) + slot * 2 * MINUTE_NS, lat) for lat in counts for slot, n in enumerate(counts[lat]) for _ in range(n)]
+    rows = [
+        flash(ns(NOON) + slot * 2 * MINUTE_NS, lat)
+        for lat in counts
+        for slot, n in enumerate(counts[lat])
+        for _ in range(n)
+    ]
     found = climatology.jumps(table(spark, "saved_flashes", rows))
     assert rows_of(found, "cell_y", "n_flashes", "rise", "prior_variance") == [(1, 7, 7, 9.0), (3, 5, 5, 0.0)]
 
@@ -105,7 +120,11 @@ def test_a_cell_is_outshone_even_by_one_that_is_no_hot_spot_itself(spark):
 
 def test_tiles_join_up_to_the_whole_picture_with_north_on_top(spark):
     grid = Grid(Box(north=5, south=0, west=0, east=7), 1)
-    rows = table(spark, "saved_flashes", [flash(0, 4.5, 0.5), *[flash(0, 0.5, 6.5)] * 200, *[flash(0, 2.5, 5.5)] * 10, flash(0, NAN)])
+    rows = table(
+        spark,
+        "saved_flashes",
+        [flash(0, 4.5, 0.5), *[flash(0, 0.5, 6.5)] * 200, *[flash(0, 2.5, 5.5)] * 10, flash(0, NAN)],
+    )
     picture = np.zeros((5, 7), int)
     tiles = raster.png_tiles(grid, raster.accumulation_layer(rows, grid, full_scale=100), side=4).collect()
     for tile in tiles:
@@ -114,11 +133,20 @@ def test_tiles_join_up_to_the_whole_picture_with_north_on_top(spark):
     assert sum(tile.n_obs for tile in tiles) == 211
 
 
-@pytest.mark.parametrize(("job", "name", "colour"), [(pictures.hour_map_tiles, "hour_map", 240), (pictures.accumulation_map_tiles, "accumulation_map", 20)])
+@pytest.mark.parametrize(
+    ("job", "name", "colour"),
+    [(pictures.hour_map_tiles, "hour_map", 240), (pictures.accumulation_map_tiles, "accumulation_map", 20)],
+)
 def test_pictures_are_saved_with_outlines_and_their_place_on_earth(spark, tmp_path, out_dir, job, name, colour):
     rows = [flash(ns("2024-03-25 23:10"), 2.5, 2.5), flash(ns("2024-03-25 03:00"), 2.6, 2.6)]
     square = outline("east", (0.5, 0.5), (0.5, 4.5), (4.5, 4.5), (4.5, 0.5))
-    job(spark, write_tables(tmp_path, saved_flashes=rows, camera_outlines=[square]), out_dir, area=(5, 0, 0, 5), resolution=1)
+    job(
+        spark,
+        write_tables(tmp_path, saved_flashes=rows, camera_outlines=[square]),
+        out_dir,
+        area=(5, 0, 0, 5),
+        resolution=1,
+    )
     expected = np.pad(np.pad([[colour]], 1), 1, constant_values=raster.OUTLINE_COLOUR)
     np.testing.assert_array_equal(decode_png(Path(out_dir, name, "0_0.png").read_bytes()), expected)
     assert Path(out_dir, name, "0_0.pgw").read_text().split() == ["1", "0", "0", "-1", "0.5", "4.5"]

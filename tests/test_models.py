@@ -27,12 +27,19 @@ def test_noise_is_recognised_in_later_events(spark, sample_dir, out_dir):
 
 def test_test_events_do_not_teach_the_classifier_and_odd_windows_are_scored(spark, tmp_path):
     def event(day: str, centre: float, is_noise: int | None) -> dict:
-        windows = {"pixel_radiance": [[0.0] * 3, [0.0, centre, 0.0], [0.0] * 3], "pixel_background_radiance": [[0.0] * 3] * 3}
+        windows = {
+            "pixel_radiance": [[0.0] * 3, [0.0, centre, 0.0], [0.0] * 3],
+            "pixel_background_radiance": [[0.0] * 3] * 3,
+        }
         return {"integration_start_time": ns(day), "stc_filter_probability": is_noise, **windows}
 
     events = [event("2024-01-31", 99.0, 1), event("2024-01-31", 1.0, 0)] * 30
     events += [event("2024-02-01", 99.0, 0), event("2024-02-01", 1.0, 1)] * 90
-    events += [event("2024-02-01", NAN, 0), event("2024-02-01", 1.0, 0) | {"pixel_radiance": None}, event("2024-02-01", 1.0, None)]
+    events += [
+        event("2024-02-01", NAN, 0),
+        event("2024-02-01", 1.0, 0) | {"pixel_radiance": None},
+        event("2024-02-01", 1.0, None),
+    ]
     scores = rows_of(noise_event_classifier(spark, write_tables(tmp_path, detector_events=events)))
     assert len(scores) == 242 and all(0 <= row[3] <= 1 for row in scores)
     assert scores[60][1:3] == (True, False) and scores[60][3] > 0.8 > 0.2 > scores[61][3]
@@ -43,20 +50,30 @@ def test_surrogate_predicts_months_it_has_not_seen(spark, sample_dir):
     native = native[np.cos(np.radians(native.lat)) * np.cos(np.radians(native.lon)) >= 0.5]
     rows = native.merge(lut_surrogate_model(spark, sample_dir).toArrow().to_pandas(), "outer", validate="1:1")
     assert len(rows) == len(native) and (rows.is_test == (rows.month_no % 3 == 0)).all()
-    targets = {"dlon": rows.new_lon_ice - rows.lon, "dlat": rows.new_lat_ice - rows.lat, "dtime_ms": rows.temporal_shift}
+    targets = {
+        "dlon": rows.new_lon_ice - rows.lon,
+        "dlat": rows.new_lat_ice - rows.lat,
+        "dtime_ms": rows.temporal_shift,
+    }
     for name, target in targets.items():
         assert np.isfinite(rows[f"pred_{name}"]).all()
-        assert math.sqrt(((rows[f"pred_{name}"] - target)[rows.is_test] ** 2).mean()) <= 0.1 * target[rows.is_test].std()
+        assert math.sqrt(
+            ((rows[f"pred_{name}"] - target)[rows.is_test] ** 2).mean()
+        ) <= 0.1 * target[rows.is_test].std()
 
 
 def test_surrogate_ignores_test_months_and_fills_defects(spark, tmp_path):
     places = np.random.default_rng(1).uniform(-40, 40, (60, 2)).tolist()
     native = pixel(-1, NAN, NAN) + pixel(-2, 70.0, 0.0)
     for src_id, (lat, lon) in enumerate(places):
-        native += pixel(src_id, lat, lon, NAN if src_id == 0 else lat / 100, lon / 100, 120 + lat**2 / 100, [1, 2, 4, 7, 10])
+        native += pixel(
+            src_id, lat, lon, NAN if src_id == 0 else lat / 100, lon / 100, 120 + lat**2 / 100, [1, 2, 4, 7, 10]
+        )
         native += pixel(src_id, lat, lon, 50.0, 50.0, 50.0, [6])
     found = rows_of(lut_surrogate_model(spark, write_tables(tmp_path, lut_native=native)).where("is_test"))
-    np.testing.assert_allclose([row[3:] for row in found], [(lon / 100, lat / 100, 120 + lat**2 / 100) for lat, lon in places], atol=1e-3)
+    np.testing.assert_allclose(
+        [row[3:] for row in found], [(lon / 100, lat / 100, 120 + lat**2 / 100) for lat, lon in places], atol=1e-3
+    )
 
 
 def test_flash_types_are_tight_stable_and_ordered_by_radiance(spark, sample_dir, out_dir):
@@ -93,7 +110,11 @@ def test_nowcast_beats_predicting_no_change(spark, large_sample_dir):
 
 def test_nowcast_counts_distinct_flashes_and_cannot_see_the_future(spark, tmp_path):
     def storm(day: str, latitude: float, counts: list[int]) -> list[dict]:
-        return [flash(ns(day) + slot * 10 * MINUTE_NS, latitude, flash_id=k) for slot, n in enumerate(counts) for k in range(n)]
+        return [
+            flash(ns(day) + slot * 10 * MINUTE_NS, latitude, flash_id=k)
+            for slot, n in enumerate(counts)
+            for k in range(n)
+        ]
 
     later = storm("2023-09-01", 1.0, [2, 4, 30]) + storm("2023-09-01", 2.0, [2, 4, 0, 1]) * 2
     data_dir = write_tables(tmp_path, saved_flashes=storm("2023-05-01", 0.0, [1, 3, 6, 9, 7, 4, 2, 1] * 3) + later)

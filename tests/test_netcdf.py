@@ -12,7 +12,9 @@ from tests.samples import NAN, NOON, frame, ns, rows_of
 
 # The format specification's example, `short vx(dim) = 3, 1, 4, 1, 5`, in versions 1 and 5.
 VALUES = struct.pack(">5h", 3, 1, 4, 1, 5) + bytes(2)
-EXAMPLE_V1 = struct.pack(">4s4i4s6i4s7i", b"CDF\1", 0, 10, 1, 3, b"dim", 5, 0, 0, 11, 1, 2, b"vx", 1, 0, 0, 0, 3, 12, 80)
+EXAMPLE_V1 = struct.pack(
+    ">4s4i4s6i4s7i", b"CDF\1", 0, 10, 1, 3, b"dim", 5, 0, 0, 11, 1, 2, b"vx", 1, 0, 0, 0, 3, 12, 80
+)
 EXAMPLE_V5 = struct.pack(
     ">4sqiqq4sqiqiqq4sqqiqiqq", b"CDF\5", 0, 10, 1, 3, b"dim", 5, 0, 0, 11, 1, 2, b"vx", 1, 0, 0, 0, 3, 12, 128
 )
@@ -29,7 +31,9 @@ def test_the_specifications_example_is_written_byte_for_byte():
 
 def test_variables_along_an_unlimited_dimension_are_interleaved():
     dimension = struct.pack(">4s4i4s5i", b"CDF\1", 2, 10, 1, 1, b"t", 0, 0, 0, 11, 2)
-    short, whole = (struct.pack(">i4s7i", 1, name, 1, 0, 0, 0, kind, 4, at) for name, kind, at in ((b"a", 3, 116), (b"b", 4, 120)))
+    short, whole = (
+        struct.pack(">i4s7i", 1, name, 1, 0, 0, 0, kind, 4, at) for name, kind, at in ((b"a", 3, 116), (b"b", 4, 120))
+    )
     variables = decode(dimension + short + whole + struct.pack(">h2xih2xi", 1, 10, 2, 20))
     assert [variables[name].values.tolist() for name in "ab"] == [[1, 2], [10, 20]]
 
@@ -62,7 +66,10 @@ def test_a_packed_product_file_is_unpacked(spark, tmp_path):
     }
     (tmp_path / "flashes.nc").write_bytes(encode(variables, {}))
     read = read_netcdf(spark, str(tmp_path), "time_ns long, latitude double, temperature double, radiance double")
-    assert rows_of(read) == [(None, None, None, None, "flashes.nc", 1), (ns("2000-01-01", 1500), 2.0, None, None, "flashes.nc", 0)]
+    assert rows_of(read) == [
+        (None, None, None, None, "flashes.nc", 1),
+        (ns("2000-01-01", 1500), 2.0, None, None, "flashes.nc", 0),
+    ]
 
 
 def test_monthly_files_become_the_look_up_table(spark, tmp_path):

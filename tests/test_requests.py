@@ -24,7 +24,10 @@ def test_overlap_join_equals_brute_force_for_intervals_of_any_length(spark):
 
     lefts, rights = intervals(), intervals()
     expected = [
-        (a[1], b[1]) for a in lefts for b in rights if a[0] == b[0] and None not in a + b and a[2] <= b[3] and b[2] <= a[3]
+        (
+            a[1],
+            b[1],
+        ) for a in lefts for b in rights if a[0] == b[0] and None not in a + b and a[2] <= b[3] and b[2] <= a[3]
     ]
     left = frame(spark, "key string, a int, a0 timestamp_ntz, a1 timestamp_ntz", lefts)
     right = frame(spark, "key string, b int, b0 timestamp_ntz, b1 timestamp_ntz", rights)
@@ -35,7 +38,9 @@ def test_gaps_ignore_nested_touching_and_day_spanning_intervals(spark):
     minutes = [(0, 10), (0, 10), (10, 20), (30, 5000), (40, 50), (2000, 2010), (5001, 5002)]
     spans = [("k", NOON + start * MINUTE, NOON + end * MINUTE) for start, end in minutes]
     gaps = uncovered_gaps(frame(spark, "key string, a timestamp_ntz, b timestamp_ntz", spans), ["key"], ("a", "b"))
-    assert rows_of(gaps) == [("k", NOON + start * MINUTE, NOON + end * MINUTE) for start, end in ((20, 30), (5000, 5001))]
+    assert rows_of(gaps) == [
+        ("k", NOON + start * MINUTE, NOON + end * MINUTE) for start, end in ((20, 30), (5000, 5001))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +70,19 @@ def odd_queue(tmp_path_factory):
         {
             "product": choose(("l2lfl", "l2lgr", "l2lef", "l2lef", "l2lef", "L2LFL", None)),
             "period_text": choose(periods),
-            "ll_box": choose((None, None, None, [0.25, 0, -0.5, 0], [90, -90, -180, 180], [NAN, 0, -1, 1], [0, 1, -1, 1], [1, 0, None, 1], [])),
+            "ll_box": choose(
+                (
+                    None,
+                    None,
+                    None,
+                    [0.25, 0, -0.5, 0],
+                    [90, -90, -180, 180],
+                    [NAN, 0, -1, 1],
+                    [0, 1, -1, 1],
+                    [1, 0, None, 1],
+                    [],
+                )
+            ),
             "rc_box": choose((None, None, None, None, [1, 5, 5, 6], [0, 9, 0, 9], [1, 5, 1])),
             "sectors": choose((None, None, None, None, ["east"], ["west", "east", "west"], [], ["East"], [None])),
             "save_output": choose((False, False, True)),
@@ -88,7 +105,13 @@ def odd_queue(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job",
-    [queue.run_request_batch, queue.request_save_names, queue.request_file_scan, queue.catalog_search, queue.late_file_reruns],
+    [
+        queue.run_request_batch,
+        queue.request_save_names,
+        queue.request_file_scan,
+        queue.catalog_search,
+        queue.late_file_reruns,
+    ],
 )
 def test_odd_requests_match_the_definition(spark, odd_queue, job):
     result = job(spark, odd_queue)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.periods import HOUR
-from fulmen.operators.skew import salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.plans.correction.products import Selection, load_corrected
 from fulmen.plans.ingest import catalog
 from fulmen.plans.lookup import tables
@@ -33,7 +33,9 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
-def test_correction_neither_shuffles_observations_nor_leaves_the_jvm(spark, sample_dir, sample_lookup, plan_of, many_tasks):
+def test_correction_neither_shuffles_observations_nor_leaves_the_jvm(
+    spark, sample_dir, sample_lookup, plan_of, many_tasks
+):
     plan = plan_of(load_corrected(spark, sample_dir, Selection("l2lef"), HOUR, sample_lookup))
     assert "BroadcastHashJoin" in plan
     assert not re.search(r"\bExchange\b|Python|Arrow", plan)
@@ -78,12 +80,13 @@ def test_a_salted_join_equals_the_plain_one(spark, many_tasks, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id") % 40)
     rows = spark.range(3000).withColumn("key", key)
     partners = spark.range(50).select((F.col("id") % 25).alias("key"), F.col("id").alias("partner"))
-    assert rows_of(salted_join(rows, partners, ["key"], "id", how, rows_per_split=40)) == rows_of(rows.join(partners, "key", how))
+    salted = HotKeys.of(rows, ["key"], rows_per_split=30).join(rows, partners, "id", how)
+    assert rows_of(salted) == rows_of(rows.join(partners, "key", how))
 
 
 def test_a_key_with_nearly_all_rows_is_spread_over_the_tasks(spark, many_tasks):
     rows = spark.range(0, 20_000, numPartitions=16).withColumn("key", (F.col("id") % 100 == 0).cast("long"))
     partners = spark.range(2).toDF("key")
     assert largest_task_share(rows.join(partners, "key")) > 0.9
-    assert largest_task_share(salted_join(rows, partners, ["key"], "id", rows_per_split=200)) < 0.25
+    assert largest_task_share(HotKeys.of(rows, ["key"], rows_per_split=200).join(rows, partners, "id")) < 0.25
     assert largest_task_share(spread_by_range(rows, "key")) < 0.25

@@ -34,7 +34,9 @@ def test_radiance_quantiles_have_nearly_the_right_rank(spark, large_sample_dir,
 def test_active_pixels_are_within_five_percent(spark, large_sample_dir, events):
     placed = events.dropna(subset=["obs_date", *PIXEL])
     found = instrument.approx_active_pixels(spark, large_sample_dir).collect()
-    assert {(row.sector, row.obs_date): row.n_events for row in found} == placed.groupby(["sector", "obs_date"]).size().to_dict()
+    assert {
+        (row.sector, row.obs_date): row.n_events for row in found
+    } == placed.groupby(["sector", "obs_date"]).size().to_dict()
     lit = placed.drop_duplicates(["sector", "obs_date", *PIXEL])
     for row in found:
         so_far = lit[(lit.sector == row.sector) & (lit.obs_date <= row.obs_date)]
@@ -57,7 +59,11 @@ def test_unusable_events_are_left_out_of_the_sketches(spark, tmp_path):
 
 
 def test_sample_keeps_sparse_strata_whole_and_ignores_row_order(spark, tmp_path):
-    rows = [flash(ns(NOON), lat, flash_id=1000 * lat + number) for lat, n in ((0, 90), (5, 20), (10, 1)) for number in range(n)]
+    rows = [
+        flash(ns(NOON), lat, flash_id=1000 * lat + number)
+        for lat, n in ((0, 90), (5, 20), (10, 1))
+        for number in range(n)
+    ]
     rows += [*rows[:30], rows[-1] | {"time_ns": ns("2024-03-26")}, flash(0, NAN, flash_id=-1)]
     found = rows_of(point_map_sample(spark, write_tables(tmp_path / "forward", saved_flashes=rows)))
     assert Counter((row[1], row[3], row[6]) for row in found) == {(0, 12, 4.5): 20, (1, 12, 1.0): 20, (2, 12, 1.0): 1}

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from fulmen.functions.times import utc_date
 from fulmen.operators.ordering import number_rows
@@ -48,7 +47,9 @@ def test_numbering_has_no_gaps_across_tasks_and_copies(spark, many_tasks, groups
 def test_reprocessing_replaces_whole_days_and_is_repeatable(spark, tmp_path, out_dir, small_lookup):
     hour_file = "LI-2-LFL-2024032512_corrected.nc"
     stored = [flash(1), flash(2), flash(3), flash(4, saved_file=hour_file)]
-    data_dir = write_tables(tmp_path, saved_flashes=stored, raw_flashes=[flash(ns(NOON)), flash(ns("2024-03-26 12:00"))])
+    data_dir = write_tables(
+        tmp_path, saved_flashes=stored, raw_flashes=[flash(ns(NOON)), flash(ns("2024-03-26 12:00"))]
+    )
     expected = [
         (hour_file, "kept", 1, 4, 4),
         ("LI-2-LFL-20240325_corrected.nc", "replaced", 1, *[ns(NOON, -120)] * 2),
@@ -73,7 +74,9 @@ def test_flash_versions_may_arrive_in_any_order_and_twice(spark, out_dir):
     current = CurrentFlashes(spark, out_dir)
     for batch in ([new, flash(5, flash_id=-(2**40))], [old, old], [], [new]):
         current.apply(table(spark, "raw_flashes", batch))
-    assert rows_of(current.read(), "flash_id", "file_id", "flash_time", "n_versions") == [(-(2**40), 1, 5, 1), (7, 2, None, 2)]
+    assert rows_of(
+        current.read(), "flash_id", "file_id", "flash_time", "n_versions"
+    ) == [(-(2**40), 1, 5, 1), (7, 2, None, 2)]
 
 
 def test_an_interrupted_upsert_loses_no_earlier_row(spark, out_dir, monkeypatch):
@@ -98,11 +101,22 @@ def test_an_interrupted_upsert_loses_no_earlier_row(spark, out_dir, monkeypatch)
 
 def test_validation_splits_clean_from_quarantined_flashes(spark, tmp_path, out_dir):
     end = NOON + timedelta(minutes=10)
-    rows = [flash(ns(NOON), flash_id=1), flash(None), flash(1, NAN), flash(1, -999.0), flash(1, file_id=2), flash(ns(end))]
+    rows = [
+        flash(ns(NOON), flash_id=1),
+        flash(None),
+        flash(1, NAN),
+        flash(1, -999.0),
+        flash(1, file_id=2),
+        flash(ns(end)),
+    ]
     rows += [flash(ns(end) - 1, radiance=-1.0), rows[0]]
-    data_dir = write_tables(tmp_path, raw_flashes=rows, local_files=[{"file_name": "f", "start_time": NOON, "end_time": end}])
+    data_dir = write_tables(
+        tmp_path, raw_flashes=rows, local_files=[{"file_name": "f", "start_time": NOON, "end_time": end}]
+    )
     verdicts = ["ok", "no_time", "no_position", "off_globe", "unknown_file", "outside_file", "bad_radiance"]
-    assert [row[2:] for row in rows_of(raw_flash_validation(spark, data_dir, out_dir))] == list(zip([2] + [1] * 6, verdicts))
+    assert [
+        row[2:] for row in rows_of(raw_flash_validation(spark, data_dir, out_dir))
+    ] == list(zip([2] + [1] * 6, verdicts))
     assert [spark.read.parquet(f"{out_dir}/{name}").count() for name in ("clean_flashes", "quarantine")] == [1, 6]
 
     retyped = arrow_table("raw_flashes", rows[:1]).drop_columns("radiance").append_column("radiance", pa.array(["1"]))

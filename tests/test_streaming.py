@@ -63,7 +63,9 @@ def test_late_flashes_extend_and_join_episodes(spark, tmp_path, out_dir):
     def flashes(*minutes_and_ids: tuple[int, int]) -> dict:
         return {"raw_flashes": [flash(ns(start + at * MINUTE), flash_id=flash_id) for at, flash_id in minutes_and_ids]}
 
-    deliveries = flashes((0, 1), (60, 1), (70, 2), (101, 3), (3000, 4)), flashes((30, 5), (30, 5), (2990, 6), (-4000, 7))
+    deliveries = flashes((0, 1), (60, 1), (70, 2), (101, 3), (3000, 4)), flashes(
+        (30, 5), (30, 5), (2990, 6), (-4000, 7)
+    )
     found = run_with_a_crash(lambda: CellEpisodes(spark, out_dir), tmp_path, *deliveries)
     episodes = [(-4000, -4000, 1), (0, 70, 3), (101, 101, 1), (2990, 3000, 2)]
     assert found == [(0, 0, start + first * MINUTE, start + last * MINUTE, n) for first, last, n in episodes]
@@ -79,8 +81,16 @@ def test_flashes_and_groups_find_each_other_in_either_order(spark, tmp_path, out
     deliveries = (
         {"raw_groups": [early_group, received(90_000, None, group_id=11)], "raw_flashes": [received(0, 2)]},
         {
-            "raw_groups": [early_group, received(60, 2, group_id=20, group_time=None), received(60.001, 2, group_id=21)],
-            "raw_flashes": [received(60, 1, number_of_groups=4), received(-60, 1, file_id=2), received(61, 1, file_id=3)],
+            "raw_groups": [
+                early_group,
+                received(60, 2, group_id=20, group_time=None),
+                received(60.001, 2, group_id=21),
+            ],
+            "raw_flashes": [
+                received(60, 1, number_of_groups=4),
+                received(-60, 1, file_id=2),
+                received(61, 1, file_id=3),
+            ],
         },
     )
     found = run_with_a_crash(lambda: FlashGroupJoin(spark, out_dir), tmp_path, *deliveries)
@@ -101,7 +111,12 @@ def test_a_cycle_is_queued_once_under_its_newest_issue(spark, tmp_path, out_dir)
 
 def test_the_newest_sound_copy_of_each_file_is_kept(spark, tmp_path, out_dir):
     dated = body_name(product_name())
-    archives = [zipped((dated, "old"), ("BODY", "only")), zipped((dated, "tie")), zipped((dated, "newest")), b"made-up damage"]
+    archives = [
+        zipped((dated, "old"), ("BODY", "only")),
+        zipped((dated, "tie")),
+        zipped((dated, "newest")),
+        b"made-up damage",
+    ]
     rows = [{"zip_bytes": content, "landed_at": NOON + at * MINUTE} for content, at in zip(archives, (0, 1, 1, 2))]
     data_dir = write_tables(tmp_path, zip_archives=rows)
     assert rows_of(stream_archive_ingest(spark, data_dir, out_dir)) == [
