@@ -19,7 +19,8 @@ from fulmen.operators.gridding import ADJOINING, moved_by
 from fulmen.operators.skew import salted_join
 from fulmen.sources.workspace import materialize
 
-EDGES_PER_TASK = 1_000_000
+# A task needs about 150 bytes of memory per edge.
+EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -30,6 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         leaders, edges = _contract(edges, tasks, seed=len(contractions))
         contractions.append(leaders)
 
+    # What is left now fits one task.
     remainder = edges.select("a", "b", F.col("a").alias("rank_a"), F.col("b").alias("rank_b")).coalesce(1)
     labels = _leaders_within_tasks(remainder).withColumnRenamed("leader", "label")
     if not contractions:

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.geo import GLOBE, cell_number
+from fulmen.functions.geo import GLOBE, cell_number, map_cell
 from fulmen.operators.skew import salted_join
 from fulmen.sources.workspace import materialize
 
 BAND_DEGREES = 0.25
-# An edge in a band takes about 50 bytes. With more of them the bands are joined by shuffle.
-MAX_BROADCAST_EDGES = 1_000_000
+TILE_DEGREES = 2
+# Counts an edge once per band. This keeps bands and tiles to tens of megabytes; more are joined by shuffle.
+MAX_BROADCAST_EDGES = 200_000
 
 
 def outline_edges(outlines: DataFrame) -> DataFrame:
@@ -22,13 +23,17 @@ def outline_edges(outlines: DataFrame) -> DataFrame:
     return outlines.select("sector", F.explode(F.transform(vertices, edge)).alias("edge"))
 
 
-def edges_by_band(outlines: DataFrame) -> DataFrame:
+def _cells_along_edge(axis: str, limit: float, degrees: float) -> Column:
+    """One row per cell that the edge spans along `lat` or `lon`."""
+    on_globe = [F.greatest(F.least(f"edge.{end}.{axis}", F.lit(limit)), F.lit(-limit)) for end in "ab"]
+    return F.explode(F.sequence(*[cell_number(end, degrees) for end in on_globe]))
+
+
+def _edges_by_band(outlines: DataFrame) -> DataFrame:
     """Per `band` of latitude, the `views` that reach it: each a sector with its edges through that band."""
-    on_globe = [F.greatest(F.least(f"edge.{end}.lat", F.lit(90.0)), F.lit(-90.0)) for end in "ab"]
-    ends = [cell_number(latitude, BAND_DEGREES) for latitude in on_globe]
     return (
         outline_edges(outlines)
-        .withColumn("band", F.explode(F.sequence(*ends)))
+        .withColumn("band", _cells_along_edge("lat", GLOBE.north, BAND_DEGREES))
         .groupBy("band", "sector")
         .agg(F.collect_list("edge").alias("edges"))
         .groupBy("band")
@@ -39,21 +44,47 @@ def edges_by_band(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _clear_tiles(outlines: DataFrame) -> DataFrame:
+    """The tiles of the globe that no edge comes near, with the position of their centre."""
+    crossed = (
+        outline_edges(outlines)
+        .withColumn("cell_y", _cells_along_edge("lat", GLOBE.north, TILE_DEGREES))
+        .withColumn("cell_x", _cells_along_edge("lon", GLOBE.east, TILE_DEGREES))
+    )
+    rows, columns = 180 // TILE_DEGREES, 360 // TILE_DEGREES
+    return (
+        outlines.sparkSession.range(rows * columns)
+        .selectExpr(f"int(id div {columns} - {rows // 2}) AS cell_y", f"int(id % {columns} - {columns // 2}) AS cell_x")
+        .join(crossed, ["cell_y", "cell_x"], "left_anti")
+        .withColumn("latitude", (F.col("cell_y") + 0.5) * TILE_DEGREES)
+        .withColumn("longitude", (F.col("cell_x") + 0.5) * TILE_DEGREES)
+    )
+
+
 def with_cameras(
     observations: DataFrame, outlines: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES
 ) -> DataFrame:
     """Add to located observations `cameras`, the sorted sectors whose outline holds them, edges included.
 
-    A ray cast along a position's latitude can only cross edges of its band, so a few edges decide each row.
+    Most rows lie in a tile without edges and take the answer of its centre. The others cast a ray along their
+    latitude, which can only cross the few edges of their band.
     """
-    bands = materialize(edges_by_band(outlines), "outline-bands")
-    banded = observations.where(GLOBE.holds()).withColumn("band", cell_number("latitude", BAND_DEGREES))
-    if (bands.agg(F.sum("n_edges")).first()[0] or 0) <= max_broadcast_edges:
-        joined = banded.join(F.broadcast(bands), "band", "left")
-    else:
-        joined = salted_join(banded, bands, ["band"], "longitude", "left")
-    seen_by = F.filter("views", lambda view: _encloses(view["edges"]))["sector"]
-    return joined.select(*observations.columns, F.coalesce(seen_by, F.array()).alias("cameras"))
+    bands = materialize(_edges_by_band(outlines), "outline-bands")
+    band = cell_number("latitude", BAND_DEGREES)
+    cameras = F.coalesce(F.filter("views", lambda view: _encloses(view["edges"]))["sector"], F.array())
+    located = observations.where(GLOBE.holds()).withColumn("band", band)
+    if (bands.agg(F.sum("n_edges")).first()[0] or 0) > max_broadcast_edges:
+        joined = salted_join(located, bands, ["band"], "longitude", "left")
+        return joined.select(*observations.columns, cameras.alias("cameras"))
+
+    tiles = _clear_tiles(outlines).withColumn("band", band).join(F.broadcast(bands), "band", "left")
+    return (
+        located.select("*", *map_cell(TILE_DEGREES))
+        .join(F.broadcast(tiles.select("cell_y", "cell_x", cameras.alias("of_tile"))), ["cell_y", "cell_x"], "left")
+        .withColumn("band", F.when(F.isnull("of_tile"), F.col("band")))
+        .join(F.broadcast(bands), "band", "left")
+        .select(*observations.columns, F.coalesce("of_tile", cameras).alias("cameras"))
+    )
 
 
 def _encloses(edges: Column) -> Column:

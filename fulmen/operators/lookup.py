@@ -19,14 +19,15 @@ from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
 from fulmen.operators.columns import with_settled
 from fulmen.operators.regrid import GRID_SIDE, lookup_cell, nearest_pixels
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.store import write_table
 from fulmen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A pixel takes 400 bytes. Larger tables are joined by shuffle, each pixel spread over `_SALTS` tasks.
-MAX_BROADCAST_PIXELS = 1_000_000
-_SALTS = 64
+# A pixel takes 400 bytes. A cluster with memory to spare can raise the limit; 2,073,600 always suffices.
+BROADCAST_SETTING = "spark.fulmen.maxBroadcastPixels"
+MAX_BROADCAST_PIXELS = 500_000
 
 # Cells travel in strips of 16 along a grid row, which bounds the cell table at 129,600 rows (about 20 MB).
 _STRIP_BITS = 4
@@ -45,10 +46,9 @@ class ShiftLookup(ABC):
 
     profile: lut.Profile
     tables: dict[str, DataFrame]
-    max_broadcast_pixels: int = MAX_BROADCAST_PIXELS
 
     @staticmethod
-    def prepare(native: DataFrame, max_broadcast_pixels: int = MAX_BROADCAST_PIXELS) -> "ShiftLookup":
+    def prepare(native: DataFrame) -> "ShiftLookup":
         profile = lut.Profile.of(native)
         if missing := sorted(set(MONTHS) - set(profile.months)):
             log.warning("The look-up table lacks months %s: dates that need them get no shift", missing)
@@ -57,18 +57,18 @@ class ShiftLookup(ABC):
             return _MovingPixels(profile, {"native": usable})
 
         strips = _as_strips(nearest_pixels(usable.where(F.col("month_no") == profile.months[0])))
-        if profile.n_pixels > max_broadcast_pixels:
+        if profile.n_pixels > _broadcast_limit(native.sparkSession):
             # Of a table finer than the grid, at most one pixel per cell is ever used.
             strips = materialize(strips, "lookup-strips")
             chosen = materialize(_as_cells(strips).select("src_id").distinct(), "lookup-chosen")
             usable, profile = usable.join(chosen, "src_id", "left_semi"), replace(profile, n_pixels=chosen.count())
-        return _FixedPixels(profile, {"strips": strips, "pixels": _by_pixel(usable)}, max_broadcast_pixels)
+        return _FixedPixels(profile, {"strips": strips, "pixels": _by_pixel(usable)})
 
     @staticmethod
-    def load(spark: SparkSession, folder: str, max_broadcast_pixels: int = MAX_BROADCAST_PIXELS) -> "ShiftLookup":
+    def load(spark: SparkSession, folder: str) -> "ShiftLookup":
         profile = lut.Profile(**spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/profile").first().asDict())
         kind, names = (_FixedPixels, ["strips", "pixels"]) if profile.shared_geometry else (_MovingPixels, ["native"])
-        return kind(profile, {name: spark.read.parquet(f"{folder}/{name}") for name in names}, max_broadcast_pixels)
+        return kind(profile, {name: spark.read.parquet(f"{folder}/{name}") for name in names})
 
     def save(self, folder: str) -> "ShiftLookup":
         """Store the prepared tables, so that later runs can `load` them instead of regridding."""
@@ -149,11 +149,15 @@ class _FixedPixels(ShiftLookup):
         return blends.selectExpr("calendar_day", "elapsed", "span", *places)
 
     def _join_pixels(self, rows: DataFrame) -> DataFrame:
-        pixels = self.tables["pixels"]
-        if self.profile.n_pixels <= self.max_broadcast_pixels:
-            return rows.join(F.broadcast(pixels), "src_id", "left")
-        copies = pixels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return rows.withColumn("_salt", F.spark_partition_id() % _SALTS).join(copies, ["src_id", "_salt"], "left")
+        """Broadcast all pixels; if they are too many, those that the rows use; and else join by shuffle."""
+        pixels, limit = self.tables["pixels"], _broadcast_limit(rows.sparkSession)
+        if self.profile.n_pixels > limit:
+            used = materialize(rows.groupBy("src_id").agg(F.count("*").alias("n")), "lookup-used")
+            pixels = pixels.join(used, "src_id", "left_semi")
+            if used.count() > limit:
+                placed = rows.withColumn("_origin", F.spark_partition_id())
+                return HotKeys.among(used, ["src_id"]).join(placed, pixels, "_origin", "left")
+        return rows.join(F.broadcast(pixels), "src_id", "left")
 
 
 class _MovingPixels(ShiftLookup):
@@ -173,6 +177,10 @@ class _MovingPixels(ShiftLookup):
         return placed.join(materialize(shifts, "lookup-shifts"), cell, "left")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_PIXELS)))
+
+
 def _by_pixel(native: DataFrame) -> DataFrame:
     """One row per pixel, with an array of each monthly value in the order of the months."""
     months = F.sort_array(F.collect_list(F.struct("month_no", *_MONTHLY))).alias("months")

@@ -67,7 +67,7 @@ def nearest_pixels(
     # Beside a pole a circle can reach around the far side of the globe; it then tries the whole row.
     width = f"IF({limit} - along < scale / 2, degrees(2 * asin(sqrt(greatest({limit} - along, 0) / scale))), 360)"
     return (
-        offers.repartition(*by, "iy")
+        offers.repartition(pixels.sparkSession.sparkContext.defaultParallelism, *by, "iy")
         .selectExpr("*", f"{along} AS along", f"{scale} AS scale")
         .selectExpr("*", f"{width} AS width")
         .selectExpr("*", f"{_cells_within(f'{_FIRST_CENTRE} + lon', 'width')} AS ix")

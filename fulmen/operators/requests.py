@@ -227,7 +227,8 @@ class RequestBatch:
         whole = touched.where("covered").select(
             "question", (F.col("n_obs") * F.col("times")).alias("n_obs"), "first_time_ns", "last_time_ns"
         )
-        cut = touched.where(~F.col("covered")).withColumnRenamed("n_obs", "n")
+        cut = touched.where(~F.col("covered")).selectExpr(*source, "zone", "n_obs AS n", "question", "times", "wanted")
+        cut = materialize(cut, "cut-zones")
         crowded = HotKeys.among(cut.select(*source, "zone", "n").distinct(), [*source, "zone"])
         single = crowded.join(rows, cut, "time_ns").where(_within_bounds(low="at", high="at"))
         return whole.union(single.select("question", "times", "time_ns", "time_ns"))

@@ -41,7 +41,9 @@ class HotKeys:
         def salted(side: DataFrame, salt: str) -> DataFrame:
             return side.join(self.splits, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_splits")
 
-        left = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_splits, 1))")
+        # A row with a null key has no partner anywhere, so it may go to any task.
+        unmatched = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        left = salted(rows, f"pmod(xxhash64({spread_by}), IF({unmatched}, {2**62}, coalesce(_splits, 1)))")
         right = salted(partners, "explode(sequence(0, coalesce(_splits, 1) - 1))")
         return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
 

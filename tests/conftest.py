@@ -52,11 +52,21 @@ def small_lookup(spark):
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Plan as for large data: small shuffles keep all their tasks, and only hinted tables are broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def set_for_test(spark):
+    """Change a session setting until the test ends."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_tasks(set_for_test):
+    """Plan as for large data: small shuffles keep all their tasks, and only hinted tables are broadcast."""
+    set_for_test("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_for_test("spark.sql.autoBroadcastJoinThreshold", "-1")

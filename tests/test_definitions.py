@@ -1,4 +1,4 @@
-"""Every job that has a SQL definition returns exactly that on the sample tables."""
+"""Every job that has a SQL definition returns exactly that on the sample tables, with odd rows added."""
 
 import inspect
 
@@ -6,18 +6,24 @@ import pytest
 
 from fulmen.jobs import all_jobs
 from tests.comparison import assert_matches_definition, database_of, has_definition
+from tests.damage import damaged_copy
 
 JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def database(sample_dir):
-    with database_of(sample_dir) as connection:
+def data_dir(sample_dir, tmp_path_factory):
+    return damaged_copy(sample_dir, tmp_path_factory.mktemp("damaged"))
+
+
+@pytest.fixture(scope="module")
+def database(data_dir):
+    with database_of(data_dir) as connection:
         yield connection
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, sample_dir, sample_lookup, database, name):
+def test_job_matches_its_definition(spark, data_dir, sample_lookup, database, name):
     job = JOBS[name]
     settings = {"lookup": sample_lookup} if "lookup" in inspect.signature(job).parameters else {}
-    assert_matches_definition(job(spark, sample_dir, **settings), database, name)
+    assert_matches_definition(job(spark, data_dir, **settings), database, name)
