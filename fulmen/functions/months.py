@@ -1,5 +1,6 @@
 """Linear interpolation between monthly tables, each of which stands for the 15th of its month."""
 
+from datetime import date, timedelta
 from enum import Enum
 
 from pyspark.sql import Column
@@ -18,20 +19,27 @@ class YearWrap(Enum):
     CALENDAR = "calendar"
 
 
-def month_blend(date: str, year_wrap: YearWrap = YearWrap.SAME_YEAR) -> dict[str, Column]:
+def months_needed(first: date, last: date) -> list[int]:
+    """The months whose tables the dates from `first` to `last` are interpolated from."""
+    days = [first + timedelta(offset) for offset in range(min(max((last - first).days, 0), 366) + 1)]
+    steps = {day.month + step for day in days for step in (-(day.day < 15), day.day > 15)}
+    return sorted({(month - 1) % 12 + 1 for month in steps})
+
+
+def month_blend(day: str, year_wrap: YearWrap = YearWrap.SAME_YEAR) -> dict[str, Column]:
     """The months enclosing a date, the days `elapsed` since `month_a`'s 15th and the `span` to `month_b`'s.
 
     On a 15th both months are the date's own, no day has elapsed and the span counts as 1.
     """
-    own = f"date_add({date}, 15 - day({date}))"
-    mid_a, mid_b = f"add_months({own}, -int(day({date}) < 15))", f"add_months({own}, int(day({date}) > 15))"
+    own = f"date_add({day}, 15 - day({day}))"
+    mid_a, mid_b = f"add_months({own}, -int(day({day}) < 15))", f"add_months({own}, int(day({day}) > 15))"
     if year_wrap is YearWrap.SAME_YEAR:
-        mid_a, mid_b = (f"make_date(year({date}), month({mid}), 15)" for mid in (mid_a, mid_b))
+        mid_a, mid_b = (f"make_date(year({day}), month({mid}), 15)" for mid in (mid_a, mid_b))
     return {
         "month_a": F.expr(f"month({mid_a})"),
         "month_b": F.expr(f"month({mid_b})"),
-        "elapsed": F.expr(f"datediff({date}, {mid_a})"),
-        "span": F.expr(f"IF(day({date}) = 15, 1, datediff({mid_b}, {mid_a}))"),
+        "elapsed": F.expr(f"datediff({day}, {mid_a})"),
+        "span": F.expr(f"IF(day({day}) = 15, 1, datediff({mid_b}, {mid_a}))"),
     }
 
 
@@ -40,7 +48,7 @@ def blended(value_a: str, value_b: str) -> Column:
     return F.expr(f"({value_b} - {value_a}) / span * elapsed + {value_a}")
 
 
-def calendar_day(date: str) -> Column:
+def calendar_day(day: str) -> Column:
     """A number that dates share if they have the same blend: the day of the year, plus 1,000 in leap years."""
-    year = f"year({date})"
-    return F.expr(f"dayofyear({date}) + IF({year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0), 1000, 0)")
+    year = f"year({day})"
+    return F.expr(f"dayofyear({day}) + IF({year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0), 1000, 0)")

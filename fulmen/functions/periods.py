@@ -78,6 +78,10 @@ class Period:
     def start_date(self) -> date:
         return _moment(self.start_ns).date()
 
+    @property
+    def last_date(self) -> date:
+        return _moment(max(self.start_ns, self.end_ns - 1)).date()
+
     def savable_unit(self) -> Unit:
         """The period's unit; a range or a single second has no data set name and is refused."""
         if self.unit not in SAVABLE_UNITS:

@@ -8,6 +8,7 @@ here grows with the observations or with the number of days in a run.
 import logging
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -18,16 +19,16 @@ from fulmen.functions.months import MONTHS, YearWrap, blended, calendar_day, mon
 from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
 from fulmen.operators.columns import with_settled
-from fulmen.operators.regrid import GRID_SIDE, lookup_cell, nearest_pixels
+from fulmen.operators.regrid import GRID_SIDE, cell_of_number, lookup_cell, nearest_pixels, regrid_nearest
 from fulmen.operators.skew import HotKeys
 from fulmen.sources.store import write_table
 from fulmen.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A pixel takes 400 bytes. A cluster with memory to spare can raise the limit; 2,073,600 always suffices.
-BROADCAST_SETTING = "spark.fulmen.maxBroadcastPixels"
-MAX_BROADCAST_PIXELS = 500_000
+# The most that is broadcast of the pixel table. A cluster with memory to spare can raise it; 1 GB always suffices.
+BROADCAST_SETTING = "spark.fulmen.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 # Cells travel in strips of 16 along a grid row, which bounds the cell table at 129,600 rows (about 20 MB).
 _STRIP_BITS = 4
@@ -48,19 +49,20 @@ class ShiftLookup(ABC):
     tables: dict[str, DataFrame]
 
     @staticmethod
-    def prepare(native: DataFrame) -> "ShiftLookup":
-        profile = lut.Profile.of(native)
-        if missing := sorted(set(MONTHS) - set(profile.months)):
+    def prepare(native: DataFrame, months: Sequence[int] = MONTHS) -> "ShiftLookup":
+        """Prepare the tables of `months`, which must include both months of every date to be corrected."""
+        usable = native.where(lut.sees_earth() & F.col("month_no").isin(*months))
+        profile = lut.Profile.of(usable)
+        if missing := sorted(set(months) - set(profile.months)):
             log.warning("The look-up table lacks months %s: dates that need them get no shift", missing)
-        usable = native.where(lut.sees_earth() & F.col("month_no").between(1, 12))
         if not profile.shared_geometry:
             return _MovingPixels(profile, {"native": usable})
 
-        strips = _as_strips(nearest_pixels(usable.where(F.col("month_no") == profile.months[0])))
-        if profile.n_pixels > _broadcast_limit(native.sparkSession):
+        strips = _as_strips(regrid_nearest(usable.where(F.col("month_no") == profile.months[0]), profile.n_pixels))
+        if profile.n_pixels > _broadcastable_pixels(native.sparkSession, profile):
             # Of a table finer than the grid, at most one pixel per cell is ever used.
             strips = materialize(strips, "lookup-strips")
-            chosen = materialize(_as_cells(strips).select("src_id").distinct(), "lookup-chosen")
+            chosen = F.broadcast(materialize(_as_cells(strips).select("src_id").distinct(), "lookup-chosen"))
             usable, profile = usable.join(chosen, "src_id", "left_semi"), replace(profile, n_pixels=chosen.count())
         return _FixedPixels(profile, {"strips": strips, "pixels": _by_pixel(usable)})
 
@@ -150,7 +152,7 @@ class _FixedPixels(ShiftLookup):
 
     def _join_pixels(self, rows: DataFrame) -> DataFrame:
         """Broadcast all pixels; if they are too many, those that the rows use; and else join by shuffle."""
-        pixels, limit = self.tables["pixels"], _broadcast_limit(rows.sparkSession)
+        pixels, limit = self.tables["pixels"], _broadcastable_pixels(rows.sparkSession, self.profile)
         if self.profile.n_pixels > limit:
             used = materialize(rows.groupBy("src_id").agg(F.count("*").alias("n")), "lookup-used")
             pixels = pixels.join(used, "src_id", "left_semi")
@@ -172,13 +174,14 @@ class _MovingPixels(ShiftLookup):
         cell = ["lut_date", "iy", "ix"]
         needed = materialize(placed.select(cell).distinct(), "lookup-needed")
         dated = lut.interpolate(self.tables["native"], needed.select("lut_date").distinct(), year_wrap)
-        cells = nearest_pixels(dated, by=["lut_date"], grid_rows=needed).join(needed, cell, "left_semi")
+        cells = nearest_pixels(dated, by=["lut_date"], wanted=needed)
         shifts = cells.join(dated, ["lut_date", "src_id"]).withColumns(lut.shifts()).select(*cell, *lut.SHIFTS)
         return placed.join(materialize(shifts, "lookup-shifts"), cell, "left")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_PIXELS)))
+def _broadcastable_pixels(spark: SparkSession, profile: lut.Profile) -> int:
+    pixel_bytes = 104 + 8 * len(_MONTHLY) * len(profile.months)
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))) // pixel_bytes
 
 
 def _by_pixel(native: DataFrame) -> DataFrame:
@@ -199,9 +202,5 @@ def _as_strips(cells: DataFrame) -> DataFrame:
 
 
 def _as_cells(strips: DataFrame) -> DataFrame:
-    cell = F.col("strip") * _STRIP + F.col("place")
-    return (
-        strips.select("strip", F.posexplode("src_ids").alias("place", "src_id"))
-        .where(F.isnotnull("src_id"))
-        .select((cell / GRID_SIDE).cast("int").alias("iy"), (cell % GRID_SIDE).alias("ix"), "src_id")
-    )
+    places = strips.select("strip", F.posexplode("src_ids").alias("place", "src_id")).where(F.isnotnull("src_id"))
+    return places.selectExpr(*cell_of_number(f"strip * {_STRIP} + place"), "src_id")

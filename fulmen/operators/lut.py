@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.months import YearWrap, blended, month_blend
-from fulmen.functions.numbers import is_finite, nan_to_null
+from fulmen.functions.numbers import nan_to_null
 
 VALUES = ("lon", "lat", "new_lon_ice", "new_lat_ice", "temporal_shift")
 SHIFTS = ("dlon", "dlat", "dtime_ms")
@@ -57,21 +57,20 @@ class Profile:
     max_dtime_ms: float
 
     @classmethod
-    def of(cls, native: DataFrame) -> "Profile":
-        """Profile the tables in one scan, comparing the months' pixel positions by checksum."""
+    def of(cls, pixels: DataFrame) -> "Profile":
+        """Profile the pixels that see the Earth in one scan, comparing the months' positions by checksum."""
 
-        def largest(shift: Column) -> Column:
-            return F.max(F.when(is_finite(shift), F.abs(shift)).otherwise(0.0))
+        def largest(shift: str) -> str:
+            return f"max(IF(abs({shift}) < double('inf'), abs({shift}), 0))"
 
-        shift = shifts()
         months = (
-            native.where(sees_earth() & F.col("month_no").between(1, 12))
+            pixels.withColumns(shifts())
             .groupBy("month_no")
             .agg(
                 F.count("*").alias("n_pixels"),
-                F.bit_xor(F.xxhash64("src_id", "lon", "lat")).alias("checksum"),
-                F.greatest(largest(shift["dlon"]), largest(shift["dlat"])).alias("degrees"),
-                largest(shift["dtime_ms"]).alias("ms"),
+                F.expr("bit_xor(xxhash64(src_id, lon, lat)) AS checksum"),
+                F.expr(f"greatest({largest('dlon')}, {largest('dlat')}) AS degrees"),
+                F.expr(f"{largest('dtime_ms')} AS ms"),
             )
             .collect()
         )

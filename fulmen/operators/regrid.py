@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fulmen.functions.geo import EARTH_RADIUS_KM, GLOBE
 from fulmen.functions.numbers import is_known, nan_to_null
+from fulmen.sources.workspace import materialize
 
 CELLS_PER_DEGREE = 8
 GRID_SIDE = 180 * CELLS_PER_DEGREE
@@ -43,21 +44,24 @@ def nearest_pixels(
     pixels: DataFrame,
     by: Sequence[str] = (),
     radius_km: float = SEARCH_RADIUS_KM,
-    grid_rows: DataFrame | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """For each cell, the pixel nearest its centre within `radius_km` (chord); ties go to the lowest id.
 
     `pixels` has `src_id`, `lon`, `lat` and the `by` columns, which tell separate tables apart. The result
-    has `by`, `iy`, `ix`, `src_id` and `distance_km`. `grid_rows` (`by`, `iy`) limits the rows to work out.
+    has `by`, `iy`, `ix`, `src_id` and `distance_km`. `wanted` (`by`, `iy`, `ix`) limits it to some cells.
 
     Each pixel offers itself to exactly the cells inside its circle, so the work is linear in the pixels.
     Only (pixel, grid row) pairs are shuffled; cells are listed and decided within the row's task.
     """
     half_angle = math.asin(radius_km / (2 * EARTH_RADIUS_KM))
+    pixels = pixels.where(GLOBE.holds("lat", "lon"))
+    if wanted is not None:
+        near = _pixels_near(pixels, wanted, by, math.degrees(2 * half_angle))
+        return nearest_pixels(near, by, radius_km).join(wanted, [*by, "iy", "ix"], "left_semi")
+
     rows_in_reach = _cells_within(f"{_FIRST_CENTRE} - lat", f"degrees(2 * {half_angle}D)")
-    offers = pixels.where(GLOBE.holds("lat", "lon")).selectExpr(*by, "src_id", "lon", "lat", f"{rows_in_reach} AS iy")
-    if grid_rows is not None:
-        offers = offers.join(grid_rows, [*by, "iy"], "left_semi")
+    offers = pixels.selectExpr(*by, "src_id", "lon", "lat", f"{rows_in_reach} AS iy")
 
     # haversine(distance) = along + scale * haversine(longitude difference), with both terms fixed per row.
     limit = f"{math.sin(half_angle) ** 2}D"
@@ -78,6 +82,42 @@ def nearest_pixels(
     )
 
 
+def regrid_nearest(pixels: DataFrame, n_pixels: int) -> DataFrame:
+    """`nearest_pixels` of one table, in two steps if it is so dense that most offers would be wasted.
+
+    A search within twice the pixels' mean spacing settles most cells. Only the rest try the full radius.
+    """
+    close_km = 2 * EARTH_RADIUS_KM * math.sqrt(2 * math.pi / max(n_pixels, 1))
+    if close_km > SEARCH_RADIUS_KM / 2:
+        return nearest_pixels(pixels)
+    settled = materialize(nearest_pixels(pixels, radius_km=close_km), "settled-cells")
+    cells = pixels.sparkSession.range(GRID_SIDE**2).selectExpr(*cell_of_number("id"))
+    unsettled = materialize(cells.join(settled, ["iy", "ix"], "left_anti"), "unsettled-cells")
+    return settled.unionByName(nearest_pixels(pixels, wanted=unsettled))
+
+
+def cell_of_number(number: str) -> list[str]:
+    """SQL for `iy` and `ix` of a cell that is numbered row by row."""
+    return [f"int(({number}) div {GRID_SIDE}) AS iy", f"int(({number}) % {GRID_SIDE}) AS ix"]
+
+
+def _pixels_near(pixels: DataFrame, cells: DataFrame, by: Sequence[str], reach_degrees: float) -> DataFrame:
+    """The pixels in those one-degree tiles that are within reach of a tile with one of the cells."""
+    rows = math.ceil(reach_degrees)
+    # A degree of longitude is shortest on the poleward side; near a pole every longitude is in reach.
+    shortest = f"cos(radians(abs(south) + {rows + 1}))"
+    columns = f"IF({shortest} > 0.05, ceil({reach_degrees * 1.1}D / {shortest}), 270)"
+    own = f"89 - iy div {CELLS_PER_DEGREE} AS south", f"ix div {CELLS_PER_DEGREE} - 90 AS west"
+    tiles = (
+        cells.selectExpr(*by, *own)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(west - {columns}, west + {columns})) AS tile_x")
+        .selectExpr(*by, "tile_x", f"explode(sequence(south - {rows}, south + {rows})) AS tile_y")
+    )
+    tiled = pixels.withColumns({"tile_x": F.floor("lon"), "tile_y": F.floor("lat")})
+    return tiled.join(materialize(tiles.distinct(), "tiles-in-reach"), tiles.columns, "left_semi")
+
+
 def _cells_within(offset: str, reach: str) -> str:
     """One row per cell index whose centre is within `reach` of `offset`, in degrees from the first centre."""
     first = f"int(greatest(ceil(({offset} - {reach} - {_SLACK_DEGREES}) * {CELLS_PER_DEGREE}), 0))"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import Box, PixelBox
+from fulmen.functions.months import MONTHS, months_needed
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR, MINUTE, SAVED_SUFFIX, Period, Unit, saved_name
 from fulmen.functions.times import utc_date
@@ -69,9 +70,10 @@ class Selection:
         return None if self.box is None else Box(*self.box)
 
 
-def shift_lookup(spark: SparkSession, data_dir: str) -> ShiftLookup:
-    """Prepare the look-up tables for one run. Jobs do so unless they are given a stored `lookup`."""
-    return ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"))
+def shift_lookup(spark: SparkSession, data_dir: str, period: Period | None = None) -> ShiftLookup:
+    """Prepare the look-up tables for one run, or for just one period. Jobs do so unless given a stored `lookup`."""
+    months = MONTHS if period is None else months_needed(period.start_date, period.last_date)
+    return ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"), months)
 
 
 def load_raw(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
@@ -105,17 +107,18 @@ def load_corrected(
     """
     period = selection.span
     raw = load_raw(spark, data_dir, selection)
-    lookup = lookup or shift_lookup(spark, data_dir)
-    if period is None:
-        return correct_by_unit(raw, lookup, unit or DAY, box=selection.area)
+    lookup = lookup or shift_lookup(spark, data_dir, period)
+    if period and unit is None:
+        return correct_range(raw, lookup, period, selection.area)
+    return correct_by_unit(raw, lookup, unit or DAY, period, selection.area)
+
 
+def _require_input(spark: SparkSession, data_dir: str, selection: Selection, lookup: ShiftLookup) -> None:
+    """Fail unless something was delivered for the period, whether or not the filters keep it."""
     product = ALL_DETECTOR_EVENTS if selection.product == FILTERED_DETECTOR_EVENTS else selection.product
     delivered = load_raw(spark, data_dir, Selection(product))
-    if delivered.where(period.holds("time_ns", lookup.time_margin_ns)).isEmpty():
-        raise NoInputError(f"{data_dir} holds no {selection.product} observations for {period.text}")
-    if unit is None:
-        return correct_range(raw, lookup, period, selection.area)
-    return correct_by_unit(raw, lookup, unit, period, selection.area)
+    if delivered.where(selection.span.holds("time_ns", lookup.time_margin_ns)).isEmpty():
+        raise NoInputError(f"{data_dir} holds no {selection.product} observations for {selection.period}")
 
 
 def save_corrected(
@@ -132,8 +135,10 @@ def save_corrected(
     nothing is left of them.
     """
     period = selection.span
-    if period and period.savable_unit().length_ns < unit.length_ns:
-        unit = period.unit
+    if period:
+        unit = min(unit, period.savable_unit(), key=lambda choice: choice.length_ns)
+        lookup = lookup or shift_lookup(spark, data_dir, period)
+        _require_input(spark, data_dir, selection, lookup)
     corrected = load_corrected(spark, data_dir, selection, unit, lookup)
     pattern = name_pattern(spark, data_dir, selection.product)
     store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/{selection.product}", "saved_name")

@@ -11,7 +11,7 @@ from fulmen.functions.numbers import nan_to_null, nans_as_nulls
 from fulmen.functions.times import utc_date
 from fulmen.operators import lut
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.regrid import bucket_means, nearest_pixels
+from fulmen.operators.regrid import bucket_means, regrid_nearest
 from fulmen.sources.store import read_like, replace_partitions
 from fulmen.sources.tables import read_table
 from fulmen.sources.workspace import materialize, output_folder
@@ -28,7 +28,7 @@ def _shifts_on(spark: SparkSession, data_dir: str, dates: Sequence[str]) -> Data
 
 def _regridded(spark: SparkSession, data_dir: str, date: str) -> DataFrame:
     pixels = materialize(_shifts_on(spark, data_dir, [date]), "dated-pixels")
-    cells = nearest_pixels(pixels).join(pixels, "src_id")
+    cells = regrid_nearest(pixels, pixels.count()).join(pixels, "src_id")
     return nans_as_nulls(cells.select("iy", "ix", "src_id", "distance_km", *lut.SHIFTS))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import is_measure
-from fulmen.plans.models.training import NoTrainingData
 from fulmen.sources.schemas import FLASH_MEASURES
-from fulmen.sources.store import write_table
+from fulmen.sources.store import no_rows, write_table
 from fulmen.sources.tables import read_saved_flashes
 from fulmen.sources.workspace import materialize, output_folder
 
@@ -30,8 +29,6 @@ def _standardised(measured: DataFrame, folder: str) -> DataFrame:
         F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name) for name in MEASURES
     ]
     scaling = write_table(measured.agg(*moments), folder, "flash_type_scaling").first().asDict()
-    if scaling["radiance"].mean is None:
-        raise NoTrainingData("No flash has all its measures")
     scaled = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in scaling.items()
@@ -45,6 +42,8 @@ def flash_type_clusters(
     """Give each saved flash a k-means type, numbered by rising radiance, and its distance to the type's mean."""
     folder = output_folder(spark, out_dir)
     measured = materialize(_log_measures(read_saved_flashes(spark, data_dir)), "flash-measures")
+    if measured.isEmpty():
+        return no_rows(spark, "flash_id bigint, flash_type int, distance double")
     points = _standardised(measured, folder).withColumn("features", array_to_vector(F.array(*MEASURES)))
     model = KMeans(k=types, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(points)
     assigned = materialize(model.transform(points).drop("features"), "flash-clusters")

@@ -76,11 +76,13 @@ def noise_event_classifier(
         VectorAssembler(inputCols=examples.drop(*kept).columns, outputCol="features"),
         RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed),
     ]
-    fit_and_save(Pipeline(stages=stages), examples.where(~F.col("is_test")), folder, "noise_model")
+    if fit_and_save(Pipeline(stages=stages), examples.where(~F.col("is_test")), folder, "noise_model"):
+        scored = PipelineModel.load(f"{folder}/noise_model").transform(examples)
+        scored = scored.withColumn("score", 1 - vector_to_array(F.col("probability"))[0])
+    else:
+        scored = examples.withColumn("score", F.lit(0.5))
 
-    scored = PipelineModel.load(f"{folder}/noise_model").transform(examples)
-    score = (1 - vector_to_array(F.col("probability"))[0]).alias("score")
-    scores = write_table(scored.select(*kept, score), folder, "noise_scores")
+    scores = write_table(scored.select(*kept, "score"), folder, "noise_scores")
     held_out = scores.where("is_test")
     if not held_out.isEmpty():
         area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)

@@ -60,7 +60,8 @@ def lightning_nowcast(
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
     model = fit_and_save(pipeline, training, output_folder(spark, out_dir), "nowcast_model")
 
-    predicted = model.transform(slots).select(
+    guessed = model.transform(slots) if model else slots.withColumn("prediction", F.col("n_now"))
+    predicted = guessed.select(
         *CELL,
         slot_start("slot", SLOT_NS).alias("slot_start"),
         (F.col("slot") >= first_test_slot).alias("is_test"),

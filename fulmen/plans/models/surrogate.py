@@ -58,7 +58,9 @@ def lut_surrogate_model(
     with cached(examples):
         training = examples.where(~F.col("is_test"))
         model = fit_and_save(Pipeline(stages=fits), training, output_folder(spark, out_dir), "surrogate_model")
-        predicted = materialize(model.transform(examples).drop("features"), "predicted-shifts")
+        no_shift = {f"pred_{name}": F.lit(0.0) for name in lut.SHIFTS}
+        predicted = model.transform(examples) if model else examples.withColumns(no_shift)
+        predicted = materialize(predicted.drop("features"), "predicted-shifts")
 
     def error(name: str) -> Column:
         known = F.when(F.col(f"known_{name}") == 1, F.col(name))

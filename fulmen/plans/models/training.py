@@ -1,17 +1,18 @@
 """Steps that all model jobs share."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
-
-class NoTrainingData(ValueError):
-    """A model has no rows to learn from."""
+log = logging.getLogger(__name__)
 
 
-def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str, name: str) -> PipelineModel:
-    """Fit a pipeline and save it as `name` inside `folder`, replacing an earlier version."""
+def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str, name: str) -> PipelineModel | None:
+    """Fit a pipeline and save it as `name` inside `folder`. Without training rows there is no model."""
     if training.isEmpty():
-        raise NoTrainingData(f"There are no rows to train {name} on")
+        log.warning("There are no rows to train %s on; its predictions are a plain baseline", name)
+        return None
     model = pipeline.fit(training)
     model.write().overwrite().save(f"{folder}/{name}")
     return model

@@ -10,6 +10,8 @@ from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.tables import table_path
 from fulmen.sources.workspace import cached
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """Watches the folders `<landing_dir>/<input>.parquet` and maintains tables in `out_dir`.
@@ -37,7 +39,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say about all files processed so far."""
 
-    def start(self, landing_dir: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
+    def start(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Start from the saved progress; `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         streams = [
             self.spark.readStream.schema(ddl(TABLES[name]))
@@ -54,7 +56,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing_dir: str, max_files_per_batch: int = 10_000) -> None:
+    def catch_up(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
         """Process the files that landed since the last run, then stop."""
         self.start(landing_dir, max_files_per_batch, availableNow=True).awaitTermination()
 

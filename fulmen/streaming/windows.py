@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fulmen.functions.numbers import sum_of_measures
 from fulmen.functions.times import utc_timestamp
@@ -9,9 +10,11 @@ from fulmen.operators.detector import frame_end_ns, passes_all_filters
 from fulmen.operators.gridding import Grid
 from fulmen.sources.keyed_table import KeyedTable
 from fulmen.sources.workspace import output_folder
-from fulmen.streaming.job import StreamJob
+from fulmen.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 from fulmen.streaming.replay import replay
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def _window_start() -> Column:
     return F.col("window.start").alias("window_start")
@@ -26,6 +29,15 @@ class _WindowCounts(StreamJob):
     output_mode = "update"
     _counts: KeyedTable
 
+    def start(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH, **trigger) -> StreamingQuery:
+        """Keep the small state in one partition per core, instead of the many that suit large shuffles."""
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(landing_dir, max_files_per_batch, **trigger)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
     def apply(self, batch: DataFrame) -> None:
         self._counts.upsert(batch.withColumn("obs_date", F.col("window_start").cast("date")))
 

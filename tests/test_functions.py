@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fulmen.functions import times
 from fulmen.functions.geo import Box, great_circle_km
-from fulmen.functions.months import YearWrap, month_blend
+from fulmen.functions.months import YearWrap, month_blend, months_needed
 from fulmen.functions.numbers import floor_div, is_measure, nans_as_nulls
 from fulmen.functions.periods import HOUR, UNITS, Period, period_fields
 from fulmen.operators.regrid import lookup_cell
@@ -97,6 +97,22 @@ def test_month_blend(spark, day, year_wrap, expected):
     assert tuple(spark.range(1).select(*blend.values()).first()) == expected
 
 
+@pytest.mark.parametrize(
+    ("period", "months"),
+    [
+        ("20250315", [3]),
+        ("2025010123", [1, 12]),
+        ("20251216", [1, 12]),
+        ("20250314..20250416", [2, 3, 4]),
+        ("20250325..20240101", [3, 4]),
+        ("20200101..20250101", list(range(1, 13))),
+    ],
+)
+def test_a_period_needs_only_the_months_around_it(period, months):
+    span = Period.parse(period)
+    assert months_needed(span.start_date, span.last_date) == months
+
+
 def test_lookup_cell_is_the_nearest_corner_with_ties_going_north_and_east(spark):
     values = [*np.arange(-1, 1, 0.03125).tolist(), -999.0, -90.0, 89.9, 90.0, 500.0]
     found = frame(spark, "v double", [(value,) for value in values]).withColumns(lookup_cell("v", "v"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fulmen.operators import impact, lut
 from fulmen.operators.lookup import BROADCAST_SETTING, ShiftLookup
-from fulmen.operators.regrid import nearest_pixels
+from fulmen.operators.regrid import regrid_nearest
 from fulmen.plans.lookup.tables import lut_grid_build, lut_regrid_approx
 from tests.brute_force import chords, shift_at
 from tests.samples import NAN, SMALL_LUT, files_in, frame, ns, pixel, rows_of, table, write_tables
@@ -42,13 +42,15 @@ def random_lut(seed: int, wander: float = 0.0) -> list[dict]:
     return rows
 
 
-def test_regrid_equals_brute_force_also_at_poles_borders_and_ties(spark):
+@pytest.mark.parametrize("assumed_pixels", [50, 10**7])
+def test_regrid_equals_brute_force_also_at_poles_borders_and_ties(spark, assumed_pixels):
     random = np.random.default_rng(1)
     scattered = [(50 - number, *place) for number, place in enumerate(random.uniform(-1, 1, (40, 2)).tolist())]
     tied = [(102, 40.0, 10.0), (101, 40.0, 10.125), (104, 50.0, 5.0), (103, 50.0, 5.0)]
     extreme = [(201, 89.9, 170.0), (202, -89.7, 3.0), (203, 0.0, 90.2), (204, 80.0, -91.0), (205, 10.0, 150.0)]
     pixels = scattered + tied + extreme
-    found = rows_of(nearest_pixels(frame(spark, "src_id long, lat double, lon double", [*pixels, (0, NAN, NAN)])))
+    rows = frame(spark, "src_id long, lat double, lon double", [*pixels, (0, NAN, NAN)])
+    found = rows_of(regrid_nearest(rows, assumed_pixels))
     expected = nearest_by_brute_force(pixels)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-8)
@@ -56,7 +58,7 @@ def test_regrid_equals_brute_force_also_at_poles_borders_and_ties(spark):
 
 @pytest.mark.parametrize("variant", ["broadcast", "partly broadcast", "shuffled", "wandering pixels", "missing month"])
 def test_shifts_equal_brute_force(spark, set_for_test, variant):
-    set_for_test(BROADCAST_SETTING, {"partly broadcast": "26", "shuffled": "0"}.get(variant, "1000"))
+    set_for_test(BROADCAST_SETTING, {"partly broadcast": "10200", "shuffled": "0"}.get(variant, "1000000"))
     native = random_lut(2, wander=0.3 if variant == "wandering pixels" else 0)
     native += pixel(98, 40.0, 0.0) + pixel(99, 50.0, 0.0)
     native = [row for row in native if variant != "missing month" or row["month_no"] != 1]

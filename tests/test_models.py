@@ -5,14 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from fulmen.functions.times import MINUTE_NS
 from fulmen.plans.models.flash_types import MEASURES, flash_type_clusters
 from fulmen.plans.models.noise import noise_event_classifier
 from fulmen.plans.models.nowcast import lightning_nowcast
 from fulmen.plans.models.surrogate import lut_surrogate_model
-from fulmen.plans.models.training import NoTrainingData
 from tests.samples import NAN, flash, ns, pixel, rows_of, write_tables
 
 
@@ -121,5 +119,4 @@ def test_nowcast_counts_distinct_flashes_and_cannot_see_the_future(spark, tmp_pa
     found = rows_of(lightning_nowcast(spark, data_dir).where("is_test"))
     assert [row[4:6] for row in found] == [(2, 4), (4, 30), (30, 0), (2, 4), (4, 0), (1, 0)]
     assert found[1][6] == found[4][6]
-    with pytest.raises(NoTrainingData):
-        lightning_nowcast(spark, data_dir, test_from="20230101")
+    assert all(row[6] == row[4] for row in rows_of(lightning_nowcast(spark, data_dir, test_from="20230101")))
