@@ -36,7 +36,7 @@ def saved_period_overwrite(
 
     known = earlier.select("saved_file", F.lit(True).alias("known")).distinct()
     origin = F.when(~F.col("saved_file").isin(saved.names), "kept").when(F.col("known"), "replaced").otherwise("added")
-    totals = store.read(saved.schema).groupBy("saved_file").agg(*time_summary())
+    totals = store.read(saved.schema).fillna("", "saved_file").groupBy("saved_file").agg(*time_summary())
     return totals.join(known, "saved_file", "left").select("saved_file", origin.alias("origin"), *totals.columns[1:])
 
 

@@ -1,6 +1,7 @@
 """Outputs as compressed Parquet: whole tables, and stores of time-ordered data sets."""
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from fulmen.sources.workspace import exists
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
+# The characters that Spark escapes in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def _writer(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -115,11 +118,17 @@ class DataSetStore:
         return read_or_empty(self.spark, [self.path], schema)
 
     def read_back(self, saved: Saved) -> DataFrame:
-        """The data sets that one call of `save` wrote."""
-        return self.read(saved.schema).where(F.col(self.key).isin(saved.names))
+        """The data sets that one call of `save` wrote, without listing the rest of the store."""
+        if not saved.names:
+            return no_rows(self.spark, saved.schema)
+        paths = [f"{self.path}/{self._folder_name(name)}" for name in saved.names]
+        return self.spark.read.schema(saved.schema).option("basePath", self.path).parquet(*paths)
 
     def save_empty(self, names: Iterable, schema: StructType) -> None:
         """Replace those of the named data sets that exist by empty ones."""
-        for name in names:
-            if exists(self.spark, f"{self.path}/{self.key}={name}"):
-                write_table(no_rows(self.spark, schema).drop(self.key), self.path, f"{self.key}={name}")
+        for folder in map(self._folder_name, names):
+            if exists(self.spark, f"{self.path}/{folder}"):
+                write_table(no_rows(self.spark, schema).drop(self.key), self.path, folder)
+
+    def _folder_name(self, name: object) -> str:
+        return f"{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))

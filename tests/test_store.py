@@ -33,6 +33,14 @@ def test_a_busy_day_is_written_by_several_tasks_and_stays_in_time_order(spark, o
     assert load_data_sets(spark, [f"{out_dir}/day=2024-03-27"]).count() == 1
 
 
+def test_data_sets_may_have_awkward_names(spark, out_dir):
+    rows = [(name, 1) for name in ("007", "a b+c", "a/../b", "c:*?[x]{y}=100%")]
+    store = DataSetStore(spark, out_dir, "name")
+    assert rows_of(
+        store.read_back(store.save(frame(spark, "name string, time_ns long", rows))), "name", "time_ns"
+    ) == rows
+
+
 @pytest.mark.parametrize("groups", [(), ("kind",)])
 def test_numbering_has_no_gaps_across_tasks_and_copies(spark, many_tasks, groups):
     choose = random.Random(2).choice
