@@ -28,7 +28,7 @@ from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
 from fulmen.sources.store import load_data_sets, write_table
-from fulmen.sources.workspace import materialize
+from fulmen.sources.workspace import materialize, tidy_scope
 
 # The environment variables that hold the remote service's key and secret.
 CREDENTIALS = {"key": "FULMEN_SERVICE_KEY", "secret": "FULMEN_SERVICE_SECRET"}
@@ -42,8 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fulmen").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        options.command(SparkSession.getActiveSession() or build_session(), options)
+        with tidy_scope(spark):
+            options.command(spark, options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"fulmen: {error}", file=sys.stderr)
         return 1

@@ -38,18 +38,21 @@ def rejected_names(products: DataFrame) -> DataFrame:
     return products.where(F.col("status") != "ok").select("product_name", F.col("status").alias("reason"))
 
 
+def indexed_files(files: DataFrame) -> DataFrame:
+    """Local files reduced to their size and to what their names say."""
+    stamps = {"data_date": names.data_date("file_name"), "created": names.created_stamp("file_name")}
+    return files.select("file_name", "size_kb").withColumns(stamps | names.file_cycles("file_name")).drop("file_name")
+
+
 def held_cycles(files: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per cycle key that local files answer to on the dates of `products`, with totals over those files.
+    """One row per cycle key that `indexed_files` answer to on the dates of `products`, with their totals.
 
     A file may match through its creation or end stamp although its data are of another day. `n_true` counts
     the files whose data do start on that date, and `newest_true` is the latest creation stamp among them.
     """
     is_true = F.col("data_date") == F.col("date_text")
     return (
-        files.where(F.col("file_name").endswith(".nc"))
-        .withColumns({"data_date": names.data_date("file_name"), "created": names.created_stamp("file_name")})
-        .withColumns(names.file_cycles("file_name"))
-        .withColumn("date_text", F.explode_outer("dates"))
+        files.withColumn("date_text", F.explode_outer("dates"))
         .join(products.select("date_text").distinct(), "date_text", "left_semi")
         .groupBy(CYCLE_KEY)
         .agg(

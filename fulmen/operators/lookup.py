@@ -5,13 +5,13 @@ weights of each day of the year. Observations are joined to them and interpolate
 here grows with the observations or with the number of days in a run.
 """
 
+import json
 import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +20,9 @@ from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
 from fulmen.operators.columns import with_settled
 from fulmen.operators.regrid import GRID_SIDE, cell_of_number, lookup_cell, nearest_pixels, regrid_nearest
-from fulmen.operators.skew import HotKeys
-from fulmen.sources.store import write_table
-from fulmen.sources.workspace import materialize
+from fulmen.operators.skew import BY_ORIGIN, HotKeys
+from fulmen.sources.store import append_rows, read_like
+from fulmen.sources.workspace import latest_version, materialize, new_version, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _STRIP_BITS = 4
 _STRIP = 2**_STRIP_BITS
 _MONTHLY = ("new_lon_ice", "new_lat_ice", "temporal_shift")
-_PROFILE_SCHEMA = (
-    "months array<int>, n_pixels bigint, shared_geometry boolean, max_shift_deg double, max_dtime_ms double"
-)
+_PROFILE_FILE = "profile.json"
 # Around new year the blend leaves the range of its two months by up to a twentieth of their difference.
 _OVERSHOOT = 1.11
 
@@ -68,16 +66,19 @@ class ShiftLookup(ABC):
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "ShiftLookup":
-        profile = lut.Profile(**spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/profile").first().asDict())
+        """The tables that `save` last stored in a folder."""
+        path = latest_version(spark, folder, "lookup", last_file=_PROFILE_FILE)
+        profile = lut.Profile(**json.loads(read_note(spark, f"{path}/{_PROFILE_FILE}")))
         kind, names = (_FixedPixels, ["strips", "pixels"]) if profile.shared_geometry else (_MovingPixels, ["native"])
-        return kind(profile, {name: spark.read.parquet(f"{folder}/{name}") for name in names})
+        return kind(profile, {name: spark.read.parquet(f"{path}/{name}") for name in names})
 
     def save(self, folder: str) -> "ShiftLookup":
         """Store the prepared tables, so that later runs can `load` them instead of regridding."""
-        stored = {name: write_table(rows, folder, name) for name, rows in self.tables.items()}
-        spark = next(iter(stored.values())).sparkSession
-        profile = spark.createDataFrame(pa.Table.from_pylist([asdict(self.profile)]), _PROFILE_SCHEMA)
-        write_table(profile, folder, "profile")
+        path, stored = new_version(folder, "lookup"), {}
+        for name, rows in self.tables.items():
+            append_rows(rows, f"{path}/{name}")
+            stored[name] = read_like(rows, f"{path}/{name}")
+        write_note(rows.sparkSession, f"{path}/{_PROFILE_FILE}", json.dumps(asdict(self.profile)))
         return replace(self, tables=stored)
 
     def materialized(self) -> "ShiftLookup":
@@ -157,8 +158,7 @@ class _FixedPixels(ShiftLookup):
             used = materialize(rows.groupBy("src_id").agg(F.count("*").alias("n")), "lookup-used")
             pixels = pixels.join(used, "src_id", "left_semi")
             if used.count() > limit:
-                placed = rows.withColumn("_origin", F.spark_partition_id())
-                return HotKeys.among(used, ["src_id"]).join(placed, pixels, "_origin", "left")
+                return HotKeys.among(used, ["src_id"]).join(rows, pixels, BY_ORIGIN, "left")
         return rows.join(F.broadcast(pixels), "src_id", "left")
 
 

@@ -36,6 +36,11 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` that spreads tied rows over tasks, by the partition they come from."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def with_sort_key(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows over many tasks and add `sort_key`, which rises with the order but has gaps."""
     spread = spread_by_range(rows, *order).sortWithinPartitions(*order)

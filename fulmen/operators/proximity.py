@@ -17,7 +17,7 @@ from fulmen.functions import extents
 from fulmen.functions.extents import AXES, as_extent, distance
 from fulmen.functions.geo import arc_km, cartesian, chord_km
 from fulmen.operators.components import label_nodes
-from fulmen.operators.skew import HotKeys
+from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.workspace import materialize
 
 # Two cells are compared row by row only if one has at most this many rows; otherwise both are split first.
@@ -130,12 +130,12 @@ def density_clusters(
     # row has a fixed number of cells around it, that work is linear in the rows.
     sparse_cells = sizes.where(F.col("n") < min_neighbours).select("cell")
     sparse = HotKeys.among(sizes, ["cell"]).join(sites, sparse_cells, "node", "left_semi")
-    counted = _neighbours(sparse.drop("cell"), sites.select("at"), reach).groupBy("a.node", "a.at").count()
+    counted = _neighbours(sparse.drop("cell"), sites.drop("cell"), reach).groupBy("a.node", "a.at").count()
     loose = materialize(counted.where(F.col("count") < min_neighbours).drop("count"), "loose")
 
     cores = materialize(sites.join(loose.select("node"), "node", "left_anti"), "cores")
     labelled = materialize(_Cells.of(cores, reach).label_sites(small_cell).drop("cell"), "labelled-cores")
-    borders = _neighbours(loose, labelled.drop("node"), reach).groupBy("a.node").agg(F.min("b.label").alias("label"))
+    borders = _neighbours(loose, labelled, reach).groupBy("a.node").agg(F.min("b.label").alias("label"))
     others = loose.join(borders, "node", "left").withColumn("kind", F.expr("IF(label IS NULL, 'noise', 'border')"))
     clustered = labelled.withColumn("kind", F.lit("core")).unionByName(others)
     return clustered.select(F.col("node").alias(id_column), "kind", "label")
@@ -146,16 +146,22 @@ def _stored_sites(observations: DataFrame, id_column: str, reach: Reach) -> Data
     return materialize(sites.withColumn("cell", reach.cell("at")), "sites")
 
 
-def _nearby(left: DataFrame, right: DataFrame, extent: str, reach: Reach) -> DataFrame:
-    """Structs `a` and `b` of the rows where `right`'s point is in a block near `left`'s extent."""
+def _by_block(left: DataFrame, right: DataFrame, extent: str, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """Rows as structs `a` and `b`, which share a `block` wherever `b`'s point is near `a`'s extent."""
     lefts = reach.in_nearby_blocks(left.select(F.struct("*").alias("a")), extent)
-    rights = right.select(reach.own_block("at").alias("block"), F.struct("*").alias("b"))
-    return lefts.join(rights, "block").drop("block")
+    return lefts, right.select(reach.own_block("at").alias("block"), F.struct("*").alias("b"))
 
 
-def _neighbours(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
-    """Structs `a` and `b` of the rows whose points are neighbours."""
-    return _nearby(left, right, as_extent("a.at"), reach).where(reach.links("a.at", "b.at"))
+def _nearby_cells(cells: DataFrame, extent: str, reach: Reach) -> DataFrame:
+    """Pairs `a` and `b` of nearby cells. A block has room for a fixed number of cells, so none is crowded."""
+    lefts, rights = _by_block(cells, cells, extent, reach)
+    return lefts.join(rights, "block")
+
+
+def _neighbours(sparse: DataFrame, sites: DataFrame, reach: Reach) -> DataFrame:
+    """Each row `a` of sparse cells with every site `b` that is its neighbour."""
+    lefts, rights = _by_block(sparse, sites, as_extent("a.at"), reach)
+    return salted_join(rights, lefts, ["block"], "b.node").where(reach.links("a.at", "b.at"))
 
 
 @dataclass(frozen=True)
@@ -184,10 +190,11 @@ class _Cells:
         One row per cell is enough to link up nearly all cells of a dense region. Only nearby cells that remain
         in different chains are then examined in full.
         """
-        samples = self.summaries.select("node", "at")
-        obvious = _neighbours(samples, samples, self.reach).selectExpr("a.node AS a", "b.node AS b").where("a < b")
+        samples = _nearby_cells(self.summaries.select("node", "at"), as_extent("a.at"), self.reach)
+        linked = samples.where("a.node < b.node").where(self.reach.links("a.at", "b.at"))
+        obvious = linked.selectExpr("a.node AS a", "b.node AS b")
         chained = materialize(label_nodes(self.summaries, obvious).drop("node"), "chained-cells")
-        doubtful = _nearby(chained, chained, "a.extent", self.reach).where("a.label < b.label")
+        doubtful = _nearby_cells(chained, "a.extent", self.reach).where("a.label < b.label")
         links = self._verified_links(doubtful, small_cell)
         labels = label_nodes(chained.selectExpr("cell", "label AS node"), links).drop("node")
         return self._join(labels)

@@ -13,7 +13,8 @@ from fulmen.operators.correction import correct
 from fulmen.operators.events import PIXEL
 from fulmen.operators.intervals import overlap_join
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.skew import HotKeys, salted_join
+from fulmen.operators.ordering import number_rows
+from fulmen.operators.skew import BY_ORIGIN, HotKeys, salted_join
 from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.schemas import SECTORS
 from fulmen.sources.workspace import materialize
@@ -40,6 +41,21 @@ def files_in_periods(periods: DataFrame, files: DataFrame, registry: Registry) -
     return overlap_join(periods, candidates, ["in_dir", "product"], PERIOD, COVERAGE)
 
 
+def scan_files(requests: DataFrame, files: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """Each request's files, numbered in name order, and the requests that find none.
+
+    Files are found and numbered once per distinct search, however many requests repeat it.
+    """
+    search = ["in_dir", "product", *PERIOD]
+    asked = materialize(answerable(requests, registry).select("request_id", *search), "requests")
+    found = files_in_periods(asked.select(search).distinct(), files, registry).select(*search, "file_id", "file_name")
+    numbered = number_rows(found, "file_no", ["file_name", "file_id"], search)
+    popular = HotKeys.of(asked, search)
+    served = popular.join(asked, numbered, "request_id")
+    unserved = popular.join(asked, numbered.select(search).distinct(), "request_id", "left_anti")
+    return served.select("request_id", "file_id", "file_name", F.col("file_no").cast("int")), unserved
+
+
 def save_names(requests: DataFrame, registry: Registry) -> DataFrame:
     """For each request to save: whether it may, the name it saves under, and whether a later one reuses it."""
     status = (
@@ -167,7 +183,7 @@ class RequestBatch:
     def rows_needed(self, product: str, raw: DataFrame) -> DataFrame:
         """The raw rows of the files found for a product, once per `start_date` they are corrected for."""
         needed = self._reads.where(F.col("product") == product).select("product", "file_id", "start_date")
-        return raw.join(needed.distinct(), "file_id")
+        return salted_join(raw, needed.distinct(), ["file_id"], BY_ORIGIN)
 
     def answer(self, observations: DataFrame, lookup: ShiftLookup) -> DataFrame:
         """Each request's `status` and time summary, given the observations from `rows_needed`."""

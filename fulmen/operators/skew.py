@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SPLIT = 250_000
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# Spreads rows that have no id of their own, copies included, by the partition they come from.
+BY_ORIGIN = "spark_partition_id()"
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from fulmen.operators import detector
 from fulmen.operators.correction import correct_by_unit, correct_range
 from fulmen.operators.events import PIXEL, assemble_events, select_sectors
 from fulmen.operators.lookup import ShiftLookup
+from fulmen.operators.ordering import in_order
 from fulmen.sources.registry import (
     ALL_DETECTOR_EVENTS,
     EVENTS,
@@ -237,7 +238,7 @@ def correct_range_preview(
         rows = save_corrected(spark, data_dir, selection, DAY, out_dir, lookup)
     else:
         rows = load_corrected(spark, data_dir, selection, lookup=lookup)
-    return _result(rows, "group_id", "file_id", *_PLACE).orderBy("time_ns", "group_id", "file_id")
+    return in_order(_result(rows, "group_id", "file_id", *_PLACE), "time_ns", "group_id", "file_id")
 
 
 def correct_l1b_events(

@@ -4,17 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import nans_as_nulls
-from fulmen.functions.periods import DAY, saved_name
+from fulmen.functions.periods import DAY, HOUR, Unit, saved_name
 from fulmen.operators.correction import correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import shift_lookup
 from fulmen.sources import archives
-from fulmen.sources.bodies import accepted_lines, malformed_lines, parse_bodies
+from fulmen.sources.bodies import (
+    EVENT_BODIES,
+    FLASH_AND_GROUP_BODIES,
+    BodyKind,
+    accepted_lines,
+    malformed_lines,
+    parse_bodies,
+)
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import DataSetStore, write_table
 from fulmen.sources.tables import read_table
 from fulmen.sources.workspace import materialize, output_folder
 
+_SOURCE = ["saved_name", "member_name", "line_no"]
+_OBSERVATION = ["time_ns", "latitude", "longitude", "radiance"]
+
 
 def _unpack_all(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     unpacked = materialize(archives.unpack(read_table(spark, data_dir, "zip_archives")), "unpacked")
@@ -22,12 +32,20 @@ def _unpack_all(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return unpacked
 
 
-def _readable_lines(bodies: DataFrame, folder: str) -> DataFrame:
-    lines = materialize(parse_bodies(bodies), "body-lines")
+def _readable_lines(bodies: DataFrame, folder: str, kind: BodyKind = FLASH_AND_GROUP_BODIES) -> DataFrame:
+    lines = materialize(parse_bodies(bodies, kind), "body-lines")
     write_table(malformed_lines(lines), folder, "malformed_lines")
     return accepted_lines(lines)
 
 
+def _save_corrected(lines: DataFrame, data_dir: str, unit: Unit, path: str, lookup: ShiftLookup | None) -> DataFrame:
+    spark = lines.sparkSession
+    corrected = correct_by_unit(lines, lookup or shift_lookup(spark, data_dir), unit)
+    name = saved_name(Registry.load(spark, data_dir).name_pattern_of("product"), unit.label("time_ns"))
+    store = DataSetStore(spark, path, "saved_name")
+    return nans_as_nulls(store.read_back(store.save(corrected.withColumn("saved_name", name))))
+
+
 def archive_unpack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the archives' data files to the table `bodies`, and describe what each archive held."""
     folder = output_folder(spark, out_dir)
@@ -58,11 +76,16 @@ def archive_to_corrected(
     """Go from landed archives to saved, corrected daily flashes and groups, using each file's newest copy."""
     folder = output_folder(spark, out_dir)
     lines = _readable_lines(archives.newest_bodies(_unpack_all(spark, data_dir, folder)), folder)
-    corrected = correct_by_unit(lines, lookup or shift_lookup(spark, data_dir), DAY)
+    saved = _save_corrected(lines, data_dir, DAY, f"{folder}/corrected", lookup)
+    return saved.select(*_SOURCE, *_OBSERVATION)
 
-    name = saved_name(Registry.load(spark, data_dir).name_pattern_of("product"), DAY.label("time_ns"))
-    store = DataSetStore(spark, f"{folder}/corrected", "saved_name")
-    saved = store.read_back(store.save(corrected.withColumn("saved_name", name)))
-    return nans_as_nulls(
-        saved.select("saved_name", "member_name", "line_no", "time_ns", "latitude", "longitude", "radiance")
-    )
+
+def archive_events_to_corrected(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
+) -> DataFrame:
+    """Go from landed archives to saved, corrected hourly events, using each file's newest copy."""
+    folder = output_folder(spark, out_dir)
+    lines = _readable_lines(archives.newest_bodies(_unpack_all(spark, data_dir, folder)), folder, EVENT_BODIES)
+    events = lines.withColumn("time_ns", F.try_add("epoch_time", "time_offset")).drop("epoch_time", "time_offset")
+    saved = _save_corrected(events, data_dir, HOUR, f"{folder}/corrected_events", lookup)
+    return saved.select(*_SOURCE, "sector", *_OBSERVATION)

@@ -16,7 +16,7 @@ from fulmen.sources.workspace import materialize, output_folder
 def _products_and_holdings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     listings = read_table(spark, data_dir, "remote_products").select("product_name", "collection_code", "start_time")
     products = materialize(catalog.registered_products(listings, Registry.load(spark, data_dir)), "products")
-    return products, catalog.held_cycles(read_table(spark, data_dir, "local_files"), products)
+    return products, catalog.held_cycles(catalog.indexed_files(read_table(spark, data_dir, "local_files")), products)
 
 
 def product_name_fields(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from fulmen.operators.skew import salted_join
 from fulmen.sources import remote
 from fulmen.sources.archives import LANDING_ORDER, bad_archives, newest_bodies, unpack
 from fulmen.sources.registry import Registry
-from fulmen.sources.store import append_rows, read_or_empty, write_table
+from fulmen.sources.store import append_rows, read_like, read_or_empty, write_table
 from fulmen.sources.tables import read_table
 from fulmen.sources.workspace import materialize, output_folder
 
@@ -58,7 +58,7 @@ def download_missing(
     """Download the products that are not local to `<out_dir>/landing`, and report on each transfer."""
     folder = output_folder(spark, out_dir)
     products = _listed_products(spark, data_dir, product, period)
-    held = catalog.held_cycles(DataFrame.union(*_inventory(spark, data_dir, folder)), products)
+    held = catalog.held_cycles(catalog.indexed_files(DataFrame.union(*_inventory(spark, data_dir, folder))), products)
     missing = catalog.missing_products(products, held)
     return _log_outcomes(write_table(remote.transfer(missing, service, f"{folder}/landing"), folder, "transfers"))
 
@@ -89,10 +89,8 @@ def incremental_fetch(
     write_table(bad_archives(unpacked), folder, "bad_archives")
 
     # Contents are stored before they are listed, so an interrupted run never lists a file that it lacks.
-    bodies = materialize(newest_bodies(unpacked), "new-bodies")
-    stored = read_or_empty(spark, [f"{folder}/files"], bodies.schema)
-    append_rows(bodies.join(stored, "member_name", "left_anti"), f"{folder}/files")
-    entries = _inventory_entries(bodies, planned, inventory, f"{folder}/files")
+    stored = _store_new_bodies(unpacked, f"{folder}/files")
+    entries = _inventory_entries(stored, planned, inventory, f"{folder}/files")
     append_rows(uncopied.unionByName(entries), f"{folder}/inventory")
 
     report = _outcomes(planned, unpacked).union(rejected.select("product_name", F.lit("rejected"), F.lit(0)))
@@ -101,7 +99,7 @@ def incremental_fetch(
 
 def _plan(products: DataFrame, inventory: DataFrame, landed: DataFrame) -> DataFrame:
     """Per well-named product, whether it is `held`, and if not, the `archive_id` of its latest archive."""
-    held = catalog.held_cycles(inventory, products).select(*CYCLE_KEY, F.lit(True).alias("held"))
+    held = catalog.held_cycles(catalog.indexed_files(inventory), products).select(*CYCLE_KEY, F.lit(True).alias("held"))
     checked = salted_join(catalog.well_named(products), held, CYCLE_KEY, "product_name", "left")
     deliveries = landed.select(base_name("zip_path").alias("zip_name"), *LANDING_ORDER)
     return (
@@ -112,6 +110,14 @@ def _plan(products: DataFrame, inventory: DataFrame, landed: DataFrame) -> DataF
     )
 
 
+def _store_new_bodies(unpacked: DataFrame, path: str) -> DataFrame:
+    """Append the bodies whose names are new to the table at `path`, and return all that it holds."""
+    bodies = newest_bodies(unpacked).withColumn("size_kb", F.ceil(F.length("content") / 1024))
+    stored = read_or_empty(unpacked.sparkSession, [path], bodies.schema)
+    append_rows(bodies.join(stored, "member_name", "left_anti"), path)
+    return read_like(bodies, path)
+
+
 def _inventory_entries(bodies: DataFrame, planned: DataFrame, inventory: DataFrame, folder: str) -> DataFrame:
     """Inventory rows for the bodies not listed yet. Their ids are negative, clear of those given elsewhere."""
     coverage = planned.groupBy("archive_id").agg(
@@ -122,7 +128,7 @@ def _inventory_entries(bodies: DataFrame, planned: DataFrame, inventory: DataFra
         "archive_id",
         F.lit(folder).alias("folder"),
         F.col("member_name").alias("file_name"),
-        F.ceil(F.length("content") / 1024).alias("size_kb"),
+        "size_kb",
         "landed_at",
     )
     return (

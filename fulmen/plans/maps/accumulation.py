@@ -16,6 +16,7 @@ from fulmen.operators.correction import correct_by_unit
 from fulmen.operators.events import assemble_events
 from fulmen.operators.gridding import Grid, hour_points, pyramid
 from fulmen.operators.lookup import ShiftLookup
+from fulmen.operators.ordering import in_order
 from fulmen.operators.storms import distinct_flashes
 from fulmen.plans.correction.products import Selection, load_corrected, shift_lookup
 from fulmen.sources.registry import GROUPS
@@ -53,7 +54,7 @@ def grid_totals_area(
 def hour_point_map(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
     """The points of the lightning map in time order, each with the UTC hour that colours it."""
     flashes = read_saved_flashes(spark, data_dir, files).select("flash_id", "time_ns", "latitude", "longitude")
-    return hour_points(flashes).orderBy(_TIME_ORDER)
+    return in_order(hour_points(flashes), *_TIME_ORDER)
 
 
 def point_map_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -71,7 +72,7 @@ def saved_box_extract(
     inside = nans_as_nulls(_load_saved(spark, data_dir, files).where(Box(*box).holds()))
     columns = list(inside.columns)
     columns.insert(columns.index("time_ns") + 1, utc_timestamp("time_ns").alias("obs_time"))
-    return inside.orderBy(_TIME_ORDER).select(columns)
+    return in_order(inside, *_TIME_ORDER).select(columns)
 
 
 def grid_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from fulmen.plans.models.training import fit_and_save
 from fulmen.sources.schemas import FILTER_COLUMNS
 from fulmen.sources.store import write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, new_version, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +76,9 @@ def noise_event_classifier(
         VectorAssembler(inputCols=examples.drop(*kept).columns, outputCol="features"),
         RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed),
     ]
-    if fit_and_save(Pipeline(stages=stages), examples.where(~F.col("is_test")), folder, "noise_model"):
-        scored = PipelineModel.load(f"{folder}/noise_model").transform(examples)
+    path = new_version(folder, "noise_model")
+    if fit_and_save(Pipeline(stages=stages), examples.where(~F.col("is_test")), path):
+        scored = PipelineModel.load(path).transform(examples)
         scored = scored.withColumn("score", 1 - vector_to_array(F.col("probability"))[0])
     else:
         scored = examples.withColumn("score", F.lit(0.5))

@@ -15,7 +15,7 @@ from fulmen.functions.times import MINUTE_NS, slot_start
 from fulmen.operators.climatology import CELL, count_in_slot
 from fulmen.plans.models.training import fit_and_save
 from fulmen.sources.tables import read_saved_flashes
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, new_version, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def lightning_nowcast(
     training = slots.where(F.col("slot") + 1 < first_test_slot).withColumn("weight", 1 / F.col("n_now"))
     regression = LinearRegression(labelCol="n_next", weightCol="weight", regParam=1e-3)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
-    model = fit_and_save(pipeline, training, output_folder(spark, out_dir), "nowcast_model")
+    model = fit_and_save(pipeline, training, new_version(output_folder(spark, out_dir), "nowcast_model"))
 
     guessed = model.transform(slots) if model else slots.withColumn("prediction", F.col("n_now"))
     predicted = guessed.select(

@@ -17,7 +17,7 @@ from fulmen.functions.numbers import is_finite
 from fulmen.operators import lut
 from fulmen.plans.models.training import fit_and_save
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import cached, materialize, output_folder
+from fulmen.sources.workspace import cached, materialize, new_version, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,9 @@ def lut_surrogate_model(
     ]
     with cached(examples):
         training = examples.where(~F.col("is_test"))
-        model = fit_and_save(Pipeline(stages=fits), training, output_folder(spark, out_dir), "surrogate_model")
+        model = fit_and_save(
+            Pipeline(stages=fits), training, new_version(output_folder(spark, out_dir), "surrogate_model")
+        )
         no_shift = {f"pred_{name}": F.lit(0.0) for name in lut.SHIFTS}
         predicted = model.transform(examples) if model else examples.withColumns(no_shift)
         predicted = materialize(predicted.drop("features"), "predicted-shifts")

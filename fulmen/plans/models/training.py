@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 log = logging.getLogger(__name__)
 
 
-def fit_and_save(pipeline: Pipeline, training: DataFrame, folder: str, name: str) -> PipelineModel | None:
-    """Fit a pipeline and save it as `name` inside `folder`. Without training rows there is no model."""
+def fit_and_save(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel | None:
+    """Fit a pipeline and save it. Without training rows there is no model."""
     if training.isEmpty():
-        log.warning("There are no rows to train %s on; its predictions are a plain baseline", name)
+        log.warning("There are no rows to train %s on; its predictions are a plain baseline", path)
         return None
     model = pipeline.fit(training)
-    model.write().overwrite().save(f"{folder}/{name}")
+    model.save(path)
     return model

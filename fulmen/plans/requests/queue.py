@@ -4,18 +4,16 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fulmen.operators import requests
 from fulmen.operators.events import PIXEL, assemble_events
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.ordering import number_rows
 from fulmen.operators.requests import PERIOD, RequestBatch
 from fulmen.plans.correction.products import OBSERVATION_TABLES, shift_lookup
 from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.store import write_table
 from fulmen.sources.tables import read_observations, read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +34,11 @@ def request_save_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each request's local files in name order. Requests that find none go to `requests_without_files`."""
-    registry = Registry.load(spark, data_dir)
-    asked = requests.answerable(_queue(spark, data_dir), registry).select("request_id", "in_dir", "product", *PERIOD)
-    asked = materialize(asked, "requests")
-    found = requests.files_in_periods(asked, read_table(spark, data_dir, "local_files"), registry)
-    found = found.select("request_id", "file_id", "file_name")
-    numbered = number_rows(found, "file_no", ["file_name", "file_id"], ["request_id"])
-
-    unserved = asked.join(numbered.select("request_id").distinct(), "request_id", "left_anti")
+    files = read_table(spark, data_dir, "local_files")
+    found, unserved = requests.scan_files(_queue(spark, data_dir), files, Registry.load(spark, data_dir))
     unserved = write_table(unserved, output_folder(spark, out_dir), "requests_without_files")
     log.info("%d requests find no file", unserved.count())
-    return numbered.select(*found.columns, F.col("file_no").cast("int"))
+    return found
 
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:

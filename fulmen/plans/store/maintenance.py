@@ -13,7 +13,7 @@ from fulmen.sources.netcdf import read_netcdf, write_netcdf
 from fulmen.sources.registry import FLASHES, name_pattern
 from fulmen.sources.store import DataSetStore, write_table
 from fulmen.sources.tables import read_saved_flashes
-from fulmen.sources.workspace import is_flag_set, output_folder, set_flag
+from fulmen.sources.workspace import output_folder, read_note, write_note
 
 
 def saved_period_overwrite(
@@ -26,9 +26,9 @@ def saved_period_overwrite(
     """
     earlier = read_saved_flashes(spark, data_dir)
     store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/store", "saved_file")
-    if not is_flag_set(spark, f"{store.path}.filled"):
+    if not read_note(spark, f"{store.path}.filled_from"):
         store.save(earlier)
-        set_flag(spark, f"{store.path}.filled", True)
+        write_note(spark, f"{store.path}.filled_from", str(data_dir))
 
     name = saved_name(F.lit(name_pattern(spark, data_dir, FLASHES)), DAY.label("time_ns"))
     corrected = load_corrected(spark, data_dir, Selection(FLASHES), DAY, lookup)

@@ -1,38 +1,65 @@
 """Data files in text form: a header line and comma-separated observations, in a layout of their own."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.sql import struct_of
-from fulmen.sources.registry import FLASHES, GROUPS, NAME_PATTERNS
-from fulmen.sources.tables import ROLES
-
-# What a body's name contains if it holds flashes or groups; the first match decides.
-BODY_PRODUCTS = {product: NAME_PATTERNS[product] for product in (FLASHES, GROUPS)}
+from fulmen.sources.registry import EVENTS, FLASHES, GROUPS, NAME_PATTERNS
+from fulmen.sources.schemas import SECTORS
 
 _MISSING = ("", "nan")
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_FIELDS = {
-    "time_ns": (_INTEGER, "bigint"),
-    "latitude": (_DECIMAL, "double"),
-    "longitude": (_DECIMAL, "double"),
-    "radiance": (_DECIMAL, "double"),
-}
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _LINE = ["archive_id", "member_name", "line_no"]
 
 
-def parse_bodies(bodies: DataFrame) -> DataFrame:
-    """One row per line of the flash and group bodies; `malformed` holds the text of lines that are unreadable.
+class Field(NamedTuple):
+    """A value of each line, taken from the first column whose name is LIKE `header`."""
+
+    header: str
+    pattern: str = _DECIMAL
+    data_type: str = "double"
+    required: bool = True
+
+
+class BodyKind(NamedTuple):
+    """The products whose bodies hold these fields. The first product whose name pattern matches decides."""
+
+    products: Sequence[str]
+    fields: dict[str, Field]
 
-    Columns are resolved from each body's own header. A body without a time or position column gives no rows.
+
+_MEASURES = {
+    "latitude": Field("%latitude%"),
+    "longitude": Field("%longitude%"),
+    "radiance": Field("radiance", required=False),
+}
+FLASH_AND_GROUP_BODIES = BodyKind((FLASHES, GROUPS), {"time_ns": Field("%time%", _INTEGER, "bigint"), **_MEASURES})
+EVENT_BODIES = BodyKind(
+    (EVENTS,),
+    {
+        "sector": Field("sector", "|".join(SECTORS), "string"),
+        "epoch_time": Field("epoch_time", _INTEGER, "bigint"),
+        "time_offset": Field("time_offset", _INTEGER, "bigint"),
+        **_MEASURES,
+    },
+)
+
+
+def parse_bodies(bodies: DataFrame, kind: BodyKind) -> DataFrame:
+    """One row per line of the bodies of one kind; `malformed` holds the text of lines that are unreadable.
+
+    Columns are resolved from each body's own header. A body that lacks a required one gives no rows.
     """
-    values, unreadable = {}, F.array_size("fields") != F.col("layout.width")
-    for name, (pattern, data_type) in _FIELDS.items():
-        field = F.expr(f"coalesce(get(fields, layout.{name}), '')")
-        values[name] = F.when(field.rlike(pattern), field.try_cast(data_type))
-        unreadable |= F.isnull(name) & ~field.isin(*_MISSING)
-    parsed = _lines(bodies).withColumn("fields", F.split("line", ",")).withColumns(values)
+    values, unreadable = {}, F.array_size("texts") != F.col("layout.width")
+    for name, field in kind.fields.items():
+        text = F.expr(f"coalesce(get(texts, layout.{name}), '')")
+        values[name] = F.when(text.rlike(rf"\A(?:{field.pattern})\z"), text.try_cast(field.data_type))
+        unreadable |= F.isnull(name) & ~text.isin(*_MISSING)
+    parsed = _lines(bodies, kind).withColumn("texts", F.split("line", ",")).withColumns(values)
     return parsed.select(*_LINE, "product", *values, F.when(unreadable, F.col("line")).alias("malformed"))
 
 
@@ -44,23 +71,21 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("malformed")).select(*_LINE, F.col("malformed").alias("line"))
 
 
-def _lines(bodies: DataFrame) -> DataFrame:
+def _lines(bodies: DataFrame, kind: BodyKind) -> DataFrame:
     """Each `line` after the header, with the header's `layout`: its width and each field's place, or -1."""
-    named = [F.when(F.col("member_name").contains(mark), product) for product, mark in BODY_PRODUCTS.items()]
+    named = [F.when(F.col("member_name").contains(NAME_PATTERNS[product]), product) for product in kind.products]
     text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\r\n"), F.lit("\n"))
-
-    layout = {
-        role: f"int(array_position(transform(header, name -> contains(name, '{word}')), true) - 1)"
-        for word, role in ROLES.items()
+    places = {
+        name: f"int(array_position(transform(header, title -> title LIKE '{field.header}'), true) - 1)"
+        for name, field in kind.fields.items()
     }
-    layout |= {"radiance": "int(array_position(header, 'radiance') - 1)", "width": "array_size(header)"}
-    is_complete = " AND ".join(f"layout.{role} >= 0" for role in ROLES.values())
+    is_complete = " AND ".join(f"layout.{name} >= 0" for name, field in kind.fields.items() if field.required)
     after_header = "slice(lines, 2, array_size(lines) - 1 - int(element_at(lines, -1) = ''))"
     return (
         bodies.withColumns({"product": F.coalesce(*named), "lines": F.split(text, "\n")})
         .where(F.isnotnull("product"))
         .withColumn("header", F.expr("split(lines[0], ',')"))
-        .withColumn("layout", F.expr(struct_of(layout)))
+        .withColumn("layout", F.expr(struct_of(places | {"width": "array_size(header)"})))
         .withColumn("lines", F.expr(f"IF({is_complete}, {after_header}, NULL)"))
         .select("archive_id", "member_name", "product", "layout", F.posexplode_outer("lines").alias("place", "line"))
         .where(F.isnotnull("line"))

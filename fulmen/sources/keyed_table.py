@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.operators.ordering import last_per_key
-from fulmen.sources.store import append_rows, read_or_empty, replace_partitions, write_table
-from fulmen.sources.workspace import is_flag_set, set_flag
+from fulmen.sources.store import append_rows, read_or_empty, replace_partitions
+from fulmen.sources.workspace import read_note, tidy_scope, write_intermediate, write_note
 
 
 @dataclass(frozen=True)
@@ -64,24 +64,20 @@ class KeyedTable:
         if not stored.inputFiles():
             replace_partitions(merged, self.path, self.partition)
             return
-        write_table(merged, self._staging, self.name)
-        set_flag(self.spark, self._publishing_flag, True)
-        self._publish()
+        with tidy_scope(self.spark):
+            staged = write_intermediate(merged, f"staged-{self.name}")
+            write_note(self.spark, self._pending_note, staged)
+            self._publish(staged)
 
     def recover(self) -> None:
         """Complete an interrupted `upsert`. Call it before deriving the next change from the table's rows."""
-        if is_flag_set(self.spark, self._publishing_flag):
-            self._publish()
+        if staged := read_note(self.spark, self._pending_note):
+            self._publish(staged)
 
     @property
-    def _staging(self) -> str:
-        return f"{self.folder}/staging"
+    def _pending_note(self) -> str:
+        return f"{self.path}.pending"
 
-    @property
-    def _publishing_flag(self) -> str:
-        return f"{self._staging}/{self.name}.publishing"
-
-    def _publish(self) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{self.name}")
-        replace_partitions(staged, self.path, self.partition)
-        set_flag(self.spark, self._publishing_flag, False)
+    def _publish(self, staged: str) -> None:
+        replace_partitions(self.spark.read.schema(self.schema).parquet(staged), self.path, self.partition)
+        write_note(self.spark, self._pending_note, "")

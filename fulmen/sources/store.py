@@ -1,4 +1,4 @@
-"""Outputs as compressed Parquet: whole tables, and stores of time-ordered data sets."""
+"""Outputs as compressed Parquet: versioned tables, and stores of time-ordered data sets."""
 
 import logging
 import re
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fulmen.functions.times import time_summary
-from fulmen.sources.workspace import exists
+from fulmen.sources.workspace import exists, latest_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +24,18 @@ def _writer(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFram
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the table `name` inside `folder`, replacing its earlier content, and read it back."""
-    path = f"{folder}/{name}"
-    _writer(rows, "overwrite", partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    """Write a new version of the table `name` inside `folder`, and read it back. Earlier versions stay."""
+    path = new_version(folder, name)
+    _writer(rows, "errorifexists", partition_by).parquet(path)
     log.info("Wrote %s", path)
     return read_like(rows, path)
 
 
+def read_latest(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest complete version of a table that `write_table` wrote."""
+    return spark.read.parquet(latest_version(spark, folder, name))
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that `rows` fall in and leave all others alone."""
     _writer(rows, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -121,14 +126,14 @@ class DataSetStore:
         """The data sets that one call of `save` wrote, without listing the rest of the store."""
         if not saved.names:
             return no_rows(self.spark, saved.schema)
-        paths = [f"{self.path}/{self._folder_name(name)}" for name in saved.names]
+        paths = map(self._path_of, saved.names)
         return self.spark.read.schema(saved.schema).option("basePath", self.path).parquet(*paths)
 
     def save_empty(self, names: Iterable, schema: StructType) -> None:
         """Replace those of the named data sets that exist by empty ones."""
-        for folder in map(self._folder_name, names):
-            if exists(self.spark, f"{self.path}/{folder}"):
-                write_table(no_rows(self.spark, schema).drop(self.key), self.path, folder)
+        for path in map(self._path_of, names):
+            if exists(self.spark, path):
+                _writer(no_rows(self.spark, schema).drop(self.key), "overwrite", ()).parquet(path)
 
-    def _folder_name(self, name: object) -> str:
-        return f"{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))
+    def _path_of(self, name: object) -> str:
+        return f"{self.path}/{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))

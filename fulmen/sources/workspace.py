@@ -5,11 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may fall back to a temporary one."""
@@ -33,14 +38,34 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else new_folder(spark, "output")
 
 
+def write_intermediate(rows: DataFrame, label: str) -> str:
+    """Write rows to a new folder inside the shared folder, and return its path."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from the shared folder.
 
-    Unlike a cache, the table outlives lost executors, cuts the lineage and gives the planner its real size.
+    Unlike a cache, the table outlives lost executors, cuts the lineage and tells Spark its real size.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_intermediate(rows, label))
+
+
+@contextmanager
+def tidy_scope(spark: SparkSession) -> Iterator[None]:
+    """Once the block has succeeded, remove the intermediate tables that it made. Save results inside it."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+    for path in made:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -53,26 +78,48 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def new_version(folder: str, name: str) -> str:
+    """Where this run puts the output `name`, beside the versions of earlier runs."""
+    return f"{folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+
+
+def latest_version(spark: SparkSession, folder: str, name: str, last_file: str = "_SUCCESS") -> str:
+    """The newest version of an output that is complete, which its `last_file` shows."""
+    file_system, pattern = _locate(spark, f"{folder}/{name}/run=*/{last_file}")
+    complete = [found.getPath().toString() for found in file_system.globStatus(pattern)]
+    if not complete:
+        raise FileNotFoundError(f"{folder} holds no complete version of {name}")
+    return max(complete).removesuffix(f"/{last_file}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Keep a lasting yes or no as a file of one byte or none."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a short text where later runs find it."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.writeBytes("!" if raised else "")
+        stream.write(bytearray(text.encode()))
     finally:
         stream.close()
 
 
-def is_flag_set(spark: SparkSession, path: str) -> bool:
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text last written there; empty if there is none."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path as the session's own file systems see it, with their schemes and credentials."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ from fulmen.sources import archives
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import replace_partitions
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import cached, output_folder
+from fulmen.sources.workspace import cached, materialize, output_folder
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -28,7 +28,8 @@ class NewProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, registry: Registry, local_files: DataFrame):
         super().__init__(spark, out_dir)
-        self._registry, self._local_files = registry, local_files
+        self._registry = registry
+        self._local_files = materialize(catalog.indexed_files(local_files), "indexed-files")
         cycle = "prefix string, date_text string, counter string, product_name string"
         self._issues = self.table(
             "issues", f"{cycle}, published_at timestamp_ntz, data_day date", ["product_name"], "data_day"
@@ -62,7 +63,10 @@ class NewProducts(StreamJob):
 
 
 class ArchiveIngest(StreamJob):
-    """Keeps `bodies`, with the newest copy of every data file, and lists damaged archives in `bad_archives`."""
+    """Keeps `bodies`, with the newest copy of every data file, and lists damaged archives in `bad_archives`.
+
+    The bytes of each copy are written once, to `contents`, so that replacing a file rewrites only small rows.
+    """
 
     inputs = ("zip_archives",)
     arrival_column = "landed_at"
@@ -71,7 +75,16 @@ class ArchiveIngest(StreamJob):
         super().__init__(spark, out_dir)
         landing = "archive_id bigint, landed_at timestamp_ntz"
         self._bodies = self.table(
-            "bodies", f"member_name string, {landing}, content binary, data_day date", ["member_name"], "data_day"
+            "bodies",
+            f"member_name string, {landing}, size_bytes bigint, sha256 string, data_day date",
+            keys=["member_name"],
+            partition="data_day",
+        )
+        self._contents = self.table(
+            "contents",
+            "member_name string, archive_id bigint, content binary, data_day date",
+            keys=["archive_id", "member_name"],
+            partition="data_day",
         )
         self._bad = self.table(
             "bad_archives", f"{landing}, zip_path string, error string, landed_on date", ["archive_id"], "landed_on"
@@ -83,15 +96,17 @@ class ArchiveIngest(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         self._bad.insert_missing(archives.bad_archives(batch).withColumn("landed_on", F.col("landed_at").cast("date")))
         bodies = archives.bodies(batch).withColumn("data_day", _day_of(data_date("member_name")))
-        self._bodies.upsert(bodies, newest_by=archives.LANDING_ORDER)
+        days = self._bodies.partitions_of(bodies)
+        self._contents.insert_missing(bodies, days)
+        described = bodies.withColumns({"size_bytes": F.length("content"), "sha256": F.sha2("content", 256)})
+        self._bodies.upsert(described, archives.LANDING_ORDER, days)
 
     def result(self) -> DataFrame:
-        return self._bodies.read().select(
-            "member_name",
-            "archive_id",
-            F.length("content").cast("long").alias("size_bytes"),
-            F.sha2("content", 256).alias("sha256"),
-        )
+        return self._bodies.read().select("member_name", "archive_id", "size_bytes", "sha256")
+
+    def current_bodies(self) -> DataFrame:
+        """The newest copy of every data file, with its `content`."""
+        return self._contents.read().join(self._bodies.read(), ["archive_id", "member_name", "data_day"])
 
 
 def stream_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

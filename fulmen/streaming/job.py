@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fulmen.sources.keyed_table import KeyedTable
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.tables import table_path
-from fulmen.sources.workspace import cached
+from fulmen.sources.workspace import cached, tidy_scope
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -64,5 +64,5 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, self.out_dir, name, schema, keys, partition)
 
     def _apply_cached(self, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
+        with tidy_scope(self.spark), cached(batch):
             self.apply(batch)

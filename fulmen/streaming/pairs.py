@@ -60,10 +60,13 @@ class FlashGroupJoin(StreamJob):
         return DataFrame.unionByName(*both, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        days = self._arrivals.partitions_of(batch)
+        days, first, last = batch.agg(F.collect_set("received_on"), F.min("received_us"), F.max("received_us")).first()
+        if not days:
+            return
         self._arrivals.insert_missing(batch, days)
         nearby_days = sorted({day + timedelta(step) for day in days for step in (-1, 0, 1)})
-        waiting = self._arrivals.read(nearby_days)
+        in_reach = F.col("received_us").between(first - MAX_WAIT_US, last + MAX_WAIT_US)
+        waiting = self._arrivals.read(nearby_days).where(in_reach)
         flashes = waiting.where("is_flash").join(batch.select("flash_id").distinct(), "flash_id", "left_semi")
         self._pairs.insert_missing(_pair(waiting.where(~F.col("is_flash")), flashes), nearby_days)
 

@@ -9,7 +9,13 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from fulmen.plans.ingest.archives import archive_body_read, archive_to_corrected, archive_unpack
+from fulmen.plans.ingest.archives import (
+    archive_body_read,
+    archive_events_to_corrected,
+    archive_to_corrected,
+    archive_unpack,
+)
+from fulmen.sources.store import read_latest
 from tests.samples import NOON, ns, rows_of, write_tables, zipped
 
 FLASH_BODY, GROUP_BODY = "LI-2-LFL--BODY_1.nc", "LI-2-LGR--BODY_1.nc"
@@ -44,9 +50,9 @@ def test_unpacking_keeps_bodies_and_reports_damage(spark, tmp_path, out_dir):
         (3, "ok", 1, ["BODY"], 0, hashlib.sha256(b"").hexdigest()),
         *[(number, "bad_zip", None, None, None, None) for number in range(4, 9)],
     ]
-    bodies = spark.read.parquet(f"{out_dir}/bodies")
+    bodies = read_latest(spark, out_dir, "bodies")
     assert rows_of(bodies, "member_name", "content") == [("BODY", b""), ("a_BODY", b"A"), ("b_BODY", b"B")]
-    assert rows_of(spark.read.parquet(f"{out_dir}/bad_archives"), "archive_id") == [(n,) for n in range(4, 9)]
+    assert rows_of(read_latest(spark, out_dir, "bad_archives"), "archive_id") == [(n,) for n in range(4, 9)]
 
 
 def test_each_body_is_read_by_its_own_header(spark, tmp_path, out_dir):
@@ -78,7 +84,7 @@ def test_each_body_is_read_by_its_own_header(spark, tmp_path, out_dir):
         (13, "l2lfl", -7, 0.5, 10.0, 2.0),
         (1, "l2lgr", 3, 2.0, 1.0, None),
     ]
-    quarantined = rows_of(spark.read.parquet(f"{out_dir}/malformed_lines"), "member_name", "line_no")
+    quarantined = rows_of(read_latest(spark, out_dir, "malformed_lines"), "member_name", "line_no")
     assert quarantined == [*[(FLASH_BODY, number) for number in range(4, 13)], (GROUP_BODY, 2)]
 
 
@@ -97,6 +103,19 @@ def test_only_the_newest_sound_copy_of_a_file_is_corrected(spark, tmp_path, smal
     ]
 
 
+def test_event_bodies_are_timed_corrected_and_saved_by_hour(spark, tmp_path, out_dir, small_lookup):
+    lines = [
+        f"{sector},{ns(NOON)},{offset},0,0" for sector, offset in (("east", 5), ("", 10**9), ("up", 5), ("west", ""))
+    ]
+    body = "LI-2-LEF--BODY_1.nc", "\n".join(["sector,epoch_time,time_offset,latitude,longitude", *lines])
+    data_dir = write_tables(tmp_path, zip_archives=[{"zip_bytes": zipped(body, (FLASH_BODY, body[1]))}] * 2)
+    assert rows_of(archive_events_to_corrected(spark, data_dir, out_dir, small_lookup)) == [
+        ("LI-2-LEF-2024032511_corrected", body[0], 1, "east", ns(NOON, -120) + 5, 0.25, -0.5, None),
+        ("LI-2-LEF-2024032512_corrected", body[0], 2, None, ns(NOON, 880), 0.25, -0.5, None),
+    ]
+    assert rows_of(read_latest(spark, out_dir, "malformed_lines"), "line_no") == [(3,)]
+
+
 def test_sample_bodies_equal_a_plain_reading(spark, sample_dir):
     expected = []
     for archive in pq.read_table(f"{sample_dir}/zip_archives.parquet").to_pylist():

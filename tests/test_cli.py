@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fulmen.cli import CREDENTIALS, main
+from fulmen.sources.store import read_latest
 from tests.samples import NOON, SMALL_LUT, body_name, flash, ns, product_name, rows_of, write_tables, zipped
 
 
@@ -52,4 +53,4 @@ def test_fetch_downloads_and_unpacks(spark, folders, tmp_path, out_dir, monkeypa
     for variable in CREDENTIALS.values():
         monkeypatch.setenv(variable, "made-up")
     assert main(command) == 0
-    assert rows_of(spark.read.parquet(f"{out_dir}/fetch_report")) == [(product_name(), "fetched", 1)]
+    assert rows_of(read_latest(spark, out_dir, "fetch_report")) == [(product_name(), "fetched", 1)]

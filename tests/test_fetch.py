@@ -17,6 +17,7 @@ from fulmen.plans.ingest.catalog import catalog_missing, product_name_fields, sk
 from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
 from fulmen.sources.files import SharedFolder, safe_file_name
 from fulmen.sources.remote import Connection, CredentialsRefused, RemoteService
+from fulmen.sources.store import read_latest
 from tests.samples import NOON, body_name, frame, product_name, rows_of, table, write_tables, zipped
 
 NAME = product_name()
@@ -59,7 +60,7 @@ def test_files_match_exactly_as_the_wildcard_pattern_does(spark):
         "20240325P--0073_0001.nc",
     ]
     files = table(spark, "local_files", [{"file_name": name, "size_kb": 2**bit} for bit, name in enumerate(names)])
-    held = catalog.held_cycles(files, frame(spark, "date_text string", [("20240325",)]))
+    held = catalog.held_cycles(catalog.indexed_files(files), frame(spark, "date_text string", [("20240325",)]))
     held = held.where("prefix = 'P--' AND counter = '0073'")
     matching = [2**bit for bit, name in enumerate(names) if fnmatchcase(name, "P--*20240325*0073_????.nc")]
     assert rows_of(held, "n_files", "local_kb") == [(4, sum(matching))]
@@ -78,7 +79,7 @@ def test_work_list_is_oldest_first_and_bad_names_are_set_apart(spark, tmp_path,
     data_dir = write_tables(tmp_path, remote_products=[*listings, {"product_name": "junk"}], local_files=files)
     found = rows_of(catalog_missing(spark, data_dir, out_dir), "fetch_no", "product_name")
     assert found == [(number, listing(counter)["product_name"]) for number, counter in enumerate((2, 3, 1), start=1)]
-    assert rows_of(spark.read.parquet(f"{out_dir}/rejected_names")) == [("junk", "few_stamps")]
+    assert rows_of(read_latest(spark, out_dir, "rejected_names")) == [("junk", "few_stamps")]
 
 
 def test_audit_finds_skips_for_another_day_and_for_an_older_issue(spark, tmp_path):

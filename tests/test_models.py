@@ -11,6 +11,7 @@ from fulmen.plans.models.flash_types import MEASURES, flash_type_clusters
 from fulmen.plans.models.noise import noise_event_classifier
 from fulmen.plans.models.nowcast import lightning_nowcast
 from fulmen.plans.models.surrogate import lut_surrogate_model
+from fulmen.sources.store import read_latest
 from tests.samples import NAN, flash, ns, pixel, rows_of, write_tables
 
 
@@ -88,7 +89,7 @@ def test_flash_types_are_tight_stable_and_ordered_by_radiance(spark, sample_dir,
     np.testing.assert_allclose(typed.distance, distances[np.arange(len(typed)), typed.flash_type], atol=1e-6)
     assert (distances.argmin(axis=1) == typed.flash_type).mean() >= 0.98
     assert (typed.distance**2).sum() <= 0.27 * (features**2).sum().sum()
-    assert spark.read.parquet(f"{out_dir}/flash_type_means").count() == 4
+    assert read_latest(spark, out_dir, "flash_type_means").count() == 4
 
 
 def test_flash_types_use_the_greatest_sound_measures_and_tolerate_constant_ones(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from fulmen.operators.intervals import overlap_join, uncovered_gaps
 from fulmen.plans.requests import queue
+from fulmen.sources.store import read_latest
 from tests.comparison import assert_matches_definition, database_of
 from tests.samples import NAN, NOON, SMALL_LUT, flash, frame, ns, rows_of, sector_lists, write_tables
 
@@ -124,4 +125,4 @@ def test_requests_without_files_are_reported(spark, tmp_path, out_dir):
     files = [{"file_name": "LI-2-LFL-", "start_time": NOON, "end_time": NOON + MINUTE}]
     found = queue.request_file_scan(spark, write_tables(tmp_path, run_requests=requests, local_files=files), out_dir)
     assert rows_of(found, "request_id") == [(1,)]
-    assert rows_of(spark.read.parquet(f"{out_dir}/requests_without_files"), "request_id") == [(2,)]
+    assert rows_of(read_latest(spark, out_dir, "requests_without_files"), "request_id") == [(2,)]

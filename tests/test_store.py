@@ -16,7 +16,7 @@ from fulmen.plans.store import maintenance
 from fulmen.plans.store.redelivery import CurrentFlashes
 from fulmen.sources import workspace
 from fulmen.sources.keyed_table import KeyedTable
-from fulmen.sources.store import DataSetStore, load_data_sets
+from fulmen.sources.store import DataSetStore, load_data_sets, read_latest, write_table
 from fulmen.sources.tables import LayoutError
 from tests.samples import NAN, NOON, arrow_table, files_in, flash, frame, ns, rows_of, table, write_tables
 
@@ -93,7 +93,7 @@ def test_an_interrupted_upsert_loses_no_earlier_row(spark, out_dir, monkeypatch)
     keyed.upsert(frame(spark, schema, [(1, "kept", 0), (2, "old", 0), (3, "elsewhere", 1)]))
     untouched = files_in(f"{keyed.path}/part=1")
 
-    def fail_halfway(_table: KeyedTable) -> None:
+    def fail_halfway(_table: KeyedTable, _staged: str) -> None:
         for path in Path(keyed.path).glob("part=0/*.parquet"):
             path.write_bytes(b"")
         raise ConnectionError
@@ -125,7 +125,7 @@ def test_validation_splits_clean_from_quarantined_flashes(spark, tmp_path, out_d
     assert [
         row[2:] for row in rows_of(raw_flash_validation(spark, data_dir, out_dir))
     ] == list(zip([2] + [1] * 6, verdicts))
-    assert [spark.read.parquet(f"{out_dir}/{name}").count() for name in ("clean_flashes", "quarantine")] == [1, 6]
+    assert [read_latest(spark, out_dir, name).count() for name in ("clean_flashes", "quarantine")] == [1, 6]
 
     retyped = arrow_table("raw_flashes", rows[:1]).drop_columns("radiance").append_column("radiance", pa.array(["1"]))
     pq.write_table(retyped, tmp_path / "raw_flashes.parquet")
@@ -133,6 +133,23 @@ def test_validation_splits_clean_from_quarantined_flashes(spark, tmp_path, out_d
         raw_flash_validation(spark, data_dir, out_dir)
 
 
+def test_a_table_keeps_its_earlier_versions_and_readers_skip_incomplete_ones(spark, out_dir):
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, out_dir, "report")
+    first = write_table(spark.range(1), out_dir, "report")
+    write_table(spark.range(2), out_dir, "report")
+    Path(workspace.new_version(out_dir, "report")).mkdir()
+    assert (first.count(), rows_of(read_latest(spark, out_dir, "report"))) == (1, [(0,), (1,)])
+
+
+def test_a_tidy_scope_removes_only_the_intermediate_tables_made_inside_it(spark):
+    before = workspace.write_intermediate(spark.range(1), "before")
+    with workspace.tidy_scope(spark):
+        inside = workspace.write_intermediate(spark.range(1), "inside")
+        output = write_table(spark.range(1), workspace.output_folder(spark, None), "result")
+    assert Path(before).exists() and not Path(inside).exists() and output.count() == 1
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = workspace.materialize(spark.range(1), "probe")
     assert spark.conf.get("spark.checkpoint.dir") in stored.inputFiles()[0]

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fulmen.sources.registry import Registry
 from fulmen.streaming.corrections import CorrectFlashes
 from fulmen.streaming.episodes import CellEpisodes
-from fulmen.streaming.ingest import NewProducts, stream_archive_ingest
+from fulmen.streaming.ingest import ArchiveIngest, NewProducts, stream_archive_ingest
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.pairs import FlashGroupJoin
 from fulmen.streaming.windows import GridAccumulation
@@ -124,5 +124,6 @@ def test_the_newest_sound_copy_of_each_file_is_kept(spark, tmp_path, out_dir):
         (dated, 3, 6, hashlib.sha256(b"newest").hexdigest()),
     ]
     assert rows_of(spark.read.parquet(f"{out_dir}/bad_archives"), "archive_id") == [(4,)]
+    assert rows_of(ArchiveIngest(spark, out_dir).current_bodies(), "content") == [(b"newest",), (b"only",)]
     with pytest.raises(FileExistsError):
         stream_archive_ingest(spark, data_dir, out_dir)
