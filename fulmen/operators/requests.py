@@ -220,7 +220,9 @@ class RequestBatch:
             "sector",
             F.floor("at.latitude").alias("cell_y"),
             F.floor("at.longitude").alias("cell_x"),
-            (F.isnull("at.row") | F.isnull("at.column")).alias("no_pixel"),
+            # Extremes ignore nulls, so a dimension must be known in all rows of a zone or in none.
+            F.isnull("at.row").alias("no_row"),
+            F.isnull("at.column").alias("no_column"),
         )
         rows = corrected.withColumn("at", at).select(*source, zone.alias("zone"), "time_ns", "at")
         rows = materialize(rows, "corrected-rows")

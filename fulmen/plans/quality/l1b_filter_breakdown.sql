@@ -1,4 +1,6 @@
-WITH votes AS (SELECT event_id, sector, COLUMNS('(.*)_filter_probability') IS DISTINCT FROM 0 AS '\1' FROM detector_events),
+WITH votes AS (
+    SELECT event_id, sector, COLUMNS('(.*)_filter_probability') IS DISTINCT FROM 0 AS '\1' FROM detector_events
+),
 counted AS (
     SELECT *, count(*) FILTER (rejects) OVER (PARTITION BY event_id) AS n_votes
     FROM (UNPIVOT votes ON COLUMNS(* EXCLUDE (event_id, sector)) INTO NAME filter_name VALUE rejects)

@@ -1,9 +1,6 @@
-WITH latest AS (
-    SELECT * FROM raw_groups
-    QUALIFY row_number() OVER (PARTITION BY group_id ORDER BY received_at DESC, file_id DESC) = 1
-),
-used AS MATERIALIZED (SELECT * FROM latest WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND group_time IS NOT NULL),
-measured AS (
+WITH
+-- include: latest_groups
+, measured AS (
     SELECT flash_id, make_timestamp(min(a.group_time) // 1000)::DATE AS obs_date,
            round(2 * 6370997 * asin(sqrt(max(sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude))
                * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))))::BIGINT AS extent_m,

@@ -1,7 +1,8 @@
 WITH
 -- include: timed_detector_events
 , windowed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTES, make_timestamp(time_ns // 1000)) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 5 MINUTES, make_timestamp(time_ns // 1000)) - to_minutes(unnest([0, 5])) AS window_start
     FROM timed
     WHERE time_ns IS NOT NULL
 )

@@ -61,7 +61,7 @@ def odd_queue(tmp_path_factory):
             latitude=latitudes,
             longitude=longitudes,
             central_pixel_detector_row=[choose((1, 5, 6, None)) for _ in offsets],
-            central_pixel_detector_column=[choose((1, 5, 6)) for _ in offsets],
+            central_pixel_detector_column=[choose((1, 5, 6, None)) for _ in offsets],
         )
     covered = {"start_time": NOON, "end_time": NOON + 10 * MINUTE}
     files = [{"file_name": f"LI-2-{kind}-", **covered} for kind in ("LFL", "LGR-LI-2-LFL", "LEF")]
