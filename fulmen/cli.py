@@ -8,6 +8,7 @@ import sys
 import tomllib
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,11 @@ from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
 from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
+from fulmen.plans.ingest.native import LOADABLE_TABLES, load_netcdf_files
 from fulmen.plans.maps.pictures import save_picture
 from fulmen.session import build_session
 from fulmen.sources.archives import read_archive_folder
-from fulmen.sources.netcdf import write_netcdf
+from fulmen.sources.netcdf import read_netcdf, write_netcdf
 from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
@@ -46,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with tidy_scope(spark):
             options.command(spark, options)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"fulmen: {error}", file=sys.stderr)
         return 1
     return 0
@@ -70,6 +72,11 @@ def _remote_service(path: str) -> RemoteService:
     return RemoteService(**settings, **{name: os.environ[variable] for name, variable in CREDENTIALS.items()})
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add netCDF product or look-up files to an input table."""
+    load_netcdf_files(spark, options.data_dir, options.table, options.path)
+
+
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Correct a product for parallax and light travel time, and preview or save it."""
     selection = Selection(
@@ -93,10 +100,16 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the columns, time range and first rows of saved data sets."""
-    observations = load_data_sets(spark, options.paths)
+    observations = _saved_observations(spark, options.paths)
     _describe(observations.where(Box(*options.box).holds()) if options.box else observations)
 
 
+def _saved_observations(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if all(path.endswith((".nc", ".gz")) for path in paths):
+        return read_netcdf(spark, paths, "time_ns bigint, latitude double, longitude double, radiance double")
+    return load_data_sets(spark, paths)
+
+
 def _describe(observations: DataFrame) -> None:
     times = [utc_timestamp(name) for name in ("first_time_ns", "last_time_ns")]
     count, first, last = observations.agg(*time_summary()).select("n_obs", *times).first()
@@ -107,7 +120,7 @@ def _describe(observations: DataFrame) -> None:
 
 def _draw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Draw saved data sets as points coloured by hour, or as counts per cell."""
-    observations = load_data_sets(spark, options.paths)
+    observations = _saved_observations(spark, options.paths)
     outlines = spark.read.parquet(options.outlines) if options.outlines else None
     if options.kind == "hours":
         grid = Grid(Box(*options.area), options.resolution or 0.2)
@@ -147,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("period", nargs="?", help=_PERIOD_HELP)
     fetch.add_argument("--service", help="TOML file describing the remote service; default: use landed archives")
 
+    load = command(_load, writes=False)
+    load.add_argument("table", choices=LOADABLE_TABLES)
+    load.add_argument("path", help="a file, a folder or a pattern")
+
     correct = command(_correct)
     correct.add_argument("product", choices=NAME_PATTERNS)
     correct.add_argument("period", nargs="?", help=_PERIOD_HELP)
@@ -162,12 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("--netcdf", action="store_true", help="save, and export the data sets as netCDF too")
 
     show = command(_show, reads_tables=False, writes=False)
-    show.add_argument("paths", nargs="+", help="saved data sets, or whole stores")
+    show.add_argument("paths", nargs="+", help="saved data sets or whole stores, or netCDF files")
     show.add_argument("--box", **_BOX, help="keep positions inside this box")
 
     draw = command(_draw, reads_tables=False)
     draw.add_argument("kind", choices=("hours", "counts"))
-    draw.add_argument("paths", nargs="+", help="saved data sets, or whole stores")
+    draw.add_argument("paths", nargs="+", help="saved data sets or whole stores, or netCDF files")
     draw.add_argument("--area", **_BOX, default=MAP_AREA)
     draw.add_argument("--resolution", type=float, help="degrees per pixel (default: 0.2 for hours, 1 for counts)")
     draw.add_argument("--full-scale", type=int, default=raster.FULL_SCALE, help="count that gets the last colour")

@@ -50,7 +50,7 @@ def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file:
         data_set, part = (value.as_py() for value in group)
         name = safe_file_name(f"{data_set}.{part}.gz" if part else f"{data_set}.gz")
         columns = rows.sort_by("_row").drop_columns([key, "_row", "_part"]).rename_columns({"time_ns": "time"})
-        variables = {column: _as_variable(column, columns[column]) for column in columns.column_names}
+        variables = {column: _as_variable(column, columns[column]) for column in ["time", *columns.column_names]}
         content = gzip.compress(encode(variables, {"title": data_set}), COMPRESSION_LEVEL, mtime=0)
         with SharedFolder(folder).create(name) as file:
             file.write(content)
@@ -60,15 +60,23 @@ def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file:
     return parts.groupBy(key, "_part").applyInArrow(write_part, written)
 
 
-def read_netcdf(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The variables in `schema` from the files at `path`, flattened, with each row's `file_name` and `position`.
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """`file_name` and `content` of the files that a path, pattern or list of these names."""
+    return spark.read.format("binaryFile").load(path).select(base_name("path").alias("file_name"), "content")
+
+
+def read_netcdf(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    return decode_files(list_files(spark, path), schema)
+
+
+def decode_files(files: DataFrame, schema: str) -> DataFrame:
+    """The variables in `schema` from each file's `content`, flattened, with `file_name` and each row's `position`.
 
     `time_ns`, `latitude` and `longitude` come from the first variable whose name contains the word. Packed
     values are unpacked, and fill values are null, as is a variable that is absent or of another length.
     """
     fields = StructType.fromDDL(f"{schema}, file_name string, position bigint")
-    files = spark.read.format("binaryFile").load(path).select(base_name("path").alias("file_name"), "content")
-    return files.mapInArrow(partial(_read_files, to_arrow_schema(fields)), fields)
+    return files.select("file_name", "content").mapInArrow(partial(_decode_batches, to_arrow_schema(fields)), fields)
 
 
 def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
@@ -98,20 +106,33 @@ def _as_variable(name: str, values: pa.ChunkedArray) -> Variable:
     return Variable(("time",), values.to_numpy(), attributes)
 
 
-def _read_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = {role: word for word, role in ROLES.items()}
-    wanted = list(schema)[:-2]
+def _decode_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_name, content in zip(*batch.columns):
-            variables = decode(content.as_py())
-            names = [first_containing(variables, words[f.name]) if f.name in words else f.name for f in wanted]
-            found = [_as_column(variables[n], f) if n in variables else [] for n, f in zip(names, wanted)]
-            size = next(filter(None, map(len, found)), 0)
-            columns = [c if size and len(c) == size else pa.nulls(size, f.type) for c, f in zip(found, wanted)]
+            try:
+                columns = _wanted_columns(decode(content.as_py()), list(schema)[:-2])
+            except Exception as error:
+                error.add_note(f"while reading {file_name}")
+                raise
+            size = len(columns[0])
             table = pa.table([*columns, pa.repeat(file_name, size), np.arange(size)], schema=schema)
             yield from table.to_batches(_ROWS_PER_BATCH)
 
 
+def _wanted_columns(variables: dict[str, Variable], fields: list[pa.Field]) -> list[pa.Array]:
+    """One array per field, all as long as the first that the file has."""
+    words = {role: word for word, role in ROLES.items()}
+    found = []
+    for field in fields:
+        name = first_containing(variables, words[field.name]) if field.name in words else field.name
+        found.append(_as_column(variables[name], field) if name in variables else None)
+    size = next((len(values) for values in found if values is not None), 0)
+    return [
+        values if values is not None and len(values) == size else pa.nulls(size, field.type)
+        for values, field in zip(found, fields)
+    ]
+
+
 def _as_column(variable: Variable, field: pa.Field) -> pa.Array:
     values, attributes = variable.values, variable.attributes
     if values.dtype.kind == "S":

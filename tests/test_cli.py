@@ -3,9 +3,11 @@
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from fulmen.cli import CREDENTIALS, main
+from fulmen.sources.netcdf_format import Variable, encode
 from fulmen.sources.store import read_latest
 from tests.samples import NOON, SMALL_LUT, body_name, flash, ns, product_name, rows_of, write_tables, zipped
 
@@ -33,6 +35,29 @@ def test_correct_save_show_and_draw(folders, out_dir, capsys):
         assert Path(out_dir, name, "0_0.png").exists()
 
 
+def test_netcdf_files_go_in_and_come_out_corrected(spark, tmp_path, out_dir, capsys):
+    files = {
+        "table_Mar_v1.nc": {"lon": 0.0, "lat": 0.0, "new_lon_ice": 0.5, "new_lat_ice": 0.75, "temporal_shift": 120.0},
+        body_name(product_name()): {
+            "flash_time": ns("2024-03-15 12:00"),
+            "latitude": 0.0,
+            "longitude": 0.0,
+            "flash_id": 7,
+        },
+    }
+    data_dir = ["--data-dir", str(tmp_path / "data")]
+    for table, (name, values) in zip(("lut_native", "raw_flashes"), files.items()):
+        variables = {variable: Variable(("n",), np.array([value]), {}) for variable, value in values.items()}
+        (tmp_path / name).write_bytes(encode(variables, {}))
+        for _ in range(2):
+            assert main(["load", table, str(tmp_path / name), *data_dir]) == 0
+
+    assert main(["correct", "l2lfl", "20240315", "--netcdf", "--out-dir", out_dir, *data_dir]) == 0
+    assert main(["show", f"{out_dir}/netcdf/LI-2-LFL-20240315_corrected.nc.gz"]) == 0
+    shown = capsys.readouterr().out
+    assert "1 observations from 2024-03-15 11:59:59.880000" in shown and "|0.75 " in shown
+
+
 def test_a_range_can_be_previewed_but_not_saved(folders, out_dir, capsys):
     command = ["correct", "l2lfl", "202403251155..202403251205", *folders]
     assert main(command) == 0
