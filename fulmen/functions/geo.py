@@ -6,8 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.sql import column
-
 EARTH_RADIUS_KM = 6370.997
 
 
@@ -19,12 +17,12 @@ class Box(NamedTuple):
     west: float
     east: float
 
-    def holds(self, latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
+    def holds(self, latitude: str = "latitude", longitude: str = "longitude") -> Column:
         """Whether a position is inside. NaN sorts above every bound, so it fails like null."""
         if any(math.isnan(bound) for bound in self):
             return F.lit(False)
-        north, south, west, east = map(float, self)
-        return column(latitude).between(south, north) & column(longitude).between(west, east)
+        north, south, west, east = (f"double('{bound}')" for bound in self)
+        return F.expr(f"{latitude} BETWEEN {south} AND {north} AND {longitude} BETWEEN {west} AND {east}")
 
     def grown(self, degrees: float) -> "Box":
         return Box(self.north + degrees, self.south - degrees, self.west - degrees, self.east + degrees)
@@ -49,7 +47,7 @@ MAP_AREA = Box(north=85, south=-85, west=-85, east=85)
 
 def cell_number(coordinate: Column | str, degrees: float) -> Column:
     """The number of the cell, counted from 0 degrees, that holds a coordinate."""
-    return F.floor(column(coordinate) / float(degrees)).try_cast("int")
+    return F.floor(F.try_divide(coordinate, F.lit(float(degrees)))).try_cast("int")
 
 
 def map_cell(degrees: float) -> list[Column]:

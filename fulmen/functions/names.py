@@ -7,8 +7,6 @@ and the day's four-digit cycle counter. Its data files end in `<counter>_<piece>
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.sql import column
-
 # The parts of a name. `\z` is used because `$` would also match before a final line break.
 STAMP = r"[0-9]{14}"
 PREFIX = r"(?s)\A(.*?--)"
@@ -21,35 +19,34 @@ EVERY_EIGHT_DIGITS = r"(?=([0-9]{8}))"
 CYCLE_KEY = ["prefix", "date_text", "counter"]
 
 
-def base_name(path: Column | str) -> Column:
+def base_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _stamp(name: Column | str, position: int) -> Column:
+def _stamp(name: str, position: int) -> Column:
     return F.get(F.regexp_extract_all(name, F.lit(STAMP), 0), position)
 
 
-def created_stamp(name: Column | str) -> Column:
+def created_stamp(name: str) -> Column:
     return _stamp(name, 0)
 
 
-def data_date(name: Column | str) -> Column:
+def data_date(name: str) -> Column:
     """The eight date digits of the stamp at which the data start; null if there is no such stamp."""
     return F.substring(_stamp(name, 1), 1, 8)
 
 
-def name_status(name: Column | str) -> Column:
+def name_status(name: str) -> Column:
     """'ok', or the first reason why a product's base name cannot be compared with local files."""
-    name = column(name)
     return (
         F.when(data_date(name).isNull(), "few_stamps")
-        .when(~name.rlike(PRODUCT_COUNTER), "no_counter")
-        .when(~name.contains("--"), "no_prefix")
+        .when(~F.col(name).rlike(PRODUCT_COUNTER), "no_counter")
+        .when(~F.col(name).contains("--"), "no_prefix")
         .otherwise("ok")
     )
 
 
-def product_cycle(name: Column | str) -> dict[str, Column]:
+def product_cycle(name: str) -> dict[str, Column]:
     """The cycle key of a well-formed product base name."""
     return {
         "prefix": F.regexp_extract(name, PREFIX, 1),
@@ -58,13 +55,13 @@ def product_cycle(name: Column | str) -> dict[str, Column]:
     }
 
 
-def file_cycles(file_name: Column | str) -> dict[str, Column]:
+def file_cycles(file_name: str) -> dict[str, Column]:
     """The `prefix`, `counter` and all `dates` that a file name answers to; no dates unless it is a data file.
 
     The date may stand anywhere between prefix and counter. Listing each run of eight digits there turns
     that wildcard match into an equality.
     """
-    name = column(file_name)
+    name = F.col(file_name)
     counter = F.regexp_extract(F.right(name, F.lit(FILE_ENDING_LENGTH)), FILE_ENDING, 1)
     prefix_length = F.instr(name, "--") + 1
     middle = name.substr(prefix_length + 1, F.length(name) - prefix_length - FILE_ENDING_LENGTH)

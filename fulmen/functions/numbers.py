@@ -6,36 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from fulmen.functions.sql import column
+from fulmen.functions.sql import floor_div_sql
 
 
 def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-def is_known(value: Column | str) -> Column:
+def is_known(value: str) -> Column:
     """Neither null nor NaN."""
-    return F.isnotnull(value) & ~F.isnan(value)
+    return F.expr(f"{value} IS NOT NULL AND NOT isnan({value})")
 
 
 def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def is_measure(value: Column | str) -> Column:
+def is_measure(name: str) -> Column:
     """Finite and at least zero; the instrument marks a missing measure with NaN or -1."""
-    return (column(value) >= 0) & is_finite(value)
+    return (F.col(name) >= 0) & is_finite(name)
 
 
-def sum_of_measures(value: Column | str) -> Column:
+def sum_of_measures(name: str) -> Column:
     """Aggregate: the sum of the usable measures, 0 if there is none."""
-    return F.sum(F.when(is_measure(value), column(value)).otherwise(0.0))
+    return F.sum(F.when(is_measure(name), F.col(name)).otherwise(0.0))
 
 
-def floor_div(value: Column | str, divisor: Column | int) -> Column:
+def floor_div(value: str, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for 64-bit values that a double cannot hold."""
-    value = column(value)
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+    return F.expr(floor_div_sql(value, divisor))
 
 
 def nans_as_nulls(rows: DataFrame) -> DataFrame:

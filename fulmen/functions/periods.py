@@ -6,13 +6,14 @@
 import re
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import floor_div
-from fulmen.functions.sql import column
-from fulmen.functions.times import DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS, hour_of_day, utc_date
+from fulmen.functions.sql import floor_div_sql
+from fulmen.functions.times import DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS
 
 _STAMP = r"(?!0000)[0-9]{8}(?:(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){0,2})?"
 _PERIOD = rf"({_STAMP})(?:\.\.({_STAMP}))?"
@@ -31,18 +32,16 @@ class Unit:
     digits: int
     length_ns: int
 
-    def label(self, time_ns: Column | str) -> Column:
+    def label(self, time_ns: str) -> Column:
         """The stamp of the unit that holds the time."""
-        day = utc_date(time_ns)
-        number = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-        clock = [
-            hour_of_day(time_ns),
-            F.pmod(floor_div(time_ns, MINUTE_NS), F.lit(60)),
-            F.pmod(floor_div(time_ns, SECOND_NS), F.lit(60)),
-        ]
-        for field in clock[: (self.digits - DAY.digits) // 2]:
-            number = number * 100 + field
-        return number.cast("string")
+        hour, minute, second = (
+            f"(pmod({time_ns}, {whole}) div {part})" for whole, part in pairwise(
+                (DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS)
+            )
+        )
+        day = f"date_from_unix_date(int({floor_div_sql(time_ns, DAY_NS)}))"
+        fields = [f"year({day})", f"month({day})", f"day({day})", hour, minute, second][: self.digits // 2 - 1]
+        return F.expr(f"string({reduce(lambda stamp, field: f'({stamp}) * 100L + {field}', fields)})")
 
 
 DAY = Unit("day", 8, DAY_NS)
@@ -93,13 +92,13 @@ class Period:
         starts = range(self.start_ns, self.end_ns, unit.length_ns)
         return [_moment(start).strftime(_STAMP_FORMAT)[: unit.digits] for start in starts]
 
-    def holds(self, time_ns: Column | str, margin_ns: int = 0) -> Column:
+    def holds(self, time_ns: str, margin_ns: int = 0) -> Column:
         """Whether the time lies in the period, widened by `margin_ns` at both ends."""
         first, last = (
             max(-_MAX_NS, min(bound, _MAX_NS))
             for bound in (self.start_ns - margin_ns, self.end_ns + margin_ns - 1)
         )
-        return column(time_ns).between(first, last)
+        return F.col(time_ns).between(first, last)
 
 
 def _stamp_ns(stamp: str) -> int:
@@ -121,7 +120,7 @@ def _stamp_time(stamp: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def period_fields(text: Column | str) -> dict[str, Column]:
+def period_fields(text: str) -> dict[str, Column]:
     """`kind` (a unit's name, 'range' or 'invalid'), `period_start` and `period_end` of period texts."""
     first, last = (F.regexp_extract(text, rf"\A{_PERIOD}\z", group) for group in (1, 2))
     start = _stamp_time(first)
@@ -138,8 +137,8 @@ def period_fields(text: Column | str) -> dict[str, Column]:
     }
 
 
-def is_savable(kind: Column | str) -> Column:
-    return column(kind).isin([unit.name for unit in SAVABLE_UNITS])
+def is_savable(kind: str) -> Column:
+    return F.col(kind).isin([unit.name for unit in SAVABLE_UNITS])
 
 
 def saved_name(name_pattern: Column, stamp: Column) -> Column:

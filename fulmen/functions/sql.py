@@ -1,13 +1,11 @@
-"""Small aids for building expressions."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def column(value: Column | str) -> Column:
-    return F.expr(value) if isinstance(value, str) else value
+"""Pieces of SQL text that longer formulas are built from."""
 
 
 def struct_of(fields: dict[str, str]) -> str:
-    """SQL for a struct of the named expressions."""
+    """A struct of the named expressions."""
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def floor_div_sql(value: str, divisor: int) -> str:
+    """Integer division towards minus infinity; `div` alone goes towards zero."""
+    return f"(({value}) div {divisor} - int(({value}) % {divisor} < 0))"

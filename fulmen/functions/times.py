@@ -1,4 +1,4 @@
-"""UTC time arithmetic.
+"""UTC time arithmetic on the columns or SQL expressions named.
 
 Observation times are nanoseconds since 1970 in a BIGINT, because Spark's timestamps stop at microseconds.
 """
@@ -6,8 +6,7 @@ Observation times are nanoseconds since 1970 in a BIGINT, because Spark's timest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import floor_div
-from fulmen.functions.sql import column
+from fulmen.functions.sql import floor_div_sql
 
 MICROSECOND_NS = 1_000
 MILLISECOND_NS = 1_000_000
@@ -18,36 +17,35 @@ DAY_NS = 24 * HOUR_NS
 
 SECOND_US = 1_000_000
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
+def utc_date(time_ns: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({floor_div_sql(time_ns, DAY_NS)}))")
 
-def utc_date(time_ns: Column | str) -> Column:
-    return F.date_from_unix_date(floor_div(time_ns, DAY_NS).cast("int"))
 
+def hour_of_day(time_ns: str) -> Column:
+    return F.expr(f"int(pmod({time_ns}, {DAY_NS}) div {HOUR_NS})")
 
-def hour_of_day(time_ns: Column | str) -> Column:
-    return F.pmod(floor_div(time_ns, HOUR_NS), F.lit(24)).cast("int")
 
+def from_micros(micros: str | int) -> Column:
+    """The timestamp without zone that lies so many microseconds after 1970."""
+    return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * ({micros})")
 
-def from_micros(micros: Column | str) -> Column:
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * column(micros)
 
-
-def to_micros(timestamp: Column | str) -> Column:
+def to_micros(timestamp: str) -> Column:
     """Microseconds since 1970 of a timestamp without zone."""
-    return ((column(timestamp) - _epoch()).cast("decimal(19, 6)") * SECOND_US).cast("long")
+    return F.expr(f"bigint(CAST({timestamp} - {_EPOCH} AS DECIMAL(19, 6)) * {SECOND_US})")
 
 
-def utc_timestamp(time_ns: Column | str) -> Column:
+def utc_timestamp(time_ns: str) -> Column:
     """The time as a timestamp without zone, cut down to the microsecond."""
-    return from_micros(floor_div(time_ns, MICROSECOND_NS))
+    return from_micros(floor_div_sql(time_ns, MICROSECOND_NS))
 
 
-def slot_start(slot: Column | str, width_ns: int) -> Column:
+def slot_start(slot: str, width_ns: int) -> Column:
     """Where slot number `floor_div(time_ns, width_ns)` begins, as a timestamp without zone."""
-    return from_micros(column(slot) * (width_ns // MICROSECOND_NS))
+    return from_micros(f"{slot} * {width_ns // MICROSECOND_NS}")
 
 
 def time_summary() -> list[Column]:

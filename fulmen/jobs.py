@@ -15,7 +15,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
+            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == found.name}
     return dict(sorted(jobs.items()))
 
 

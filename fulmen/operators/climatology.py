@@ -42,7 +42,7 @@ def monthly_density(flashes: DataFrame) -> DataFrame:
 def diurnal_cycle(flashes: DataFrame, cell_degrees: float = 5) -> DataFrame:
     """Each active cell's flashes in all 24 hours of local solar time, with their share and the peak."""
     solar_seconds = floor_div("time_ns", SECOND_NS) + F.floor(F.col("longitude") * _SECONDS_PER_DEGREE)
-    solar_hour = F.pmod(floor_div(solar_seconds, 3600), F.lit(24)).cast("int")
+    solar_hour = (F.pmod(solar_seconds, F.lit(24 * 3600)) / 3600).cast("int")
     by_hour = F.map_from_entries(F.collect_list(F.struct("solar_hour", "n_flashes")))
     day = F.transform(F.lit(list(range(24))), lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)))
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fulmen.functions.geo import MAP_AREA, Box
 from fulmen.functions.numbers import floor_div, sum_of_measures
-from fulmen.functions.sql import column
 from fulmen.functions.times import hour_of_day
 
 
@@ -66,8 +65,8 @@ class Axis:
         index = guess - (value < self._edge(guess)).cast("int") + (value >= self._edge(guess + 1)).cast("int")
         return F.least(index, F.lit(self.size - 1)).cast("int")
 
-    def centre(self, index: Column | str) -> Column:
-        return self._edge(column(index)) + self.resolution / 2
+    def centre(self, index: str) -> Column:
+        return self._edge(F.col(index)) + self.resolution / 2
 
 
 @dataclass(frozen=True)

@@ -107,9 +107,11 @@ class ShiftLookup(ABC):
 
         The shifts are 0 without a position or a pixel, and NaN where the pixel leaves them undefined.
         """
-        placed = rows.withColumns({"lut_date": date, **lookup_cell(latitude, longitude)})
+        # The rows' own columns travel under neutral names, so none can clash with those of the tables.
+        own = {f"_own_{position}": name for position, name in enumerate(rows.columns)}
+        placed = rows.select("*", date, *lookup_cell(latitude, longitude).values()).toDF(*own, "lut_date", "iy", "ix")
+        kept = [f"{neutral} AS `{name}`" for neutral, name in own.items()]
         shifts = [f"coalesce({name}, 0D) AS {name}" for name in lut.SHIFTS]
-        kept = [f"`{name}`" for name in rows.columns]
         found = self._join_shifts(placed, year_wrap)
         return found.selectExpr(*kept, "iy", "ix", "dtime_ms IS NOT NULL AS has_pixel", *shifts)
 
@@ -172,11 +174,11 @@ class _MovingPixels(ShiftLookup):
 
     def _join_shifts(self, placed: DataFrame, year_wrap: YearWrap) -> DataFrame:
         cell = ["lut_date", "iy", "ix"]
-        needed = materialize(placed.select(cell).distinct(), "lookup-needed")
+        needed = materialize(placed.groupBy(cell).agg(F.count("*").alias("n")), "lookup-needed")
         dated = lut.interpolate(self.tables["native"], needed.select("lut_date").distinct(), year_wrap)
         cells = nearest_pixels(dated, by=["lut_date"], wanted=needed)
         shifts = cells.join(dated, ["lut_date", "src_id"]).withColumns(lut.shifts()).select(*cell, *lut.SHIFTS)
-        return placed.join(materialize(shifts, "lookup-shifts"), cell, "left")
+        return HotKeys.among(needed, cell).join(placed, materialize(shifts, "lookup-shifts"), BY_ORIGIN, "left")
 
 
 def _broadcastable_pixels(spark: SparkSession, profile: lut.Profile) -> int:

@@ -38,7 +38,7 @@ def accumulation_layer(observations: DataFrame, grid: Grid, full_scale: int = FU
 
 def hour_layer(observations: DataFrame, grid: Grid) -> DataFrame:
     """Pixels coloured by the UTC hour of their latest observation, as if all were drawn in time order."""
-    colour = _rainbow(hour_of_day(F.max("time_ns")) / 23)
+    colour = _rainbow(hour_of_day("max(time_ns)") / 23)
     return grid.place(observations).groupBy("iy", "ix").agg(F.count("*").alias("n_obs"), colour.alias("colour"))
 
 

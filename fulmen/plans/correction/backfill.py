@@ -89,7 +89,7 @@ class Backfill:
     @cached_property
     def _due(self) -> set[ProductDay]:
         """The days that raw observations lie in, or that the correction may move them back to."""
-        earliest = F.try_subtract(F.col("time_ns"), F.lit(self._lookup.time_margin_ns))
+        earliest = f"try_subtract(time_ns, {self._lookup.time_margin_ns})"
         dates = [
             raw.select(F.lit(product), utc_date("time_ns"), utc_date(earliest)).toDF("product", "own", "earliest")
             for product, raw in self._raw.items()

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import floor_div
-from fulmen.functions.times import SECOND_US, to_micros
 from fulmen.operators import catalog
 from fulmen.operators.intervals import uncovered_gaps
 from fulmen.sources.registry import Registry
@@ -51,4 +49,4 @@ def local_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = files.where(F.col("file_name").endswith(".nc") & (F.col("start_time") < F.col("end_time")))
     by_product = catalog.files_by_product(usable, Registry.load(spark, data_dir))
     gaps = uncovered_gaps(by_product, ["folder", "product"], ("start_time", "end_time"))
-    return gaps.withColumn("gap_seconds", floor_div(to_micros("gap_end") - to_micros("gap_start"), SECOND_US))
+    return gaps.withColumn("gap_seconds", (F.col("gap_end") - F.col("gap_start")).cast("long"))

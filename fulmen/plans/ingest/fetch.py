@@ -30,7 +30,7 @@ def _listed_products(spark: SparkSession, data_dir: str, product: str | None, pe
         listings = listings.where(F.col("collection_code") == registry.collections[product])
     if period is not None:
         span = Period.parse(period)
-        start, end = (from_micros(F.lit(bound // MICROSECOND_NS)) for bound in (span.start_ns, span.end_ns))
+        start, end = (from_micros(bound // MICROSECOND_NS) for bound in (span.start_ns, span.end_ns))
         listings = listings.where((F.col("start_time") < end) & (F.col("end_time") > start))
     return materialize(catalog.registered_products(listings, registry), "products")
 

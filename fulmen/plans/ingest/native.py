@@ -32,7 +32,7 @@ def _append_new_files(spark: SparkSession, path: str, target: str, layout: dict[
         "cycle_id": F.xxhash64(
             F.substring_index(named["prefix"], "+", 1), names.data_date("file_name"), named["counter"]
         ),
-        "received_at": from_micros(F.unix_micros(F.current_timestamp())),
+        "received_at": from_micros("unix_micros(current_timestamp())"),
         first_containing(layout, "time"): F.col("time_ns"),
     }
     loaded = read_or_empty(spark, [target], ddl(layout)).select("file_id").distinct()

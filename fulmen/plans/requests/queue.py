@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fulmen.operators import requests
 from fulmen.operators.events import PIXEL, assemble_events
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.requests import PERIOD, RequestBatch
+from fulmen.operators.request_batch import RequestBatch
 from fulmen.plans.correction.products import OBSERVATION_TABLES, shift_lookup
 from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.store import write_table
@@ -24,7 +24,7 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_period_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each request's period text into its kind, start and end, and flag malformed ones."""
-    return requests.with_periods(_queue(spark, data_dir)).select("request_id", "kind", *PERIOD)
+    return requests.with_periods(_queue(spark, data_dir)).select("request_id", "kind", *requests.PERIOD)
 
 
 def request_save_names(spark: SparkSession, data_dir: str) -> DataFrame:

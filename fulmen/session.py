@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a performance setting of the session for one step."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

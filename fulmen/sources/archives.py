@@ -40,7 +40,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("path").alias("zip_path"),
         F.col("content").alias("zip_bytes"),
-        from_micros(F.unix_micros("modificationTime")).alias("landed_at"),
+        from_micros("unix_micros(modificationTime)").alias("landed_at"),
     )
 
 

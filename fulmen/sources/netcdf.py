@@ -44,7 +44,7 @@ def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file:
     when the result is computed, so write it once and work from the copy.
     """
     numbered = number_rows(observations, "_row", ["time_ns"], [key])
-    parts = numbered.withColumn("_part", floor_div(F.col("_row") - 1, rows_per_file))
+    parts = numbered.withColumn("_part", floor_div("_row - 1", rows_per_file))
 
     def write_part(group: tuple, rows: pa.Table) -> pa.Table:
         data_set, part = (value.as_py() for value in group)

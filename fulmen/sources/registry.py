@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.sql import column
 from fulmen.sources.tables import read_table, table_path
 from fulmen.sources.workspace import exists
 
@@ -46,22 +45,22 @@ class Registry:
         if product not in self.collections:
             raise ValueError(f"Product {product!r} is not one of {sorted(self.collections)}")
 
-    def knows(self, product: Column | str) -> Column:
+    def knows(self, product: str) -> Column:
         return self.collection_of(product).isNotNull()
 
-    def collection_of(self, product: Column | str) -> Column:
+    def collection_of(self, product: str) -> Column:
         return _translate(product, self.collections)
 
-    def name_pattern_of(self, product: Column | str) -> Column:
+    def name_pattern_of(self, product: str) -> Column:
         return _translate(product, self.name_patterns)
 
-    def product_of(self, collection_code: Column | str) -> Column:
+    def product_of(self, collection_code: str) -> Column:
         """The product of a collection (the first by name, should several share it); null if none."""
         return _translate(collection_code, {code: name for name, code in reversed(self.collections.items())})
 
-    def products_named_in(self, file_name: Column | str) -> Column:
+    def products_named_in(self, file_name: str) -> Column:
         """An array of the products whose name pattern occurs in a file name, with null for each other one."""
-        found = [F.when(column(file_name).contains(pattern), name) for name, pattern in self.name_patterns.items()]
+        found = [F.when(F.col(file_name).contains(pattern), name) for name, pattern in self.name_patterns.items()]
         return F.array(*found).cast("array<string>")
 
 
@@ -72,6 +71,6 @@ def name_pattern(spark: SparkSession, data_dir: str, product: str) -> str:
     return (NAME_PATTERNS | registered)[product]
 
 
-def _translate(key: Column | str, values: dict[str, str]) -> Column:
+def _translate(key: str, values: dict[str, str]) -> Column:
     entries = [F.lit(text) for entry in values.items() for text in entry]
-    return F.try_element_at(F.create_map(*entries).cast("map<string,string>"), column(key))
+    return F.try_element_at(F.create_map(*entries).cast("map<string,string>"), F.col(key))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fulmen.functions.times import time_summary
+from fulmen.session import tuned
 from fulmen.sources.workspace import exists, latest_version, new_version
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def read_or_empty(spark: SparkSession, paths: Iterable[str], schema: StructType | str, **options: str) -> DataFrame:
     """Read those of the paths that were written already. Partition columns must come last in the schema."""
     written = [path for path in paths if exists(spark, path)]
-    return spark.read.schema(schema).options(**options).parquet(*written) if written else no_rows(spark, schema)
+    return _read_folders(spark, written, schema, **options)
+
+
+def _read_folders(spark: SparkSession, paths: list[str], schema: StructType | str, **options: str) -> DataFrame:
+    """Read partitioned data, listing its folders with one task per core instead of one per folder."""
+    if not paths:
+        return no_rows(spark, schema)
+    cores = spark.sparkContext.defaultParallelism
+    with tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 def load_data_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -106,7 +116,9 @@ class DataSetStore:
 
         report = Observation()
         observed = spread.observe(report, F.sort_array(F.collect_set(self.key)).alias("names"), *time_summary())
-        replace_partitions(observed.sortWithinPartitions(self.key, "time_ns"), self.path, self.key)
+        # Few rows can still make many files, so the tasks are not merged down to megabytes as usual.
+        with tuned(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            replace_partitions(observed.sortWithinPartitions(self.key, "time_ns"), self.path, self.key)
         saved = Saved(spread.schema, **report.get)
         log.info(
             "Saved %d observations from %s to %s ns as %d data sets in %s",
@@ -124,10 +136,7 @@ class DataSetStore:
 
     def read_back(self, saved: Saved) -> DataFrame:
         """The data sets that one call of `save` wrote, without listing the rest of the store."""
-        if not saved.names:
-            return no_rows(self.spark, saved.schema)
-        paths = map(self._path_of, saved.names)
-        return self.spark.read.schema(saved.schema).option("basePath", self.path).parquet(*paths)
+        return _read_folders(self.spark, list(map(self._path_of, saved.names)), saved.schema, basePath=self.path)
 
     def save_empty(self, names: Iterable, schema: StructType) -> None:
         """Replace those of the named data sets that exist by empty ones."""

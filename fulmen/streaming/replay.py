@@ -18,8 +18,9 @@ def arrival_slices(rows: DataFrame, arrival_column: str, count: int) -> list[Col
     arrival = F.col(arrival_column)
     is_time = dict(rows.dtypes)[arrival_column] == "timestamp_ntz"
     shares = [step / count for step in range(count)]
-    quantiles = rows.agg(F.percentile_approx(to_micros(arrival) if is_time else arrival, shares, 100)).first()[0]
-    cuts = [from_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in sorted(set((quantiles or [])[1:]))]
+    number = to_micros(arrival_column) if is_time else arrival
+    quantiles = rows.agg(F.percentile_approx(number, shares, 100)).first()[0] or []
+    cuts = [from_micros(cut) if is_time else F.lit(cut) for cut in sorted(set(quantiles[1:]))]
     if not cuts:
         return [F.lit(True)]
     between = [(arrival > low) & (arrival <= high) for low, high in pairwise(cuts)]

@@ -8,6 +8,7 @@ from fulmen.functions.numbers import sum_of_measures
 from fulmen.functions.times import utc_timestamp
 from fulmen.operators.detector import frame_end_ns, passes_all_filters
 from fulmen.operators.gridding import Grid
+from fulmen.session import tuned
 from fulmen.sources.keyed_table import KeyedTable
 from fulmen.sources.workspace import output_folder
 from fulmen.streaming.job import MAX_FILES_PER_BATCH, StreamJob
@@ -31,12 +32,9 @@ class _WindowCounts(StreamJob):
 
     def start(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Keep the small state in one partition per core, instead of the many that suit large shuffles."""
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.spark.sparkContext.defaultParallelism))
-        try:
+        partitions = min(int(self.spark.conf.get(_PARTITIONS_SETTING)), self.spark.sparkContext.defaultParallelism)
+        with tuned(self.spark, _PARTITIONS_SETTING, partitions):
             return super().start(landing_dir, max_files_per_batch, **trigger)
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def apply(self, batch: DataFrame) -> None:
         self._counts.upsert(batch.withColumn("obs_date", F.col("window_start").cast("date")))
@@ -92,7 +90,8 @@ class SectorRates(_WindowCounts):
     def transform(self, events: DataFrame) -> DataFrame:
         noise_share = (F.col("n_events") - F.col("n_passed")) / F.col("n_events")
         return (
-            events.withColumn("time", utc_timestamp(frame_end_ns()))
+            events.withColumn("time_ns", frame_end_ns())
+            .withColumn("time", utc_timestamp("time_ns"))
             .groupBy("sector", F.window("time", "10 minutes", "5 minutes"))
             .agg(F.count("*").alias("n_events"), F.count_if(passes_all_filters()).alias("n_passed"))
             .select("sector", _window_start(), "n_events", "n_passed", noise_share.alias("noise_share"))

@@ -145,7 +145,7 @@ def test_columns_are_found_by_name_and_others_pass_through(spark, tmp_path, out_
         "flash_latitude": [0.0],
         "start_time": [ns(NOON)],
         "time_quality": [3],
-        "note": ["x"],
+        "lat": ["x"],
     }
     pq.write_table(pa.table(layout), tmp_path / "raw_flashes.parquet")
     saved = products.save_corrected(spark, str(tmp_path), Selection("l2lfl"), DAY, out_dir, small_lookup)
@@ -154,7 +154,7 @@ def test_columns_are_found_by_name_and_others_pass_through(spark, tmp_path, out_
         "latitude": 0.25,
         "time_ns": ns(NOON, -120),
         "time_quality": 3,
-        "note": "x",
+        "lat": "x",
         "saved_name": "LI-2-LFL-20240325_corrected",
     }
     pq.write_table(pa.table(layout).drop_columns("flash_latitude"), tmp_path / "raw_groups.parquet")

@@ -68,9 +68,9 @@ def test_period_column_follows_the_same_rules(spark):
 @pytest.mark.parametrize("text", ["2024-03-10 02:30:00.000001", "2024-11-03 01:30:00", "1969-12-31 23:59:59.999999"])
 def test_times_are_utc_across_clock_changes_and_before_1970(spark, text):
     moment = datetime.fromisoformat(text)
-    stamp = times.utc_timestamp("t")
-    fields = [stamp, times.to_micros(stamp), times.utc_date("t"), times.hour_of_day("t"), HOUR.label("t")]
-    found = frame(spark, "t long", [(ns(moment) + 999,)]).select(fields).first()
+    fields = ["stamp", times.to_micros("stamp"), times.utc_date("t"), times.hour_of_day("t"), HOUR.label("t")]
+    found = frame(spark, "t long", [(ns(moment) + 999,)]).withColumn("stamp", times.utc_timestamp("t"))
+    found = found.select(fields).first()
     assert tuple(found) == (moment, ns(moment) // 1000, moment.date(), moment.hour, f"{moment:%Y%m%d%H}")
 
 
