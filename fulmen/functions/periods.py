@@ -6,8 +6,6 @@
 import re
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,15 +31,12 @@ class Unit:
     length_ns: int
 
     def label(self, time_ns: str) -> Column:
-        """The stamp of the unit that holds the time."""
-        hour, minute, second = (
-            f"(pmod({time_ns}, {whole}) div {part})" for whole, part in pairwise(
-                (DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS)
-            )
-        )
+        """The stamp of the unit that holds the time. It is computed, as formatting would apply a time zone."""
         day = f"date_from_unix_date(int({floor_div_sql(time_ns, DAY_NS)}))"
-        fields = [f"year({day})", f"month({day})", f"day({day})", hour, minute, second][: self.digits // 2 - 1]
-        return F.expr(f"string({reduce(lambda stamp, field: f'({stamp}) * 100L + {field}', fields)})")
+        second = f"(pmod({time_ns}, {DAY_NS}) div {SECOND_NS})"
+        date_digits = f"year({day}) * 10000L + month({day}) * 100 + day({day})"
+        clock_digits = f"{second} div 3600 * 10000 + {second} div 60 % 60 * 100 + {second} % 60"
+        return F.expr(f"left(string(({date_digits}) * 1000000 + {clock_digits}), {self.digits})")
 
 
 DAY = Unit("day", 8, DAY_NS)

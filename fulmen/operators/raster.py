@@ -49,7 +49,7 @@ def outline_layer(outlines: DataFrame, grid: Grid) -> DataFrame:
     along = F.col("step") / steps
     points = (
         outline_edges(outlines)
-        .where(GLOBE.holds(a["lat"], a["lon"]) & GLOBE.holds(b["lat"], b["lon"]))
+        .where(GLOBE.holds("edge.a.lat", "edge.a.lon") & GLOBE.holds("edge.b.lat", "edge.b.lon"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
         .withColumn("latitude", a["lat"] + (b["lat"] - a["lat"]) * along)
         .withColumn("longitude", a["lon"] + (b["lon"] - a["lon"]) * along)

@@ -52,7 +52,7 @@ def widest_flashes(groups: DataFrame, per_day: int) -> DataFrame:
     summaries = points.groupBy("flash_id").agg(
         F.count("*").alias("n"),
         F.expr(extent_of("at")).alias("extent"),
-        utc_date(F.min("at.t")).alias("obs_date"),
+        utc_date("min(at.t)").alias("obs_date"),
         F.try_subtract(F.max("at.t"), F.min("at.t")).alias("duration_ns"),
     )
     flashes = materialize(summaries, "flash-extents")
