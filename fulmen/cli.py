@@ -8,7 +8,6 @@ import sys
 import tomllib
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
 from fulmen.sources.store import load_data_sets, write_table
-from fulmen.sources.workspace import materialize, tidy_scope
+from fulmen.sources.workspace import existing, materialize, tidy_scope
 
 # The environment variables that hold the remote service's key and secret.
 CREDENTIALS = {"key": "FULMEN_SERVICE_KEY", "secret": "FULMEN_SERVICE_SECRET"}
@@ -48,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with tidy_scope(spark):
             options.command(spark, options)
-    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"fulmen: {error}", file=sys.stderr)
         return 1
     return 0
@@ -74,7 +73,7 @@ def _remote_service(path: str) -> RemoteService:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add netCDF product or look-up files to an input table."""
-    load_netcdf_files(spark, options.data_dir, options.table, options.path)
+    load_netcdf_files(spark, options.data_dir, options.table, existing(spark, options.path))
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +104,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _saved_observations(spark: SparkSession, paths: list[str]) -> DataFrame:
+    paths = [existing(spark, path) for path in paths]
     if all(path.endswith((".nc", ".gz")) for path in paths):
         return read_netcdf(spark, paths, "time_ns bigint, latitude double, longitude double, radiance double")
     return load_data_sets(spark, paths)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.sources.schemas import TABLES, ddl
+from fulmen.sources.workspace import existing
 
 # Words by which the time and position columns of an observation file are found, and their names here.
 ROLES = {"time": "time_ns", "latitude": "latitude", "longitude": "longitude"}
@@ -22,12 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(existing(spark, table_path(data_dir, name)))
 
 
 def stored_layout(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
     """The columns and types that the table's files really have."""
-    return dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    return dict(spark.read.parquet(existing(spark, table_path(data_dir, name))).dtypes)
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -97,6 +97,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path or pattern, after making sure that it names something."""
+    file_system, location = _locate(spark, path)
+    if not file_system.globStatus(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Keep a short text where later runs find it."""
     file_system, location = _locate(spark, path)

@@ -67,6 +67,11 @@ def test_a_range_can_be_previewed_but_not_saved(folders, out_dir, capsys):
     assert not Path(out_dir).exists()
 
 
+def test_missing_input_is_named(spark, capsys):
+    assert main(["show", "nowhere"]) == main(["correct", "l2lfl", "--data-dir", "nowhere"]) == 1
+    assert "nowhere/raw_flashes.parquet does not exist" in capsys.readouterr().err
+
+
 def test_fetch_downloads_and_unpacks(spark, folders, tmp_path, out_dir, monkeypatch):
     (tmp_path / "token").write_text('{"access_token": "made-up"}')
     (tmp_path / product_name()).write_bytes(zipped((body_name(product_name()), "data")))
