@@ -20,11 +20,11 @@ from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
 from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
-from fulmen.plans.ingest.native import LOADABLE_TABLES, load_netcdf_files
+from fulmen.plans.ingest.native import LOADABLE_TABLES, fetched_files, load_netcdf_files
 from fulmen.plans.maps.pictures import save_picture
 from fulmen.session import build_session
 from fulmen.sources.archives import read_archive_folder
-from fulmen.sources.netcdf import read_netcdf, write_netcdf
+from fulmen.sources.netcdf import list_files, read_netcdf, write_netcdf
 from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
@@ -73,7 +73,8 @@ def _remote_service(path: str) -> RemoteService:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add netCDF product or look-up files to an input table."""
-    load_netcdf_files(spark, options.data_dir, options.table, existing(spark, options.path))
+    read = fetched_files if options.fetched else list_files
+    load_netcdf_files(read(spark, existing(spark, options.path)), options.data_dir, options.table)
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, writes=False)
     load.add_argument("table", choices=LOADABLE_TABLES)
     load.add_argument("path", help="a file, a folder or a pattern")
+    load.add_argument("--fetched", action="store_true", help="the path is the output folder of the fetch command")
 
     correct = command(_correct)
     correct.add_argument("product", choices=NAME_PATTERNS)

@@ -23,6 +23,7 @@ from fulmen.sources.registry import (
     FLASHES,
     GROUPS,
     NAME_PATTERNS,
+    OBSERVATION_TABLES,
     name_pattern,
 )
 from fulmen.sources.schemas import FILTER_COLUMNS, SECTORS
@@ -30,7 +31,6 @@ from fulmen.sources.store import DataSetStore
 from fulmen.sources.tables import read_checked, read_observations, read_table
 from fulmen.sources.workspace import output_folder
 
-OBSERVATION_TABLES = {FLASHES: "raw_flashes", GROUPS: "raw_groups"}
 _PLACE = ["time_ns", "latitude", "longitude"]
 
 

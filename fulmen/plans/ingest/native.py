@@ -1,29 +1,42 @@
 """Filling the input tables from the netCDF files in which products and look-up tables are published."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions import names
 from fulmen.functions.times import from_micros
-from fulmen.sources.netcdf import decode_files, list_files, read_lookup_files
+from fulmen.sources.netcdf import decode_files, decode_lookup_files
+from fulmen.sources.registry import OBSERVATION_TABLES, name_pattern
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.store import append_rows, read_or_empty, replace_partitions
 from fulmen.sources.tables import first_containing, table_path
+from fulmen.sources.workspace import existing
 
-LOADABLE_TABLES = ("raw_flashes", "raw_groups", "lut_native")
+LOADABLE_TABLES = (*OBSERVATION_TABLES.values(), "lut_native")
 
 
-def load_netcdf_files(spark: SparkSession, data_dir: str, table: str, path: str) -> None:
-    """Add the files at `path` to an input table. Loading the same files again changes nothing."""
+def fetched_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """`file_name` and `content` of the data files that `incremental_fetch` stored in its output folder."""
+    return spark.read.parquet(existing(spark, f"{out_dir}/files")).selectExpr("member_name AS file_name", "content")
+
+
+def load_netcdf_files(files: DataFrame, data_dir: str, table: str) -> None:
+    """Add files (`file_name`, `content`) to an input table. Loading the same files again changes nothing.
+
+    A product's table takes only the files that are named after that product.
+    """
     if table not in LOADABLE_TABLES:
         raise ValueError(f"Only {', '.join(LOADABLE_TABLES)} can be loaded from netCDF files, not {table!r}")
+    target = table_path(data_dir, table)
     if table == "lut_native":
-        replace_partitions(read_lookup_files(spark, path), table_path(data_dir, table), "month_no")
-    else:
-        _append_new_files(spark, path, table_path(data_dir, table), TABLES[table])
+        replace_partitions(decode_lookup_files(files), target, "month_no")
+        return
+    product = next(product for product, name in OBSERVATION_TABLES.items() if name == table)
+    pattern = name_pattern(files.sparkSession, data_dir, product)
+    _append_new_files(files.where(F.col("file_name").contains(pattern)), target, TABLES[table])
 
 
-def _append_new_files(spark: SparkSession, path: str, target: str, layout: dict[str, str]) -> None:
+def _append_new_files(files: DataFrame, target: str, layout: dict[str, str]) -> None:
     """Ids of files and cycles are hashes of what the file name says, so every run gives the same ones."""
     named = names.file_cycles("file_name")
     derived = {
@@ -35,7 +48,7 @@ def _append_new_files(spark: SparkSession, path: str, target: str, layout: dict[
         "received_at": from_micros("unix_micros(current_timestamp())"),
         first_containing(layout, "time"): F.col("time_ns"),
     }
-    loaded = read_or_empty(spark, [target], ddl(layout)).select("file_id").distinct()
-    new_files = list_files(spark, path).withColumn("file_id", derived["file_id"]).join(loaded, "file_id", "left_anti")
+    loaded = read_or_empty(files.sparkSession, [target], ddl(layout)).select("file_id").distinct()
+    new_files = files.withColumn("file_id", derived["file_id"]).join(loaded, "file_id", "left_anti")
     variables = {"time_ns": "bigint"} | {name: kind for name, kind in layout.items() if name not in derived}
     append_rows(decode_files(new_files, ddl(variables)).withColumns(derived).select(*layout), target)

@@ -9,8 +9,8 @@ from fulmen.operators import requests
 from fulmen.operators.events import PIXEL, assemble_events
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.request_batch import RequestBatch
-from fulmen.plans.correction.products import OBSERVATION_TABLES, shift_lookup
-from fulmen.sources.registry import EVENTS, Registry
+from fulmen.plans.correction.products import shift_lookup
+from fulmen.sources.registry import EVENTS, OBSERVATION_TABLES, Registry
 from fulmen.sources.store import write_table
 from fulmen.sources.tables import read_observations, read_table
 from fulmen.sources.workspace import output_folder

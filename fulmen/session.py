@@ -28,9 +28,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def tuned(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a performance setting of the session for one step."""
-    usual = spark.conf.get(name)
+    usual = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, usual)
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)

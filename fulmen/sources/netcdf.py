@@ -79,9 +79,9 @@ def decode_files(files: DataFrame, schema: str) -> DataFrame:
     return files.select("file_name", "content").mapInArrow(partial(_decode_batches, to_arrow_schema(fields)), fields)
 
 
-def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
+def decode_lookup_files(files: DataFrame) -> DataFrame:
     """Monthly look-up files, each with its month in its name as in `_Jan_`, as the `lut_native` table."""
-    pixels = read_netcdf(spark, path, ", ".join(f"{name} double" for name in VALUES))
+    pixels = decode_files(files, ", ".join(f"{name} double" for name in VALUES))
     named = F.regexp_extract("file_name", f"_({'|'.join(MONTH_NAMES)})[_.]", 1)
     month = F.when(named != "", F.array_position(F.lit(list(MONTH_NAMES)), named))
     month = month.otherwise(F.raise_error(F.concat(F.lit("No month in the file name "), "file_name")))

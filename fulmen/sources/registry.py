@@ -21,6 +21,8 @@ NAME_PATTERNS = {
     FILTERED_DETECTOR_EVENTS: "LI-1B-LE-",
     ALL_DETECTOR_EVENTS: "LI-0-LE-",
 }
+# The products that come as one row per observation, and their tables.
+OBSERVATION_TABLES = {FLASHES: "raw_flashes", GROUPS: "raw_groups"}
 
 # The registry is configuration and is compiled into expressions; anything larger is the wrong table.
 MAX_PRODUCTS = 1_000

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -43,7 +44,9 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
-    _writer(rows, "append", partition_by).parquet(path)
+    """Add rows. An attempt number of its own keeps the write from committing what a crashed one left behind."""
+    attempt = secrets.randbits(31)
+    _writer(rows, "append", partition_by).option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -72,9 +72,10 @@ def test_missing_input_is_named(spark, capsys):
     assert "nowhere/raw_flashes.parquet does not exist" in capsys.readouterr().err
 
 
-def test_fetch_downloads_and_unpacks(spark, folders, tmp_path, out_dir, monkeypatch):
+def test_fetch_downloads_and_unpacks_files_that_can_then_be_loaded(spark, folders, tmp_path, out_dir, monkeypatch):
     (tmp_path / "token").write_text('{"access_token": "made-up"}')
-    (tmp_path / product_name()).write_bytes(zipped((body_name(product_name()), "data")))
+    variables = dict.fromkeys(("flash_time", "latitude", "longitude"), Variable(("n",), np.array([5]), {}))
+    (tmp_path / product_name()).write_bytes(zipped((body_name(product_name()), encode(variables, {}))))
     service = tmp_path / "service.toml"
     service.write_text(f'token_url = "{tmp_path.as_uri()}/token"\nproduct_url = "{tmp_path.as_uri()}/{{product}}"')
     command = ["fetch", "l2lfl", "20240325", "--service", str(service), *folders]
@@ -84,3 +85,5 @@ def test_fetch_downloads_and_unpacks(spark, folders, tmp_path, out_dir, monkeypa
         monkeypatch.setenv(variable, "made-up")
     assert main(command) == 0
     assert rows_of(read_latest(spark, out_dir, "fetch_report")) == [(product_name(), "fetched", 1)]
+    assert main(["load", "raw_flashes", out_dir, "--fetched", "--data-dir", str(tmp_path)]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw_flashes.parquet"), "flash_time", "latitude") == [(5, 5.0)]

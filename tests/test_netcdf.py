@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fulmen.functions.numbers import nans_as_nulls
-from fulmen.sources.netcdf import read_lookup_files, read_netcdf, write_netcdf
+from fulmen.sources.netcdf import decode_lookup_files, list_files, read_netcdf, write_netcdf
 from fulmen.sources.netcdf_format import Variable, decode, encode
 from tests.samples import NAN, NOON, frame, ns, rows_of
 
@@ -78,4 +78,4 @@ def test_monthly_files_become_the_look_up_table(spark, tmp_path):
     for month in ("Feb", "Dec"):
         (tmp_path / f"table_{month}_v1.nc").write_bytes(encode(variables, {}))
     expected = [(pixel, month, *[pixel or None] * 5) for pixel in range(4) for month in (2, 12)]
-    assert rows_of(nans_as_nulls(read_lookup_files(spark, str(tmp_path)))) == expected
+    assert rows_of(nans_as_nulls(decode_lookup_files(list_files(spark, str(tmp_path))))) == expected

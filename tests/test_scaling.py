@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.periods import HOUR
+from fulmen.operators.gridding import Grid
 from fulmen.operators.skew import HotKeys
 from fulmen.plans.correction.products import Selection, load_corrected
 from fulmen.plans.ingest import catalog
@@ -20,9 +21,9 @@ from tests.samples import rows_of
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(result: DataFrame) -> str:
+    def explain(result: DataFrame, mode: str = "formatted") -> str:
         capsys.readouterr()
-        result.explain("formatted")
+        result.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -41,6 +42,18 @@ def test_correction_neither_shuffles_observations_nor_leaves_the_jvm(
     assert not re.search(r"\bExchange\b|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("product", ["l2lef", "l0le"])
+def test_generated_code_stays_small_enough_to_be_compiled(
+    spark, sample_dir, sample_lookup, plan_of, set_for_test, product
+):
+    set_for_test("spark.sql.adaptive.enabled", "false")
+    corrected = load_corrected(
+        spark, sample_dir, Selection(product, "20240229", (10, -5, -10, 15)), HOUR, sample_lookup
+    )
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(Grid().place(corrected), "codegen"))
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_period_and_box_reach_the_scan(spark, sample_dir, sample_lookup, plan_of):
     selection = Selection("l2lgr", "2024022915", box=(10, -5, -10, 15))
     plan = plan_of(load_corrected(spark, sample_dir, selection, HOUR, sample_lookup))

@@ -107,6 +107,22 @@ def test_an_interrupted_upsert_loses_no_earlier_row(spark, out_dir, monkeypatch)
     assert files_in(f"{keyed.path}/part=1") == untouched
 
 
+def test_files_left_by_a_crashed_append_are_not_committed_later(spark, out_dir):
+    leftover = Path(out_dir, "t", "_temporary", "0", "task_202401010000_0000_m_000000", "part=0")
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"k": [1]}), leftover / "part-crashed.parquet")
+    keyed = KeyedTable(spark, out_dir, "t", "k long, part int", ["k"], "part")
+    keyed.insert_missing(frame(spark, keyed.schema, [(1, 0)]))
+    assert rows_of(keyed.read()) == [(1, 0)]
+
+
+def test_saving_leaves_the_sessions_settings_as_they_were(spark, out_dir):
+    before = spark.conf.getAll
+    store = DataSetStore(spark, out_dir, "day")
+    store.read_back(store.save(spark.range(3).toDF("time_ns"), utc_date("time_ns")))
+    assert spark.conf.getAll == before
+
+
 def test_validation_splits_clean_from_quarantined_flashes(spark, tmp_path, out_dir):
     end = NOON + timedelta(minutes=10)
     rows = [
