@@ -1,18 +1,19 @@
 """Filling the input tables from the netCDF files in which products and look-up tables are published."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions import names
 from fulmen.functions.times import from_micros
-from fulmen.sources.netcdf import decode_files, decode_lookup_files
-from fulmen.sources.registry import OBSERVATION_TABLES, name_pattern
+from fulmen.sources.netcdf import decode_event_files, decode_files, decode_lookup_files
+from fulmen.sources.registry import EVENTS, FLASHES, GROUPS, name_pattern
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.store import append_rows, read_or_empty, replace_partitions
 from fulmen.sources.tables import first_containing, table_path
-from fulmen.sources.workspace import existing
+from fulmen.sources.workspace import existing, materialize
 
-LOADABLE_TABLES = (*OBSERVATION_TABLES.values(), "lut_native")
+_PRODUCTS = {"raw_flashes": FLASHES, "raw_groups": GROUPS, "raw_event_chunks": EVENTS}
+LOADABLE_TABLES = (*_PRODUCTS, "lut_native")
 
 
 def fetched_files(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -31,24 +32,29 @@ def load_netcdf_files(files: DataFrame, data_dir: str, table: str) -> None:
     if table == "lut_native":
         replace_partitions(decode_lookup_files(files), target, "month_no")
         return
-    product = next(product for product, name in OBSERVATION_TABLES.items() if name == table)
-    pattern = name_pattern(files.sparkSession, data_dir, product)
-    _append_new_files(files.where(F.col("file_name").contains(pattern)), target, TABLES[table])
 
-
-def _append_new_files(files: DataFrame, target: str, layout: dict[str, str]) -> None:
+    layout, origin = TABLES[table], _origin_columns()
+    named = files.where(F.col("file_name").contains(name_pattern(files.sparkSession, data_dir, _PRODUCTS[table])))
+    loaded = read_or_empty(files.sparkSession, [target], ddl(layout)).select("file_id").distinct()
+    identified = named.withColumn("file_id", origin["file_id"])
+    new_files = identified.join(materialize(loaded, "loaded-files"), "file_id", "left_anti")
+    if _PRODUCTS[table] == EVENTS:
+        rows = decode_event_files(new_files)
+    else:
+        time = first_containing(layout, "time")
+        others = {name: kind for name, kind in layout.items() if name not in (time, *origin)}
+        rows = decode_files(new_files, ddl({"time_ns": "bigint", **others})).withColumnRenamed("time_ns", time)
+    unread = {name: F.lit(None).cast(kind) for name, kind in layout.items() if name not in rows.columns}
+    append_rows(rows.withColumns(unread | origin).select(*layout), target)
+
+
+def _origin_columns() -> dict[str, Column]:
     """Ids of files and cycles are hashes of what the file name says, so every run gives the same ones."""
-    named = names.file_cycles("file_name")
-    derived = {
+    cycle = names.file_cycles("file_name")
+    # The part of the prefix before '+' names the station; the rest differs between a cycle's products.
+    station = F.substring_index(cycle["prefix"], "+", 1)
+    return {
         "file_id": F.xxhash64("file_name"),
-        # The part of the prefix before '+' names the station; the rest differs between a cycle's products.
-        "cycle_id": F.xxhash64(
-            F.substring_index(named["prefix"], "+", 1), names.data_date("file_name"), named["counter"]
-        ),
+        "cycle_id": F.xxhash64(station, names.data_date("file_name"), cycle["counter"]),
         "received_at": from_micros("unix_micros(current_timestamp())"),
-        first_containing(layout, "time"): F.col("time_ns"),
     }
-    loaded = read_or_empty(files.sparkSession, [target], ddl(layout)).select("file_id").distinct()
-    new_files = files.withColumn("file_id", derived["file_id"]).join(loaded, "file_id", "left_anti")
-    variables = {"time_ns": "bigint"} | {name: kind for name, kind in layout.items() if name not in derived}
-    append_rows(decode_files(new_files, ddl(variables)).withColumns(derived).select(*layout), target)

@@ -2,7 +2,7 @@
 
 import gzip
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,9 +19,11 @@ from fulmen.operators.lut import VALUES
 from fulmen.operators.ordering import number_rows
 from fulmen.sources.files import SharedFolder, safe_file_name
 from fulmen.sources.netcdf_format import Variable, decode, encode
+from fulmen.sources.schemas import EVENT_VARIABLES, SECTORS, ddl, sector_list
 from fulmen.sources.tables import ROLES, first_containing
 
 ROWS_PER_FILE = 4_000_000
+EVENTS_PER_CHUNK = 1_000
 COMPRESSION_LEVEL = 4
 
 _UNITS = {"time": "nanoseconds since 1970-01-01 00:00:00", "latitude": "degrees_north", "longitude": "degrees_east"}
@@ -34,6 +36,7 @@ _TIME_STEPS_NS = {
     "hours": 3_600 * 10**9,
     "days": 86_400 * 10**9,
 }
+_NANOSECOND_COLUMNS = ("time_ns", "epoch_time", "time_offset")
 _ROWS_PER_BATCH = 250_000
 
 
@@ -76,7 +79,16 @@ def decode_files(files: DataFrame, schema: str) -> DataFrame:
     values are unpacked, and fill values are null, as is a variable that is absent or of another length.
     """
     fields = StructType.fromDDL(f"{schema}, file_name string, position bigint")
-    return files.select("file_name", "content").mapInArrow(partial(_decode_batches, to_arrow_schema(fields)), fields)
+    return _decoded(files, partial(_as_rows, to_arrow_schema(fields)), fields)
+
+
+def decode_event_files(files: DataFrame, events_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
+    """Event files, whose variables are named `<variable>_<sector>_sector`, as chunks of per-sector lists."""
+    lists = {
+        sector_list(name, sector): f"array<{kind}>" for sector in SECTORS for name, kind in EVENT_VARIABLES.items()
+    }
+    fields = StructType.fromDDL(ddl({"file_name": "string", "chunk_no": "int", **lists}))
+    return _decoded(files, partial(_as_chunks, to_arrow_schema(fields), events_per_chunk), fields)
 
 
 def decode_lookup_files(files: DataFrame) -> DataFrame:
@@ -106,17 +118,39 @@ def _as_variable(name: str, values: pa.ChunkedArray) -> Variable:
     return Variable(("time",), values.to_numpy(), attributes)
 
 
-def _decode_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_name, content in zip(*batch.columns):
-            try:
-                columns = _wanted_columns(decode(content.as_py()), list(schema)[:-2])
-            except Exception as error:
-                error.add_note(f"while reading {file_name}")
-                raise
-            size = len(columns[0])
-            table = pa.table([*columns, pa.repeat(file_name, size), np.arange(size)], schema=schema)
-            yield from table.to_batches(_ROWS_PER_BATCH)
+def _decoded(files: DataFrame, convert: Callable[..., Iterator[pa.RecordBatch]], fields: StructType) -> DataFrame:
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, content in zip(*batch.columns):
+                try:
+                    yield from convert(file_name.as_py(), decode(content.as_py()))
+                except Exception as error:
+                    error.add_note(f"while reading {file_name}")
+                    raise
+
+    return files.select("file_name", "content").mapInArrow(decode_batches, fields)
+
+
+def _as_rows(schema: pa.Schema, file_name: str, variables: dict[str, Variable]) -> Iterator[pa.RecordBatch]:
+    columns = _wanted_columns(variables, list(schema)[:-2])
+    size = len(columns[0])
+    table = pa.table([*columns, pa.repeat(file_name, size), np.arange(size)], schema=schema)
+    yield from table.to_batches(_ROWS_PER_BATCH)
+
+
+def _as_chunks(
+    schema: pa.Schema, chunk_size: int, file_name: str, variables: dict[str, Variable]
+) -> Iterator[pa.RecordBatch]:
+    lists = {}
+    for sector in SECTORS:
+        # The offsets come first, as they set the number of events.
+        names = list(dict.fromkeys(sector_list(name, sector) for name in ("time_offset", *EVENT_VARIABLES)))
+        fields = [pa.field(name, schema.field(name).type.value_type) for name in names]
+        lists |= zip(names, _wanted_columns(variables, fields))
+    for chunk_no, start in enumerate(range(0, max(map(len, lists.values())), chunk_size)):
+        parts = {name: values[start : start + chunk_size] for name, values in lists.items()}
+        chunk = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+        yield pa.record_batch({"file_name": [file_name], "chunk_no": [chunk_no], **chunk}, schema=schema)
 
 
 def _wanted_columns(variables: dict[str, Variable], fields: list[pa.Field]) -> list[pa.Array]:
@@ -142,18 +176,18 @@ def _as_column(variable: Variable, field: pa.Field) -> pa.Array:
     missing = values == attributes.get("_FillValue", attributes.get("missing_value", np.nan))
     if "scale_factor" in attributes or "add_offset" in attributes:
         values = values.astype(float) * attributes.get("scale_factor", 1) + attributes.get("add_offset", 0)
-    if field.name == "time_ns" or pa.types.is_timestamp(field.type):
+    if field.name.startswith(_NANOSECOND_COLUMNS) or pa.types.is_timestamp(field.type):
         missing |= ~np.isfinite(values)
         values = _nanoseconds(np.where(missing, 0, values), attributes.get("units", _UNITS["time"]))
-        values = values if field.name == "time_ns" else values // 1000
+        values = values // 1000 if pa.types.is_timestamp(field.type) else values
     return pa.array(values, mask=missing).cast(field.type)
 
 
 def _nanoseconds(values: np.ndarray, units: str) -> np.ndarray:
-    """Times given as '<step> since <UTC date and time>', as nanoseconds since 1970."""
-    match = re.fullmatch(r"(\w+) since (.+?)\s*(?:Z|UTC)?", units.strip())
+    """Durations in '<step>' as nanoseconds, and times in '<step> since <UTC time>' as nanoseconds since 1970."""
+    match = re.fullmatch(r"(\w+)(?: since (.+?)\s*(?:Z|UTC)?)?", units.strip())
     if not match or match[1] not in _TIME_STEPS_NS:
         raise ValueError(f"Unknown time units {units!r}")
-    step, origin = _TIME_STEPS_NS[match[1]], np.datetime64(match[2], "ns").astype(np.int64)
+    step, origin = _TIME_STEPS_NS[match[1]], np.datetime64(match[2] or "1970", "ns").astype(np.int64)
     whole, fraction = np.divmod(values, 1)
     return origin + whole.astype(np.int64) * step + np.rint(fraction.astype(float) * step).astype(np.int64)

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from fulmen.functions.numbers import nans_as_nulls
+from fulmen.plans.ingest.native import load_netcdf_files
+from fulmen.plans.quality.deliveries import event_sector_assembly
 from fulmen.sources.netcdf import decode_lookup_files, list_files, read_netcdf, write_netcdf
 from fulmen.sources.netcdf_format import Variable, decode, encode
-from tests.samples import NAN, NOON, frame, ns, rows_of
+from tests.samples import NAN, NOON, body_name, frame, ns, product_name, rows_of, sector_lists
 
 # The format specification's example, `short vx(dim) = 3, 1, 4, 1, 5`, in versions 1 and 5.
 VALUES = struct.pack(">5h", 3, 1, 4, 1, 5) + bytes(2)
@@ -72,6 +74,29 @@ def test_a_packed_product_file_is_unpacked(spark, tmp_path):
     ]
 
 
+def test_event_files_are_loaded_in_chunks_and_only_once(spark, tmp_path):
+    def camera(sector: str, n_events: int, n_latitudes: int) -> dict[str, Variable]:
+        return sector_lists(
+            sector,
+            epoch_time=Variable((sector,), np.full(n_events, 12), {"units": "hours since 2024-03-25"}),
+            time_offset=Variable((sector,), np.arange(n_events) / 4, {"units": "seconds"}),
+            latitude=Variable((f"{sector}_located",), np.ones(n_latitudes, "f4"), {}),
+        )
+
+    folder, data_dir = tmp_path / "files", str(tmp_path / "data")
+    folder.mkdir()
+    (folder / body_name(product_name(kind="LEF"))).write_bytes(
+        encode(camera("west", 2500, 2500) | camera("east", 2, 3), {})
+    )
+    (folder / body_name(product_name(kind="LGR"))).write_bytes(b"made up: another product's file is never opened")
+    for _ in range(2):
+        load_netcdf_files(list_files(spark, str(folder)), data_dir, "raw_event_chunks")
+    assert rows_of(event_sector_assembly(spark, data_dir), "sector", "chunk_no", "time_ns", "latitude") == [
+        *[("east", 0, ns(NOON, 250 * event), None) for event in range(2)],
+        *[("west", event // 1000, ns(NOON, 250 * event), 1.0) for event in range(2500)],
+    ]
+
+
 def test_monthly_files_become_the_look_up_table(spark, tmp_path):
     names = ("lon", "lat", "new_lon_ice", "new_lat_ice", "temporal_shift")
     variables = {name: Variable(("y", "x"), np.array([[NAN, 1], [2, 3]], "f4"), {}) for name in names}
