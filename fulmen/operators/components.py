@@ -60,6 +60,7 @@ def label_touching(cells: DataFrame, by: Sequence[str], row: str, col: str) -> D
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """One pass: the `leader` that replaces each `node`, and the edges that remain between leaders."""
+    # This hash maps 64-bit values one to one, so no two nodes share a rank.
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     local = _leaders_within_tasks(edges.distinct().repartitionByRange(tasks, "a", "b").withColumns(ranks))
     offers = materialize(local, "offers")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fulmen.functions import extents
 from fulmen.functions.extents import AXES, as_extent, distance
 from fulmen.functions.geo import arc_km, cartesian, chord_km
-from fulmen.operators.components import label_nodes
+from fulmen.operators.components import connected_components, label_nodes
 from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.workspace import materialize
 
@@ -195,9 +195,9 @@ class _Cells:
         obvious = linked.selectExpr("a.node AS a", "b.node AS b")
         chained = materialize(label_nodes(self.summaries, obvious).drop("node"), "chained-cells")
         doubtful = _nearby_cells(chained, "a.extent", self.reach).where("a.label < b.label")
-        links = self._verified_links(doubtful, small_cell)
-        labels = label_nodes(chained.selectExpr("cell", "label AS node"), links).drop("node")
-        return self._join(labels)
+        joined = connected_components(self._verified_links(doubtful, small_cell)).toDF("label", "joined")
+        labels = salted_join(chained.select("cell", "label"), joined, ["label"], "cell", "left")
+        return self._join(labels.selectExpr("cell", "coalesce(joined, label) AS label"))
 
     def _join(self, per_cell: DataFrame, how: str = "inner") -> DataFrame:
         return self.crowded.join(self.sites, per_cell, "node", how)

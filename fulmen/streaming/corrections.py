@@ -17,6 +17,7 @@ from fulmen.streaming.replay import replay
 class CorrectFlashes(StreamJob):
     """Appends each delivered flash once to `corrected_flashes`, a table partitioned by corrected date."""
 
+    name = "flash_stream"
     inputs = ("raw_flashes",)
     arrival_column = "received_at"
 

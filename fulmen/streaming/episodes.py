@@ -27,6 +27,7 @@ class CellEpisodes(StreamJob):
     Time is cut into slots as long as the quiet period, so a cell's flashes of one slot share an episode.
     """
 
+    name = "episode_stream"
     inputs = ("raw_flashes",)
     arrival_column = "received_at"
 

@@ -23,6 +23,7 @@ def _day_of(date_text: Column | str) -> Column:
 class NewProducts(StreamJob):
     """Keeps `queue`, with one entry for each cycle that is listed remotely but has no local file."""
 
+    name = "catalog_stream"
     inputs = ("remote_products",)
     arrival_column = "published_at"
 
@@ -68,6 +69,7 @@ class ArchiveIngest(StreamJob):
     The bytes of each copy are written once, to `contents`, so that replacing a file rewrites only small rows.
     """
 
+    name = "archive_stream"
     inputs = ("zip_archives",)
     arrival_column = "landed_at"
 

@@ -14,18 +14,19 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
-    """Watches the folders `<landing_dir>/<input>.parquet` and maintains tables in `out_dir`.
+    """Watches the folders `<landing_dir>/<input>.parquet` and maintains tables in `<out_dir>/<name>`.
 
     After a failure Spark hands over the unfinished batch again, so `apply` must be repeatable. Together with
-    the progress saved in `<out_dir>/progress`, that makes every row count exactly once.
+    the progress saved beside the tables, that makes every row count exactly once.
     """
 
+    name: str
     inputs: tuple[str, ...]
     arrival_column: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out_dir = spark, out_dir
+        self.spark, self.folder = spark, f"{out_dir}/{self.name}"
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/progress/{type(self).__name__}")
+            .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger or {"processingTime": "1 minute"})
             .foreachBatch(self._apply_cached)
             .start()
@@ -61,7 +62,7 @@ class StreamJob(ABC):
         self.start(landing_dir, max_files_per_batch, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str, keys: list[str], partition: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.out_dir, name, schema, keys, partition)
+        return KeyedTable(self.spark, self.folder, name, schema, keys, partition)
 
     def _apply_cached(self, batch: DataFrame, _batch_id: int) -> None:
         with tidy_scope(self.spark), cached(batch):

@@ -23,6 +23,7 @@ class FlashGroupJoin(StreamJob):
     the days next to its own, but unlike under a watermark, a partner never expires.
     """
 
+    name = "pair_stream"
     inputs = ("raw_groups", "raw_flashes")
     arrival_column = "received_at"
 

@@ -28,12 +28,12 @@ def arrival_slices(rows: DataFrame, arrival_column: str, count: int) -> list[Col
 
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Land the job's inputs in `<out_dir>/landing` in several deliveries, and return its result.
+    """Land the job's inputs in its own folder `landing` in several deliveries, and return its result.
 
     The stream stops after each delivery and restarts from its saved progress, as a scheduled job would. It can
     go on watching that folder afterwards.
     """
-    landing_dir = f"{job.out_dir}/landing"
+    landing_dir = f"{job.folder}/landing"
     if exists(job.spark, landing_dir):
         raise FileExistsError(f"{landing_dir} exists: a second replay would deliver every row again")
     tables = {name: read_table(job.spark, data_dir, name) for name in job.inputs}

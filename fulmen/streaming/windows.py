@@ -46,6 +46,7 @@ class _WindowCounts(StreamJob):
 class GridAccumulation(_WindowCounts):
     """Keeps `group_maps`: groups and their radiance per ten minutes and one-degree cell."""
 
+    name = "grid_stream"
     inputs = ("raw_groups",)
     arrival_column = "received_at"
 
@@ -73,6 +74,7 @@ class GridAccumulation(_WindowCounts):
 class SectorRates(_WindowCounts):
     """Keeps `sector_rates`: each camera's events and noise share in ten-minute windows, every five minutes."""
 
+    name = "sector_stream"
     inputs = ("detector_events",)
     # Detector events carry no time of arrival, so a replay delivers them file by file.
     arrival_column = "file_id"

@@ -106,7 +106,7 @@ def test_a_cycle_is_queued_once_under_its_newest_issue(spark, tmp_path, out_dir)
     deliveries = {"remote_products": [reissue, *others]}, {"remote_products": [first, first, reissue, *others]}
     found = run_with_a_crash(lambda: NewProducts(spark, out_dir, registry, files), tmp_path, *deliveries)
     assert found == [("SAT+LI-2-LFL--", "20240325", "0073", reissue["product_name"], 2, NOON)]
-    assert rows_of(spark.read.parquet(f"{out_dir}/rejected_names")) == [("junk", "few_stamps")]
+    assert rows_of(spark.read.parquet(f"{out_dir}/catalog_stream/rejected_names")) == [("junk", "few_stamps")]
 
 
 def test_the_newest_sound_copy_of_each_file_is_kept(spark, tmp_path, out_dir):
@@ -123,7 +123,7 @@ def test_the_newest_sound_copy_of_each_file_is_kept(spark, tmp_path, out_dir):
         ("BODY", 1, 4, hashlib.sha256(b"only").hexdigest()),
         (dated, 3, 6, hashlib.sha256(b"newest").hexdigest()),
     ]
-    assert rows_of(spark.read.parquet(f"{out_dir}/bad_archives"), "archive_id") == [(4,)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/archive_stream/bad_archives"), "archive_id") == [(4,)]
     assert rows_of(ArchiveIngest(spark, out_dir).current_bodies(), "content") == [(b"newest",), (b"only",)]
     with pytest.raises(FileExistsError):
         stream_archive_ingest(spark, data_dir, out_dir)
