@@ -3,17 +3,22 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from fulmen.session import tuned
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_ROOT_SETTING = "spark.fulmen.outputDir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,19 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path for scratch data that no other run uses."""
+    return f"{shared_folder(spark)}/scratch/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: the caller's folder, or else a new one."""
-    return str(out_dir) if out_dir else new_folder(spark, "output")
+    """Where a job writes: the caller's folder, or else a new one under the root for outputs."""
+    if out_dir:
+        return str(out_dir)
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{shared_folder(spark)}/outputs"
+    return f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
 
 
 def write_intermediate(rows: DataFrame, label: str) -> str:
-    """Write rows to a new folder inside the shared folder, and return its path."""
+    """Write rows to a new scratch folder and return its path. The shuffle files behind them are freed at once."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with tuned(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     _made_in_scope.get([]).append(path)
     return path
 
@@ -51,21 +60,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells Spark its real size.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_intermediate(rows, label))
+    path = write_intermediate(rows, label)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of.pop(table))
 
 
 @contextmanager
-def tidy_scope(spark: SparkSession) -> Iterator[None]:
-    """Once the block has succeeded, remove the intermediate tables that it made. Save results inside it."""
-    made = []
+def tidy_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Once the block has succeeded, remove the intermediate tables that it made.
+
+    Save results inside the block, or pass them to the yielded function, a `materialize` whose tables outlast it.
+    """
+    outer, made = _made_in_scope.get([]), []
+
+    def keep(rows: DataFrame, label: str) -> DataFrame:
+        table = materialize(rows, label)
+        outer.append(made.pop())
+        return table
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
     for path in made:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
 
 
 @contextmanager
@@ -127,6 +153,11 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    file_system, location = _locate(spark, scratch_path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path as the session's own file systems see it, with their schemes and credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
