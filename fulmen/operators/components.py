@@ -1,10 +1,9 @@
 """Connected components of large graphs by repeated local contraction.
 
-In each pass every task joins up the edges it holds, each node adopts the best leader that any task gave it,
-and the edges are rewritten between leaders. Leaders are ranked by a fresh hash in every pass, so a constant
-share of the nodes disappears each time whatever the shape of the graph, and no task ever holds more than its
-share of the edges, not even of one giant component. See Lacki, Mirrokni and Wlodarczyk, "Connected
-Components at Scale via Local Contractions" (2018).
+In each pass every task joins up the edges it holds and offers each node the lowest node that it reaches there.
+A node that gets different offers ties them together, and only those ties are the edges of the next pass. No task
+ever holds more than its share of the edges, not even of one giant component. See Lacki, Mirrokni and Wlodarczyk,
+"Connected Components at Scale via Local Contractions" (2018).
 """
 
 import math
@@ -12,41 +11,47 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.operators.gridding import ADJOINING, moved_by
 from fulmen.operators.skew import salted_join
-from fulmen.sources.workspace import materialize
+from fulmen.sources.workspace import discard, materialize, tidy_scope
 
 # A task needs about 150 bytes of memory per edge.
-EDGES_PER_TASK = 2_000_000
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each `node` on an edge between two BIGINT nodes `a` and `b`, its component's lowest node as `label`."""
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
-    contractions = []
-    while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
-        leaders, edges = _contract(edges, tasks, seed=len(contractions))
-        contractions.append(leaders)
-
-    # What is left now fits one task.
-    remainder = edges.select("a", "b", F.col("a").alias("rank_a"), F.col("b").alias("rank_b")).coalesce(1)
-    labels = _leaders_within_tasks(remainder).withColumnRenamed("leader", "label")
-    if not contractions:
-        return materialize(labels, "components")
-
-    for leaders in reversed(contractions):
-        followed = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
-        labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("label")), "labels")
-    named = salted_join(labels, labels.groupBy("label").agg(F.min("node").alias("lowest")), ["label"], "node")
-    return materialize(named.select("node", F.col("lowest").alias("label")), "components")
-
-
-def label_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+EDGES_PER_TASK = 1_000_000
+
+
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, along: Sequence[str] = ()
+) -> DataFrame:
+    """For each `node` on an edge between two BIGINT nodes `a` and `b`, its component's lowest node as `label`.
+
+    If linked edges have close values in the columns `along`, such as a time, the first pass takes ranges of those
+    and leaves only the components that cross the end of a range.
+    """
+    spark = edges.sparkSession
+    with tidy_scope(spark) as keep:
+        edges = materialize(edges.where(F.col("a") != F.col("b")).select(*along, "a", "b"), "edges")
+        tasks = max(math.ceil(edges.count() / edges_per_task), spark.sparkContext.defaultParallelism)
+        order, passes = list(along) or [_random_end(seed=0)], []
+        while tasks:
+            passes.append(materialize(_offers(edges.repartitionByRange(tasks, *order, "a", "b")), "offers"))
+            discard(edges)
+            ties = passes[-1].select(F.col("label").alias("a"), F.explode("declined").alias("b"))
+            edges = materialize(ties.distinct(), "edges")
+            tasks, order = math.ceil(edges.count() / edges_per_task), [_random_end(seed=len(passes))]
+
+        labels = passes.pop().select("node", "label")
+        while passes:
+            followed = salted_join(passes.pop(), labels.toDF("label", "lower"), ["label"], "node", "left")
+            labels = followed.select("node", F.coalesce("lower", "label").alias("label"))
+        return keep(labels, "components")
+
+
+def label_nodes(nodes: DataFrame, edges: DataFrame, along: Sequence[str] = ()) -> DataFrame:
     """Add to each row the `label` of its `node`'s component. A node without edges is its own."""
-    labelled = nodes.join(connected_components(edges), "node", "left")
+    labelled = nodes.join(connected_components(edges, along=along), "node", "left")
     return labelled.withColumn("label", F.coalesce("label", "node"))
 
 
@@ -55,42 +60,13 @@ def label_touching(cells: DataFrame, by: Sequence[str], row: str, col: str) -> D
     cell = [*by, row, col]
     ahead = [offset for offset in ADJOINING if offset > (0, 0)]
     moved = moved_by(cells.select(*cell, F.col("node").alias("a")), ahead, row, col)
-    return label_nodes(cells, moved.join(cells.select(*cell, F.col("node").alias("b")), cell))
-
-
-def _contract(edges: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: the `leader` that replaces each `node`, and the edges that remain between leaders."""
-    # This hash maps 64-bit values one to one, so no two nodes share a rank.
-    ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    local = _leaders_within_tasks(edges.distinct().repartitionByRange(tasks, "a", "b").withColumns(ranks))
-    offers = materialize(local, "offers")
-    best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-    leaders = materialize(offers.groupBy("node").agg(best.alias("leader")), "leaders")
-
-    links = offers.join(leaders.toDF("node", "a"), "node").select("a", "leader").distinct()
-    remaining = (
-        salted_join(links, leaders.toDF("leader", "b"), ["leader"], "a")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    return leaders, materialize(remaining, "edges")
-
-
-def _leaders_within_tasks(ranked_edges: DataFrame) -> DataFrame:
-    return ranked_edges.mapInArrow(_lowest_ranked_partners, "node bigint, leader bigint")
-
-
-def _lowest_ranked_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node of a task's edges the lowest-ranked node that those edges connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    a, b, rank_a, rank_b = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
-    _, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
-    nodes = np.concatenate([a, b])[first]
-    left, right = np.split(ends, 2)
+    return label_nodes(cells, moved.join(cells.select(*cell, F.col("node").alias("b")), cell), along=cell)
+
 
+def lowest_partners(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes on the edges that one task holds, and for each the lowest node that those edges connect it to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(ends, 2)
     leader = np.arange(len(nodes))
     while len(left):
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
@@ -99,4 +75,22 @@ def _lowest_ranked_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         left, right = leader[left], leader[right]
         apart = left != right
         left, right = left[apart], right[apart]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+    return nodes, nodes[leader]
+
+
+def _random_end(seed: int) -> Column:
+    """Orders edges so that a fresh random share of the nodes have all their edges side by side."""
+    return F.least(*[F.xxhash64(end, F.lit(seed)) for end in "ab"])
+
+
+def _offers(edges: DataFrame) -> DataFrame:
+    """Per `node` its lowest offer as `label`, and the others, at most one per task, as `declined`."""
+    offered = edges.select("a", "b").mapInArrow(_join_up, "node bigint, offer bigint")
+    offers = offered.groupBy("node").agg(F.min("offer").alias("label"), F.collect_set("offer").alias("offers"))
+    return offers.select("node", "label", F.array_remove("offers", F.col("label")).alias("declined"))
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        nodes, lowest = lowest_partners(*(ends.to_numpy() for ends in pa.Table.from_batches(batches).columns))
+        yield pa.record_batch({"node": nodes, "offer": lowest})

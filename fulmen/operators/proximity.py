@@ -192,8 +192,8 @@ class _Cells:
         """
         samples = _nearby_cells(self.summaries.select("node", "at"), as_extent("a.at"), self.reach)
         linked = samples.where("a.node < b.node").where(self.reach.links("a.at", "b.at"))
-        obvious = linked.selectExpr("a.node AS a", "b.node AS b")
-        chained = materialize(label_nodes(self.summaries, obvious).drop("node"), "chained-cells")
+        obvious = linked.selectExpr("a.at.t", "a.node AS a", "b.node AS b")
+        chained = materialize(label_nodes(self.summaries, obvious, along=["t"]).drop("node"), "chained-cells")
         doubtful = _nearby_cells(chained, "a.extent", self.reach).where("a.label < b.label")
         joined = connected_components(self._verified_links(doubtful, small_cell)).toDF("label", "joined")
         labels = salted_join(chained.select("cell", "label"), joined, ["label"], "cell", "left")

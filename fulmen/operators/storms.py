@@ -89,7 +89,7 @@ def track_areas(flashes: DataFrame, slot_ns: int, cell_degrees: float) -> DataFr
 
     before = cells.select((F.col("slot") + 1).alias("slot"), *place, F.col("label").alias("a"))
     after = cells.select("slot", *place, F.col("label").alias("b"))
-    links = materialize(before.join(after, ["slot", *place]).select("a", "b").distinct(), "area-links")
+    links = materialize(before.join(after, ["slot", *place]).select("slot", "a", "b").distinct(), "area-links")
 
     areas = cells.groupBy(F.col("label").alias("node")).agg(
         F.min("slot").alias("slot"), F.count("*").alias("n_cells"), F.sum("n_flashes").alias("n_flashes")
@@ -97,7 +97,7 @@ def track_areas(flashes: DataFrame, slot_ns: int, cell_degrees: float) -> DataFr
     for end, name in (("b", "n_parents"), ("a", "n_children")):
         degrees = links.groupBy(F.col(end).alias("node")).agg(F.count("*").alias(name))
         areas = areas.join(degrees, "node", "left").fillna(0, [name])
-    return label_nodes(areas, links).select(
+    return label_nodes(areas, links, along=["slot"]).select(
         F.col("node").alias("area_label"),
         F.col("label").alias("track_label"),
         slot_start("slot", slot_ns).alias("slot_start"),
