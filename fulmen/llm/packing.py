@@ -19,7 +19,7 @@ from fulmen.sources.workspace import discard, materialize
 _SLOT = pa.schema(dict.fromkeys(["length", "first", "last", "first_sequence", "each", "first_offset"], pa.int64()))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 512, small_share: float = 1 / 16) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 4) -> DataFrame:
     """Add `sequence_id` and the gapless `offset` there to rows with a `doc_id`, a `piece` and a `length`.
 
     Pieces of up to `small_share` of the capacity count as small. More `groups` waste less room on rounding and take

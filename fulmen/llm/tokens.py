@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -87,6 +88,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -117,10 +120,10 @@ class _Encoder:
     def _ids_of(self, words: np.ndarray) -> pa.Array:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        return pa.array([self._memo.get(word) or self._learn(word) for word in words], pa.large_binary())
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-        self._memo[word] = ids
-        self._memo_bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
-        return ids
+        found = list(map(self._memo.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in words[new]], add_special_tokens=False)
+        for place, word, encoding in zip(new, words[new], encoded):
+            found[place] = self._memo[word] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            self._memo_bytes += len(word) + len(found[place]) + _MEMO_ENTRY_BYTES
+        return pa.array(found, pa.large_binary())
