@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fulmen.llm.html_text import TokenWeights, extract_main_text
 from fulmen.llm.licenses import scan_licenses
 from fulmen.llm.mixing import Recipe, plan_mix
+from fulmen.llm.near_duplicates import NearDuplicates
 from fulmen.llm.packing import pack_pieces
 from fulmen.llm.quality_classifier import FactorisationMachine
 from fulmen.llm.quality_rules import QualityRules, measure
+from fulmen.llm.substring_dedup import remove_repeats
 from fulmen.llm.tokens import token_pieces, tokenizer_file
 from fulmen.llm.top_k import quantize, search_top_k
 from fulmen.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -74,6 +76,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated 200-byte strings, and report per document what went and a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "row.doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(CAST(array_join(CAST(parts AS ARRAY<STRING>), '') AS BINARY), 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by three quarters, and keep the first of each group."""
+    return NearDuplicates().components(read_corpus_table(spark, data_dir, "documents"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the licences that each document declares."""
     found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
