@@ -18,6 +18,8 @@ from fulmen.llm.license_templates import STANDARD_TEMPLATES
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 # Spellings that the SPDX matching guidelines treat as one word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
+# Words so common that they would rule out few texts as keywords.
+_COMMON = frozenset("a and any as at by for in is it of on or that the this to was with you".split())
 # Passages are the lines, the sentences, the paragraphs (ended by a line of at most comment marks) and the whole text.
 _PASSAGE_ENDS = (r"\n", r"\n|(?<=[.!?])\s", r"\n[ \t\r#*/;%-]*+\n")
 
@@ -79,9 +81,9 @@ def template_bigrams(text: str) -> set[tuple[str, str]]:
 
 
 def _keywords(pairs: set[tuple[str, str]], least_share: float) -> list[str]:
-    """Long words of a template, enough of them that the bigrams without any are too few for a match."""
+    """Telling words of a template, enough of them that the bigrams without any are too few for a match."""
     chosen, others = [], pairs
-    for word in sorted(set(itertools.chain(*pairs)), key=lambda word: (-len(word), word)):
+    for word in sorted(set(itertools.chain(*pairs)), key=lambda word: (word in _COMMON, -len(word), word)):
         if len(others) < least_share * len(pairs):
             break
         chosen.append(word)
