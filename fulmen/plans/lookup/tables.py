@@ -14,7 +14,7 @@ from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.regrid import bucket_means, regrid_nearest
 from fulmen.sources.store import read_like, replace_partitions
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, output_folder, tidied
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +73,7 @@ def lut_regrid_bucket_mean(spark: SparkSession, data_dir: str, degrees: float =
     return bucket_means(pixels, lut.SHIFTS, degrees, by=["month_no"])
 
 
+@tidied
 def lut_grid_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[int] = MONTHS
 ) -> DataFrame:

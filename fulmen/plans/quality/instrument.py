@@ -11,7 +11,7 @@ from fulmen.operators.events import PIXEL, assemble_events
 from fulmen.operators.proximity import Reach, pairs_across
 from fulmen.sources.store import write_table
 from fulmen.sources.tables import read_saved_flashes, read_table
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.workspace import output_folder, tidied
 
 SAME_LIGHT = Reach(km=10, ns=2 * MILLISECOND_NS)
 
@@ -26,6 +26,7 @@ def l1b_filter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.filter_breakdown(read_table(spark, data_dir, "detector_events"))
 
 
+@tidied
 def detector_hot_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table `pixel_mask`: detector pixels that fire far more often than their neighbours."""
     mask = detector.hot_pixels(read_table(spark, data_dir, "detector_events"))

@@ -7,26 +7,31 @@ from fulmen.functions.times import MILLISECOND_NS, MINUTE_NS
 from fulmen.operators import detector, storms
 from fulmen.operators.proximity import Reach, density_clusters
 from fulmen.sources.tables import read_saved_flashes, read_table
+from fulmen.sources.workspace import tidied
 
 SAME_FLASH = Reach(km=16.5, ns=330 * MILLISECOND_NS)
 SAME_STORM = Reach(km=15, ns=10 * MINUTE_NS)
 
 
+@tidied
 def events_to_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form groups from filtered detector events: touching pixels of one camera that lit up in one frame."""
     return detector.form_groups(read_table(spark, data_dir, "detector_events"))
 
 
+@tidied
 def groups_to_flashes(spark: SparkSession, data_dir: str, reach: Reach = SAME_FLASH) -> DataFrame:
     """Cluster groups into flashes anew, across file borders, to compare with the delivered flashes."""
     return storms.recluster_groups(storms.current_groups(read_table(spark, data_dir, "raw_groups")), reach)
 
 
+@tidied
 def largest_flashes(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
     """Each day's widest flashes, measured between their two most distant groups."""
     return storms.widest_flashes(storms.current_groups(read_table(spark, data_dir, "raw_groups")), per_day)
 
 
+@tidied
 def storm_clusters(spark: SparkSession, data_dir: str, reach: Reach = SAME_STORM, min_neighbours: int = 5) -> DataFrame:
     """Group saved flashes into storms by their density in space and time, setting stray flashes apart."""
     flashes = storms.distinct_flashes(read_saved_flashes(spark, data_dir))
@@ -34,6 +39,7 @@ def storm_clusters(spark: SparkSession, data_dir: str, reach: Reach = SAME_STORM
     return clustered.select("flash_id", "kind", F.col("label").alias("storm_label"))
 
 
+@tidied
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow lightning areas from one ten-minute map to the next, through splits and merges."""
     flashes = storms.distinct_flashes(read_saved_flashes(spark, data_dir))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -43,7 +44,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     if out_dir:
         return str(out_dir)
     root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{shared_folder(spark)}/outputs"
-    return f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    return f"{root}/{run_stamp()}-{uuid.uuid4().hex}"
 
 
 def write_intermediate(rows: DataFrame, label: str) -> str:
@@ -78,22 +79,46 @@ def tidy_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataF
 
     Save results inside the block, or pass them to the yielded function, a `materialize` whose tables outlast it.
     """
-    outer, made = _made_in_scope.get([]), []
+    outer = _made_in_scope.get([])
 
     def keep(rows: DataFrame, label: str) -> DataFrame:
         table = materialize(rows, label)
         outer.append(made.pop())
         return table
 
-    token = _made_in_scope.set(made)
-    try:
+    with _recording() as made:
         yield keep
-    finally:
-        _made_in_scope.reset(token)
     for path in made:
         _remove(spark, path)
 
 
+def tidied[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a job remove those of its intermediate tables that its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with _recording() as made:
+            result = job(*arguments, **options)
+        read = {file.split("/")[-2] for file in result.inputFiles()} if made else ()
+        for path in made:
+            if path.rpartition("/")[2] in read:
+                _made_in_scope.get([]).append(path)
+            else:
+                _remove(result.sparkSession, path)
+        return result
+
+    return run
+
+
+@contextmanager
+def _recording() -> Iterator[list[str]]:
+    token = _made_in_scope.set([])
+    try:
+        yield _made_in_scope.get()
+    finally:
+        _made_in_scope.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a step passes over them repeatedly; lost parts are recomputed."""
@@ -106,18 +131,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def new_version(folder: str, name: str) -> str:
     """Where this run puts the output `name`, beside the versions of earlier runs."""
-    return f"{folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+    return f"{folder}/{name}/run={run_stamp()}"
+
+
+def run_stamp() -> str:
+    """A name for the present run that sorts after those of earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Let `latest_version` find a version whose files were not written by Spark's own writer."""
+    write_note(spark, f"{version}/_SUCCESS", "")
 
 
 def latest_version(spark: SparkSession, folder: str, name: str, last_file: str = "_SUCCESS") -> str:
     """The newest version of an output that is complete, which its `last_file` shows."""
-    file_system, pattern = _locate(spark, f"{folder}/{name}/run=*/{last_file}")
-    complete = [found.getPath().toString() for found in file_system.globStatus(pattern)]
+    complete = matching(spark, f"{folder}/{name}/run=*/{last_file}")
     if not complete:
         raise FileNotFoundError(f"{folder} holds no complete version of {name}")
     return max(complete).removesuffix(f"/{last_file}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
