@@ -1,5 +1,6 @@
 """Linear interpolation between monthly tables, each of which stands for the 15th of its month."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from enum import Enum
 
@@ -21,7 +22,11 @@ class YearWrap(Enum):
 
 def months_needed(first: date, last: date) -> list[int]:
     """The months whose tables the dates from `first` to `last` are interpolated from."""
-    days = [first + timedelta(offset) for offset in range(min(max((last - first).days, 0), 366) + 1)]
+    return months_of(first + timedelta(offset) for offset in range(min(max((last - first).days, 0), 366) + 1))
+
+
+def months_of(days: Iterable[date]) -> list[int]:
+    """The months whose tables these dates are interpolated from."""
     steps = {day.month + step for day in days for step in (-(day.day < 15), day.day > 15)}
     return sorted({(month - 1) % 12 + 1 for month in steps})
 

@@ -9,13 +9,13 @@ import json
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.months import MONTHS, YearWrap, blended, calendar_day, month_blend
+from fulmen.functions.months import MONTH_NAMES, MONTHS, YearWrap, blended, calendar_day, month_blend
 from fulmen.functions.times import MILLISECOND_NS
 from fulmen.operators import lut
 from fulmen.operators.columns import with_settled
@@ -26,9 +26,8 @@ from fulmen.sources.workspace import latest_version, materialize, new_version, r
 
 log = logging.getLogger(__name__)
 
-# The most that is broadcast of the pixel table. A cluster with memory to spare can raise it; 1 GB always suffices.
-BROADCAST_SETTING = "spark.fulmen.maxBroadcastBytes"
-MAX_BROADCAST_BYTES = 256 * 2**20
+# A cell uses one pixel, so no more than these are broadcast: 310 MB for a date's two months, 810 MB for all twelve.
+MAX_PIXELS = GRID_SIDE**2
 
 # Cells travel in strips of 16 along a grid row, which bounds the cell table at 129,600 rows (about 20 MB).
 _STRIP_BITS = 4
@@ -39,6 +38,10 @@ _PROFILE_FILE = "profile.json"
 _OVERSHOOT = 1.11
 
 
+class MissingMonthError(FileNotFoundError):
+    """The look-up table lacks a month that a date is interpolated from."""
+
+
 @dataclass(frozen=True)
 class ShiftLookup(ABC):
     """The look-up tables, prepared for joining. Get one from `prepare` or `load`."""
@@ -47,17 +50,16 @@ class ShiftLookup(ABC):
     tables: dict[str, DataFrame]
 
     @staticmethod
-    def prepare(native: DataFrame, months: Sequence[int] = MONTHS) -> "ShiftLookup":
+    def prepare(native: DataFrame, months: Sequence[int] = MONTHS, max_pixels: int = MAX_PIXELS) -> "ShiftLookup":
         """Prepare the tables of `months`, which must include both months of every date to be corrected."""
         usable = native.where(lut.sees_earth() & F.col("month_no").isin(*months))
         profile = lut.Profile.of(usable)
-        if missing := sorted(set(months) - set(profile.months)):
-            log.warning("The look-up table lacks months %s: dates that need them get no shift", missing)
+        _check_months(months, profile, strict=False)
         if not profile.shared_geometry:
             return _MovingPixels(profile, {"native": usable})
 
         strips = _as_strips(regrid_nearest(usable.where(F.col("month_no") == profile.months[0]), profile.n_pixels))
-        if profile.n_pixels > _broadcastable_pixels(native.sparkSession, profile):
+        if profile.n_pixels > max_pixels:
             # Of a table finer than the grid, at most one pixel per cell is ever used.
             strips = materialize(strips, "lookup-strips")
             chosen = F.broadcast(materialize(_as_cells(strips).select("src_id").distinct(), "lookup-chosen"))
@@ -85,6 +87,10 @@ class ShiftLookup(ABC):
         """Work the tables out now, for a run that goes on to use them in several steps."""
         return replace(self, tables={name: materialize(rows, f"lookup-{name}") for name, rows in self.tables.items()})
 
+    def check_months(self, needed: Iterable[int], strict: bool) -> None:
+        """Warn if one of the months is absent or was not prepared; if `strict`, fail instead."""
+        _check_months(needed, self.profile, strict)
+
     @property
     def time_margin_ns(self) -> int:
         """No time is shifted further than this, on any date."""
@@ -141,7 +147,8 @@ class _FixedPixels(ShiftLookup):
         )
         rows = with_settled(joined, {"src_id": F.expr(f"get(src_ids, ix & {_STRIP - 1})")})
         values = {name: blended(f"get({name}, place_a)", f"get({name}, place_b)") for name in _MONTHLY}
-        return self._join_pixels(rows).withColumns(values).withColumns(lut.shifts())
+        with_pixel = rows.join(F.broadcast(self.tables["pixels"]), "src_id", "left")
+        return with_pixel.withColumns(values).withColumns(lut.shifts())
 
     def _calendar(self, year_wrap: YearWrap) -> DataFrame:
         """The blend of all 731 days of a common and a leap year, with its months' places in the pixels' arrays."""
@@ -153,16 +160,6 @@ class _FixedPixels(ShiftLookup):
         places = [f"int(array_position(array({months}), month_{side}) - 1) AS place_{side}" for side in "ab"]
         return blends.selectExpr("calendar_day", "elapsed", "span", *places)
 
-    def _join_pixels(self, rows: DataFrame) -> DataFrame:
-        """Broadcast all pixels; if they are too many, those that the rows use; and else join by shuffle."""
-        pixels, limit = self.tables["pixels"], _broadcastable_pixels(rows.sparkSession, self.profile)
-        if self.profile.n_pixels > limit:
-            used = materialize(rows.groupBy("src_id").agg(F.count("*").alias("n")), "lookup-used")
-            pixels = pixels.join(used, "src_id", "left_semi")
-            if used.count() > limit:
-                return HotKeys.among(used, ["src_id"]).join(rows, pixels, BY_ORIGIN, "left")
-        return rows.join(F.broadcast(pixels), "src_id", "left")
-
 
 class _MovingPixels(ShiftLookup):
     """Pixels move or are missing in some months, so each date that the rows need is regridded on its own."""
@@ -181,9 +178,11 @@ class _MovingPixels(ShiftLookup):
         return HotKeys.among(needed, cell).join(placed, materialize(shifts, "lookup-shifts"), BY_ORIGIN, "left")
 
 
-def _broadcastable_pixels(spark: SparkSession, profile: lut.Profile) -> int:
-    pixel_bytes = 104 + 8 * len(_MONTHLY) * len(profile.months)
-    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))) // pixel_bytes
+def _check_months(needed: Iterable[int], profile: lut.Profile, strict: bool) -> None:
+    if missing := ", ".join(MONTH_NAMES[month - 1] for month in sorted(set(needed) - set(profile.months))):
+        if strict:
+            raise MissingMonthError(f"The look-up table lacks {missing}")
+        log.warning("The look-up table lacks %s: dates that need these get no shift", missing)
 
 
 def _by_pixel(native: DataFrame) -> DataFrame:

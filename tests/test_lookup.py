@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fulmen.operators import impact, lut
-from fulmen.operators.lookup import BROADCAST_SETTING, ShiftLookup
+from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.regrid import regrid_nearest
 from fulmen.plans.lookup.tables import lut_grid_build, lut_regrid_approx
 from tests.brute_force import chords, shift_at
@@ -56,13 +56,12 @@ def test_regrid_equals_brute_force_also_at_poles_borders_and_ties(spark, assumed
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-8)
 
 
-@pytest.mark.parametrize("variant", ["broadcast", "partly broadcast", "shuffled", "wandering pixels", "missing month"])
-def test_shifts_equal_brute_force(spark, set_for_test, variant):
-    set_for_test(BROADCAST_SETTING, {"partly broadcast": "10200", "shuffled": "0"}.get(variant, "1000000"))
+@pytest.mark.parametrize("variant", ["all pixels", "chosen pixels", "wandering pixels", "missing month"])
+def test_shifts_equal_brute_force(spark, variant):
     native = random_lut(2, wander=0.3 if variant == "wandering pixels" else 0)
     native += pixel(98, 40.0, 0.0) + pixel(99, 50.0, 0.0)
     native = [row for row in native if variant != "missing month" or row["month_no"] != 1]
-    lookup = ShiftLookup.prepare(table(spark, "lut_native", native))
+    lookup = ShiftLookup.prepare(table(spark, "lut_native", native), max_pixels=0 if variant == "chosen pixels" else 99)
     assert lookup.profile.shared_geometry == (variant != "wandering pixels")
 
     places = [*np.random.default_rng(3).uniform(-2.5, 2.5, (60, 2)).tolist(), (NAN, 0.0), (0.0, None), (-999.0, 0.0)]
