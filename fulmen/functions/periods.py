@@ -38,6 +38,10 @@ class Unit:
         clock_digits = f"{second} div 3600 * 10000 + {second} div 60 % 60 * 100 + {second} % 60"
         return F.expr(f"left(string(({date_digits}) * 1000000 + {clock_digits}), {self.digits})")
 
+    def stamp(self, number: int) -> str:
+        """The stamp of the unit that so many units since 1970 precede."""
+        return _moment(number * self.length_ns).strftime(_STAMP_FORMAT)[: self.digits]
+
 
 DAY = Unit("day", 8, DAY_NS)
 HOUR = Unit("hour", 10, HOUR_NS)
@@ -82,18 +86,14 @@ class Period:
             raise ValueError(f"Only a whole day, hour or minute can be saved, not {self.text!r}")
         return self.unit
 
-    def labels(self, unit: Unit) -> list[str]:
-        """The stamps of the units that make up the period."""
-        starts = range(self.start_ns, self.end_ns, unit.length_ns)
-        return [_moment(start).strftime(_STAMP_FORMAT)[: unit.digits] for start in starts]
+    def reach(self, margin_ns: int = 0) -> tuple[int, int]:
+        """The first and the last nanosecond of the period, widened by `margin_ns` at both ends."""
+        ends = self.start_ns - margin_ns, self.end_ns + margin_ns - 1
+        return tuple(max(-_MAX_NS, min(end, _MAX_NS)) for end in ends)
 
     def holds(self, time_ns: str, margin_ns: int = 0) -> Column:
-        """Whether the time lies in the period, widened by `margin_ns` at both ends."""
-        first, last = (
-            max(-_MAX_NS, min(bound, _MAX_NS))
-            for bound in (self.start_ns - margin_ns, self.end_ns + margin_ns - 1)
-        )
-        return F.col(time_ns).between(first, last)
+        """Whether the time lies within `reach`."""
+        return F.col(time_ns).between(*self.reach(margin_ns))
 
 
 def _stamp_ns(stamp: str) -> int:
@@ -108,7 +108,7 @@ def _moment(time_ns: int) -> datetime:
     return _EPOCH + timedelta(seconds=time_ns // SECOND_NS)
 
 
-def _stamp_time(stamp: Column) -> Column:
+def stamp_time(stamp: Column) -> Column:
     """The time that a well-formed stamp names; null for an empty text or a date that does not exist."""
     padded = F.rpad(stamp, SECOND.digits, "0")
     iso = F.regexp_replace(padded, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
@@ -118,8 +118,8 @@ def _stamp_time(stamp: Column) -> Column:
 def period_fields(text: str) -> dict[str, Column]:
     """`kind` (a unit's name, 'range' or 'invalid'), `period_start` and `period_end` of period texts."""
     first, last = (F.regexp_extract(text, rf"\A{_PERIOD}\z", group) for group in (1, 2))
-    start = _stamp_time(first)
-    kind, end = F.when(last != "", "range"), F.when(last != "", _stamp_time(last))
+    start = stamp_time(first)
+    kind, end = F.when(last != "", "range"), F.when(last != "", stamp_time(last))
     for unit in UNITS:
         is_unit = F.length(text) == unit.digits
         kind = kind.when(is_unit, unit.name)

@@ -3,13 +3,18 @@
 Observations have `time_ns`, `latitude` and `longitude`; their other columns pass through.
 """
 
+import math
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import Box
+from fulmen.functions.months import months_of
 from fulmen.functions.numbers import floor_div, nan_to_null
-from fulmen.functions.periods import Period, Unit
-from fulmen.functions.times import DAY_NS, MILLISECOND_NS
+from fulmen.functions.periods import DAY, Period, Unit
+from fulmen.functions.times import DAY_NS, MILLISECOND_NS, utc_date
 from fulmen.operators.columns import with_settled
 from fulmen.operators.lookup import ShiftLookup
 
@@ -22,6 +27,42 @@ DETAIL_METADATA = {
     "new_lon": {"units": "deg E", "description": "longitude corrected for parallax"},
     "new_time_ns": {"units": "ns since 1970-01-01 UTC", "description": "time at which the light left the cloud"},
 }
+# A save gives no task fewer rows than this, unless there are no more.
+LEAST_ROWS_PER_TASK = 1_000
+
+
+@dataclass(frozen=True)
+class RawTimes:
+    """What one pass over the uncorrected times tells: their dates, the units with a row, and even cuts between them."""
+
+    dates: list[date]
+    units: list[int]
+    quantiles: list[int]
+
+    @classmethod
+    def of(cls, observations: DataFrame, period: Period | None = None, unit: Unit = DAY) -> "RawTimes":
+        """Units are numbered from 1970, and listed only within a `period`."""
+        tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = F.expr(f"array({', '.join(f'{task + 1} / {tasks}' for task in range(tasks))})")
+        listed = F.when(period.holds("time_ns") if period else F.lit(False), floor_div("time_ns", unit.length_ns))
+        n_rows, dates, units, quantiles = observations.agg(
+            F.count("time_ns"),
+            F.collect_set(utc_date("time_ns")),
+            F.collect_set(listed),
+            F.percentile_approx("time_ns", shares, 10 * tasks),
+        ).first()
+        step = math.ceil(tasks * LEAST_ROWS_PER_TASK / max(n_rows, 1))
+        return cls(sorted(dates), sorted(units), sorted(set((quantiles or [])[step - 1 : -1 : step])))
+
+    @property
+    def months(self) -> list[int]:
+        """The look-up months of the rows' dates, and of the days before, into which they may be corrected."""
+        return months_of(day - timedelta(back) for day in self.dates for back in (0, 1))
+
+    def corrected_bounds(self, lookup: ShiftLookup) -> list[int]:
+        """Cuts that spread the corrected rows about evenly, as travel times differ by a few milliseconds only."""
+        travel_ns = min(int(lookup.profile.max_dtime_ms * MILLISECOND_NS), lookup.time_margin_ns)
+        return [max(quantile - travel_ns, 1 - 2**63) for quantile in self.quantiles]
 
 
 def shifted() -> dict[str, Column]:

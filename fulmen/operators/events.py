@@ -2,15 +2,22 @@
 
 import itertools
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fulmen.functions.numbers import floor_div
 from fulmen.functions.sql import struct_of
-from fulmen.sources.schemas import FRAME_VARIABLES, SECTORS, sector_list
+from fulmen.functions.times import HOUR_NS, utc_date
+from fulmen.sources.schemas import EVENT_VARIABLES, FRAME_VARIABLES, SECTORS, sector_list
 
 PIXEL = ("central_pixel_detector_row", "central_pixel_detector_column")
+EVENTS_PER_CHUNK = 1_000
+SPAN = ("first_time_ns", "last_time_ns")
+SPAN_DATES = ("first_date", "last_date")
 _TIME_PARTS = ("epoch_time", "time_offset")
+_LIST_EXTREMES = ("array_min", "array_max")
 
 
 def _check_sectors(sectors: Sequence[str]) -> None:
@@ -60,6 +67,66 @@ def assemble_events(
     )
 
 
+def event_times() -> Column:
+    """The known times of a chunk's events, of all cameras."""
+    per_camera = [
+        f"IF(array_size({epoch}) = array_size({offset}), zip_with({epoch}, {offset}, (a, b) -> try_add(a, b)), array())"
+        for epoch, offset in map(_time_lists, SECTORS)
+    ]
+    return F.expr(f"array_compact(concat({', '.join(per_camera)}))")
+
+
+def event_count() -> Column:
+    """The number of a chunk's events, with a time or not."""
+    return sum(F.coalesce(F.array_size(offset), F.lit(0)) for _, offset in map(_time_lists, SECTORS))
+
+
+def filed_by_span(chunks: DataFrame) -> DataFrame:
+    """Chunks with the `SPAN` of their events' times, ready to be written in partitions of `SPAN_DATES`.
+
+    A chunk without a time is filed under dates that no period overlaps.
+    """
+    spanned = chunks.withColumn("_times", event_times())
+    spanned = spanned.withColumns(dict(zip(SPAN, (F.array_min("_times"), F.array_max("_times"))))).drop("_times")
+    dates = [F.coalesce(utc_date(end), F.lit(never)) for end, never in zip(SPAN, (date(9999, 1, 1), date(1970, 1, 1)))]
+    dated = spanned.withColumns(dict(zip(SPAN_DATES, dates))).withColumn("_hour", floor_div(SPAN[0], HOUR_NS))
+    return dated.hint("rebalance", "_hour").drop("_hour").sortWithinPartitions(*SPAN_DATES, SPAN[0])
+
+
+def chunks_in_reach(chunks: DataFrame, reach: tuple[int, int] | None, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """The chunks that can hold an event from the first to the last nanosecond of `reach`; without one, all.
+
+    Stored spans let Spark skip whole partitions and row groups. Other tables are judged by their lists' extremes.
+    """
+    _check_sectors(sectors)
+    if reach is not None:
+        first, last = (f"{end}L" for end in reach)
+        if {*SPAN, *SPAN_DATES} <= set(chunks.columns):
+            dated = chunks.where((F.col("first_date") <= utc_date(last)) & (F.col("last_date") >= utc_date(first)))
+            chunks = dated.where(f"first_time_ns <= {last} AND last_time_ns >= {first}")
+        else:
+            earliest, latest = (f"CAST({edge}({{0}}) AS DECIMAL(20)) + {edge}({{1}})" for edge in _LIST_EXTREMES)
+            overlaps = f"{earliest} <= {last} AND {latest} >= {first}"
+            chunks = chunks.where(" OR ".join(overlaps.format(*_time_lists(sector)) for sector in sectors))
+    return chunks.drop(*SPAN, *SPAN_DATES)
+
+
+def as_chunks(events: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The inverse of `assemble_events`, for events that have a `position` within the file that `keys` name."""
+    variables = [name for name in EVENT_VARIABLES if name in events.columns]
+    chunk_no = floor_div(position, EVENTS_PER_CHUNK).cast("int").alias("chunk_no")
+    cameras = [
+        F.sort_array(F.collect_list(F.when(F.col("sector") == sector, F.struct(position, *variables)))).alias(sector)
+        for sector in SECTORS
+    ]
+    lists = [f"{sector}.{name} AS {sector_list(name, sector)}" for sector in SECTORS for name in variables]
+    return events.groupBy(*keys, chunk_no).agg(*cameras).selectExpr(*keys, "chunk_no", *lists)
+
+
+def _time_lists(sector: str) -> list[str]:
+    return [sector_list(name, sector) for name in _TIME_PARTS]
+
+
 def length_mismatches(chunks: DataFrame) -> DataFrame:
     """Per file and sector, the variables whose lists are not as long as the sector's list of events."""
     lists = [(variable, sector) for sector in SECTORS for variable in _variables(chunks, sector)]

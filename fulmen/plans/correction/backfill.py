@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from fulmen.functions.numbers import is_known
 from fulmen.functions.periods import DAY, Period
 from fulmen.functions.times import time_summary, utc_date
-from fulmen.operators.correction import correct_by_unit
+from fulmen.operators.correction import RawTimes, correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import Selection, load_raw, shift_lookup
 from fulmen.sources.registry import FLASHES, GROUPS
 from fulmen.sources.store import DataSetStore, append_rows, read_or_empty
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.workspace import output_folder, tidied
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +100,9 @@ class Backfill:
     def _save(self, step: Sequence[ProductDay]) -> None:
         product, dates = step[0].product, [day.obs_date for day in step]
         span = Period.parse(f"{dates[0]:%Y%m%d}..{dates[-1] + timedelta(1):%Y%m%d}")
-        corrected = correct_by_unit(self._raw[product], self._stored_lookup, DAY, span)
-        self._stores[product].save(corrected.where(utc_date("time_ns").isin(dates)), utc_date("time_ns"))
+        raw = load_raw(self._spark, self._data_dir, Selection(product), span.reach(self._lookup.time_margin_ns))
+        corrected = correct_by_unit(raw, self._stored_lookup, DAY, span).where(utc_date("time_ns").isin(dates))
+        self._stores[product].save(corrected, utc_date("time_ns"), RawTimes.of(raw).corrected_bounds(self._lookup))
 
     def _list_as_finished(self, days: Sequence[ProductDay]) -> None:
         if days:
@@ -109,6 +110,7 @@ class Backfill:
             append_rows(entries.coalesce(1), self._ledger)
 
 
+@tidied
 def backfill_with_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill flashes and groups with a stop halfway, rehearsing the recovery, and summarise the saved days."""
     backfill = Backfill(spark, data_dir, output_folder(spark, out_dir))

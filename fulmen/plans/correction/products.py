@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import Box, PixelBox
-from fulmen.functions.months import MONTHS, months_needed
+from fulmen.functions.months import MONTHS, months_needed, months_of
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR, MINUTE, SAVED_SUFFIX, Period, Unit, saved_name
 from fulmen.functions.times import utc_date
 from fulmen.operators import detector
-from fulmen.operators.correction import correct_by_unit, correct_range
-from fulmen.operators.events import PIXEL, assemble_events, select_sectors
+from fulmen.operators.correction import RawTimes, correct_by_unit, correct_range
+from fulmen.operators.events import PIXEL, assemble_events, chunks_in_reach, select_sectors
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.ordering import in_order
 from fulmen.sources.registry import (
@@ -27,9 +27,9 @@ from fulmen.sources.registry import (
     name_pattern,
 )
 from fulmen.sources.schemas import FILTER_COLUMNS, SECTORS
-from fulmen.sources.store import DataSetStore
+from fulmen.sources.store import DataSetStore, Saved
 from fulmen.sources.tables import read_checked, read_observations, read_table
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.workspace import output_folder, tidy_scope
 
 _PLACE = ["time_ns", "latitude", "longitude"]
 
@@ -44,6 +44,7 @@ class Selection:
 
     `box` (north, south, west, east) applies to corrected positions. `sectors` and `pixel_box` (first row, last
     row, first column, last column) apply to events, and the two `keep` options to detector events.
+    A date whose look-up month is absent gets no shift and a warning; if `strict`, it is an error.
     """
 
     product: str
@@ -53,6 +54,7 @@ class Selection:
     pixel_box: Sequence[int] | None = None
     keep_filter_values: bool = False
     keep_windows: bool = False
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if self.product not in NAME_PATTERNS:
@@ -77,13 +79,24 @@ def shift_lookup(spark: SparkSession, data_dir: str, period: Period | None = Non
     return ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"), months)
 
 
-def load_raw(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """One uncorrected row per observation, with the filters applied that do not depend on the correction."""
+def load_raw(
+    spark: SparkSession, data_dir: str, selection: Selection, reach: tuple[int, int] | None = None
+) -> DataFrame:
+    """One uncorrected row per observation, with the filters applied that do not depend on the correction.
+
+    With a `reach`, only the rows from its first to its last nanosecond are read.
+    """
+    rows = _load_product(spark, data_dir, selection, reach)
+    return rows if reach is None else rows.where(F.col("time_ns").between(*reach))
+
+
+def _load_product(spark: SparkSession, data_dir: str, selection: Selection, reach: tuple[int, int] | None) -> DataFrame:
     if selection.product in OBSERVATION_TABLES:
         return read_observations(spark, data_dir, OBSERVATION_TABLES[selection.product])
     if selection.product == EVENTS:
         sectors = SECTORS if selection.sectors is None else selection.sectors
-        events = assemble_events(read_checked(spark, data_dir, "raw_event_chunks"), sectors)
+        chunks = read_checked(spark, data_dir, "raw_event_chunks", lambda part: chunks_in_reach(part, reach, sectors))
+        events = assemble_events(chunks, sectors)
     else:
         events = detector.as_observations(
             select_sectors(read_checked(spark, data_dir, "detector_events"), selection.sectors),
@@ -107,19 +120,83 @@ def load_corrected(
     is corrected as a whole for its first date.
     """
     period = selection.span
-    raw = load_raw(spark, data_dir, selection)
+    if period is None:
+        raw = load_raw(spark, data_dir, selection)
+        lookup = lookup or shift_lookup(spark, data_dir)
+        if selection.strict:
+            lookup.check_months(months_of(RawTimes.of(raw).dates), strict=True)
+        return correct_by_unit(raw, lookup, unit or DAY, box=selection.area)
+
     lookup = lookup or shift_lookup(spark, data_dir, period)
-    if period and unit is None:
+    last_date = period.last_date if unit else period.start_date
+    lookup.check_months(months_needed(period.start_date, last_date), selection.strict)
+    raw = load_raw(spark, data_dir, selection, period.reach(lookup.time_margin_ns))
+    if unit is None:
         return correct_range(raw, lookup, period, selection.area)
-    return correct_by_unit(raw, lookup, unit or DAY, period, selection.area)
+    return correct_by_unit(raw, lookup, unit, period, selection.area)
+
+
+@dataclass(frozen=True)
+class CheckedSave:
+    """A save that has passed all its checks and has written nothing yet.
+
+    `delivered` names the requested data sets that have raw observations, whether or not the filters keep any.
+    """
+
+    store: DataSetStore
+    corrected: DataFrame
+    name: Column
+    time_bounds: list[int]
+    delivered: set[str]
+
+    @classmethod
+    def of(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        selection: Selection,
+        unit: Unit,
+        folder: str,
+        lookup: ShiftLookup | None,
+    ) -> "CheckedSave":
+        period = selection.span
+        if period is None:
+            raw = load_raw(spark, data_dir, selection)
+            times = RawTimes.of(raw)
+            lookup = lookup or ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"), times.months or MONTHS)
+            lookup.check_months(months_of(times.dates), selection.strict)
+            corrected = correct_by_unit(raw, lookup, unit, box=selection.area)
+        else:
+            unit = min(unit, period.savable_unit(), key=lambda choice: choice.length_ns)
+            lookup = lookup or shift_lookup(spark, data_dir, period)
+            corrected = load_corrected(spark, data_dir, selection, unit, lookup)
+            times = _required_input(spark, data_dir, selection, unit, lookup)
+        pattern = name_pattern(spark, data_dir, selection.product)
+        return cls(
+            DataSetStore(spark, f"{folder}/{selection.product}", "saved_name"),
+            corrected,
+            saved_name(F.lit(pattern), unit.label("time_ns")),
+            times.corrected_bounds(lookup),
+            {pattern + unit.stamp(number) + SAVED_SUFFIX for number in times.units},
+        )
+
+    def write(self) -> Saved:
+        saved = self.store.save(self.corrected, self.name, self.time_bounds)
+        self.store.save_empty(self.delivered - set(saved.names), saved.schema)
+        return saved
 
 
-def _require_input(spark: SparkSession, data_dir: str, selection: Selection, lookup: ShiftLookup) -> None:
-    """Fail unless something was delivered for the period, whether or not the filters keep it."""
+def _required_input(
+    spark: SparkSession, data_dir: str, selection: Selection, unit: Unit, lookup: ShiftLookup
+) -> RawTimes:
+    """The times delivered around the period, unfiltered. Fails unless one lies in it or is corrected into it."""
+    period = selection.span
     product = ALL_DETECTOR_EVENTS if selection.product == FILTERED_DETECTOR_EVENTS else selection.product
-    delivered = load_raw(spark, data_dir, Selection(product))
-    if delivered.where(selection.span.holds("time_ns", lookup.time_margin_ns)).isEmpty():
+    nearby = load_raw(spark, data_dir, Selection(product), period.reach(lookup.time_margin_ns))
+    times = RawTimes.of(nearby, period, unit)
+    if not times.units and correct_by_unit(nearby, lookup, unit, period).isEmpty():
         raise NoInputError(f"{data_dir} holds no {selection.product} observations for {selection.period}")
+    return times
 
 
 def save_corrected(
@@ -132,22 +209,12 @@ def save_corrected(
 ) -> DataFrame:
     """Save one corrected data set per `unit` in `<out_dir>/<product>`, and read those data sets back.
 
-    A selected period shorter than `unit` is saved under its own name. Its data sets are replaced even where
-    nothing is left of them.
+    A selected period shorter than `unit` is saved under its own name. Of its data sets, those with raw observations
+    are replaced even if the filters leave nothing. One that gets no row and has no input stays as it is.
     """
-    period = selection.span
-    if period:
-        unit = min(unit, period.savable_unit(), key=lambda choice: choice.length_ns)
-        lookup = lookup or shift_lookup(spark, data_dir, period)
-        _require_input(spark, data_dir, selection, lookup)
-    corrected = load_corrected(spark, data_dir, selection, unit, lookup)
-    pattern = name_pattern(spark, data_dir, selection.product)
-    store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/{selection.product}", "saved_name")
-    saved = store.save(corrected, saved_name(F.lit(pattern), unit.label("time_ns")))
-    if period:
-        requested = {pattern + label + SAVED_SUFFIX for label in period.labels(unit)}
-        store.save_empty(requested - set(saved.names), saved.schema)
-    return store.read_back(saved)
+    with tidy_scope(spark):
+        save = CheckedSave.of(spark, data_dir, selection, unit, output_folder(spark, out_dir), lookup)
+        return save.store.read_back(save.write())
 
 
 def _result(rows: DataFrame, *columns: str) -> DataFrame:
@@ -264,7 +331,7 @@ def correct_l0_events(
 ) -> DataFrame:
     """Correct all detector events, noise included, and save them by day. Windows are returned but not saved."""
     selection = Selection(ALL_DETECTOR_EVENTS, period, keep_filter_values=keep_filter_values, keep_windows=keep_windows)
-    lookup = lookup or shift_lookup(spark, data_dir).materialized()
+    lookup = lookup or shift_lookup(spark, data_dir, selection.span).materialized()
     save_corrected(spark, data_dir, selection, DAY, out_dir, lookup)
     filter_values = FILTER_COLUMNS.values() if keep_filter_values else ()
     rows = load_corrected(spark, data_dir, selection, DAY, lookup)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR, Unit, saved_name
-from fulmen.operators.correction import correct_by_unit
+from fulmen.operators.correction import RawTimes, correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import shift_lookup
 from fulmen.sources import archives
@@ -20,7 +20,7 @@ from fulmen.sources.bodies import (
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import DataSetStore, write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, output_folder, tidied
 
 _SOURCE = ["saved_name", "member_name", "line_no"]
 _OBSERVATION = ["time_ns", "latitude", "longitude", "radiance"]
@@ -40,10 +40,11 @@ def _readable_lines(bodies: DataFrame, folder: str, kind: BodyKind = FLASH_AND_G
 
 def _save_corrected(lines: DataFrame, data_dir: str, unit: Unit, path: str, lookup: ShiftLookup | None) -> DataFrame:
     spark = lines.sparkSession
-    corrected = correct_by_unit(lines, lookup or shift_lookup(spark, data_dir), unit)
+    lookup = lookup or shift_lookup(spark, data_dir)
     name = saved_name(Registry.load(spark, data_dir).name_pattern_of("product"), unit.label("time_ns"))
     store = DataSetStore(spark, path, "saved_name")
-    return nans_as_nulls(store.read_back(store.save(corrected.withColumn("saved_name", name))))
+    saved = store.save(correct_by_unit(lines, lookup, unit), name, RawTimes.of(lines).corrected_bounds(lookup))
+    return nans_as_nulls(store.read_back(saved))
 
 
 def archive_unpack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,12 +65,14 @@ def archive_unpack(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+@tidied
 def archive_body_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the archives' flash and group files, whatever their column layout, into one typed table."""
     folder = output_folder(spark, out_dir)
     return _readable_lines(archives.bodies(_unpack_all(spark, data_dir, folder)), folder)
 
 
+@tidied
 def archive_to_corrected(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
 ) -> DataFrame:
@@ -80,6 +83,7 @@ def archive_to_corrected(
     return saved.select(*_SOURCE, *_OBSERVATION)
 
 
+@tidied
 def archive_events_to_corrected(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Outputs as compressed Parquet: versioned tables, and stores of time-ordered data sets."""
 
+import itertools
 import logging
+import posixpath
 import re
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,12 +83,29 @@ def load_data_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
 
 
+def load_named_data_sets(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
+    """Given columns of data sets from any stores. The last column is the stores' key, which holds their names."""
+    stores = itertools.groupby(sorted(paths), key=posixpath.dirname)
+    parts = [_read_folders(spark, list(own), schema, basePath=store) for store, own in stores]
+    return reduce(DataFrame.union, parts, no_rows(spark, schema))
+
+
 def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Range-partition rows. Ties are cut by the partition they come from, so copies never fill one task."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*order, "_origin").drop("_origin")
 
 
+def spread_at(rows: DataFrame, value: str, bounds: Sequence[int]) -> DataFrame:
+    """Range-partition rows at given, rising bounds. Unlike `spread_by_range`, this evaluates the rows only once."""
+    listed = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
+    placed = rows.withColumn("_range", F.lit(0))
+    for step in reversed([2**power for power in range(len(bounds).bit_length())]):
+        beyond = F.get(listed, F.col("_range") + step - 1) < F.col(value)
+        placed = placed.withColumn("_range", F.col("_range") + F.when(beyond, step).otherwise(0))
+    return placed.repartitionById(len(bounds) + 1, "_range").drop("_range")
+
+
 @dataclass(frozen=True)
 class Saved:
     """What one call of `DataSetStore.save` wrote."""
@@ -104,18 +124,25 @@ class DataSetStore:
     spark: SparkSession
     path: str
     key: str
+    keeps_lists: bool = False
 
-    def save(self, observations: DataFrame, name_of_time: Column | None = None) -> Saved:
+    def save(
+        self, observations: DataFrame, name_of_time: Column | None = None, time_bounds: Sequence[int] | None = None
+    ) -> Saved:
         """Save observations under their `key` column, or under a name derived from `time_ns`.
 
         Rows are spread by time range, so a busy period is written by many tasks and its files, taken in
-        name order, are in time order. Only columns with one value per observation are stored.
+        name order, are in time order. Without `time_bounds` the ranges are found by a first pass over the rows.
+        Unless the store `keeps_lists`, only columns with one value per observation are stored.
         """
-        flat = [field.name for field in observations.schema if not isinstance(field.dataType, ArrayType)]
-        if name_of_time is None:
-            spread = spread_by_range(observations.select(flat), self.key, "time_ns")
+        lists = [field.name for field in observations.schema if isinstance(field.dataType, ArrayType)]
+        stored = observations if self.keeps_lists else observations.drop(*lists)
+        if time_bounds is not None:
+            spread = spread_at(stored, "time_ns", time_bounds)
         else:
-            spread = spread_by_range(observations.select(flat), "time_ns").withColumn(self.key, name_of_time)
+            spread = spread_by_range(stored, *[self.key] * (name_of_time is None), "time_ns")
+        if name_of_time is not None:
+            spread = spread.withColumn(self.key, name_of_time)
 
         report = Observation()
         observed = spread.observe(report, F.sort_array(F.collect_set(self.key)).alias("names"), *time_summary())
@@ -139,13 +166,13 @@ class DataSetStore:
 
     def read_back(self, saved: Saved) -> DataFrame:
         """The data sets that one call of `save` wrote, without listing the rest of the store."""
-        return _read_folders(self.spark, list(map(self._path_of, saved.names)), saved.schema, basePath=self.path)
+        return _read_folders(self.spark, list(map(self.path_of, saved.names)), saved.schema, basePath=self.path)
 
     def save_empty(self, names: Iterable, schema: StructType) -> None:
         """Replace those of the named data sets that exist by empty ones."""
-        for path in map(self._path_of, names):
+        for path in map(self.path_of, names):
             if exists(self.spark, path):
                 _writer(no_rows(self.spark, schema).drop(self.key), "overwrite", ()).parquet(path)
 
-    def _path_of(self, name: object) -> str:
+    def path_of(self, name: object) -> str:
         return f"{self.path}/{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))

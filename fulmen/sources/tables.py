@@ -1,12 +1,13 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, inside a data folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.sources.schemas import TABLES, ddl
-from fulmen.sources.workspace import existing
+from fulmen.sources.workspace import existing, exists
 
 # Words by which the time and position columns of an observation file are found, and their names here.
 ROLES = {"time": "time_ns", "latitude": "latitude", "longitude": "longitude"}
@@ -17,34 +18,60 @@ class LayoutError(ValueError):
     """A table lacks a required column or holds it with another type."""
 
 
+class Overlay(str):
+    """A data folder, accepted by every job, in which tables at other paths replace or add to those of `base`."""
+
+    def __new__(cls, base: str, replaced: Mapping[str, str] | None = None, added: Mapping[str, str] | None = None):
+        folder = super().__new__(cls, base)
+        folder.base, folder.replaced, folder.added = base, replaced or {}, added or {}
+        return folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(existing(spark, table_path(data_dir, name)))
+def _parts(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The one or more paths that make up a table."""
+    added = []
+    while isinstance(data_dir, Overlay) and name not in data_dir.replaced:
+        added += [data_dir.added[name]] if name in data_dir.added else []
+        data_dir = data_dir.base
+    own = data_dir.replaced[name] if isinstance(data_dir, Overlay) else table_path(data_dir, name)
+    return added if added and not exists(spark, own) else [existing(spark, own), *added]
 
 
-def stored_layout(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """The columns and types that the table's files really have."""
-    return dict(spark.read.parquet(existing(spark, table_path(data_dir, name))).dtypes)
+def union_of(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several tables, with the union of their columns."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    reader = spark.read.schema(ddl(TABLES[name]))
+    return union_of(reader.parquet(path).select(*TABLES[name]) for path in _parts(spark, data_dir, name))
+
+
+def read_checked(
+    spark: SparkSession, data_dir: str, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda part: part
+) -> DataFrame:
     """Read a table, failing unless it has every declared column. Further columns pass through.
 
-    A declared schema alone would fill an absent column with nulls.
+    A declared schema alone would fill an absent column with nulls. `narrow` is applied to each part of an overlay.
     """
-    stored = stored_layout(spark, data_dir, name)
-    problems = [
-        f"{column} is {stored.get(column, 'absent')}, expected {declared}"
-        for column, declared in TABLES[name].items()
-        if stored.get(column) not in (declared, declared.removesuffix("_ntz"))
-    ]
-    if problems:
-        raise LayoutError(f"{name}: {'; '.join(problems)}")
-    return spark.read.schema(ddl(stored | TABLES[name])).parquet(table_path(data_dir, name))
+
+    def read(path: str) -> DataFrame:
+        stored = dict(spark.read.parquet(path).dtypes)
+        problems = [
+            f"{column} is {stored.get(column, 'absent')}, expected {declared}"
+            for column, declared in TABLES[name].items()
+            if stored.get(column) not in (declared, declared.removesuffix("_ntz"))
+        ]
+        if problems:
+            raise LayoutError(f"{name}: {'; '.join(problems)}")
+        return narrow(spark.read.schema(ddl(stored | TABLES[name])).parquet(path))
+
+    return union_of(map(read, _parts(spark, data_dir, name)))
 
 
 def first_containing(names: Iterable[str], word: str) -> str:
@@ -60,13 +87,17 @@ def read_observations(spark: SparkSession, data_dir: str, name: str) -> DataFram
     Product versions name these differently, so each is the first column whose name contains the word.
     Known columns get their declared type and the others pass through.
     """
-    stored = stored_layout(spark, data_dir, name)
-    renames = {first_containing(stored, word): role for word, role in ROLES.items()}
-    declared = TABLES[name] | {column: _ROLE_TYPES[role] for column, role in renames.items()}
-    layout = {column: declared.get(column, found) for column, found in stored.items()}
-    displaced = {role: f"other_{role}" for role in ROLES.values()}
-    rows = spark.read.schema(ddl(layout)).parquet(table_path(data_dir, name))
-    return rows.toDF(*[(displaced | renames).get(column, column) for column in layout])
+
+    def read(path: str) -> DataFrame:
+        stored = dict(spark.read.parquet(path).dtypes)
+        renames = {first_containing(stored, word): role for word, role in ROLES.items()}
+        declared = TABLES[name] | {column: _ROLE_TYPES[role] for column, role in renames.items()}
+        layout = {column: declared.get(column, found) for column, found in stored.items()}
+        displaced = {role: f"other_{role}" for role in ROLES.values()}
+        rows = spark.read.schema(ddl(layout)).parquet(path)
+        return rows.toDF(*[(displaced | renames).get(column, column) for column in layout])
+
+    return union_of(map(read, _parts(spark, data_dir, name)))
 
 
 def read_saved_flashes(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:

@@ -26,14 +26,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture
@@ -70,3 +76,32 @@ def many_tasks(set_for_test):
     """Plan as for large data: small shuffles keep all their tasks, and only hinted tables are broadcast."""
     set_for_test("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_for_test("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def reports(caplog):
+    """Captures what jobs report."""
+    caplog.set_level("INFO", logger="fulmen")
+    return caplog
+
+
+@pytest.fixture
+def plans_run(spark):
+    """Gives the physical plans, as text, of the queries that have run since the test began or it was last called."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    newest = -1
+
+    def since_last_call() -> list[str]:
+        nonlocal newest
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        plans, runs, seen = [], history.executionsList().reverseIterator(), newest
+        while runs.hasNext() and (run := runs.next()).executionId() > seen:
+            newest = max(newest, run.executionId())
+            plans.append(run.physicalPlanDescription())
+            if seen < 0:
+                break
+        return plans
+
+    spark.range(1).count()
+    since_last_call()
+    return since_last_call

@@ -13,7 +13,7 @@ from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR, Period
 from fulmen.operators import detector
 from fulmen.operators.correction import correct_by_unit, correct_range, correction_detail
-from fulmen.operators.lookup import ShiftLookup
+from fulmen.operators.lookup import MissingMonthError, ShiftLookup
 from fulmen.plans.correction import products
 from fulmen.plans.correction.backfill import Backfill, ProductDay
 from fulmen.plans.correction.products import NoInputError, Selection
@@ -108,6 +108,38 @@ def test_saving_a_day_again_replaces_it_and_no_other(spark, tmp_path, out_dir, s
     assert files_in(f"{out_dir}/l2lfl/saved_name=LI-2-LFL-20240324_corrected") == other_day
 
 
+def test_a_row_of_the_neighbouring_day_is_no_input_and_erases_nothing(spark, tmp_path, out_dir, small_lookup):
+    def save(name: str, *times: int) -> list[tuple]:
+        data_dir = write_tables(tmp_path / name, raw_flashes=list(map(flash, times)))
+        return rows_of(products.correct_flashes_daily(spark, data_dir, out_dir, "20240325", lookup=small_lookup))
+
+    save("full", ns(NOON))
+    stored = files_in(out_dir)
+    with pytest.raises(NoInputError):
+        save("neighbours", ns("2024-03-25", -50), ns("2024-03-26", 125))
+    assert files_in(out_dir) == stored
+    assert len(save("corrected into it", ns("2024-03-26", 50))) == 1
+
+
+def test_a_day_request_leaves_hours_without_input_alone(spark, tmp_path, out_dir, small_lookup):
+    hours = [flash(ns(f"2024-03-25 {hour}:30"), group_id=hour) for hour in (10, 11, 12)]
+    for name, rows in (("all", hours), ("two", [hours[1] | {"latitude": 50.0}, hours[2] | {"group_id": 99}])):
+        data_dir = write_tables(tmp_path / name, raw_groups=rows)
+        products.correct_groups_hourly(spark, data_dir, out_dir, "20240325", box=(5, -5, -5, 5), lookup=small_lookup)
+    assert rows_of(spark.read.parquet(f"{out_dir}/l2lgr"), "group_id") == [(10,), (99,)]
+
+
+def test_an_absent_month_warns_and_in_strict_mode_stops_the_save(spark, tmp_path, out_dir, reports):
+    march = ShiftLookup.prepare(table(spark, "lut_native", SMALL_LUT), months=[3])
+    data_dir = write_tables(tmp_path, raw_flashes=[flash(ns(NOON))])
+    with pytest.raises(MissingMonthError, match="Apr"):
+        products.save_corrected(spark, data_dir, Selection("l2lfl", strict=True), DAY, out_dir, march)
+    assert not Path(out_dir).exists()
+    products.save_corrected(spark, data_dir, Selection("l2lfl"), DAY, out_dir, march)
+    assert "lacks Apr" in reports.text
+    assert f"Saved 1 observations from {ns(NOON)} to {ns(NOON)} ns as 1 data sets" in reports.text
+
+
 def test_a_short_period_is_saved_under_its_own_name(spark, tmp_path, small_lookup):
     data_dir = write_tables(tmp_path, raw_groups=[flash(ns(NOON, 500)), flash(ns(NOON, 70_000))])
     saved = products.correct_groups_hourly(spark, data_dir, period="202403251200", lookup=small_lookup)
