@@ -1,4 +1,7 @@
-"""Comparing the remote catalogue with the files that are already local."""
+"""Comparing the remote catalogue with the files that are already local.
+
+Files are totalled per cycle key before any join, and a key has one listing per issue, so no join needs salt.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,6 @@ from pyspark.sql import functions as F
 from fulmen.functions import names
 from fulmen.functions.names import CYCLE_KEY
 from fulmen.operators.ordering import number_rows
-from fulmen.operators.skew import salted_join
 from fulmen.sources.registry import Registry
 
 
@@ -50,28 +52,36 @@ def held_cycles(files: DataFrame, products: DataFrame) -> DataFrame:
     A file may match through its creation or end stamp although its data are of another day. `n_true` counts
     the files whose data do start on that date, and `newest_true` is the latest creation stamp among them.
     """
+    return _totals_per_cycle(_by_date(files).join(products.select("date_text").distinct(), "date_text", "left_semi"))
+
+
+def all_held_cycles(files: DataFrame) -> DataFrame:
+    """`held_cycles` for every date, for when the products are not known yet."""
+    return _totals_per_cycle(_by_date(files))
+
+
+def _by_date(files: DataFrame) -> DataFrame:
+    return files.withColumn("date_text", F.explode_outer("dates"))
+
+
+def _totals_per_cycle(files: DataFrame) -> DataFrame:
     is_true = F.col("data_date") == F.col("date_text")
-    return (
-        files.withColumn("date_text", F.explode_outer("dates"))
-        .join(products.select("date_text").distinct(), "date_text", "left_semi")
-        .groupBy(CYCLE_KEY)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.sum("size_kb").alias("local_kb"),
-            F.count_if(is_true).alias("n_true"),
-            F.max(F.when(is_true, F.col("created").cast("long"))).alias("newest_true"),
-        )
+    return files.groupBy(CYCLE_KEY).agg(
+        F.count("*").alias("n_files"),
+        F.sum("size_kb").alias("local_kb"),
+        F.count_if(is_true).alias("n_true"),
+        F.max(F.when(is_true, F.col("created").cast("long"))).alias("newest_true"),
     )
 
 
 def missing_products(products: DataFrame, held: DataFrame) -> DataFrame:
     """The well-named products that no local file matches."""
-    return salted_join(well_named(products), held.select(CYCLE_KEY), CYCLE_KEY, "product_name", "left_anti")
+    return well_named(products).join(held, CYCLE_KEY, "left_anti")
 
 
 def present_products(products: DataFrame, held: DataFrame) -> DataFrame:
     """The well-named products that local files match, with the totals over those files."""
-    return salted_join(well_named(products), held, CYCLE_KEY, "product_name")
+    return well_named(products).join(held, CYCLE_KEY)
 
 
 def work_list(products: DataFrame, held: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ class KeyedTable:
     """The table `name` in `folder`. Rows with equal `keys` must have the same `partition`, the last column.
 
     A change reads and writes only the partitions that its rows fall in. Partition values are listed, so they
-    must be few (dates, or a fixed number of buckets) and fit a folder name as they are.
+    must be few (dates, or a fixed number of buckets) and fit a folder name as they are. If the rows of a batch are
+    close in the column `near`, such as a time, an insert reads only the stored rows within their range of it.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     partition: str
+    near: str | None = None
 
     @property
     def path(self) -> str:
@@ -41,12 +43,22 @@ class KeyedTable:
         return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
 
     def insert_missing(self, rows: DataFrame, partitions: list | None = None) -> None:
-        """Append the rows whose key the table does not hold yet. Rows with equal keys must be copies."""
+        """Append the rows whose key the table does not hold yet. Rows with equal keys must be copies.
+
+        The rows are shuffled once, by their key.
+        """
         partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions:
-            stored = self.read(partitions)
-            new = rows.select(stored.columns).distinct().join(stored, list(self.keys), "left_anti")
-            append_rows(new.hint("rebalance", self.partition), self.path, self.partition)
+            stored = self.around(rows, partitions)
+            new = rows.select(stored.columns).repartition(*self.keys).dropDuplicates(self.keys)
+            append_rows(new.join(stored, list(self.keys), "left_anti"), self.path, self.partition)
+
+    def around(self, rows: DataFrame, partitions: list) -> DataFrame:
+        """The stored rows that could be copies of `rows`."""
+        stored = self.read(partitions)
+        if self.near is None or not stored.inputFiles():
+            return stored
+        return stored.where(F.col(self.near).between(*rows.agg(F.min(self.near), F.max(self.near)).first()))
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), partitions: list | None = None) -> None:
         """Keep the newest row of each key; where `newest_by` does not decide, the new row wins.

@@ -9,7 +9,7 @@ from fulmen.operators.correction import correct
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import cached, output_folder
+from fulmen.sources.workspace import cached, output_folder, tidied
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -26,12 +26,12 @@ class CorrectFlashes(StreamJob):
         self._lookup = lookup
         layout = {"time_ns" if name == "flash_time" else name: kind for name, kind in TABLES["raw_flashes"].items()}
         schema = ddl(layout | {"obs_date": "date"})
-        self._store = self.table("corrected_flashes", schema, ["flash_id", "file_id"], "obs_date")
+        self._store = self.table("corrected_flashes", schema, ["flash_id", "file_id"], "obs_date", near="time_ns")
 
     def transform(self, flashes: DataFrame) -> DataFrame:
         return flashes.withColumnRenamed("flash_time", "time_ns").where(F.isnotnull("time_ns"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         corrected = correct(batch, self._lookup, utc_date("time_ns")).where(F.isnotnull("time_ns"))
         with cached(corrected.withColumn("obs_date", utc_date("time_ns"))) as dated:
             self._store.insert_missing(dated)
@@ -41,6 +41,7 @@ class CorrectFlashes(StreamJob):
         return nans_as_nulls(stored.select("flash_id", "file_id", "obs_date", "time_ns", "latitude", "longitude"))
 
 
+@tidied
 def stream_correct_flashes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
 ) -> DataFrame:

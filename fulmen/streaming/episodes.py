@@ -1,5 +1,7 @@
 """Lightning episodes per one-degree cell, for warnings and all-clears."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fulmen.functions.times import MINUTE_NS, utc_date, utc_timestamp
 from fulmen.operators.climatology import CELL
 from fulmen.operators.intervals import with_chain_start
 from fulmen.operators.skew import salted_join
-from fulmen.sources.workspace import cached, output_folder
+from fulmen.sources.workspace import cached, matching, output_folder, write_note
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -56,16 +58,18 @@ class CellEpisodes(StreamJob):
             utc_date("flash_time").alias("obs_date"),
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates, first_slot, last_slot = batch.agg(F.collect_set("obs_date"), F.min("slot"), F.max("slot")).first()
         if not dates:
             return
         self._episodes.recover()
         self._sightings.insert_missing(batch, dates)
         in_reach = (F.col("last_slot") >= first_slot - 1) & (F.col("first_slot") <= last_slot + 1)
-        with cached(_changed_episodes(batch, self._current().where(in_reach))) as changed:
+        with cached(_changed_episodes(batch, self.stored_around(dates).where(in_reach))) as changed:
             days = F.sequence(*[F.col(end).cast("date") for end in _SPAN])
-            spanned = self._sightings.partitions_of(changed.select(F.explode(days).alias("obs_date")))
+            spanned, longest = changed.select(F.posexplode(days)).agg(F.collect_set("col"), F.max("pos")).first()
+            if longest > self._longest_days():
+                write_note(self.spark, f"{self._episodes.path}.longest/{longest}", "")
             counted = _count_flashes(changed, self._sightings.read(spanned)).withColumn("absorbed", F.lit(False))
             absorbed = changed.select(*CELL, F.explode("absorbs").alias("first_time"), F.lit(True).alias("absorbed"))
             updates = counted.unionByName(absorbed, allowMissingColumns=True)
@@ -73,10 +77,17 @@ class CellEpisodes(StreamJob):
             self._episodes.upsert(dated, partitions=spanned)
 
     def result(self) -> DataFrame:
-        return self._current().select(*CELL, *_SPAN, "n_flashes")
+        return self._episodes.read().where("NOT absorbed").select(*CELL, *_SPAN, "n_flashes")
+
+    def stored_around(self, dates: list[date]) -> DataFrame:
+        """The episodes that can touch one of the dates, read from no more partitions than the longest one calls for."""
+        steps = range(-self._longest_days() - 1, 2)
+        return self._episodes.read({day + timedelta(step) for day in dates for step in steps}).where("NOT absorbed")
 
-    def _current(self) -> DataFrame:
-        return self._episodes.read().where(~F.col("absorbed"))
+    def _longest_days(self) -> int:
+        """The most midnights that an episode has crossed. Each record is a note's name, so none can be lost."""
+        notes = matching(self.spark, f"{self._episodes.path}.longest/[0-9]*")
+        return max((int(note.rpartition("/")[2]) for note in notes), default=0)
 
 
 def _changed_episodes(sightings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from fulmen.functions.names import CYCLE_KEY, data_date
 from fulmen.operators import catalog
 from fulmen.sources import archives
 from fulmen.sources.registry import Registry
-from fulmen.sources.store import replace_partitions
+from fulmen.sources.store import replace_partitions, spread_by_range
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import cached, materialize, output_folder
+from fulmen.sources.workspace import cached, materialize, output_folder, tidied
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -30,7 +30,9 @@ class NewProducts(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, registry: Registry, local_files: DataFrame):
         super().__init__(spark, out_dir)
         self._registry = registry
-        self._local_files = materialize(catalog.indexed_files(local_files), "indexed-files")
+        held = catalog.all_held_cycles(catalog.indexed_files(local_files)).select(CYCLE_KEY)
+        # In order of date, so that a batch skips all row groups but those of its own dates.
+        self._held = materialize(spread_by_range(held, "date_text").sortWithinPartitions("date_text"), "held-cycles")
         cycle = "prefix string, date_text string, counter string, product_name string"
         self._issues = self.table(
             "issues", f"{cycle}, published_at timestamp_ntz, data_day date", ["product_name"], "data_day"
@@ -44,9 +46,9 @@ class NewProducts(StreamJob):
         registered = listings.where(self._registry.product_of("collection_code").isNotNull())
         return catalog.with_name_fields(registered.select("product_name", "published_at"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._rejected.insert_missing(catalog.rejected_names(batch))
-        held = catalog.held_cycles(self._local_files, batch)
+        held = self._held.where(F.col("date_text").isin(batch.agg(F.collect_set("date_text")).first()[0]))
         missing = catalog.missing_products(batch.distinct(), held).withColumn("data_day", _day_of("date_text"))
         with cached(missing):
             days = self._issues.partitions_of(missing)
@@ -95,7 +97,7 @@ class ArchiveIngest(StreamJob):
     def transform(self, landed: DataFrame) -> DataFrame:
         return archives.unpack(landed)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._bad.insert_missing(archives.bad_archives(batch).withColumn("landed_on", F.col("landed_at").cast("date")))
         bodies = archives.bodies(batch).withColumn("data_day", _day_of(data_date("member_name")))
         days = self._bodies.partitions_of(bodies)
@@ -111,6 +113,7 @@ class ArchiveIngest(StreamJob):
         return self._contents.read().join(self._bodies.read(), ["archive_id", "member_name", "data_day"])
 
 
+@tidied
 def stream_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Queue each missing product once, however often the catalogue lists or re-issues it."""
     registry, files = Registry.load(spark, data_dir), read_table(spark, data_dir, "local_files")

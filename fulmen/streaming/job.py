@@ -23,7 +23,6 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     arrival_column: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.folder = spark, f"{out_dir}/{self.name}"
@@ -33,8 +32,8 @@ class StreamJob(ABC):
         """The stream whose batches go to `apply`, from one stream per input."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one batch. Ids rise, and a repeated batch keeps its id."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,8 +49,7 @@ class StreamJob(ABC):
         ]
         return (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger or {"processingTime": "1 minute"})
             .foreachBatch(self._apply_cached)
             .start()
@@ -61,9 +59,9 @@ class StreamJob(ABC):
         """Process the files that landed since the last run, then stop."""
         self.start(landing_dir, max_files_per_batch, availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: str, keys: list[str], partition: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, name, schema, keys, partition)
+    def table(self, name: str, schema: str, keys: list[str], partition: str, near: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.folder, name, schema, keys, partition, near)
 
-    def _apply_cached(self, batch: DataFrame, _batch_id: int) -> None:
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with tidy_scope(self.spark), cached(batch):
-            self.apply(batch)
+            self.apply(batch, batch_id)

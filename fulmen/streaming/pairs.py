@@ -1,14 +1,12 @@
 """Attaching groups to their flashes, although the two products arrive separately and in either order."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import floor_div
-from fulmen.functions.times import SECOND_US, to_micros
+from fulmen.functions.times import SECOND_US, from_micros, to_micros
 from fulmen.operators.skew import salted_join
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.workspace import cached, output_folder
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
@@ -20,7 +18,7 @@ class FlashGroupJoin(StreamJob):
     """Keeps `flash_groups`, with one row for each version of a group and each matching version of its flash.
 
     Both products wait in the table `arrivals`, partitioned by the day they were received. A batch meets only
-    the days next to its own, but unlike under a watermark, a partner never expires.
+    what was received within an hour of it, but unlike under a watermark, a partner never expires.
     """
 
     name = "pair_stream"
@@ -35,13 +33,15 @@ class FlashGroupJoin(StreamJob):
             " received_us bigint, received_on date",
             keys=["id", "file_id", "is_flash"],
             partition="received_on",
+            near="received_us",
         )
         self._pairs = self.table(
             "flash_groups",
             "group_id bigint, group_file_id bigint, flash_file_id bigint, flash_id bigint, offset_ns bigint,"
-            " number_of_groups int, received_on date",
+            " number_of_groups int, received_us bigint, received_on date",
             keys=["group_id", "group_file_id", "flash_file_id"],
             partition="received_on",
+            near="received_us",
         )
 
     def transform(self, groups: DataFrame, flashes: DataFrame) -> DataFrame:
@@ -60,19 +60,25 @@ class FlashGroupJoin(StreamJob):
         both = arrivals(flashes, "flash", "number_of_groups"), arrivals(groups, "group")
         return DataFrame.unionByName(*both, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame) -> None:
-        days, first, last = batch.agg(F.collect_set("received_on"), F.min("received_us"), F.max("received_us")).first()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        shifted = [F.collect_set(_day_after(micros)) for micros in (-MAX_WAIT_US, 0, MAX_WAIT_US)]
+        before, days, after, first, last = batch.agg(*shifted, F.min("received_us"), F.max("received_us")).first()
         if not days:
             return
+        nearby_days = sorted({*before, *after})
         self._arrivals.insert_missing(batch, days)
-        nearby_days = sorted({day + timedelta(step) for day in days for step in (-1, 0, 1)})
         in_reach = F.col("received_us").between(first - MAX_WAIT_US, last + MAX_WAIT_US)
         waiting = self._arrivals.read(nearby_days).where(in_reach)
         flashes = waiting.where("is_flash").join(batch.select("flash_id").distinct(), "flash_id", "left_semi")
-        self._pairs.insert_missing(_pair(waiting.where(~F.col("is_flash")), flashes), nearby_days)
+        with cached(_pair(waiting.where(~F.col("is_flash")), flashes)) as pairs:
+            self._pairs.insert_missing(pairs, nearby_days)
 
     def result(self) -> DataFrame:
-        return self._pairs.read().drop("received_on")
+        return self._pairs.read().drop("received_us", "received_on")
+
+
+def _day_after(micros: int) -> Column:
+    return from_micros(f"received_us + {micros}").cast("date")
 
 
 def _pair(groups: DataFrame, flashes: DataFrame) -> DataFrame:
@@ -91,6 +97,7 @@ def _pair(groups: DataFrame, flashes: DataFrame) -> DataFrame:
             "flash_id",
             F.try_subtract("time_ns", "flash.time_ns").alias("offset_ns"),
             "flash.number_of_groups",
+            "received_us",
             "received_on",
         )
     )

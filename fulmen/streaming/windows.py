@@ -1,46 +1,58 @@
 """Counts in time windows, kept up to date however late their rows arrive."""
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fulmen.functions.numbers import sum_of_measures
 from fulmen.functions.times import utc_timestamp
 from fulmen.operators.detector import frame_end_ns, passes_all_filters
 from fulmen.operators.gridding import Grid
-from fulmen.session import tuned
-from fulmen.sources.keyed_table import KeyedTable
-from fulmen.sources.workspace import output_folder
-from fulmen.streaming.job import MAX_FILES_PER_BATCH, StreamJob
+from fulmen.sources.schemas import ddl
+from fulmen.sources.workspace import cached, output_folder
+from fulmen.streaming.job import StreamJob
 from fulmen.streaming.replay import replay
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def _window_start() -> Column:
     return F.col("window.start").alias("window_start")
 
 
 class _WindowCounts(StreamJob):
-    """A streaming aggregation whose changed windows replace their rows in a table partitioned by date.
+    """Adds each batch's own `totals` per `keys` to a table partitioned by date. The stream itself holds no state.
 
-    Its state has one entry per active window and key, whatever the number of rows.
+    A stored row remembers the last batch that was added to it, so a repeated batch adds nothing.
     """
 
-    output_mode = "update"
-    _counts: KeyedTable
+    table_name: str
+    keys: dict[str, str]
+    totals: dict[str, str]
 
-    def start(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH, **trigger) -> StreamingQuery:
-        """Keep the small state in one partition per core, instead of the many that suit large shuffles."""
-        partitions = min(int(self.spark.conf.get(_PARTITIONS_SETTING)), self.spark.sparkContext.defaultParallelism)
-        with tuned(self.spark, _PARTITIONS_SETTING, partitions):
-            return super().start(landing_dir, max_files_per_batch, **trigger)
-
-    def apply(self, batch: DataFrame) -> None:
-        self._counts.upsert(batch.withColumn("obs_date", F.col("window_start").cast("date")))
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        layout = self.keys | self.totals | {"last_batch": "bigint", "obs_date": "date"}
+        self._counts = self.table(self.table_name, ddl(layout), list(self.keys), "obs_date")
+
+    @abstractmethod
+    def count(self, rows: DataFrame) -> DataFrame:
+        """The `totals` of some rows per `keys`."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        marks = {"last_batch": F.lit(batch_id), "obs_date": F.col("window_start").cast("date")}
+        with cached(self.count(batch).withColumns(marks)) as added:
+            self._counts.recover()
+            dates = self._counts.partitions_of(added)
+            stored = self._counts.read(dates).select(*self.keys, F.struct(*self.totals, "last_batch").alias("old"))
+            due = added.join(stored, list(self.keys), "left").where("old IS NULL OR old.last_batch < last_batch")
+            sums = {name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in self.totals}
+            self._counts.upsert(due.withColumns(sums), partitions=dates)
 
     def result(self) -> DataFrame:
-        return self._counts.read().drop("obs_date")
+        return self._counts.read().select(*self.keys, *self.totals)
 
 
 class GridAccumulation(_WindowCounts):
@@ -49,25 +61,18 @@ class GridAccumulation(_WindowCounts):
     name = "grid_stream"
     inputs = ("raw_groups",)
     arrival_column = "received_at"
+    table_name = "group_maps"
+    keys = {"window_start": "timestamp_ntz", "lat_c": "double", "lon_c": "double"}
+    totals = {"n_obs": "bigint", "total_radiance": "double"}
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        self._counts = self.table(
-            "group_maps",
-            "window_start timestamp_ntz, lat_c double, lon_c double, n_obs bigint, total_radiance double,"
-            " obs_date date",
-            keys=["window_start", "lat_c", "lon_c"],
-            partition="obs_date",
-        )
-
-    def transform(self, groups: DataFrame) -> DataFrame:
+    def count(self, groups: DataFrame) -> DataFrame:
         grid = Grid()
         return (
             grid.place(groups)
             .withColumn("time", utc_timestamp("group_time"))
             .groupBy(F.window("time", "10 minutes"), "iy", "ix")
             .agg(F.count("*").alias("n_obs"), sum_of_measures("radiance").alias("total_radiance"))
-            .select(_window_start(), *grid.centres(), "n_obs", "total_radiance")
+            .select(_window_start(), *grid.centres(), *self.totals)
         )
 
 
@@ -78,27 +83,22 @@ class SectorRates(_WindowCounts):
     inputs = ("detector_events",)
     # Detector events carry no time of arrival, so a replay delivers them file by file.
     arrival_column = "file_id"
+    table_name = "sector_rates"
+    keys = {"sector": "string", "window_start": "timestamp_ntz"}
+    totals = {"n_events": "bigint", "n_passed": "bigint"}
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        self._counts = self.table(
-            "sector_rates",
-            "sector string, window_start timestamp_ntz, n_events bigint, n_passed bigint, noise_share double,"
-            " obs_date date",
-            keys=["sector", "window_start"],
-            partition="obs_date",
-        )
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        noise_share = (F.col("n_events") - F.col("n_passed")) / F.col("n_events")
+    def count(self, events: DataFrame) -> DataFrame:
         return (
             events.withColumn("time_ns", frame_end_ns())
             .withColumn("time", utc_timestamp("time_ns"))
             .groupBy("sector", F.window("time", "10 minutes", "5 minutes"))
             .agg(F.count("*").alias("n_events"), F.count_if(passes_all_filters()).alias("n_passed"))
-            .select("sector", _window_start(), "n_events", "n_passed", noise_share.alias("noise_share"))
+            .select("sector", _window_start(), *self.totals)
         )
 
+    def result(self) -> DataFrame:
+        return super().result().withColumn("noise_share", F.expr("(n_events - n_passed) / n_events"))
+
 
 def stream_grid_accumulation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ten-minute accumulation maps of groups up to date as files arrive."""

@@ -29,8 +29,8 @@ def run_with_a_crash(new_job: Callable[[], StreamJob], landing_dir: Path, *deliv
         if delivery is not deliveries[-1]:
             job.catch_up(str(landing_dir))
 
-    def apply_and_crash(batch) -> None:
-        type(job).apply(job, batch)
+    def apply_and_crash(batch, batch_id) -> None:
+        type(job).apply(job, batch, batch_id)
         raise ConnectionError("made-up failure")
 
     job.apply = apply_and_crash
@@ -57,6 +57,29 @@ def test_a_window_counts_rows_that_come_months_late(spark, tmp_path, out_dir):
     assert found[0][0] == NOON
 
 
+def test_window_counts_keep_no_state_and_rewrite_only_the_batchs_dates(spark, tmp_path, out_dir):
+    job = GridAccumulation(spark, out_dir)
+    for day in (1, 1, 2):
+        land(tmp_path, "raw_groups", [flash(ns(f"2024-09-0{day}"))])
+    job.catch_up(str(tmp_path), max_files_per_batch=1)
+    first_day = files_in(f"{job.folder}/group_maps/obs_date=2024-09-01")
+    land(tmp_path, "raw_groups", [flash(ns("2024-09-02"))])
+    job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "n_obs") == [(2,), (2,)]
+    assert files_in(f"{job.folder}/group_maps/obs_date=2024-09-01") == first_day
+    assert not Path(job.folder, "progress", "state").exists()
+
+
+def test_a_batch_opens_only_the_episodes_that_can_reach_it(spark, tmp_path, out_dir):
+    job, three_days = CellEpisodes(spark, out_dir), range(0, 4320, 30)
+    for minutes in ([-100_000, *three_days], [4320]):
+        land(tmp_path, "raw_flashes", [flash(ns(NOON + at * MINUTE), flash_id=at) for at in minutes])
+        job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "n_flashes") == [(1,), (len(three_days) + 1,)]
+    opened = job.stored_around([date(2024, 3, 28)]).inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"first_date=2024-03-25"}
+
+
 def test_late_flashes_extend_and_join_episodes(spark, tmp_path, out_dir):
     start = NOON + 700 * MINUTE
 
