@@ -153,9 +153,9 @@ def _by_block(left: DataFrame, right: DataFrame, extent: str, reach: Reach) -> t
 
 
 def _nearby_cells(cells: DataFrame, extent: str, reach: Reach) -> DataFrame:
-    """Pairs `a` and `b` of nearby cells. A block has room for a fixed number of cells, so none is crowded."""
+    """Pairs `a` and `b` of nearby cells. A block has room for a fixed number of cells, and a full one is split."""
     lefts, rights = _by_block(cells, cells, extent, reach)
-    return lefts.join(rights, "block")
+    return HotKeys.of(rights, ["block"], PAIRING_ROWS_PER_SPLIT).join(rights, lefts, "b.at")
 
 
 def _neighbours(sparse: DataFrame, sites: DataFrame, reach: Reach) -> DataFrame:

@@ -14,7 +14,7 @@ from fulmen.functions.times import SECOND_NS, combined_time_summary, time_summar
 from fulmen.operators.correction import correct
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.requests import PERIOD, files_in_periods, with_periods
-from fulmen.operators.skew import BY_ORIGIN, HotKeys, salted_join
+from fulmen.operators.skew import BY_ORIGIN, ROWS_PER_SPLIT, HotKeys, salted_join
 from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.schemas import SECTORS
 from fulmen.sources.workspace import materialize
@@ -96,8 +96,7 @@ class RequestBatch:
         # A sector that is listed twice counts twice.
         listed = F.array_size(F.filter("sectors", lambda sector: sector == F.col("zone.sector")))
         touched = materialize(
-            _zone_summaries(rows)
-            .join(self._readings, _READING)
+            pair_with_zones(self._readings, materialize(_zone_summaries(rows), "zones"))
             .withColumn("listings", F.coalesce(listed, F.lit(1)))
             .where((F.col("listings") > 0) & _meets_bounds(lower="high", upper="low"))
             .withColumn("covered", _meets_bounds(lower="low", upper="high")),
@@ -113,6 +112,14 @@ class RequestBatch:
         )
 
 
+def pair_with_zones(readings: DataFrame, zones: DataFrame, pairs_per_task: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Each question beside the zones of the files that it reads. The questions of a busy file are spread over tasks."""
+    n_questions, n_zones = (rows.groupBy(_READING).count() for rows in (readings, zones))
+    sizes = n_questions.toDF(*_READING, "questions").join(n_zones.toDF(*_READING, "zones"), _READING)
+    pairs = sizes.withColumn("n", F.col("questions") * F.least("zones", F.lit(pairs_per_task)))
+    return HotKeys.among(pairs, _READING, pairs_per_task).join(readings, zones, "question")
+
+
 def _zoned(corrected: DataFrame) -> DataFrame:
     """Each timed row as a point `at` of all dimensions, with its `zone`."""
     points = corrected.where(F.isnotnull("time_ns")).withColumn("at", F.expr(struct_of(_DIMENSIONS)))

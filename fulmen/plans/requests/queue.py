@@ -1,7 +1,6 @@
 """Jobs on the queue of requests. A faulty request gets a status and never stops the others."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +11,8 @@ from fulmen.operators.request_batch import RequestBatch
 from fulmen.plans.correction.products import shift_lookup
 from fulmen.sources.registry import EVENTS, OBSERVATION_TABLES, Registry
 from fulmen.sources.store import write_table
-from fulmen.sources.tables import read_observations, read_table
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.tables import read_observations, read_table, union_of
+from fulmen.sources.workspace import output_folder, tidied
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +46,7 @@ def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.search_catalog(_queue(spark, data_dir), listings, Registry.load(spark, data_dir))
 
 
+@tidied
 def late_file_reruns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write `reruns`: the saved periods to process again because raw files landed after their last run."""
     files = read_table(spark, data_dir, "local_files")
@@ -54,6 +54,7 @@ def late_file_reruns(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(stale, output_folder(spark, out_dir), "reruns")
 
 
+@tidied
 def run_request_batch(spark: SparkSession, data_dir: str, lookup: ShiftLookup | None = None) -> DataFrame:
     """Load, correct and filter for a whole queue at once, and report what each request finds."""
     files = read_table(spark, data_dir, "local_files")
@@ -63,5 +64,4 @@ def run_request_batch(spark: SparkSession, data_dir: str, lookup: ShiftLookup |
     products = [assemble_events(chunks, values=["latitude", "longitude", *PIXEL])]
     for product, table in OBSERVATION_TABLES.items():
         products.append(batch.rows_needed(product, read_observations(spark, data_dir, table)))
-    observations = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), products)
-    return batch.answer(observations, lookup or shift_lookup(spark, data_dir))
+    return batch.answer(union_of(products), lookup or shift_lookup(spark, data_dir))
