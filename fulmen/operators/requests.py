@@ -1,15 +1,18 @@
 """A queue of requests, each naming a product, a period, a folder and optional filters, handled as a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.periods import is_savable, period_fields, saved_name
+from fulmen.functions.sql import floor_div_sql
+from fulmen.functions.times import SECOND_NS, SECOND_US, from_micros
 from fulmen.operators.catalog import files_by_product
 from fulmen.operators.columns import with_settled
+from fulmen.operators.events import SPAN, event_count, event_times
 from fulmen.operators.intervals import overlap_join
 from fulmen.operators.ordering import number_rows
 from fulmen.operators.skew import HotKeys, salted_join
-from fulmen.sources.registry import Registry
+from fulmen.sources.registry import EVENTS, Registry
 from fulmen.sources.workspace import materialize
 
 PERIOD = ("period_start", "period_end")
@@ -124,3 +127,33 @@ def stale_periods(requests: DataFrame, files: DataFrame, registry: Registry) ->
         )
         .where(F.col("n_late") > 0)
     )
+
+
+def chunks_needed(requests: DataFrame, chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Per request for events, what it has to read of the `chunks` in its folder, which carry their spans.
+
+    A request reaches to one second after its period, allowing for the light's travel. It needs each chunk whose span
+    overlaps that: `n_chunks` of `n_files`, holding `n_events`, of which `n_in_reach` have their time in reach.
+    Reaches are whole seconds, so chunks and events are totalled by the second before they meet the distinct searches.
+    """
+
+    def second_of(time_ns: str) -> Column:
+        return from_micros(f"{floor_div_sql(time_ns, SECOND_NS)} * {SECOND_US}")
+
+    search, counts = ["in_dir", *PERIOD], ["n_chunks", "n_events", "n_in_reach"]
+    asked = with_periods(requests.where(F.col("product") == EVENTS)).where("period_start < period_end")
+    asked = materialize(asked.select("request_id", *search), "event-requests")
+
+    timed = chunks.select("file_id", "chunk_no", *SPAN, event_count().alias("n"), event_times().alias("times"))
+    timed = materialize(timed.dropDuplicates(["file_id", "chunk_no"]), "chunk-times")
+    placed = salted_join(timed, files.selectExpr("file_id", "folder AS in_dir"), ["file_id"], "chunk_no")
+    spans = placed.groupBy("in_dir", "file_id", *[second_of(end).alias(name) for end, name in zip(SPAN, COVERAGE)])
+    events = placed.select("in_dir", F.explode("times").alias("time_ns"))
+    seconds = events.groupBy("in_dir", second_of("time_ns").alias("start_time")).agg(F.count("*").alias("n_in_reach"))
+    totals = spans.agg(F.count("*").alias("n_chunks"), F.sum("n").alias("n_events")).unionByName(
+        seconds.withColumn("end_time", F.col("start_time")), allowMissingColumns=True
+    )
+
+    met = overlap_join(asked.select(search).distinct(), materialize(totals, "spans"), ["in_dir"], PERIOD, COVERAGE)
+    found = met.groupBy(search).agg(F.count_distinct("file_id"), *map(F.sum, counts)).toDF(*search, "n_files", *counts)
+    return salted_join(asked, found, search, "request_id", "left").select("request_id", "n_files", *counts).fillna(0)
