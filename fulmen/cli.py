@@ -19,12 +19,13 @@ from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
-from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
+from fulmen.plans.ingest.fetch import incremental_fetch, remote_product_transfer
 from fulmen.plans.ingest.native import LOADABLE_TABLES, fetched_files, load_netcdf_files
+from fulmen.plans.ingest.workflow import with_fetched
 from fulmen.plans.maps.pictures import save_picture
 from fulmen.session import build_session
 from fulmen.sources.archives import read_archive_folder
-from fulmen.sources.netcdf import list_files, read_netcdf, write_netcdf
+from fulmen.sources.netcdf import latest_export, list_files, read_netcdf, write_netcdf
 from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
@@ -58,7 +59,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     wanted = {"out_dir": options.out_dir, "product": options.product, "period": options.period}
     landed = None
     if options.service:
-        download_missing(spark, options.data_dir, _remote_service(options.service), **wanted)
+        remote_product_transfer(spark, options.data_dir, _remote_service(options.service), **wanted)
         landed = read_archive_folder(spark, f"{options.out_dir}/landing")
     incremental_fetch(spark, options.data_dir, landed=landed, **wanted)
 
@@ -87,15 +88,18 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
         options.pixel_box,
         options.keep_filter_values,
         options.keep_windows,
+        strict=not options.allow_missing_months,
     )
+    data_dir = with_fetched(spark, options.data_dir, options.raw_dir) if options.raw_dir else options.data_dir
     lookup = options.lookup_dir and ShiftLookup.load(spark, options.lookup_dir)
     if not (options.save or options.netcdf):
-        _describe(materialize(load_corrected(spark, options.data_dir, selection, lookup=lookup), "preview"))
+        _describe(materialize(load_corrected(spark, data_dir, selection, lookup=lookup), "preview"))
         return
-    saved = save_corrected(spark, options.data_dir, selection, _UNITS[options.by], options.out_dir, lookup)
+    saved = save_corrected(spark, data_dir, selection, _UNITS[options.by], options.out_dir, lookup)
     if options.netcdf:
         named = saved.withColumn("saved_name", F.concat("saved_name", F.lit(".nc")))
-        write_table(write_netcdf(named, f"{options.out_dir}/netcdf", "saved_name"), options.out_dir, "netcdf_files")
+        write_netcdf(named, options.out_dir, "saved_name")
+        print(f"Exported to {latest_export(spark, options.out_dir)}")
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("-s", "--save", action="store_true", help="save instead of showing a preview")
     correct.add_argument("--by", choices=_UNITS, default=DAY.name, help="longest period per saved data set")
     correct.add_argument("--netcdf", action="store_true", help="save, and export the data sets as netCDF too")
+    correct.add_argument("--raw-dir", help="output folder of the job fetch_and_load, to correct its observations too")
+    correct.add_argument(
+        "--allow-missing-months", action="store_true", help="leave dates uncorrected whose look-up month is absent"
+    )
 
     show = command(_show, reads_tables=False, writes=False)
     show.add_argument("paths", nargs="+", help="saved data sets or whole stores, or netCDF files")

@@ -7,6 +7,8 @@ and the day's four-digit cycle counter. Its data files end in `<counter>_<piece>
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fulmen.functions.periods import stamp_time
+
 # The parts of a name. `\z` is used because `$` would also match before a final line break.
 STAMP = r"[0-9]{14}"
 PREFIX = r"(?s)\A(.*?--)"
@@ -14,6 +16,7 @@ PRODUCT_COUNTER = r"_([0-9]{4})_0000\z"
 FILE_ENDING = r"(?s)\A([0-9]{4})_.{4}\.nc\z"
 FILE_ENDING_LENGTH = 12
 EVERY_EIGHT_DIGITS = r"(?=([0-9]{8}))"
+PLAIN_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9+,=._~-]{0,250}\z"
 
 # What identifies one cycle of one station's product, in the catalogue and on disk.
 CYCLE_KEY = ["prefix", "date_text", "counter"]
@@ -36,6 +39,28 @@ def data_date(name: str) -> Column:
     return F.substring(_stamp(name, 1), 1, 8)
 
 
+def coverage(name: str) -> dict[str, Column]:
+    """`start_time` and `end_time` by a name's second and third stamp; null where absent or impossible."""
+    return {"start_time": stamp_time(_stamp(name, 1)), "end_time": stamp_time(_stamp(name, 2))}
+
+
+def file_id(file_name: str) -> Column:
+    """The id of a fetched or loaded file: the same in every run and job, and negative, unlike counted ids."""
+    return F.xxhash64(file_name).bitwiseOR(-(2**63))
+
+
+def cycle_id(file_name: str) -> Column:
+    """An id that the fetched or loaded files of one station's cycle share, whatever their product."""
+    cycle = file_cycles(file_name)
+    # The part of the prefix before '+' names the station; the rest differs between a cycle's products.
+    return F.xxhash64(F.substring_index(cycle["prefix"], "+", 1), data_date(file_name), cycle["counter"])
+
+
+def landing_name(zip_name: Column) -> Column:
+    """What an archive is called on disk: its own name if every file system takes that, and else a hash of it."""
+    return F.when(zip_name.rlike(PLAIN_FILE_NAME), zip_name).otherwise(F.concat(F.sha2(zip_name, 256), F.lit(".zip")))
+
+
 def name_status(name: str) -> Column:
     """'ok', or the first reason why a product's base name cannot be compared with local files."""
     return (

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulmen.sources.store import spread_by_range
+from fulmen.session import tuned
+from fulmen.sources.store import spread_by_range, write_table
 from fulmen.sources.workspace import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits and names the partition above.
@@ -47,6 +48,14 @@ def with_sort_key(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.withColumn("sort_key", F.monotonically_increasing_id())
 
 
+def write_sorted(rows: DataFrame, order: Sequence[Column | str], folder: str, name: str) -> DataFrame:
+    """Write a table whose files are in order, and read it back with a `sort_key` from where each row stands."""
+    with tuned(rows.sparkSession, "spark.sql.files.maxRecordsPerFile", 0):
+        stored = write_table(spread_by_range(rows, *order).sortWithinPartitions(*order), folder, name)
+    task = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("long")
+    return stored.withColumn("sort_key", F.shiftleft(task, _ROW_BITS) + F.col("_metadata.row_index"))
+
+
 def number_sorted(stored: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:
     """Turn the `sort_key` of stored rows into numbers from 1 without gaps, restarting with each group.
 

@@ -8,7 +8,7 @@ from fulmen.operators.intervals import uncovered_gaps
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, output_folder, tidied
 
 
 def _products_and_holdings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,6 +24,7 @@ def product_name_fields(spark: SparkSession, data_dir: str, strict: bool = False
     return materialize(fields, "name-fields") if strict else fields
 
 
+@tidied
 def catalog_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the download `work_list`: products without a local file, oldest first. Bad names are set apart."""
     folder = output_folder(spark, out_dir)

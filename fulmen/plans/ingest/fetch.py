@@ -1,33 +1,39 @@
 """Bringing the local store up to date: download what is missing, then unpack and register it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.names import CYCLE_KEY, base_name
+from fulmen.functions import names
+from fulmen.functions.names import CYCLE_KEY
 from fulmen.functions.periods import Period
 from fulmen.functions.times import MICROSECOND_NS, from_micros
 from fulmen.operators import catalog
 from fulmen.operators.ordering import last_per_key
-from fulmen.operators.skew import salted_join
-from fulmen.sources import remote
-from fulmen.sources.archives import LANDING_ORDER, bad_archives, newest_bodies, unpack
+from fulmen.sources import archives, remote
+from fulmen.sources.archives import LANDING_ORDER
 from fulmen.sources.registry import Registry
+from fulmen.sources.schemas import FETCH_RUN
 from fulmen.sources.store import append_rows, read_like, read_or_empty, write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder
+from fulmen.sources.workspace import materialize, output_folder, run_stamp, tidied
 
 log = logging.getLogger(__name__)
 
+type Products = str | Sequence[str] | None
 
-def _listed_products(spark: SparkSession, data_dir: str, product: str | None, period: str | None) -> DataFrame:
-    """The registered catalogue products, narrowed to one product and to those that overlap a period."""
+
+def _listed_products(spark: SparkSession, data_dir: str, product: Products, period: str | None) -> DataFrame:
+    """The registered catalogue products, narrowed to one or more products and to those that overlap a period."""
     registry = Registry.load(spark, data_dir)
     listings = read_table(spark, data_dir, "remote_products").drop("size_kb", "published_at")
     if product is not None:
-        registry.require(product)
-        listings = listings.where(F.col("collection_code") == registry.collections[product])
+        wanted = [product] if isinstance(product, str) else product
+        for name in wanted:
+            registry.require(name)
+        listings = listings.where(F.col("collection_code").isin([registry.collections[name] for name in wanted]))
     if period is not None:
         span = Period.parse(period)
         start, end = (from_micros(bound // MICROSECOND_NS) for bound in (span.start_ns, span.end_ns))
@@ -47,27 +53,33 @@ def _log_outcomes(report: DataFrame) -> DataFrame:
     return report
 
 
-def download_missing(
+@tidied
+def remote_product_transfer(
     spark: SparkSession,
     data_dir: str,
-    service: remote.RemoteService,
+    service: remote.RemoteService | None = None,
     out_dir: str | None = None,
-    product: str | None = None,
+    product: Products = None,
     period: str | None = None,
 ) -> DataFrame:
-    """Download the products that are not local to `<out_dir>/landing`, and report on each transfer."""
+    """Download the products that are not local to `<out_dir>/landing`, and report on each transfer.
+
+    Without a `service` this is a dry run, which reports the products that it would download as 'pending'.
+    """
     folder = output_folder(spark, out_dir)
     products = _listed_products(spark, data_dir, product, period)
     held = catalog.held_cycles(catalog.indexed_files(DataFrame.union(*_inventory(spark, data_dir, folder))), products)
     missing = catalog.missing_products(products, held)
-    return _log_outcomes(write_table(remote.transfer(missing, service, f"{folder}/landing"), folder, "transfers"))
+    report = remote.transfer(missing, service, f"{folder}/landing") if service else remote.untried(missing)
+    return _log_outcomes(write_table(report, folder, "transfers"))
 
 
+@tidied
 def incremental_fetch(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    product: str | None = None,
+    product: Products = None,
     period: str | None = None,
     landed: DataFrame | None = None,
 ) -> DataFrame:
@@ -85,64 +97,52 @@ def incremental_fetch(
     written, uncopied = _inventory(spark, data_dir, folder)
     inventory = written.union(uncopied)
     planned = materialize(_plan(products, inventory, landed), "fetch-plan")
-    unpacked = materialize(unpack(landed.join(planned, "archive_id", "left_semi")), "unpacked")
-    write_table(bad_archives(unpacked), folder, "bad_archives")
+    unpacked = materialize(archives.unpack(archives.probably_among(landed, planned)), "unpacked")
+    opened = archives.without_contents(unpacked).join(planned, "archive_id", "left_semi")
+    write_table(archives.bad_archives(opened), folder, "bad_archives")
 
     # Contents are stored before they are listed, so an interrupted run never lists a file that it lacks.
-    stored = _store_new_bodies(unpacked, f"{folder}/files")
-    entries = _inventory_entries(stored, planned, inventory, f"{folder}/files")
-    append_rows(uncopied.unionByName(entries), f"{folder}/inventory")
+    stored = _store_new_bodies(unpacked, archives.newest_copies(opened), f"{folder}/files")
+    append_rows(uncopied.unionByName(_inventory_entries(stored, written, f"{folder}/files")), f"{folder}/inventory")
 
-    report = _outcomes(planned, unpacked).union(rejected.select("product_name", F.lit("rejected"), F.lit(0)))
+    report = _outcomes(planned, opened).union(rejected.select("product_name", F.lit("rejected"), F.lit(0)))
     return _log_outcomes(write_table(report, folder, "fetch_report"))
 
 
 def _plan(products: DataFrame, inventory: DataFrame, landed: DataFrame) -> DataFrame:
     """Per well-named product, whether it is `held`, and if not, the `archive_id` of its latest archive."""
     held = catalog.held_cycles(catalog.indexed_files(inventory), products).select(*CYCLE_KEY, F.lit(True).alias("held"))
-    checked = salted_join(catalog.well_named(products), held, CYCLE_KEY, "product_name", "left")
-    deliveries = landed.select(base_name("zip_path").alias("zip_name"), *LANDING_ORDER)
+    deliveries = landed.select(names.landing_name(names.base_name("zip_path")).alias("zip_name"), *LANDING_ORDER)
     return (
-        checked.withColumn("zip_name", F.concat("base_name", F.lit(".zip")))
+        catalog.well_named(products)
+        .join(held, CYCLE_KEY, "left")
+        .withColumn("zip_name", names.landing_name(F.concat("base_name", F.lit(".zip"))))
         .join(last_per_key(deliveries, ["zip_name"], LANDING_ORDER), "zip_name", "left")
-        .withColumn("archive_id", F.when(F.isnull("held"), F.col("archive_id")))
-        .select("product_name", "start_time", "end_time", "held", "archive_id")
+        .select("product_name", "held", F.when(F.isnull("held"), F.col("archive_id")).alias("archive_id"))
     )
 
 
-def _store_new_bodies(unpacked: DataFrame, path: str) -> DataFrame:
-    """Append the bodies whose names are new to the table at `path`, and return all that it holds."""
-    bodies = newest_bodies(unpacked).withColumn("size_kb", F.ceil(F.length("content") / 1024))
-    stored = read_or_empty(unpacked.sparkSession, [path], bodies.schema)
-    append_rows(bodies.join(stored, "member_name", "left_anti"), path)
-    return read_like(bodies, path)
+def _store_new_bodies(unpacked: DataFrame, copies: DataFrame, path: str) -> DataFrame:
+    """Append those `copies` whose names are new to the table at `path`, and return all that it holds."""
+    added = {"size_kb": F.ceil(F.length("content") / 1024), FETCH_RUN: F.lit(run_stamp())}
+    layout = archives.bodies(unpacked).withColumns(added)
+    new = copies.join(read_or_empty(unpacked.sparkSession, [path], layout.schema), "member_name", "left_anti")
+    append_rows(archives.chosen_bodies(unpacked, new).withColumns(added), path, FETCH_RUN)
+    return read_like(layout, path)
 
 
-def _inventory_entries(bodies: DataFrame, planned: DataFrame, inventory: DataFrame, folder: str) -> DataFrame:
-    """Inventory rows for the bodies not listed yet. Their ids are negative, clear of those given elsewhere."""
-    coverage = planned.groupBy("archive_id").agg(
-        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
-    )
-    lowest_id = min(inventory.agg(F.min("file_id")).first()[0] or 0, 0)
-    described = bodies.select(
-        "archive_id",
-        F.lit(folder).alias("folder"),
-        F.col("member_name").alias("file_name"),
-        "size_kb",
-        "landed_at",
-    )
-    return (
-        described.join(inventory, ["folder", "file_name"], "left_anti")
-        .join(coverage, "archive_id")
-        .withColumn("file_id", lowest_id - 1 - F.monotonically_increasing_id())
-        .drop("archive_id")
+def _inventory_entries(bodies: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+    """Inventory rows for the bodies not listed yet."""
+    described = bodies.select(F.col("member_name").alias("file_name"), "size_kb", "landed_at").withColumns(
+        {"file_id": names.file_id("file_name"), "folder": F.lit(folder), **names.coverage("file_name")}
     )
+    return described.join(listed, ["file_id", "file_name"], "left_anti")
 
 
-def _outcomes(planned: DataFrame, unpacked: DataFrame) -> DataFrame:
-    opened = planned.join(unpacked.select("archive_id", F.array_size("bodies.member_name").alias("n")), "archive_id")
+def _outcomes(planned: DataFrame, opened: DataFrame) -> DataFrame:
+    counted = planned.join(opened.select("archive_id", F.array_size("names").alias("n")), "archive_id")
     unopened = planned.where(F.isnull("archive_id"))
-    return opened.select(
+    return counted.select(
         "product_name",
         F.when(F.isnull("n"), "bad_zip").otherwise("fetched").alias("status"),
         F.coalesce("n", F.lit(0)).alias("n_files"),

@@ -1,18 +1,19 @@
 """Filling the input tables from the netCDF files in which products and look-up tables are published."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions import names
 from fulmen.functions.times import from_micros
+from fulmen.operators.events import SPAN_DATES, filed_by_span
 from fulmen.sources.netcdf import decode_event_files, decode_files, decode_lookup_files
-from fulmen.sources.registry import EVENTS, FLASHES, GROUPS, name_pattern
+from fulmen.sources.registry import EVENTS, RAW_TABLES, name_pattern
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.store import append_rows, read_or_empty, replace_partitions
 from fulmen.sources.tables import first_containing, table_path
-from fulmen.sources.workspace import existing, materialize
+from fulmen.sources.workspace import existing, matching, materialize
 
-_PRODUCTS = {"raw_flashes": FLASHES, "raw_groups": GROUPS, "raw_event_chunks": EVENTS}
+_PRODUCTS = {table: product for product, table in RAW_TABLES.items()}
 LOADABLE_TABLES = (*_PRODUCTS, "lut_native")
 
 
@@ -33,28 +34,28 @@ def load_netcdf_files(files: DataFrame, data_dir: str, table: str) -> None:
         replace_partitions(decode_lookup_files(files), target, "month_no")
         return
 
-    layout, origin = TABLES[table], _origin_columns()
+    layout = TABLES[table]
     named = files.where(F.col("file_name").contains(name_pattern(files.sparkSession, data_dir, _PRODUCTS[table])))
     loaded = read_or_empty(files.sparkSession, [target], ddl(layout)).select("file_id").distinct()
-    identified = named.withColumn("file_id", origin["file_id"])
+    identified = named.withColumn("file_id", names.file_id("file_name"))
     new_files = identified.join(materialize(loaded, "loaded-files"), "file_id", "left_anti")
     if _PRODUCTS[table] == EVENTS:
-        rows = decode_event_files(new_files)
-    else:
-        time = first_containing(layout, "time")
-        others = {name: kind for name, kind in layout.items() if name not in (time, *origin)}
-        rows = decode_files(new_files, ddl({"time_ns": "bigint", **others})).withColumnRenamed("time_ns", time)
-    unread = {name: F.lit(None).cast(kind) for name, kind in layout.items() if name not in rows.columns}
-    append_rows(rows.withColumns(unread | origin).select(*layout), target)
-
-
-def _origin_columns() -> dict[str, Column]:
-    """Ids of files and cycles are hashes of what the file name says, so every run gives the same ones."""
-    cycle = names.file_cycles("file_name")
-    # The part of the prefix before '+' names the station; the rest differs between a cycle's products.
-    station = F.substring_index(cycle["prefix"], "+", 1)
-    return {
-        "file_id": F.xxhash64("file_name"),
-        "cycle_id": F.xxhash64(station, names.data_date("file_name"), cycle["counter"]),
-        "received_at": from_micros("unix_micros(current_timestamp())"),
-    }
+        chunks = as_raw_rows(decode_event_files(new_files), table)
+        if matching(files.sparkSession, f"{target}/*.parquet"):
+            # A table that began without spans stays so; `event_period_store` converts it.
+            append_rows(chunks, target)
+        else:
+            append_rows(filed_by_span(chunks), target, *SPAN_DATES)
+        return
+    time = first_containing(layout, "time")
+    others = {name: kind for name, kind in layout.items() if name not in (time, "file_id", "cycle_id", "received_at")}
+    rows = decode_files(new_files, ddl({"time_ns": "bigint", **others})).withColumnRenamed("time_ns", time)
+    received = rows.withColumn("received_at", from_micros("unix_micros(current_timestamp())"))
+    append_rows(as_raw_rows(received, table), target)
+
+
+def as_raw_rows(rows: DataFrame, table: str, *further: str) -> DataFrame:
+    """Rows read from `file_name` in a raw table's layout, with the file's ids, and null for what it does not hold."""
+    unread = {name: F.lit(None).cast(kind) for name, kind in TABLES[table].items() if name not in rows.columns}
+    origin = {"file_id": names.file_id("file_name"), "cycle_id": names.cycle_id("file_name")}
+    return rows.withColumns(unread | origin).select(*TABLES[table], *further)

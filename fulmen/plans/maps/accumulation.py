@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fulmen.functions.geo import GLOBE, MAP_AREA, Box, map_cell
 from fulmen.functions.numbers import floor_div, nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR
-from fulmen.functions.times import HOUR_NS, slot_start, utc_timestamp
+from fulmen.functions.times import HOUR_NS, slot_start, time_summary, utc_timestamp
 from fulmen.operators import sketches
 from fulmen.operators.correction import correct_by_unit
 from fulmen.operators.events import assemble_events
@@ -20,24 +20,47 @@ from fulmen.operators.ordering import in_order
 from fulmen.operators.storms import distinct_flashes
 from fulmen.plans.correction.products import Selection, load_corrected, shift_lookup
 from fulmen.sources.registry import GROUPS
-from fulmen.sources.store import write_table
+from fulmen.sources.schemas import FETCH_RUN
+from fulmen.sources.store import load_data_sets, load_named_data_sets, write_table
 from fulmen.sources.tables import read_observations, read_saved_flashes, read_table
 from fulmen.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-_TIME_ORDER = ["time_ns", "flash_id"]
+type Names = Sequence[str] | None
 
 
-def _load_saved(spark: SparkSession, data_dir: str, files: Sequence[str] | None) -> DataFrame:
-    flashes = read_saved_flashes(spark, data_dir, files)
-    log.info("Loaded %d flashes with columns %s", flashes.count(), flashes.dtypes)
-    return flashes
+def read_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names) -> DataFrame:
+    """What a map shows: the `data_sets` (paths) that a save of any product wrote, or else `files` of saved flashes."""
+    return load_data_sets(spark, data_sets) if data_sets else read_saved_flashes(spark, data_dir, files)
 
 
-def accumulation_map(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
-    """Count the flashes of saved files on the one-degree map grid, empty cells included."""
-    return Grid().totals(_load_saved(spark, data_dir, files))
+def _load_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names) -> DataFrame:
+    saved = read_saved(spark, data_dir, files, data_sets)
+    log.info("Loaded %d observations with columns %s", saved.count(), saved.dtypes)
+    return saved
+
+
+def _ids(observations: DataFrame) -> list[str]:
+    return [name for name in ("flash_id", "group_id", "event_id") if name in observations.columns]
+
+
+def accumulation_map(spark: SparkSession, data_dir: str, files: Names = None, data_sets: Names = None) -> DataFrame:
+    """Count saved observations on the one-degree map grid, empty cells included."""
+    return Grid().totals(_load_saved(spark, data_dir, files, data_sets))
+
+
+def data_set_maps(spark: SparkSession, data_sets: Sequence[str]) -> DataFrame:
+    """Per saved data set (a path) and non-empty cell of the map: its rows, how many were fetched, and their times.
+
+    `n_saved` counts the whole data set, on the map or not.
+    """
+    layout = f"time_ns bigint, latitude double, longitude double, {FETCH_RUN} string, saved_name string"
+    saved, grid = load_named_data_sets(spark, data_sets, layout), Grid()
+    n_obs, first, last = time_summary()
+    counts = n_obs, F.count(FETCH_RUN).alias("n_fetched"), first, last
+    cells = grid.place(saved).groupBy("saved_name", *grid.centres()).agg(*counts)
+    return cells.join(saved.groupBy("saved_name").agg(F.count("*").alias("n_saved")), "saved_name")
 
 
 def grid_totals_area(
@@ -45,16 +68,18 @@ def grid_totals_area(
     data_dir: str,
     area: Sequence[float] = (10, -5, -10, 15),
     resolution: float = 0.375,
-    files: Sequence[str] | None = None,
+    files: Names = None,
+    data_sets: Names = None,
 ) -> DataFrame:
-    """Count saved flashes on a grid of a chosen area (north, south, west, east) and resolution."""
-    return Grid(Box(*area), resolution).totals(read_saved_flashes(spark, data_dir, files))
+    """Count saved observations on a grid of a chosen area (north, south, west, east) and resolution."""
+    return Grid(Box(*area), resolution).totals(read_saved(spark, data_dir, files, data_sets))
 
 
-def hour_point_map(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+def hour_point_map(spark: SparkSession, data_dir: str, files: Names = None, data_sets: Names = None) -> DataFrame:
     """The points of the lightning map in time order, each with the UTC hour that colours it."""
-    flashes = read_saved_flashes(spark, data_dir, files).select("flash_id", "time_ns", "latitude", "longitude")
-    return in_order(hour_points(flashes), *_TIME_ORDER)
+    saved = read_saved(spark, data_dir, files, data_sets)
+    points = hour_points(saved.select(*_ids(saved), "time_ns", "latitude", "longitude"))
+    return in_order(points, "time_ns", *_ids(saved))
 
 
 def point_map_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -66,13 +91,14 @@ def saved_box_extract(
     spark: SparkSession,
     data_dir: str,
     box: Sequence[float] = (20, -20, -20, 20),
-    files: Sequence[str] | None = None,
+    files: Names = None,
+    data_sets: Names = None,
 ) -> DataFrame:
-    """The saved flashes inside a box (north, south, west, east) with all their variables, in time order."""
-    inside = nans_as_nulls(_load_saved(spark, data_dir, files).where(Box(*box).holds()))
+    """The saved observations inside a box (north, south, west, east) with all their variables, in time order."""
+    inside = nans_as_nulls(_load_saved(spark, data_dir, files, data_sets).where(Box(*box).holds()))
     columns = list(inside.columns)
     columns.insert(columns.index("time_ns") + 1, utc_timestamp("time_ns").alias("obs_time"))
-    return in_order(inside, *_TIME_ORDER).select(columns)
+    return in_order(inside, "time_ns", *_ids(inside)).select(columns)
 
 
 def grid_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

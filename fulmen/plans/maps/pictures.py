@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from fulmen.functions.geo import MAP_AREA, Box
 from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
+from fulmen.plans.maps.accumulation import Names, read_saved
 from fulmen.sources.files import SharedFolder
 from fulmen.sources.store import write_table
-from fulmen.sources.tables import read_saved_flashes, read_table
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.tables import read_table
+from fulmen.sources.workspace import mark_complete, new_version, output_folder
 
 
 def save_picture(layer: DataFrame, grid: Grid, outlines: DataFrame | None, folder: str, name: str) -> DataFrame:
     """Write a layer, with the cameras' outlines on top, as the table `<name>_tiles` and as image files.
 
-    Each image `<name>/<tile_y>_<tile_x>.png` comes with a world file, which places it in a GIS.
+    Each drawing is a new version of `<name>`, in which every image `<tile_y>_<tile_x>.png` comes with a world file
+    that places it in a GIS.
     """
     layers = [layer] if outlines is None else [layer, raster.outline_layer(outlines, grid)]
     tiles = write_table(raster.png_tiles(grid, *layers), folder, f"{name}_tiles")
-    step, top_line = grid.resolution, grid.latitudes.size - 1
+    step, top_line, version = grid.resolution, grid.latitudes.size - 1, new_version(folder, name)
 
     def write_images(rows: Iterator[Row]) -> None:
-        images = SharedFolder(f"{folder}/{name}")
+        images = SharedFolder(version)
         for tile in rows:
             west = grid.area.west + (tile.tile_x * raster.TILE_SIDE + 0.5) * step
             north = grid.area.south + (top_line - tile.tile_y * raster.TILE_SIDE + 0.5) * step
@@ -33,6 +35,7 @@ def save_picture(layer: DataFrame, grid: Grid, outlines: DataFrame | None, folde
                     file.write(content)
 
     tiles.foreachPartition(write_images)
+    mark_complete(tiles.sparkSession, version)
     return tiles
 
 
@@ -40,14 +43,15 @@ def accumulation_map_tiles(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files: Sequence[str] | None = None,
+    files: Names = None,
     area: Sequence[float] = MAP_AREA,
     resolution: float = 0.125,
     full_scale: int = raster.FULL_SCALE,
+    data_sets: Names = None,
 ) -> DataFrame:
     """Draw the saved flashes' counts on a logarithmic colour scale, with the cameras' fields of view."""
     grid = Grid(Box(*area), resolution)
-    layer = raster.accumulation_layer(read_saved_flashes(spark, data_dir, files), grid, full_scale)
+    layer = raster.accumulation_layer(read_saved(spark, data_dir, files, data_sets), grid, full_scale)
     outlines = read_table(spark, data_dir, "camera_outlines")
     return save_picture(layer, grid, outlines, output_folder(spark, out_dir), "accumulation_map")
 
@@ -56,12 +60,13 @@ def hour_map_tiles(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files: Sequence[str] | None = None,
+    files: Names = None,
     area: Sequence[float] = MAP_AREA,
     resolution: float = 0.125,
+    data_sets: Names = None,
 ) -> DataFrame:
     """Draw every saved flash in the colour of its UTC hour, with the cameras' fields of view."""
     grid = Grid(Box(*area), resolution)
-    layer = raster.hour_layer(read_saved_flashes(spark, data_dir, files), grid)
+    layer = raster.hour_layer(read_saved(spark, data_dir, files, data_sets), grid)
     outlines = read_table(spark, data_dir, "camera_outlines")
     return save_picture(layer, grid, outlines, output_folder(spark, out_dir), "hour_map")

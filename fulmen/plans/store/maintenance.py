@@ -1,19 +1,20 @@
 """Jobs that reprocess, reorder, compact and export the store of corrected flashes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, saved_name
 from fulmen.functions.times import time_summary, utc_date
+from fulmen.operators.correction import correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.ordering import number_sorted, with_sort_key
-from fulmen.plans.correction.products import Selection, load_corrected
-from fulmen.sources.netcdf import read_netcdf, write_netcdf
+from fulmen.operators.ordering import number_sorted, write_sorted
+from fulmen.plans.correction.products import CheckedSave, Selection, shift_lookup
+from fulmen.sources.netcdf import decode_files, decode_lookup_files, latest_export, read_netcdf, write_netcdf
 from fulmen.sources.registry import FLASHES, name_pattern
-from fulmen.sources.store import DataSetStore, write_table
+from fulmen.sources.store import DataSetStore
 from fulmen.sources.tables import read_saved_flashes
-from fulmen.sources.workspace import output_folder, read_note, write_note
+from fulmen.sources.workspace import materialize, output_folder, read_note, tidied, write_note
 
 
 def saved_period_overwrite(
@@ -30,9 +31,9 @@ def saved_period_overwrite(
         store.save(earlier)
         write_note(spark, f"{store.path}.filled_from", str(data_dir))
 
-    name = saved_name(F.lit(name_pattern(spark, data_dir, FLASHES)), DAY.label("time_ns"))
-    corrected = load_corrected(spark, data_dir, Selection(FLASHES), DAY, lookup)
-    saved = store.save(corrected.withColumn("saved_file", F.concat(name, F.lit(".nc"))).select(earlier.columns))
+    daily = CheckedSave.of(spark, data_dir, Selection(FLASHES), DAY, store.path, lookup)
+    flashes = daily.corrected.select(earlier.drop("saved_file").columns)
+    saved = store.save(flashes, _daily_file(spark, data_dir), daily.time_bounds)
 
     known = earlier.select("saved_file", F.lit(True).alias("known")).distinct()
     origin = F.when(~F.col("saved_file").isin(saved.names), "kept").when(F.col("known"), "replaced").otherwise("added")
@@ -43,8 +44,7 @@ def saved_period_overwrite(
 def saved_time_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine all saved files into the time-ordered table `combined`, and number its rows from 1."""
     order = ["time_ns", "saved_file", "flash_id"]
-    ordered = with_sort_key(read_saved_flashes(spark, data_dir), order)
-    combined = write_table(ordered, output_folder(spark, out_dir), "combined")
+    combined = write_sorted(read_saved_flashes(spark, data_dir), order, output_folder(spark, out_dir), "combined")
     return number_sorted(combined, "seq_no").select("seq_no", *order)
 
 
@@ -63,12 +63,34 @@ def saved_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | No
     return before.join(after, "obs_date")
 
 
-def netcdf_read_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each saved period to `<out_dir>/netcdf` for other tools, and return what reading them back gives."""
+@tidied
+def netcdf_read_write(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    product_files: DataFrame | None = None,
+    lookup_files: DataFrame | None = None,
+) -> DataFrame:
+    """Export each saved period to `<out_dir>/netcdf` for other tools, and return what reading them back gives.
+
+    Native flash files given as `product_files` (file_name, content) are corrected and exported by day as well. They
+    use the monthly `lookup_files` if those are given, and else the table `lut_native`.
+    """
     folder = output_folder(spark, out_dir)
     flashes = read_saved_flashes(spark, data_dir)
-    exported = write_table(write_netcdf(flashes, f"{folder}/netcdf", "saved_file"), folder, "netcdf_files")
-    if exported.isEmpty():
-        return flashes
-    read = read_netcdf(spark, f"{folder}/netcdf", flashes.drop("saved_file").schema.toDDL())
-    return nans_as_nulls(read.join(exported, "file_name").select(flashes.columns))
+    variables = flashes.drop("saved_file").schema.toDDL()
+    if product_files is not None:
+        if lookup_files is None:
+            lookup = shift_lookup(spark, data_dir)
+        else:
+            lookup = ShiftLookup.prepare(materialize(decode_lookup_files(lookup_files), "native-lookup"))
+        corrected = correct_by_unit(decode_files(product_files, variables), lookup, DAY)
+        named = corrected.withColumn("saved_file", _daily_file(spark, data_dir)).select(flashes.columns)
+        flashes = flashes.union(materialize(named, "corrected-flashes"))
+    exported = write_netcdf(flashes, folder, "saved_file")
+    read = read_netcdf(spark, latest_export(spark, folder), variables)
+    return nans_as_nulls(read.join(exported, "file_name", "left").select(flashes.columns))
+
+
+def _daily_file(spark: SparkSession, data_dir: str) -> Column:
+    return F.concat(saved_name(F.lit(name_pattern(spark, data_dir, FLASHES)), DAY.label("time_ns")), F.lit(".nc"))

@@ -29,6 +29,8 @@ _CONTENT_FIELDS = pa.schema(
 # Unpacked content goes back to Spark in batches of about this size, however well it was compressed.
 _BATCH_BYTES = 32 * 2**20
 _READ_BYTES = 2**20
+# Bounds the broadcast filter on archives at some 16 MB.
+_FILTER_SLOTS = 2**22
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,11 +60,32 @@ def bodies(unpacked: DataFrame) -> DataFrame:
     return unpacked.select("archive_id", "landed_at", F.inline("bodies"))
 
 
+def newest_copies(unpacked: DataFrame) -> DataFrame:
+    """Per body name, the archive that landed last, from rows with `LANDING_ORDER` and the bodies' `names`."""
+    copies = unpacked.select(*LANDING_ORDER, F.explode("names").alias("member_name"))
+    return last_per_key(copies, ["member_name"], LANDING_ORDER)
+
+
+def chosen_bodies(unpacked: DataFrame, copies: DataFrame) -> DataFrame:
+    """The bodies that `copies` name. Settle those on the names first: this is the one step that moves contents."""
+    return bodies(unpacked).join(copies, ["archive_id", "member_name"], "left_semi")
+
+
 def newest_bodies(unpacked: DataFrame) -> DataFrame:
-    """Per body name, the copy from the archive that landed last. Only names compete, not contents."""
-    copies = unpacked.select(*LANDING_ORDER, F.explode("bodies.member_name").alias("member_name"))
-    winners = last_per_key(copies, ["member_name"], LANDING_ORDER)
-    return bodies(unpacked).join(winners, ["archive_id", "member_name"], "left_semi")
+    """Per body name, the copy from the archive that landed last."""
+    return chosen_bodies(unpacked, newest_copies(without_contents(unpacked)))
+
+
+def without_contents(unpacked: DataFrame) -> DataFrame:
+    """Unpacked archives with only the `names` of their bodies."""
+    return unpacked.withColumn("names", F.col("bodies.member_name")).drop("bodies")
+
+
+def probably_among(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The archives that are wanted, and by chance a few more, picked without moving their bytes."""
+    slot = F.pmod(F.xxhash64("archive_id"), F.lit(_FILTER_SLOTS)).alias("_slot")
+    taken = F.broadcast(wanted.where(F.isnotnull("archive_id")).select(slot).distinct())
+    return archives.select("*", slot).join(taken, "_slot", "left_semi").drop("_slot")
 
 
 def bad_archives(unpacked: DataFrame) -> DataFrame:

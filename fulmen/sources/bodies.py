@@ -49,18 +49,19 @@ EVENT_BODIES = BodyKind(
 )
 
 
-def parse_bodies(bodies: DataFrame, kind: BodyKind) -> DataFrame:
+def parse_bodies(bodies: DataFrame, kind: BodyKind, carried: Sequence[str] = ()) -> DataFrame:
     """One row per line of the bodies of one kind; `malformed` holds the text of lines that are unreadable.
 
     Columns are resolved from each body's own header. A body that lacks a required one gives no rows.
+    The `carried` columns of a body are repeated on its lines.
     """
     values, unreadable = {}, F.array_size("texts") != F.col("layout.width")
     for name, field in kind.fields.items():
         text = F.expr(f"coalesce(get(texts, layout.{name}), '')")
         values[name] = F.when(text.rlike(rf"\A(?:{field.pattern})\z"), text.try_cast(field.data_type))
         unreadable |= F.isnull(name) & ~text.isin(*_MISSING)
-    parsed = _lines(bodies, kind).withColumn("texts", F.split("line", ",")).withColumns(values)
-    return parsed.select(*_LINE, "product", *values, F.when(unreadable, F.col("line")).alias("malformed"))
+    parsed = _lines(bodies, kind, carried).withColumn("texts", F.split("line", ",")).withColumns(values)
+    return parsed.select(*_LINE, *carried, "product", *values, F.when(unreadable, F.col("line")).alias("malformed"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("malformed")).select(*_LINE, F.col("malformed").alias("line"))
 
 
-def _lines(bodies: DataFrame, kind: BodyKind) -> DataFrame:
+def _lines(bodies: DataFrame, kind: BodyKind, carried: Sequence[str]) -> DataFrame:
     """Each `line` after the header, with the header's `layout`: its width and each field's place, or -1."""
     named = [F.when(F.col("member_name").contains(NAME_PATTERNS[product]), product) for product in kind.products]
     text = F.replace(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\r\n"), F.lit("\n"))
@@ -81,13 +82,14 @@ def _lines(bodies: DataFrame, kind: BodyKind) -> DataFrame:
     }
     is_complete = " AND ".join(f"layout.{name} >= 0" for name, field in kind.fields.items() if field.required)
     after_header = "slice(lines, 2, array_size(lines) - 1 - int(element_at(lines, -1) = ''))"
+    of_body = ["archive_id", "member_name", *carried, "product", "layout"]
     return (
         bodies.withColumns({"product": F.coalesce(*named), "lines": F.split(text, "\n")})
         .where(F.isnotnull("product"))
         .withColumn("header", F.expr("split(lines[0], ',')"))
         .withColumn("layout", F.expr(struct_of(places | {"width": "array_size(header)"})))
         .withColumn("lines", F.expr(f"IF({is_complete}, {after_header}, NULL)"))
-        .select("archive_id", "member_name", "product", "layout", F.posexplode_outer("lines").alias("place", "line"))
+        .select(*of_body, F.posexplode_outer("lines").alias("place", "line"))
         .where(F.isnotnull("line"))
         .withColumn("line_no", F.col("place") + 1)
     )

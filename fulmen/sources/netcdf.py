@@ -15,15 +15,17 @@ from pyspark.sql.types import StructType
 from fulmen.functions.months import MONTH_NAMES
 from fulmen.functions.names import base_name
 from fulmen.functions.numbers import floor_div
+from fulmen.operators.events import EVENTS_PER_CHUNK
 from fulmen.operators.lut import VALUES
 from fulmen.operators.ordering import number_rows
 from fulmen.sources.files import SharedFolder, safe_file_name
 from fulmen.sources.netcdf_format import Variable, decode, encode
 from fulmen.sources.schemas import EVENT_VARIABLES, SECTORS, ddl, sector_list
+from fulmen.sources.store import write_table
 from fulmen.sources.tables import ROLES, first_containing
+from fulmen.sources.workspace import latest_version, mark_complete, new_version
 
 ROWS_PER_FILE = 4_000_000
-EVENTS_PER_CHUNK = 1_000
 COMPRESSION_LEVEL = 4
 
 _UNITS = {"time": "nanoseconds since 1970-01-01 00:00:00", "latitude": "degrees_north", "longitude": "degrees_east"}
@@ -41,17 +43,18 @@ _ROWS_PER_BATCH = 250_000
 
 
 def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write the observations of each `key` value as `<value>.gz`, indexed by time; gives a row per file.
+    """Export observations as a new version of `<folder>/netcdf`, and list its files in the table `netcdf_files`.
 
-    A period with more than `rows_per_file` rows goes on in `<value>.1.gz` and so on. The files are written
-    when the result is computed, so write it once and work from the copy.
+    The rows of each `key` value go, in time order and indexed by time, to `<value>.0.gz`, `<value>.1.gz` and so on.
+    A version is a complete set, so no part of an earlier export can be mistaken for one of its own.
     """
+    version = new_version(folder, "netcdf")
     numbered = number_rows(observations, "_row", ["time_ns"], [key])
     parts = numbered.withColumn("_part", floor_div("_row - 1", rows_per_file))
 
     def write_part(group: tuple, rows: pa.Table) -> pa.Table:
         data_set, part = (value.as_py() for value in group)
-        name = safe_file_name(f"{data_set}.{part}.gz" if part else f"{data_set}.gz")
+        name = safe_file_name(f"{data_set}.{part}.gz")
         columns = rows.sort_by("_row").drop_columns([key, "_row", "_part"]).rename_columns({"time_ns": "time"})
         variables = {column: _as_variable(column, columns[column]) for column in ["time", *columns.column_names]}
         content = gzip.compress(encode(variables, {"title": data_set}), COMPRESSION_LEVEL, mtime=0)
@@ -60,7 +63,14 @@ def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file:
         return pa.table({key: [data_set], "file_name": [name], "n_obs": [len(rows)], "size_bytes": [len(content)]})
 
     written = f"{key} string, file_name string, n_obs bigint, size_bytes bigint"
-    return parts.groupBy(key, "_part").applyInArrow(write_part, written)
+    files = write_table(parts.groupBy(key, "_part").applyInArrow(write_part, written), folder, "netcdf_files")
+    mark_complete(files.sparkSession, version)
+    return files
+
+
+def latest_export(spark: SparkSession, folder: str) -> str:
+    """Where the files of the last complete `write_netcdf` lie."""
+    return latest_version(spark, folder, "netcdf")
 
 
 def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -23,6 +23,7 @@ NAME_PATTERNS = {
 }
 # The products that come as one row per observation, and their tables.
 OBSERVATION_TABLES = {FLASHES: "raw_flashes", GROUPS: "raw_groups"}
+RAW_TABLES = OBSERVATION_TABLES | {EVENTS: "raw_event_chunks"}
 
 # The registry is configuration and is compiled into expressions; anything larger is the wrong table.
 MAX_PRODUCTS = 1_000

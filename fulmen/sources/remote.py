@@ -15,8 +15,10 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fulmen.functions.names import landing_name
 from fulmen.sources.files import SharedFolder, safe_file_name
 
 _REPORT = pa.schema(
@@ -71,20 +73,31 @@ class RemoteService:
 
 
 def transfer(products: DataFrame, service: RemoteService, folder: str) -> DataFrame:
-    """Download each product to `<base_name>.zip` in `folder`, over the service's number of connections.
+    """Download each product to its `landing_name` in `folder`, over the service's number of connections.
 
     Gives each `product_name` the `status` 'downloaded', 'present' (by an earlier run or task attempt) or
     'failed'. The transfers happen when the result is computed, so write it once and work from the copy.
     """
-    work = products.select("product_name", "base_name", "collection_code")
+    file_name = landing_name(F.concat("base_name", F.lit(".zip"))).alias("file_name")
+    work = products.select("product_name", "base_name", "collection_code", file_name)
     spread = work.repartition(service.connections, "base_name")
     return spread.mapInArrow(partial(_transfer, service, folder), from_arrow_schema(_REPORT))
 
 
+def untried(products: DataFrame) -> DataFrame:
+    """The report of `transfer` for products that are still 'pending'."""
+    return products.selectExpr(
+        "product_name", "'pending' AS status", "bigint(NULL) AS size_bytes", "0 AS attempts", "string(NULL) AS error"
+    )
+
+
 def _transfer(service: RemoteService, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = Connection(service, SharedFolder(folder))
     for batch in batches:
-        outcomes = [row | connection.fetch(row["collection_code"], row["base_name"]) for row in batch.to_pylist()]
+        outcomes = [
+            row | connection.fetch(row["collection_code"], row["base_name"], row["file_name"])
+            for row in batch.to_pylist()
+        ]
         yield pa.RecordBatch.from_pylist(outcomes, _REPORT)
 
 
@@ -96,8 +109,8 @@ class Connection:
     folder: SharedFolder
     token: str | None = field(default=None, repr=False)
 
-    def fetch(self, collection: str, product: str) -> dict:
-        name = safe_file_name(f"{product}.zip")
+    def fetch(self, collection: str, product: str, file_name: str | None = None) -> dict:
+        name = safe_file_name(file_name or f"{product}.zip")
         for attempt in range(1, self.service.attempts + 1):
             try:
                 if (size := self.folder.size_of(name)) is not None:

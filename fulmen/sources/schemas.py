@@ -6,6 +6,8 @@ FILTER_COLUMNS = {name: f"{name}_filter_probability" for name in NOISE_FILTERS}
 
 # Of several deliveries of a flash or group, the last in this order is current.
 DELIVERY_ORDER = ("received_at", "file_id")
+# The column that says which run fetched a file or an observation.
+FETCH_RUN = "fetch_run"
 
 # Lists that an event file holds for each sector: one element per event, or one per frame.
 EVENT_VARIABLES = {

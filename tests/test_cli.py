@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fulmen.cli import CREDENTIALS, main
+from fulmen.sources.netcdf import latest_export
 from fulmen.sources.netcdf_format import Variable, encode
 from fulmen.sources.store import read_latest
 from tests.samples import NOON, SMALL_LUT, body_name, flash, ns, product_name, rows_of, write_tables, zipped
@@ -25,14 +26,14 @@ def folders(spark, tmp_path, out_dir):
 def test_correct_save_show_and_draw(folders, out_dir, capsys):
     assert main(["run", "lut_grid_build", *folders]) == 0
     assert main(["correct", "l2lfl", "20240325", "--netcdf", "--lookup-dir", out_dir, *folders]) == 0
-    assert Path(out_dir, "netcdf", "LI-2-LFL-20240325_corrected.nc.gz").exists()
+    assert list(Path(out_dir).glob("netcdf/*/LI-2-LFL-20240325_corrected.nc.0.gz"))
 
     saved = f"{out_dir}/l2lfl/saved_name=LI-2-LFL-20240325_corrected"
     assert main(["show", saved, "--box", "20", "-20", "-20", "20"]) == 0
     assert "1 observations from 2024-03-25 11:59:59.880000" in capsys.readouterr().out
     for kind, name in (("hours", "hour_map"), ("counts", "accumulation_map")):
         assert main(["draw", kind, saved, "--out-dir", out_dir]) == 0
-        assert Path(out_dir, name, "0_0.png").exists()
+        assert list(Path(out_dir, name).glob("*/0_0.png"))
 
 
 def test_netcdf_files_go_in_and_come_out_corrected(spark, tmp_path, out_dir, capsys):
@@ -53,10 +54,13 @@ def test_netcdf_files_go_in_and_come_out_corrected(spark, tmp_path, out_dir, cap
             assert main(["load", table, str(tmp_path / name), *data_dir]) == 0
 
     assert main(["correct", "l2lfl", "20240315", "--netcdf", "--out-dir", out_dir, *data_dir]) == 0
-    assert main(["show", f"{out_dir}/netcdf/LI-2-LFL-20240315_corrected.nc.gz"]) == 0
+    assert main(["show", f"{latest_export(spark, out_dir)}/LI-2-LFL-20240315_corrected.nc.0.gz"]) == 0
     shown = capsys.readouterr().out
     assert "1 observations from 2024-03-15 11:59:59.880000" in shown and "|0.75 " in shown
 
+    assert main(["correct", "l2lfl", "20240316", *data_dir]) == 1
+    assert "lacks Apr" in capsys.readouterr().err
+
 
 def test_a_range_can_be_previewed_but_not_saved(folders, out_dir, capsys):
     command = ["correct", "l2lfl", "202403251155..202403251205", *folders]

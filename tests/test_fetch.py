@@ -14,7 +14,8 @@ from pyspark.errors import PySparkException
 
 from fulmen.operators import catalog
 from fulmen.plans.ingest.catalog import catalog_missing, product_name_fields, skip_rule_audit
-from fulmen.plans.ingest.fetch import download_missing, incremental_fetch
+from fulmen.plans.ingest.fetch import incremental_fetch, remote_product_transfer
+from fulmen.sources.archives import read_archive_folder
 from fulmen.sources.files import SharedFolder, safe_file_name
 from fulmen.sources.remote import Connection, CredentialsRefused, RemoteService
 from fulmen.sources.store import read_latest
@@ -139,13 +140,26 @@ def test_download_goes_on_after_a_failure_and_resumes(spark, tmp_path, out_dir):
     files = [{"file_name": body_name(listing(0)["product_name"])}]
     data_dir = write_tables(tmp_path, remote_products=[*map(listing, range(3))], local_files=files)
 
-    assert [
-        row[1:3] for row in rows_of(download_missing(spark, data_dir, service, out_dir))
-    ] == [("failed", None), ("downloaded", 7)]
-    assert [row[1] for row in rows_of(download_missing(spark, data_dir, service, out_dir))] == ["failed", "present"]
+    def outcomes(service: RemoteService | None) -> list[tuple]:
+        return [row[1:3] for row in rows_of(remote_product_transfer(spark, data_dir, service, out_dir))]
+
+    assert outcomes(None) == [("pending", None)] * 2 and not Path(out_dir, "landing").exists()
+    assert outcomes(service) == [("failed", None), ("downloaded", 7)]
+    assert outcomes(service) == [("failed", None), ("present", 7)]
     assert [path.name for path in Path(out_dir, "landing").iterdir()] == [f"{listing(2)['product_name']}.zip"]
 
 
+def test_a_product_whose_name_no_file_system_takes_is_still_fetched(spark, tmp_path, out_dir):
+    name = "ä b" * 100 + NAME
+    (tmp_path / "token").write_text('{"access_token": "made-up"}')
+    (tmp_path / "archive").write_bytes(zipped((body_name(NAME), "data")))
+    service = RemoteService(f"{tmp_path.as_uri()}/token", f"{tmp_path.as_uri()}/archive", "key", "secret")
+    data_dir = write_tables(tmp_path, remote_products=[{"product_name": name}], local_files=[])
+    assert rows_of(remote_product_transfer(spark, data_dir, service, out_dir), "status") == [("downloaded",)]
+    landed = read_archive_folder(spark, f"{out_dir}/landing")
+    assert rows_of(incremental_fetch(spark, data_dir, out_dir, landed=landed)) == [(name, "fetched", 1)]
+
+
 def scripted_connection(
     folder: Path, *answers: int | tuple[bytes, int], token_status: int = 200
 ) -> tuple[Connection, list]:

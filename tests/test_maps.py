@@ -148,5 +148,6 @@ def test_pictures_are_saved_with_outlines_and_their_place_on_earth(spark, tmp_pa
         resolution=1,
     )
     expected = np.pad(np.pad([[colour]], 1), 1, constant_values=raster.OUTLINE_COLOUR)
-    np.testing.assert_array_equal(decode_png(Path(out_dir, name, "0_0.png").read_bytes()), expected)
-    assert Path(out_dir, name, "0_0.pgw").read_text().split() == ["1", "0", "0", "-1", "0.5", "4.5"]
+    (drawing,) = Path(out_dir, name).iterdir()
+    np.testing.assert_array_equal(decode_png(Path(drawing, "0_0.png").read_bytes()), expected)
+    assert Path(drawing, "0_0.pgw").read_text().split() == ["1", "0", "0", "-1", "0.5", "4.5"]

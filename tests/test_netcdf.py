@@ -8,7 +8,7 @@ import pytest
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.plans.ingest.native import load_netcdf_files
 from fulmen.plans.quality.deliveries import event_sector_assembly
-from fulmen.sources.netcdf import decode_lookup_files, list_files, read_netcdf, write_netcdf
+from fulmen.sources.netcdf import decode_lookup_files, latest_export, list_files, read_netcdf, write_netcdf
 from fulmen.sources.netcdf_format import Variable, decode, encode
 from tests.samples import NAN, NOON, body_name, frame, ns, product_name, rows_of, sector_lists
 
@@ -51,14 +51,20 @@ def test_observations_survive_writing_and_reading(spark, out_dir):
     rows = [(ns(NOON) + 3, 1.5, "öst", None, NOON), (ns(NOON) + 1, None, None, 7, None), (-1, -999.0, "west", 0, NOON)]
     periods = frame(spark, f"name string, {schema}", [("day.nc", *row) for row in rows] + [("../x.nc", *rows[1])])
     written = rows_of(write_netcdf(periods, out_dir, "name", rows_per_file=2), "file_name", "n_obs")
-    assert written == [("%2E.%2Fx.nc.gz", 1), ("day.nc.1.gz", 1), ("day.nc.gz", 2)]
+    assert written == [("%2E.%2Fx.nc.0.gz", 1), ("day.nc.0.gz", 2), ("day.nc.1.gz", 1)]
 
-    read = read_netcdf(spark, f"{out_dir}/day*", schema)
+    read = read_netcdf(spark, f"{latest_export(spark, out_dir)}/day*", schema)
     assert rows_of(read.drop("file_name", "position")) == sorted(rows)
-    time = decode(gzip.decompress(Path(out_dir, "day.nc.gz").read_bytes()))["time"]
+    time = decode(gzip.decompress(next(Path(out_dir).glob("netcdf/*/day.nc.0.gz")).read_bytes()))["time"]
     assert time.dimensions == ("time",) and time.values.tolist() == [-1, ns(NOON) + 1]
 
 
+def test_a_smaller_export_leaves_no_row_of_the_one_before(spark, out_dir):
+    for n_rows in (5, 2):
+        write_netcdf(spark.range(n_rows).selectExpr("'day' AS name", "id AS time_ns"), out_dir, "name", rows_per_file=2)
+    assert rows_of(read_netcdf(spark, latest_export(spark, out_dir), "time_ns long"), "time_ns") == [(0,), (1,)]
+
+
 def test_a_packed_product_file_is_unpacked(spark, tmp_path):
     packing = {"scale_factor": 0.25, "add_offset": 1.0, "_FillValue": np.int16(-32767)}
     variables = {

@@ -1,22 +1,35 @@
 """Properties of the plans that decide whether they hold up on large and skewed data."""
 
+import itertools
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.functions.periods import HOUR
+from fulmen.functions.periods import HOUR, Period
+from fulmen.functions.times import MINUTE_NS, SECOND_NS
+from fulmen.operators.correction import RawTimes, correct_by_unit
+from fulmen.operators.events import chunks_in_reach
 from fulmen.operators.gridding import Grid
+from fulmen.operators.impact import seen_positions
+from fulmen.operators.request_batch import pair_with_zones
 from fulmen.operators.skew import HotKeys
-from fulmen.plans.correction.products import Selection, load_corrected
+from fulmen.plans.correction.products import Selection, correct_events_hourly, load_corrected
 from fulmen.plans.ingest import catalog
+from fulmen.plans.ingest.archives import archive_to_corrected
+from fulmen.plans.ingest.fetch import incremental_fetch
 from fulmen.plans.lookup import tables
 from fulmen.plans.maps import accumulation, climatology
 from fulmen.plans.quality import instrument
 from fulmen.plans.requests import queue
-from fulmen.sources.store import spread_by_range
-from tests.samples import rows_of
+from fulmen.sources.keyed_table import KeyedTable
+from fulmen.sources.store import spread_at, spread_by_range
+from fulmen.sources.tables import read_observations, read_table
+from fulmen.sources.workspace import materialize
+from fulmen.streaming.ingest import stream_archive_ingest
+from tests.samples import NOON, SMALL_LUT, body_name, ns, product_name, rows_of, sector_lists, write_tables, zipped
 
 
 @pytest.fixture
@@ -103,3 +116,64 @@ def test_a_key_with_nearly_all_rows_is_spread_over_the_tasks(spark, many_tasks):
     assert largest_task_share(rows.join(partners, "key")) > 0.9
     assert largest_task_share(HotKeys.of(rows, ["key"], rows_per_split=200).join(rows, partners, "id")) < 0.25
     assert largest_task_share(spread_by_range(rows, "key")) < 0.25
+
+
+def test_a_save_corrects_once_and_explodes_only_the_chunks_in_reach(spark, tmp_path, small_lookup, plans_run):
+    chunks = [sector_lists("east", epoch_time=[ns(NOON)], time_offset=[n * MINUTE_NS + SECOND_NS]) for n in range(50)]
+    data_dir = write_tables(tmp_path, raw_event_chunks=chunks)
+    reach = Period.parse("202403251207").reach(small_lookup.time_margin_ns)
+    assert chunks_in_reach(read_table(spark, data_dir, "raw_event_chunks"), reach).count() == 1
+
+    plans_run()
+    saved = correct_events_hourly(spark, data_dir, period="202403251207", lookup=small_lookup)
+    plans = plans_run()
+    assert saved.count() == 1
+    (correcting,) = (plan for plan in plans if "lookup-pixels" in plan)
+    assert "rangepartitioning" not in correcting
+    assert all(plan.index("array_min(") < plan.index("posexplode(") for plan in plans if "posexplode(" in plan)
+
+
+def test_given_bounds_spread_rows_evenly_and_in_order(spark):
+    rows = spark.range(20_000).toDF("time_ns")
+    spread = spread_at(rows, "time_ns", RawTimes.of(rows).quantiles)
+    assert largest_task_share(spread) < 0.15
+    ranges = rows_of(spread.groupBy(F.spark_partition_id()).agg(F.min("time_ns"), F.max("time_ns")))
+    assert all(before[2] + 1 == after[1] for before, after in itertools.pairwise(ranges))
+
+
+def test_a_large_look_up_table_costs_no_further_scan_or_shuffle(spark, sample_dir, small_lookup, plan_of, many_tasks):
+    n_pixels = 700_000
+    one = small_lookup.tables["pixels"].drop("src_id").first().asDict()
+    pixels = spark.range(n_pixels).toDF("src_id").withColumns({name: F.lit(value) for name, value in one.items()})
+    larger = small_lookup.tables | {"pixels": materialize(pixels, "many-pixels")}
+    lookup = replace(small_lookup, profile=replace(small_lookup.profile, n_pixels=n_pixels), tables=larger)
+    flashes = read_observations(spark, sample_dir, "raw_flashes")
+    for result in (correct_by_unit(flashes, lookup, HOUR), seen_positions(flashes, lookup)):
+        plan = plan_of(result)
+        assert plan.count("raw_flashes.parquet") == 1 and not re.search(r"\bExchange\b", plan)
+
+
+@pytest.mark.parametrize("job", [incremental_fetch, archive_to_corrected, stream_archive_ingest])
+def test_file_contents_are_shuffled_at_most_once(spark, tmp_path, plans_run, many_tasks, job):
+    name = product_name()
+    archive = {"zip_path": f"{name}.zip", "zip_bytes": zipped((body_name(name), "time,latitude,longitude\n5,0,0"))}
+    others = {"remote_products": [{"product_name": name}], "local_files": [], "lut_native": SMALL_LUT}
+    job(spark, write_tables(tmp_path, zip_archives=[archive], **others))
+    # A plan lists each exchange as first planned and again as run; only the latter feeds a query stage.
+    moved = [re.findall(r"ShuffleQueryStage\nOutput .*\b(?:content|zip_bytes|bodies)#", plan) for plan in plans_run()]
+    assert sum(map(len, moved)) == 1
+
+
+def test_the_questions_about_one_busy_file_are_spread_over_the_tasks(spark, many_tasks):
+    busy = ["1L AS file_id", "'l2lfl' AS product", "DATE '2024-03-25' AS start_date"]
+    questions, zones = spark.range(3_000).selectExpr(*busy, "id AS question"), spark.range(50).selectExpr(*busy, "id")
+    pairs = pair_with_zones(questions, zones, pairs_per_task=1_000)
+    assert pairs.count() == 150_000 and largest_task_share(pairs) < 0.25
+
+
+def test_an_insert_reads_only_the_stored_rows_near_its_own(spark, out_dir, plan_of):
+    keyed = KeyedTable(spark, out_dir, "t", "id long, part int", ["id"], "part", near="id")
+    for first in (0, 100, 105):
+        keyed.insert_missing(spark.range(first, first + 10).withColumn("part", F.lit(0)))
+    assert keyed.read().count() == 25
+    assert "GreaterThanOrEqual(id,105)" in plan_of(keyed.around(spark.range(105, 115), [0]))

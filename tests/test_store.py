@@ -166,6 +166,28 @@ def test_a_tidy_scope_removes_only_the_intermediate_tables_made_inside_it(spark)
     assert Path(before).exists() and not Path(inside).exists() and output.count() == 1
 
 
+def test_a_tidied_job_leaves_only_the_tables_that_its_result_reads(spark):
+    folders = []
+
+    @workspace.tidied
+    def job():
+        first = workspace.materialize(spark.range(3), "first")
+        second = workspace.materialize(first, "second")
+        folders.extend(Path(rows.inputFiles()[0].removeprefix("file:")).parent for rows in (first, second))
+        return second
+
+    assert job().count() == 3
+    assert [folder.exists() for folder in folders] == [False, True]
+    assert "/scratch/" in str(folders[1]) and "/scratch/" not in workspace.output_folder(spark, None)
+
+
+def test_the_combined_table_holds_only_the_flashes_columns(spark, tmp_path, out_dir, many_tasks):
+    times = random.Random(3).sample(range(500), 500)
+    found = maintenance.saved_time_order(spark, write_tables(tmp_path, saved_flashes=list(map(flash, times))), out_dir)
+    assert rows_of(found, "seq_no", "time_ns") == [(time + 1, time) for time in range(500)]
+    assert read_latest(spark, out_dir, "combined").columns == arrow_table("saved_flashes", []).column_names
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = workspace.materialize(spark.range(1), "probe")
     assert spark.conf.get("spark.checkpoint.dir") in stored.inputFiles()[0]
