@@ -13,6 +13,10 @@ BLOCKS = PROSE | frozenset(
     "header hr html li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
 )
 LINK = "a"
+# The names under which tags are scored. Those that only format words count as one, and so do all that are not listed.
+_SCORED_AS = {name: name for name in (*BLOCKS, LINK)} | dict.fromkeys(
+    "abbr b cite code em font i mark q s small span strong sub sup time u".split(), "formatting"
+)
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that the next of their kind closes.
@@ -116,7 +120,7 @@ def _walk(html: str) -> Iterator[tuple[bool, str, int, str, _Element]]:
             if name not in _VOID and not (found["attributes"].endswith("/") and name not in BLOCKS and name != LINK):
                 stack.append(element)
                 n_open[name] += 1
-        yield False, name if name in BLOCKS or name == LINK else "inline", 1, " " * (name in BLOCKS), element
+        yield False, _SCORED_AS.get(name, "other"), 1, " " * (name in BLOCKS), element
 
 
 def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
