@@ -68,20 +68,16 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, until: int = LANDING_SIZE) -> np.ndarray:
     """Round all but at most `until` chances, keeping their expectations, their sum and their sum weighted by size.
 
-    Three documents have a direction that both sums are blind to: the cross product of (1, 1, 1) and their sizes.
-    The larger half of the open documents moves first, so that small ones are left for the landing.
+    Each step aims at deciding the largest open document, so that small ones are left for the landing.
     """
     chances = chances.copy()
     undecided = np.argsort(-sizes, kind="stable")
     while len(undecided := undecided[_is_open(chances[undecided])]) > until:
-        triples = undecided[: 3 * max((len(undecided) - until) // 6, 1)].reshape(-1, 3)
-        direction = np.cross(np.ones(3), sizes[triples])
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chances[triples]
+        now = chances[undecided]
+        direction = _null_direction(now, sizes[undecided])
         forward, backward = _room(now, direction), _room(now, -direction)
-        step = np.where(random.random(len(now)) * (forward + backward) < backward, forward, -backward)
-        moved = now + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - moved.round()) < 1e-12, moved.round(), moved)
+        moved = now + direction * (forward if random.random() * (forward + backward) < backward else -backward)
+        chances[undecided] = np.where(np.abs(moved - moved.round()) < 1e-9, moved.round(), moved)
     return chances
 
 
@@ -90,7 +86,7 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     chances, undecided = chances.copy(), np.flatnonzero(_is_open(chances))
     outcomes = random.permutation(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     excess = outcomes - chances[undecided]
-    miss = np.where(np.abs(excess.sum(axis=1)) < 1 - 1e-9, np.abs(excess @ sizes[undecided]), np.inf)
+    miss = np.where(np.abs(excess.sum(axis=1)) < 1 - 1e-6, np.abs(excess @ sizes[undecided]), np.inf)
     chances[undecided] = outcomes[miss.round(6).argmin()]
     return chances
 
@@ -99,10 +95,19 @@ def _is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
-def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each row can move in its direction before it meets a face of the unit cube."""
-    with np.errstate(divide="ignore"):
-        return (np.where(direction > 0, 1 - chances, chances) / np.abs(direction)).min(axis=1)
+def _null_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A change to which both sums are blind: the first document gains 1, and the others, by their variance, yield."""
+    if sizes[1] == sizes[-1]:
+        return np.pad([1.0, -1.0], (len(sizes) - 2, 0))
+    shares = chances[1:] * (1 - chances[1:])
+    shares /= shares.sum()
+    deviations = sizes - shares @ sizes[1:]
+    return np.append(1, -shares * (1 + deviations[0] * deviations[1:] / (shares @ deviations[1:] ** 2)))
+
+
+def _room(chances: np.ndarray, direction: np.ndarray) -> float:
+    """How far the chances can move in a direction before they meet a face of the unit cube."""
+    return 1 / max((direction / (1 - chances)).max(), (-direction / chances).max())
 
 
 def _unit() -> Column:
