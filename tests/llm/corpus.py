@@ -6,6 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int"
 # Names that the operators use themselves, in results or on the way.
 CLASHING = (
     "row size copies unit stratum kept digest node label spans parts bytes rest text_key length offset piece score "
@@ -27,6 +28,12 @@ def edited(text: str, seed: object, n_edits: int) -> str:
     return " ".join(words)
 
 
+def with_symbols(text: str, share: float) -> str:
+    """Made-up junk: the text with symbols after a share of its words."""
+    draw = random.Random(text)
+    return " ".join(word + "###" * (draw.random() < share) for word in text.split(" "))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall("[^\x20\x09-\x0d]+", text or "")
 

@@ -6,13 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from fulmen.llm.minhash import CirculantMinHash, Similarity
 from fulmen.llm.near_duplicates import NearDuplicates
 from fulmen.llm.queries import near_duplicate_groups
 from tests import brute_force
+from tests.comparison import assert_matches_definition
 from tests.llm.corpus import documents, edited, prose, words_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -79,7 +79,5 @@ def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     assert sorted(after.collect()) == sorted(set(before.where("doc_id != 7").collect()))
 
 
-def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/documents.parquet")
-    expected = groups_of_all_pairs(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
-    assert Counter(map(tuple, near_duplicate_groups(spark, sample_dir).collect())) == expected
+def test_the_job_matches_its_definition(spark, sample_dir, corpus_database):
+    assert_matches_definition(near_duplicate_groups(spark, sample_dir), corpus_database, "near_duplicate_groups")
