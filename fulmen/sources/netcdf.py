@@ -58,7 +58,7 @@ def write_netcdf(observations: DataFrame, folder: str, key: str, rows_per_file:
         columns = rows.sort_by("_row").drop_columns([key, "_row", "_part"]).rename_columns({"time_ns": "time"})
         variables = {column: _as_variable(column, columns[column]) for column in ["time", *columns.column_names]}
         content = gzip.compress(encode(variables, {"title": data_set}), COMPRESSION_LEVEL, mtime=0)
-        with SharedFolder(folder).create(name) as file:
+        with SharedFolder(version).create(name) as file:
             file.write(content)
         return pa.table({key: [data_set], "file_name": [name], "n_obs": [len(rows)], "size_bytes": [len(content)]})
 
