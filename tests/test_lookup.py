@@ -115,9 +115,10 @@ def test_loose_regrid_gives_a_near_pixel_and_its_distance(spark, tmp_path):
 
 
 @pytest.mark.parametrize("wander", [0, 0.3])
-def test_stored_grid_equals_brute_force(spark, tmp_path, out_dir, wander):
+def test_stored_grid_equals_brute_force(spark, tmp_path, out_dir, reports, wander):
     native = random_lut(6, wander)
     summary = lut_grid_build(spark, write_tables(tmp_path, lut_native=native), out_dir)
+    assert f"months exist: True. They share their pixel positions: {not wander}" in reports.text
     june = {row["src_id"]: row for row in native if row["month_no"] == 6}
     cells = nearest_by_brute_force([(row["src_id"], row["lat"], row["lon"]) for row in june.values()])
 

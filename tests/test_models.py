@@ -15,13 +15,14 @@ from fulmen.sources.store import read_latest
 from tests.samples import NAN, flash, ns, pixel, rows_of, write_tables
 
 
-def test_noise_is_recognised_in_later_events(spark, sample_dir, out_dir):
+def test_noise_is_recognised_in_later_events(spark, sample_dir, out_dir, reports):
     scored = noise_event_classifier(spark, sample_dir, out_dir).toArrow().to_pandas()
     test = scored[scored.is_test]
     noise, lightning = test.is_noise.sum(), (~test.is_noise).sum()
     area_under_curve = (test.score.rank()[test.is_noise].sum() - noise * (noise + 1) / 2) / (noise * lightning)
     assert area_under_curve >= 0.85
     assert scored.score.between(0, 1).all() and Path(out_dir, "noise_model").exists()
+    assert "Area under the ROC curve on the test events: 0." in reports.text
 
 
 def test_test_events_do_not_teach_the_classifier_and_odd_windows_are_scored(spark, tmp_path):
@@ -44,7 +45,7 @@ def test_test_events_do_not_teach_the_classifier_and_odd_windows_are_scored(spar
     assert scores[60][1:3] == (True, False) and scores[60][3] > 0.8 > 0.2 > scores[61][3]
 
 
-def test_surrogate_predicts_months_it_has_not_seen(spark, sample_dir):
+def test_surrogate_predicts_months_it_has_not_seen(spark, sample_dir, reports):
     native = pd.read_parquet(f"{sample_dir}/lut_native.parquet")
     native = native[np.cos(np.radians(native.lat)) * np.cos(np.radians(native.lon)) >= 0.5]
     rows = native.merge(lut_surrogate_model(spark, sample_dir).toArrow().to_pandas(), "outer", validate="1:1")
@@ -56,9 +57,9 @@ def test_surrogate_predicts_months_it_has_not_seen(spark, sample_dir):
     }
     for name, target in targets.items():
         assert np.isfinite(rows[f"pred_{name}"]).all()
-        assert math.sqrt(
-            ((rows[f"pred_{name}"] - target)[rows.is_test] ** 2).mean()
-        ) <= 0.1 * target[rows.is_test].std()
+        error = math.sqrt(((rows[f"pred_{name}"] - target)[rows.is_test] ** 2).mean())
+        assert error <= 0.1 * target[rows.is_test].std()
+    assert "Root mean squared errors on the test months" in reports.text
 
 
 def test_surrogate_ignores_test_months_and_fills_defects(spark, tmp_path):
@@ -100,11 +101,13 @@ def test_flash_types_use_the_greatest_sound_measures_and_tolerate_constant_ones(
     assert rows_of(found) == [(flash_id, flash_id - 1, 0.0) for flash_id in (1, 2, 3, 4)]
 
 
-def test_nowcast_beats_predicting_no_change(spark, large_sample_dir):
+def test_nowcast_beats_predicting_no_change(spark, large_sample_dir, reports):
     slots = lightning_nowcast(spark, large_sample_dir).toArrow().to_pandas()
     test = slots[slots.is_test]
     assert np.isfinite(slots.predicted).all() and (slots.predicted >= 0).all()
-    assert ((test.predicted - test.n_next) ** 2).mean() < ((test.n_now - test.n_next) ** 2).mean()
+    errors = [((guess - test.n_next) ** 2).mean() for guess in (test.predicted, test.n_now)]
+    assert errors[0] < errors[1]
+    np.testing.assert_allclose(next(note.args for note in reports.records if "squared error" in note.msg), errors)
 
 
 def test_nowcast_counts_distinct_flashes_and_cannot_see_the_future(spark, tmp_path):

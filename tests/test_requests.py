@@ -120,9 +120,10 @@ def test_odd_requests_match_the_definition(spark, odd_queue, job):
     assert_matches_definition(result, database_of(odd_queue), job.__name__)
 
 
-def test_requests_without_files_are_reported(spark, tmp_path, out_dir):
+def test_requests_without_files_are_reported(spark, tmp_path, out_dir, reports):
     requests = [{"product": "l2lfl", "period_text": text} for text in ("2024032511", "2024032510", "never")]
     files = [{"file_name": "LI-2-LFL-", "start_time": NOON, "end_time": NOON + MINUTE}]
     found = queue.request_file_scan(spark, write_tables(tmp_path, run_requests=requests, local_files=files), out_dir)
     assert rows_of(found, "request_id") == [(1,)]
     assert rows_of(read_latest(spark, out_dir, "requests_without_files"), "request_id") == [(2,)]
+    assert "1 requests find no file" in reports.text

@@ -15,7 +15,7 @@ from fulmen.streaming.ingest import ArchiveIngest, NewProducts, stream_archive_i
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.pairs import FlashGroupJoin
 from fulmen.streaming.windows import GridAccumulation
-from tests.samples import NOON, body_name, flash, land, ns, product_name, rows_of, table, write_tables, zipped
+from tests.samples import NOON, body_name, files_in, flash, land, ns, product_name, rows_of, table, write_tables, zipped
 
 MINUTE = timedelta(minutes=1)
 
