@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.llm.html_tokens import BLOCKS, LINK, PROSE, Kind, Zone, tokenize
+from fulmen.llm.html_tokens import BLOCKS, LINK, PROSE, Kind, Token, Zone, tokenize
 from fulmen.llm.words import usable_text
 
 # A tag that never occurs in main text costs as much as this many words of main text earn.
@@ -26,6 +26,8 @@ TAG_COST = 3.25
 LEAST_TAG_COST = 0.001
 # What is assumed of a kind of token counts as much as this many labelled tokens.
 PRIOR_STRENGTH = 5
+# Other sites may put their text where no labelled page does, so a word keeps at least this share of its assumed worth.
+LEAST_OF_PRIOR = 0.75
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ class TokenWeights:
     def of(self, kind: Kind) -> float:
         n_main, n = self.counts.get(kind, (0, 0))
         share = (n_main + PRIOR_STRENGTH * _assumed_share(kind)) / (n + PRIOR_STRENGTH)
-        return share if kind.is_word else -max(TAG_COST * (1 - share), LEAST_TAG_COST)
+        if kind.is_word:
+            return max(share, LEAST_OF_PRIOR * _assumed_share(kind))
+        return -max(TAG_COST * (1 - share), LEAST_TAG_COST)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -81,11 +85,18 @@ def best_run(scores: Iterable[float]) -> slice:
 def _main_text(html: str, weights: TokenWeights, known: dict[Kind, float]) -> str:
     tokens = tokenize(html)
     known.update((kind, weights.of(kind)) for kind in {token.kind for token in tokens} - known.keys())
-    region = tokens[best_run(known[token.kind] * token.size for token in tokens)]
+    region = tokens[_whole_blocks(tokens, best_run(known[token.kind] * token.size for token in tokens))]
     shown = (token.text for token in region if not (token.kind.is_word and token.kind.zone == Zone.FURNITURE))
     return " ".join("".join(shown).split())
 
 
+def _whole_blocks(tokens: list[Token], run: slice) -> slice:
+    """The run, widened so that it neither starts nor ends inside a block."""
+    breaks = [place for place, token in enumerate(tokens) if token.text and not token.kind.is_word]
+    start = max((place for place in breaks if place < run.start), default=0)
+    return slice(start, min((place for place in breaks if place >= run.stop), default=len(tokens))) if run.stop else run
+
+
 def _assumed_share(kind: Kind) -> float:
     """How likely a token is to belong to the main text, before any page has been seen."""
     if kind.zone != Zone.UNMARKED:

@@ -28,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# The marks of main text. A page is judged by the highest that it uses.
+_MAIN, _ARTICLE = 1, 2
 
 # Anything left open runs to the end of the page, as in a browser; so no input takes more than linear time.
 _MARKUP = re.compile(
@@ -68,7 +70,7 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element with what it inherits. `mark` is 2 within an article, else 1 within the main part."""
+    """An open element with what it inherits."""
 
     name: str = ""
     holder: str = "body"
@@ -124,15 +126,17 @@ def _walk(html: str) -> Iterator[tuple[bool, str, int, str, _Element]]:
 
 
 def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
-    furniture, mark = name in _FURNITURE, {"article": 2, "main": 1}.get(name, 0)
+    mark = {"article": _ARTICLE, "main": _MAIN}.get(name, 0)
+    # An article within an article is a comment on it.
+    furniture = name in _FURNITURE or mark == parent.mark == _ARTICLE
     if attribute_text and name not in ("html", "body", "main"):
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
         if names := " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes):
             words = _NAME_PART.findall(_DESCRIPTIVE.sub("", names))
             furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
         furniture |= "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        mark = mark or int(attributes.get("role") == "main")
+        mark = mark or _MAIN * (attributes.get("role") == "main")
     # A form or a layout box around the main part does not make furniture of it.
-    furniture |= parent.furniture and mark != 1
+    furniture |= parent.furniture and mark != _MAIN
     holder = name if name in BLOCKS or name == LINK else parent.holder
     return _Element(name, holder, furniture, max(mark, parent.mark))

@@ -51,6 +51,8 @@ def test_articles_come_out_whole_and_without_furniture(spark, weights):
         "<form><main><ul><li>one<li>two</ul><table><td>3<td>4</table><p hidden>no</main></form>": "one two 3 4",
         f"<article>{f'<p>{first}' * 5_000}": " ".join([first] * 5_000),
         "<div>" * 50_000 + "deep &#" + "9" * 5_000 + "<a href='" * 50_000: "deep �",
+        f"{MENU}<p><a href=/>Linked</a> {first} <a href=/>end</a>.</p>": f"Linked {first} end.",
+        f"<article><p>{first}<article><p>{noise}</article></article>": first,
         "plain text": "plain text",
         f"<nav>{MENU}</nav>": "",
         "": "",
