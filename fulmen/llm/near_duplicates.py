@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from fulmen.llm.minhash import CirculantMinHash, Similarity
 from fulmen.llm.words import portions, usable_text
-from fulmen.operators.components import connected_components, label_nodes, lowest_partners
+from fulmen.operators.components import label_nodes, lowest_partners
 from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.workspace import materialize, tidy_scope
 
-# A block holds about this many shingles, and a text counts as at least `LEAST_WEIGHT` of them.
+# A block holds about this many shingles, and a text counts as at least `LEAST_WEIGHT` and at most a block.
 BLOCK_SHINGLES = 200_000
 LEAST_WEIGHT = 500
 
@@ -45,7 +45,7 @@ class NearDuplicates:
         with tidy_scope(documents.sparkSession) as keep:
             signed = materialize(_signed(texts, self.similarity, self.minhash), "signatures")
             linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            weight = F.greatest(F.max("n_shingles"), F.lit(LEAST_WEIGHT)).alias("weight")
+            weight = F.expr(f"least(greatest(max(n_shingles), {LEAST_WEIGHT}), {self.block_shingles}) AS weight")
             originals = linkable.groupBy("digest").agg(
                 F.min("doc_id").alias("node"), F.count("*").alias("n"), weight, F.first("buckets").alias("buckets")
             )
