@@ -24,13 +24,14 @@ def licenses_without_pruning(text: str, threshold: float) -> list[str]:
 def test_notices_are_found_however_they_are_laid_out(spark):
     grant = next(text for name, text in STANDARD_TEMPLATES if text.startswith("Permission is hereby"))
     commented = "/* Title\n *\n * " + grant.replace(", ", ",\n * ") + "\n *\n * " + prose(0, 300)
+    tied = ["CC-BY-NC-4.0", "LicenseRef-all-rights-reserved"]
     cases = [
         (None, None, []),
         ("", None, []),
         ("The license fee was reserved under version two of the public rights act.", None, []),
         (commented, "MIT", ["MIT"]),
         (f"{prose(1, 200_000)}. RELEASED UNDER THE MIT LICENCE! {prose(2, 50)}", "MIT", ["MIT"]),
-        ("All rights reserved.\nLicensed under CC BY-NC 4.0", "CC-BY-NC-4.0", ["CC-BY-NC-4.0", STANDARD_TEMPLATES[-1][0]]),
+        ("All rights reserved.\nLicensed under CC BY-NC 4.0", tied[0], tied),
     ]
     rows = [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)]
     found = rows_of(scan_licenses(documents(spark, [(None, None), *rows, rows[-1]])))

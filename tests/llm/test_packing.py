@@ -57,7 +57,7 @@ def test_encoding_word_by_word_changes_no_id(spark, vocabulary):
     parts = ["a", " ", "\n", "é", "\xa0", "'s", "1", "<|endoftext|>"]
     texts = [None, "", *map("".join, itertools.product(parts, repeat=4))]
     pieces = token_pieces(documents(spark, list(enumerate(texts))), tokenizer_file(vocabulary), 1024, 2)
-    assert [ids for _, ids in rows_of(pieces, "doc_id", "ids")] == [ids.tobytes() for ids in plain_ids(texts, vocabulary)]
+    assert rows_of(pieces, "doc_id", "ids") == list(enumerate(map(bytes, plain_ids(texts, vocabulary))))
 
 
 def test_odd_documents_can_be_read_back_from_the_sequences(spark, many_tasks):

@@ -18,6 +18,7 @@ from tests.llm.corpus import LABELS, documents, prose, with_clashes, with_symbol
 from tests.samples import frame, rows_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+TEXTS = st.lists(st.sampled_from(["a ", "a ", "b ", "\n", "\r", "é#", "😀", "\xa0", "\x1c"])).map("".join)
 
 
 def counts_by_loops(text: str | None) -> tuple[int, ...]:
@@ -31,13 +32,13 @@ def counts_by_loops(text: str | None) -> tuple[int, ...]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b ", "\n", "\r", "é#", "😀", "\xa0", "\x1c"])).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_statistics_equal_plain_loops(texts):
     found = text_statistics(pa.array(texts), Words.of(pa.array(texts)))
     assert list(zip(*map(found.get, COUNTS))) == list(map(counts_by_loops, texts))
 
 
-@pytest.mark.parametrize(("at_most", "trials"), [(0, 0), (0, 59), (3, 100), (5, 100), (20, 100), (100, 100), (70, 2000)])
+@pytest.mark.parametrize(("at_most", "trials"), [(0, 0), (0, 59), (3, 100), (5, 100), (20, 99), (9, 9), (70, 2000)])
 def test_the_binomial_tail_is_exact(at_most, trials):
     chance = Fraction(1, 20)
     exact = sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(at_most + 1))

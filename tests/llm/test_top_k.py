@@ -33,8 +33,10 @@ def test_clear_winners_are_known_after_the_first_reading():
 
 def test_odd_vectors_and_ties_across_shards_equal_all_pairs(spark, many_tasks):
     usable = list(enumerate((np.random.default_rng(1).integers(-2, 3, (150, 4)) / 4).tolist()))
-    usable += [(200 + n, [0.5] * 4) for n in range(60)] + [(-20, [-0.001]), (300, []), (301, [2.0**24, -(2.0**24), 1.0])]
-    unusable = [(400, None), (401, [1.0, None]), (402, [NAN]), (403, [-math.inf]), (None, [1.0]), usable[0], (3, [-9.0])]
+    usable += [(200 + n, [0.5] * 4) for n in range(60)]
+    usable += [(-20, [-0.001]), (300, []), (301, [2.0**24, -(2.0**24), 1.0])]
+    unusable = [(400, None), (401, [1.0, None]), (402, [NAN]), (403, [-math.inf]), (None, [1.0])]
+    unusable += [usable[0], (3, [-9.0])]
     vectors = quantize(with_clashes(frame(spark, "vec_id long, embedding array<float>", usable + unusable)), 64)
 
     whole = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in usable}
