@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SPLIT = 250_000
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# Enough for a key to cover all tasks evenly; more splits would only copy its partners.
+SPLITS_PER_TASK = 32
 # Spreads rows that have no id of their own, copies included, by the partition they come from.
 BY_ORIGIN = "spark_partition_id()"
 
@@ -23,8 +25,9 @@ class HotKeys:
     @classmethod
     def among(cls, sizes: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> "HotKeys":
         """Find them from the number of rows `n` of each key."""
+        most_splits = SPLITS_PER_TASK * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = sizes.where(f"n > {rows_per_split}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
-        hot = hot.selectExpr(*keys, f"ceil(n / {rows_per_split}) AS _splits")
+        hot = hot.selectExpr(*keys, f"least(ceil(n / {rows_per_split}), {most_splits}) AS _splits")
         found = hot.collect()
         return cls(list(keys), F.broadcast(sizes.sparkSession.createDataFrame(found, hot.schema)) if found else None)
 
