@@ -26,6 +26,8 @@ from fulmen.sources.workspace import materialize, tidy_scope
 
 # A block stops flying with this many documents open, or up to two fewer. Landing tries all their outcomes.
 LANDING_SIZE = 10
+# In the landing, one document too many or too few is as bad as missing the words by this share of a mean document.
+DOCUMENT_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class Recipe:
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Per input row: doc_id, its `size` in words, `source_size`, the source's `target`, `taken`, `copies`, source.
 
-    A source's `taken` words come as near to its target as the landing allows, and its number of documents is
-    within one of the expected. Only the documents that land can deviate from their probability. The result
-    depends on the rows and the seed alone, not on their order or partitioning.
+    A source's `taken` words, and after them its number of documents, come as near to their targets as the landing
+    allows. Only the documents that land can deviate from their probability. The result depends on the rows and the
+    seed alone, not on their order or partitioning.
 
     A null source is a source of its own. A null or empty text has size 0. Rows that are equal in every column all
     count, and share their copies evenly.
@@ -82,11 +84,12 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, unt
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Round the last open chances: of the outcomes within one document of the expected, the closest in words."""
+    """Round the last open chances to the outcome that misses the expected words and documents least."""
     chances, undecided = chances.copy(), np.flatnonzero(_is_open(chances))
     outcomes = random.permutation(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     excess = outcomes - chances[undecided]
-    miss = np.where(np.abs(excess.sum(axis=1)) < 1 - 1e-6, np.abs(excess @ sizes[undecided]), np.inf)
+    whole_documents = np.floor(np.abs(excess.sum(axis=1)) + 1e-6)
+    miss = np.abs(excess @ sizes[undecided]) + DOCUMENT_PENALTY * sizes.mean() * whole_documents
     chances[undecided] = outcomes[miss.round(6).argmin()]
     return chances
 
