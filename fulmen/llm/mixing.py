@@ -28,6 +28,9 @@ from fulmen.sources.workspace import materialize, tidy_scope
 LANDING_SIZE = 10
 # In the landing, one document too many or too few is as bad as missing the words by this share of a mean document.
 DOCUMENT_PENALTY = 0.1
+# A source's last block flies until it lands within this share of its expected words, but no more often than this.
+CLOSE_ENOUGH = 0.01
+MAX_FLIGHTS = 8
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Per input row: doc_id, its `size` in words, `source_size`, the source's `target`, `taken`, `copies`, source.
 
     A source's `taken` words, and after them its number of documents, come as near to their targets as the landing
-    allows. Only the documents that land can deviate from their probability. The result depends on the rows and the
-    seed alone, not on their order or partitioning.
+    allows. Documents deviate from their probability only in a source's last block, and only for that aim. The result
+    depends on the rows and the seed alone, not on their order or partitioning.
 
     A null source is a source of its own. A null or empty text has size 0. Rows that are equal in every column all
     count, and share their copies evenly.
@@ -94,6 +97,17 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
+def fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Round all chances. A flight is repeated if it ends wide of the words, as where one document dominates."""
+    attempts = []
+    while len(attempts) < MAX_FLIGHTS:
+        outcome = land(fly(chances, sizes, random), sizes, random)
+        attempts.append((abs((outcome - chances) @ sizes), outcome))
+        if attempts[-1][0] <= CLOSE_ENOUGH * (chances @ sizes):
+            break
+    return min(attempts, key=lambda attempt: attempt[0])[1]
+
+
 def _is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
@@ -159,10 +173,8 @@ def _fly_blocks(blocks: DataFrame, reach: int, seed: list[int]) -> DataFrame:
     def sample(block: pa.Table) -> pa.Table:
         block = block.sort_by("unit")
         random = np.random.default_rng([*seed, *block["unit"][0].as_py()])
-        sizes = block["size"].to_numpy()
-        chances = fly(block["chance"].to_numpy(), sizes, random)
-        if block["n"][0].as_py() <= reach:
-            chances = land(chances, sizes, random)
+        step = fly_and_land if block["n"][0].as_py() <= reach else fly
+        chances = step(block["chance"].to_numpy(), block["size"].to_numpy(), random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     return blocks.groupBy("stratum", "block").applyInArrow(sample, blocks.schema)

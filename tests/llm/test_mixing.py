@@ -24,7 +24,7 @@ def test_the_flight_keeps_both_totals_and_every_documents_probability():
 
 def test_the_landing_takes_the_outcome_closest_in_words():
     landed = land(np.array([1, 0.5, 0.5, 0.5, 0.5]), np.array([99, 10, 25, 31, 70]), np.random.default_rng(0))
-    assert landed @ [99, 10, 25, 31, 70] in (99 + 56, 99 + 80)
+    assert landed @ [99, 10, 25, 31, 70] in (99 + 66, 99 + 70)
 
 
 def test_targets_are_capped_reshared_and_met_through_several_levels(spark, many_tasks):
