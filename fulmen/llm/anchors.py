@@ -11,8 +11,10 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-# So many windows are worked on at once, which bounds the memory for a text of any length.
-_WINDOWS_AT_ONCE = 2**16
+# So many windows are worked on at once, which fits the processor's cache whatever the length of a text.
+_WINDOWS_AT_ONCE = 15_000
+# Stands for the windows that run from one text into the next.
+_NO_ANCHOR = -1
 # The odd number nearest to 2 ** 32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 
@@ -26,32 +28,40 @@ class Anchors(NamedTuple):
     end: np.ndarray
 
 
-def find_anchors(text: bytes, length: int) -> tuple[Anchors, list[tuple[int, int]]]:
-    """The anchors of a text of at least `length` bytes, and the ranges in which it merely repeats a short period.
+class Ranges(NamedTuple):
+    start: np.ndarray
+    end: np.ndarray
+
+
+def find_anchors(joined: bytes, ends: np.ndarray, length: int) -> tuple[Anchors, Ranges]:
+    """The anchors of joined texts that end at `ends`, and the ranges in which a text merely repeats a short period.
 
     Such a range has an anchor in every period and consists of repeated windows. Only its first periods keep their
-    anchors, since every later window equals one of theirs.
+    anchors, since every later window equals one of theirs. Each text must have at least `length` bytes.
     """
-    phrase, data = (length + 1) // 2, np.frombuffer(text, np.uint8)
-    n_windows, found, previous = len(text) - length + 1, [], -1
+    phrase, data = (length + 1) // 2, np.frombuffer(joined, np.uint8)
+    n_windows, found, previous = len(joined) - length + 1, [], _NO_ANCHOR
     for first in range(0, n_windows, _WINDOWS_AT_ONCE):
         chosen = first + _minimizers(data[first : first + _WINDOWS_AT_ONCE + length - 1], length, phrase)
-        starts = np.flatnonzero(np.diff(chosen, prepend=previous))
+        for border in ends[slice(*np.searchsorted(ends, [first, first + len(chosen) + length]))] - first:
+            chosen[max(border - length + 1, 0) : border] = _NO_ANCHOR
+        starts = np.flatnonzero(np.append(chosen[0] != previous, chosen[1:] != chosen[:-1]))
         found.append((chosen[starts], first + starts))
         previous = chosen[-1]
     at, start = map(np.concatenate, zip(*found))
     end = np.append(start[1:], n_windows) + length - 1
-    symbol = np.array([xxhash.xxh3_64_intdigest(text[place : place + phrase]) >> 1 for place in at.tolist()])
+    symbol = np.array([xxhash.xxh3_64_intdigest(joined[place : place + phrase]) >> 1 for place in at.tolist()])
 
-    needed, periodic = np.ones(len(at), bool), []
-    runs = np.flatnonzero(np.diff(symbol[1:] == symbol[:-1], prepend=False, append=False)).reshape(-1, 2)
-    for first, last in runs.tolist():
+    needed, periodic = at != _NO_ANCHOR, []
+    goes_on = (symbol[1:] == symbol[:-1]) & needed[1:] & needed[:-1]
+    for first, last in np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2).tolist():
         low, high, period = at[first], at[last] + phrase, at[first + 1] - at[first]
-        if high - low >= length + period and text[low : high - period] == text[low + period : high]:
+        if high - low >= length + period and joined[low : high - period] == joined[low + period : high]:
             periodic.append((low, high))
             run = slice(first, last + 1)
             needed[run] = (start[run] < low + period) | (end[run] > high)
-    return Anchors(symbol[needed], at[needed], start[needed], end[needed]), periodic
+    anchors = Anchors(symbol[needed], at[needed], start[needed], end[needed])
+    return anchors, Ranges(*np.array(periodic, np.int64).reshape(-1, 2).T)
 
 
 def _minimizers(data: np.ndarray, length: int, phrase: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulmen.llm.anchors import Anchors, find_anchors
+from fulmen.llm.anchors import Anchors, Ranges, find_anchors
 from fulmen.llm.suffix_array import suffix_ranks
 from fulmen.llm.words import portions
 from fulmen.operators.skew import HotKeys
@@ -34,7 +34,7 @@ ORDER_DEPTH = 9
 # So many neighbouring suffixes are compared at once, whatever they have in common.
 BLOCK_SUFFIXES = 2048
 
-_SPAN = ("start", "end")
+_SPAN = Ranges._fields
 _FINDING = pa.schema({"text_key": pa.binary(), "start": pa.int64(), "end": pa.int64(), "window": pa.binary()})
 
 
@@ -113,20 +113,18 @@ def _text_key() -> Column:
 
 
 def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    def lists(tables: list[np.ndarray], names: tuple[str, ...]) -> pa.Array:
-        offsets = np.cumsum([0, *map(len, tables)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(np.concatenate(tables).T, names))
+    def per_text(found: Anchors | Ranges, borders: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(found.start, borders).astype(np.int32)
+        origin = np.repeat(borders[:-1], np.diff(offsets))
+        fields = [values if name == "symbol" else values - origin for name, values in found._asdict().items()]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, found._fields))
 
     for batch in batches:
         for part in portions(batch["bytes"]):
-            anchors, periodic = zip(*(find_anchors(text, length) for text in batch["bytes"][part].to_pylist()))
-            yield pa.record_batch(
-                {
-                    "text_key": batch["text_key"][part],
-                    "anchors": lists([np.column_stack(own) for own in anchors], Anchors._fields),
-                    "periodic": lists([np.array(own, np.int64).reshape(-1, 2) for own in periodic], _SPAN),
-                }
-            )
+            texts = batch["bytes"][part].to_pylist()
+            borders = np.cumsum([0, *map(len, texts)])
+            anchors, periodic = (per_text(own, borders) for own in find_anchors(b"".join(texts), borders[1:], length))
+            yield pa.record_batch({"text_key": batch["text_key"][part], "anchors": anchors, "periodic": periodic})
 
 
 def _shared_phrases(anchors: DataFrame, length: int) -> DataFrame:
@@ -157,13 +155,14 @@ def _compare_block(block: pa.Table, length: int) -> pa.Table:
     symbol, at, start, end = (block[name].to_numpy() for name in Anchors._fields)
     # Rows are aligned on their anchors, so equal windows lie in the same columns.
     reach = length // 2
-    position = (at - reach)[:, None] + np.arange(reach + length)
-    data = np.zeros(position.shape, np.uint8)
-    data[(position >= start[:, None]) & (position < end[:, None])] = bytearray().join(block["context"].to_pylist())
-    position = position[:, : reach + 1]
-    owned = (position >= start[:, None]) & (position + length <= end[:, None])
-
-    differences = np.pad(np.cumsum(data[1:] != data[:-1], axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+    origin, columns = at - reach, np.arange(reach + length, dtype=np.int32)
+    low, high = ((edge - origin).astype(np.int32)[:, None] for edge in (start, end))
+    data = np.zeros((len(at), len(columns)), np.uint8)
+    data[(columns >= low) & (columns < high)] = bytearray().join(block["context"].to_numpy())
+    owned = (columns[: reach + 1] >= low) & (columns[: reach + 1] <= high - length)
+
+    # These counts may wrap round, but not within one window.
+    differences = np.pad(np.cumsum(data[1:] != data[:-1], axis=1, dtype=np.min_scalar_type(length)), ((0, 0), (1, 0)))
     equal = (differences[:, length:] == differences[:, : reach + 1]) & owned[1:] & owned[:-1]
     as_previous = np.pad(equal, ((1, 0), (0, 0)))
     repeated = as_previous | np.pad(equal, ((0, 1), (0, 0)))
@@ -181,13 +180,13 @@ def _compare_block(block: pa.Table, length: int) -> pa.Table:
     first = np.unique(name, return_index=True)[1]
     passed_on = first[at_border[row[first]]]
     digests = [hashlib.blake2b(window, digest_size=16).digest() for window in windows[passed_on]]
-    open_start = position[row[passed_on], column[passed_on]]
+    open_start = (origin[row] + column)[passed_on]
     open_windows = [block["text_key"].take(row[passed_on]), open_start, open_start + length, digests]
 
     edge_row, edge = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
-    edge = edge + position[edge_row, 0]
+    edge = edge + origin[edge_row]
     spans = [block["text_key"].take(edge_row[::2]), edge[::2], edge[1::2] + length - 1, pa.nulls(len(edge) // 2)]
-    return pa.concat_tables([pa.table(columns, schema=_FINDING) for columns in (spans, open_windows)])
+    return pa.concat_tables([pa.table(found, schema=_FINDING) for found in (spans, open_windows)])
 
 
 def _repeated_across_blocks(findings: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ def _ranks(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
     residue = F.expr(f"place DIV {stride} % 3")
     with tidy_scope(symbols.sparkSession) as keep:
         triples = _with_following(symbols, "symbol", stride)
-        sample = _sort_and_count(triples.where(residue != 0), ["symbol", "symbol_1", "symbol_2"])
-        if depth <= 3 or sample.where("NOT is_new").isEmpty():
-            sample_ranks = sample.select(*_SUFFIX, F.col("rows_before").alias("rank"))
+        sample, n_equal = _sort_and_count(triples.where(residue != 0), ["symbol", "symbol_1", "symbol_2"], ["true"])
+        if depth <= 3 or not n_equal:
+            sample_ranks = sample.select(*_SUFFIX, F.col("before_0").alias("rank"))
         else:
             names = sample.select(*_SUFFIX, F.col("name").alias("symbol"))
             sample_ranks = _ranks(names, math.ceil(depth / 3), 3 * stride)
@@ -60,72 +60,60 @@ def _merge(suffixes: DataFrame) -> DataFrame:
     Residue 0 is sorted once together with residue 1, where both reach the sample after one symbol, and once together
     with residue 2, where they do after two. A rank is the sum of what precedes the suffix in these two lists.
     """
-    listed = suffixes.selectExpr("*", "explode(IF(residue = 0, array(1L, 2L), array(residue))) AS list").selectExpr(
-        *_SUFFIX,
-        "list",
-        "symbol",
-        "IF(list = 1, rank_1, symbol_1) AS second",
-        "IF(list = 1, 0, rank_2) AS third",
-        "rank",
-        "residue = 0 AS marked",
-    )
-    counted = _sort_and_count(listed, ["list", "symbol", "second", "third"])
-    in_first_list, remaining = counted.where("list = 1").agg(F.count("*"), F.count_if("marked")).first()
-    preceding = f"""CASE
-        WHEN list = 1 THEN IF(marked, rows_before, rank + marked_before)
-        WHEN marked THEN rows_before - marked_before - {in_first_list - remaining}
-        ELSE rank + marked_before - {remaining}
-    END"""
+    further = "IF(list = 1, rank_1, symbol_1) AS second", "IF(list = 1, 0, rank_2) AS third"
+    listed = suffixes.selectExpr("*", "explode(IF(residue = 0, array(1L, 2L), array(residue))) AS list")
+    listed = listed.selectExpr(*_SUFFIX, "rank", "symbol", "list", *further)
+    kinds = [f"list = {number} AND rank IS {sampled} NULL" for number in (1, 2) for sampled in ("", "NOT")]
+    counted, _ = _sort_and_count(listed, ["symbol", "list", "second", "third"], kinds)
+    preceding = "array(before_0 + before_1, rank + before_0, before_3, rank + before_2)[kind]"
     return counted.groupBy(_SUFFIX).agg(F.sum(F.expr(preceding)).alias("rank"))
 
 
-def _sort_and_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort suffixes by `keys`, and add `rows_before` and, of the rows that are `marked`, `marked_before`.
+def _sort_and_count(rows: DataFrame, keys: Sequence[str], kinds: Sequence[str]) -> tuple[DataFrame, int]:
+    """Sort suffixes by `keys`, which give way to a `name` that rises by one with each new key.
 
-    Also adds whether a row's keys are new, `is_new`, and a `name` that rises by one with each new key.
-    Each range is counted by its task, and the totals, one row per task, are added up here.
+    Each row meets one of the conditions `kinds`, its `kind`, and `before_<k>` counts the earlier rows of kind k.
+    Also gives the number of rows whose key is not new. Each range is counted by its task, and the totals, from two
+    rows per task, are added up here.
     """
-    if "marked" not in rows.columns:
-        rows = rows.withColumn("marked", F.lit(False))
-    ordered = rows.repartitionByRange(*keys, *_SUFFIX).sortWithinPartitions(*keys, *_SUFFIX)
+    counts = [*(f"before_{kind}" for kind in range(len(kinds))), "name"]
+    kinded = rows.withColumn("kind", F.expr(f"array_position(array({', '.join(kinds)}), true) - 1").cast("int"))
+    ordered = kinded.repartitionByRange(*keys, *_SUFFIX).sortWithinPartitions(*keys, *_SUFFIX)
     ordered = ordered.withColumn("part", F.spark_partition_id())
-    added = "rows_before bigint, marked_before bigint, name bigint, is_new boolean, is_last boolean"
-    counted = ordered.mapInArrow(lambda batches: _count(batches, keys), f"{ordered.schema.toDDL()}, {added}")
+    layout = [ordered.drop(*keys).schema.toDDL(), *(f"{name} bigint" for name in counts), "key array<bigint>"]
+    counted = ordered.mapInArrow(lambda batches: _count(batches, keys, counts), ", ".join(layout))
     counted = materialize(counted, "sorted-suffixes")
 
-    offsets, totals, previous = [], (0, 0, 0), None
-    ends = sorted(counted.where("rows_before = 0 OR is_last").collect(), key=lambda row: (row.part, row.rows_before))
-    for part, (first, *others) in itertools.groupby(ends, lambda row: row.part):
-        last = others[-1] if others else first
-        continues = previous is not None and all(first[key] == previous[key] for key in keys)
-        totals = (*totals[:2], totals[2] - continues)
-        offsets.append((part, *totals, continues))
-        own = (last.rows_before + 1, last.marked_before + last.marked, last.name)
-        totals, previous = tuple(map(sum, zip(totals, own))), last
-
-    layout = pa.schema(dict.fromkeys(["part", "rows", "marks", "names"], pa.int64()) | {"continues": pa.bool_()})
-    offsets = pa.Table.from_pylist([dict(zip(layout.names, offset)) for offset in offsets], layout)
-    return counted.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "part").selectExpr(
-        *rows.columns,
-        "rows_before + rows AS rows_before",
-        "marked_before + marks AS marked_before",
-        "name + names AS name",
-        "is_new AND NOT (continues AND rows_before = 0) AS is_new",
-    )
-
-
-def _count(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    n_rows, n_marked, n_names, last_key = 0, 0, 0, None
+    offsets, totals, previous = [], np.zeros(len(counts), np.int64), None
+    ends = sorted(counted.where("key IS NOT NULL").select("part", F.array(counts), "kind", "key").collect())
+    for part, own in itertools.groupby(ends, lambda end: end.part):
+        own = list(own)
+        totals[-1] -= own[0].key == previous
+        offsets.append((part, *totals))
+        _, before_last, last_kind, previous = own[-1]
+        totals += before_last
+        totals[last_kind] += 1
+
+    columns = np.array(offsets, np.int64).reshape(-1, 1 + len(counts)).T
+    offsets = rows.sparkSession.createDataFrame(pa.table(list(columns), ["part", *(f"{name}_at" for name in counts)]))
+    whole = counted.join(F.broadcast(offsets), "part").withColumns({n: F.col(n) + F.col(f"{n}_at") for n in counts})
+    return whole, int(totals[:-1].sum() - totals[-1])
+
+
+def _count(batches: Iterator[pa.RecordBatch], keys: Sequence[str], counts: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Count within one sorted range. Only its first and its last row keep their `key`."""
+    totals, last_key = np.zeros(len(counts), np.int64), None
     for batch, following in itertools.pairwise(itertools.chain(batches, [None])):
         key = np.column_stack([batch[name].to_numpy() for name in keys])
         is_new = np.append(not np.array_equal(key[0], last_key), (key[1:] != key[:-1]).any(axis=1))
-        marked = batch["marked"].to_numpy(zero_copy_only=False)
-        added = {
-            "rows_before": n_rows + np.arange(len(batch)),
-            "marked_before": n_marked + np.cumsum(marked) - marked,
-            "name": n_names + np.cumsum(is_new),
-            "is_new": is_new,
-            "is_last": (np.arange(len(batch)) == len(batch) - 1) & (following is None),
-        }
-        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
-        n_rows, n_marked, n_names, last_key = n_rows + len(batch), n_marked + marked.sum(), added["name"][-1], key[-1]
+        is_kind = batch["kind"].to_numpy() == np.arange(len(counts) - 1)[:, None]
+        running = totals[:, None] + np.cumsum([*is_kind, is_new], axis=1)
+        shown = [None] * len(batch)
+        if last_key is None:
+            shown[0] = key[0]
+        if following is None:
+            shown[-1] = key[-1]
+        totals, last_key = running[:, -1].copy(), key[-1]
+        running[:-1] -= is_kind
+        others = {name: batch[name] for name in batch.column_names if name not in keys}
+        yield pa.record_batch(others | dict(zip(counts, running)) | {"key": pa.array(shown, pa.list_(pa.int64()))})
