@@ -14,7 +14,6 @@ A suffix array over single bytes needs dozens of times the corpus in shuffles. T
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,20 +82,20 @@ def repeated_spans(texts: DataFrame, length: int, block_suffixes: int) -> DataFr
         layout = f"text_key binary, anchors array<{_struct_of(Anchors._fields)}>, periodic array<{_struct_of(_SPAN)}>"
         parsed = materialize(texts.mapInArrow(lambda batches: _parse(batches, length), layout), "phrases")
         suffixes = _shared_phrases(parsed.select("text_key", F.inline("anchors")), length)
-        periodic = materialize(parsed.select("text_key", F.inline("periodic")), "periodic-ranges")
+        # Rows with the same id and text have one key, and so go through the suffix array only once.
+        twins = suffixes.where("n_rows > 1").select("text_key", *_SPAN)
+        evident = materialize(parsed.select("text_key", F.inline("periodic")).union(twins), "evident-repeats")
         discard(parsed)
 
-        ranked = suffixes.join(suffix_ranks(suffixes, ORDER_DEPTH), ["string", "place"])
-        blocks = _with_context(ranked, texts).groupBy(F.expr(f"rank DIV {block_suffixes}").alias("block"))
-        findings = blocks.applyInArrow(
+        ranks = suffix_ranks(suffixes, ORDER_DEPTH)
+        contexts = _with_context(suffixes.join(ranks, ["string", "place"]), texts)
+        discard(suffixes, ranks)
+        findings = contexts.groupBy(F.expr(f"rank DIV {block_suffixes}").alias("block")).applyInArrow(
             lambda block: _compare_block(block, length), "text_key binary, start bigint, end bigint, window binary"
         )
         findings = materialize(findings, "repeat-findings")
-        # Rows with the same id and text have one key, and so went through the suffix array only once.
-        twins = suffixes.where("n_rows > 1")
-        sources = (findings.where("window IS NULL"), _repeated_across_blocks(findings), periodic, twins)
-        spans = reduce(DataFrame.union, (source.select("text_key", *_SPAN) for source in sources))
-        return keep(_merged(spans), "repeated-spans")
+        found = findings.where("window IS NULL").unionByName(_repeated_across_blocks(findings)).drop("window")
+        return keep(_merged(found.union(evident)), "repeated-spans")
 
 
 def _struct_of(names: tuple[str, ...]) -> str:
@@ -145,8 +144,9 @@ def _shared_phrases(anchors: DataFrame, length: int) -> DataFrame:
 def _with_context(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ranked suffix with the bytes of its windows as `context`."""
     wanted = ranked.groupBy("text_key").agg(F.collect_list(F.struct("rank", *Anchors._fields)).alias("wanted"))
-    joined = texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text_key", "bytes", F.inline("wanted"))
-    return joined.withColumn("context", F.expr("substring(bytes, start + 1, end - start)")).drop("bytes")
+    sources = materialize(texts.join(wanted, "text_key").dropDuplicates(["text_key"]), "texts-with-suffixes")
+    suffixes = sources.select("text_key", "bytes", F.inline("wanted"))
+    return suffixes.withColumn("context", F.expr("substring(bytes, start + 1, end - start)")).drop("bytes")
 
 
 def _compare_block(block: pa.Table, length: int) -> pa.Table:
