@@ -129,7 +129,8 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 def _shared_phrases(anchors: DataFrame, length: int) -> DataFrame:
     """The anchors whose phrase occurs again. Each unbroken run of them is a `string`, in which each has a `place`."""
     shared = materialize(anchors.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1"), "shared-phrases")
-    kept = HotKeys.among(shared, ["symbol"]).join(anchors, shared.hint("shuffle_hash"), "text_key, at", "left_semi")
+    frequent = HotKeys.among(shared, ["symbol"], BLOCK_SUFFIXES)
+    kept = frequent.join(anchors, shared, "text_key, at", "left_semi")
     distinct = kept.groupBy(anchors.columns).agg(F.count("*").alias("n_rows"))
 
     along = Window.partitionBy("text_key").orderBy("at")
