@@ -47,11 +47,12 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, block_suffi
     rows = documents.select(F.struct("*").alias("row"), _text_key(), _bytes())
     spans = repeated_spans(rows.drop("row").where(F.length("bytes") >= length), length, block_suffixes)
     found = rows.join(spans, "text_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    parts = """zip_with(
+    # Bound to a variable, the text is fetched once instead of once per span.
+    parts = """transform(array(bytes), whole -> zip_with(
         array_prepend(spans.end, 0L),
-        array_append(spans.start, CAST(length(bytes) AS BIGINT)),
-        (first, last) -> substring(bytes, first + 1, last - first)
-    )"""
+        array_append(spans.start, CAST(length(whole) AS BIGINT)),
+        (first, last) -> substring(whole, first + 1, last - first)
+    ))[0]"""
     return found.selectExpr("row", "CAST(length(bytes) AS BIGINT) AS n_bytes", "spans", f"{parts} AS parts")
 
 
@@ -63,12 +64,16 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFra
     """
 
     @F.arrow_udf("string")
-    def joined(parts: pa.Array) -> pa.Array:
-        texts = ("".join(part.decode(errors="ignore") for part in own.as_py() or ()) for own in parts)
-        return pa.array(texts, pa.string())
+    def joined(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rests = []
+        for text, start, end in zip(*(column.to_pylist() for column in (texts.fill_null(b""), starts, ends))):
+            parts = map(slice, [0, *end], [*start, None])
+            rests.append("".join(text[part].decode(errors="ignore") for part in parts))
+        return pa.array(rests, pa.string())
 
     is_cut = F.size("spans") > 0
-    rest = joined.asNondeterministic()(F.when(is_cut, F.col("parts")))
+    # Declared non-deterministic so that Spark does not copy the call into the filter.
+    rest = joined.asNondeterministic()(F.when(is_cut, F.col("row.text").cast("binary")), "spans.start", "spans.end")
     cut = remove_repeats(documents, length).withColumn("rest", rest).where(~is_cut | (F.col("rest") != ""))
     shortened = F.col("row").withField("text", F.col("rest").cast(documents.schema["text"].dataType))
     if "n_chars" in documents.columns:
