@@ -15,7 +15,7 @@ from tests.samples import frame, rows_of
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage = prose("passage", 60)
     texts = {n: prose(n, 80 + n) for n in range(300)} | {n: with_symbols(prose(n, 80), 0.9) for n in range(300, 340)}
-    texts |= {400: None, 401: "", 402: texts[1], 403: edited(texts[200], 0, 1), 404: prose(404, 30_000)}
+    texts |= {400: None, 401: "", 402: texts[1], 403: edited(texts[200], 0, 1), 404: prose(404, 3_000)}
     texts |= {405: f"{prose(405, 90)}:{passage}", 406: f"{passage};{prose(406, 90)}", None: prose("unnamed", 70)}
     rows = [(doc_id, text, None, ["a", "b", "c", None][(doc_id or 0) % 4]) for doc_id, text in texts.items()]
     frame(spark, LABELS, [(n, int(n < 300)) for n in range(340)]).write.parquet(f"{tmp_path}/labels.parquet")
