@@ -78,6 +78,24 @@ def _joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def _token_borders(data: np.ndarray) -> np.ndarray:
+    """Places before, between and after the bytes at which plain byte-level splitting starts afresh in any context.
+
+    Judged by ASCII characters only: where letters end, where white space begins, at a space that leads a word, and
+    after a line feed that stands alone.
+    """
+    padded = np.pad(data, (2, 2), constant_values=0xFF)
+    printable, letter = (padded > 0x20) & (padded < 0x7F), (padded | 0x20) - np.uint8(ord("a")) < 26
+    space, line_feed = padded == ord(" "), padded == ord("\n")
+    earlier, before, here, after = (slice(start, start + len(data) + 1) for start in range(4))
+    return (
+        (letter[before] & printable[here] & ~letter[here])
+        | (printable[before] & (space[here] | line_feed[here]))
+        | (space[here] & printable[after])
+        | (printable[earlier] & line_feed[before] & printable[here])
+    )
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, where its rules make words independent of each other."""
 
@@ -99,10 +117,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         data, offsets = _joined_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces():
-            printable = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+        is_cut = _token_borders(data) if self._is_plain_byte_level() else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -110,8 +125,7 @@ class _Encoder:
         ids, ends = _joined_bytes(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets[1:])] // ID_TYPE.itemsize
 
-    def _splits_at_spaces(self) -> bool:
-        """Plain byte-level splitting always starts afresh at a space that has a printable ASCII neighbour."""
+    def _is_plain_byte_level(self) -> bool:
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         plain = self._tokenizer.normalizer is None and all(token.special for token in added)
         byte_level = isinstance(splitter, pre_tokenizers.ByteLevel)

@@ -54,7 +54,7 @@ def test_the_configurations_beat_best_fit_on_its_worst_case():
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(spark, vocabulary):
-    parts = ["a", " ", "\n", "é", "\xa0", "'s", "1", "<|endoftext|>"]
+    parts = ["a", " ", "\n", "é", "\xa0", "'s", "1", ".", "<|endoftext|>"]
     texts = [None, "", *map("".join, itertools.product(parts, repeat=4))]
     pieces = token_pieces(documents(spark, list(enumerate(texts))), tokenizer_file(vocabulary), 1024, 2)
     assert rows_of(pieces, "doc_id", "ids") == list(enumerate(map(bytes, plain_ids(texts, vocabulary))))
