@@ -86,6 +86,10 @@ class Period:
             raise ValueError(f"Only a whole day, hour or minute can be saved, not {self.text!r}")
         return self.unit
 
+    def numbers(self, unit: Unit) -> range:
+        """The units that make up the period, counted from 1970."""
+        return range(self.start_ns // unit.length_ns, self.end_ns // unit.length_ns)
+
     def reach(self, margin_ns: int = 0) -> tuple[int, int]:
         """The first and the last nanosecond of the period, widened by `margin_ns` at both ends."""
         ends = self.start_ns - margin_ns, self.end_ns + margin_ns - 1

@@ -14,7 +14,7 @@ from fulmen.functions.geo import Box
 from fulmen.functions.months import months_of
 from fulmen.functions.numbers import floor_div, nan_to_null
 from fulmen.functions.periods import DAY, Period, Unit
-from fulmen.functions.times import DAY_NS, MILLISECOND_NS, utc_date
+from fulmen.functions.times import DAY_NS, MILLISECOND_NS
 from fulmen.operators.columns import with_settled
 from fulmen.operators.lookup import ShiftLookup
 
@@ -33,26 +33,27 @@ LEAST_ROWS_PER_TASK = 1_000
 
 @dataclass(frozen=True)
 class RawTimes:
-    """What one pass over the uncorrected times tells: their dates, the units with a row, and even cuts between them."""
+    """What one pass over the uncorrected times tells: the units with a row, counted from 1970, and even cuts."""
 
-    dates: list[date]
-    units: list[int]
+    unit: Unit
+    numbers: set[int]
     quantiles: list[int]
 
     @classmethod
-    def of(cls, observations: DataFrame, period: Period | None = None, unit: Unit = DAY) -> "RawTimes":
-        """Units are numbered from 1970, and listed only within a `period`."""
+    def of(cls, observations: DataFrame, unit: Unit = DAY) -> "RawTimes":
         tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shares = F.expr(f"array({', '.join(f'{task + 1} / {tasks}' for task in range(tasks))})")
-        listed = F.when(period.holds("time_ns") if period else F.lit(False), floor_div("time_ns", unit.length_ns))
-        n_rows, dates, units, quantiles = observations.agg(
+        n_rows, numbers, quantiles = observations.agg(
             F.count("time_ns"),
-            F.collect_set(utc_date("time_ns")),
-            F.collect_set(listed),
+            F.collect_set(floor_div("time_ns", unit.length_ns)),
             F.percentile_approx("time_ns", shares, 10 * tasks),
         ).first()
         step = math.ceil(tasks * LEAST_ROWS_PER_TASK / max(n_rows, 1))
-        return cls(sorted(dates), sorted(units), sorted(set((quantiles or [])[step - 1 : -1 : step])))
+        return cls(unit, set(numbers), sorted(set((quantiles or [])[step - 1 : -1 : step])))
+
+    @property
+    def dates(self) -> set[date]:
+        return {date(1970, 1, 1) + timedelta(number * self.unit.length_ns // DAY_NS) for number in self.numbers}
 
     @property
     def months(self) -> list[int]:

@@ -29,7 +29,7 @@ from fulmen.sources.registry import (
 from fulmen.sources.schemas import FILTER_COLUMNS, SECTORS
 from fulmen.sources.store import DataSetStore, Saved
 from fulmen.sources.tables import read_checked, read_observations, read_table
-from fulmen.sources.workspace import output_folder, tidy_scope
+from fulmen.sources.workspace import materialize, output_folder, tidy_scope
 
 _PLACE = ["time_ns", "latitude", "longitude"]
 
@@ -141,6 +141,7 @@ class CheckedSave:
     """A save that has passed all its checks and has written nothing yet.
 
     `delivered` names the requested data sets that have raw observations, whether or not the filters keep any.
+    `bordering` names those that have none, but can get the first moments of the unit after them.
     """
 
     store: DataSetStore
@@ -148,6 +149,7 @@ class CheckedSave:
     name: Column
     time_bounds: list[int]
     delivered: set[str]
+    bordering: set[str]
 
     @classmethod
     def of(
@@ -162,7 +164,7 @@ class CheckedSave:
         period = selection.span
         if period is None:
             raw = load_raw(spark, data_dir, selection)
-            times = RawTimes.of(raw)
+            times = RawTimes.of(raw, unit)
             lookup = lookup or ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"), times.months or MONTHS)
             lookup.check_months(months_of(times.dates), selection.strict)
             corrected = correct_by_unit(raw, lookup, unit, box=selection.area)
@@ -172,19 +174,35 @@ class CheckedSave:
             corrected = load_corrected(spark, data_dir, selection, unit, lookup)
             times = _required_input(spark, data_dir, selection, unit, lookup)
         pattern = name_pattern(spark, data_dir, selection.product)
+
+        def names(numbers: set[int]) -> set[str]:
+            requested = numbers.intersection(period.numbers(unit)) if period else numbers
+            return {pattern + unit.stamp(number) + SAVED_SUFFIX for number in requested}
+
         return cls(
             DataSetStore(spark, f"{folder}/{selection.product}", "saved_name"),
             corrected,
             saved_name(F.lit(pattern), unit.label("time_ns")),
             times.corrected_bounds(lookup),
-            {pattern + unit.stamp(number) + SAVED_SUFFIX for number in times.units},
+            delivered=names(times.numbers) if period else set(),
+            bordering=names({number - 1 for number in times.numbers} - times.numbers),
         )
 
     def write(self) -> Saved:
-        saved = self.store.save(self.corrected, self.name, self.time_bounds)
+        saved = self.store.save(self._with_earlier_rows(), self.name, self.time_bounds)
         self.store.save_empty(self.delivered - set(saved.names), saved.schema)
         return saved
 
+    def _with_earlier_rows(self) -> DataFrame:
+        """The rows to save. Those that merely spill into a stored data set join its rows instead of replacing them."""
+        rows = self.store.storable(self.corrected)
+        if not (at_risk := self.store.present(self.bordering)):
+            return rows
+        spilled = materialize(rows.where(self.name.isin(at_risk)), "spilled-rows")
+        reached = [name for (name,) in spilled.select(self.name).distinct().collect()]
+        earlier = self.store.read_named(reached, rows.schema).select(*[f"`{name}`" for name in rows.columns])
+        return rows.union(materialize(earlier.exceptAll(spilled), "earlier-rows"))
+
 
 def _required_input(
     spark: SparkSession, data_dir: str, selection: Selection, unit: Unit, lookup: ShiftLookup
@@ -193,8 +211,8 @@ def _required_input(
     period = selection.span
     product = ALL_DETECTOR_EVENTS if selection.product == FILTERED_DETECTOR_EVENTS else selection.product
     nearby = load_raw(spark, data_dir, Selection(product), period.reach(lookup.time_margin_ns))
-    times = RawTimes.of(nearby, period, unit)
-    if not times.units and correct_by_unit(nearby, lookup, unit, period).isEmpty():
+    times = RawTimes.of(nearby, unit)
+    if times.numbers.isdisjoint(period.numbers(unit)) and correct_by_unit(nearby, lookup, unit, period).isEmpty():
         raise NoInputError(f"{data_dir} holds no {selection.product} observations for {selection.period}")
     return times
 
@@ -210,7 +228,7 @@ def save_corrected(
     """Save one corrected data set per `unit` in `<out_dir>/<product>`, and read those data sets back.
 
     A selected period shorter than `unit` is saved under its own name. Of its data sets, those with raw observations
-    are replaced even if the filters leave nothing. One that gets no row and has no input stays as it is.
+    are replaced even if the filters leave nothing. One without any loses no row.
     """
     with tidy_scope(spark):
         save = CheckedSave.of(spark, data_dir, selection, unit, output_folder(spark, out_dir), lookup)

@@ -133,10 +133,8 @@ class DataSetStore:
 
         Rows are spread by time range, so a busy period is written by many tasks and its files, taken in
         name order, are in time order. Without `time_bounds` the ranges are found by a first pass over the rows.
-        Unless the store `keeps_lists`, only columns with one value per observation are stored.
         """
-        lists = [field.name for field in observations.schema if isinstance(field.dataType, ArrayType)]
-        stored = observations if self.keeps_lists else observations.drop(*lists)
+        stored = self.storable(observations)
         if time_bounds is not None:
             spread = spread_at(stored, "time_ns", time_bounds)
         else:
@@ -166,13 +164,26 @@ class DataSetStore:
 
     def read_back(self, saved: Saved) -> DataFrame:
         """The data sets that one call of `save` wrote, without listing the rest of the store."""
-        return _read_folders(self.spark, list(map(self.path_of, saved.names)), saved.schema, basePath=self.path)
+        return self.read_named(saved.names, saved.schema)
+
+    def read_named(self, names: Iterable, schema: StructType) -> DataFrame:
+        return _read_folders(self.spark, list(map(self.path_of, names)), schema, basePath=self.path)
+
+    def storable(self, observations: DataFrame) -> DataFrame:
+        """Unless the store `keeps_lists`, only the columns with one value per observation."""
+        lists = [field.name for field in observations.schema if isinstance(field.dataType, ArrayType)]
+        return observations if self.keeps_lists else observations.drop(*lists)
+
+    def present(self, names: Iterable) -> list:
+        """Those of the named data sets that exist."""
+        if not exists(self.spark, self.path):
+            return []
+        return [name for name in names if exists(self.spark, self.path_of(name))]
 
     def save_empty(self, names: Iterable, schema: StructType) -> None:
         """Replace those of the named data sets that exist by empty ones."""
-        for path in map(self.path_of, names):
-            if exists(self.spark, path):
-                _writer(no_rows(self.spark, schema).drop(self.key), "overwrite", ()).parquet(path)
+        for name in self.present(names):
+            _writer(no_rows(self.spark, schema).drop(self.key), "overwrite", ()).parquet(self.path_of(name))
 
     def path_of(self, name: object) -> str:
         return f"{self.path}/{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))

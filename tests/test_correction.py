@@ -118,7 +118,7 @@ def test_a_row_of_the_neighbouring_day_is_no_input_and_erases_nothing(spark, tmp
     with pytest.raises(NoInputError):
         save("neighbours", ns("2024-03-25", -50), ns("2024-03-26", 125))
     assert files_in(out_dir) == stored
-    assert len(save("corrected into it", ns("2024-03-26", 50))) == 1
+    assert len(save("corrected into it", ns("2024-03-26", 50))) == 2
 
 
 def test_a_day_request_leaves_hours_without_input_alone(spark, tmp_path, out_dir, small_lookup):
@@ -129,6 +129,15 @@ def test_a_day_request_leaves_hours_without_input_alone(spark, tmp_path, out_dir
     assert rows_of(spark.read.parquet(f"{out_dir}/l2lgr"), "group_id") == [(10,), (99,)]
 
 
+def test_light_from_the_hour_before_joins_that_hour_instead_of_replacing_it(spark, tmp_path, out_dir, small_lookup):
+    eleven, twelve = flash(ns("2024-03-25 11:30"), group_id=11), flash(ns(NOON, 50), group_id=12)
+    for run, (row, period) in enumerate([(eleven, None), (twelve, "20240325"), (twelve, None)]):
+        data_dir = write_tables(tmp_path / str(run), raw_groups=[row])
+        products.correct_groups_hourly(spark, data_dir, out_dir, period, lookup=small_lookup)
+    hour = spark.read.parquet(f"{out_dir}/l2lgr/saved_name=LI-2-LGR-2024032511_corrected")
+    assert rows_of(hour, "group_id") == [(11,), (12,)]
+
+
 def test_an_absent_month_warns_and_in_strict_mode_stops_the_save(spark, tmp_path, out_dir, reports):
     march = ShiftLookup.prepare(table(spark, "lut_native", SMALL_LUT), months=[3])
     data_dir = write_tables(tmp_path, raw_flashes=[flash(ns(NOON))])

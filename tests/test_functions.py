@@ -55,7 +55,7 @@ def test_a_stamp_names_the_unit_that_holds_its_moment(moment, unit):
     text = f"{moment:%Y%m%d%H%M%S}"[: unit.digits]
     period = Period.parse(text)
     assert period.start_ns <= ns(moment) < period.end_ns
-    assert list(map(unit.stamp, range(period.start_ns // unit.length_ns, period.end_ns // unit.length_ns))) == [text]
+    assert list(map(unit.stamp, period.numbers(unit))) == [text]
 
 
 def test_period_column_follows_the_same_rules(spark):

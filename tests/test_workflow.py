@@ -13,6 +13,7 @@ from fulmen.plans.maps.accumulation import accumulation_map
 from fulmen.plans.quality.deliveries import raw_flash_validation
 from fulmen.plans.requests.queue import run_request_batch
 from fulmen.plans.store.events import event_period_store, with_event_store
+from fulmen.sources.schemas import TABLES
 from fulmen.sources.store import read_latest
 from tests.samples import (
     NAN,
@@ -142,3 +143,9 @@ def test_a_flash_record_holds_its_current_groups_and_events(spark, tmp_path, out
     record = spark.read.parquet(f"{out_dir}/flash_records/obs_date=2024-03-25").where("flash_id = 1").first()
     assert [event.time_ns for event in record.groups[1].events] == [ns(NOON, ms) for ms in (5, 9, 80)]
     assert "2 groups and 4 events are in no record" in reports.text
+
+
+@pytest.mark.parametrize("job", [fetch_and_load, fetch_to_map, event_period_store, flash_hierarchy])
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    empty = {name: [] for name in TABLES if name != "product_registry"}
+    assert job(spark, write_tables(tmp_path, **empty)).collect() == []
