@@ -45,7 +45,7 @@ class Recipe:
     share: float = 1.0
     max_epochs: int = 2
     seed: int = 0
-    block_size: int = 20_000
+    block_size: int = 1_000
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -55,6 +55,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     allows. Documents deviate from their probability only in a source's last block, and only for that aim. The result
     depends on the rows and the seed alone, not on their order or partitioning.
 
+    Documents are never cut, so one that outweighs the rest of its source can leave a miss of up to half its size.
     A null source is a source of its own. A null or empty text has size 0. Rows that are equal in every column all
     count, and share their copies evenly.
     """
