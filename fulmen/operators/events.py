@@ -16,6 +16,9 @@ PIXEL = ("central_pixel_detector_row", "central_pixel_detector_column")
 EVENTS_PER_CHUNK = 1_000
 SPAN = ("first_time_ns", "last_time_ns")
 SPAN_DATES = ("first_date", "last_date")
+# Events that name no camera get lists of their own. They have a null sector, and are read unless sectors are chosen.
+_NO_SECTOR = "unknown"
+NO_SECTOR_LISTS = {sector_list(name, _NO_SECTOR): f"array<{kind}>" for name, kind in EVENT_VARIABLES.items()}
 _TIME_PARTS = ("epoch_time", "time_offset")
 _LIST_EXTREMES = ("array_min", "array_max")
 
@@ -30,6 +33,10 @@ def _variables(chunks: DataFrame, sector: str) -> list[str]:
     return [name.removesuffix(suffix) for name in chunks.columns if name.endswith(suffix)]
 
 
+def _cameras(chunks: DataFrame, sectors: Sequence[str] = SECTORS) -> Sequence[str]:
+    return (*sectors, _NO_SECTOR) if sectors is SECTORS and NO_SECTOR_LISTS.keys() <= set(chunks.columns) else sectors
+
+
 def select_sectors(events: DataFrame, sectors: Sequence[str] | None) -> DataFrame:
     """The events of the listed sectors, each as often as its sector is listed; all without a list."""
     if sectors is None:
@@ -54,8 +61,9 @@ def assemble_events(
     variables = [*_TIME_PARTS, *values]
     carried = [f"`{name}`" for name in chunks.columns if not name.endswith("_sector") and name != "crs"]
     cameras = [
-        struct_of({"sector": f"'{sector}'", **{name: sector_list(name, sector) for name in variables}})
-        for sector in sectors
+        struct_of({"sector": label, **{name: sector_list(name, sector) for name in variables}})
+        for sector in _cameras(chunks, sectors)
+        for label in ["string(NULL)" if sector == _NO_SECTOR else f"'{sector}'"]
     ]
     aligned = [f"IF(array_size({name}) = array_size(time_offset), {name}, array()) AS {name}" for name in variables]
     fields = ["try_add(event.epoch_time, event.time_offset) AS time_ns", *[f"event.{name}" for name in values]]
@@ -67,11 +75,11 @@ def assemble_events(
     )
 
 
-def event_times() -> Column:
+def event_times(sectors: Sequence[str] = SECTORS) -> Column:
     """The known times of a chunk's events, of all cameras."""
     per_camera = [
         f"IF(array_size({epoch}) = array_size({offset}), zip_with({epoch}, {offset}, (a, b) -> try_add(a, b)), array())"
-        for epoch, offset in map(_time_lists, SECTORS)
+        for epoch, offset in map(_time_lists, sectors)
     ]
     return F.expr(f"array_compact(concat({', '.join(per_camera)}))")
 
@@ -86,7 +94,7 @@ def filed_by_span(chunks: DataFrame) -> DataFrame:
 
     A chunk without a time is filed under dates that no period overlaps.
     """
-    spanned = chunks.withColumn("_times", event_times())
+    spanned = chunks.withColumn("_times", event_times(_cameras(chunks)))
     spanned = spanned.withColumns(dict(zip(SPAN, (F.array_min("_times"), F.array_max("_times"))))).drop("_times")
     dates = [F.coalesce(utc_date(end), F.lit(never)) for end, never in zip(SPAN, (date(9999, 1, 1), date(1970, 1, 1)))]
     dated = spanned.withColumns(dict(zip(SPAN_DATES, dates))).withColumn("_hour", floor_div(SPAN[0], HOUR_NS))
@@ -113,13 +121,12 @@ def chunks_in_reach(chunks: DataFrame, reach: tuple[int, int] | None, sectors: S
 
 def as_chunks(events: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The inverse of `assemble_events`, for events that have a `position` within the file that `keys` name."""
-    variables = [name for name in EVENT_VARIABLES if name in events.columns]
+    absent = {name: F.lit(None).cast(kind) for name, kind in EVENT_VARIABLES.items() if name not in events.columns}
+    events, sectors = events.withColumns(absent).fillna(_NO_SECTOR, ["sector"]), (*SECTORS, _NO_SECTOR)
     chunk_no = floor_div(position, EVENTS_PER_CHUNK).cast("int").alias("chunk_no")
-    cameras = [
-        F.sort_array(F.collect_list(F.when(F.col("sector") == sector, F.struct(position, *variables)))).alias(sector)
-        for sector in SECTORS
-    ]
-    lists = [f"{sector}.{name} AS {sector_list(name, sector)}" for sector in SECTORS for name in variables]
+    event = F.struct(position, *EVENT_VARIABLES)
+    cameras = [F.sort_array(F.collect_list(F.when(F.col("sector") == name, event))).alias(name) for name in sectors]
+    lists = [f"`{sector}`.{name} AS {sector_list(name, sector)}" for sector in sectors for name in EVENT_VARIABLES]
     return events.groupBy(*keys, chunk_no).agg(*cameras).selectExpr(*keys, "chunk_no", *lists)
 
 

@@ -9,7 +9,7 @@ from fulmen.functions import names
 from fulmen.functions.numbers import floor_div
 from fulmen.functions.periods import DAY, HOUR
 from fulmen.functions.times import SECOND_NS, combined_time_summary, time_summary, utc_timestamp
-from fulmen.operators.events import SPAN_DATES, as_chunks, assemble_events, filed_by_span
+from fulmen.operators.events import NO_SECTOR_LISTS, SPAN_DATES, as_chunks, assemble_events, filed_by_span
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import CheckedSave, Selection, shift_lookup
 from fulmen.plans.ingest.fetch import Products, incremental_fetch
@@ -49,8 +49,8 @@ def fetch_and_load(
     inventory = read_table(spark, with_fetched(spark, data_dir, folder), "local_files")
     files = inventory.join(stored.select(names.file_id("member_name").alias("file_id")), "file_id", "left_semi")
 
-    tables = RAW_TABLES.values()
-    *rows, chunks = (read_or_empty(spark, [table_path(folder, name)], ddl(TABLES[name])) for name in tables)
+    layouts = {table_path(folder, name): ddl(TABLES[name] | NO_SECTOR_LISTS) for name in RAW_TABLES.values()}
+    *rows, chunks = (read_or_empty(spark, [path], layout) for path, layout in layouts.items())
     timed = [part.withColumnRenamed(first_containing(part.columns, "time"), "time_ns") for part in rows]
     observed = union_of(part.select("file_id", "time_ns") for part in [*timed, assemble_events(chunks, values=[])])
     # Files begin and end on whole seconds.
@@ -123,6 +123,7 @@ def _load_new_files(spark: SparkSession, registry: Registry, folder: str) -> Non
         own[first_containing(TABLES[table], "time")] = F.col("time_ns")
         rows = as_raw_rows(lines.where(F.col("product") == product).withColumns(own), table, FETCH_RUN)
         replace_partitions(rows, table_path(folder, table), FETCH_RUN)
-    chunks = as_raw_rows(as_chunks(events, ["file_name", FETCH_RUN], "line_no"), RAW_TABLES[EVENTS], FETCH_RUN)
+    chunks = as_chunks(events, ["file_name", FETCH_RUN], "line_no")
+    chunks = as_raw_rows(chunks, RAW_TABLES[EVENTS], *NO_SECTOR_LISTS, FETCH_RUN)
     replace_partitions(filed_by_span(chunks), table_path(folder, RAW_TABLES[EVENTS]), FETCH_RUN, *SPAN_DATES)
     write_note(spark, f"{folder}/files.loaded_until", max(runs))

@@ -47,7 +47,7 @@ def test_fetched_files_are_loaded_validated_requested_saved_and_mapped(spark, tm
     contents = {
         "LFL": f"time,latitude,longitude,radiance\n{ns(NOON, 500)},0,0,1\n{ns(END)},0,0,1\n,0,0,1\nmade-up damage",
         "LGR": "group_time,latitude,longitude",
-        "LEF": f"sector,epoch_time,time_offset,latitude,longitude\nwest,{ns(NOON)},{10**9},0,0\neast,{ns(NOON)},9,,0",
+        "LEF": f"sector,epoch_time,time_offset,latitude,longitude\n,{ns(NOON)},{10**9},0,0\neast,{ns(NOON)},9,,0",
     }
     names = {kind: product_name(kind=kind) for kind in contents}
     archives = [
