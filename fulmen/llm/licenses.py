@@ -2,12 +2,14 @@
 
 Dice is 2 |A & B| / (|A| + |B|), so it can reach t only if the smaller set has t / (2 - t) of the larger one's size.
 That bound leaves few templates per passage. It also says how many of a template's bigrams a match must hold, which
-gives keywords of which every match has one. The scan is one pass of built-in functions, without a shuffle.
+gives keywords of which every match has one, and the only places where a window of the template's length can match.
+The scan is one pass of built-in functions, without a shuffle, and linear in the length of a text.
 """
 
 import itertools
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -15,13 +17,17 @@ from pyspark.sql import functions as F
 
 from fulmen.llm.license_templates import STANDARD_TEMPLATES
 
+_WORD = r"[\p{L}\p{N}]+"
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 # Spellings that the SPDX matching guidelines treat as one word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
 # Words so common that they would rule out few texts as keywords.
 _COMMON = frozenset("a and any as at by for in is it of on or that the this to was with you".split())
-# Passages are the lines, the sentences, the paragraphs (ended by a line of at most comment marks) and the whole text.
+# The ends of lines, of sentences and of paragraphs (a line of at most comment marks).
 _PASSAGE_ENDS = (r"\n", r"\n|(?<=[.!?])\s", r"\n[ \t\r#*/;%-]*+\n")
+_TEMPLATES = "array<struct<license: string, bigrams: array<string>, length: int, needed: int>>"
+# Matches sort strongest first. `first` and `last` are positions among the text's bigrams.
+_MATCHES = "array<struct<weakness: int, order: double, license: string, first: int, last: int>>"
 
 
 def scan_licenses(
@@ -29,55 +35,99 @@ def scan_licenses(
 ) -> DataFrame:
     """Per input row: `doc_id`, its best `license` with that match's `dice`, and all `licenses` found, sorted.
 
-    `templates` are (licence, text) pairs. Each passage is assigned its closest template, if that reaches the
-    threshold; ties go to the licence that sorts first. Case and punctuation are ignored. A text without a match,
-    also a null or empty one, has a null `license` and no `licenses`. Repeated rows stay repeated, and other
-    columns are ignored.
+    `templates` are (licence, text) pairs. Each is compared with the lines, the sentences, the paragraphs, the whole
+    text and every run of as many words as it has itself, and matches where it reaches the threshold. Related licences
+    share most of their words, so of overlapping matches only the strongest counts: the one with the most bigrams
+    of its template, less those that it lacks, and then the closest. Ties go to the licence that sorts first.
+    The best licence is the one found that has the closest match.
+
+    Case and punctuation are ignored. A text without a match, also a null or empty one, has a null `license` and
+    no `licenses`. Repeated rows stay repeated, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     # Slightly low, so that rounding never prunes a match that lies exactly on the threshold.
-    least_share = threshold / (2 - threshold) - 1e-9
-    prepared = [(name, pairs) for name, text in templates if (pairs := template_bigrams(text))]
-    keywords = sorted({word for _, pairs in prepared for word in _keywords(pairs, least_share)})
-    keywords += [variant for variant, usual in _SPELLINGS.items() if usual in keywords]
-    listed = F.lit(keywords).cast("array<string>")
-    catalogue = F.from_json(
-        F.lit(json.dumps([{"license": name, "bigrams": sorted(map(" ".join, pairs))} for name, pairs in prepared])),
-        "array<struct<license: string, bigrams: array<string>>>",
+    least_share = threshold / (2 - threshold) * (1 - 1e-9)
+    prepared = [(name, text, pairs) for name, text in templates if (pairs := template_bigrams(text))]
+    keywords = {word for *_, pairs in prepared for word in _keywords(pairs, least_share)}
+    keywords |= {variant for variant, usual in _SPELLINGS.items() if usual in keywords}
+    entries = [
+        {
+            "license": name,
+            "bigrams": sorted(map(" ".join, pairs)),
+            "length": len(template_words(text)) - 1,
+            "needed": math.ceil(least_share * len(pairs)),
+        }
+        for name, text, pairs in prepared
+    ]
+    catalogue = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES)
+    vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+
+    def compare(bigrams: Column, start: Column, length: Column, rivals: Column) -> Column:
+        def with_rivals(passage: Column, own: Column) -> Column:
+            def size_fits(template: Column) -> Column:
+                sizes = F.size(own), F.size(template.bigrams)
+                return F.least(*sizes) >= least_share * F.greatest(*sizes)
+
+            def match(template: Column, shared: Column) -> Column:
+                dice = 2 * F.size(shared) / (F.size(own) + F.size(template.bigrams))
+                ends = [start - 1 + F.array_position(passage, F.element_at(shared, end)) for end in (1, -1)]
+                found = F.struct(F.size(template.bigrams) - 2 * F.size(shared), -dice, template.license, *ends)
+                return F.when(dice >= threshold, F.array(found).cast(_MATCHES)).otherwise(F.array())
+
+            return _flat_map(
+                F.filter(rivals, size_fits),
+                lambda template: _let(F.array_intersect(own, template.bigrams), lambda shared: match(template, shared)),
+            )
+
+        return _let(
+            F.slice(bigrams, start, length),
+            lambda passage: _let(F.array_distinct(passage), lambda own: with_rivals(passage, own)),
+        )
+
+    def all_matches(bigrams: Column, known: Column) -> Column:
+        def possible(present: Column) -> Column:
+            small_enough = F.filter(catalogue, lambda template: template.needed <= F.size(present))
+            return F.filter(
+                small_enough, lambda template: F.size(F.array_intersect(present, template.bigrams)) >= template.needed
+            )
+
+        def in_windows(template: Column) -> Column:
+            own = F.filter(known, lambda place: F.array_contains(template.bigrams, F.element_at(bigrams, place)))
+            starts = _let(own, lambda hits: _window_starts(hits, template, F.size(bigrams)))
+            return _flat_map(starts, lambda start: compare(bigrams, start, template.length, F.array(template)))
+
+        def anywhere(rivals: Column) -> Column:
+            laid_out = _flat_map(_passages(text), lambda span: compare(bigrams, span.start, span.length, rivals))
+            return F.when(F.size(rivals) > 0, F.concat(laid_out, _flat_map(rivals, in_windows))).otherwise(F.array())
+
+        present = F.array_distinct(F.transform(known, lambda place: F.element_at(bigrams, place)))
+        return _let(_let(present, possible), anywhere)
+
+    def in_bigrams(bigrams: Column) -> Column:
+        return _let(_places(bigrams, lambda bigram: bigram.isin(vocabulary)), lambda known: all_matches(bigrams, known))
+
+    def in_words(words: Column) -> Column:
+        may_match = F.exists(words, lambda word: word.isin(sorted(keywords)))
+        return F.when(may_match, _let(_bigrams(words), in_bigrams)).otherwise(F.array())
+
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    matched = documents.select("doc_id", _let(F.split(text, _SEPARATOR), in_words).alias("matches"))
+    counted = F.filter("matches", lambda match: F.array_contains("licenses", match.license))
+    best = F.array_min(F.transform(counted, lambda match: match.dropFields("weakness")))
+    return matched.withColumn("licenses", _strongest_licenses(F.col("matches"))).select(
+        "doc_id", best.license.alias("license"), (-best.order).alias("dice"), "licenses"
     )
 
-    def may_match(text: Column) -> Column:
-        return F.exists(F.array(F.lower(text)), lambda lower: F.exists(listed, lambda word: lower.contains(word)))
-
-    def closest(bigrams: Column) -> Column:
-        def size_fits(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template.bigrams)
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
-
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-            return F.struct((-dice).alias("order"), template.license.alias("license"), dice.alias("dice"))
-
-        return F.array_min(F.transform(F.filter(catalogue, size_fits), compare))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, end) for end in _PASSAGE_ENDS]))
-    suspects = F.when(may_match(text), F.filter(passages, may_match)).otherwise(F.array())
-    matches = F.filter(F.transform(F.transform(suspects, _bigrams), closest), lambda match: match.dice >= threshold)
-    return documents.select("doc_id", matches.alias("matches")).select(
-        "doc_id",
-        F.array_min("matches").license.alias("license"),
-        F.array_min("matches").dice.alias("dice"),
-        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
-    )
+
+def template_words(text: str) -> list[str]:
+    """The words of a text, in lower case and their usual spelling."""
+    return [_SPELLINGS.get(word, word) for word in regex.findall(_WORD, text.lower())]
 
 
 def template_bigrams(text: str) -> set[tuple[str, str]]:
     """The distinct pairs of neighbouring words of a normalised text."""
-    words = [_SPELLINGS.get(word, word) for word in regex.split(_SEPARATOR, text.lower()) if word]
-    return set(itertools.pairwise(words))
+    return set(itertools.pairwise(template_words(text)))
 
 
 def _keywords(pairs: set[tuple[str, str]], least_share: float) -> list[str]:
@@ -91,9 +141,87 @@ def _keywords(pairs: set[tuple[str, str]], least_share: float) -> list[str]:
     return chosen
 
 
-def _bigrams(passage: Column) -> Column:
+def _bigrams(as_written: Column) -> Column:
+    """All pairs of neighbouring words, in the order of the text."""
+
+    def pairs(words: Column) -> Column:
+        return F.zip_with(F.array_prepend(words, None), words, lambda one, other: F.concat(one, F.lit(" "), other))
+
     usual = F.create_map(*map(F.lit, itertools.chain(*_SPELLINGS.items())))
-    as_written = F.array_remove(F.split(F.lower(passage), _SEPARATOR), "")
-    words = F.transform(as_written, lambda word: F.coalesce(F.try_element_at(usual, word), word))
-    pairs = F.zip_with(F.array_prepend(words, None), words, lambda first, second: F.concat(first, F.lit(" "), second))
-    return F.array_distinct(F.array_compact(pairs))
+    words = F.transform(F.array_remove(as_written, ""), lambda word: F.coalesce(F.try_element_at(usual, word), word))
+    return F.array_compact(_let(words, pairs))
+
+
+def _passages(text: Column) -> Column:
+    """The `start` and `length`, in bigrams, of the whole text and of its lines, sentences and paragraphs."""
+
+    def spans(gaps: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            return F.zip_with(
+                F.array_prepend(cuts, 1),
+                F.array_append(cuts, F.size(gaps)),
+                lambda before, after: F.struct(before.alias("start"), (after - before - 1).alias("length")),
+            )
+
+        def cuts_at(end: str) -> Column:
+            return _places(gaps, lambda gap: gap.rlike(end))
+
+        return _flat_map(F.array(F.array(), *map(cuts_at, _PASSAGE_ENDS)), between)
+
+    return F.filter(_let(F.split(text, _WORD), spans), lambda span: span.length > 0)
+
+
+def _window_starts(hits: Column, template: Column, n_bigrams: Column) -> Column:
+    """Where the windows start that hold enough `hits`, the rising positions of the template's bigrams in a text."""
+
+    def with_first_hit(hit: Column, index: Column) -> Column:
+        must_reach = F.get(hits, index + template.needed - 1)
+        earliest = F.greatest(must_reach - template.length + 1, F.get(hits, index - 1) + 1, F.lit(1))
+        latest = F.least(hit, n_bigrams - template.length + 1)
+        return F.when(must_reach.isNotNull() & (earliest <= latest), F.sequence(earliest, latest)).otherwise(F.array())
+
+    return F.flatten(F.transform(hits, with_first_hit))
+
+
+def _strongest_licenses(matches: Column) -> Column:
+    """The licences left when matches are taken strongest first, skipping those that overlap one already taken.
+
+    One sweep along the text does it: once it has passed the strongest of the pending matches, no later match can
+    change what becomes of them. The strongest is kept in front.
+    """
+    none = F.array().cast(_MATCHES)
+
+    def take(taken: Column, match: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other.first <= match.last) & (match.first <= other.last))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, match))
+
+    def settle(state: Column) -> Column:
+        return F.array_union(state.found, F.aggregate(F.sort_array(state.pending), none, take).license)
+
+    def state_of(found: Column, pending: Column) -> Column:
+        return F.struct(found.alias("found"), pending.alias("pending"))
+
+    def advance(state: Column, match: Column) -> Column:
+        strongest = F.get(state.pending, 0)
+        return (
+            F.when(strongest.last < match.first, state_of(settle(state), F.array(match)))
+            .when(strongest < match, state_of(state.found, F.concat(state.pending, F.array(match))))
+            .otherwise(state_of(state.found, F.concat(F.array(match), state.pending)))
+        )
+
+    in_text_order = F.sort_array(F.transform(matches, lambda match: F.struct(match.first, match.alias("match")))).match
+    return F.sort_array(F.aggregate(in_text_order, state_of(F.array().cast("array<string>"), none), advance, settle))
+
+
+def _places(items: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The positions, from 1, of the wanted items."""
+    return F.array_compact(F.transform(items, lambda item, index: F.when(wanted(item), index + 1)))
+
+
+def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, expand))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. Spark would repeat it for every item inside a lambda."""
+    return F.transform(F.array(value), use)[0]

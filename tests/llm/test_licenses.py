@@ -1,24 +1,64 @@
 """Licence scans by hand and against comparing every passage with every template."""
 
+import itertools
 import random
 import re
+import textwrap
 
 import pytest
 
 from fulmen.llm.license_templates import STANDARD_TEMPLATES
-from fulmen.llm.licenses import scan_licenses, template_bigrams
+from fulmen.llm.licenses import scan_licenses, template_bigrams, template_words
 from fulmen.llm.queries import document_licenses
 from tests.llm.corpus import documents, edited, prose
 from tests.samples import rows_of
 
+TEMPLATES = [(name, template_bigrams(text), len(template_words(text)) - 1) for name, text in STANDARD_TEMPLATES]
+
 
 def licenses_without_pruning(text: str, threshold: float) -> list[str]:
-    templates, found = [(name, template_bigrams(wording)) for name, wording in STANDARD_TEMPLATES], set()
-    for passage in {text, *text.split("\n"), *re.split(r"\n|(?<=[.!?])\s", text)}:
-        own = template_bigrams(passage)
-        dice, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
-        found |= {name} if -dice >= threshold else set()
-    return sorted(found)
+    bigrams, passages, matches, taken = list(itertools.pairwise(template_words(text))), set(), [], []
+    for parts in ([text], text.split("\n"), re.split(r"\n|(?<=[.!?])\s", text)):
+        cuts = itertools.accumulate((len(template_words(part)) for part in parts), initial=0)
+        passages |= {(start, end - 1) for start, end in itertools.pairwise(cuts) if end > start}
+    for name, other, length in TEMPLATES:
+        for start, end in passages | {(start, start + length) for start in range(len(bigrams) - length + 1)}:
+            own = set(bigrams[start:end])
+            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= threshold:
+                places = [bigrams.index(bigram, start) for bigram in own & other]
+                matches.append((len(other - own) - len(own & other), -dice, name, min(places), max(places)))
+    for *_, name, first, last in sorted(matches):
+        if all(last < start or end < first for _, start, end in taken):
+            taken.append((name, first, last))
+    return sorted({name for name, *_ in taken})
+
+
+def notice(name: str, opening: str) -> str:
+    return next(text for own, text in STANDARD_TEMPLATES if own == name and text.startswith(opening))
+
+
+def test_wrapped_and_inline_notices_are_found_inside_long_paragraphs(spark):
+    openings = {"MIT": "Permission", "MPL-2.0": "This Source", "CC-BY-NC-SA-4.0": "This work"}
+    openings |= dict.fromkeys(["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0"], "This program is free")
+    cases = []
+    for name, opening in openings.items():
+        for before, after in ((0, 40), (300, 300), (40, 0)):
+            inline = f"{prose(1, before)} {notice(name, opening)} {prose(2, after)}"
+            cases += [(inline, name), (textwrap.fill(inline, 80), name), (textwrap.fill(inline, 32), name)]
+    found = rows_of(scan_licenses(documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])))
+    assert [row[1:] for row in found] == [(name, 1.0, [name]) for _, name in cases]
+
+
+def test_neighbouring_notices_all_count_however_many_there_are(spark):
+    headers = [notice(name, "This program is free") for name in ("GPL-2.0", "LGPL-3.0")]
+    texts = [
+        " ".join([*headers, notice("MIT", "Permission")]).replace(".", ""),
+        f"{prose(0, 2)}. All rights reserved. {notice('MIT', 'Permission')}",
+        "released under the MIT License " * 5000 + "released under the ISC License",
+    ]
+    found = rows_of(scan_licenses(documents(spark, list(enumerate(texts)))))
+    expected = [["GPL-2.0", "LGPL-3.0", "MIT"], ["LicenseRef-all-rights-reserved", "MIT"], ["ISC", "MIT"]]
+    assert [row[3] for row in found] == expected
 
 
 def test_notices_are_found_however_they_are_laid_out(spark):
