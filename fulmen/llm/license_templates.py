@@ -22,7 +22,43 @@ _NAMES = {
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ],
 }
-_OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
+_OPENINGS = (
+    *[f"{verb} under" for verb in ("Licensed", "Released", "Distributed", "Published", "Provided", "Available")],
+    *[f"This {thing} is licensed under" for thing in ("work", "project", "software", "code", "file")],
+    "Under the terms of",
+)
+
+RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
+
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the organization."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any "
+    "direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however "
+    "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+_BSD_TERMS = {
+    "BSD-2-Clause": _BSD_GRANT,
+    "BSD-3-Clause": f"{_BSD_GRANT} 3. {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_GRANT} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}",
+}
 
 # The grants and file headers that the licences themselves prescribe, and the usual refusal of any licence.
 _NOTICES = [
@@ -63,8 +99,9 @@ _NOTICES = [
             ("AGPL", "Affero General", 3),
         )
     ],
+    *[(spdx, text) for spdx, terms in _BSD_TERMS.items() for text in (terms, f"{terms} {_BSD_DISCLAIMER}")],
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
 ]
 
 STANDARD_TEMPLATES = (

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.llm.license_templates import STANDARD_TEMPLATES
+from fulmen.llm.license_templates import RIGHTS_RESERVED, STANDARD_TEMPLATES
 
 _WORD = r"[\p{L}\p{N}]+"
 _SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -39,7 +39,8 @@ def scan_licenses(
     text and every run of as many words as it has itself, and matches where it reaches the threshold. Related licences
     share most of their words, so of overlapping matches only the strongest counts: the one with the most bigrams
     of its template, less those that it lacks, and then the closest. Ties go to the licence that sorts first.
-    The best licence is the one found that has the closest match.
+    The best licence is the one found that has the closest match. "All rights reserved" also heads many grants,
+    so it is the best only where nothing else is found.
 
     Case and punctuation are ignored. A text without a match, also a null or empty one, has a null `license` and
     no `licenses`. Repeated rows stay repeated, and other columns are ignored.
@@ -114,7 +115,8 @@ def scan_licenses(
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     matched = documents.select("doc_id", _let(F.split(text, _SEPARATOR), in_words).alias("matches"))
     counted = F.filter("matches", lambda match: F.array_contains("licenses", match.license))
-    best = F.array_min(F.transform(counted, lambda match: match.dropFields("weakness")))
+    ranked = F.transform(counted, lambda match: match.withField("weakness", match.license == RIGHTS_RESERVED))
+    best = F.array_min(ranked)
     return matched.withColumn("licenses", _strongest_licenses(F.col("matches"))).select(
         "doc_id", best.license.alias("license"), (-best.order).alias("dice"), "licenses"
     )

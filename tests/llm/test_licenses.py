@@ -61,6 +61,33 @@ def test_neighbouring_notices_all_count_however_many_there_are(spark):
     assert [row[3] for row in found] == expected
 
 
+def test_usual_openings_and_bsd_terms_are_found_in_other_wordings(spark):
+    # The notices and their holder are made up for the test.
+    two_clauses = """Copyright (c) 2020 Example Works. All rights reserved.
+
+    Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+    * Redistributions of source code must retain the copyright
+      notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the copyright notice,
+      this list of conditions and the following disclaimer in the
+      documentation or other materials provided with the distribution.
+    """
+    third = """* The name of Example Works may not be used to endorse or promote products
+      derived from this software without specific prior written permission."""
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Our little parser is distributed under the ISC licence, see COPYING.", ["ISC"]),
+        ("You may use it under the terms of the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("The photographs are available under CC BY-SA 4.0 unless noted.", ["CC-BY-SA-4.0"]),
+        ("This project is licensed under the Example License.", []),
+        (two_clauses, ["BSD-2-Clause", "LicenseRef-all-rights-reserved"]),
+        (two_clauses + third, ["BSD-3-Clause", "LicenseRef-all-rights-reserved"]),
+    ]
+    found = rows_of(scan_licenses(documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])))
+    assert [(row[1], row[3]) for row in found] == [(next(iter(own), None), own) for _, own in cases]
+
+
 def test_notices_are_found_however_they_are_laid_out(spark):
     grant = next(text for name, text in STANDARD_TEMPLATES if text.startswith("Permission is hereby"))
     commented = "/* Title\n *\n * " + grant.replace(", ", ",\n * ") + "\n *\n * " + prose(0, 300)
