@@ -45,27 +45,27 @@ LEAST_GAIN = 3
 
 # Per rule in use, the highest level that passes.
 Cutoffs = Mapping[str, int]
+_CUTOFFS_TYPE = "map<string, int>"
 
 
 @dataclass(frozen=True)
 class RiskLimit:
     """With probability `confidence`, no stratum loses more than `false_rejection` of its good texts.
 
-    The `max_strata` most labelled values of the stratum column get their own cutoffs if they have `min_good`
-    good texts in the holdout. All other values, null included, together form one further stratum.
+    Every value of the stratum column that has `min_good` good texts in the holdout gets its own cutoffs.
+    All other values, null included, together form one further stratum.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
     min_good: int = 150
-    max_strata: int = 200
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Certified cutoffs per stratum, and the `pooled` ones for all other documents."""
+    """A table of certified `cutoffs` per `stratum`, and the `pooled` ones for all other documents."""
 
-    by_stratum: Mapping[str, Cutoffs]
+    strata: DataFrame
     pooled: Cutoffs
 
     @classmethod
@@ -76,25 +76,31 @@ class QualityRules:
         """
         judged = measured.where(~F.col("base_failed")).join(quality_labels(labels), "doc_id")
         scored = judged.select("text_hash", "stratum", "good", *[_level(rule).alias(rule) for rule in RULES])
-        with tidy_scope(measured.sparkSession):
+        with tidy_scope(measured.sparkSession) as keep:
             examples = materialize(scored.distinct(), "calibration-examples")
             proposing = F.pmod("text_hash", F.lit(3)) == 0
             chains = _propose(examples.where(proposing))
-            chosen = _certify(examples.where(~proposing), chains, limit) if chains else {}
-        pooled = chosen.pop(None, {})
-        log.info("Quality cutoffs in thousandths: %s; for all other strata: %s", chosen, pooled)
-        return cls(chosen, pooled)
+            chosen = keep(_certify(examples.where(~proposing), chains, limit), "quality-cutoffs")
+        pooled = next((row.cutoffs for row in chosen.where(F.isnull("stratum")).collect()), {})
+        log.info("Quality cutoffs in thousandths, proposed: %s; certified for the pooled stratum: %s", chains, pooled)
+        return cls(chosen.where(F.isnotnull("stratum")), pooled)
+
+    @property
+    def by_stratum(self) -> Mapping[str, Cutoffs]:
+        """The table of cutoffs, collected for inspection. Judging does not need it."""
+        return dict(self.strata.collect())
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add `failed_rules` and `kept` to the rows of `measure`. A score equal to its cutoff passes."""
         failed = [F.when(_level(rule) > self._cutoff(rule), rule) for rule in RULES]
-        judged = measured.withColumn("failed_rules", F.array_compact(F.array(*failed)))
+        # Each row of cutoffs stands for many labelled texts, and a shuffle would give one task a whole language.
+        joined = measured.join(F.broadcast(self.strata), "stratum", "left")
+        judged = joined.select(*measured.columns, F.array_compact(F.array(*failed)).alias("failed_rules"))
         return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
     def _cutoff(self, rule: str) -> Column:
-        pooled = F.lit(self.pooled.get(rule, LEVELS))
-        own = [F.lit(item) for name, cutoffs in self.by_stratum.items() for item in (name, cutoffs.get(rule, LEVELS))]
-        return F.coalesce(F.try_element_at(F.create_map(*own), "stratum"), pooled) if own else pooled
+        own = F.coalesce(F.try_element_at("cutoffs", F.lit(rule)), F.lit(LEVELS))
+        return F.when(F.isnotnull("cutoffs"), own).otherwise(self.pooled.get(rule, LEVELS))
 
 
 def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -172,19 +178,22 @@ def _propose(examples: DataFrame) -> list[list[Cutoffs]]:
     return chains
 
 
-def _certify(holdout: DataFrame, chains: Sequence[Sequence[Cutoffs]], limit: RiskLimit) -> dict[str | None, Cutoffs]:
-    """The best certified rule set of each stratum; None names the pooled stratum."""
+def _certify(holdout: DataFrame, chains: Sequence[Sequence[Cutoffs]], limit: RiskLimit) -> DataFrame:
+    """Each `stratum` with the `cutoffs` of its best certified rule set; null names the pooled stratum."""
+    if not chains:
+        return holdout.select("stratum", F.lit(None).cast(_CUTOFFS_TYPE).alias("cutoffs")).where(F.lit(False))
     sizes = holdout.where(F.col("good") & F.isnotnull("stratum")).groupBy("stratum").count()
-    largest = sizes.where(F.col("count") >= limit.min_good).orderBy(F.desc("count"), "stratum").limit(limit.max_strata)
-    stratum = F.when(F.col("stratum").isin([row.stratum for row in largest.collect()]), F.col("stratum"))
+    well_labelled = F.broadcast(sizes.where(F.col("count") >= limit.min_good))
+    stratum = F.when(F.isnotnull("count"), F.col("stratum")).alias("stratum")
 
     def outcome(cutoffs: Cutoffs) -> str:
         rejected = " OR ".join(f"{rule} > {cutoff}" for rule, cutoff in cutoffs.items())
         return f"array(count_if(good AND ({rejected})), count_if(NOT good AND ({rejected})))"
 
     outcomes = F.array(*[F.expr(f"array({', '.join(map(outcome, chain))})") for chain in chains])
-    strata = holdout.groupBy(stratum).agg(F.count_if("good"), outcomes).collect()
-    level = (1 - limit.confidence) / max(len(strata) * len(chains), 1)
+    grouped = holdout.join(well_labelled, "stratum", "left").groupBy(stratum)
+    strata = materialize(grouped.agg(F.count_if("good").alias("n_good"), outcomes.alias("results")), "stratum-outcomes")
+    level = (1 - limit.confidence) / max(strata.count() * len(chains), 1)
 
     def certified(n_good: int, results: list[list[list[int]]]) -> Iterator[tuple[int, Cutoffs]]:
         yield 0, {}
@@ -194,7 +203,10 @@ def _certify(holdout: DataFrame, chains: Sequence[Sequence[Cutoffs]], limit: Ris
                     break
                 yield caught - min(PRICES) * lost, cutoffs
 
-    return {
-        name: max(certified(n_good, results), key=lambda found: (found[0], -len(found[1])))[1]
-        for name, n_good, results in strata
-    }
+    @F.arrow_udf(_CUTOFFS_TYPE)
+    def best(n_good: pa.Array, results: pa.Array) -> pa.Array:
+        offers = map(certified, n_good.to_pylist(), results.to_pylist())
+        chosen = [max(own, key=lambda found: (found[0], -len(found[1])))[1] for own in offers]
+        return pa.array([list(cutoffs.items()) for cutoffs in chosen], pa.map_(pa.string(), pa.int32()))
+
+    return strata.select("stratum", best("n_good", "results").alias("cutoffs"))

@@ -61,6 +61,24 @@ def test_a_cutoff_applies_only_in_the_strata_where_it_is_certified(spark):
     assert too_strict.by_stratum == {"prose": {}, "code": {}}
 
 
+def test_every_well_labelled_stratum_keeps_its_own_guarantee(spark):
+    # Made-up statistics. Symbols mark bad texts, but in the last and smallest stratum a tenth of the good ones too.
+    ids = spark.range(249_600).selectExpr("id AS doc_id", "id % 10 = 0 AS marked", "id >= 249000 AS in_last")
+    counts = {"n_words": 100, "word_chars": 500, "n_lines": 1, "n_letter_words": 100}
+    counts |= {"n_symbols": "if(marked, 200, 0)", "n_repeat_words": 0, "n_dup_lines": 0, "n_upper_words": 0}
+    measured = ids.selectExpr(
+        "doc_id",
+        "string(doc_id DIV 1000) AS stratum",
+        "doc_id AS text_hash",
+        "false AS base_failed",
+        *[f"{value} AS {name}" for name, value in counts.items()],
+    )
+    rules = QualityRules.calibrate(measured, ids.selectExpr("doc_id", "int(in_last OR NOT marked) AS quality"))
+    rejected = rules.judge(measured).where("NOT kept").groupBy("stratum").count()
+    assert dict(rejected.collect()) == {str(stratum): 100 for stratum in range(249)}
+    assert len(rules.by_stratum) == 250
+
+
 def test_without_usable_labels_only_the_base_rule_applies(spark):
     half_repeated = "x y z " * 10 + " ".join(map(str, range(30)))
     rows = [(1, None), (2, ""), (3, prose(3, 49)), (4, "x y z " * 11 + " ".join(map(str, range(30))))]
