@@ -25,7 +25,8 @@ from fulmen.sources.store import write_table
 from fulmen.sources.tables import ROLES, first_containing
 from fulmen.sources.workspace import latest_version, mark_complete, new_version
 
-ROWS_PER_FILE = 4_000_000
+# One task encodes or decodes a whole file, so a day of a few million flashes should make several.
+ROWS_PER_FILE = 500_000
 COMPRESSION_LEVEL = 4
 
 _UNITS = {"time": "nanoseconds since 1970-01-01 00:00:00", "latitude": "degrees_north", "longitude": "degrees_east"}

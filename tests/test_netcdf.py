@@ -59,6 +59,13 @@ def test_observations_survive_writing_and_reading(spark, out_dir):
     assert time.dimensions == ("time",) and time.values.tolist() == [-1, ns(NOON) + 1]
 
 
+def test_a_busy_day_is_spread_over_several_files(spark, out_dir):
+    day = spark.range(1_000_001).selectExpr("'day' AS name", "id AS time_ns")
+    assert write_netcdf(day, out_dir, "name").count() == 3
+    read = read_netcdf(spark, latest_export(spark, out_dir), "time_ns long").select("time_ns").toArrow()
+    assert np.array_equal(np.sort(read["time_ns"]), np.arange(1_000_001))
+
+
 def test_a_smaller_export_leaves_no_row_of_the_one_before(spark, out_dir):
     for n_rows in (5, 2):
         write_netcdf(spark.range(n_rows).selectExpr("'day' AS name", "id AS time_ns"), out_dir, "name", rows_per_file=2)
