@@ -8,12 +8,15 @@ from fulmen.llm.licenses import scan_licenses
 from fulmen.llm.mixing import Recipe, plan_mix
 from fulmen.llm.near_duplicates import NearDuplicates
 from fulmen.llm.packing import pack_pieces
+from fulmen.llm.periodic_runs import find_runs
 from fulmen.llm.quality_classifier import FactorisationMachine
 from fulmen.llm.quality_rules import QualityRules, measure
+from fulmen.llm.spelling_variants import count_words, group_variants, word_occurrences
 from fulmen.llm.substring_dedup import remove_repeats
 from fulmen.llm.tokens import token_pieces, tokenizer_file
 from fulmen.llm.top_k import quantize, search_top_k
 from fulmen.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from fulmen.llm.window_dedup import WindowDedup
 from fulmen.sources.tables import table_path
 from fulmen.sources.workspace import materialize
 
@@ -104,6 +107,39 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, TokenWeights.learn(pages))
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which a document says the same four times or more in a row."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every twenty words that occurred before, and report per document how many went and what is left."""
+    cut = WindowDedup(window=20).remove(read_corpus_table(spark, data_dir, "documents"), keep_layout=False)
+    return cut.selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256", "bigint(size(repeats)) AS n_repeats"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every word of the documents to its usual spelling."""
+    return group_variants(count_words(word_occurrences(read_corpus_table(spark, data_dir, "documents"))))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document its number of runs, the first of its longest, and digests of the runs and the collapsed text."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    listed = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10))), '')"
+    found = find_runs(documents.select("doc_id", "text"), keep_layout=False)
+    return found.selectExpr("*", longest).selectExpr(
+        "row.doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     pieces = token_pieces(documents, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
