@@ -17,6 +17,7 @@ from fulmen.functions.periods import DAY, Period, Unit
 from fulmen.functions.times import DAY_NS, MILLISECOND_NS
 from fulmen.operators.columns import with_settled
 from fulmen.operators.lookup import ShiftLookup
+from fulmen.sources.schemas import ORIGIN
 
 # Units and descriptions of the columns that `correction_detail` adds.
 DETAIL_METADATA = {
@@ -66,6 +67,11 @@ class RawTimes:
         return [max(quantile - travel_ns, 1 - 2**63) for quantile in self.quantiles]
 
 
+def with_origin(observations: DataFrame, unit: Unit) -> DataFrame:
+    """Mark uncorrected observations with the day, hour or minute that they come from."""
+    return observations.withColumn(ORIGIN, F.try_subtract("time_ns", F.pmod("time_ns", F.lit(unit.length_ns))))
+
+
 def shifted() -> dict[str, Column]:
     """Time and position of rows that carry their shifts. An undefined travel time gives a null time."""
     travel_ns = (nan_to_null("dtime_ms") * float(MILLISECOND_NS)).try_cast("long")

@@ -1,7 +1,7 @@
 """The main job: load a product, correct it, filter it and save it period by period."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.periods import DAY, HOUR, MINUTE, SAVED_SUFFIX, Period, Unit, saved_name
 from fulmen.functions.times import utc_date
 from fulmen.operators import detector
-from fulmen.operators.correction import RawTimes, correct_by_unit, correct_range
+from fulmen.operators.correction import RawTimes, correct_by_unit, correct_range, with_origin
 from fulmen.operators.events import PIXEL, assemble_events, chunks_in_reach, select_sectors
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.ordering import in_order
@@ -26,10 +26,10 @@ from fulmen.sources.registry import (
     OBSERVATION_TABLES,
     name_pattern,
 )
-from fulmen.sources.schemas import FILTER_COLUMNS, SECTORS
-from fulmen.sources.store import DataSetStore, Saved
+from fulmen.sources.schemas import FILTER_COLUMNS, ORIGIN, SECTORS
+from fulmen.sources.store import DataSetStore, Replacement, Saved
 from fulmen.sources.tables import read_checked, read_observations, read_table
-from fulmen.sources.workspace import materialize, output_folder, tidy_scope
+from fulmen.sources.workspace import output_folder, tidy_scope
 
 _PLACE = ["time_ns", "latitude", "longitude"]
 
@@ -92,14 +92,14 @@ def load_raw(
 
 def _load_product(spark: SparkSession, data_dir: str, selection: Selection, reach: tuple[int, int] | None) -> DataFrame:
     if selection.product in OBSERVATION_TABLES:
-        return read_observations(spark, data_dir, OBSERVATION_TABLES[selection.product])
+        return read_observations(spark, data_dir, OBSERVATION_TABLES[selection.product], reach)
     if selection.product == EVENTS:
         sectors = SECTORS if selection.sectors is None else selection.sectors
         chunks = read_checked(spark, data_dir, "raw_event_chunks", lambda part: chunks_in_reach(part, reach, sectors))
         events = assemble_events(chunks, sectors)
     else:
         events = detector.as_observations(
-            select_sectors(read_checked(spark, data_dir, "detector_events"), selection.sectors),
+            select_sectors(read_checked(spark, data_dir, "detector_events", reach=reach), selection.sectors),
             filtered=selection.product == FILTERED_DETECTOR_EVENTS,
             keep_filter_values=selection.keep_filter_values,
             keep_windows=selection.keep_windows,
@@ -138,18 +138,13 @@ def load_corrected(
 
 @dataclass(frozen=True)
 class CheckedSave:
-    """A save that has passed all its checks and has written nothing yet.
-
-    `delivered` names the requested data sets that have raw observations, whether or not the filters keep any.
-    `bordering` names those that have none, but can get the first moments of the unit after them.
-    """
+    """A save that has passed all its checks and has written nothing yet."""
 
     store: DataSetStore
     corrected: DataFrame
     name: Column
     time_bounds: list[int]
-    delivered: set[str]
-    bordering: set[str]
+    replacement: Replacement
 
     @classmethod
     def of(
@@ -167,41 +162,40 @@ class CheckedSave:
             times = RawTimes.of(raw, unit)
             lookup = lookup or ShiftLookup.prepare(read_table(spark, data_dir, "lut_native"), times.months or MONTHS)
             lookup.check_months(months_of(times.dates), selection.strict)
-            corrected = correct_by_unit(raw, lookup, unit, box=selection.area)
         else:
             unit = min(unit, period.savable_unit(), key=lambda choice: choice.length_ns)
             lookup = lookup or shift_lookup(spark, data_dir, period)
-            corrected = load_corrected(spark, data_dir, selection, unit, lookup)
+            lookup.check_months(months_needed(period.start_date, period.last_date), selection.strict)
+            raw = load_raw(spark, data_dir, selection, period.reach(lookup.time_margin_ns))
             times = _required_input(spark, data_dir, selection, unit, lookup)
-        pattern = name_pattern(spark, data_dir, selection.product)
+        return cls.of_rows(raw, times, selection, name_pattern(spark, data_dir, selection.product), folder, lookup)
+
+    @classmethod
+    def of_rows(
+        cls, raw: DataFrame, times: RawTimes, selection: Selection, pattern: str, folder: str, lookup: ShiftLookup
+    ) -> "CheckedSave":
+        """A save in which the `raw` rows stand for all of the raw periods in `times`, whatever filters have dropped."""
+        period, unit = selection.span, times.unit
 
         def names(numbers: set[int]) -> set[str]:
             requested = numbers.intersection(period.numbers(unit)) if period else numbers
             return {pattern + unit.stamp(number) + SAVED_SUFFIX for number in requested}
 
         return cls(
-            DataSetStore(spark, f"{folder}/{selection.product}", "saved_name"),
-            corrected,
+            DataSetStore(raw.sparkSession, f"{folder}/{selection.product}", "saved_name"),
+            correct_by_unit(with_origin(raw, unit), lookup, unit, period, selection.area),
             saved_name(F.lit(pattern), unit.label("time_ns")),
             times.corrected_bounds(lookup),
-            delivered=names(times.numbers) if period else set(),
-            bordering=names({number - 1 for number in times.numbers} - times.numbers),
+            Replacement(
+                origins={number * unit.length_ns for number in times.numbers},
+                own=names(times.numbers),
+                in_reach=names(times.numbers | {number - 1 for number in times.numbers}),
+            ),
         )
 
-    def write(self) -> Saved:
-        saved = self.store.save(self._with_earlier_rows(), self.name, self.time_bounds)
-        self.store.save_empty(self.delivered - set(saved.names), saved.schema)
-        return saved
-
-    def _with_earlier_rows(self) -> DataFrame:
-        """The rows to save. Those that merely spill into a stored data set join its rows instead of replacing them."""
-        rows = self.store.storable(self.corrected)
-        if not (at_risk := self.store.present(self.bordering)):
-            return rows
-        spilled = materialize(rows.where(self.name.isin(at_risk)), "spilled-rows")
-        reached = [name for (name,) in spilled.select(self.name).distinct().collect()]
-        earlier = self.store.read_named(reached, rows.schema).select(*[f"`{name}`" for name in rows.columns])
-        return rows.union(materialize(earlier.exceptAll(spilled), "earlier-rows"))
+    def write(self, by_origin: bool = False) -> Saved:
+        replacement = replace(self.replacement, keeps_others=by_origin)
+        return self.store.save(self.corrected, self.name, self.time_bounds, replacement)
 
 
 def _required_input(
@@ -224,15 +218,17 @@ def save_corrected(
     unit: Unit,
     out_dir: str | None = None,
     lookup: ShiftLookup | None = None,
+    by_origin: bool = False,
 ) -> DataFrame:
     """Save one corrected data set per `unit` in `<out_dir>/<product>`, and read those data sets back.
 
     A selected period shorter than `unit` is saved under its own name. Of its data sets, those with raw observations
-    are replaced even if the filters leave nothing. One without any loses no row.
+    are replaced even if the filters leave nothing. One without any loses only the rows that the raw periods being
+    saved gave it before. `by_origin` extends that care to all data sets, for raw periods that arrive one at a time.
     """
     with tidy_scope(spark):
         save = CheckedSave.of(spark, data_dir, selection, unit, output_folder(spark, out_dir), lookup)
-        return save.store.read_back(save.write())
+        return save.store.read_back(save.write(by_origin)).drop(ORIGIN)
 
 
 def _result(rows: DataFrame, *columns: str) -> DataFrame:

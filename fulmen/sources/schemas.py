@@ -8,6 +8,8 @@ FILTER_COLUMNS = {name: f"{name}_filter_probability" for name in NOISE_FILTERS}
 DELIVERY_ORDER = ("received_at", "file_id")
 # The column that says which run fetched a file or an observation.
 FETCH_RUN = "fetch_run"
+# The column that says which raw day, hour or minute supplied a saved row, by that period's first nanosecond.
+ORIGIN = "raw_period_ns"
 
 # Lists that an event file holds for each sector: one element per event, or one per frame.
 EVENT_VARIABLES = {

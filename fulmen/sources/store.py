@@ -1,27 +1,35 @@
 """Outputs as compressed Parquet: versioned tables, and stores of time-ordered data sets."""
 
 import itertools
+import json
 import logging
 import posixpath
 import re
 import secrets
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence, Set
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, StructType
 
 from fulmen.functions.times import time_summary
 from fulmen.session import tuned
-from fulmen.sources.workspace import exists, latest_version, new_version
+from fulmen.sources.layouts import read_by_layout, read_paths, union_without_loss
+from fulmen.sources.save_log import SaveLog, settled_paths
+from fulmen.sources.schemas import ORIGIN
+from fulmen.sources.workspace import Folder, exists, latest_version, new_version, read_note, run_stamp, write_note
 
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
-# The characters that Spark escapes in the name of a partition folder.
+# The characters that Spark escapes in the name of a partition folder, and what it writes for a null or empty name.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_MANIFEST = "_manifest.json"
 
 
 def _writer(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -52,6 +60,13 @@ def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     _writer(rows, "append", partition_by).option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
 
+def append_whole(rows: DataFrame, path: str, *partition_by: str, **options: int) -> None:
+    """Add rows as a new folder `batch=<time>`, which readers see only once it is complete."""
+    stamp = run_stamp()
+    _writer(rows, "errorifexists", partition_by).options(**options).parquet(f"{path}/_unfinished-{stamp}")
+    Folder(rows.sparkSession, path).rename(f"_unfinished-{stamp}", f"batch={stamp}")
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a table that has the columns of `rows`."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
@@ -70,24 +85,30 @@ def read_or_empty(spark: SparkSession, paths: Iterable[str], schema: StructType
 
 
 def _read_folders(spark: SparkSession, paths: list[str], schema: StructType | str, **options: str) -> DataFrame:
-    """Read partitioned data, listing its folders with one task per core instead of one per folder."""
-    if not paths:
-        return no_rows(spark, schema)
-    cores = spark.sparkContext.defaultParallelism
-    with tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-        return spark.read.schema(schema).options(**options).parquet(*paths)
+    return read_paths(spark, paths, schema, **options) if paths else no_rows(spark, schema)
+
+
+def data_set_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """The rows of saved data sets or whole stores, as one scan for each of their layouts."""
+    return read_by_layout(spark, settled_paths(spark, paths))
 
 
 def load_data_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows of saved data sets or whole stores, with the union of their columns."""
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
+    """The rows of saved data sets or whole stores, with the union of their columns and types that lose nothing."""
+    return union_without_loss(data_set_scans(spark, paths))
 
 
-def load_named_data_sets(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
-    """Given columns of data sets from any stores. The last column is the stores' key, which holds their names."""
-    stores = itertools.groupby(sorted(paths), key=posixpath.dirname)
+def load_named_data_sets(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:
+    """Given columns of data sets from any stores. One column is the stores' key, which holds their names."""
+    stores = itertools.groupby(sorted(settled_paths(spark, paths)), key=posixpath.dirname)
     parts = [_read_folders(spark, list(own), schema, basePath=store) for store, own in stores]
-    return reduce(DataFrame.union, parts, no_rows(spark, schema))
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, schema)
+
+
+def data_set_name() -> Column:
+    """In a scan of saved files, the name of the data set that a row stands in, taken from its folder."""
+    escaped = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+    return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
 
 
 def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -96,19 +117,63 @@ def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
     return tagged.repartitionByRange(*order, "_origin").drop("_origin")
 
 
+def with_range(rows: DataFrame, name: str, value: str, bounds: Sequence[int]) -> DataFrame:
+    """Add, by binary search, how many of the rising `bounds` lie below each row's value; 0 for null."""
+    listed = number_array(bounds)
+    placed = rows.withColumn(name, F.lit(0))
+    for step in reversed([2**power for power in range(len(bounds).bit_length())]):
+        beyond = F.get(listed, F.col(name) + step - 1) < F.col(value)
+        placed = placed.withColumn(name, F.col(name) + F.when(beyond, step).otherwise(0))
+    return placed
+
+
+def number_array(numbers: Iterable[int]) -> Column:
+    """A constant array of BIGINT that is quick to plan however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
 def spread_at(rows: DataFrame, value: str, bounds: Sequence[int]) -> DataFrame:
     """Range-partition rows at given, rising bounds. Unlike `spread_by_range`, this evaluates the rows only once."""
-    listed = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
-    placed = rows.withColumn("_range", F.lit(0))
-    for step in reversed([2**power for power in range(len(bounds).bit_length())]):
-        beyond = F.get(listed, F.col("_range") + step - 1) < F.col(value)
-        placed = placed.withColumn("_range", F.col("_range") + F.when(beyond, step).otherwise(0))
-    return placed.repartitionById(len(bounds) + 1, "_range").drop("_range")
+    return with_range(rows, "_range", value, bounds).repartitionById(len(bounds) + 1, "_range").drop("_range")
+
+
+def tie_breakers(observations: DataFrame) -> list[Column]:
+    """What orders observations of one time: their other plain columns from the left, then a hash of nested ones."""
+    plain, nested = [], []
+    for field in observations.drop("time_ns").schema:
+        (plain if isinstance(field.dataType, AtomicType) else nested).append(F.col(f"`{field.name}`"))
+    return plain + [F.xxhash64(F.to_json(F.struct(*nested)))] if nested else plain
+
+
+class DataSet(NamedTuple):
+    """A data set in a store's manifest: the save that wrote it, and its rows' origins, None standing for unknown."""
+
+    save_id: str
+    origins: list[int | None]
+
+
+@dataclass(frozen=True)
+class Replacement:
+    """The stored rows that give way to a save of the raw periods `origins`, even if it brings none in their place.
+
+    These are the rows that those origins supplied to the data sets `in_reach`. The origins' `own` data sets are
+    replaced whole, unless the rows that other origins are known to have supplied should stay: `keeps_others`.
+    """
+
+    origins: Set[int]
+    own: Set[str]
+    in_reach: Set[str]
+    keeps_others: bool = False
+
+    def spares(self, name: str, origin: int | None) -> bool:
+        if name in self.own and (origin is None or not self.keeps_others):
+            return False
+        return origin not in self.origins or name not in self.in_reach
 
 
 @dataclass(frozen=True)
 class Saved:
-    """What one call of `DataSetStore.save` wrote."""
+    """The observations of one call of `DataSetStore.save`, and the data sets that they went to."""
 
     schema: StructType
     names: list
@@ -119,7 +184,11 @@ class Saved:
 
 @dataclass(frozen=True)
 class DataSetStore:
-    """A folder with one time-ordered data set `<key>=<name>` per period, each replaceable on its own."""
+    """A folder with one time-ordered data set `<key>=<name>` per period, each replaceable on its own.
+
+    A save takes effect as a whole (see `save_log`). The manifest, which changes with it, records which origins
+    supplied each data set, so that a later save finds their rows without opening any other data set.
+    """
 
     spark: SparkSession
     path: str
@@ -127,27 +196,40 @@ class DataSetStore:
     keeps_lists: bool = False
 
     def save(
-        self, observations: DataFrame, name_of_time: Column | None = None, time_bounds: Sequence[int] | None = None
+        self,
+        observations: DataFrame,
+        name_of_time: Column | None = None,
+        time_bounds: Sequence[int] | None = None,
+        replacement: Replacement | None = None,
     ) -> Saved:
         """Save observations under their `key` column, or under a name derived from `time_ns`.
 
-        Rows are spread by time range, so a busy period is written by many tasks and its files, taken in
-        name order, are in time order. Without `time_bounds` the ranges are found by a first pass over the rows.
+        Without a `replacement`, the data sets that get rows are replaced whole. Rows are spread by time range, so a
+        busy period is written by many tasks. Its files, taken in name order, are in time order, and equal times have
+        one order however the input is split. Without `time_bounds` the ranges are found by a first pass over the rows.
         """
-        stored = self.storable(observations)
-        if time_bounds is not None:
-            spread = spread_at(stored, "time_ns", time_bounds)
-        else:
-            spread = spread_by_range(stored, *[self.key] * (name_of_time is None), "time_ns")
-        if name_of_time is not None:
-            spread = spread.withColumn(self.key, name_of_time)
-
-        report = Observation()
-        observed = spread.observe(report, F.sort_array(F.collect_set(self.key)).alias("names"), *time_summary())
-        # Few rows can still make many files, so the tasks are not merged down to megabytes as usual.
-        with tuned(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            replace_partitions(observed.sortWithinPartitions(self.key, "time_ns"), self.path, self.key)
-        saved = Saved(spread.schema, **report.get)
+        saves = SaveLog(self.spark, self.path)
+        save_id = saves.begin()
+        staged, manifest = replace(self, path=saves.staging_path(save_id)), self.manifest()
+        saved, origins = staged._write(self.storable(observations), name_of_time, time_bounds)
+
+        if replacement:
+            spared = {}
+            for name, stored in manifest.items():
+                staying = [origin for origin in stored.origins if replacement.spares(name, origin)]
+                if name in origins or staying != stored.origins:
+                    spared[name] = staying
+            if shared := {name: staying for name, staying in spared.items() if staying}:
+                new_rows = staged.read_named(shared.keys() & origins.keys(), saved.schema)
+                merged, merged_origins = staged._write(union_without_loss([new_rows, self._rows_of(shared)]))
+                saved, origins = replace(saved, schema=merged.schema), origins | merged_origins
+            staged._write_empty(spared.keys() - origins.keys(), saved.schema)
+            origins = dict.fromkeys(spared, []) | origins
+
+        if origins:
+            manifest |= {name: DataSet(save_id, supplied) for name, supplied in origins.items()}
+            write_note(self.spark, f"{staged.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+            saves.commit(save_id, [*map(self._folder_of, origins), _MANIFEST])
         log.info(
             "Saved %d observations from %s to %s ns as %d data sets in %s",
             saved.n_obs,
@@ -158,32 +240,81 @@ class DataSetStore:
         )
         return saved
 
+    def manifest(self) -> dict[str, DataSet]:
+        """The data sets by name. Those of a store without a manifest are of unknown origin."""
+        items = SaveLog(self.spark, self.path).settled()
+        path = f"{self.path}/{_MANIFEST}" if items is None else items.get(_MANIFEST)
+        if recorded := path and read_note(self.spark, path):
+            return {name: DataSet(*entry) for name, entry in json.loads(recorded).items()}
+        folders = [item.partition("=") for item in (Folder(self.spark, self.path).names() if items is None else items)]
+        return {unquote(name): DataSet("", [None]) for key, _, name in folders if key == self.key}
+
     def read(self, schema: StructType | str) -> DataFrame:
         """All data sets in the store."""
-        return read_or_empty(self.spark, [self.path], schema)
+        if SaveLog(self.spark, self.path).settled() is None:
+            return read_or_empty(self.spark, [self.path], schema)
+        return self.read_named(self.manifest(), schema)
 
     def read_back(self, saved: Saved) -> DataFrame:
         """The data sets that one call of `save` wrote, without listing the rest of the store."""
         return self.read_named(saved.names, saved.schema)
 
-    def read_named(self, names: Iterable, schema: StructType) -> DataFrame:
-        return _read_folders(self.spark, list(map(self.path_of, names)), schema, basePath=self.path)
+    def read_named(self, names: Iterable, schema: StructType | str) -> DataFrame:
+        return load_named_data_sets(self.spark, map(self.path_of, names), schema)
 
     def storable(self, observations: DataFrame) -> DataFrame:
         """Unless the store `keeps_lists`, only the columns with one value per observation."""
         lists = [field.name for field in observations.schema if isinstance(field.dataType, ArrayType)]
         return observations if self.keeps_lists else observations.drop(*lists)
 
-    def present(self, names: Iterable) -> list:
-        """Those of the named data sets that exist."""
-        if not exists(self.spark, self.path):
-            return []
-        return [name for name in names if exists(self.spark, self.path_of(name))]
+    def path_of(self, name: object) -> str:
+        return f"{self.path}/{self._folder_of(name)}"
 
-    def save_empty(self, names: Iterable, schema: StructType) -> None:
-        """Replace those of the named data sets that exist by empty ones."""
-        for name in self.present(names):
-            _writer(no_rows(self.spark, schema).drop(self.key), "overwrite", ()).parquet(self.path_of(name))
+    def _folder_of(self, name: object) -> str:
+        return f"{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", _as_text(name))
 
-    def path_of(self, name: object) -> str:
-        return f"{self.path}/{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(name))
+    def _write(
+        self, rows: DataFrame, name_of_time: Column | None = None, time_bounds: Sequence[int] | None = None
+    ) -> tuple[Saved, dict[str, list[int | None]]]:
+        """Write data sets straight into the folder. Also gives the origins of each."""
+        ties = tie_breakers(rows.drop(self.key))
+        if time_bounds is not None:
+            spread = spread_at(rows, "time_ns", time_bounds)
+        else:
+            spread = spread_by_range(rows, *[self.key] * (name_of_time is None), "time_ns", *ties)
+        if name_of_time is not None:
+            spread = spread.withColumn(self.key, name_of_time)
+
+        report, origin = Observation(), F.col(ORIGIN) if ORIGIN in rows.columns else F.lit(None).cast("long")
+        supplies = F.sort_array(F.collect_set(F.struct(self.key, origin))).alias("supplies")
+        ordered = spread.observe(report, supplies, *time_summary()).sortWithinPartitions(self.key, "time_ns", *ties)
+        # Few rows can still make many files, so the tasks are not merged down to megabytes as usual.
+        with tuned(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            replace_partitions(ordered, self.path, self.key)
+
+        summary, origins = report.get, {}
+        for name, supplier in summary.pop("supplies"):
+            origins.setdefault(name, []).append(supplier)
+        return Saved(spread.schema, list(origins), **summary), {_as_text(name): own for name, own in origins.items()}
+
+    def _write_empty(self, names: Set[str], schema: StructType) -> None:
+        if not names:
+            return
+        first, *others = map(self._folder_of, names)
+        _writer(no_rows(self.spark, schema).drop(self.key), "errorifexists", ()).parquet(f"{self.path}/{first}")
+        folder = Folder(self.spark, self.path)
+        for other in others:
+            folder.copy(first, other)
+
+    def _rows_of(self, origins: dict[str, list[int | None]]) -> DataFrame:
+        """The rows that given origins supplied to given data sets, with all the columns that those have."""
+        scans = data_set_scans(self.spark, list(map(self.path_of, origins)))
+        named = [scan.withColumn(self.key, data_set_name()) for scan in scans]
+        rows = union_without_loss([*named, no_rows(self.spark, f"{ORIGIN} bigint")])
+        supply = F.concat_ws("/", self.key, F.col(ORIGIN).cast("string"))
+        wanted = [name if one is None else f"{name}/{one}" for name, own in origins.items() for one in own]
+        return rows.where(supply.isin(wanted))
+
+
+def _as_text(name: object) -> str:
+    return _NO_NAME if name in (None, "") else str(name)

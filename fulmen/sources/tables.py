@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fulmen.sources.layouts import LayoutError, read_paths
 from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.workspace import existing, exists
 
@@ -13,15 +14,16 @@ from fulmen.sources.workspace import existing, exists
 ROLES = {"time": "time_ns", "latitude": "latitude", "longitude": "longitude"}
 _ROLE_TYPES = {"time_ns": "bigint", "latitude": "double", "longitude": "double"}
 
-
-class LayoutError(ValueError):
-    """A table lacks a required column or holds it with another type."""
+# The first and the last nanosecond of the raw times that are wanted; None for all.
+type Reach = tuple[int, int] | None
+# Where a table lies: its path, or a function that names those of its files which can hold rows of a reach.
+type Location = str | Callable[[Reach], list[str]]
 
 
 class Overlay(str):
     """A data folder, accepted by every job, in which tables at other paths replace or add to those of `base`."""
 
-    def __new__(cls, base: str, replaced: Mapping[str, str] | None = None, added: Mapping[str, str] | None = None):
+    def __new__(cls, base: str, replaced: Mapping[str, Location] | None = None, added: Mapping[str, str] | None = None):
         folder = super().__new__(cls, base)
         folder.base, folder.replaced, folder.added = base, replaced or {}, added or {}
         return folder
@@ -31,14 +33,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _parts(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The one or more paths that make up a table."""
+def _parts(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -> list[list[str]]:
+    """The one or more parts that make up a table, each as the paths to read for a reach."""
     added = []
     while isinstance(data_dir, Overlay) and name not in data_dir.replaced:
-        added += [data_dir.added[name]] if name in data_dir.added else []
+        added += [[data_dir.added[name]]] if name in data_dir.added else []
         data_dir = data_dir.base
     own = data_dir.replaced[name] if isinstance(data_dir, Overlay) else table_path(data_dir, name)
-    return added if added and not exists(spark, own) else [existing(spark, own), *added]
+    if callable(own):
+        return [own(reach), *added]
+    return added if added and not exists(spark, own) else [[existing(spark, own)], *added]
+
+
+def _stored_layout(spark: SparkSession, paths: list[str], name: str) -> dict[str, str]:
+    return dict(spark.read.parquet(paths[0]).dtypes) if paths else TABLES[name]
 
 
 def union_of(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,20 +56,24 @@ def union_of(parts: Iterable[DataFrame]) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    reader = spark.read.schema(ddl(TABLES[name]))
-    return union_of(reader.parquet(path).select(*TABLES[name]) for path in _parts(spark, data_dir, name))
+    layout = TABLES[name]
+    return union_of(read_paths(spark, paths, ddl(layout)).select(*layout) for paths in _parts(spark, data_dir, name))
 
 
 def read_checked(
-    spark: SparkSession, data_dir: str, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda part: part
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    narrow: Callable[[DataFrame], DataFrame] = lambda part: part,
+    reach: Reach = None,
 ) -> DataFrame:
     """Read a table, failing unless it has every declared column. Further columns pass through.
 
     A declared schema alone would fill an absent column with nulls. `narrow` is applied to each part of an overlay.
     """
 
-    def read(path: str) -> DataFrame:
-        stored = dict(spark.read.parquet(path).dtypes)
+    def read(paths: list[str]) -> DataFrame:
+        stored = _stored_layout(spark, paths, name)
         problems = [
             f"{column} is {stored.get(column, 'absent')}, expected {declared}"
             for column, declared in TABLES[name].items()
@@ -69,9 +81,9 @@ def read_checked(
         ]
         if problems:
             raise LayoutError(f"{name}: {'; '.join(problems)}")
-        return narrow(spark.read.schema(ddl(stored | TABLES[name])).parquet(path))
+        return narrow(read_paths(spark, paths, ddl(stored | TABLES[name])))
 
-    return union_of(map(read, _parts(spark, data_dir, name)))
+    return union_of(map(read, _parts(spark, data_dir, name, reach)))
 
 
 def first_containing(names: Iterable[str], word: str) -> str:
@@ -81,23 +93,24 @@ def first_containing(names: Iterable[str], word: str) -> str:
     raise LayoutError(f"No column name contains {word!r}")
 
 
-def read_observations(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_observations(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -> DataFrame:
     """Read flashes or groups with their time and position as `time_ns`, `latitude` and `longitude`.
 
     Product versions name these differently, so each is the first column whose name contains the word.
-    Known columns get their declared type and the others pass through.
+    Known columns get their declared type and the others pass through. Of an indexed table, the files that hold
+    nothing in `reach` are left out.
     """
 
-    def read(path: str) -> DataFrame:
-        stored = dict(spark.read.parquet(path).dtypes)
+    def read(paths: list[str]) -> DataFrame:
+        stored = _stored_layout(spark, paths, name)
         renames = {first_containing(stored, word): role for word, role in ROLES.items()}
         declared = TABLES[name] | {column: _ROLE_TYPES[role] for column, role in renames.items()}
         layout = {column: declared.get(column, found) for column, found in stored.items()}
         displaced = {role: f"other_{role}" for role in ROLES.values()}
-        rows = spark.read.schema(ddl(layout)).parquet(path)
+        rows = read_paths(spark, paths, ddl(layout))
         return rows.toDF(*[(displaced | renames).get(column, column) for column in layout])
 
-    return union_of(map(read, _parts(spark, data_dir, name)))
+    return union_of(map(read, _parts(spark, data_dir, name, reach)))
 
 
 def read_saved_flashes(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:

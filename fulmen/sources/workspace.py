@@ -193,6 +193,42 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class Folder:
+    """Many small operations on names inside one folder, whose file system is looked up once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm, self._path = spark._jvm, path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system, _ = _locate(spark, path)
+
+    def qualified(self) -> str:
+        """The folder's path with its scheme, which means the same whatever the working directory."""
+        return self._system.makeQualified(self._at("")).toString()
+
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
+    def names(self, inside: str = "") -> list[str]:
+        """What the folder, or one `inside` it, holds; nothing if it does not exist."""
+        listed = self._system.listStatus(self._at(inside)) if self.holds(inside) else ()
+        return [entry.getPath().getName() for entry in listed]
+
+    def make(self, name: str) -> None:
+        self._system.mkdirs(self._at(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._path}")
+
+    def copy(self, name: str, new_name: str) -> None:
+        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        copier.copy(self._system, self._at(name), self._system, self._at(new_name), False, self._system.getConf())
+
+    def _at(self, name: str) -> JavaObject:
+        return self._path_class(f"{self._path}/{name}")
+
+
 def _remove(spark: SparkSession, scratch_path: str) -> None:
     file_system, location = _locate(spark, scratch_path)
     file_system.delete(location, True)
