@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fulmen.operators.skew import PAIRS_PER_TILE, tiled_join
+from fulmen.sources.workspace import materialize
+
 Span = tuple[str, str]
 
 # Buckets are 2**12 seconds (68 minutes) wide at level 0 and 32 times as wide at each further level.
@@ -14,12 +17,18 @@ _LEVELS = 6
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_span: Span, right_span: Span
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    pairs_per_task: int = PAIRS_PER_TILE,
 ) -> DataFrame:
     """Pairs with equal `keys` where each interval starts no later than the other ends. Nulls never match.
 
     Of two overlapping intervals, one holds the other's beginning. Both cases are equi-joins on time buckets,
-    so a row only meets partners that are near it in time, and each pair is found once.
+    so a row only meets partners that are near it in time, and each pair is found once. A busy bucket is spread over
+    the tasks.
     """
 
     def hull(rows: DataFrame, span: Span, name: str) -> DataFrame:
@@ -28,8 +37,8 @@ def overlap_join(
         return known.withColumn(name, F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")))
 
     lefts, rights = hull(left, left_span, "_left"), hull(right, right_span, "_right")
-    right_later = _holding_the_start(lefts, "_left", rights, "_right", keys)
-    left_later = _holding_the_start(rights, "_right", lefts, "_left", keys)
+    right_later = _holding_the_start(lefts, "_left", rights, "_right", keys, pairs_per_task)
+    left_later = _holding_the_start(rights, "_right", lefts, "_left", keys, pairs_per_task)
     return (
         right_later.unionByName(left_later.where(F.col("_left.low") != F.col("_right.low")))
         .where((F.col(left_span[0]) <= F.col(right_span[1])) & (F.col(right_span[0]) <= F.col(left_span[1])))
@@ -37,7 +46,9 @@ def overlap_join(
     )
 
 
-def _holding_the_start(outer: DataFrame, span: str, inner: DataFrame, other: str, keys: Sequence[str]) -> DataFrame:
+def _holding_the_start(
+    outer: DataFrame, span: str, inner: DataFrame, other: str, keys: Sequence[str], pairs_per_task: int
+) -> DataFrame:
     """Pairs where the `outer` interval holds the `inner` one's beginning.
 
     An interval is filed at the finest level where it covers at most 33 buckets, however long it is.
@@ -56,12 +67,36 @@ def _holding_the_start(outer: DataFrame, span: str, inner: DataFrame, other: str
         .withColumn("_bucket", bucket(f"{other}.low"))
     )
     return (
-        filed.join(probes, ["_bucket", "_level", *keys])
+        tiled_join(filed, probes, ["_bucket", "_level", *keys], pairs_per_task)
         .where(F.col(f"{other}.low").between(F.col(f"{span}.low"), F.col(f"{span}.high")))
         .drop("_level", "_bucket")
     )
 
 
+def with_interval_counts(
+    points: DataFrame, at: str, intervals: DataFrame, keys: Sequence[str], span: Span
+) -> DataFrame:
+    """Add how many intervals of a point's `keys` have started by its time `at`, and how many have ended before it.
+
+    The difference of `n_started` and `n_ended` is the number that hold the point. One sweep along the time finds
+    them without forming pairs. Days are swept separately, and only their totals are carried over to later days.
+    """
+    start, end = span
+    # At one and the same time, starts come before points and ends after them.
+    marks = intervals.selectExpr(*keys, f"stack(2, {start}, 0, 1L, 0L, {end}, 2, 0L, 1L) AS ({at}, _turn, _up, _down)")
+    marks = marks.groupBy(*keys, at, "_turn").agg(F.sum("_up").alias("_up"), F.sum("_down").alias("_down"))
+    steps = points.withColumn("_turn", F.lit(1)).unionByName(marks, allowMissingColumns=True)
+    steps = materialize(steps.withColumn("_day", F.col(at).cast("date")), "sweep")
+
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*keys, "_day").orderBy(at, "_turn").rowsBetween(Window.unboundedPreceding, 0)
+    counts = {"n_started": "_up", "n_ended": "_down"}
+    days = steps.groupBy(*keys, "_day").agg(*[F.sum(step).alias(name) for name, step in counts.items()])
+    carried = days.withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in counts})
+    totals = {name: F.col(name) + F.zeroifnull(F.sum(step).over(so_far)) for name, step in counts.items()}
+    return steps.join(carried, [*keys, "_day"]).withColumns(totals).where("_turn = 1").select(*points.columns, *counts)
+
+
 def _reach_before(end: str, groups: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.max(end).over(earlier)

@@ -9,7 +9,7 @@ from fulmen.functions.times import SECOND_NS, SECOND_US, from_micros
 from fulmen.operators.catalog import files_by_product
 from fulmen.operators.columns import with_settled
 from fulmen.operators.events import SPAN, event_count, event_times
-from fulmen.operators.intervals import overlap_join
+from fulmen.operators.intervals import overlap_join, with_interval_counts
 from fulmen.operators.ordering import number_rows
 from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.registry import EVENTS, Registry
@@ -136,10 +136,6 @@ def chunks_needed(requests: DataFrame, chunks: DataFrame, files: DataFrame) -> D
     overlaps that: `n_chunks` of `n_files`, holding `n_events`, of which `n_in_reach` have their time in reach.
     Reaches are whole seconds, so chunks and events are totalled by the second before they meet the distinct searches.
     """
-
-    def second_of(time_ns: str) -> Column:
-        return from_micros(f"{floor_div_sql(time_ns, SECOND_NS)} * {SECOND_US}")
-
     search, counts = ["in_dir", *PERIOD], ["n_chunks", "n_events", "n_in_reach"]
     asked = with_periods(requests.where(F.col("product") == EVENTS)).where("period_start < period_end")
     asked = materialize(asked.select("request_id", *search), "event-requests")
@@ -147,9 +143,9 @@ def chunks_needed(requests: DataFrame, chunks: DataFrame, files: DataFrame) -> D
     timed = chunks.select("file_id", "chunk_no", *SPAN, event_count().alias("n"), event_times().alias("times"))
     timed = materialize(timed.dropDuplicates(["file_id", "chunk_no"]), "chunk-times")
     placed = salted_join(timed, files.selectExpr("file_id", "folder AS in_dir"), ["file_id"], "chunk_no")
-    spans = placed.groupBy("in_dir", "file_id", *[second_of(end).alias(name) for end, name in zip(SPAN, COVERAGE)])
+    spans = placed.groupBy("in_dir", "file_id", *[_second_of(end).alias(name) for end, name in zip(SPAN, COVERAGE)])
     events = placed.select("in_dir", F.explode("times").alias("time_ns"))
-    seconds = events.groupBy("in_dir", second_of("time_ns").alias("start_time")).agg(F.count("*").alias("n_in_reach"))
+    seconds = events.groupBy("in_dir", _second_of("time_ns").alias("start_time")).agg(F.count("*").alias("n_in_reach"))
     totals = spans.agg(F.count("*").alias("n_chunks"), F.sum("n").alias("n_events")).unionByName(
         seconds.withColumn("end_time", F.col("start_time")), allowMissingColumns=True
     )
@@ -157,3 +153,29 @@ def chunks_needed(requests: DataFrame, chunks: DataFrame, files: DataFrame) -> D
     met = overlap_join(asked.select(search).distinct(), materialize(totals, "spans"), ["in_dir"], PERIOD, COVERAGE)
     found = met.groupBy(search).agg(F.count_distinct("file_id"), *map(F.sum, counts)).toDF(*search, "n_files", *counts)
     return salted_join(asked, found, search, "request_id", "left").select("request_id", "n_files", *counts).fillna(0)
+
+
+def file_demand(requests: DataFrame, spans: DataFrame, times: DataFrame, files: DataFrame) -> DataFrame:
+    """Add to the `spans` of files (`product`, `file_id`) the `n_requests` that need each, and the rows `n_served`.
+
+    A request reaches to one second after its period. It needs the files of its product and folder whose span overlaps
+    that, and is served those of their raw `times` that lie in it. Of the requests that have started by a file's last
+    time, all overlap the file except those that ended before its first, so counting suffices and nothing is paired.
+    """
+    file = ["product", "file_id"]
+    seconds = times.groupBy(*file, _second_of("time_ns").alias("second")).agg(F.count("*").alias("n"))
+    ends = spans.unpivot(file, ["first_time_ns", "last_time_ns"], "end", "time_ns")
+    points = seconds.unionByName(ends.select(*file, "end", _second_of("time_ns").alias("second")), True)
+    points = materialize(points.where(F.isnotnull("second")), "file-seconds")
+    placed = salted_join(points, files.selectExpr("file_id", "folder AS in_dir"), ["file_id"], "second")
+
+    asked = with_periods(requests).where("period_start < period_end")
+    counted = with_interval_counts(placed, "second", asked, ["in_dir", "product"], PERIOD)
+    needing = F.expr("CASE `end` WHEN 'last_time_ns' THEN n_started WHEN 'first_time_ns' THEN -n_ended END")
+    served = F.expr("n * (n_started - n_ended)")
+    demand = counted.groupBy(file).agg(F.sum(needing).alias("n_requests"), F.sum(served).alias("n_served"))
+    return spans.join(demand, file, "left").fillna(0, ["n_requests", "n_served"])
+
+
+def _second_of(time_ns: str) -> Column:
+    return from_micros(f"{floor_div_sql(time_ns, SECOND_NS)} * {SECOND_US}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SPLIT = 250_000
+PAIRS_PER_TILE = 1_000_000
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 # Enough for a key to cover all tasks evenly; more splits would only copy its partners.
@@ -58,3 +59,32 @@ def salted_join(
 ) -> DataFrame:
     """`HotKeys.join`, for rows whose keys have not been counted yet."""
     return HotKeys.of(rows, keys).join(rows, partners, spread_by, how)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """An inner join in which a key may have many rows on either side or on both.
+
+    The pairs of a hot key form a rectangle, which is cut into tiles that are as square as they can be. A row is
+    copied only along its own strip of tiles, so the longer side is split the most and copied the least.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _height"), F.expr("count_if(!_is_left) AS _width"))
+    pairs = F.col("_height").cast("double") * F.col("_width")
+    most_tiles = SPLITS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(pairs / pairs_per_tile), F.lit(most_tiles))
+    down = F.least(F.ceil(F.sqrt(tiles * F.col("_height") / F.col("_width"))), tiles)
+    hot = sizes.where(pairs > pairs_per_tile).orderBy(pairs.desc()).limit(MAX_HOT_KEYS)
+    hot = hot.select(*keys, down.alias("_down"), F.ceil(tiles / down).alias("_across"))
+    if not (found := hot.collect()):
+        return left.join(right, list(keys))
+    cuts = F.broadcast(left.sparkSession.createDataFrame(found, hot.schema))
+
+    def in_strips(side: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        placed = side.join(cuts, list(keys), "left").withColumn(own, strip)
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
+
+    tile = ["_down", "_across"]
+    return in_strips(left, *tile).join(in_strips(right, *reversed(tile)), [*keys, *tile]).drop(*tile)

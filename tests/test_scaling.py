@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.periods import HOUR, Period
-from fulmen.functions.times import MINUTE_NS, SECOND_NS
+from fulmen.functions.times import MINUTE_NS, SECOND_NS, from_micros
 from fulmen.operators.correction import RawTimes, correct_by_unit
 from fulmen.operators.events import chunks_in_reach
 from fulmen.operators.gridding import Grid
 from fulmen.operators.impact import seen_positions
+from fulmen.operators.intervals import overlap_join
 from fulmen.operators.request_batch import pair_with_zones
 from fulmen.operators.skew import HotKeys
 from fulmen.plans.correction.products import Selection, correct_events_hourly, load_corrected
@@ -177,3 +178,16 @@ def test_an_insert_reads_only_the_stored_rows_near_its_own(spark, out_dir, plan_
         keyed.insert_missing(spark.range(first, first + 10).withColumn("part", F.lit(0)))
     assert keyed.read().count() == 25
     assert "GreaterThanOrEqual(id,105)" in plan_of(keyed.around(spark.range(105, 115), [0]))
+
+
+@pytest.mark.parametrize(("n_periods", "n_files"), [(300, 300), (20_000, 2), (2, 20_000)])
+def test_one_busy_bucket_of_the_interval_join_is_spread_over_the_tasks(spark, many_tasks, n_periods, n_files):
+    def intervals(count: int, name: str, start_micros: int) -> DataFrame:
+        span = {f"{name}_start": from_micros(f"{start_micros} + id"), f"{name}_end": from_micros("600000000 + id")}
+        return spark.range(count).withColumns(span | {"folder": F.lit("busy")}).withColumnRenamed("id", name)
+
+    periods, files = intervals(n_periods, "period", 0), intervals(n_files, "file", 5_000_000)
+    spans = ("period_start", "period_end"), ("file_start", "file_end")
+    pairs = overlap_join(periods, files, ["folder"], *spans, pairs_per_task=500)
+    assert pairs.agg(F.count("*"), F.count_distinct("period", "file")).first() == (n_periods * n_files,) * 2
+    assert largest_task_share(pairs) < 0.25
