@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fulmen.functions.sql import floor_div_sql
-from fulmen.functions.times import DAY_NS, HOUR_NS, MINUTE_NS, SECOND_NS
+from fulmen.functions.times import DAY_NS, HOUR_NS, MICROSECOND_NS, MINUTE_NS, SECOND_NS, from_micros
 
 _STAMP = r"(?!0000)[0-9]{8}(?:(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){0,2})?"
 _PERIOD = rf"({_STAMP})(?:\.\.({_STAMP}))?"
@@ -99,6 +99,11 @@ class Period:
         """Whether the time lies within `reach`."""
         return F.col(time_ns).between(*self.reach(margin_ns))
 
+    def overlaps(self, start_time: str, end_time: str) -> Column:
+        """Whether the time between two timestamps without zone shares more than an instant with the period."""
+        start, end = (from_micros(bound // MICROSECOND_NS) for bound in (self.start_ns, self.end_ns))
+        return (F.col(start_time) < end) & (F.col(end_time) > start)
+
 
 def _stamp_ns(stamp: str) -> int:
     try:

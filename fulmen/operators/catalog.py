@@ -26,10 +26,14 @@ def with_name_fields(products: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def of_registered_collections(listings: DataFrame, registry: Registry) -> DataFrame:
+    """Each listed product of a registered collection once, with its `product`."""
+    return listings.withColumn("product", registry.product_of("collection_code")).dropna(subset="product").distinct()
+
+
 def registered_products(listings: DataFrame, registry: Registry) -> DataFrame:
     """Each listed product of a registered collection once, with its `product` and its name fields."""
-    known = listings.withColumn("product", registry.product_of("collection_code")).where(F.isnotnull("product"))
-    return with_name_fields(known.distinct())
+    return with_name_fields(of_registered_collections(listings, registry))
 
 
 def well_named(products: DataFrame) -> DataFrame:

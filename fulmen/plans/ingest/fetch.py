@@ -9,45 +9,62 @@ from pyspark.sql import functions as F
 from fulmen.functions import names
 from fulmen.functions.names import CYCLE_KEY
 from fulmen.functions.periods import Period
-from fulmen.functions.times import MICROSECOND_NS, from_micros
 from fulmen.operators import catalog
+from fulmen.operators.ledger import FetchLedger
 from fulmen.operators.ordering import last_per_key
 from fulmen.sources import archives, remote
 from fulmen.sources.archives import LANDING_ORDER
 from fulmen.sources.registry import Registry
-from fulmen.sources.schemas import FETCH_RUN
-from fulmen.sources.store import append_rows, read_like, read_or_empty, write_table
+from fulmen.sources.schemas import FETCH_RUN, TABLES, ddl
+from fulmen.sources.store import append_rows, no_rows, read_like, read_or_empty, write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder, run_stamp, tidied
+from fulmen.sources.workspace import existing, materialize, output_folder, run_stamp, tidied
 
 log = logging.getLogger(__name__)
 
 type Products = str | Sequence[str] | None
 
 
-def _listed_products(spark: SparkSession, data_dir: str, product: Products, period: str | None) -> DataFrame:
+def _open_ledger(spark: SparkSession, ledger_dir: str | None) -> FetchLedger | None:
+    """A ledger must exist already: a mistyped folder would otherwise have everything fetched again."""
+    return FetchLedger(spark, existing(spark, ledger_dir)) if ledger_dir else None
+
+
+def _listed_products(
+    spark: SparkSession, data_dir: str, product: Products, period: str | None, ledger: FetchLedger | None
+) -> DataFrame:
     """The registered catalogue products, narrowed to one or more products and to those that overlap a period."""
     registry = Registry.load(spark, data_dir)
-    listings = read_table(spark, data_dir, "remote_products").drop("size_kb", "published_at")
+    listings = read_table(spark, data_dir, "remote_products").drop("size_kb")
     if product is not None:
         wanted = [product] if isinstance(product, str) else product
         for name in wanted:
             registry.require(name)
         listings = listings.where(F.col("collection_code").isin([registry.collections[name] for name in wanted]))
     if period is not None:
-        span = Period.parse(period)
-        start, end = (from_micros(bound // MICROSECOND_NS) for bound in (span.start_ns, span.end_ns))
-        listings = listings.where((F.col("start_time") < end) & (F.col("end_time") > start))
-    return materialize(catalog.registered_products(listings, registry), "products")
+        listings = listings.where(Period.parse(period).overlaps("start_time", "end_time"))
+    if ledger:
+        return ledger.add_listings(listings, registry)
+    return materialize(catalog.registered_products(listings.drop("published_at"), registry), "products")
 
 
-def _inventory(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The inventory that earlier runs wrote, and the local files that are not in it yet."""
-    local = read_table(spark, data_dir, "local_files")
+def _inventory(
+    spark: SparkSession, data_dir: str, folder: str, ledger: FetchLedger | None
+) -> tuple[DataFrame, DataFrame]:
+    """The inventory that earlier runs wrote, and the local files that are in neither it nor a ledger."""
+    local = no_rows(spark, ddl(TABLES["local_files"])) if ledger else read_table(spark, data_dir, "local_files")
     written = read_or_empty(spark, [f"{folder}/inventory"], local.schema)
     return written, local.join(written, ["file_id", "file_name"], "left_anti").select(local.columns)
 
 
+def _with_held(products: DataFrame, inventory: DataFrame, ledger: FetchLedger | None) -> DataFrame:
+    """The well-named products, with whether they are `held` according to the ledger or else the inventory."""
+    if ledger:
+        return ledger.with_held_at(products).withColumn("held", F.isnotnull("held_at"))
+    held = catalog.held_cycles(catalog.indexed_files(inventory), products)
+    return catalog.well_named(products).join(held, CYCLE_KEY, "left").withColumn("held", F.isnotnull("n_files"))
+
+
 def _log_outcomes(report: DataFrame) -> DataFrame:
     log.info("Products by outcome: %s", dict(report.groupBy("status").count().collect()))
     return report
@@ -57,21 +74,18 @@ def _log_outcomes(report: DataFrame) -> DataFrame:
 def remote_product_transfer(
     spark: SparkSession,
     data_dir: str,
-    service: remote.RemoteService | None = None,
+    service: remote.RemoteService,
     out_dir: str | None = None,
     product: Products = None,
     period: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
-    """Download the products that are not local to `<out_dir>/landing`, and report on each transfer.
-
-    Without a `service` this is a dry run, which reports the products that it would download as 'pending'.
-    """
-    folder = output_folder(spark, out_dir)
-    products = _listed_products(spark, data_dir, product, period)
-    held = catalog.held_cycles(catalog.indexed_files(DataFrame.union(*_inventory(spark, data_dir, folder))), products)
-    missing = catalog.missing_products(products, held)
-    report = remote.transfer(missing, service, f"{folder}/landing") if service else remote.untried(missing)
-    return _log_outcomes(write_table(report, folder, "transfers"))
+    """Download the products that are not local to `<out_dir>/landing`, and report on each transfer."""
+    folder, ledger = output_folder(spark, out_dir), _open_ledger(spark, ledger_dir)
+    products = _listed_products(spark, data_dir, product, period, ledger)
+    inventory = DataFrame.union(*_inventory(spark, data_dir, folder, ledger))
+    missing = _with_held(products, inventory, ledger).where("NOT held")
+    return _log_outcomes(write_table(remote.transfer(missing, service, f"{folder}/landing"), folder, "transfers"))
 
 
 @tidied
@@ -82,21 +96,24 @@ def incremental_fetch(
     product: Products = None,
     period: str | None = None,
     landed: DataFrame | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Store the data files of every listed product that is not local yet, and report on each product.
 
     Archives come from `landed`, by default the `zip_archives` table, and only those needed are opened. Their
     bodies are added to `<out_dir>/files` and to `<out_dir>/inventory`, a copy of the local file list, so a
     later run skips them.
+
+    The ledger in `ledger_dir` (see `fetch_backlog_ledger`) takes the place of the local file list. Only new names are
+    parsed then, what is local is not shuffled, and the fetched files are added to the ledger.
     """
-    folder = output_folder(spark, out_dir)
+    folder, ledger = output_folder(spark, out_dir), _open_ledger(spark, ledger_dir)
     landed = read_table(spark, data_dir, "zip_archives") if landed is None else landed
-    products = _listed_products(spark, data_dir, product, period)
+    products = _listed_products(spark, data_dir, product, period, ledger)
     rejected = write_table(catalog.rejected_names(products), folder, "rejected_names")
 
-    written, uncopied = _inventory(spark, data_dir, folder)
-    inventory = written.union(uncopied)
-    planned = materialize(_plan(products, inventory, landed), "fetch-plan")
+    written, uncopied = _inventory(spark, data_dir, folder, ledger)
+    planned = materialize(_plan(_with_held(products, written.union(uncopied), ledger), landed), "fetch-plan")
     unpacked = materialize(archives.unpack(archives.probably_among(landed, planned)), "unpacked")
     opened = archives.without_contents(unpacked).join(planned, "archive_id", "left_semi")
     write_table(archives.bad_archives(opened), folder, "bad_archives")
@@ -104,21 +121,20 @@ def incremental_fetch(
     # Contents are stored before they are listed, so an interrupted run never lists a file that it lacks.
     stored = _store_new_bodies(unpacked, archives.newest_copies(opened), f"{folder}/files")
     append_rows(uncopied.unionByName(_inventory_entries(stored, written, f"{folder}/files")), f"{folder}/inventory")
+    if ledger:
+        ledger.add_files(archives.newest_copies(opened).withColumnRenamed("member_name", "file_name"))
 
     report = _outcomes(planned, opened).union(rejected.select("product_name", F.lit("rejected"), F.lit(0)))
     return _log_outcomes(write_table(report, folder, "fetch_report"))
 
 
-def _plan(products: DataFrame, inventory: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per well-named product, whether it is `held`, and if not, the `archive_id` of its latest archive."""
-    held = catalog.held_cycles(catalog.indexed_files(inventory), products).select(*CYCLE_KEY, F.lit(True).alias("held"))
+def _plan(products: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per product, whether it is `held`, and if not, the `archive_id` of its latest archive."""
     deliveries = landed.select(names.landing_name(names.base_name("zip_path")).alias("zip_name"), *LANDING_ORDER)
     return (
-        catalog.well_named(products)
-        .join(held, CYCLE_KEY, "left")
-        .withColumn("zip_name", names.landing_name(F.concat("base_name", F.lit(".zip"))))
+        products.withColumn("zip_name", names.landing_name(F.concat("base_name", F.lit(".zip"))))
         .join(last_per_key(deliveries, ["zip_name"], LANDING_ORDER), "zip_name", "left")
-        .select("product_name", "held", F.when(F.isnull("held"), F.col("archive_id")).alias("archive_id"))
+        .select("product_name", "held", F.when(~F.col("held"), F.col("archive_id")).alias("archive_id"))
     )
 
 

@@ -84,13 +84,6 @@ def transfer(products: DataFrame, service: RemoteService, folder: str) -> DataFr
     return spread.mapInArrow(partial(_transfer, service, folder), from_arrow_schema(_REPORT))
 
 
-def untried(products: DataFrame) -> DataFrame:
-    """The report of `transfer` for products that are still 'pending'."""
-    return products.selectExpr(
-        "product_name", "'pending' AS status", "bigint(NULL) AS size_bytes", "0 AS attempts", "string(NULL) AS error"
-    )
-
-
 def _transfer(service: RemoteService, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = Connection(service, SharedFolder(folder))
     for batch in batches:

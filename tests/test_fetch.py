@@ -140,12 +140,11 @@ def test_download_goes_on_after_a_failure_and_resumes(spark, tmp_path, out_dir):
     files = [{"file_name": body_name(listing(0)["product_name"])}]
     data_dir = write_tables(tmp_path, remote_products=[*map(listing, range(3))], local_files=files)
 
-    def outcomes(service: RemoteService | None) -> list[tuple]:
+    def outcomes() -> list[tuple]:
         return [row[1:3] for row in rows_of(remote_product_transfer(spark, data_dir, service, out_dir))]
 
-    assert outcomes(None) == [("pending", None)] * 2 and not Path(out_dir, "landing").exists()
-    assert outcomes(service) == [("failed", None), ("downloaded", 7)]
-    assert outcomes(service) == [("failed", None), ("present", 7)]
+    assert outcomes() == [("failed", None), ("downloaded", 7)]
+    assert outcomes() == [("failed", None), ("present", 7)]
     assert [path.name for path in Path(out_dir, "landing").iterdir()] == [f"{listing(2)['product_name']}.zip"]
 
 
