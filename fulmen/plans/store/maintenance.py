@@ -17,6 +17,15 @@ from fulmen.sources.tables import read_saved_flashes
 from fulmen.sources.workspace import materialize, output_folder, read_note, tidied, write_note
 
 
+def filled_store(spark: SparkSession, data_dir: str, folder: str) -> DataSetStore:
+    """The store of flashes `<folder>/store`. A new one is filled with the files of the `saved_flashes` table."""
+    store = DataSetStore(spark, f"{folder}/store", "saved_file")
+    if not read_note(spark, f"{store.path}.filled_from"):
+        store.save(read_saved_flashes(spark, data_dir))
+        write_note(spark, f"{store.path}.filled_from", str(data_dir))
+    return store
+
+
 def saved_period_overwrite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
 ) -> DataFrame:
@@ -26,14 +35,10 @@ def saved_period_overwrite(
     to that table: 'kept', 'replaced' or 'added'.
     """
     earlier = read_saved_flashes(spark, data_dir)
-    store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/store", "saved_file")
-    if not read_note(spark, f"{store.path}.filled_from"):
-        store.save(earlier)
-        write_note(spark, f"{store.path}.filled_from", str(data_dir))
-
+    store = filled_store(spark, data_dir, output_folder(spark, out_dir))
     daily = CheckedSave.of(spark, data_dir, Selection(FLASHES), DAY, store.path, lookup)
     flashes = daily.corrected.select(earlier.drop("saved_file").columns)
-    saved = store.save(flashes, _daily_file(spark, data_dir), daily.time_bounds)
+    saved = store.save(flashes, daily_file(spark, data_dir), daily.time_bounds)
 
     known = earlier.select("saved_file", F.lit(True).alias("known")).distinct()
     origin = F.when(~F.col("saved_file").isin(saved.names), "kept").when(F.col("known"), "replaced").otherwise("added")
@@ -85,12 +90,13 @@ def netcdf_read_write(
         else:
             lookup = ShiftLookup.prepare(materialize(decode_lookup_files(lookup_files), "native-lookup"))
         corrected = correct_by_unit(decode_files(product_files, variables), lookup, DAY)
-        named = corrected.withColumn("saved_file", _daily_file(spark, data_dir)).select(flashes.columns)
+        named = corrected.withColumn("saved_file", daily_file(spark, data_dir)).select(flashes.columns)
         flashes = flashes.union(materialize(named, "corrected-flashes"))
     exported = write_netcdf(flashes, folder, "saved_file")
     read = read_netcdf(spark, latest_export(spark, folder), variables)
     return nans_as_nulls(read.join(exported, "file_name", "left").select(flashes.columns))
 
 
-def _daily_file(spark: SparkSession, data_dir: str) -> Column:
+def daily_file(spark: SparkSession, data_dir: str) -> Column:
+    """The name of the saved file for the day of a corrected flash."""
     return F.concat(saved_name(F.lit(name_pattern(spark, data_dir, FLASHES)), DAY.label("time_ns")), F.lit(".nc"))
