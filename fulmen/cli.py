@@ -19,10 +19,12 @@ from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
+from fulmen.plans.ingest.archives import unpack_period
 from fulmen.plans.ingest.fetch import incremental_fetch, remote_product_transfer
 from fulmen.plans.ingest.native import LOADABLE_TABLES, fetched_files, load_netcdf_files
 from fulmen.plans.ingest.workflow import with_fetched
 from fulmen.plans.maps.pictures import save_picture
+from fulmen.plans.store.raw_files import INDEXED_TABLES, indexed_table, with_file_index
 from fulmen.session import build_session
 from fulmen.sources.archives import read_archive_folder
 from fulmen.sources.netcdf import latest_export, list_files, read_netcdf, write_netcdf
@@ -56,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the listed products that are not local yet."""
-    wanted = {"out_dir": options.out_dir, "product": options.product, "period": options.period}
+    wanted = {name: getattr(options, name) for name in ("out_dir", "product", "period", "ledger_dir")}
     landed = None
     if options.service:
         remote_product_transfer(spark, options.data_dir, _remote_service(options.service), **wanted)
@@ -72,6 +74,19 @@ def _remote_service(path: str) -> RemoteService:
     return RemoteService(**settings, **{name: os.environ[variable] for name, variable in CREDENTIALS.items()})
 
 
+def _unpack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Unpack those zip files of a folder that hold a product and period."""
+    products = options.product and [options.product]
+    bodies = unpack_period(spark, options.data_dir, options.folder, products, options.period, options.out_dir)
+    print(f"{bodies.count()} data files unpacked")
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Note the times that the new files of the flash, group and detector tables cover."""
+    for name in INDEXED_TABLES.values():
+        indexed_table(spark, options.data_dir, name).update()
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add netCDF product or look-up files to an input table."""
     read = fetched_files if options.fetched else list_files
@@ -90,12 +105,13 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
         options.keep_windows,
         strict=not options.allow_missing_months,
     )
-    data_dir = with_fetched(spark, options.data_dir, options.raw_dir) if options.raw_dir else options.data_dir
+    data_dir = with_file_index(spark, options.data_dir, options.indexed) if options.indexed else options.data_dir
+    data_dir = with_fetched(spark, data_dir, options.raw_dir) if options.raw_dir else data_dir
     lookup = options.lookup_dir and ShiftLookup.load(spark, options.lookup_dir)
     if not (options.save or options.netcdf):
         _describe(materialize(load_corrected(spark, data_dir, selection, lookup=lookup), "preview"))
         return
-    saved = save_corrected(spark, data_dir, selection, _UNITS[options.by], options.out_dir, lookup)
+    saved = save_corrected(spark, data_dir, selection, _UNITS[options.by], options.out_dir, lookup, options.by_origin)
     if options.netcdf:
         named = saved.withColumn("saved_name", F.concat("saved_name", F.lit(".nc")))
         write_netcdf(named, options.out_dir, "saved_name")
@@ -160,10 +176,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--out-dir", default="output", help="folder to write to (default: output)")
         return added
 
-    fetch = command(_fetch)
-    fetch.add_argument("product", nargs="?", help="a registered product; default: all")
-    fetch.add_argument("period", nargs="?", help=_PERIOD_HELP)
+    fetch, unpack = command(_fetch), command(_unpack)
+    unpack.add_argument("folder", help="a folder with zip files in or below it")
+    for choosing in (fetch, unpack):
+        choosing.add_argument("product", nargs="?", help="a registered product; default: all")
+        choosing.add_argument("period", nargs="?", help=_PERIOD_HELP)
     fetch.add_argument("--service", help="TOML file describing the remote service; default: use landed archives")
+    fetch.add_argument("--ledger-dir", help="the ledger of fetch_backlog_ledger, in place of the local file list")
+
+    command(_index, writes=False)
 
     load = command(_load, writes=False)
     load.add_argument("table", choices=LOADABLE_TABLES)
@@ -182,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("--keep-windows", action="store_true", help="detector events only; windows are never saved")
     correct.add_argument("-s", "--save", action="store_true", help="save instead of showing a preview")
     correct.add_argument("--by", choices=_UNITS, default=DAY.name, help="longest period per saved data set")
+    correct.add_argument("--by-origin", action="store_true", help="keep the saved rows of raw periods that are absent")
+    correct.add_argument("--indexed", metavar="DIR", help="read raw tables from this folder, through their file index")
     correct.add_argument("--netcdf", action="store_true", help="save, and export the data sets as netCDF too")
     correct.add_argument("--raw-dir", help="output folder of the job fetch_and_load, to correct its observations too")
     correct.add_argument(

@@ -1,14 +1,17 @@
 """Jobs on landed zip archives. A damaged archive or line is reported and never stops the run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import nans_as_nulls
-from fulmen.functions.periods import DAY, HOUR, Unit, saved_name
+from fulmen.functions.periods import DAY, HOUR, Period, Unit, saved_name
 from fulmen.operators.correction import RawTimes, correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import shift_lookup
 from fulmen.sources import archives
+from fulmen.sources.archive_source import read_archive_bodies
 from fulmen.sources.bodies import (
     EVENT_BODIES,
     FLASH_AND_GROUP_BODIES,
@@ -20,7 +23,7 @@ from fulmen.sources.bodies import (
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import DataSetStore, write_table
 from fulmen.sources.tables import read_table
-from fulmen.sources.workspace import materialize, output_folder, tidied
+from fulmen.sources.workspace import existing, materialize, output_folder, tidied
 
 _SOURCE = ["saved_name", "member_name", "line_no"]
 _OBSERVATION = ["time_ns", "latitude", "longitude", "radiance"]
@@ -65,6 +68,32 @@ def archive_unpack(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+@tidied
+def unpack_period(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    products: Sequence[str] | None = None,
+    period: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write to the table `bodies` the data files of those zip files in a folder that hold given products and times.
+
+    No other archive is opened. Damaged ones go to the table `bad_archives`. The result describes each body.
+    """
+    folder, registry = output_folder(spark, out_dir), Registry.load(spark, data_dir)
+    wanted = F.lit(True) if period is None else Period.parse(period).overlaps("start_time", "end_time")
+    if products is not None:
+        for product in products:
+            registry.require(product)
+        wanted &= F.col("product").isin(list(products))
+    members = materialize(read_archive_bodies(spark, existing(spark, landing_dir), registry, wanted), "members")
+    write_table(members.where(F.isnotnull("error")).select("zip_path", "error"), folder, "bad_archives")
+    bodies = write_table(members.where(F.isnotnull("member_name")).drop("error"), folder, "bodies")
+    digests = {"body_bytes": F.length("content").cast("long"), "body_sha256": F.sha2("content", 256)}
+    return bodies.withColumns(digests).drop("content", "zip_name")
+
+
 @tidied
 def archive_body_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the archives' flash and group files, whatever their column layout, into one typed table."""

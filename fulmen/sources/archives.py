@@ -27,7 +27,7 @@ _CONTENT_FIELDS = pa.schema(
     }
 )
 # Unpacked content goes back to Spark in batches of about this size, however well it was compressed.
-_BATCH_BYTES = 32 * 2**20
+BATCH_BYTES = 32 * 2**20
 _READ_BYTES = 2**20
 # Bounds the broadcast filter on archives at some 16 MB.
 _FILTER_SLOTS = 2**22
@@ -97,16 +97,16 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         others = batch.drop_columns("zip_bytes")
         opened, size = [], 0
         for done, zip_bytes in enumerate(batch["zip_bytes"], start=1):
-            opened.append(_open_archive(zip_bytes.as_py()))
+            opened.append(open_archive(zip_bytes.as_py()))
             size += sum(len(content) for _, content in opened[-1].get("bodies", ()))
-            if size >= _BATCH_BYTES or done == len(batch):
+            if size >= BATCH_BYTES or done == len(batch):
                 contents = pa.RecordBatch.from_pylist(opened, _CONTENT_FIELDS)
                 columns = others[done - len(opened) : done].columns + contents.columns
                 yield pa.record_batch(columns, names=others.column_names + contents.column_names)
                 opened, size = [], 0
 
 
-def _open_archive(zip_bytes: bytes | None) -> dict:
+def open_archive(zip_bytes: bytes | None) -> dict:
     """Read every member to its end, which verifies its checksum, and keep the bodies."""
     if zip_bytes is None:
         return {"error": "no content"}

@@ -10,7 +10,7 @@ from fulmen.cli import CREDENTIALS, main
 from fulmen.sources.netcdf import latest_export
 from fulmen.sources.netcdf_format import Variable, encode
 from fulmen.sources.store import read_latest
-from tests.samples import NOON, SMALL_LUT, body_name, flash, ns, product_name, rows_of, write_tables, zipped
+from tests.samples import NOON, SMALL_LUT, body_name, flash, land, ns, product_name, rows_of, write_tables, zipped
 
 
 @pytest.fixture
@@ -91,3 +91,14 @@ def test_fetch_downloads_and_unpacks_files_that_can_then_be_loaded(spark, folder
     assert rows_of(read_latest(spark, out_dir, "fetch_report")) == [(product_name(), "fetched", 1)]
     assert main(["load", "raw_flashes", out_dir, "--fetched", "--data-dir", str(tmp_path)]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/raw_flashes.parquet"), "flash_time", "latitude") == [(5, 5.0)]
+
+
+def test_index_then_correct_and_unpack_a_period(folders, tmp_path, capsys):
+    land(tmp_path / "raw", "raw_flashes", [flash(ns(NOON))] * 3)
+    assert main(["index", *folders[:2]]) == 1 and main(["index", "--data-dir", f"{tmp_path}/raw"]) == 0
+    assert main(["correct", "l2lfl", "202403251159", "--indexed", f"{tmp_path}/raw", *folders]) == 0
+    assert "3 observations" in capsys.readouterr().out
+
+    (tmp_path / f"{product_name()}.zip").write_bytes(zipped((body_name(product_name()), "x")))
+    assert main(["unpack", str(tmp_path), "l2lfl", "20240325", *folders]) == 0
+    assert "1 data files unpacked" in capsys.readouterr().out

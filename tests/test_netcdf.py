@@ -4,12 +4,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fulmen.definitions import sql_definition
+from fulmen.functions.months import MONTH_NAMES
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.plans.ingest.native import load_netcdf_files
 from fulmen.plans.quality.deliveries import event_sector_assembly
+from fulmen.plans.store.maintenance import netcdf_read_write
 from fulmen.sources.netcdf import decode_lookup_files, latest_export, list_files, read_netcdf, write_netcdf
 from fulmen.sources.netcdf_format import Variable, decode, encode
+from fulmen.sources.tables import read_observations, read_table
+from tests.comparison import assert_same_rows, database_of
 from tests.samples import NAN, NOON, body_name, frame, ns, product_name, rows_of, sector_lists
 
 # The format specification's example, `short vx(dim) = 3, 1, 4, 1, 5`, in versions 1 and 5.
@@ -117,3 +124,28 @@ def test_monthly_files_become_the_look_up_table(spark, tmp_path):
         (tmp_path / f"table_{month}_v1.nc").write_bytes(encode(variables, {}))
     expected = [(pixel, month, *[pixel or None] * 5) for pixel in range(4) for month in (2, 12)]
     assert rows_of(nans_as_nulls(decode_lookup_files(list_files(spark, str(tmp_path))))) == expected
+
+
+def test_native_files_come_back_corrected_beside_the_saved_flashes(spark, sample_dir, tmp_path):
+    def as_files(rows: DataFrame, name: Column, folder: Path) -> DataFrame:
+        write_netcdf(rows.withColumn("name", name), str(folder), "name")
+        return list_files(spark, latest_export(spark, str(folder)))
+
+    flashes = read_observations(spark, sample_dir, "raw_flashes")
+    products = as_files(flashes, F.expr("string(date(received_at)) || '.nc'"), tmp_path / "products")
+    # A look-up file numbers its pixels by position, so a month is one file, in the order of its ids.
+    pixels = read_table(spark, sample_dir, "lut_native").withColumnRenamed("src_id", "time_ns")
+    name = F.format_string("table_%s.nc", F.element_at(F.lit(list(MONTH_NAMES)), pixels.month_no))
+    months = as_files(pixels, name, tmp_path / "months")
+
+    expected = f"""
+        WITH observed AS (SELECT *, flash_time AS time_ns, 86400000000000 AS unit_ns FROM raw_flashes),
+        {sql_definition("corrected_rows")}
+        {sql_definition("netcdf_read_write")}
+        UNION ALL
+        SELECT flash_id, name_pattern || strftime(unit_start, '%Y%m%d') || '_corrected.nc', time_ns, latitude,
+               longitude, nullif(radiance, 'NaN'), flash_duration, flash_footprint, number_of_groups, number_of_events
+        FROM corrected JOIN product_registry ON product = 'l2lfl'
+    """
+    found = netcdf_read_write(spark, sample_dir, product_files=products, lookup_files=months)
+    assert_same_rows(found.toArrow(), database_of(sample_dir).sql(expected).to_arrow_table())
