@@ -41,17 +41,26 @@ class HotKeys:
 
         Only the partners of hot keys are copied. `how` is an inner or left join of any kind.
         """
-        if self.splits is None:
-            return rows.join(partners, self.keys, how)
+        return self.join_salted(self.salted(rows, spread_by), partners, how)
 
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            return side.join(self.splits, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_splits")
+    @property
+    def salted_keys(self) -> list[str]:
+        return self.keys if self.splits is None else [*self.keys, "_salt"]
 
+    def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The first half of `join`, for rows that are laid out by their `salted_keys` once and joined many times."""
         # A row with a null key has no partner anywhere, so it may go to any task.
         unmatched = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        left = salted(rows, f"pmod(xxhash64({spread_by}), IF({unmatched}, {2**62}, coalesce(_splits, 1)))")
-        right = salted(partners, "explode(sequence(0, coalesce(_splits, 1) - 1))")
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        return self._with_salt(rows, f"pmod(xxhash64({spread_by}), IF({unmatched}, {2**62}, coalesce(_splits, 1)))")
+
+    def join_salted(self, salted: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+        copied = self._with_salt(partners, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+        return salted.join(copied, self.salted_keys, how).drop("_salt")
+
+    def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
+        if self.splits is None:
+            return side
+        return side.join(self.splits, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_splits")
 
 
 def salted_join(
