@@ -204,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("-s", "--save", action="store_true", help="save instead of showing a preview")
     correct.add_argument("--by", choices=_UNITS, default=DAY.name, help="longest period per saved data set")
     correct.add_argument("--by-origin", action="store_true", help="keep the saved rows of raw periods that are absent")
-    correct.add_argument("--indexed", metavar="DIR", help="read raw tables from this folder, through their file index")
+    correct.add_argument("--indexed", metavar="DIR", help="output folder of the job raw_file_index, to read from it")
     correct.add_argument("--netcdf", action="store_true", help="save, and export the data sets as netCDF too")
     correct.add_argument("--raw-dir", help="output folder of the job fetch_and_load, to correct its observations too")
     correct.add_argument(

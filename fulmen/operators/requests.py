@@ -13,6 +13,7 @@ from fulmen.operators.intervals import overlap_join, with_interval_counts
 from fulmen.operators.ordering import number_rows
 from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.registry import EVENTS, Registry
+from fulmen.sources.tables import union_of
 from fulmen.sources.workspace import materialize
 
 PERIOD = ("period_start", "period_end")
@@ -164,14 +165,14 @@ def file_demand(requests: DataFrame, spans: DataFrame, times: DataFrame, files:
     """
     file = ["product", "file_id"]
     seconds = times.groupBy(*file, _second_of("time_ns").alias("second")).agg(F.count("*").alias("n"))
-    ends = spans.unpivot(file, ["first_time_ns", "last_time_ns"], "end", "time_ns")
-    points = seconds.unionByName(ends.select(*file, "end", _second_of("time_ns").alias("second")), True)
+    ends = spans.unpivot(file, ["first_time_ns", "last_time_ns"], "edge", "time_ns")
+    points = union_of([seconds, ends.select(*file, "edge", _second_of("time_ns").alias("second"))])
     points = materialize(points.where(F.isnotnull("second")), "file-seconds")
     placed = salted_join(points, files.selectExpr("file_id", "folder AS in_dir"), ["file_id"], "second")
 
     asked = with_periods(requests).where("period_start < period_end")
     counted = with_interval_counts(placed, "second", asked, ["in_dir", "product"], PERIOD)
-    needing = F.expr("CASE `end` WHEN 'last_time_ns' THEN n_started WHEN 'first_time_ns' THEN -n_ended END")
+    needing = F.expr("CASE edge WHEN 'last_time_ns' THEN n_started WHEN 'first_time_ns' THEN -n_ended END")
     served = F.expr("n * (n_started - n_ended)")
     demand = counted.groupBy(file).agg(F.sum(needing).alias("n_requests"), F.sum(served).alias("n_served"))
     return spans.join(demand, file, "left").fillna(0, ["n_requests", "n_served"])

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from fulmen.functions import names
 from fulmen.functions.times import from_micros
 from fulmen.operators.events import SPAN_DATES, filed_by_span
+from fulmen.sources.file_index import IndexedTable
 from fulmen.sources.netcdf import decode_event_files, decode_files, decode_lookup_files
 from fulmen.sources.registry import EVENTS, RAW_TABLES, name_pattern
 from fulmen.sources.schemas import TABLES, ddl
-from fulmen.sources.store import append_rows, read_or_empty, replace_partitions
+from fulmen.sources.store import append_rows, read_or_empty, replace_partitions, spread_by_range
 from fulmen.sources.tables import first_containing, table_path
 from fulmen.sources.workspace import existing, matching, materialize
 
@@ -25,7 +26,8 @@ def fetched_files(spark: SparkSession, out_dir: str) -> DataFrame:
 def load_netcdf_files(files: DataFrame, data_dir: str, table: str) -> None:
     """Add files (`file_name`, `content`) to an input table. Loading the same files again changes nothing.
 
-    A product's table takes only the files that are named after that product.
+    A product's table takes only the files that are named after that product. Flashes and groups are stored in time
+    order and indexed, so that a period opens only the files that cover it.
     """
     if table not in LOADABLE_TABLES:
         raise ValueError(f"Only {', '.join(LOADABLE_TABLES)} can be loaded from netCDF files, not {table!r}")
@@ -50,8 +52,9 @@ def load_netcdf_files(files: DataFrame, data_dir: str, table: str) -> None:
     time = first_containing(layout, "time")
     others = {name: kind for name, kind in layout.items() if name not in (time, "file_id", "cycle_id", "received_at")}
     rows = decode_files(new_files, ddl({"time_ns": "bigint", **others})).withColumnRenamed("time_ns", time)
-    received = rows.withColumn("received_at", from_micros("unix_micros(current_timestamp())"))
-    append_rows(as_raw_rows(received, table), target)
+    received = materialize(rows.withColumn("received_at", from_micros("unix_micros(current_timestamp())")), "decoded")
+    append_rows(spread_by_range(as_raw_rows(received, table), time).sortWithinPartitions(time), target)
+    IndexedTable(files.sparkSession, target, F.col(time)).update()
 
 
 def as_raw_rows(rows: DataFrame, table: str, *further: str) -> DataFrame:

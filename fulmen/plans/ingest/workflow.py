@@ -16,6 +16,7 @@ from fulmen.plans.ingest.fetch import Products, incremental_fetch
 from fulmen.plans.ingest.native import as_raw_rows
 from fulmen.plans.maps.accumulation import data_set_maps
 from fulmen.sources.bodies import EVENT_BODIES, FLASH_AND_GROUP_BODIES, accepted_lines, malformed_lines, parse_bodies
+from fulmen.sources.file_index import IndexedTable
 from fulmen.sources.registry import EVENTS, FLASHES, GROUPS, OBSERVATION_TABLES, RAW_TABLES, Registry
 from fulmen.sources.schemas import FETCH_RUN, TABLES, ddl
 from fulmen.sources.store import read_or_empty, replace_partitions, write_table
@@ -119,10 +120,11 @@ def _load_new_files(spark: SparkSession, registry: Registry, folder: str) -> Non
     lines, events = (accepted_lines(rows).withColumnsRenamed(renames) for rows in (lines, events))
     for product, table in OBSERVATION_TABLES.items():
         # These files give their lines no ids, so each gets one from where it stands.
-        own = {next(iter(TABLES[table])): F.xxhash64("file_name", "line_no")}
-        own[first_containing(TABLES[table], "time")] = F.col("time_ns")
+        time = first_containing(TABLES[table], "time")
+        own = {next(iter(TABLES[table])): F.xxhash64("file_name", "line_no"), time: F.col("time_ns")}
         rows = as_raw_rows(lines.where(F.col("product") == product).withColumns(own), table, FETCH_RUN)
         replace_partitions(rows, table_path(folder, table), FETCH_RUN)
+        IndexedTable(spark, table_path(folder, table), F.col(time)).update()
     chunks = as_chunks(events, ["file_name", FETCH_RUN], "line_no")
     chunks = as_raw_rows(chunks, RAW_TABLES[EVENTS], *NO_SECTOR_LISTS, FETCH_RUN)
     replace_partitions(filed_by_span(chunks), table_path(folder, RAW_TABLES[EVENTS]), FETCH_RUN, *SPAN_DATES)

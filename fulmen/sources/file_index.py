@@ -15,13 +15,12 @@ from fulmen.functions.times import combined_time_summary, time_summary, utc_date
 from fulmen.operators.skew import BY_ORIGIN, HotKeys
 from fulmen.sources.layouts import data_files, read_by_layout
 from fulmen.sources.store import append_whole, read_or_empty, spread_by_range
-from fulmen.sources.tables import Reach, union_of
+from fulmen.sources.tables import FILE_INDEX, INDEX_ENTRY, Reach, in_reach, union_of
 from fulmen.sources.workspace import exists, materialize, tidy_scope
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 2_000_000
-_ENTRY = "stored_file string, file_id bigint, n_obs bigint, first_time_ns bigint, last_time_ns bigint"
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,8 @@ class IndexedTable:
     """The Parquet files in and below `path`, whose rows have a `file_id` and the raw time `time_ns`.
 
     The index, in `<path>/_file_index`, has one entry for each stored file and each delivered file with rows in it.
-    Rows and entries are only ever added, a whole batch at a time, and readers see the rows that are indexed.
+    Rows and entries are only ever added, a whole batch at a time. Jobs find the index by themselves and read any
+    file that it lacks as well; given `files` as the table's location, they trust it and do not even list the folder.
     """
 
     spark: SparkSession
@@ -64,10 +64,9 @@ class IndexedTable:
         files = data_files(self.spark, [self.path])
         if not all(self._root in file for file in files):
             raise ValueError(f"{self.path} is a single file, and only a folder of files can have an index")
-        names = [file.rpartition(self._root)[2] for file in files]
-        listed = self.spark.createDataFrame(pa.table({"stored_file": pa.array(names, pa.string())}))
-        unindexed = listed.join(self.entries().select("stored_file").distinct(), "stored_file", "left_anti").toArrow()
-        if not (new := sorted(unindexed["stored_file"].to_pylist())):
+        indexed = set(self.files())
+        names = (file.rpartition(self._root)[2] for file in files)
+        if not (new := [name for name in names if f"{self.path}/{name}" not in indexed]):
             return []
 
         encoded = F.substring_index("_metadata.file_path", self._root, -1).alias("stored_file")
@@ -76,14 +75,14 @@ class IndexedTable:
         timed = union_of(scan.select(*columns) for scan in scans)
         spans = timed.groupBy("stored_file", "file_id").agg(*time_summary())
         spans = spans.withColumn("stored_file", F.expr("url_decode(replace(stored_file, '+', '%2B'))"))
-        # A file without rows gets an entry too, or every update would open it again.
-        entries = self.spark.createDataFrame(unindexed).join(spans, "stored_file", "left")
-        append_whole(entries.sortWithinPartitions("first_time_ns"), self._index_path)
+        # Each file also gets an entry without a span, or every update would open those without rows again.
+        entries = union_of([spans, self.spark.createDataFrame(pa.table({"stored_file": new}))])
+        append_whole(entries.hint("rebalance").sortWithinPartitions("first_time_ns"), f"{self.path}/{FILE_INDEX}")
         log.info("Indexed %d files of %s", len(new), self.path)
         return new
 
     def entries(self) -> DataFrame:
-        return read_or_empty(self.spark, [self._index_path], _ENTRY, recursiveFileLookup="true")
+        return read_or_empty(self.spark, [f"{self.path}/{FILE_INDEX}"], INDEX_ENTRY, recursiveFileLookup="true")
 
     def spans(self) -> DataFrame:
         """Per delivered `file_id`, its number of rows and their first and last raw time, from the index alone."""
@@ -91,16 +90,10 @@ class IndexedTable:
 
     def files(self, reach: Reach = None) -> list[str]:
         """The stored files with an entry whose span overlaps the reach; without a reach, all."""
-        entries = self.entries()
-        if reach is not None:
-            entries = entries.where((F.col("first_time_ns") <= reach[1]) & (F.col("last_time_ns") >= reach[0]))
+        entries = self.entries() if reach is None else self.entries().where(in_reach(reach))
         return sorted(f"{self.path}/{name}" for (name,) in entries.select("stored_file").distinct().collect())
 
     @property
     def _root(self) -> str:
         """What precedes the stored files' names in their paths. Names are relative, so that the table can be moved."""
         return f"/{posixpath.basename(self.path)}/"
-
-    @property
-    def _index_path(self) -> str:
-        return f"{self.path}/_file_index/entries"

@@ -46,9 +46,8 @@ class SaveLog:
 
     def commit(self, save_id: str, items: Iterable[str]) -> None:
         """Put the staged items in place of the live ones."""
-        exchange = _Exchange(save_id, [], [])
-        for item in items:
-            (exchange.replaced if self._folder.holds(item) else exchange.added).append(item)
+        staged, live = set(items), set(self._folder.names())
+        exchange = _Exchange(save_id, sorted(staged & live), sorted(staged - live))
         write_note(self._spark, f"{self._path}/{exchange.place('planned')}", json.dumps(asdict(exchange)))
         self._folder.make(exchange.place("old"))
         self._folder.rename(exchange.place("planned"), _PENDING)

@@ -31,6 +31,9 @@ _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = "_manifest.json"
 
+# Per name of a data set, the raw periods that supplied its rows.
+type Origins = dict[str, list[int | None]]
+
 
 def _writer(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.mode(mode).option("compression", COMPRESSION).partitionBy(*partition_by)
@@ -107,8 +110,11 @@ def load_named_data_sets(spark: SparkSession, paths: Iterable[str], schema: Stru
 
 def data_set_name() -> Column:
     """In a scan of saved files, the name of the data set that a row stands in, taken from its folder."""
-    escaped = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
-    return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.substring_index(folder, "=", -1)
+    # The name is escaped once for the folder and again for the URI, where a plus sign is no space.
+    unescaped = F.try_url_decode(F.url_decode(F.replace(name, F.lit("+"), F.lit("%252B"))))
+    return F.coalesce(F.when(name.contains("%"), unescaped), name)
 
 
 def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -165,7 +171,12 @@ class Replacement:
     in_reach: Set[str]
     keeps_others: bool = False
 
-    def spares(self, name: str, origin: int | None) -> bool:
+    def spared(self, manifest: dict[str, DataSet], written: Set[str]) -> Origins:
+        """For each stored data set that loses rows or is `written` to, the origins whose rows stay."""
+        staying = {name: [one for one in own.origins if self._spares(name, one)] for name, own in manifest.items()}
+        return {name: own for name, own in staying.items() if name in written or own != manifest[name].origins}
+
+    def _spares(self, name: str, origin: int | None) -> bool:
         if name in self.own and (origin is None or not self.keeps_others):
             return False
         return origin not in self.origins or name not in self.in_reach
@@ -212,20 +223,10 @@ class DataSetStore:
         save_id = saves.begin()
         staged, manifest = replace(self, path=saves.staging_path(save_id)), self.manifest()
         saved, origins = staged._write(self.storable(observations), name_of_time, time_bounds)
-
         if replacement:
-            spared = {}
-            for name, stored in manifest.items():
-                staying = [origin for origin in stored.origins if replacement.spares(name, origin)]
-                if name in origins or staying != stored.origins:
-                    spared[name] = staying
-            if shared := {name: staying for name, staying in spared.items() if staying}:
-                new_rows = staged.read_named(shared.keys() & origins.keys(), saved.schema)
-                merged, merged_origins = staged._write(union_without_loss([new_rows, self._rows_of(shared)]))
-                saved, origins = replace(saved, schema=merged.schema), origins | merged_origins
-            staged._write_empty(spared.keys() - origins.keys(), saved.schema)
-            origins = dict.fromkeys(spared, []) | origins
-
+            spared = replacement.spared(manifest, written=origins.keys())
+            schema, origins = self._stage_spared_rows(staged, saved.schema, origins, spared)
+            saved = replace(saved, schema=schema)
         if origins:
             manifest |= {name: DataSet(save_id, supplied) for name, supplied in origins.items()}
             write_note(self.spark, f"{staged.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
@@ -241,13 +242,13 @@ class DataSetStore:
         return saved
 
     def manifest(self) -> dict[str, DataSet]:
-        """The data sets by name. Those of a store without a manifest are of unknown origin."""
+        """The data sets that the folder holds, by name. One that no save has recorded is of unknown origin."""
         items = SaveLog(self.spark, self.path).settled()
-        path = f"{self.path}/{_MANIFEST}" if items is None else items.get(_MANIFEST)
-        if recorded := path and read_note(self.spark, path):
-            return {name: DataSet(*entry) for name, entry in json.loads(recorded).items()}
-        folders = [item.partition("=") for item in (Folder(self.spark, self.path).names() if items is None else items)]
-        return {unquote(name): DataSet("", [None]) for key, _, name in folders if key == self.key}
+        if items is None:
+            items = {item: f"{self.path}/{item}" for item in Folder(self.spark, self.path).names()}
+        recorded = json.loads(read_note(self.spark, items[_MANIFEST])) if _MANIFEST in items else {}
+        names = [unquote(item.partition("=")[2]) for item in items if item.startswith(f"{self.key}=")]
+        return {name: DataSet(*recorded.get(name, ("", [None]))) for name in names}
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All data sets in the store."""
@@ -275,7 +276,7 @@ class DataSetStore:
 
     def _write(
         self, rows: DataFrame, name_of_time: Column | None = None, time_bounds: Sequence[int] | None = None
-    ) -> tuple[Saved, dict[str, list[int | None]]]:
+    ) -> tuple[Saved, Origins]:
         """Write data sets straight into the folder. Also gives the origins of each."""
         ties = tie_breakers(rows.drop(self.key))
         if time_bounds is not None:
@@ -297,6 +298,20 @@ class DataSetStore:
             origins.setdefault(name, []).append(supplier)
         return Saved(spread.schema, list(origins), **summary), {_as_text(name): own for name, own in origins.items()}
 
+    def _stage_spared_rows(
+        self, staged: "DataSetStore", schema: StructType, written: Origins, spared: Origins
+    ) -> tuple[StructType, Origins]:
+        """Merge stored rows into the staged data sets, and stage empty those of which nothing is left.
+
+        Gives the layout and the origins of all that is staged then.
+        """
+        if shared := {name: origins for name, origins in spared.items() if origins}:
+            new_rows = staged.read_named(shared.keys() & written.keys(), schema)
+            merged, origins = staged._write(union_without_loss([new_rows, self._rows_of(shared)]))
+            schema, written = merged.schema, written | origins
+        staged._write_empty(spared.keys() - written.keys(), schema)
+        return schema, dict.fromkeys(spared, []) | written
+
     def _write_empty(self, names: Set[str], schema: StructType) -> None:
         if not names:
             return
@@ -306,7 +321,7 @@ class DataSetStore:
         for other in others:
             folder.copy(first, other)
 
-    def _rows_of(self, origins: dict[str, list[int | None]]) -> DataFrame:
+    def _rows_of(self, origins: Origins) -> DataFrame:
         """The rows that given origins supplied to given data sets, with all the columns that those have."""
         scans = data_set_scans(self.spark, list(map(self.path_of, origins)))
         named = [scan.withColumn(self.key, data_set_name()) for scan in scans]

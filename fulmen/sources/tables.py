@@ -1,18 +1,23 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, inside a data folder."""
 
+import posixpath
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.sources.layouts import LayoutError, read_paths
+from fulmen.sources.layouts import LayoutError, data_files, read_paths
 from fulmen.sources.schemas import TABLES, ddl
-from fulmen.sources.workspace import existing, exists
+from fulmen.sources.workspace import existing, exists, matching
 
 # Words by which the time and position columns of an observation file are found, and their names here.
 ROLES = {"time": "time_ns", "latitude": "latitude", "longitude": "longitude"}
 _ROLE_TYPES = {"time_ns": "bigint", "latitude": "double", "longitude": "double"}
+# Where, inside its folder, a table may have an index of the times that its files cover (see `file_index`).
+FILE_INDEX = "_file_index/entries"
+INDEX_ENTRY = "stored_file string, file_id bigint, n_obs bigint, first_time_ns bigint, last_time_ns bigint"
 
 # The first and the last nanosecond of the raw times that are wanted; None for all.
 type Reach = tuple[int, int] | None
@@ -33,20 +38,47 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _parts(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -> list[list[str]]:
-    """The one or more parts that make up a table, each as the paths to read for a reach."""
+class _Part(NamedTuple):
+    """Paths that are read together. If they are chosen files of a folder, `base` keeps its partition columns."""
+
+    paths: list[str]
+    base: str | None = None
+
+    def layout(self, spark: SparkSession, name: str) -> dict[str, str]:
+        return dict(spark.read.options(**self._options).parquet(self.paths[0]).dtypes) if self.paths else TABLES[name]
+
+    def read(self, spark: SparkSession, layout: dict[str, str]) -> DataFrame:
+        return read_paths(spark, self.paths, ddl(layout), **self._options)
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {"basePath": self.base} if self.base else {}
+
+
+def _parts(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -> list[_Part]:
+    """The one or more parts that make up a table, without the files that an index shows to be out of reach."""
     added = []
     while isinstance(data_dir, Overlay) and name not in data_dir.replaced:
-        added += [[data_dir.added[name]]] if name in data_dir.added else []
+        added += [_part_at(spark, data_dir.added[name], reach)] if name in data_dir.added else []
         data_dir = data_dir.base
     own = data_dir.replaced[name] if isinstance(data_dir, Overlay) else table_path(data_dir, name)
     if callable(own):
-        return [own(reach), *added]
-    return added if added and not exists(spark, own) else [[existing(spark, own)], *added]
+        return [_Part(own(reach)), *added]
+    return added if added and not exists(spark, own) else [_part_at(spark, existing(spark, own), reach), *added]
+
+
+def _part_at(spark: SparkSession, path: str, reach: Reach) -> _Part:
+    if reach is None or not matching(spark, f"{path}/{FILE_INDEX}"):
+        return _Part([path])
+    entries = read_paths(spark, [f"{path}/{FILE_INDEX}"], INDEX_ENTRY, recursiveFileLookup="true")
+    wanted = dict(entries.groupBy("stored_file").agg(F.count_if(in_reach(reach)) > 0).collect())
+    root = f"/{posixpath.basename(path)}/"
+    return _Part([file for file in data_files(spark, [path]) if wanted.get(file.rpartition(root)[2], True)], path)
 
 
-def _stored_layout(spark: SparkSession, paths: list[str], name: str) -> dict[str, str]:
-    return dict(spark.read.parquet(paths[0]).dtypes) if paths else TABLES[name]
+def in_reach(reach: tuple[int, int]) -> Column:
+    """Whether the span of an index entry overlaps a reach."""
+    return (F.col("first_time_ns") <= reach[1]) & (F.col("last_time_ns") >= reach[0])
 
 
 def union_of(parts: Iterable[DataFrame]) -> DataFrame:
@@ -56,8 +88,7 @@ def union_of(parts: Iterable[DataFrame]) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    layout = TABLES[name]
-    return union_of(read_paths(spark, paths, ddl(layout)).select(*layout) for paths in _parts(spark, data_dir, name))
+    return union_of(part.read(spark, TABLES[name]).select(*TABLES[name]) for part in _parts(spark, data_dir, name))
 
 
 def read_checked(
@@ -72,8 +103,8 @@ def read_checked(
     A declared schema alone would fill an absent column with nulls. `narrow` is applied to each part of an overlay.
     """
 
-    def read(paths: list[str]) -> DataFrame:
-        stored = _stored_layout(spark, paths, name)
+    def read(part: _Part) -> DataFrame:
+        stored = part.layout(spark, name)
         problems = [
             f"{column} is {stored.get(column, 'absent')}, expected {declared}"
             for column, declared in TABLES[name].items()
@@ -81,7 +112,7 @@ def read_checked(
         ]
         if problems:
             raise LayoutError(f"{name}: {'; '.join(problems)}")
-        return narrow(read_paths(spark, paths, ddl(stored | TABLES[name])))
+        return narrow(part.read(spark, stored | TABLES[name]))
 
     return union_of(map(read, _parts(spark, data_dir, name, reach)))
 
@@ -101,13 +132,13 @@ def read_observations(spark: SparkSession, data_dir: str, name: str, reach: Reac
     nothing in `reach` are left out.
     """
 
-    def read(paths: list[str]) -> DataFrame:
-        stored = _stored_layout(spark, paths, name)
+    def read(part: _Part) -> DataFrame:
+        stored = part.layout(spark, name)
         renames = {first_containing(stored, word): role for word, role in ROLES.items()}
         declared = TABLES[name] | {column: _ROLE_TYPES[role] for column, role in renames.items()}
         layout = {column: declared.get(column, found) for column, found in stored.items()}
         displaced = {role: f"other_{role}" for role in ROLES.values()}
-        rows = read_paths(spark, paths, ddl(layout))
+        rows = part.read(spark, layout)
         return rows.toDF(*[(displaced | renames).get(column, column) for column in layout])
 
     return union_of(map(read, _parts(spark, data_dir, name, reach)))

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from functools import wraps
 from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from fulmen.session import tuned
@@ -210,8 +210,12 @@ class Folder:
 
     def names(self, inside: str = "") -> list[str]:
         """What the folder, or one `inside` it, holds; nothing if it does not exist."""
-        listed = self._system.listStatus(self._at(inside)) if self.holds(inside) else ()
-        return [entry.getPath().getName() for entry in listed]
+        if not self.holds(inside):
+            return []
+        # Joined in the JVM, since fetching thousands of names one by one takes seconds.
+        paths = self._tools.stat2Paths(self._system.listStatus(self._at(inside)))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
@@ -222,8 +226,11 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self._path}")
 
     def copy(self, name: str, new_name: str) -> None:
-        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        copier.copy(self._system, self._at(name), self._system, self._at(new_name), False, self._system.getConf())
+        self._tools.copy(self._system, self._at(name), self._system, self._at(new_name), False, self._system.getConf())
+
+    @property
+    def _tools(self) -> JavaClass:
+        return getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
 
     def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self._path}/{name}")

@@ -72,6 +72,20 @@ def test_an_update_opens_only_new_files_and_the_table_can_be_copied(spark, tmp_p
     assert rows_of(minute, "flash_id") == [(15,)]
 
 
+def test_a_data_folder_uses_its_own_index_and_loses_no_file_that_came_later(spark, tmp_path):
+    def add(fetch_run: str, rows: list[dict]) -> None:
+        table(spark, "raw_flashes", rows).coalesce(1).write.parquet(f"{in_place.path}/fetch_run={fetch_run}")
+
+    in_place, reach = indexed_table(spark, str(tmp_path), "raw_flashes"), Period.parse("202403251215").reach()
+    add("a", FLASHES[:10])
+    add("b", FLASHES[10:20])
+    in_place.update()
+    spoil(in_place.files()[:1])
+    add("c", FLASHES[15:16])
+    minute = load_raw(spark, str(tmp_path), Selection("l2lfl"), reach)
+    assert rows_of(minute, "flash_id", "fetch_run") == [(15, "b"), (15, "c")]
+
+
 def test_rows_that_a_crash_left_unindexed_are_not_stored_twice(spark, indexed, monkeypatch):
     rows = table(spark, "raw_flashes", FLASHES)
     with monkeypatch.context() as patch:
