@@ -4,52 +4,76 @@ Words score positive and tags negative, each by how often its like is main text
 scan finds the best run. See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009).
 
-A page is labelled if it marks its main text with `<article>` or `<main>`, be that by its publisher or by hand.
-It teaches twice: as it is, and with the marks hidden, which gives the weights for pages that have none.
+A token's score is scaled by the weight of its surroundings: the least of those of its boxes (see `html_boxes`) and
+of its class. So an advert neither draws the run nor tears it apart. Whether a token lies in the labelled part is
+no feature.
 """
 
 import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.llm.html_tokens import BLOCKS, LINK, PROSE, Kind, Token, Zone, tokenize
+from fulmen.llm.html_boxes import Box, seems_furniture
+from fulmen.llm.html_tokens import LINK, MARKS, Page, Token
 from fulmen.llm.words import usable_text
 
-# A tag that never occurs in main text costs as much as this many words of main text earn.
-TAG_COST = 3.25
-# Every tag costs something, so that a region neither starts nor ends with markup.
-LEAST_TAG_COST = 0.001
-# What is assumed of a kind of token counts as much as this many labelled tokens.
+WORD, TAG, BOX, STYLE = "word", "tag", "box", "style"
+
+# A tag costs its odds against lying inside main text, in words, within these bounds.
+LEAST_TAG_COST, MOST_TAG_COST = 0.001, 200.0
+# What is assumed of a feature counts as much as this many labelled pages.
 PRIOR_STRENGTH = 5
 # Other sites may put their text where no labelled page does, so a word keeps at least this share of its assumed worth.
 LEAST_OF_PRIOR = 0.75
+# Words of the best run whose surroundings weigh less than this are insets, and are left out.
+LEAST_WEIGHT_SHOWN = 0.25
+# How often tags and words are assumed to lie in main text, where that is not nearly always.
+_ASSUMED_TAGS = {"div": 0.8} | dict.fromkeys(MARKS, 0.005)
+_ASSUMED_WORDS = {LINK: 0.05}
+
+
+class Feature(NamedTuple):
+    """A word by what holds it, a tag by its name, a box by its cue and shape, or a class by its hash."""
+
+    kind: str
+    name: str
+    shape: str = ""
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per kind of token, how many were main text and how many there were. Without counts, only priors apply."""
+    """Per feature, the shares of it that were main text, summed over pages, and the number of those pages."""
 
-    counts: Mapping[Kind, tuple[int, int]] = field(default_factory=dict)
+    votes: Mapping[Feature, tuple[float, int]] = field(default_factory=dict)
 
     @classmethod
-    def learn(cls, pages: DataFrame) -> "TokenWeights":
-        """Count over all labelled pages. Kinds come from fixed lists, so there are a few hundred at most."""
-        layout = "is_word boolean, name string, zone string, n_main bigint, n bigint"
-        counted = pages.select(usable_text("html")).mapInArrow(_count_tokens, layout)
-        totals = counted.groupBy(*Kind._fields).sum("n_main", "n").collect()
-        return cls({Kind(*kind): (n_main, n) for *kind, n_main, n in totals})
-
-    def of(self, kind: Kind) -> float:
-        n_main, n = self.counts.get(kind, (0, 0))
-        share = (n_main + PRIOR_STRENGTH * _assumed_share(kind)) / (n + PRIOR_STRENGTH)
-        if kind.is_word:
-            return max(share, LEAST_OF_PRIOR * _assumed_share(kind))
-        return -max(TAG_COST * (1 - share), LEAST_TAG_COST)
+    def learn(cls, pages: DataFrame, main_text: str | None = None) -> "TokenWeights":
+        """Count over all labelled pages. Features come from fixed lists and a hash, so their number is bounded.
+
+        A page is labelled by its expected text in the column `main_text`. Where there is none, it labels itself if
+        an `<article>` or `<main>` holds most of its running text.
+        """
+        expected = F.make_valid_utf8(F.col(main_text) if main_text else F.lit(None).cast("string"))
+        layout = "kind string, name string, shape string, share double, n bigint"
+        counted = pages.select(usable_text("html").alias("html"), expected.alias("expected")).mapInArrow(_vote, layout)
+        totals = counted.groupBy(*Feature._fields).sum("share", "n").collect()
+        return cls({Feature(*feature): (round(share, 6), n) for *feature, share, n in totals})
+
+    def of(self, feature: Feature) -> float:
+        """The score of a word or tag, or the weight from 0 to 1 of a box or class."""
+        votes, n_pages = self.votes.get(feature, (0, 0))
+        assumed = _assumed_share(feature)
+        share = (votes + PRIOR_STRENGTH * assumed) / (n_pages + PRIOR_STRENGTH)
+        if feature.kind == TAG:
+            return -min(max((1 - share) / share, LEAST_TAG_COST), MOST_TAG_COST)
+        return max(share, LEAST_OF_PRIOR * assumed) if feature.kind == WORD else share
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -57,14 +81,15 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Character references are decoded, and white space and the ends of blocks become single spaces. Menus, adverts,
     forms and comments inside the best region are left out too. Null HTML, or a page without main text, gives an
-    empty text. Of equally good regions the first wins. Repeated rows stay repeated; other columns are ignored.
+    empty text. A very long page is read whole, in linear time. Of equally good regions the first wins. Repeated rows
+    stay repeated, other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
     def main_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = {}
+        scorer = _Scorer(weights)
         for batch in batches:
-            yield pa.array([_main_text(html.as_py(), weights, known) for html in batch], pa.string())
+            yield pa.array([scorer.main_text(Page(html.as_py())) for html in batch], pa.string())
 
     extracted = pages.select("page_id", "url", main_texts(usable_text("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -82,44 +107,99 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def _main_text(html: str, weights: TokenWeights, known: dict[Kind, float]) -> str:
-    tokens = tokenize(html)
-    known.update((kind, weights.of(kind)) for kind in {token.kind for token in tokens} - known.keys())
-    region = tokens[_whole_blocks(tokens, best_run(known[token.kind] * token.size for token in tokens))]
-    shown = (token.text for token in region if not (token.kind.is_word and token.kind.zone == Zone.FURNITURE))
-    return " ".join("".join(shown).split())
+class _Scorer:
+    def __init__(self, weights: TokenWeights):
+        self._weight = cache(lambda *feature: weights.of(Feature(*feature)))
+
+    def main_text(self, page: Page) -> str:
+        tokens, around = page.tokens, self.surroundings(page)
+        own = (self._weight(WORD if token.is_word else TAG, token.name) * token.size for token in tokens)
+        region = _whole_blocks(tokens, best_run(score * weight for score, weight in zip(own, around)))
+        weighted = zip(tokens[region], around[region])
+        shown = (token.text for token, weight in weighted if weight >= LEAST_WEIGHT_SHOWN or not token.is_word)
+        return " ".join("".join(shown).split())
+
+    def surroundings(self, page: Page) -> list[float]:
+        """For each token the least weight of the boxes and the class around it."""
+        of_box: dict[Box, float] = {}
+        for box in page.boxes:
+            of_box[box] = min(of_box.get(box.parent, 1.0), self._weight(BOX, box.cue, box.shape))
+        places = (token.within for token in page.tokens)
+        return [min(of_box.get(place.box, 1.0), self._weight(STYLE, place.style)) for place in places]
 
 
 def _whole_blocks(tokens: list[Token], run: slice) -> slice:
     """The run, widened so that it neither starts nor ends inside a block."""
-    breaks = [place for place, token in enumerate(tokens) if token.text and not token.kind.is_word]
+    breaks = [place for place, token in enumerate(tokens) if token.text and not token.is_word]
     start = max((place for place in breaks if place < run.start), default=0)
     return slice(start, min((place for place in breaks if place >= run.stop), default=len(tokens))) if run.stop else run
 
 
-def _assumed_share(kind: Kind) -> float:
-    """How likely a token is to belong to the main text, before any page has been seen."""
-    if kind.zone != Zone.UNMARKED:
-        return float(_is_main(kind))
-    if kind.is_word:
-        return 0.2 if kind.name == LINK else 1.0 if kind.name in PROSE else 0.5
-    return 0.2 if kind.name in BLOCKS - PROSE else 0.9
-
-
-def _is_main(kind: Kind) -> bool:
-    return kind.zone == Zone.INSIDE
+def _assumed_share(feature: Feature) -> float:
+    """How likely a feature is to belong to the main text, before any page has been seen."""
+    if feature.kind == TAG:
+        return _ASSUMED_TAGS.get(feature.name, 0.9)
+    if feature.kind == BOX:
+        return 0.01 if seems_furniture(feature.name, feature.shape) else 1.0
+    return _ASSUMED_WORDS.get(feature.name, 1.0)
+
+
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each labelled page has one vote on each of its features, so that no long page outweighs the others."""
+    untrained, shares, n_pages = _Scorer(TokenWeights()), Counter(), Counter()
+    for html, expected in itertools.chain.from_iterable(zip(*batch.columns) for batch in batches):
+        page = Page(html.as_py())
+        is_open = [weight >= LEAST_WEIGHT_SHOWN for weight in untrained.surroundings(page)]
+        labels = _by_text(page.tokens, expected.as_py()) if expected.is_valid else _by_marks(page.tokens, is_open)
+        n_main, n_all = Counter(), Counter()
+        for feature, size, is_main in _evidence(page.tokens, is_open, labels):
+            n_all[feature] += size
+            n_main[feature] += size * is_main
+        for feature, size in n_all.items():
+            shares[feature] += n_main[feature] / size
+            n_pages[feature] += 1
+    if rows := [Feature(*feature)._asdict() | {"share": shares[feature], "n": n} for feature, n in n_pages.items()]:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = Counter()
-    for html in itertools.chain.from_iterable(batch.column(0) for batch in batches):
-        tokens = tokenize(html.as_py())
-        if any(_is_main(token.kind) for token in tokens):
-            for kind, size, _ in tokens:
-                seen[kind] += size
-    rows = []
-    for kind, n in seen.items():
-        zones = [kind.zone] if kind.zone == Zone.FURNITURE else [kind.zone, Zone.UNMARKED]
-        rows += [kind._asdict() | {"zone": zone, "n_main": n * _is_main(kind), "n": n} for zone in zones]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+def _by_text(tokens: list[Token], expected: str) -> dict[int, bool]:
+    """Whether each run of words, by its place, is the next piece of the expected text."""
+    wanted, position, labels = "".join(expected.split()), 0, {}
+    for place, token in enumerate(tokens):
+        if token.is_word and token.size:
+            piece = "".join(token.text.split())
+            labels[place] = wanted.startswith(piece, position)
+            position += len(piece) * labels[place]
+    return labels
+
+
+def _by_marks(tokens: list[Token], is_open: list[bool]) -> dict[int, bool]:
+    """Whether each run of words, by its place, lies in the marked part. That tells nothing of the insets in it."""
+    words = {place: token for place, token in enumerate(tokens) if token.is_word and token.size}
+    for level in range(len(MARKS)):
+        sizes = Counter()
+        for place, token in words.items():
+            sizes[token.within.marks[level]] += token.size * (is_open[place] and token.name != LINK)
+        for mark, size in sizes.items():
+            if mark and 2 * size > sizes.total():
+                inside = {place: token.within.marks[level] == mark for place, token in words.items()}
+                return {place: is_inside for place, is_inside in inside.items() if is_open[place] or not is_inside}
+    return {}
+
+
+def _evidence(tokens: list[Token], is_open: list[bool], labels: dict[int, bool]) -> Iterator[tuple[tuple, int, bool]]:
+    """Features with their size and label. A tag counts where it stands between words, as main if both of them are."""
+    previous = None
+    for place, is_main in labels.items():
+        _, holder, size, _, within = tokens[place]
+        if within.box.cue:
+            yield (BOX, within.box.cue, within.box.shape), size, is_main
+        if not (is_open[place] or is_main):
+            continue
+        yield (WORD, holder), size, is_main
+        if within.style:
+            yield (STYLE, within.style), size, is_main
+        for between in range(place if previous is None else previous, place):
+            if is_open[between] and not tokens[between].is_word:
+                yield (TAG, tokens[between].name), 1, is_main and labels[previous]
+        previous = place

@@ -1,18 +1,23 @@
 """Cutting a web page into tags and runs of words, each with the little context that scoring needs."""
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-# Elements of running text, and all elements that end a block of text.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre br".split())
-BLOCKS = PROSE | frozenset(
-    "address article aside body caption dd details dialog div dl dt fieldset figcaption figure footer form head "
-    "header hr html li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
+from fulmen.llm.html_boxes import Box, cue_of, find_frames
+
+# Elements that end a block of text.
+BLOCKS = frozenset(
+    "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
-LINK = "a"
+LINK, HEADLINE = "a", "h1"
+# The elements by which a page marks its main text.
+MARKS = ("article", "main")
 # The names under which tags are scored. Those that only format words count as one, and so do all that are not listed.
 _SCORED_AS = {name: name for name in (*BLOCKS, LINK)} | dict.fromkeys(
     "abbr b cite code em font i mark q s small span strong sub sup time u".split(), "formatting"
@@ -21,15 +26,8 @@ _SCORED_AS = {name: name for name in (*BLOCKS, LINK)} | dict.fromkeys(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that the next of their kind closes.
 _SELF_ENDING = frozenset("a p li dd dt td th tr".split())
-# Elements, and words in a class, id or role, that declare something to be other than the article.
-_FURNITURE = frozenset("aside button dialog footer form header label menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-# The marks of main text. A page is judged by the highest that it uses.
-_MAIN, _ARTICLE = 1, 2
+# Class names are told apart by a hash with so many values, which bounds the number of weights.
+_STYLES = 2**18
 
 # Anything left open runs to the end of the page, as in a browser; so no input takes more than linear time.
 _MARKUP = re.compile(
@@ -40,103 +38,101 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# Class names such as `has-sidebar` or `tag-social` describe an element's surroundings or topic, not the element.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Longer numbers are beyond Unicode, and Python refuses to read very long ones.
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
-class Zone:
-    """Where a token lies: in furniture, inside or outside the part marked as main, or on a page without marks."""
-
-    FURNITURE, INSIDE, OUTSIDE, UNMARKED = "furniture", "inside", "outside", "unmarked"
+class Element(NamedTuple):
+    """An open element with what it inherits.
 
+    `holder` is the link or block around its words, and `style` stands for the class of the innermost block that has
+    one. `marks` numbers the outermost article and the main element around it; they label a page and are never scored.
+    """
 
-class Kind(NamedTuple):
-    """A tag is known by its name, and a word by the link or block that holds it."""
-
-    is_word: bool
     name: str
-    zone: str
+    holder: str
+    box: Box
+    style: str = ""
+    marks: tuple[int, int] = (0, 0)
 
 
 class Token(NamedTuple):
-    """One tag, or `size` words; `text` is what it adds to the page's plain text."""
+    """One tag, or `size` words, known by its `name`; `text` is what it adds to the page's plain text."""
 
-    kind: Kind
+    is_word: bool
+    name: str
     size: int
     text: str
-
-
-class _Element(NamedTuple):
-    """An open element with what it inherits."""
-
-    name: str = ""
-    holder: str = "body"
-    furniture: bool = False
-    mark: int = 0
-
-
-def tokenize(html: str) -> list[Token]:
-    """The page's tokens in order. Comments, scripts and styles leave none, and unclosed elements are tolerated."""
-    pieces = list(_walk(_HUGE_REFERENCE.sub("�", html)))
-    marks = [within.mark for is_word, _, size, _, within in pieces if is_word and size and not within.furniture]
-    main_mark = max(marks, default=0)
-
-    def zone(is_word: bool, within: _Element) -> str:
-        inside = within.mark >= main_mark > 0
-        # The markup of an advert within an article must not tear the article apart.
-        if within.furniture and (is_word or not inside):
-            return Zone.FURNITURE
-        return Zone.INSIDE if inside else Zone.OUTSIDE if main_mark else Zone.UNMARKED
-
-    return [Token(Kind(word, name, zone(word, within)), size, text) for word, name, size, text, within in pieces]
-
-
-def _walk(html: str) -> Iterator[tuple[bool, str, int, str, _Element]]:
-    """Whether each piece is words, its name, size and text, and the element that it lies in or belongs to."""
-    stack, n_open, position = [_Element()], Counter(), 0
-
-    def close(name: str) -> _Element:
-        while True:
-            closed = stack.pop()
-            n_open[closed.name] -= 1
-            if closed.name == name:
-                return closed
-
-    for found in _MARKUP.finditer(f"{html}<!>"):
-        if found.start() > position:
-            text = unescape(html[position : found.start()])
-            yield True, stack[-1].holder, len(text.split()), text, stack[-1]
-        position = found.end()
-        if not found["name"]:
-            continue
-        name = found["name"].lower()
-        if found["slash"]:
-            element = close(name) if n_open[name] else stack[-1]
-        else:
-            if name in _SELF_ENDING and stack[-1].holder == name:
-                close(name)
-            element = _opened(name, found["attributes"], stack[-1])
-            if name not in _VOID and not (found["attributes"].endswith("/") and name not in BLOCKS and name != LINK):
-                stack.append(element)
-                n_open[name] += 1
-        yield False, _SCORED_AS.get(name, "other"), 1, " " * (name in BLOCKS), element
-
-
-def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
-    mark = {"article": _ARTICLE, "main": _MAIN}.get(name, 0)
-    # An article within an article is a comment on it.
-    furniture = name in _FURNITURE or mark == parent.mark == _ARTICLE
-    if attribute_text and name not in ("html", "body", "main"):
+    within: Element
+
+
+class Page:
+    """The `tokens` of a page in order, and its `boxes`, outer ones first.
+
+    Comments, scripts and styles leave no token, and unclosed elements are tolerated.
+    """
+
+    def __init__(self, html: str):
+        self._whole, self.boxes = Box(), []
+        self.tokens = list(self._walk(_HUGE_REFERENCE.sub("�", html)))
+        find_frames(self._whole, self.boxes)
+
+    def _walk(self, html: str) -> Iterator[Token]:
+        stack, n_open, position = [Element("", "body", self._whole)], Counter(), 0
+
+        def close(name: str) -> Element:
+            while True:
+                closed = stack.pop()
+                n_open[closed.name] -= 1
+                if closed.name == name:
+                    return closed
+
+        for found in _MARKUP.finditer(f"{html}<!>"):
+            if found.start() > position:
+                yield _words(unescape(html[position : found.start()]), stack[-1])
+            position = found.end()
+            if not found["name"]:
+                continue
+            name, attributes = found["name"].lower(), found["attributes"]
+            if found["slash"]:
+                element = close(name) if n_open[name] else stack[-1]
+            else:
+                if name in _SELF_ENDING and stack[-1].holder == name:
+                    close(name)
+                element = self._opened(name, attributes, stack[-1], position)
+                if name not in _VOID and not (attributes.endswith("/") and name not in BLOCKS and name != LINK):
+                    stack.append(element)
+                    n_open[name] += 1
+            yield Token(False, _SCORED_AS.get(name, "other"), 1, " " * (name in BLOCKS), element)
+
+    def _opened(self, name: str, attribute_text: str, parent: Element, number: int) -> Element:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-        if names := " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes):
-            words = _NAME_PART.findall(_DESCRIPTIVE.sub("", names))
-            furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-        furniture |= "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        mark = mark or _MAIN * (attributes.get("role") == "main")
-    # A form or a layout box around the main part does not make furniture of it.
-    furniture |= parent.furniture and mark != _MAIN
-    holder = name if name in BLOCKS or name == LINK else parent.holder
-    return _Element(name, holder, furniture, max(mark, parent.mark))
+        names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+        box, style, (article, main) = parent.box, parent.style, parent.marks
+
+        cue = None if name in ("html", "body") else cue_of(name, names)
+        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+            cue = "hidden", name not in ("html", "body")
+        elif name == "article" and article:
+            cue = cue or ("inner article", False)
+        if cue:
+            box = Box(*cue, parent=box, prose_before=self._whole.n_prose)
+            self.boxes.append(box)
+        elif name in BLOCKS and "class" in attributes:
+            style = str(zlib.crc32(attributes["class"].encode()) % _STYLES)
+
+        is_main = name == "main" or attributes.get("role") == "main"
+        marks = article or number * (name == "article"), main or number * is_main
+        holds = name in BLOCKS or (name == LINK and parent.holder != HEADLINE)
+        return Element(name, name if holds else parent.holder, box, style, marks)
+
+
+def _words(text: str, within: Element) -> Token:
+    size, box = len(text.split()), within.box
+    if within.holder == LINK:
+        box.n_linked += size
+    elif size:
+        box.n_prose += size
+        box.n_pieces += 1
+        box.has_headline |= within.holder == HEADLINE
+    return Token(True, within.holder, size, text, within)

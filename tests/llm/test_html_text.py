@@ -9,8 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fulmen.llm.html_text import TokenWeights, best_run, extract_main_text
-from fulmen.llm.html_tokens import Kind, Zone
+from fulmen.llm.html_text import BOX, TAG, WORD, Feature, TokenWeights, best_run, extract_main_text
 from fulmen.llm.queries import page_texts, read_corpus_table
 from tests.llm.corpus import prose, with_clashes
 from tests.samples import frame, rows_of
@@ -36,6 +35,47 @@ def test_the_linear_scan_finds_the_best_run(scores):
     assert sum(scores[best_run(scores)]) == max(sums)
 
 
+def test_of_equally_good_runs_the_first_and_shortest_wins():
+    assert best_run([0, 2, -5, 1, 1, -5, 2]) == slice(1, 2) and best_run([1, -1, 3, -1, 1]) == slice(2, 3)
+
+
+@pytest.mark.parametrize("title", ["", "Title "])
+def test_names_and_marks_that_mislead_lose_no_article(spark, tmp_path, title):
+    first, second, remark = prose(1, 70), prose(2, 50), prose(3, 400)
+    headline = f"<h1><a href=/>{title}</a></h1>" * bool(title)
+    text = f"{headline}<div><p>{first}</p><p>{second}</p></div>"
+    bodies = [
+        f'<div class="content-sidebar-wrap"><article>{text}</article><aside><p>{remark}</aside></div>',
+        f'<article class="post comments-open">{text}</article><div id="comments"><p>{remark}</div>',
+        f'<form id="page"><div class="layout-sidebar-left"><article>{text}</article></div></form>',
+        f'<article>{headline}<p>{first}</p><section id="related-work"><p>{second}</p></section></article>',
+        f"<main>{text}</main><article><h2>Read next</h2><p>{prose(4, 25)}</p></article>",
+        f"<div>{text}</div><article><p>Nice post thanks</p></article>",
+        f'<div>{text}</div><div class="post-comments"><p>{remark}</div><div class="related-reading">{MENU}</div>',
+        f'<article>{headline}<p>{first}<div class="ad">{"<div><p>Buy</div>" * 50}</div><p>{second}</article>',
+    ]
+    pages = [(n, None, f"<nav>{MENU}</nav>{body}<footer>{prose(5, 30)}</footer>") for n, body in enumerate(bodies)]
+    frame(spark, PAGES, pages).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(page_texts(spark, str(tmp_path)), "text") == [(f"{title}{first} {second}",)] * len(bodies)
+
+
+def test_the_job_learns_a_sites_own_furniture_which_untrained_weights_keep(spark, tmp_path):
+    def page(number: int, box: str) -> tuple:
+        return number, None, f'<{box}><p>{prose(number, 80)}</p></{box}><p class="werbung">{prose(-number, 30)}</p>'
+
+    pages = frame(spark, PAGES, [page(1, "section"), *[page(number, "article") for number in range(2, 40)]])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(page_texts(spark, str(tmp_path)), "page_id", "text")[0] == (1, prose(1, 80))
+    assert prose(-1, 30) in extract_main_text(pages, TokenWeights()).where("page_id = 1").first().text
+
+
+def test_expected_texts_can_overrule_a_cue(spark):
+    rows = [(n, None, f'<div class="notice"><p>{prose(n, 40)}</div><div>Home</div>', prose(n, 40)) for n in range(9)]
+    pages = frame(spark, f"{PAGES}, expected string", rows)
+    weights = TokenWeights.learn(pages.where("page_id > 0"), main_text="expected")
+    assert extracted(spark, [rows[0][2]], weights) == [prose(0, 40)] != extracted(spark, [rows[0][2]], TokenWeights())
+
+
 @pytest.mark.parametrize("weights", [None, TokenWeights()], ids=["learned", "untrained"])
 def test_articles_come_out_whole_and_without_furniture(spark, weights):
     first, second, noise = prose(1, 60), prose(2, 60), prose(3, 200)
@@ -74,6 +114,7 @@ def test_the_sample_is_extracted_exactly_even_where_held_out_pages_hide_their_ma
     assert dict(rows_of(page_texts(spark, sample_dir), "page_id", "text")) == expected
 
     weights = TokenWeights.learn(pages.where("page_id % 2 = 0"))
-    assert weights.of(Kind(True, "p", Zone.UNMARKED)) > 0.9 and weights.of(Kind(False, "div", Zone.UNMARKED)) < -2
+    assert weights.of(Feature(WORD, "p")) > 0.9 and -0.01 < weights.of(Feature(TAG, "p")) < 0
+    assert 0 < weights.of(Feature(BOX, "ad", "inset")) < 0.001
     hidden = pages.where("page_id % 2 = 1").withColumn("html", F.regexp_replace("html", "article>", "div>"))
     assert dict(rows_of(extract_main_text(hidden, weights), "page_id", "text")).items() <= expected.items()
