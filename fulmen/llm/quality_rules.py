@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fulmen.llm.labels import quality_labels
 from fulmen.llm.words import STATISTICS, Words, portions, text_statistics, usable_text
+from fulmen.operators.skew import salted_join
 from fulmen.sources.workspace import materialize, tidy_scope
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ LEVELS = 1000
 PRICES = (100, 10, 2)
 # A rule is proposed only if it is worth this many bad documents.
 LEAST_GAIN = 3
+# The cutoffs of so many strata take at most 30 MB.
+MOST_BROADCAST_STRATA = 100_000
 
 # Per rule in use, the highest level that passes.
 Cutoffs = Mapping[str, int]
@@ -52,27 +55,24 @@ _CUTOFFS_TYPE = "map<string, int>"
 class RiskLimit:
     """With probability `confidence`, no stratum loses more than `false_rejection` of its good texts.
 
-    Every value of the stratum column that has `min_good` good texts in the holdout gets its own cutoffs.
-    All other values, null included, together form one further stratum.
+    The strata are fixed beforehand (see `measure`), and each is certified on its own labels or not at all.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
-    min_good: int = 150
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A table of certified `cutoffs` per `stratum`, and the `pooled` ones for all other documents."""
+    """A table of the `cutoffs` that are certified for each `stratum` with labels; empty where none are."""
 
     strata: DataFrame
-    pooled: Cutoffs
 
     @classmethod
     def calibrate(cls, measured: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()) -> "QualityRules":
         """Choose cutoffs from all labelled rows of `measure`. Copies of a text count once.
 
-        Where labels are too few to certify anything, no rule applies beyond `BASE_FAILED`.
+        In a stratum whose labels are too few to certify anything, no rule applies beyond `BASE_FAILED`.
         """
         judged = measured.where(~F.col("base_failed")).join(quality_labels(labels), "doc_id")
         scored = judged.select("text_hash", "stratum", "good", *[_level(rule).alias(rule) for rule in RULES])
@@ -80,33 +80,37 @@ class QualityRules:
             examples = materialize(scored.distinct(), "calibration-examples")
             proposing = F.pmod("text_hash", F.lit(3)) == 0
             chains = _propose(examples.where(proposing))
-            chosen = keep(_certify(examples.where(~proposing), chains, limit), "quality-cutoffs")
-        pooled = next((row.cutoffs for row in chosen.where(F.isnull("stratum")).collect()), {})
-        log.info("Quality cutoffs in thousandths, proposed: %s; certified for the pooled stratum: %s", chains, pooled)
-        return cls(chosen.where(F.isnotnull("stratum")), pooled)
+            log.info("Proposed quality cutoffs in thousandths: %s", chains)
+            return cls(keep(_certify(examples.where(~proposing), chains, limit), "quality-cutoffs"))
 
     @property
-    def by_stratum(self) -> Mapping[str, Cutoffs]:
+    def by_stratum(self) -> Mapping[str | None, Cutoffs]:
         """The table of cutoffs, collected for inspection. Judging does not need it."""
         return dict(self.strata.collect())
 
-    def judge(self, measured: DataFrame) -> DataFrame:
-        """Add `failed_rules` and `kept` to the rows of `measure`. A score equal to its cutoff passes."""
-        failed = [F.when(_level(rule) > self._cutoff(rule), rule) for rule in RULES]
-        # Each row of cutoffs stands for many labelled texts, and a shuffle would give one task a whole language.
-        joined = measured.join(F.broadcast(self.strata), "stratum", "left")
-        judged = joined.select(*measured.columns, F.array_compact(F.array(*failed)).alias("failed_rules"))
-        return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    def judge(self, measured: DataFrame, most_broadcast: int = MOST_BROADCAST_STRATA) -> DataFrame:
+        """Add to the rows of `measure` whether their stratum has `certified` cutoffs, the `failed_rules`, and `kept`.
 
-    def _cutoff(self, rule: str) -> Column:
-        own = F.coalesce(F.try_element_at("cutoffs", F.lit(rule)), F.lit(LEVELS))
-        return F.when(F.isnotnull("cutoffs"), own).otherwise(self.pooled.get(rule, LEVELS))
+        A score equal to its cutoff passes.
+        """
+        key = F.xxhash64("stratum").alias("stratum_key")
+        rows, strata = measured.select("*", key), self.strata.where(F.size("cutoffs") > 0).select(key, "cutoffs")
+        if strata.count() <= most_broadcast:
+            joined = rows.join(F.broadcast(strata), "stratum_key", "left")
+        else:
+            joined = salted_join(rows, strata, ["stratum_key"], "doc_id, text_hash", "left")
+        failed = [F.when(_level(rule) > F.try_element_at("cutoffs", F.lit(rule)), rule) for rule in RULES]
+        findings = F.isnotnull("cutoffs").alias("certified"), F.array_compact(F.array(*failed)).alias("failed_rules")
+        judged = joined.select(*measured.columns, *findings)
+        return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+def measure(documents: DataFrame, stratum: Column | str = "lang") -> DataFrame:
     """Per input row: `doc_id`, `stratum`, `text_hash`, the text's `STATISTICS`, `base_failed`, and the `row` itself.
 
-    A null text has no words and so fails the base rule. Repeated rows stay repeated.
+    Every value of `stratum`, null included, is a stratum; to have rare languages share one, map them to one value.
+    A null or empty text has no words and so fails the base rule, and a very long one is measured whole. Repeated rows
+    stay repeated, and no rows give no rows.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in STATISTICS))
@@ -119,7 +123,7 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     counted = documents.select(
         F.struct("*").alias("row"),
         "doc_id",
-        F.col(stratum).cast("string").alias("stratum"),
+        (F.col(stratum) if isinstance(stratum, str) else stratum).cast("string").alias("stratum"),
         F.xxhash64(usable_text()).alias("text_hash"),
         statistics.asNondeterministic()(usable_text()).alias("statistics"),
     )
@@ -127,10 +131,10 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def filter_by_quality(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+    documents: DataFrame, labels: DataFrame, stratum: Column | str = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
     """The rows, unchanged, that pass the base rule and the cutoffs calibrated on the labelled ones among them."""
-    measured = measure(documents, stratum)
+    measured = materialize(measure(documents, stratum), "measured-documents")
     return QualityRules.calibrate(measured, labels, limit).judge(measured).where("kept").select("row.*")
 
 
@@ -179,19 +183,16 @@ def _propose(examples: DataFrame) -> list[list[Cutoffs]]:
 
 
 def _certify(holdout: DataFrame, chains: Sequence[Sequence[Cutoffs]], limit: RiskLimit) -> DataFrame:
-    """Each `stratum` with the `cutoffs` of its best certified rule set; null names the pooled stratum."""
+    """Each `stratum` with the `cutoffs` of its best certified rule set."""
     if not chains:
         return holdout.select("stratum", F.lit(None).cast(_CUTOFFS_TYPE).alias("cutoffs")).where(F.lit(False))
-    sizes = holdout.where(F.col("good") & F.isnotnull("stratum")).groupBy("stratum").count()
-    well_labelled = F.broadcast(sizes.where(F.col("count") >= limit.min_good))
-    stratum = F.when(F.isnotnull("count"), F.col("stratum")).alias("stratum")
 
     def outcome(cutoffs: Cutoffs) -> str:
         rejected = " OR ".join(f"{rule} > {cutoff}" for rule, cutoff in cutoffs.items())
         return f"array(count_if(good AND ({rejected})), count_if(NOT good AND ({rejected})))"
 
     outcomes = F.array(*[F.expr(f"array({', '.join(map(outcome, chain))})") for chain in chains])
-    grouped = holdout.join(well_labelled, "stratum", "left").groupBy(stratum)
+    grouped = holdout.groupBy("stratum")
     strata = materialize(grouped.agg(F.count_if("good").alias("n_good"), outcomes.alias("results")), "stratum-outcomes")
     level = (1 - limit.confidence) / max(strata.count() * len(chains), 1)
 

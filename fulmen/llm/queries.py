@@ -50,12 +50,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and judge it by cutoffs that are certified per language."""
+    """Measure every document and judge it by the cutoffs, if any, that are certified for its language."""
     measured = materialize(measure(read_corpus_table(spark, data_dir, "documents")).drop("row"), "text-statistics")
     judged = QualityRules.calibrate(measured, read_corpus_table(spark, data_dir, "labels")).judge(measured)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons, "certified")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

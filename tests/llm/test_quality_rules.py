@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
-from fulmen.llm.quality_rules import QualityRules, RiskLimit, binomial_tail, filter_by_quality, measure
-from fulmen.llm.queries import quality_verdicts
+from fulmen.llm.quality_rules import PRICES, QualityRules, RiskLimit, binomial_tail, filter_by_quality, measure
+from fulmen.llm.queries import quality_verdicts, read_corpus_table
 from fulmen.llm.words import Words, text_statistics
 from fulmen.sources.workspace import materialize
 from tests.llm.corpus import LABELS, documents, prose, with_clashes, with_symbols, words_of
@@ -54,25 +55,80 @@ def test_a_cutoff_applies_only_in_the_strata_where_it_is_certified(spark):
         labels += [(doc_id, quality)] * (draw.random() < 0.7)
     measured = materialize(measure(documents(spark, rows)), "measured")
     rules = QualityRules.calibrate(measured, frame(spark, LABELS, labels))
-    assert rules.by_stratum["code"] == rules.pooled == {}
+    assert rules.by_stratum["code"] == rules.by_stratum[None] == rules.by_stratum["rare"] == {}
     assert rows_of(rules.judge(measured).where("NOT kept"), "doc_id") == [(doc_id,) for doc_id in range(900, 1500)]
 
     too_strict = QualityRules.calibrate(measured, frame(spark, LABELS, labels), RiskLimit(false_rejection=0.005))
-    assert too_strict.by_stratum == {"prose": {}, "code": {}}
+    assert too_strict.by_stratum == {"prose": {}, "code": {}, "rare": {}, None: {}}
 
 
-def test_every_well_labelled_stratum_keeps_its_own_guarantee(spark):
-    # Made-up statistics. Symbols mark bad texts, but in the last and smallest stratum a tenth of the good ones too.
-    ids = spark.range(249_600).selectExpr("id AS doc_id", "id % 10 = 0 AS marked", "id >= 249000 AS in_last")
-    counts = {"n_words": 100, "word_chars": 500, "n_lines": 1, "n_letter_words": 100}
-    counts |= {"n_symbols": "if(marked, 200, 0)", "n_repeat_words": 0, "n_dup_lines": 0, "n_upper_words": 0}
-    measured = ids.selectExpr(
+def made_up_statistics(ids: DataFrame, n_symbols: str) -> DataFrame:
+    """Texts of a thousand characters that differ only in their symbols, in strata of a thousand ids."""
+    counts = {"n_words": 200, "word_chars": 1000, "n_lines": 1, "n_letter_words": 200}
+    counts |= {"n_symbols": n_symbols, "n_repeat_words": 0, "n_dup_lines": 0, "n_upper_words": 0}
+    return ids.selectExpr(
         "doc_id",
         "string(doc_id DIV 1000) AS stratum",
         "doc_id AS text_hash",
         "false AS base_failed",
         *[f"{value} AS {name}" for name, value in counts.items()],
     )
+
+
+def test_a_small_stratum_of_unusual_texts_is_never_judged_by_the_labels_of_others(spark):
+    kinds = [(f"lang{n % 4}", 1, 0.0) for n in range(2400)] + [(f"lang{n % 4}", 0, 0.9) for n in range(1200)]
+    kinds += [(None, 1, 0.0)] * 600 + [(None, 0, 0.9)] * 50 + [("formulas", 1, 0.9)] * 100
+    rows = [(n, with_symbols(prose(n, 60), share), lang, None) for n, (lang, _, share) in enumerate(kinds)]
+    measured = materialize(measure(documents(spark, rows)), "measured")
+    rules = QualityRules.calibrate(measured, frame(spark, LABELS, [(n, kind[1]) for n, kind in enumerate(kinds)]))
+    expected = [(n, lang != "formulas", quality == 1) for n, (lang, quality, _) in enumerate(kinds)]
+    for most_broadcast in (0, 100):
+        assert rows_of(rules.judge(measured, most_broadcast), "doc_id", "certified", "kept") == expected
+
+
+def test_the_cutoffs_are_those_that_trying_every_level_with_exact_tails_gives(spark):
+    draw, rows = random.Random(0), []
+    for doc_id in range(12_000):
+        good = draw.random() < 0.7
+        rows.append((doc_id, int(good), min(int(draw.expovariate(1 / (4 + doc_id // 500 if good else 150))), 1000)))
+    table = frame(spark, "doc_id long, quality int, symbols int", rows)
+
+    def beyond(some: list[tuple], quality: int, cutoff: int) -> int:
+        return sum(own == quality and symbols > cutoff for _, own, symbols in some)
+
+    proposing, proposed = [row for row in rows if row[0] % 3 == 0], set()
+    outcomes = [(beyond(proposing, 0, cutoff), beyond(proposing, 1, cutoff)) for cutoff in range(1001)]
+    for price in PRICES:
+        gains = [caught - price * lost for caught, lost in outcomes]
+        best = [cutoff for cutoff, gain in enumerate(gains) if gain == max(gains)]
+        proposed.add(best[len(best) // 2])
+
+    expected = {}
+    for stratum in range(12):
+        holdout = [row for row in rows[1000 * stratum :][:1000] if row[0] % 3]
+        n_good, offers = beyond(holdout, 1, -1), [(0, {})]
+        for cutoff in sorted(proposed, reverse=True):
+            lost = beyond(holdout, 1, cutoff)
+            tail = Fraction(sum(math.comb(n_good, k) * 19 ** (n_good - k) for k in range(lost + 1)), 20**n_good)
+            if tail <= Fraction(1, 20 * 12 * len(proposed)):
+                offers.append((beyond(holdout, 0, cutoff) - min(PRICES) * lost, {"symbols": cutoff}))
+        expected[str(stratum)] = max(offers, key=lambda offer: offer[0])[1]
+    assert QualityRules.calibrate(made_up_statistics(table, "symbols"), table).by_stratum == expected
+    assert len(set(map(str, expected.values()))) > 1
+
+
+def test_over_repeated_draws_a_cutoff_that_loses_too_much_is_hardly_ever_certified(spark):
+    # Each stratum is one draw. In the even ones the cutoff truly loses 5.5% of the good texts, in the others 0.5%.
+    ids = spark.range(400_000).selectExpr("id AS doc_id", "int(id % 2) AS quality", "pmod(xxhash64(id), 1000) AS lot")
+    measured = made_up_statistics(ids, "if(quality = 0 OR lot < if(doc_id DIV 1000 % 2 = 0, 55, 5), 400, 0)")
+    certified = [int(stratum) for stratum, own in QualityRules.calibrate(measured, ids).by_stratum.items() if own]
+    assert len(certified) > 100 and all(stratum % 2 for stratum in certified)
+
+
+def test_every_well_labelled_stratum_keeps_its_own_guarantee(spark):
+    # Symbols mark bad texts, but in the last and smallest stratum a tenth of the good ones too.
+    ids = spark.range(249_600).selectExpr("id AS doc_id", "id % 10 = 0 AS marked", "id >= 249000 AS in_last")
+    measured = made_up_statistics(ids, "if(marked, 400, 0)")
     rules = QualityRules.calibrate(measured, ids.selectExpr("doc_id", "int(in_last OR NOT marked) AS quality"))
     rejected = rules.judge(measured).where("NOT kept").groupBy("stratum").count()
     assert dict(rejected.collect()) == {str(stratum): 100 for stratum in range(249)}
@@ -95,5 +151,15 @@ def test_the_job_counts_exactly_and_keeps_the_samples_good_documents(spark, samp
     labelled = "SELECT text, quality FROM documents LEFT JOIN labels USING (doc_id) ORDER BY doc_id"
     texts, qualities = zip(*corpus_database.sql(labelled).fetchall())
     assert [row[1:6] for row in found] == list(map(counts_by_loops, texts))
-    outcomes = Counter((quality, row[7]) for quality, row in zip(qualities, found) if not row[6])
+    assert all(kept for *_, base_failed, kept, _, certified in found if not base_failed and not certified)
+    outcomes = Counter((quality, row[7]) for quality, row in zip(qualities, found) if row[9] and not row[6])
+    assert outcomes[1, True] > 200
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
+
+
+def test_with_enough_labels_every_language_is_certified(spark, large_sample_dir):
+    labels = read_corpus_table(spark, large_sample_dir, "labels")
+    judged = quality_verdicts(spark, large_sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    outcomes = Counter(rows_of(judged, "quality", "kept"))
+    assert judged.where("NOT certified").isEmpty()
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
