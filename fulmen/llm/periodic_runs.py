@@ -43,8 +43,8 @@ def find_runs(documents: DataFrame, rule: RunRule = RunRule(), keep_layout: bool
     Without `keep_layout`, the kept words are joined by single spaces.
 
     A null or empty text has no words and no runs, and collapses to an empty text. A very long text is searched whole,
-    for periods of any length, with some 300 bytes of memory per word. Repeated rows stay repeated, other columns are
-    carried in `row` whatever their names, and no rows give no rows.
+    for periods of any length, with a few hundred bytes of memory per word. Repeated rows stay repeated, other columns
+    are carried in `row` whatever their names, and no rows give no rows.
     """
 
     @F.arrow_udf("n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string")

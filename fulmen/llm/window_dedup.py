@@ -55,17 +55,16 @@ class WindowDedup:
 
         A null or empty text has no words and gives an empty text. A very long text is searched whole, in the task of
         its shard. Rows without an id come last, and rows that share an id are ordered by a hash of their text. Of
-        repeated rows, which share a shard, one is the first. Other columns are ignored, and no rows give no rows.
+        repeated rows one is the first. Other columns are ignored, and no rows give no rows.
         """
-        texts = documents.select(F.col("doc_id").cast("long"), usable_text().alias("text"))
-        n_parts = self._n_shards(texts)
+        texts, n_parts = self._keyed_texts(documents)
         blocks = FixedBlocks(self.window, n_buckets=n_parts)
 
         def spread(rows: DataFrame, name: str, number: Column | str) -> GroupedData:
             numbered = rows.withColumn(name, F.pmod(number, F.lit(n_parts)).cast("int"))
             return numbered.repartitionById(n_parts, name).groupBy(name)
 
-        shards = spread(texts.withColumn("tie", F.xxhash64("text")), "shard", F.xxhash64("doc_id", "tie"))
+        shards = spread(texts, "shard", F.xxhash64("doc_id", "tie"))
 
         def with_texts(rows: DataFrame, step: Callable[..., pa.Table], layout: pa.Schema, *options: bool) -> DataFrame:
             together = shards.cogroup(spread(rows, "shard", "shard"))
@@ -83,10 +82,18 @@ class WindowDedup:
         pieces = _apply(spread(findings, "task", by_words), blocks.settle, REPEAT)
         return with_texts(pieces, blocks.cut, CUT_TEXT, keep_layout)
 
-    def _n_shards(self, texts: DataFrame) -> int:
-        n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
-        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return max(math.ceil(n_bytes / self.shard_bytes), min(n_tasks, n_bytes // _LEAST_SHARD_BYTES))
+    def _keyed_texts(self, documents: DataFrame) -> tuple[DataFrame, int]:
+        """The texts with the `tie` that orders those of one id, and the number of shards that they fill."""
+        texts = documents.select(F.col("doc_id").cast("long"), usable_text().alias("text"))
+        texts = texts.withColumn("tie", F.xxhash64("text"))
+        size = F.octet_length("text").cast("long") + _ROW_BYTES
+        keys = texts.groupBy("doc_id", "tie").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        n_bytes, repeated = keys.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(1).first()
+        if repeated > self.shard_bytes:
+            # So many repeats of one row must not share a shard. They are told apart by where they were read.
+            texts = materialize(texts.withColumn("tie", F.col("tie").bitwiseXOR(F.spark_partition_id())), "texts")
+        n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return texts, max(math.ceil(n_bytes / self.shard_bytes), min(n_tasks, n_bytes // _LEAST_SHARD_BYTES))
 
 
 def _apply(groups: GroupedData, step: Callable[[pa.Table], pa.Table], layout: pa.Schema) -> DataFrame:

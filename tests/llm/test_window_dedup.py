@@ -78,6 +78,14 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert outcomes(found) == by_remembering(rows, 20)
 
 
+def test_a_row_that_is_repeated_thousands_of_times_is_spread_over_the_shards(spark):
+    rows = [(1, prose(1, 25))] * 2_000 + [(n, prose(n, 25)) for n in range(200)]
+    cut = WindowDedup(shard_bytes=50_000).remove(documents(spark, rows).repartition(40), keep_layout=False)
+    found = cut.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert outcomes(found) == by_remembering(rows, 20)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 3
+
+
 def test_the_layout_of_what_stays_is_kept(spark):
     passage = prose(1, 25)
     table = documents(spark, [(1, f" First\n\n{passage}\n"), (2, f"Own\ttitle\n\n{passage}\nOwn  end\n"), (3, None)])
