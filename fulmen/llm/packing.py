@@ -25,7 +25,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share
     Pieces of up to `small_share` of the capacity count as small. More `groups` waste less room on rounding and take
     longer to plan. Other columns pass through, but for earlier ones with the two new names. Pieces of equal length
     are placed in order of document and piece; repeated rows each get a place, and a null id is like any other.
-    A length that is null or outside 1 to `capacity` is an error.
+    A length that is null or outside 1 to `capacity` is an error, and no rows give no rows.
     """
     rows = pieces.drop("sequence_id", "offset")
     stored = materialize(rows.select(F.col("length").cast("long"), F.struct("*").alias("row")), "pieces")

@@ -148,7 +148,8 @@ class FactorisationMachine:
     def score(self, documents: DataFrame, metadata: Sequence[Column] = ()) -> DataFrame:
         """Per input row, `doc_id` and the probability of good quality as `score`, given the metadata of `fit`.
 
-        A null text scores as an empty one. Repeated rows stay repeated, and other columns are ignored.
+        A null text scores as an empty one, and a very long one is scored whole. Repeated rows stay repeated, other
+        columns are ignored, and no rows give no rows.
         """
 
         @F.arrow_udf("double")

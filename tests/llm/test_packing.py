@@ -46,6 +46,37 @@ def test_a_plan_holds_every_piece_once_and_overfills_nothing(histogram, groups):
     assert placed == histogram
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every piece in every sequence."""
+    fillings = {()}
+    for length in lengths:
+        fillings = {
+            tuple(sorted((*filled[:place], used + length, *filled[place + 1 :])))
+            for filled in fillings
+            for place, used in enumerate((*filled, 0))
+            if used + length <= capacity
+        }
+    return min(map(len, fillings))
+
+
+def test_small_problems_need_at_most_one_sequence_more_than_the_best_packing():
+    random, excess = np.random.default_rng(0), Counter()
+    for lengths in random.integers(2, 20, (200, 10)).tolist():
+        planned = sum(pattern.count for pattern in plan_sequences(Counter(lengths), 30, groups=10, small=7))
+        excess[planned - fewest_sequences(lengths, 30)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 180
+
+
+@given(st.lists(st.integers(1, 60)))
+def test_filling_equal_sequences_at_once_equals_best_fit_piece_by_piece(lengths):
+    filled = []
+    for length in sorted(lengths, reverse=True):
+        filled.append(0)
+        filled[filled.index(max(used for used in filled if used + length <= 60))] += length
+    patterns = plan_sequences(Counter(lengths), 60, groups=1, small=60)
+    assert sorted(own.filled for own in patterns for _ in range(own.count)) == sorted(filter(None, filled))
+
+
 def test_the_configurations_beat_best_fit_on_its_worst_case():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
     n_sequences = [sum(pattern.count for pattern in plan_sequences(histogram, 100, 5, small)) for small in (10, 100)]
