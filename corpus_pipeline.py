@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All but the last return
-the columns of `docs`, further ones included, so nulls in them pass through and their names cannot clash. No documents
-give no rows.
+the columns of `docs`, further ones included, so nulls in them pass through and their names cannot clash. Texts of any
+length are worked on whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +21,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, and one of each repeated row."""
+    """Keep the lowest id of each group of near duplicates, and one of each repeated row.
+
+    Null and empty texts are duplicates of nothing, and stay.
+    """
     return NearDuplicates().drop(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice, and drop the documents of which nothing remains."""
+    """Cut out every string of 200 bytes that occurs twice, and drop the documents of which nothing remains.
+
+    Null and empty texts lose nothing, and stay. Repeated rows are copies of each other.
+    """
     return without_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that every source, null included, meets its target."""
+    """Take each document not at all, once or twice, so that every source, null included, meets its target.
+
+    Null and empty texts count no words, and are drawn like any other document of their source.
+    """
     return mix_documents(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, so a document that was taken twice is packed twice."""
+    """Place the tokens of every row, so a document that was taken twice is packed twice.
+
+    A null or empty text is its end mark alone, and a long one is cut into pieces that fill sequences.
+    """
     return packing_manifest(docs)
 
 
