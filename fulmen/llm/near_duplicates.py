@@ -3,27 +3,33 @@
 Pairs never become rows. Identical texts are represented by one of them. The members of a bucket gather round its
 lowest id, the pivot, in blocks of bounded size, and a task compares a block's texts and returns a spanning forest.
 That settles every bucket that fits one block, and every larger one whose members all end up in one component,
-as a crowd of near copies does. In the buckets that remain, the members outside the main component are compared
-with all others, block against block. So no link between two texts that share a bucket is lost.
+as a crowd of near copies does.
+
+What remains are crowds of texts that share a template. They are regrouped by their rarest shingles, of which any two
+linked texts share one (prefix filtering with positions; Xiao and others, "Efficient Similarity Joins for Near
+Duplicate Detection", 2008), and gather round their shortest text. Only where even such a group is large and mixed
+are the members outside its main component compared with all others, block against block. So no link between two
+texts that share a bucket is lost.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulmen.llm.minhash import CirculantMinHash, Similarity
 from fulmen.llm.words import portions, usable_text
 from fulmen.operators.components import label_nodes, lowest_partners
-from fulmen.operators.skew import HotKeys, salted_join
+from fulmen.operators.skew import HotKeys
 from fulmen.sources.workspace import materialize, tidy_scope
 
 # A block holds about this many shingles, and a text counts as at least `LEAST_WEIGHT` and at most a block.
 BLOCK_SHINGLES = 200_000
-LEAST_WEIGHT = 500
+LEAST_WEIGHT = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,8 @@ class NearDuplicates:
         """Per input row: doc_id, `n_shingles`, the lowest id that links lead to as `component_id`, and `kept`.
 
         A null text or one without words is linked with nothing, and neither is a row without an id, whose component
-        is null. Both are kept. Rows that share an id stay separate rows of one component. Other columns are ignored.
+        is null. Both are kept. A very long text is compared whole. Rows that share an id stay separate rows of one
+        component. Other columns are ignored, and no rows give no rows.
         """
         texts = documents.select(F.col("doc_id").cast("long"), usable_text().alias("text"))
         texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -60,9 +67,12 @@ class NearDuplicates:
 
     def drop(self, documents: DataFrame) -> DataFrame:
         """The rows, unchanged, that `components` keeps. Of rows with the same id and text, one stays."""
-        dropped = self.components(documents).where("NOT kept").select("doc_id")
+        verdicts = self.components(documents)
         rows = documents.select("doc_id", F.sha2(usable_text(), 256).alias("digest"), F.struct("*").alias("row"))
-        return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "digest"]).select("row.*")
+        kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+        if not verdicts.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
+            kept = kept.dropDuplicates(["doc_id", "digest"])
+        return kept.select("row.*")
 
     def _links(self, originals: DataFrame, texts: DataFrame) -> DataFrame:
         """Edges that connect the distinct texts as all confirmed links within buckets do."""
@@ -75,26 +85,78 @@ class NearDuplicates:
         wanted = texts.withColumnRenamed("doc_id", "node").join(members, ["node", "digest"], "left_semi")
         candidates = materialize(wanted.dropDuplicates(["node", "digest"]).drop("digest"), "candidate-texts")
 
-        sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), self._blocks_for("weight").alias("n_blocks"))
-        sizes = materialize(sizes, "neighbourhoods")
+        found = []
+        left = self._meet_pivots(members.selectExpr("pivot", "node", "weight", "node AS label"), candidates, found)
+        if left is not None:
+            left = self._meet_pivots(self._by_rare_shingles(left, candidates), candidates, found)
+        if left is not None:
+            found.append(self._links_between_blocks(left, candidates))
+        return reduce(DataFrame.union, found)
+
+    def _meet_pivots(self, members: DataFrame, candidates: DataFrame, found: list[DataFrame]) -> DataFrame | None:
+        """Compare the members of each `pivot`, labelled by component, in blocks, and add the links to those `found`.
+
+        Gives the members of the pivots that are left with several blocks and several components, if there are any,
+        each with its new label and its pivot's `main` component.
+        """
+        sizes = members.groupBy("pivot").agg(
+            F.count("*").alias("n"),
+            self._blocks_for("weight").alias("n_blocks"),
+            F.expr("max(IF(node = pivot, label, NULL)) AS pivot_label"),
+            _is_mixed(),
+        )
+        sizes = materialize(sizes.where("mixed"), "neighbourhoods")
+        if found and sizes.isEmpty():
+            return None
         members = HotKeys.among(sizes, ["pivot"]).join(members, sizes, "node")
+        meeting = members.where("n_blocks = 1 OR node = pivot OR NOT label <=> pivot_label")
         blocks = "IF(node = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
-        links = self._compare(members.selectExpr("node", "pivot", f"explode({blocks}) AS block"), candidates)
+        found.append(self._compare(meeting.selectExpr("node", "pivot", f"explode({blocks}) AS block"), candidates))
         if sizes.where("n_blocks > 1").isEmpty():
-            return links
-        divided = label_nodes(members.where("n_blocks > 1").select("pivot", "node", "weight"), links)
-        return links.union(self._links_between_blocks(materialize(divided, "divided-neighbourhoods"), candidates))
+            return None
 
-    def _links_between_blocks(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The links that are left to find among the labelled members of neighbourhoods of several blocks."""
-        # The many buckets of one crowd have the same main component, and are examined together.
-        counts = members.groupBy("pivot", "label").count()
-        mains = counts.groupBy("pivot").agg(F.max(F.struct("count", "label")).label.alias("main"), F.count("*"))
-        mixed = mains.toDF("pivot", "main", "n_labels").where("n_labels > 1")
-        members = salted_join(members, mixed, ["pivot"], "node").select("main", "node", "label", "weight").distinct()
-        members = materialize(members, "mixed-neighbourhoods")
-        members = materialize(members.join(self._able_to_link(members, candidates), "node"), "contested-texts")
+        divided = members.where("n_blocks > 1").select("pivot", "node", "weight")
+        divided = materialize(label_nodes(divided, reduce(DataFrame.union, found)), "divided-neighbourhoods")
+        counts = divided.groupBy("pivot", "label").count()
+        mains = counts.groupBy("pivot").agg(
+            F.sum("count").alias("n"), F.max(F.struct("count", "label")).label.alias("main"), _is_mixed()
+        )
+        mains = materialize(mains.where("mixed").drop("mixed"), "mixed-neighbourhoods")
+        return None if mains.isEmpty() else HotKeys.among(mains, ["pivot"]).join(divided, mains.drop("n"), "node")
 
+    def _by_rare_shingles(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The members under new pivots, such that any two of different components that are linked share one.
+
+        The shingles that components share are ordered rarest first. If one of them is the first that a text has in
+        common with another, the two share no more than are `left` from there on, which caps the other's size.
+        """
+        texts = members.select("node", "label", "weight").distinct().join(candidates, "node")
+        texts = _with_shingles(texts, self.similarity).withColumn("size", F.size("shingles").cast("long"))
+        texts = materialize(texts, "shingles")
+        held = texts.select("node", "label", "size", F.explode("shingles").alias("shingle"))
+        spread = held.groupBy("shingle").agg(F.count("*").alias("n"), _is_mixed())
+        spread = materialize(spread.where("mixed").drop("mixed"), "shingle-spread")
+
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("long")
+        shared = HotKeys.among(spread, ["shingle"]).join(held, spread, "node").withColumn("left", left).drop("n")
+        percent = self.similarity.percent
+        cap = F.expr(f"left * {100 + percent} DIV {percent} - size")
+        prefixes = materialize(shared.where(f"100 * left >= {percent} * size").withColumn("cap", cap), "prefixes")
+
+        groups = prefixes.groupBy("shingle").agg(
+            F.count("*").alias("n"),
+            F.min(F.struct("size", "node")).alias("shortest"),
+            F.max("cap").alias("highest_cap"),
+            _is_mixed(),
+        )
+        groups = materialize(groups.where("mixed AND highest_cap >= shortest.size"), "prefix-groups")
+        able = HotKeys.among(groups, ["shingle"]).join(prefixes, groups, "node")
+        able = able.where("cap >= shortest.size AND size <= highest_cap").selectExpr("shortest.node AS pivot", "node")
+        return materialize(able.distinct().join(texts.select("node", "label", "weight"), "node"), "neighbours")
+
+    def _links_between_blocks(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links that are left to find. The many pivots of one crowd share their `main`, and are taken together."""
+        members = materialize(members.drop("pivot").distinct(), "contested-texts")
         sizes = members.groupBy("main").agg(
             F.count("*").alias("n"),
             self._blocks_for("IF(label = main, 0, weight)").alias("outer"),
@@ -105,27 +167,14 @@ class NearDuplicates:
         own = "IF(label = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer)) AS own"
         other = "explode(sequence(0, outer + IF(label = main, 0, inner) - 1)) AS other"
         meetings = HotKeys.among(sizes, ["main"]).join(members, sizes, "node").selectExpr("node", "main", own, other)
-        pair = "least(own, other) AS first", "greatest(own, other) AS second"
-        return self._compare(meetings.where("own != other").selectExpr("node", "main", *pair), candidates)
-
-    def _able_to_link(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The nodes that share enough shingles with other components to have a link to one.
-
-        This clears in linear time the buckets of unrelated texts that have only a common passage.
-        """
-        held = _with_shingles(members.select("node", "label").distinct().join(candidates, "node"), self.similarity)
-        held = materialize(held, "shingles").select("node", "label", F.explode("shingles").alias("shingle"))
-        spread = held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("label") < F.max("label")).alias("shared"))
-        spread = materialize(spread.where("n > 1"), "shingle-spread")
-        marked = HotKeys.among(spread, ["shingle"]).join(held, spread, "node", "left")
-        able = 100 * F.count_if("shared") >= self.similarity.percent * F.count("*")
-        return marked.groupBy("node").agg(able.alias("able")).where("able").select("node")
+        pair = "greatest(own, other) * (greatest(own, other) - 1) DIV 2 + least(own, other) AS block"
+        return self._compare(meetings.where("own != other").selectExpr("node", "main AS pivot", pair), candidates)
 
     def _blocks_for(self, weight: str) -> Column:
         return F.ceil(F.sum(F.expr(weight)) / self.block_shingles)
 
     def _compare(self, blocks: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Spanning edges of the links within each block, which is named by the columns other than `node`."""
+        """Spanning edges of the links within each `block` of a `pivot`. Its blocks go to one task after the other."""
         similarity = self.similarity
 
         def forest(block: pa.Table) -> pa.Table:
@@ -133,10 +182,17 @@ class NearDuplicates:
             first, second = similarity.links(block["text"].combine_chunks())
             return pa.table(lowest_partners(nodes[first], nodes[second]), names=["a", "b"])
 
-        grouped = blocks.join(candidates, "node").groupBy(blocks.drop("node").columns)
+        n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = blocks.withColumn("task", F.expr(f"int(pmod(hash(pivot) + block, {n_tasks}))"))
+        grouped = placed.join(candidates, "node").repartitionById(n_tasks, "task").groupBy("task", "pivot", "block")
         return materialize(grouped.applyInArrow(forest, "a bigint, b bigint").where("a != b"), "links")
 
 
+def _is_mixed() -> Column:
+    """Whether a group holds more than one component."""
+    return (F.min("label") < F.max("label")).alias("mixed")
+
+
 def _signed(texts: DataFrame, similarity: Similarity, minhash: CirculantMinHash) -> DataFrame:
     """Replace `text` by its `n_shingles` and its `buckets`."""
 

@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing all pairs."""
 
 import itertools
+import random
 import string
 from collections import Counter
 
@@ -71,6 +72,45 @@ def test_odd_rows_chains_and_crowds_equal_all_pairs(spark, many_tasks, block_shi
     assert Counter(map(tuple, found.collect())) == groups_of_all_pairs(rows)
 
 
+def templated(n_texts: int, own_words: range) -> list[tuple]:
+    """Texts of one template of 120 shingles. Two are linked if their own words add up to 40 at most."""
+    sizes = itertools.cycle(own_words)
+    ends = (" ".join(f"w{n}x{place}" for place in range(next(sizes))) for n in range(n_texts))
+    return list(enumerate(f"{prose('template', 124)} {end}" for end in ends))
+
+
+@pytest.fixture
+def texts_compared(monkeypatch):
+    """How many texts were sent to each comparison of blocks."""
+    sent, compare = [], NearDuplicates._compare
+
+    def counting(self, blocks, candidates):
+        sent.append(blocks.count())
+        return compare(self, blocks, candidates)
+
+    monkeypatch.setattr(NearDuplicates, "_compare", counting)
+    return sent
+
+
+@pytest.mark.parametrize("own_words", [range(21, 24), range(45, 10, -1)])
+def test_a_crowd_of_one_template_is_settled_without_comparing_its_blocks(spark, texts_compared, own_words):
+    rows = templated(200, own_words)
+    found = NearDuplicates(block_shingles=8_000).components(documents(spark, rows))
+    assert Counter(map(tuple, found.collect())) == groups_of_all_pairs(rows)
+    _, regrouped = texts_compared
+    assert regrouped <= (0 if min(own_words) > 20 else len(rows))
+
+
+def test_a_crowd_whose_rarest_shingles_are_common_too_equals_all_pairs(spark, texts_compared):
+    choices = [own for own in itertools.product(range(3), repeat=6) if random.Random(str(own)).random() < 0.15]
+    filled = ([f"{prose(slot[0], 8)} {prose(slot, 10)}" for slot in enumerate(own)] for own in choices)
+    rows = list(enumerate(map(" ".join, filled)))
+    found = NearDuplicates(block_shingles=4_000).components(documents(spark, rows))
+    expected = groups_of_all_pairs(rows)
+    assert Counter(map(tuple, found.collect())) == expected
+    assert len(texts_compared) == 3 and 5 < sum(kept for *_, kept in expected) < len(rows) - 5
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     base = prose("base", 150)
     before = documents(spark, [(5, base), (5, base), (7, edited(base, 7, 1)), (8, None), (9, None), (6, prose(6, 80))])
