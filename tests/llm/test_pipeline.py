@@ -35,6 +35,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(results[-1].where("piece = 0"), "doc_id") == [row[:1] for row in mixed]
 
 
+def test_each_stage_alone_handles_odd_rows(spark, tmp_path):
+    short, long, repeated = prose(3, 10), prose(4, 100_000), prose(5, 60)
+    rows = [(1, None), (2, ""), (3, short), (4, long), (5, repeated), (5, repeated), (None, prose(6, 60))]
+    odd = documents(spark, [(*row, None, None) for row in rows])
+    frame(spark, LABELS, [(4, None), (None, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    *kept, packed = (stage(spark, odd, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(result.dtypes == odd.dtypes for result in kept)
+
+    good, distinct, cut, mixed = (Counter(rows_of(result, "doc_id", "text")) for result in kept)
+    assert good == Counter(rows[3:])
+    assert distinct == Counter(set(rows))
+    assert cut == Counter(row for row in rows if row[0] != 5)
+    assert mixed.keys() == set(rows) and mixed.pop((5, repeated)) == 3 and set(mixed.values()) <= {1, 2}
+    assert Counter(rows_of(packed.where("piece = 0"), "doc_id")) == Counter(row[:1] for row in rows)
+    assert rows_of(packed.where("doc_id IN (1, 2)"), "length") == [(1,), (1,)]
+
+
+def test_a_run_packs_one_of_each_good_text_of_the_sample(spark, small_sample_dir):
+    packed = corpus_pipeline.run(spark, small_sample_dir).toPandas().sort_values(["sequence_id", "offset"])
+    assert (packed.offset + packed.length == packed.groupby("sequence_id").length.cumsum()).all()
+    assert (packed.offset + packed.length).max() == queries.SEQUENCE_TOKENS
+
+    table = pq.read_table(f"{small_sample_dir}/documents.parquet").to_pydict()
+    texts = dict(zip(table["doc_id"], table["text"]))
+    taken = [texts[doc_id] for doc_id in set(packed.doc_id)]
+    assert len(texts) / 2 < len(set(taken)) == len(taken) and min(len(words_of(text)) for text in taken) >= 50
+    assert set(packed[packed.piece == 0].doc_id.value_counts()) == {1, 2}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -48,6 +77,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         queries.near_duplicate_groups,
         queries.document_licenses,
         queries.page_texts,
+        queries.periodic_runs,
+        queries.repeated_windows,
+        queries.spelling_variants,
         corpus_pipeline.run,
     ],
 )

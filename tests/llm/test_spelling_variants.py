@@ -65,7 +65,8 @@ def test_the_index_holds_all_rotations_in_order(spark):
 
 
 def test_words_are_runs_of_letters_with_only_a_to_z_lower_cased(spark):
-    rows = [(1, "Hello, HELLO-hello4hello")] * 2 + [(None, "Helo helloo " * 3), (2, "ÉCOLE École école×x ĀĀĀĀĀ " * 3)]
+    rows = [(1, "Hello, HELLO-hello4hello")] * 2 + [(None, "Helo helloo " * 3)]
+    rows += [(2, "ÉCOLE École école×x ĀĀĀĀĀ " * 3)]
     table = documents(spark, [*rows, (3, None), (4, ""), (5, "twice twice " + "a " * 200_000 + "hello")])
     assert rows_of(group_variants(count_words(word_occurrences(table)))) == [
         ("hello", None, "hello", 9, 1, None),
