@@ -39,6 +39,10 @@ class Recipe:
 
     What a source cannot give is shared by weight among the others. `weights` is either a table (source, weight),
     in which unlisted sources weigh nothing, or a cycle of weights dealt to the sources by code point, null last.
+
+    A source's last documents are rounded so as to come closest to its target. That bends their probabilities, most of
+    all where one document outweighs the others. With `keep_probabilities` every document has exactly its own, and
+    the source may miss its target by up to one of its documents.
     """
 
     weights: DataFrame | Sequence[float]
@@ -46,6 +50,7 @@ class Recipe:
     max_epochs: int = 2
     seed: int = 0
     block_size: int = 1_000
+    keep_probabilities: bool = False
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -57,7 +62,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     Documents are never cut, so one that outweighs the rest of its source can leave a miss of up to half its size.
     A null source is a source of its own. A null or empty text has size 0. Rows that are equal in every column all
-    count, and share their copies evenly.
+    count, and share their copies evenly. Other columns are only compared, and no rows give no rows.
     """
     units = _draw(documents, recipe).withColumn("place", F.explode(F.expr("sequence(0, n_rows - 1)")))
     rows = units.withColumn("copies", F.expr("(copies + place) DIV n_rows"))
@@ -66,9 +71,12 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: every row, unchanged, as often as `plan_mix` says."""
-    drawn = _draw(documents, recipe).where("copies > 0").select("unit", "copies")
-    rows = documents.select(_unit().alias("unit"), F.struct("*").alias("row")).dropDuplicates(["unit"])
-    return rows.join(drawn, "unit").select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
+    drawn = _draw(documents, recipe)
+    rows = documents.select(_unit().alias("unit"), F.struct("*").alias("row"))
+    if not drawn.where("n_rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["unit"])
+    taken = rows.join(drawn.where("copies > 0").select("unit", "copies"), "unit")
+    return taken.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, until: int = LANDING_SIZE) -> np.ndarray:
@@ -79,11 +87,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, unt
     chances = chances.copy()
     undecided = np.argsort(-sizes, kind="stable")
     while len(undecided := undecided[_is_open(chances[undecided])]) > until:
-        now = chances[undecided]
-        direction = _null_direction(now, sizes[undecided])
-        forward, backward = _room(now, direction), _room(now, -direction)
-        moved = now + direction * (forward if random.random() * (forward + backward) < backward else -backward)
-        chances[undecided] = np.where(np.abs(moved - moved.round()) < 1e-9, moved.round(), moved)
+        chances[undecided] = _step(chances[undecided], _null_direction(chances[undecided], sizes[undecided]), random)
     return chances
 
 
@@ -109,6 +113,23 @@ def fly_and_land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gener
     return min(attempts, key=lambda attempt: attempt[0])[1]
 
 
+def fly_to_the_end(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Round all chances and keep their expectations, by giving up first the number of documents and then the words."""
+    chances = fly(chances, sizes, random, until=2)
+    while len(undecided := np.flatnonzero(_is_open(chances))):
+        can_trade = len(undecided) == 2 and sizes[undecided].all()
+        moving, direction = (undecided, sizes[undecided[::-1]] * [1, -1]) if can_trade else (undecided[:1], np.ones(1))
+        chances[moving] = _step(chances[moving], direction, random)
+    return chances
+
+
+def _step(chances: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move to a face of the unit cube, along a direction or against it, with odds that keep the expectation."""
+    forward, backward = _room(chances, direction), _room(chances, -direction)
+    moved = chances + direction * (forward if random.random() * (forward + backward) < backward else -backward)
+    return np.where(np.abs(moved - moved.round()) < 1e-9, moved.round(), moved)
+
+
 def _is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
@@ -159,7 +180,7 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
             reach = recipe.block_size * (recipe.block_size // LANDING_SIZE) ** level
             block = F.pmod(F.xxhash64("unit", F.lit(recipe.seed), F.lit(level)), F.ceil(F.col("n") / reach))
             blocks = undecided.withColumn("block", block)
-            flown = materialize(_fly_blocks(blocks, reach, [recipe.seed, level]), "flight")
+            flown = materialize(_fly_blocks(blocks, reach, recipe, level), "flight")
             decided.append(flown.where("chance IN (0, 1)"))
             undecided = flown.where("chance NOT IN (0, 1)")
             if largest <= reach:
@@ -168,13 +189,14 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
         return keep(drawn, "mix")
 
 
-def _fly_blocks(blocks: DataFrame, reach: int, seed: list[int]) -> DataFrame:
+def _fly_blocks(blocks: DataFrame, reach: int, recipe: Recipe, level: int) -> DataFrame:
     """Fly each block, and land those that stand for their whole source."""
+    seed, finish = (recipe.seed, level), fly_to_the_end if recipe.keep_probabilities else fly_and_land
 
     def sample(block: pa.Table) -> pa.Table:
         block = block.sort_by("unit")
         random = np.random.default_rng([*seed, *block["unit"][0].as_py()])
-        step = fly_and_land if block["n"][0].as_py() <= reach else fly
+        step = finish if block["n"][0].as_py() <= reach else fly
         chances = step(block["chance"].to_numpy(), block["size"].to_numpy(), random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 

@@ -1,12 +1,13 @@
 """Targets worked out by hand, and the invariants of the cube method."""
 
+import itertools
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from fulmen.llm.mixing import Recipe, fly, land, mix_documents, plan_mix
+from fulmen.llm.mixing import Recipe, fly, fly_to_the_end, land, mix_documents, plan_mix
 from fulmen.llm.queries import source_mix
 from tests.llm.corpus import documents, words_of
 from tests.samples import frame, rows_of
@@ -27,6 +28,31 @@ def test_the_landing_takes_the_outcome_closest_in_words():
     assert landed @ [99, 10, 25, 31, 70] in (99 + 66, 99 + 70)
 
 
+def test_no_outcome_with_the_right_number_of_documents_lands_closer():
+    generator = np.random.default_rng(2)
+    outcomes = np.array(list(itertools.product((0, 1), repeat=8)))
+    for _ in range(100):
+        sizes, chances = generator.integers(1, 900, 8), generator.random(8)
+        fitting = outcomes[np.abs(outcomes.sum(axis=1) - chances.sum()) < 1]
+        miss = abs((land(chances, sizes, generator) - chances) @ sizes)
+        assert miss <= np.abs((fitting - chances) @ sizes).min() + 1e-6
+
+
+def test_flying_to_the_end_keeps_every_probability_even_beside_a_dominant_document():
+    generator = np.random.default_rng(3)
+    sizes, chances = np.array([9000, 400, 300, 120, 120, 80, 7, 0]), np.full(8, 0.3)
+    outcomes = np.array([fly_to_the_end(chances, sizes, generator) for _ in range(3000)])
+    assert np.isin(outcomes, (0, 1)).all() and np.abs((outcomes - chances) @ sizes).max() < sizes.max()
+    np.testing.assert_allclose(outcomes.mean(axis=0), chances, atol=0.03)
+
+
+def test_a_dominant_document_is_drawn_by_its_probability_only_on_request(spark):
+    rows = [(2 * n + long, "w " * (1 + 99 * long), None, str(n)) for n in range(100) for long in (0, 1)]
+    recipes = [Recipe((1,), share=0.3, keep_probabilities=keep) for keep in (False, True)]
+    closest, fair = (plan_mix(documents(spark, rows), recipe).where("taken = 100").count() for recipe in recipes)
+    assert closest == 0 and 15 <= fair <= 45
+
+
 def test_targets_are_capped_reshared_and_met_through_several_levels(spark, many_tasks):
     draw = random.Random(1)
     # Weights 5, 2, 1 and 5 share 60,000 words. "B" stops at its cap of 4,000, which leaves 7,000 per unit of weight.
@@ -61,5 +87,12 @@ def test_the_job_meets_the_samples_targets(spark, sample_dir, corpus_database):
     assert plan["size"].tolist() == [len(words_of(text)) for (text,) in texts]
     sources = plan.groupby("source").agg({"target": "first", "taken": "sum", "source_size": "first"})
     assert sources.target.sum() == pytest.approx(1.5 * plan["size"].sum())
+    weights, caps = np.resize([5.0, 2, 1], len(sources)), 2 * sources.source_size.to_numpy()
+    targets, excess = np.zeros(len(sources)), 1.5 * plan["size"].sum()
+    while excess > 0:
+        targets += excess * weights / weights.sum()
+        excess, weights = np.maximum(targets - caps, 0).sum(), weights * (targets < caps)
+        targets = np.minimum(targets, caps)
+    np.testing.assert_allclose(sources.target, targets)
     assert (sources.target <= 2 * sources.source_size).all() and (plan.taken <= 2 * plan["size"]).all()
     np.testing.assert_allclose(sources.taken, sources.target, rtol=0.02)
