@@ -3,8 +3,9 @@
 A suffix array over single bytes needs dozens of times the corpus in shuffles. This one is built over phrases
 (see `anchors`), some fifty times fewer, and its result is still exact to the byte:
 
-1. Each text becomes its string of phrases. A phrase that occurs once can be in no repeat, and ends the string.
-2. DC3 ranks all suffixes of these strings.
+1. Each distinct text becomes its string of phrases. A phrase that occurs once can be in no repeat, and ends the
+   string.
+2. DC3 ranks all suffixes of these strings, by every phrase that any of their windows holds.
 3. Each suffix, with the bytes around its anchor, is compared with its neighbours in the array. This finds nearly all
    repeated windows.
 4. The array ignores the bytes before an anchor, so at the ragged ends of a repeat the partner of a window may be
@@ -28,8 +29,6 @@ from fulmen.operators.skew import HotKeys
 from fulmen.sources.workspace import discard, materialize, tidy_scope
 
 REPEAT_BYTES = 200
-# A window holds four phrases on average, so a deeper order would hardly bring better neighbours together.
-ORDER_DEPTH = 9
 # So many neighbouring suffixes are compared at once, whatever they have in common.
 BLOCK_SUFFIXES = 2048
 
@@ -41,8 +40,9 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, block_suffi
     """Per input row: the `row` itself, `n_bytes`, the removed `spans` (start, end) and the `parts` between them.
 
     A byte of the UTF-8 text goes if it lies in `length` bytes that also start anywhere else, in the same text or
-    another; so all occurrences go, the first included. Spans are maximal and in order. A null text is empty. A repeated
-    row is a copy like any other, and a null id is an id like any other.
+    another; so all occurrences go, the first included. Spans are maximal and in order. A null text is empty, and a very
+    long one is searched whole. A repeated row is a copy like any other, and a null id is an id like any other. No rows
+    give no rows.
     """
     rows = documents.select(F.struct("*").alias("row"), _text_key(), _bytes())
     spans = repeated_spans(rows.drop("row").where(F.length("bytes") >= length), length, block_suffixes)
@@ -84,17 +84,22 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFra
 def repeated_spans(texts: DataFrame, length: int, block_suffixes: int) -> DataFrame:
     """The maximal repeated `spans` per `text_key`, for rows of that key and at least `length` `bytes`."""
     with tidy_scope(texts.sparkSession) as keep:
-        layout = f"text_key binary, anchors array<{_struct_of(Anchors._fields)}>, periodic array<{_struct_of(_SPAN)}>"
-        parsed = materialize(texts.mapInArrow(lambda batches: _parse(batches, length), layout), "phrases")
-        suffixes = _shared_phrases(parsed.select("text_key", F.inline("anchors")), length)
-        # Rows with the same id and text have one key, and so go through the suffix array only once.
-        twins = suffixes.where("n_rows > 1").select("text_key", *_SPAN)
-        evident = materialize(parsed.select("text_key", F.inline("periodic")).union(twins), "evident-repeats")
+        lists = f"anchors array<{_struct_of(Anchors._fields)}>, periodic array<{_struct_of(_SPAN)}>"
+        layout = f"text_key binary, digest binary, n_bytes bigint, {lists}"
+        parsed = texts.mapInArrow(lambda batches: _parse(batches, length), layout)
+        parsed = materialize(parsed.withColumn("number", F.monotonically_increasing_id()), "phrases")
+        copies = _whole_copies(parsed.drop("anchors", "periodic"))
+        distinct = parsed.join(copies.where("NOT stands_in").select("number"), "number", "left_anti")
+        suffixes = _shared_phrases(distinct.select("text_key", F.inline("anchors")), length)
+        whole = copies.selectExpr("text_key", "0L", "n_bytes").distinct()
+        evident = materialize(distinct.select("text_key", F.inline("periodic")).union(whole), "evident-repeats")
         discard(parsed)
 
-        ranks = suffix_ranks(suffixes, ORDER_DEPTH)
-        contexts = _with_context(suffixes.join(ranks, ["string", "place"]), texts)
-        discard(suffixes, ranks)
+        with tidy_scope(texts.sparkSession) as keep_for_now:
+            ranks = suffix_ranks(suffixes, depth=suffixes.agg(F.max("n_in_reach")).first()[0] or 1)
+            sources = _with_suffixes(texts, suffixes.join(ranks, ["string", "place"]))
+            contexts = _with_context(keep_for_now(sources, "texts-with-suffixes"))
+        discard(suffixes)
         findings = contexts.groupBy(F.expr(f"rank DIV {block_suffixes}").alias("block")).applyInArrow(
             lambda block: _compare_block(block, length), "text_key binary, start bigint, end bigint, window binary"
         )
@@ -128,29 +133,52 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             texts = batch["bytes"][part].to_pylist()
             borders = np.cumsum([0, *map(len, texts)])
             anchors, periodic = (per_text(own, borders) for own in find_anchors(b"".join(texts), borders[1:], length))
-            yield pa.record_batch({"text_key": batch["text_key"][part], "anchors": anchors, "periodic": periodic})
+            named = {"text_key": batch["text_key"][part], "digest": list(map(_digest, texts))}
+            yield pa.record_batch(named | {"n_bytes": np.diff(borders), "anchors": anchors, "periodic": periodic})
+
+
+def _digest(content: bytes | np.ndarray) -> bytes:
+    return hashlib.blake2b(content, digest_size=16).digest()
+
+
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """The texts that occur more than once. One of each kind `stands_in` for all, as a partner of other texts."""
+    kinds = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    kinds = materialize(kinds.where("n > 1"), "copied-texts")
+    copies = HotKeys.among(kinds, ["digest"]).join(texts, kinds, "number")
+    return materialize(copies.selectExpr("number", "text_key", "n_bytes", "number = first AS stands_in"), "copies")
 
 
 def _shared_phrases(anchors: DataFrame, length: int) -> DataFrame:
-    """The anchors whose phrase occurs again. Each unbroken run of them is a `string`, in which each has a `place`."""
+    """The anchors whose phrase occurs again. Each unbroken run of them is a `string`, in which each has a `place`.
+
+    An anchor's windows start at it or before it, so a phrase that starts more than half a window after it lies whole
+    in none of them. `n_in_reach` counts the phrases up to there: no later symbol of a suffix bears on its windows.
+    """
     shared = materialize(anchors.groupBy("symbol").agg(F.count("*").alias("n")).where("n > 1"), "shared-phrases")
     frequent = HotKeys.among(shared, ["symbol"], BLOCK_SUFFIXES)
-    kept = frequent.join(anchors, shared, "text_key, at", "left_semi")
-    distinct = kept.groupBy(anchors.columns).agg(F.count("*").alias("n_rows"))
+    # The shared phrases grow with the corpus, so they are never broadcast.
+    kept = frequent.join(anchors, shared.hint("merge"), "text_key, at", "left_semi")
 
     along = Window.partitionBy("text_key").orderBy("at")
     continues = F.lag("end").over(along).eqNullSafe(F.col("start") + length - 1)
+    n_in_reach = F.count("*").over(along.rangeBetween(0, length // 2))
+    marked = kept.withColumns({"continues": continues, "n_in_reach": n_in_reach})
     # The window leaves each text's anchors side by side and in order, so they get consecutive numbers.
-    numbered = distinct.withColumn("continues", continues).withColumn("number", F.monotonically_increasing_id())
+    numbered = marked.withColumn("number", F.monotonically_increasing_id())
     first = F.max(F.when(~F.col("continues"), F.col("number"))).over(along)
     placed = numbered.withColumn("string", first).withColumn("place", F.col("number") - F.col("string"))
     return materialize(placed.drop("continues", "number"), "suffixes")
 
 
-def _with_context(ranked: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ranked suffix with the bytes of its windows as `context`."""
+def _with_suffixes(texts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Once each, the texts that have ranked suffixes, with those as `wanted`."""
     wanted = ranked.groupBy("text_key").agg(F.collect_list(F.struct("rank", *Anchors._fields)).alias("wanted"))
-    sources = materialize(texts.join(wanted, "text_key").dropDuplicates(["text_key"]), "texts-with-suffixes")
+    return texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+
+
+def _with_context(sources: DataFrame) -> DataFrame:
+    """Each wanted suffix with the bytes of its windows as `context`."""
     suffixes = sources.select("text_key", "bytes", F.inline("wanted"))
     return suffixes.withColumn("context", F.expr("substring(bytes, start + 1, end - start)")).drop("bytes")
 
@@ -173,11 +201,12 @@ def _compare_block(block: pa.Table, length: int) -> pa.Table:
     as_previous = np.pad(equal, ((1, 0), (0, 0)))
     repeated = as_previous | np.pad(equal, ((0, 1), (0, 0)))
 
-    # The exact check, for first phrases with doubtful windows and over two suffixes, or that go on in other blocks.
-    group = np.cumsum(np.diff(symbol, prepend=symbol[0]) != 0)
+    # The exact check. An undecided window can only equal one in its own column among the suffixes of its first phrase.
+    opens = np.append(True, symbol[1:] != symbol[:-1])
+    group = np.cumsum(opens) - 1
     at_border = (group == 0) | (group == group[-1])
-    in_doubt = (np.bincount(group) > 2) & (np.bincount(group, (owned & ~repeated).any(axis=1)) > 0)
-    row, column = np.nonzero(owned & ~as_previous & (in_doubt[group] | at_border)[:, None])
+    in_doubt = np.logical_or.reduceat(owned & ~repeated, np.flatnonzero(opens)) & (np.bincount(group) > 2)[:, None]
+    row, column = np.nonzero(owned & ~as_previous & (in_doubt[group] | at_border[:, None]))
     windows = sliding_window_view(data, length, axis=1)[row, column]
     named = pa.Array.from_buffers(pa.binary(length), len(row), [None, pa.py_buffer(windows)]).dictionary_encode()
     name = named.indices.to_numpy()
@@ -185,7 +214,7 @@ def _compare_block(block: pa.Table, length: int) -> pa.Table:
 
     first = np.unique(name, return_index=True)[1]
     passed_on = first[at_border[row[first]]]
-    digests = [hashlib.blake2b(window, digest_size=16).digest() for window in windows[passed_on]]
+    digests = list(map(_digest, windows[passed_on]))
     open_start = (origin[row] + column)[passed_on]
     open_windows = [block["text_key"].take(row[passed_on]), open_start, open_start + length, digests]
 

@@ -8,7 +8,7 @@ Suffix Array Construction" (2006). Every sort is range-partitioned with ties spr
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,11 @@ from fulmen.sources.workspace import materialize, tidy_scope
 # Follows every string and sorts before every symbol, so it must not be one.
 END = -(2**63)
 _SUFFIX = ["string", "place"]
+# The recursion ends where so few names decide the order that one sort can compare them all.
+_SHORT = 4
+
+# Computes rows once and stores them under a label.
+type _Store = Callable[[DataFrame, str], DataFrame]
 
 
 def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
@@ -28,33 +33,42 @@ def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
     All three are BIGINT, and the places of a string count from 0 without gaps. Suffixes are ordered by at least their
     first `depth` symbols; with the length of the longest string, the order is complete.
     """
-    return _ranks(symbols.select(*_SUFFIX, "symbol"), depth, stride=1)
+    shares = _rank_shares(symbols.select(*_SUFFIX, "symbol"), depth, stride=1)
+    return shares.groupBy(_SUFFIX).agg(F.sum("rank").alias("rank"))
+
 
+def _rank_shares(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
+    """One level, whose strings consist of the places that lie a multiple of `stride` apart.
 
-def _ranks(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
-    """One level, whose strings consist of the places that lie a multiple of `stride` apart."""
+    A suffix has one or two rows, whose values of `rank` add up to its own.
+    """
     residue = F.expr(f"place DIV {stride} % 3")
     with tidy_scope(symbols.sparkSession) as keep:
-        triples = _with_following(symbols, "symbol", stride)
-        sample, n_equal = _sort_and_count(triples.where(residue != 0), ["symbol", "symbol_1", "symbol_2"], ["true"])
+        if stride > 1 and depth <= _SHORT:
+            leading = _with_following(symbols, "symbol", stride, depth - 1)
+            ordered, _ = _sort_and_count(leading, leading.drop(*_SUFFIX).columns, ["true"], keep)
+            return ordered.select(*_SUFFIX, F.col("before_0").alias("rank"))
+
+        triples = _with_following(symbols, "symbol", stride).where(residue != 0)
+        sample, n_equal = _sort_and_count(triples, ["symbol", "symbol_1", "symbol_2"], ["true"], materialize)
         if depth <= 3 or not n_equal:
             sample_ranks = sample.select(*_SUFFIX, F.col("before_0").alias("rank"))
         else:
             names = sample.select(*_SUFFIX, F.col("name").alias("symbol"))
-            sample_ranks = _ranks(names, math.ceil(depth / 3), 3 * stride)
+            sample_ranks = _rank_shares(names, math.ceil(depth / 3), 3 * stride)
 
         both = symbols.unionByName(sample_ranks, allowMissingColumns=True).repartition("string")
-        known = both.groupBy(_SUFFIX).agg(F.max("symbol").alias("symbol"), F.max("rank").alias("rank"))
+        known = both.groupBy(_SUFFIX).agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"))
         ahead = _with_following(_with_following(known, "symbol", stride), "rank", stride)
-        return keep(_merge(ahead.withColumn("residue", residue)), "suffix-ranks")
+        return _merge(ahead.withColumn("residue", residue), keep)
 
 
-def _with_following(rows: DataFrame, name: str, stride: int) -> DataFrame:
+def _with_following(rows: DataFrame, name: str, stride: int, count: int = 2) -> DataFrame:
     along = Window.partitionBy("string", F.col("place") % stride).orderBy("place")
-    return rows.withColumns({f"{name}_{step}": F.lead(name, step, END).over(along) for step in (1, 2)})
+    return rows.withColumns({f"{name}_{step}": F.lead(name, step, END).over(along) for step in range(1, count + 1)})
 
 
-def _merge(suffixes: DataFrame) -> DataFrame:
+def _merge(suffixes: DataFrame, store: _Store) -> DataFrame:
     """The ranks of all suffixes, given those of the sample.
 
     Residue 0 is sorted once together with residue 1, where both reach the sample after one symbol, and once together
@@ -64,12 +78,12 @@ def _merge(suffixes: DataFrame) -> DataFrame:
     listed = suffixes.selectExpr("*", "explode(IF(residue = 0, array(1L, 2L), array(residue))) AS list")
     listed = listed.selectExpr(*_SUFFIX, "rank", "symbol", "list", *further)
     kinds = [f"list = {number} AND rank IS {sampled} NULL" for number in (1, 2) for sampled in ("", "NOT")]
-    counted, _ = _sort_and_count(listed, ["symbol", "list", "second", "third"], kinds)
+    counted, _ = _sort_and_count(listed, ["symbol", "list", "second", "third"], kinds, store)
     preceding = "array(before_0 + before_1, rank + before_0, before_3, rank + before_2)[kind]"
-    return counted.groupBy(_SUFFIX).agg(F.sum(F.expr(preceding)).alias("rank"))
+    return counted.select(*_SUFFIX, F.expr(preceding).alias("rank"))
 
 
-def _sort_and_count(rows: DataFrame, keys: Sequence[str], kinds: Sequence[str]) -> tuple[DataFrame, int]:
+def _sort_and_count(rows: DataFrame, keys: Sequence[str], kinds: Sequence[str], store: _Store) -> tuple[DataFrame, int]:
     """Sort suffixes by `keys`, which give way to a `name` that rises by one with each new key.
 
     Each row meets one of the conditions `kinds`, its `kind`, and `before_<k>` counts the earlier rows of kind k.
@@ -82,7 +96,7 @@ def _sort_and_count(rows: DataFrame, keys: Sequence[str], kinds: Sequence[str])
     ordered = ordered.withColumn("part", F.spark_partition_id())
     layout = [ordered.drop(*keys).schema.toDDL(), *(f"{name} bigint" for name in counts), "key array<bigint>"]
     counted = ordered.mapInArrow(lambda batches: _count(batches, keys, counts), ", ".join(layout))
-    counted = materialize(counted, "sorted-suffixes")
+    counted = store(counted, "sorted-suffixes")
 
     offsets, totals, previous = [], np.zeros(len(counts), np.int64), None
     ends = sorted(counted.where("key IS NOT NULL").select("part", F.array(counts), "kind", "key").collect())
