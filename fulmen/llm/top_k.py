@@ -1,14 +1,15 @@
 """Exact top-k inner-product search by no-random-access aggregation.
 
-Candidates are dealt into shards and queries into blocks, and one task meets one block with one shard. The shard
-becomes a list per dimension, sorted by magnitude, and these lists are only ever read from the front. What has been
-read gives every candidate a lower and an upper bound on its score. A query stops as soon as nobody outside its k
-best lower bounds can reach them; the rest of the lists then only completes those k scores. See Fagin, Lotem and
-Naor, "Optimal Aggregation Algorithms for Middleware" (2003).
+Candidates are dealt into shards as large as a task can hold. A shard becomes a list per dimension, sorted once by
+magnitude, and the queries stream past it in blocks. The lists are only ever read from the front, and no further than
+some query needs. What has been read gives every candidate a lower and an upper bound on its score. A query stops as
+soon as nobody outside its k best lower bounds can reach them, and only those k scores are then resolved. See Fagin,
+Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2003).
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,14 @@ from pyspark.sql import functions as F
 from fulmen.operators.ordering import top_per_group
 from fulmen.sources.workspace import materialize, tidy_scope
 
-# The bounds are checked when these shares of the lists have been read.
-CHECKS = (0.25, 0.5, 0.75, 0.9, 1.0)
-# The bounds of so many queries are held at once.
-QUERIES_AT_ONCE = 128
+# The bounds are checked when these shares of the lists have been read. Those of dense vectors close late.
+CHECKS = (0.25, 0.5, 0.8, 0.87, 0.91, 0.94, 0.96, 0.98, 0.99, 1.0)
+# A shard holds about this many components, each of which takes up to 200 bytes of a task's memory.
+SHARD_COMPONENTS = 2**21
+# Shards are made smaller to give all cores work, but not smaller than this many candidates.
+_LEAST_SHARD = 1024
+# Once so few of the candidates can still qualify, following them singly is cheaper than bounding all.
+_FEW = 1 / 16
 _LONG = np.iinfo(np.int64)
 
 
@@ -45,31 +50,34 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def search_top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 1024, shard_size: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 64, shard_size: int | None = None
 ) -> DataFrame:
     """Each query's `k` highest inner products (all, if fewer) as (query_id, rank, vec_id, score).
 
     Both inputs are rows of `quantize`. A query never finds its own id, and ties go to the smaller id. Rows that
     share an id count once, with the greatest of their vectors. A shorter vector is continued by zeros. Arithmetic
-    is exact at any magnitude, except that a score beyond BIGINT is reported as the nearest BIGINT.
-    """
+    is exact at any magnitude, except that a score beyond BIGINT is reported as the nearest BIGINT. No queries or
+    no candidates give no rows.
 
-    def dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-        rows = materialize(rows.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
-        parts = max(math.ceil(rows.count() / size), 1)
-        return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
-
-    def to_every(rows: DataFrame, name: str, parts: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-
-    with tidy_scope(queries.sparkSession) as keep:
-        queries, n_blocks = dealt(queries, "block", block_size)
-        candidates, n_shards = dealt(candidates, "shard", shard_size)
-        winners = (
-            to_every(queries, "shard", n_shards)
-            .groupBy("block", "shard")
-            .cogroup(to_every(candidates, "block", n_blocks).groupBy("block", "shard"))
-            .applyInArrow(lambda block, shard: _search(block, shard, k), "query_id bigint, vec_id bigint, score bigint")
+    A task holds `shard_size` candidates, by default as many as fit, and the bounds of `block_size` queries.
+    Every candidate goes to one task, and every query to all.
+    """
+    spark = queries.sparkSession
+    with tidy_scope(spark) as keep:
+        queries, candidates = (
+            materialize(rows.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
+            for rows in (queries, candidates)
+        )
+        space, n_candidates = _Space.of(queries, candidates), candidates.count()
+        shard_size = shard_size or math.ceil(SHARD_COMPONENTS / max(space.width, block_size))
+        for_all_cores = min(spark.sparkContext.defaultParallelism, n_candidates // _LEAST_SHARD)
+        n_shards = max(math.ceil(n_candidates / shard_size), for_all_cores, 1)
+
+        dealt = candidates.selectExpr("*", "false AS asks", f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard")
+        asking = queries.selectExpr("*", "true", f"explode(sequence(0, {n_shards - 1}))")
+        shards = dealt.union(asking).repartitionById(n_shards, "shard").sortWithinPartitions("asks", "vec_id")
+        winners = shards.mapInArrow(
+            lambda batches: _search(batches, space, k, block_size), "query_id bigint, vec_id bigint, score bigint"
         )
         best = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k)
         return keep(best.select("query_id", F.col("place").alias("rank"), "vec_id", "score"), "top-k")
@@ -87,57 +95,91 @@ def read_lists(candidates: np.ndarray) -> Iterator[Reading]:
         yield Reading(seen.copy(), unseen * np.abs(values[depth - 1]))
 
 
-def settle(queries: np.ndarray, readings: list[Reading], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, its `k` winning candidates (ties to the earlier), and the reading at which it could stop."""
+def settle(queries: np.ndarray, readings: Iterable[Reading], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, its `k` winning candidates (ties to the earlier), and the reading at which it could stop.
+
+    No reading is asked for after the last query has stopped.
+    """
     winners, stopped = np.empty((len(queries), k), int), np.empty(len(queries), int)
-    running = np.arange(len(queries))
+    running, contenders = np.arange(len(queries)), None
     for step, (seen, slack) in enumerate(readings):
-        known, doubt = queries[running] @ seen.T, np.abs(queries[running]) @ slack.T
+        asking = queries[running]
+        known, doubt = _products(asking, seen, contenders), _products(np.abs(asking), slack, contenders)
         lower, upper = known - doubt, known + doubt
         bar = np.partition(lower, -k, axis=1)[:, [-k]]
-        above = upper > bar
+        above, level = upper > bar, upper == bar
+        n_able = np.count_nonzero(above | level, axis=1)
         # Nobody who might end above the bar may still fall to it; those exactly on it are admitted in order.
-        done = ~(above & (lower <= bar)).any(axis=1) & ~((upper == bar) & (lower < bar)).any(axis=1)
-        done |= (upper >= bar).sum(axis=1) == k
-        above, level = above[done], upper[done] == bar[done]
-        admitted = above | (level & (level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
-        winners[running[done]], stopped[running[done]] = np.nonzero(admitted)[1].reshape(-1, k), step
-        running = running[~done]
+        done = (n_able == k) | ~((above & (lower <= bar)) | (level & (lower < bar))).any(axis=1)
+        room = k - above[done].sum(axis=1, keepdims=True)
+        admitted = above[done] | (level[done] & (level[done].cumsum(axis=1, dtype=np.int32) <= room))
+
+        names = np.broadcast_to(np.arange(len(seen)), known.shape) if contenders is None else contenders
+        winners[running[done]], stopped[running[done]] = names[done][admitted].reshape(-1, k), step
+        if done.all():
+            break
+        running, most = running[~done], n_able[~done].max()
+        if most <= _FEW * len(seen):
+            able_first = np.argsort((upper < bar)[~done], axis=1, kind="stable")
+            contenders = names[np.flatnonzero(~done)[:, None], np.sort(able_first[:, :most])]
     return winners, stopped
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    if not block.num_rows or not shard.num_rows:
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    shard = shard.sort_by("vec_id")
-    queries, candidates = _as_matrices(block["vector"], shard["vector"])
-    readings = list(read_lists(candidates))
-
-    # One more than asked for, since the query itself may be among them.
-    places, winners, scores = min(k + 1, shard.num_rows), [], []
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        some = queries[start : start + QUERIES_AT_ONCE]
-        winners.append(settle(some, readings, places)[0])
-        scores.append((readings[-1].seen[winners[-1]] * some[:, None]).sum(axis=2))
-    found = pa.table(
-        {
-            "query_id": np.repeat(block["vec_id"].to_numpy(), places),
-            "vec_id": shard["vec_id"].to_numpy()[np.concatenate(winners).ravel()],
-            "score": np.concatenate(scores).ravel().clip(_LONG.min, _LONG.max).astype(np.int64),
-        }
-    )
-    return found.filter(pc.not_equal(found["query_id"], found["vec_id"]))
-
-
-def _as_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at one width, in the fastest type in which all their scores and bounds are exact."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width = max(1, *(int(length.max()) for length in lengths))
-    matrices, largest = [], width
-    for side, length in zip(sides, lengths):
-        matrix = np.zeros((len(side), width), np.int64)
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(side).to_numpy()
-        matrices.append(matrix)
-        largest *= max(int(matrix.max()), -int(matrix.min()), 1)
-    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
-    return [matrix.astype(exact) for matrix in matrices]
+def _products(queries: np.ndarray, candidates: np.ndarray, contenders: np.ndarray | None) -> np.ndarray:
+    """Each query's inner products with its own `contenders`, or else with all candidates."""
+    return queries @ candidates.T if contenders is None else (candidates[contenders] @ queries[:, :, None])[:, :, 0]
+
+
+class _Space(NamedTuple):
+    """The width of the longest vector, and the fastest type in which all scores and bounds are exact."""
+
+    width: int
+    exact: type
+
+    @classmethod
+    def of(cls, *sides: DataFrame) -> "_Space":
+        extremes = F.max(F.size("vector")), F.max(F.array_max("vector")), F.min(F.array_min("vector"))
+        found = [side.agg(*extremes).toDF("width", "high", "low").fillna(0).first() for side in sides]
+        width = max(1, *(side.width for side in found))
+        largest = width * math.prod(max(side.high, -side.low, 1) for side in found)
+        return cls(width, np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object)
+
+    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        matrix = np.zeros((len(vectors), self.width), np.int64)
+        filled = np.arange(self.width) < pc.list_value_length(vectors).to_numpy()[:, None]
+        matrix[filled] = pc.list_flatten(vectors).to_numpy()
+        return matrix.astype(self.exact)
+
+
+class _Shard:
+    """The candidates of one task in the order of their ids, with their lists as far as these have been read."""
+
+    def __init__(self, rows: pa.Table, space: _Space):
+        self._ids, self._vectors, self._space = rows["vec_id"].to_numpy(), space.matrix(rows["vector"]), space
+        self._read, self._unread = [], read_lists(self._vectors)
+
+    def best_for(self, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        # One more than asked for, since the query itself may be among them.
+        queries, places = self._space.matrix(block["vector"]), min(k + 1, len(self._ids))
+        winners, _ = settle(queries, self._readings(), places)
+        scores = _products(queries, self._vectors, winners).ravel().clip(_LONG.min, _LONG.max).astype(np.int64)
+        askers, found = np.repeat(block["vec_id"].to_numpy(), places), self._ids[winners.ravel()]
+        return pa.record_batch({"query_id": askers, "vec_id": found, "score": scores}).filter(askers != found)
+
+    def _readings(self) -> Iterator[Reading]:
+        yield from self._read
+        for reading in self._unread:
+            self._read.append(reading)
+            yield reading
+
+
+def _search(batches: Iterator[pa.RecordBatch], space: _Space, k: int, block_size: int) -> Iterator[pa.RecordBatch]:
+    """The winners in one shard, whose candidates come first and are followed by all queries."""
+    parts = (batch.filter(pc.equal(batch["asks"], asks)) for batch in batches for asks in (False, True))
+    shard = None
+    for asks, own in itertools.groupby(filter(len, parts), lambda part: part["asks"][0].as_py()):
+        if not asks:
+            shard = _Shard(pa.Table.from_batches(own), space)
+        elif shard:
+            blocks = (part.slice(start, block_size) for part in own for start in range(0, len(part), block_size))
+            yield from (shard.best_for(block, k) for block in blocks)

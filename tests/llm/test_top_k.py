@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from fulmen.llm.queries import nearest_vectors
-from fulmen.llm.top_k import quantize, read_lists, search_top_k, settle
+from fulmen.llm.top_k import CHECKS, quantize, read_lists, search_top_k, settle
 from tests.comparison import assert_matches_definition
 from tests.llm.corpus import with_clashes
 from tests.samples import NAN, frame, rows_of
@@ -31,6 +31,22 @@ def test_clear_winners_are_known_after_the_first_reading():
     assert winners.tolist() == [[5, 500]] and stopped.tolist() == [0]
 
 
+def test_dense_vectors_are_settled_without_reading_the_lists_to_their_end():
+    random = np.random.default_rng(0)
+    queries, candidates = (np.floor(8 * random.normal(size=(n, 64))).astype(np.float32) for n in (100, 4000))
+    readings = read_lists(candidates)
+    winners, stopped = settle(queries, readings, 20)
+    expected = np.argsort(-(queries @ candidates.T), axis=1, kind="stable")[:, :20]
+    np.testing.assert_array_equal(winners, np.sort(expected))
+    assert len(set(stopped)) > 1 and len(list(readings)) == len(CHECKS) - 1 - stopped.max() > 0
+
+
+def test_scores_beyond_bigint_are_reported_as_its_ends(spark):
+    vectors = frame(spark, "vec_id long, vector array<long>", [(1, [2**40]), (2, [2**40]), (3, [-(2**40)]), (4, [3])])
+    found = rows_of(search_top_k(vectors.where("vec_id = 1"), vectors, 5))
+    assert found == [(1, 1, 2, 2**63 - 1), (1, 2, 4, 3 * 2**40), (1, 3, 3, -(2**63))]
+
+
 def test_odd_vectors_and_ties_across_shards_equal_all_pairs(spark, many_tasks):
     usable = list(enumerate((np.random.default_rng(1).integers(-2, 3, (150, 4)) / 4).tolist()))
     usable += [(200 + n, [0.5] * 4) for n in range(60)]
