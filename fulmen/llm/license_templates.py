@@ -1,5 +1,26 @@
 """The usual wordings by which a text declares its licence, under the licence's SPDX identifier."""
 
+# The elements that the Creative Commons licences add to attribution, short and in full, and their versions.
+_CC_ELEMENTS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-NC": "-NonCommercial",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+# The GNU licences, each with its kind and its version as notices write it.
+_GNU = {
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # How each licence is named in a one-line notice.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -7,20 +28,19 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
+    **{spdx: [f"the GNU {kind} Public License, version {version}"] for spdx, (kind, version) in _GNU.items()},
+    **{
+        f"CC-BY{short}-{version}": [
+            f"CC BY{short} {version}",
+            f"a Creative Commons Attribution{spelt} {version} {scope} License",
+        ]
+        for short, full in _CC_ELEMENTS.items()
+        for version, scope in _CC_VERSIONS.items()
+        for spelt in [full if version == "4.0" else full.replace("NoDerivatives", "NoDerivs")]
+    },
 }
 _OPENINGS = (
     *[f"{verb} under" for verb in ("Licensed", "Released", "Distributed", "Published", "Provided", "Available")],
@@ -29,6 +49,10 @@ _OPENINGS = (
 )
 
 RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
+# The words that tell the members of a licence family apart by what they permit.
+RESTRICTIONS = "nc nd sa noncommercial noderivatives noderivs sharealike lesser library affero".split()
+# The words by which a text denies what follows. "t" ends "isn't" and its like.
+NEGATIONS = "not no never neither nor cannot t".split()
 
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -87,24 +111,28 @@ _NOTICES = [
     ),
     *[
         (
-            f"{family}-{version}.0",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            spdx,
+            f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU "
             f"{kind} Public License as published by the Free Software Foundation, either version {version} of the "
             "License, or (at your option) any later version.",
         )
-        for family, kind, version in (
-            ("GPL", "General", 2),
-            ("GPL", "General", 3),
-            ("LGPL", "Lesser General", 3),
-            ("AGPL", "Affero General", 3),
-        )
+        for spdx, (kind, version) in _GNU.items()
+        for thing in ("program", "library")
     ],
     *[(spdx, text) for spdx, terms in _BSD_TERMS.items() for text in (terms, f"{terms} {_BSD_DISCLAIMER}")],
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RIGHTS_RESERVED, "All rights reserved."),
 ]
 
+_IDENTIFIERS = (
+    *_NAMES,
+    *[f"{spdx}-{reach}" for spdx in _GNU for reach in ("only", "or-later")],
+    "BSD-4-Clause",
+    "Unlicense",
+)
+
 STANDARD_TEMPLATES = (
     *[(spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS],
+    *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _IDENTIFIERS],
     *_NOTICES,
 )

@@ -1,192 +1,209 @@
 """Finding licence notices by the Dice coefficient between the word bigrams of passages and of templates.
 
-Dice is 2 |A & B| / (|A| + |B|), so it can reach t only if the smaller set has t / (2 - t) of the larger one's size.
-That bound leaves few templates per passage. It also says how many of a template's bigrams a match must hold, which
-gives keywords of which every match has one, and the only places where a window of the template's length can match.
-The scan is one pass of built-in functions, without a shuffle, and linear in the length of a text.
+Dice bounds how far the sizes of two matching sets can differ (see `license_catalogue`). That leaves few templates per
+text and few passages per template. A running count of each remaining template's bigrams then shows where a window of
+its length is fullest, and only there are sets compared. The scan is one pass of built-in functions without a shuffle.
 """
 
 import itertools
-import json
-import math
 from collections.abc import Callable, Sequence
 
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.llm.license_templates import RIGHTS_RESERVED, STANDARD_TEMPLATES
+from fulmen.llm.array_steps import flat_map, let, places_of
+from fulmen.llm.license_catalogue import SPELLINGS, WORD, Catalogue
+from fulmen.llm.license_templates import NEGATIONS, RESTRICTIONS, RIGHTS_RESERVED, STANDARD_TEMPLATES
 
-_WORD = r"[\p{L}\p{N}]+"
 _SEPARATOR = r"[^\p{L}\p{N}]+"
-# Spellings that the SPDX matching guidelines treat as one word.
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
-# Words so common that they would rule out few texts as keywords.
-_COMMON = frozenset("a and any as at by for in is it of on or that the this to was with you".split())
-# The ends of lines, of sentences and of paragraphs (a line of at most comment marks).
-_PASSAGE_ENDS = (r"\n", r"\n|(?<=[.!?])\s", r"\n[ \t\r#*/;%-]*+\n")
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>, length: int, needed: int>>"
+_SENTENCE_END = r"(?<=[.!?])\s"
+# A line of at most comment marks.
+_PARAGRAPH_END = r"\n[ \t\r#*/;%-]*+\n"
+# A negation denies a notice that starts within so many words after it, as in "no longer released under".
+_NEGATION_REACH = 3
 # Matches sort strongest first. `first` and `last` are positions among the text's bigrams.
-_MATCHES = "array<struct<weakness: int, order: double, license: string, first: int, last: int>>"
+_MATCHES = "array<struct<weakness: int, order: double, license: string, first: int, last: int, exact: boolean>>"
+_FOUND = "array<struct<license: string, exact: boolean>>"
 
 
 def scan_licenses(
     documents: DataFrame, templates: Sequence[tuple[str, str]] = STANDARD_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Per input row: `doc_id`, its best `license` with that match's `dice`, and all `licenses` found, sorted.
+    """Per input row: `doc_id`, its best `license` with that match's `dice`, all `licenses` found, and `exact`.
 
     `templates` are (licence, text) pairs. Each is compared with the lines, the sentences, the paragraphs, the whole
-    text and every run of as many words as it has itself, and matches where it reaches the threshold. Related licences
-    share most of their words, so of overlapping matches only the strongest counts: the one with the most bigrams
-    of its template, less those that it lacks, and then the closest. Ties go to the licence that sorts first.
-    The best licence is the one found that has the closest match. "All rights reserved" also heads many grants,
-    so it is the best only where nothing else is found.
-
-    Case and punctuation are ignored. A text without a match, also a null or empty one, has a null `license` and
-    no `licenses`. Repeated rows stay repeated, and other columns are ignored.
+    text, and those runs of as many words as it has itself in which the count of its bigrams peaks. It matches where it
+    reaches the threshold. Related licences share most of their words, so of overlapping matches only the strongest
+    counts: the one with the most bigrams of its template, less those that it lacks, and then the closest. Ties go to
+    the licence that sorts first. The best licence is the one found that has the closest match. "All rights reserved"
+    also heads many grants, so it is the best only where nothing else is found.
+
+    One word can change a licence, so `exact` is false if any match that counts differs from its template in a version
+    or a restriction, or has a negation in it or just before it in its sentence. Such a text needs a reader.
+
+    Case and punctuation are ignored. A text without a match, also a null or empty one, has a null `license`, `dice`
+    and `exact`, and no `licenses`. A very long text is scanned whole. Repeated rows stay repeated, other columns are
+    ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    # Slightly low, so that rounding never prunes a match that lies exactly on the threshold.
-    least_share = threshold / (2 - threshold) * (1 - 1e-9)
-    prepared = [(name, text, pairs) for name, text in templates if (pairs := template_bigrams(text))]
-    keywords = {word for *_, pairs in prepared for word in _keywords(pairs, least_share)}
-    keywords |= {variant for variant, usual in _SPELLINGS.items() if usual in keywords}
-    entries = [
-        {
-            "license": name,
-            "bigrams": sorted(map(" ".join, pairs)),
-            "length": len(template_words(text)) - 1,
-            "needed": math.ceil(least_share * len(pairs)),
-        }
-        for name, text, pairs in prepared
-    ]
-    catalogue = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES)
-    vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
-
-    def compare(bigrams: Column, start: Column, length: Column, rivals: Column) -> Column:
-        def with_rivals(passage: Column, own: Column) -> Column:
-            def size_fits(template: Column) -> Column:
-                sizes = F.size(own), F.size(template.bigrams)
-                return F.least(*sizes) >= least_share * F.greatest(*sizes)
+    catalogue = Catalogue(templates, threshold)
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
-            def match(template: Column, shared: Column) -> Column:
-                dice = 2 * F.size(shared) / (F.size(own) + F.size(template.bigrams))
-                ends = [start - 1 + F.array_position(passage, F.element_at(shared, end)) for end in (1, -1)]
-                found = F.struct(F.size(template.bigrams) - 2 * F.size(shared), -dice, template.license, *ends)
-                return F.when(dice >= threshold, F.array(found).cast(_MATCHES)).otherwise(F.array())
-
-            return _flat_map(
-                F.filter(rivals, size_fits),
-                lambda template: _let(F.array_intersect(own, template.bigrams), lambda shared: match(template, shared)),
-            )
-
-        return _let(
-            F.slice(bigrams, start, length),
-            lambda passage: _let(F.array_distinct(passage), lambda own: with_rivals(passage, own)),
-        )
+    def in_words(as_written: Column) -> Column:
+        matches = let(_in_usual_spelling(as_written), lambda words: _matches(text, words, catalogue))
+        return F.when(F.exists(as_written, catalogue.is_keyword), matches).otherwise(F.array())
 
-    def all_matches(bigrams: Column, known: Column) -> Column:
-        def possible(present: Column) -> Column:
-            small_enough = F.filter(catalogue, lambda template: template.needed <= F.size(present))
-            return F.filter(
-                small_enough, lambda template: F.size(F.array_intersect(present, template.bigrams)) >= template.needed
-            )
+    matched = documents.select("doc_id", let(F.split(text, _SEPARATOR), in_words).alias("matches"))
+    settled = matched.withColumn("found", _strongest(F.col("matches")))
+    counted = F.filter("matches", lambda match: F.array_contains("found.license", match.license))
+    ranked = F.transform(counted, lambda match: match.withField("weakness", match.license == RIGHTS_RESERVED))
+    best = F.array_min(ranked)
+    return settled.select(
+        "doc_id",
+        best.license.alias("license"),
+        (-best.order).alias("dice"),
+        F.sort_array(F.array_distinct("found.license")).alias("licenses"),
+        F.array_min("found.exact").alias("exact"),
+    )
 
-        def in_windows(template: Column) -> Column:
-            own = F.filter(known, lambda place: F.array_contains(template.bigrams, F.element_at(bigrams, place)))
-            starts = _let(own, lambda hits: _window_starts(hits, template, F.size(bigrams)))
-            return _flat_map(starts, lambda start: compare(bigrams, start, template.length, F.array(template)))
 
-        def anywhere(rivals: Column) -> Column:
-            laid_out = _flat_map(_passages(text), lambda span: compare(bigrams, span.start, span.length, rivals))
-            return F.when(F.size(rivals) > 0, F.concat(laid_out, _flat_map(rivals, in_windows))).otherwise(F.array())
+def _matches(text: Column, words: Column, catalogue: Catalogue) -> Column:
+    """All matches in a text, overlapping ones included."""
+
+    def with_known(bigrams: Column, known: Column) -> Column:
+        def with_rivals(rivals: Column) -> Column:
+            found = let(F.split(text, WORD), lambda gaps: _Text(words, gaps, bigrams, known, catalogue).matches(rivals))
+            return F.when(F.size(rivals) > 0, found).otherwise(F.array())
 
         present = F.array_distinct(F.transform(known, lambda place: F.element_at(bigrams, place)))
-        return _let(_let(present, possible), anywhere)
+        return let(let(present, catalogue.possible), with_rivals)
 
-    def in_bigrams(bigrams: Column) -> Column:
-        return _let(_places(bigrams, lambda bigram: bigram.isin(vocabulary)), lambda known: all_matches(bigrams, known))
+    def with_bigrams(bigrams: Column) -> Column:
+        return let(places_of(bigrams, lambda number: number >= 0), lambda known: with_known(bigrams, known))
 
-    def in_words(words: Column) -> Column:
-        may_match = F.exists(words, lambda word: word.isin(sorted(keywords)))
-        return F.when(may_match, _let(_bigrams(words), in_bigrams)).otherwise(F.array())
+    pairs = F.zip_with(F.array_prepend(words, None), words, lambda one, other: F.concat(one, F.lit(" "), other))
+    return let(catalogue.numbers_of(F.array_compact(pairs)), with_bigrams)
 
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    matched = documents.select("doc_id", _let(F.split(text, _SEPARATOR), in_words).alias("matches"))
-    counted = F.filter("matches", lambda match: F.array_contains("licenses", match.license))
-    ranked = F.transform(counted, lambda match: match.withField("weakness", match.license == RIGHTS_RESERVED))
-    best = F.array_min(ranked)
-    return matched.withColumn("licenses", _strongest_licenses(F.col("matches"))).select(
-        "doc_id", best.license.alias("license"), (-best.order).alias("dice"), "licenses"
-    )
 
+class _Text:
+    """A text's `words`, the `gaps` around them, the numbers of its `bigrams` and the places of the `known` ones.
+
+    All count from 1. Bigram k starts with word k, and gap k lies before that word.
+    """
+
+    def __init__(self, words: Column, gaps: Column, bigrams: Column, known: Column, catalogue: Catalogue):
+        self.words, self.gaps, self.bigrams, self.known, self.catalogue = words, gaps, bigrams, known, catalogue
+
+    def matches(self, rivals: Column) -> Column:
+        def in_windows(template: Column) -> Column:
+            hits = F.filter(self.known, lambda place: Catalogue.holds(template, F.element_at(self.bigrams, place)))
+            starts = let(hits, lambda own: _fullest_windows(own, template))
+            last_start, alone = F.size(self.bigrams) - template.length + 1, F.array(template)
+            windows = F.transform(starts, lambda start: _span(F.least(start, last_start), template.length, alone))
+            return F.when(last_start > 0, windows).otherwise(F.array())
+
+        return flat_map(F.concat(self._passages(rivals), flat_map(rivals, in_windows)), self._compare)
 
-def template_words(text: str) -> list[str]:
-    """The words of a text, in lower case and their usual spelling."""
-    return [_SPELLINGS.get(word, word) for word in regex.findall(_WORD, text.lower())]
+    def _passages(self, rivals: Column) -> Column:
+        """The spans of the whole text and of its lines, sentences and paragraphs."""
 
+        def between(cuts: Column) -> Column:
+            before, after = F.array_prepend(cuts, 1), F.array_append(cuts, F.size(self.gaps))
+            return F.zip_with(before, after, lambda start, end: _span(start, end - start - 1, rivals))
+
+        def cut_at(marked: Column) -> Column:
+            def cuts(end: str) -> Column:
+                return F.filter(marked, lambda place: F.element_at(self.gaps, place).rlike(end))
+
+            return flat_map(F.array(F.array(), *map(cuts, (r"\n", rf"\n|{_SENTENCE_END}", _PARAGRAPH_END))), between)
 
-def template_bigrams(text: str) -> set[tuple[str, str]]:
-    """The distinct pairs of neighbouring words of a normalised text."""
-    return set(itertools.pairwise(template_words(text)))
+        spans = let(places_of(self.gaps, lambda gap: gap != " "), cut_at)
+        return let(F.array_min(rivals.needed), lambda least: F.filter(spans, lambda span: span.length >= least))
 
+    def _compare(self, span: Column) -> Column:
+        """The matches of one span with its rivals."""
+        least_share = self.catalogue.least_share
 
-def _keywords(pairs: set[tuple[str, str]], least_share: float) -> list[str]:
-    """Telling words of a template, enough of them that the bigrams without any are too few for a match."""
-    chosen, others = [], pairs
-    for word in sorted(set(itertools.chain(*pairs)), key=lambda word: (word in _COMMON, -len(word), word)):
-        if len(others) < least_share * len(pairs):
-            break
-        chosen.append(word)
-        others = {pair for pair in others if word not in pair}
-    return chosen
+        def with_rivals(passage: Column, own: Column) -> Column:
+            def size_fits(template: Column) -> Column:
+                sizes = F.size(own), F.size(template.bigrams)
+                return F.least(*sizes) >= least_share * F.greatest(*sizes)
 
+            def match(template: Column, shared: Column) -> Column:
+                def found(ends: Column) -> Column:
+                    weakness = F.size(template.bigrams) - 2 * F.size(shared)
+                    exact = self._is_exact(template, shared, ends[0], ends[1])
+                    return F.array(F.struct(weakness, -dice, template.license, ends[0], ends[1], exact)).cast(_MATCHES)
 
-def _bigrams(as_written: Column) -> Column:
-    """All pairs of neighbouring words, in the order of the text."""
+                dice = 2 * F.size(shared) / (F.size(own) + F.size(template.bigrams))
+                places = [span.start - 1 + F.array_position(passage, F.element_at(shared, end)) for end in (1, -1)]
+                matched = let(F.array(*places).cast("array<int>"), found)
+                return F.when(dice >= self.catalogue.threshold, matched).otherwise(F.array())
 
-    def pairs(words: Column) -> Column:
-        return F.zip_with(F.array_prepend(words, None), words, lambda one, other: F.concat(one, F.lit(" "), other))
+            def with_template(template: Column) -> Column:
+                return let(F.array_intersect(own, template.bigrams), lambda shared: match(template, shared))
 
-    usual = F.create_map(*map(F.lit, itertools.chain(*_SPELLINGS.items())))
-    words = F.transform(F.array_remove(as_written, ""), lambda word: F.coalesce(F.try_element_at(usual, word), word))
-    return F.array_compact(_let(words, pairs))
+            mostly_known = F.size(F.filter(own, lambda number: number >= 0)) >= least_share * F.size(own)
+            return F.when(mostly_known, flat_map(F.filter(span.rivals, size_fits), with_template)).otherwise(F.array())
 
+        return let(
+            F.slice(self.bigrams, span.start, span.length),
+            lambda passage: let(F.array_distinct(passage), lambda own: with_rivals(passage, own)),
+        )
 
-def _passages(text: Column) -> Column:
-    """The `start` and `length`, in bigrams, of the whole text and of its lines, sentences and paragraphs."""
+    def _is_exact(self, template: Column, shared: Column, first: Column, last: Column) -> Column:
+        """Whether the bigrams `first` to `last` state the template's version and restrictions and are not denied."""
 
-    def spans(gaps: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            return F.zip_with(
-                F.array_prepend(cuts, 1),
-                F.array_append(cuts, F.size(gaps)),
-                lambda before, after: F.struct(before.alias("start"), (after - before - 1).alias("length")),
-            )
+        def goes_on(place: Column) -> Column:
+            """Whether a version is followed by a digit that the template lacks, as 2 is in 2.1."""
+            digit = F.try_element_at(self.words, place + 2).rlike(r"^[1-9]\z")
+            joined = F.element_at(self.gaps, place + 2) == "."
+            return digit & joined & ~F.array_contains(shared, F.try_element_at(self.bigrams, place + 1))
 
-        def cuts_at(end: str) -> Column:
-            return _places(gaps, lambda gap: gap.rlike(end))
+        def version_differs(version: Column) -> Column:
+            offset = F.array_position(F.slice(self.bigrams, first, last - first + 1), version).cast("int")
+            return (offset == 0) | goes_on(first - 1 + offset).eqNullSafe(True)
 
-        return _flat_map(F.array(F.array(), *map(cuts_at, _PASSAGE_ENDS)), between)
+        # The word after the match is included, since a further restriction would have ended the match before it.
+        restrictions = F.array_intersect(F.lit(RESTRICTIONS), F.slice(self.words, first, last - first + 3))
+        denied = F.lit(False)
+        for back in range(_NEGATION_REACH, 0, -1):
+            same_sentence = ~F.get(self.gaps, first - back).rlike(f"{_SENTENCE_END}|{_PARAGRAPH_END}")
+            denied = (first > back) & same_sentence & (F.get(self.words, first - back - 1).isin(NEGATIONS) | denied)
+        denied |= ~template.negates & F.arrays_overlap(F.lit(NEGATIONS), F.slice(self.words, first, last - first + 2))
+        return ~F.exists(template.versions, version_differs) & (restrictions == template.restrictions) & ~denied
 
-    return F.filter(_let(F.split(text, _WORD), spans), lambda span: span.length > 0)
 
+def _in_usual_spelling(as_written: Column) -> Column:
+    usual = F.create_map(*map(F.lit, itertools.chain(*SPELLINGS.items())))
+    return F.transform(F.array_remove(as_written, ""), lambda word: F.coalesce(F.try_element_at(usual, word), word))
 
-def _window_starts(hits: Column, template: Column, n_bigrams: Column) -> Column:
-    """Where the windows start that hold enough `hits`, the rising positions of the template's bigrams in a text."""
 
-    def with_first_hit(hit: Column, index: Column) -> Column:
-        must_reach = F.get(hits, index + template.needed - 1)
-        earliest = F.greatest(must_reach - template.length + 1, F.get(hits, index - 1) + 1, F.lit(1))
-        latest = F.least(hit, n_bigrams - template.length + 1)
-        return F.when(must_reach.isNotNull() & (earliest <= latest), F.sequence(earliest, latest)).otherwise(F.array())
+def _span(start: Column, length: Column, rivals: Column) -> Column:
+    """A stretch of bigrams, and the templates to compare it with."""
+    return F.struct(start.alias("start"), length.alias("length"), rivals.alias("rivals"))
 
-    return F.flatten(F.transform(hits, with_first_hit))
 
+def _fullest_windows(hits: Column, template: Column) -> Column:
+    """Of `hits`, the rising places of a template's bigrams, those at which its window holds enough and the count peaks.
 
-def _strongest_licenses(matches: Column) -> Column:
-    """The licences left when matches are taken strongest first, skipping those that overlap one already taken.
+    Merging the hits with the ends of their windows shows for each end how many hits lie before it.
+    """
+    starts = F.transform(hits, lambda hit: 2 * hit + 1)
+    ends = F.transform(hits, lambda hit: 2 * (hit + template.length))
+    merged = places_of(F.sort_array(F.concat(starts, ends)), lambda mark: mark % 2 == 0)
+
+    def peaks(counts: Column) -> Column:
+        def is_peak(_: Column, index: Column) -> Column:
+            before, own, after = (F.get(counts, index + step) for step in (-1, 0, 1))
+            return (own >= template.needed) & (own > F.coalesce(before, F.lit(0))) & (own >= F.coalesce(after, own))
+
+        return F.filter(hits, is_peak)
+
+    return let(F.transform(merged, lambda place, index: place - 1 - 2 * index), peaks)
+
+
+def _strongest(matches: Column) -> Column:
+    """What is found when matches are taken strongest first, skipping those that overlap one already taken.
 
     One sweep along the text does it: once it has passed the strongest of the pending matches, no later match can
     change what becomes of them. The strongest is kept in front.
@@ -198,7 +215,9 @@ def _strongest_licenses(matches: Column) -> Column:
         return F.when(overlaps, taken).otherwise(F.array_append(taken, match))
 
     def settle(state: Column) -> Column:
-        return F.array_union(state.found, F.aggregate(F.sort_array(state.pending), none, take).license)
+        taken = F.aggregate(F.sort_array(state.pending), none, take)
+        named = F.transform(taken, lambda match: F.struct(match.license, match.exact))
+        return F.array_union(state.found, named.cast(_FOUND))
 
     def state_of(found: Column, pending: Column) -> Column:
         return F.struct(found.alias("found"), pending.alias("pending"))
@@ -212,18 +231,4 @@ def _strongest_licenses(matches: Column) -> Column:
         )
 
     in_text_order = F.sort_array(F.transform(matches, lambda match: F.struct(match.first, match.alias("match")))).match
-    return F.sort_array(F.aggregate(in_text_order, state_of(F.array().cast("array<string>"), none), advance, settle))
-
-
-def _places(items: Column, wanted: Callable[[Column], Column]) -> Column:
-    """The positions, from 1, of the wanted items."""
-    return F.array_compact(F.transform(items, lambda item, index: F.when(wanted(item), index + 1)))
-
-
-def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(items, expand))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Spark would repeat it for every item inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(in_text_order, state_of(F.array().cast(_FOUND), none), advance, settle)

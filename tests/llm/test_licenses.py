@@ -7,8 +7,9 @@ import textwrap
 
 import pytest
 
+from fulmen.llm.license_catalogue import template_bigrams, template_words
 from fulmen.llm.license_templates import STANDARD_TEMPLATES
-from fulmen.llm.licenses import scan_licenses, template_bigrams, template_words
+from fulmen.llm.licenses import scan_licenses
 from fulmen.llm.queries import document_licenses
 from tests.llm.corpus import documents, edited, prose
 from tests.samples import rows_of
@@ -46,7 +47,7 @@ def test_wrapped_and_inline_notices_are_found_inside_long_paragraphs(spark):
             inline = f"{prose(1, before)} {notice(name, opening)} {prose(2, after)}"
             cases += [(inline, name), (textwrap.fill(inline, 80), name), (textwrap.fill(inline, 32), name)]
     found = rows_of(scan_licenses(documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])))
-    assert [row[1:] for row in found] == [(name, 1.0, [name]) for _, name in cases]
+    assert [row[1:] for row in found] == [(name, 1.0, [name], True) for _, name in cases]
 
 
 def test_neighbouring_notices_all_count_however_many_there_are(spark):
@@ -102,16 +103,47 @@ def test_notices_are_found_however_they_are_laid_out(spark):
     ]
     rows = [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)]
     found = rows_of(scan_licenses(documents(spark, [(None, None), *rows, rows[-1]])))
-    assert [row[1:] for row in found] == [(best, best and 1.0, own) for _, best, own in [cases[0], *cases, cases[-1]]]
+    expected = [(best, best and 1.0, own, best and True) for _, best, own in [cases[0], *cases, cases[-1]]]
+    assert [row[1:] for row in found] == expected
+
+
+def test_every_template_is_named_as_itself_in_the_middle_of_a_line(spark):
+    texts = [f"{prose(1, 20)} {text.rstrip('.')} {prose(2, 20)}" for _, text in STANDARD_TEMPLATES]
+    found = rows_of(scan_licenses(documents(spark, list(enumerate(texts))).repartition(4)))
+    assert [row[1:] for row in found] == [(name, 1.0, [name], True) for name, _ in STANDARD_TEMPLATES]
+
+
+def test_a_match_is_inexact_if_a_version_or_a_restriction_differs_or_a_negation_precedes_it(spark):
+    header = notice("GPL-2.0", "This program is free")
+    cases = [
+        ("This work is licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", True),
+        ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0", True),
+        ("Available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0", True),
+        ("// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0-only", True),
+        ("Released under the GNU General Public License, version 3.0", "GPL-3.0", True),
+        ("Released under the GNU General Public License, version 2. 5 people helped.", "GPL-2.0", True),
+        ("Believe it or not. Released under the MIT License.", "MIT", True),
+        ("This work is not licensed under the MIT License.", "MIT", False),
+        ("It is no longer\ndistributed under the ISC License.", "ISC", False),
+        ("The logo isn't available under CC BY 4.0.", "CC-BY-4.0", False),
+        ("Released under the GNU General Public License, version 2.7", "GPL-2.0", False),
+        (header.replace("version 2", "version 2.7"), "GPL-2.0", False),
+        (header.replace("version 2", "version 9"), "GPL-1.0", False),
+        (header.replace("GNU General", "GNU Affero General"), "GPL-2.0", False),
+        ("This software is licensed under the Apache License, Version 1.1", "Apache-2.0", False),
+        ("This work is licensed under CC BY 4.0 NonCommercial", "CC-BY-4.0", False),
+    ]
+    found = scan_licenses(documents(spark, [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)]))
+    assert [(cases[doc_id][0], *named) for doc_id, *named in rows_of(found, "doc_id", "license", "exact")] == cases
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     draw, texts = random.Random(1), []
-    for _, wording in STANDARD_TEMPLATES * 3:
+    for _, wording in STANDARD_TEMPLATES:
         words = edited(wording, draw.random(), draw.randint(0, 2)).split()
         texts.append(" ".join(words[draw.randint(0, len(words) // 2) :] + prose(wording, draw.randint(0, 3)).split()))
-    found = rows_of(scan_licenses(documents(spark, list(enumerate(texts))), threshold=threshold))
+    found = rows_of(scan_licenses(documents(spark, list(enumerate(texts))).repartition(4), threshold=threshold))
     assert [row[3] for row in found] == [licenses_without_pruning(text, threshold) for text in texts]
     assert 10 < sum(bool(row[3]) for row in found) < len(texts)
 
