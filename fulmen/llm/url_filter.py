@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulmen.operators.skew import HotKeys, salted_join
-from fulmen.sources.workspace import discard, materialize, tidy_scope
+from fulmen.operators.skew import ROWS_PER_SPLIT, HotKeys, salted_join
+from fulmen.sources.workspace import cached, discard, materialize, tidy_scope
 
 ALLOW, BLOCK = "allow", "block"
 SIGNALS = ("trust", "distrust")
@@ -77,7 +77,8 @@ def judge_urls(
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; the path runs on up to `?` or
     `#`. Both are empty for a null URL or one without `://`; such pages take no part in the graph and are allowed.
-    Null HTML has no links. Repeated rows stay repeated, and other columns are ignored.
+    Null HTML has no links, and a very long page is read whole. Repeated rows stay repeated, other columns are ignored,
+    and no rows give no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     targets = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_LINKED_HOST))
@@ -107,6 +108,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, spread: Propagation = Propag
 
     Two hosts are linked once however many pages link them, and a host's links to itself do not count.
     What reaches a host without onward links stays there. The weights of repeated seeds add up.
+    The edges are laid out by their sender once and stay there; a step shuffles only scores.
     """
     keys = ["signal", "host"]
     both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (signal, host, next)"
@@ -120,15 +122,19 @@ def host_scores(links: DataFrame, seeds: DataFrame, spread: Propagation = Propag
         start = (1 - spread.damping) * F.sum("weight")
         # `fresh` is the part of a host's score that arrived in the last step and has yet to be passed on.
         state = materialize(weights.groupBy(keys).agg(start.alias("score"), start.alias("fresh")), "host-scores")
-        for _ in range(spread.steps):
-            senders = state.where("fresh > 0").join(degrees, keys)
-            if senders.isEmpty():
-                break
-            shares = senders.select(*keys, (spread.damping * F.col("fresh") / F.col("n")).alias("share"))
-            arrived = hubs.join(edges, shares, "next").select("signal", "next", "share", "share")
-            totals = state.withColumn("fresh", F.lit(0.0)).union(arrived).groupBy(keys).sum("score", "fresh")
-            state, superseded = materialize(totals.toDF(*state.columns), "host-scores"), state
-            discard(superseded)
+        n_edges, share = edges.count(), spread.damping * F.col("fresh") / F.col("n")
+        n_tasks = max(math.ceil(n_edges / ROWS_PER_SPLIT), links.sparkSession.sparkContext.defaultParallelism)
+        routes = hubs.salted(hubs.join(edges, degrees, "next"), "next").repartition(n_tasks, *hubs.salted_keys)
+        with cached(routes.sortWithinPartitions(hubs.salted_keys)) as routes:
+            # Counting fills the cache, and only then does Spark know its layout.
+            for _ in range(spread.steps if n_edges and routes.count() else 0):
+                senders = state.where("fresh > 0").drop("score")
+                if senders.isEmpty():
+                    break
+                arrived = hubs.join_salted(routes, senders).select("signal", "next", share, share)
+                totals = state.withColumn("fresh", F.lit(0.0)).union(arrived).groupBy(keys).sum("score", "fresh")
+                state, superseded = materialize(totals.toDF(*state.columns), "host-scores"), state
+                discard(superseded)
         return keep(state.groupBy("host").pivot("signal", list(SIGNALS)).sum("score").fillna(0.0), "host-scores")
 
 

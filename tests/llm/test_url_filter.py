@@ -1,8 +1,11 @@
 """URL rules by hand, and host scores against solving the PageRank equations. All hosts are made up."""
 
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
+import pytest
 
 from fulmen.llm.queries import URL_RULES, url_verdicts
 from fulmen.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, host_scores, judge_urls
@@ -50,8 +53,9 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_ones_vouch_f
     assert rows_of(judged.where("verdict = 'block'"), "host") == [("bad.com",), ("farm.net",), ("feeder.net",)]
 
 
-def test_scores_solve_the_personalised_pagerank_equations(spark):
-    random, n, spread = np.random.default_rng(0), 30, Propagation(damping=0.3, tolerance=1e-3)
+@pytest.mark.parametrize("spread", [Propagation(damping=0.3, tolerance=1e-3), Propagation()])
+def test_scores_solve_the_personalised_pagerank_equations(spark, spread):
+    random, n = np.random.default_rng(0), 30
     linked = (random.random((n, n)) < 0.08) & ~np.eye(n, dtype=bool)
     weights = random.random((n, 2)) * (random.random((n, 2)) < 0.3)
     links = frame(spark, "source string, target string", [tuple(map(str, pair)) for pair in np.argwhere(linked)] * 2)
@@ -66,7 +70,30 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
         np.testing.assert_allclose(found[:, signal], expected, atol=spread.tolerance)
 
 
+def test_a_step_shuffles_scores_but_no_edges(spark, many_tasks, plans_run):
+    links = frame(spark, "source string, target string", [("a", "b"), ("b", "a")])
+    host_scores(links, frame(spark, SEEDS, [("a", 1.0, 0.0)]), Propagation(damping=0.5, tolerance=0.2))
+    steps = [plan for plan in plans_run() if "InMemoryTableScan" in plan and "Union" in plan]
+    assert len(steps) == 3
+    for plan in steps:
+        above_the_edges = plan[: plan.index("InMemoryTableScan")].rpartition("Join")[2]
+        assert "Exchange" not in above_the_edges
+
+
 def test_the_job_judges_every_page_without_leaving_the_jvm(spark, sample_dir, corpus_database, plans_run):
+    ruled = []
+    for page_id, url in corpus_database.sql("SELECT page_id, url FROM pages ORDER BY ALL").fetchall():
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        ruled.append((page_id, host, path, rule and rule.name, rule and rule.verdict))
+    n_pages, n_ruled = Counter(row[1] for row in ruled), Counter((row[1], row[4]) for row in ruled)
+
+    # The sample's pages link only within their hosts, so a host's scores are its own seeds'.
+    def by_reputation(host: str) -> str:
+        trust, distrust = (0.15 * n_ruled[host, verdict] / n_pages[host] for verdict in (ALLOW, BLOCK))
+        return BLOCK if distrust >= 0.01 and distrust > 2 * trust else ALLOW
+
     found = rows_of(url_verdicts(spark, sample_dir))
-    assert [row[:1] for row in found] == corpus_database.sql("SELECT page_id FROM pages ORDER BY ALL").fetchall()
+    assert [row[:5] for row in found] == [(*row[:4], row[4] or by_reputation(row[1])) for row in ruled]
     assert not re.search("Python|Arrow|Pandas", "".join(plans_run()))
