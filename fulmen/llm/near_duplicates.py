@@ -5,11 +5,10 @@ lowest id, the pivot, in blocks of bounded size, and a task compares a block's t
 That settles every bucket that fits one block, and every larger one whose members all end up in one component,
 as a crowd of near copies does.
 
-What remains are crowds of texts that share a template. They are regrouped by their rarest shingles, of which any two
-linked texts share one (prefix filtering with positions; Xiao and others, "Efficient Similarity Joins for Near
-Duplicate Detection", 2008), and gather round their shortest text. Only where even such a group is large and mixed
-are the members outside its main component compared with all others, block against block. So no link between two
-texts that share a bucket is lost.
+In the buckets that remain, the members outside the main component are compared with all others, block against block.
+If they are many, as where texts share a template, they are first regrouped by their rarest shingles, of which any two
+linked texts share one, and gather round their shortest text (prefix filtering with positions; Xiao and others,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). No link between two texts that share a bucket is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,6 +29,8 @@ from fulmen.sources.workspace import materialize, tidy_scope
 # A block holds about this many shingles, and a text counts as at least `LEAST_WEIGHT` and at most a block.
 BLOCK_SHINGLES = 200_000
 LEAST_WEIGHT = 1_000
+# Regrouping moves a row per shingle, which is about as much as copying each text to so many blocks.
+_FEW_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class NearDuplicates:
 
         found = []
         left = self._meet_pivots(members.selectExpr("pivot", "node", "weight", "node AS label"), candidates, found)
-        if left is not None:
+        if left is not None and not self._contests(left).where(F.col("outer") > _FEW_BLOCKS).isEmpty():
             left = self._meet_pivots(self._by_rare_shingles(left, candidates), candidates, found)
         if left is not None:
             found.append(self._links_between_blocks(left, candidates))
@@ -97,7 +98,7 @@ class NearDuplicates:
         """Compare the members of each `pivot`, labelled by component, in blocks, and add the links to those `found`.
 
         Gives the members of the pivots that are left with several blocks and several components, if there are any,
-        each with its new label and its pivot's `main` component.
+        each with its new label and its pivot's `main` component, which the many pivots of one crowd share.
         """
         sizes = members.groupBy("pivot").agg(
             F.count("*").alias("n"),
@@ -122,7 +123,10 @@ class NearDuplicates:
             F.sum("count").alias("n"), F.max(F.struct("count", "label")).label.alias("main"), _is_mixed()
         )
         mains = materialize(mains.where("mixed").drop("mixed"), "mixed-neighbourhoods")
-        return None if mains.isEmpty() else HotKeys.among(mains, ["pivot"]).join(divided, mains.drop("n"), "node")
+        if mains.isEmpty():
+            return None
+        contested = HotKeys.among(mains, ["pivot"]).join(divided, mains, "node").drop("pivot", "n")
+        return materialize(contested.distinct(), "contested-texts")
 
     def _by_rare_shingles(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """The members under new pivots, such that any two of different components that are linked share one.
@@ -154,15 +158,17 @@ class NearDuplicates:
         able = able.where("cap >= shortest.size AND size <= highest_cap").selectExpr("shortest.node AS pivot", "node")
         return materialize(able.distinct().join(texts.select("node", "label", "weight"), "node"), "neighbours")
 
-    def _links_between_blocks(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The links that are left to find. The many pivots of one crowd share their `main`, and are taken together."""
-        members = materialize(members.drop("pivot").distinct(), "contested-texts")
-        sizes = members.groupBy("main").agg(
+    def _contests(self, members: DataFrame) -> DataFrame:
+        """Per `main` component, its own `inner` blocks and the `outer` blocks of the members that are outside it."""
+        return members.groupBy("main").agg(
             F.count("*").alias("n"),
             self._blocks_for("IF(label = main, 0, weight)").alias("outer"),
             F.greatest(self._blocks_for("IF(label = main, weight, 0)"), F.lit(1)).alias("inner"),
         )
-        sizes = materialize(sizes.where("outer > 0"), "contests")
+
+    def _links_between_blocks(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links that are left to find among the labelled members of each `main`."""
+        sizes = materialize(self._contests(members), "contests")
         # Outer blocks, numbered first, meet all other blocks. The main component's blocks never meet each other.
         own = "IF(label = main, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer)) AS own"
         other = "explode(sequence(0, outer + IF(label = main, 0, inner) - 1)) AS other"

@@ -94,11 +94,10 @@ def texts_compared(monkeypatch):
 
 @pytest.mark.parametrize("own_words", [range(21, 24), range(45, 10, -1)])
 def test_a_crowd_of_one_template_is_settled_without_comparing_its_blocks(spark, texts_compared, own_words):
-    rows = templated(200, own_words)
+    rows = templated(400, own_words)
     found = NearDuplicates(block_shingles=8_000).components(documents(spark, rows))
     assert Counter(map(tuple, found.collect())) == groups_of_all_pairs(rows)
-    _, regrouped = texts_compared
-    assert regrouped <= (0 if min(own_words) > 20 else len(rows))
+    assert sum(texts_compared[1:]) <= (0 if min(own_words) > 20 else len(rows))
 
 
 def test_a_crowd_whose_rarest_shingles_are_common_too_equals_all_pairs(spark, texts_compared):
