@@ -18,6 +18,7 @@ from fulmen.jobs import all_jobs
 from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
+from fulmen.operators.revisions import last_save_changes
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
 from fulmen.plans.ingest.archives import unpack_period
 from fulmen.plans.ingest.fetch import incremental_fetch, remote_product_transfer
@@ -31,7 +32,7 @@ from fulmen.sources.netcdf import latest_export, list_files, read_netcdf, write_
 from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
-from fulmen.sources.store import load_data_sets, write_table
+from fulmen.sources.store import DataSetStore, SaveConflictError, load_data_sets, write_table
 from fulmen.sources.workspace import existing, materialize, tidy_scope
 
 # The environment variables that hold the remote service's key and secret.
@@ -50,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with tidy_scope(spark):
             options.command(spark, options)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, SaveConflictError) as error:
         print(f"fulmen: {error}", file=sys.stderr)
         return 1
     return 0
@@ -118,6 +119,17 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"Exported to {latest_export(spark, options.out_dir)}")
 
 
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count what the last save of a store added, removed and revised."""
+    store = DataSetStore.at(spark, options.store)
+    last_save_changes(store, options.ids).orderBy(store.key).show(len(store.last_saved()), truncate=False)
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take back the last save of a store."""
+    print("Took back the last save of", *DataSetStore.at(spark, options.store).take_back())
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the columns, time range and first rows of saved data sets."""
     observations = _saved_observations(spark, options.paths)
@@ -211,6 +223,11 @@ def _parser() -> argparse.ArgumentParser:
         "--allow-missing-months", action="store_true", help="leave dates uncorrected whose look-up month is absent"
     )
 
+    changes, undo = (command(run, reads_tables=False, writes=False) for run in (_changes, _undo))
+    for keeping in (changes, undo):
+        keeping.add_argument("store", help="the folder of one product's saved data sets")
+    changes.add_argument("--ids", nargs="+", default=["flash_id"], help="the columns that identify an observation")
+
     show = command(_show, reads_tables=False, writes=False)
     show.add_argument("paths", nargs="+", help="saved data sets or whole stores, or netCDF files")
     show.add_argument("--box", **_BOX, help="keep positions inside this box")

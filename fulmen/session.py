@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting that is tuned: its usual value, then those of the steps under way.
+_tunings: dict[tuple[SparkSession, str], dict[object, str | int | None]] = {}
+_tuning = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or get a session. Without `master`, the one given to `spark-submit` applies."""
@@ -27,13 +32,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def tuned(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a performance setting of the session for one step."""
-    usual = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a performance setting of the session for one step. Steps of several threads may end in any order."""
+    step = object()
+    with _tuning:
+        values = _tunings.get((spark, name)) or {"usual": spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        _tunings[spark, name] = values | {step: value}
     try:
         yield
     finally:
-        if usual is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, usual)
+        with _tuning:
+            del _tunings[spark, name][step]
+            *others, remaining = _tunings[spark, name].values()
+            if not others:
+                del _tunings[spark, name]
+            if remaining is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, remaining)

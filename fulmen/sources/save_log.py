@@ -3,13 +3,18 @@
 A save first writes its items in full to `_saves/<id>/new`. It then notes their names in `_pending`, exchanges each
 with the live one by renaming, and withdraws the note. While the note stands, readers are led to the items as they
 were, and the next save begins by putting those back. Nothing is deleted: what a save replaced stays in
-`_saves/<id>/old`. One save may run at a time.
+`_saves/<id>/old`, from where it can be compared with what followed, or put back.
+
+Saves may write side by side, but must exchange one after the other. Threads of one process wait for their turn;
+separate processes are not kept apart.
 """
 
 import json
 import posixpath
+import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from fnmatch import fnmatchcase
 from functools import cache
@@ -19,6 +24,7 @@ from pyspark.sql import SparkSession
 from fulmen.sources.workspace import Folder, read_note, run_stamp, write_note
 
 _PENDING = "_pending"
+_exchanging = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,7 @@ class _Exchange:
     save_id: str
     replaced: list[str]
     added: list[str]
+    exchanged_at: str = ""
 
     def place(self, *names: str) -> str:
         return "/".join(("_saves", self.save_id, *names))
@@ -37,17 +44,24 @@ class SaveLog:
 
     def begin(self) -> str:
         """Undo an interrupted save, if there is one, and give the id of a new save."""
-        if interrupted := self._pending():
-            self._undo(interrupted)
-        return f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
+        with self.turn():
+            return f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Inside the block no save is pending, and no other thread changes the folder."""
+        with _exchanging:
+            if interrupted := self._noted(_PENDING):
+                self._undo(interrupted)
+            yield
 
     def staging_path(self, save_id: str) -> str:
         return f"{self._path}/{_Exchange(save_id, [], []).place('new')}"
 
     def commit(self, save_id: str, items: Iterable[str]) -> None:
-        """Put the staged items in place of the live ones."""
+        """Put the staged items in place of the live ones. It must be the caller's `turn`."""
         staged, live = set(items), set(self._folder.names())
-        exchange = _Exchange(save_id, sorted(staged & live), sorted(staged - live))
+        exchange = _Exchange(save_id, sorted(staged & live), sorted(staged - live), run_stamp())
         write_note(self._spark, f"{self._path}/{exchange.place('planned')}", json.dumps(asdict(exchange)))
         self._folder.make(exchange.place("old"))
         self._folder.rename(exchange.place("planned"), _PENDING)
@@ -58,18 +72,39 @@ class SaveLog:
             self._folder.rename(exchange.place("new", item), item)
         self._folder.rename(_PENDING, exchange.place("done"))
 
+    def last_exchange(self) -> dict[str, str | None]:
+        """The items that the last save in effect wrote, each with the path of the one that it replaced, if any."""
+        if not (last := self._last()):
+            return {}
+        return dict.fromkeys(last.added) | {item: f"{self._path}/{last.place('old', item)}" for item in last.replaced}
+
+    def take_back(self) -> list[str]:
+        """Undo the last save in effect, by declaring it pending again, and name its items."""
+        with self.turn():
+            if not (last := self._last()):
+                raise FileNotFoundError(f"{self._path} has no save to take back")
+            if gone := set(last.replaced) - set(self._folder.names(last.place("old"))):
+                raise FileNotFoundError(f"{self._path} no longer keeps the earlier {', '.join(sorted(gone))}")
+            self._folder.rename(last.place("done"), _PENDING)
+            self._undo(last)
+            return last.replaced + last.added
+
     def settled(self) -> dict[str, str] | None:
         """If a save is pending, the path of every item as it was before that save; else None."""
-        if not (pending := self._pending()):
+        if not (pending := self._noted(_PENDING)):
             return None
         live = {item: item for item in set(self._folder.names()) - set(pending.added)}
         set_aside = {item: pending.place("old", item) for item in self._folder.names(pending.place("old"))}
         return {item: f"{self._path}/{place}" for item, place in (live | set_aside).items()}
 
-    def _pending(self) -> _Exchange | None:
-        note = read_note(self._spark, f"{self._path}/{_PENDING}")
+    def _noted(self, name: str) -> _Exchange | None:
+        note = read_note(self._spark, f"{self._path}/{name}")
         return _Exchange(**json.loads(note)) if note else None
 
+    def _last(self) -> _Exchange | None:
+        in_effect = filter(None, (self._noted(f"_saves/{save_id}/done") for save_id in self._folder.names("_saves")))
+        return max(in_effect, key=lambda exchange: (exchange.exchanged_at, exchange.save_id), default=None)
+
     def _undo(self, exchange: _Exchange) -> None:
         set_aside = self._folder.names(exchange.place("old"))
         for item in filter(self._folder.holds, exchange.added + set_aside):

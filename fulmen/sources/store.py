@@ -117,6 +117,11 @@ def data_set_name() -> Column:
     return F.coalesce(F.when(name.contains("%"), unescaped), name)
 
 
+def load_with_names(spark: SparkSession, paths: Sequence[str], column: str) -> DataFrame:
+    """Like `load_data_sets`, with the name of each row's data set as a further `column`."""
+    return union_without_loss([scan.withColumn(column, data_set_name()) for scan in data_set_scans(spark, paths)])
+
+
 def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Range-partition rows. Ties are cut by the partition they come from, so copies never fill one task."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
@@ -151,6 +156,10 @@ def tie_breakers(observations: DataFrame) -> list[Column]:
     return plain + [F.xxhash64(F.to_json(F.struct(*nested)))] if nested else plain
 
 
+class SaveConflictError(RuntimeError):
+    """Another save changed the stored rows that this one meant to keep or to drop. Nothing was saved."""
+
+
 class DataSet(NamedTuple):
     """A data set in a store's manifest: the save that wrote it, and its rows' origins, None standing for unknown."""
 
@@ -176,6 +185,12 @@ class Replacement:
         staying = {name: [one for one in own.origins if self._spares(name, one)] for name, own in manifest.items()}
         return {name: own for name, own in staying.items() if name in written or own != manifest[name].origins}
 
+    def conflicts(self, planned_on: dict[str, DataSet], manifest: dict[str, DataSet], written: Set[str]) -> list[str]:
+        """The data sets whose spared rows are no longer those that they were in the manifest `planned_on`."""
+        then, now = self.spared(planned_on, written), self.spared(manifest, written)
+        changed = {name for name in then | now if planned_on.get(name) != manifest.get(name)}
+        return sorted(name for name in changed if then.get(name) or now.get(name) or name not in written)
+
     def _spares(self, name: str, origin: int | None) -> bool:
         if name in self.own and (origin is None or not self.keeps_others):
             return False
@@ -206,6 +221,14 @@ class DataSetStore:
     key: str
     keeps_lists: bool = False
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "DataSetStore":
+        """An existing store, whose key is taken from the names of its data sets."""
+        keys = {item.partition("=")[0] for item in Folder(spark, path).names() if "=" in item}
+        if len(keys) != 1:
+            raise FileNotFoundError(f"{path} is not a store of data sets")
+        return cls(spark, path.rstrip("/"), *keys)
+
     def save(
         self,
         observations: DataFrame,
@@ -218,19 +241,27 @@ class DataSetStore:
         Without a `replacement`, the data sets that get rows are replaced whole. Rows are spread by time range, so a
         busy period is written by many tasks. Its files, taken in name order, are in time order, and equal times have
         one order however the input is split. Without `time_bounds` the ranges are found by a first pass over the rows.
+
+        Saves that overlap in time give what they would give in the order in which they end, or `SaveConflictError`.
         """
         saves = SaveLog(self.spark, self.path)
         save_id = saves.begin()
-        staged, manifest = replace(self, path=saves.staging_path(save_id)), self.manifest()
+        staged = replace(self, path=saves.staging_path(save_id))
         saved, origins = staged._write(self.storable(observations), name_of_time, time_bounds)
         if replacement:
-            spared = replacement.spared(manifest, written=origins.keys())
+            with saves.turn():
+                planned_on, written = self.manifest(), set(origins)
+            spared = replacement.spared(planned_on, written)
             schema, origins = self._stage_spared_rows(staged, saved.schema, origins, spared)
             saved = replace(saved, schema=schema)
-        if origins:
-            manifest |= {name: DataSet(save_id, supplied) for name, supplied in origins.items()}
-            write_note(self.spark, f"{staged.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
-            saves.commit(save_id, [*map(self._folder_of, origins), _MANIFEST])
+        with saves.turn():
+            manifest = self.manifest()
+            if replacement and (contested := replacement.conflicts(planned_on, manifest, written)):
+                raise SaveConflictError(f"Another save changed {', '.join(contested)} in {self.path}; save again")
+            if origins:
+                manifest |= {name: DataSet(save_id, supplied) for name, supplied in origins.items()}
+                write_note(self.spark, f"{staged.path}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+                saves.commit(save_id, [*map(self._folder_of, origins), _MANIFEST])
         log.info(
             "Saved %d observations from %s to %s ns as %d data sets in %s",
             saved.n_obs,
@@ -247,8 +278,19 @@ class DataSetStore:
         if items is None:
             items = {item: f"{self.path}/{item}" for item in Folder(self.spark, self.path).names()}
         recorded = json.loads(read_note(self.spark, items[_MANIFEST])) if _MANIFEST in items else {}
-        names = [unquote(item.partition("=")[2]) for item in items if item.startswith(f"{self.key}=")]
-        return {name: DataSet(*recorded.get(name, ("", [None]))) for name in names}
+        return {name: DataSet(*recorded.get(name, ("", [None]))) for name in self._names_among(items)}
+
+    def last_saved(self) -> dict[str, str | None]:
+        """The data sets of the last save, each with the path of the one that it replaced; None if it was new."""
+        items = SaveLog(self.spark, self.path).last_exchange()
+        return {name: items[self._folder_of(name)] for name in self._names_among(items)}
+
+    def take_back(self) -> list[str]:
+        """Return to the state before the last save, origins included, and name the data sets that this changes.
+
+        No rows are read or written. Like a save, it takes effect as a whole. Called again, it goes one save further.
+        """
+        return self._names_among(SaveLog(self.spark, self.path).take_back())
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All data sets in the store."""
@@ -271,6 +313,9 @@ class DataSetStore:
     def path_of(self, name: object) -> str:
         return f"{self.path}/{self._folder_of(name)}"
 
+    def _names_among(self, items: Iterable[str]) -> list[str]:
+        return sorted(unquote(item.partition("=")[2]) for item in items if item.startswith(f"{self.key}="))
+
     def _folder_of(self, name: object) -> str:
         return f"{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", _as_text(name))
 
