@@ -19,6 +19,7 @@ from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.revisions import last_save_changes
+from fulmen.operators.stored_map import StoredMap
 from fulmen.plans.correction.products import Selection, load_corrected, save_corrected
 from fulmen.plans.ingest.archives import unpack_period
 from fulmen.plans.ingest.fetch import incremental_fetch, remote_product_transfer
@@ -29,6 +30,7 @@ from fulmen.plans.store.raw_files import INDEXED_TABLES, indexed_table, with_fil
 from fulmen.session import build_session
 from fulmen.sources.archives import read_archive_folder
 from fulmen.sources.netcdf import latest_export, list_files, read_netcdf, write_netcdf
+from fulmen.sources.place_copy import PlaceCopy, load_box
 from fulmen.sources.registry import NAME_PATTERNS
 from fulmen.sources.remote import RemoteService
 from fulmen.sources.schemas import SECTORS
@@ -130,17 +132,25 @@ def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
     print("Took back the last save of", *DataSetStore.at(spark, options.store).take_back())
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a store's copy by position up to date, so that a box reads little of the store."""
+    store = DataSetStore.at(spark, options.store)
+    PlaceCopy(store).update()
+    if options.map_dir:
+        StoredMap(store, options.map_dir).update()
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the columns, time range and first rows of saved data sets."""
-    observations = _saved_observations(spark, options.paths)
-    _describe(observations.where(Box(*options.box).holds()) if options.box else observations)
+    _describe(_saved_observations(spark, options.paths, options.box and Box(*options.box)))
 
 
-def _saved_observations(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _saved_observations(spark: SparkSession, paths: list[str], box: Box | None) -> DataFrame:
     paths = [existing(spark, path) for path in paths]
     if all(path.endswith((".nc", ".gz")) for path in paths):
-        return read_netcdf(spark, paths, "time_ns bigint, latitude double, longitude double, radiance double")
-    return load_data_sets(spark, paths)
+        rows = read_netcdf(spark, paths, "time_ns bigint, latitude double, longitude double, radiance double")
+        return rows.where(box.holds()) if box else rows
+    return load_box(spark, paths, box) if box else load_data_sets(spark, paths)
 
 
 def _describe(observations: DataFrame) -> None:
@@ -153,13 +163,12 @@ def _describe(observations: DataFrame) -> None:
 
 def _draw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Draw saved data sets as points coloured by hour, or as counts per cell."""
-    observations = _saved_observations(spark, options.paths)
+    grid = Grid(Box(*options.area), options.resolution or (0.2 if options.kind == "hours" else 1.0))
+    observations = _saved_observations(spark, options.paths, grid.surroundings)
     outlines = spark.read.parquet(options.outlines) if options.outlines else None
     if options.kind == "hours":
-        grid = Grid(Box(*options.area), options.resolution or 0.2)
         save_picture(raster.hour_layer(observations, grid), grid, outlines, options.out_dir, "hour_map")
         return
-    grid = Grid(Box(*options.area), options.resolution or 1.0)
     write_table(grid.totals(observations), options.out_dir, "accumulation_map_totals")
     layer = raster.accumulation_layer(observations, grid, options.full_scale)
     save_picture(layer, grid, outlines, options.out_dir, "accumulation_map")
@@ -223,10 +232,11 @@ def _parser() -> argparse.ArgumentParser:
         "--allow-missing-months", action="store_true", help="leave dates uncorrected whose look-up month is absent"
     )
 
-    changes, undo = (command(run, reads_tables=False, writes=False) for run in (_changes, _undo))
-    for keeping in (changes, undo):
+    changes, undo, follow = (command(run, reads_tables=False, writes=False) for run in (_changes, _undo, _follow))
+    for keeping in (changes, undo, follow):
         keeping.add_argument("store", help="the folder of one product's saved data sets")
     changes.add_argument("--ids", nargs="+", default=["flash_id"], help="the columns that identify an observation")
+    follow.add_argument("--map-dir", help="also keep the store's accumulation map current, in this folder")
 
     show = command(_show, reads_tables=False, writes=False)
     show.add_argument("paths", nargs="+", help="saved data sets or whole stores, or netCDF files")

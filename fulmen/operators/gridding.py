@@ -84,6 +84,11 @@ class Grid:
     def longitudes(self) -> Axis:
         return Axis(self.area.west, self.area.east, self.resolution)
 
+    @property
+    def surroundings(self) -> Box:
+        """A box that holds every cell. The last ones reach beyond the area unless the resolution divides it."""
+        return self.area.grown(2 * self.resolution)
+
     def place(self, observations: DataFrame) -> DataFrame:
         """The observations that lie on the grid, with their `iy` and `ix`."""
         inside = observations.where(self.latitudes.holds("latitude") & self.longitudes.holds("longitude"))

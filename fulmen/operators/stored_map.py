@@ -1,6 +1,5 @@
 """An accumulation map of a whole store that follows the store's saves, at the cost of what they changed."""
 
-import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fulmen.operators.gridding import Grid
 from fulmen.sources.layouts import read_paths
+from fulmen.sources.parts import publish_state, read_state
 from fulmen.sources.store import COMPRESSION, DataSetStore, data_set_name, data_set_scans
 from fulmen.sources.tables import union_of
-from fulmen.sources.workspace import Folder, materialize, read_note, run_stamp, tidy_scope, write_note
+from fulmen.sources.workspace import materialize, run_stamp, tidy_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,18 +69,13 @@ class StoredMap:
             cells = _with_latest(materialize(cells, "map-cells"), lambda: self._shares(state, unchanged))
             self._write(cells, update, "cells")
 
-        folder = Folder(self.store.spark, self.path)
-        write_note(self.store.spark, f"{self.path}/{update}/state", json.dumps(asdict(after)))
-        folder.make("states")
-        folder.rename(f"{update}/state", f"states/{update}")
+        publish_state(self.store.spark, self.path, asdict(after))
         log.info("The map in %s follows %d changed data sets", self.path, len(changed))
         return changed
 
     def _state(self) -> _State:
         grid = [*self.grid.area, self.grid.resolution]
-        if not (updates := Folder(self.store.spark, self.path).names("states")):
-            return _State(grid)
-        state = _State(**json.loads(read_note(self.store.spark, f"{self.path}/states/{max(updates)}")))
+        state = _State(**read_state(self.store.spark, self.path) or {"grid": grid})
         if state.grid != grid:
             raise ValueError(f"The map in {self.path} was counted on another grid")
         return state

@@ -19,6 +19,7 @@ from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.ordering import in_order
 from fulmen.operators.storms import distinct_flashes
 from fulmen.plans.correction.products import Selection, load_corrected, shift_lookup
+from fulmen.sources.place_copy import load_box
 from fulmen.sources.registry import GROUPS
 from fulmen.sources.schemas import FETCH_RUN
 from fulmen.sources.store import load_data_sets, load_named_data_sets, write_table
@@ -30,13 +31,20 @@ log = logging.getLogger(__name__)
 type Names = Sequence[str] | None
 
 
-def read_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names) -> DataFrame:
-    """What a map shows: the `data_sets` (paths) that a save of any product wrote, or else `files` of saved flashes."""
-    return load_data_sets(spark, data_sets) if data_sets else read_saved_flashes(spark, data_dir, files)
+def read_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names, near: Box | None = None) -> DataFrame:
+    """What a map shows: the `data_sets` (paths) that a save of any product wrote, or else `files` of saved flashes.
 
+    Rows outside the box `near` may be left out.
+    """
+    if not data_sets:
+        return read_saved_flashes(spark, data_dir, files)
+    return load_box(spark, data_sets, near) if near else load_data_sets(spark, data_sets)
 
-def _load_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names) -> DataFrame:
-    saved = read_saved(spark, data_dir, files, data_sets)
+
+def _load_saved(
+    spark: SparkSession, data_dir: str, files: Names, data_sets: Names, near: Box | None = None
+) -> DataFrame:
+    saved = read_saved(spark, data_dir, files, data_sets, near)
     log.info("Loaded %d observations with columns %s", saved.count(), saved.dtypes)
     return saved
 
@@ -72,7 +80,8 @@ def grid_totals_area(
     data_sets: Names = None,
 ) -> DataFrame:
     """Count saved observations on a grid of a chosen area (north, south, west, east) and resolution."""
-    return Grid(Box(*area), resolution).totals(read_saved(spark, data_dir, files, data_sets))
+    grid = Grid(Box(*area), resolution)
+    return grid.totals(read_saved(spark, data_dir, files, data_sets, grid.surroundings))
 
 
 def hour_point_map(spark: SparkSession, data_dir: str, files: Names = None, data_sets: Names = None) -> DataFrame:
@@ -95,7 +104,7 @@ def saved_box_extract(
     data_sets: Names = None,
 ) -> DataFrame:
     """The saved observations inside a box (north, south, west, east) with all their variables, in time order."""
-    inside = nans_as_nulls(_load_saved(spark, data_dir, files, data_sets).where(Box(*box).holds()))
+    inside = nans_as_nulls(_load_saved(spark, data_dir, files, data_sets, Box(*box)).where(Box(*box).holds()))
     columns = list(inside.columns)
     columns.insert(columns.index("time_ns") + 1, utc_timestamp("time_ns").alias("obs_time"))
     return in_order(inside, "time_ns", *_ids(inside)).select(columns)

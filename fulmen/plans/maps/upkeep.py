@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import floor_div
-from fulmen.functions.times import DAY_NS
-from fulmen.operators.batches import BATCHES, arrival_slices
+from fulmen.operators.batches import BATCHES
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.stored_map import StoredMap
-from fulmen.plans.correction.products import Selection, load_corrected
-from fulmen.plans.store.maintenance import daily_file, filled_store
-from fulmen.sources.registry import FLASHES
-from fulmen.sources.schemas import TABLES
+from fulmen.plans.store.maintenance import filled_store, reprocessed_days
 from fulmen.sources.tables import union_of
-from fulmen.sources.workspace import materialize, output_folder, tidied
+from fulmen.sources.workspace import output_folder, tidied
 
 
 @tidied
@@ -35,11 +30,8 @@ def accumulation_map_upkeep(
     stored_map.update()
     history = [stored_map.read().selectExpr("iy", "ix", "n_obs AS n_before")]
 
-    corrected = load_corrected(spark, data_dir, Selection(FLASHES), lookup=lookup)
-    named = corrected.withColumn("saved_file", daily_file(spark, data_dir))
-    flashes = materialize(named.select(*TABLES["saved_flashes"], floor_div("time_ns", DAY_NS).alias("day")), "flashes")
-    for days in arrival_slices(flashes, "day", batches):
-        store.save(flashes.where(days).drop("day"))
+    for flashes in reprocessed_days(spark, data_dir, batches, lookup):
+        store.save(flashes)
         if stored_map.update():
             history.append(stored_map.read().select("iy", "ix", "n_removed", "n_added"))
 

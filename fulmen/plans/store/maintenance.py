@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulmen.functions.numbers import nans_as_nulls
+from fulmen.functions.numbers import floor_div, nans_as_nulls
 from fulmen.functions.periods import DAY, saved_name
-from fulmen.functions.times import time_summary, utc_date
+from fulmen.functions.times import DAY_NS, time_summary, utc_date
+from fulmen.operators.batches import arrival_slices
 from fulmen.operators.correction import correct_by_unit
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.ordering import number_sorted, write_sorted
-from fulmen.plans.correction.products import CheckedSave, Selection, shift_lookup
+from fulmen.plans.correction.products import CheckedSave, Selection, load_corrected, shift_lookup
 from fulmen.sources.netcdf import decode_files, decode_lookup_files, latest_export, read_netcdf, write_netcdf
 from fulmen.sources.registry import FLASHES, name_pattern
+from fulmen.sources.schemas import TABLES
 from fulmen.sources.store import DataSetStore
 from fulmen.sources.tables import read_saved_flashes
 from fulmen.sources.workspace import materialize, output_folder, read_note, tidied, write_note
@@ -26,6 +28,14 @@ def filled_store(spark: SparkSession, data_dir: str, folder: str) -> DataSetStor
     return store
 
 
+def reprocessed_days(spark: SparkSession, data_dir: str, batches: int, lookup: ShiftLookup | None) -> list[DataFrame]:
+    """The corrected raw flashes in the layout of `filled_store`, as up to so many batches of whole days."""
+    corrected = load_corrected(spark, data_dir, Selection(FLASHES), lookup=lookup)
+    named = corrected.withColumn("saved_file", daily_file(spark, data_dir))
+    flashes = materialize(named.select(*TABLES["saved_flashes"], floor_div("time_ns", DAY_NS).alias("day")), "flashes")
+    return [flashes.where(days).drop("day") for days in arrival_slices(flashes, "day", batches)]
+
+
 def saved_period_overwrite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lookup: ShiftLookup | None = None
 ) -> DataFrame:

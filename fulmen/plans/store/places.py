@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from fulmen.functions.geo import Box
 from fulmen.functions.numbers import sum_of_measures
 from fulmen.functions.times import time_summary, utc_date
+from fulmen.operators.batches import BATCHES
+from fulmen.operators.lookup import ShiftLookup
+from fulmen.plans.store.maintenance import filled_store, reprocessed_days
+from fulmen.sources.place_copy import PlaceCopy
 from fulmen.sources.place_store import PlaceStore
+from fulmen.sources.schemas import TABLES, ddl
 from fulmen.sources.tables import read_saved_flashes, union_of
-from fulmen.sources.workspace import output_folder
+from fulmen.sources.workspace import output_folder, tidied
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +31,29 @@ def saved_place_store(
     return daily_history(PlaceStore.write(read_saved_flashes(spark, data_dir), output_folder(spark, out_dir)), boxes)
 
 
-def daily_history(store: PlaceStore, boxes: Sequence[Sequence[float]]) -> DataFrame:
+@tidied
+def saved_place_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boxes: Sequence[Sequence[float]] = REGIONS,
+    batches: int = BATCHES,
+    lookup: ShiftLookup | None = None,
+) -> DataFrame:
+    """Reprocess the raw flashes into `<out_dir>/store` in batches of days, and have its copy by position follow each.
+
+    A new store is first filled from the `saved_flashes` table. The result is the boxes' daily history, from the copy.
+    """
+    store = filled_store(spark, data_dir, output_folder(spark, out_dir))
+    by_place = PlaceCopy(store, ddl(TABLES["saved_flashes"]))
+    by_place.update()
+    for flashes in reprocessed_days(spark, data_dir, batches, lookup):
+        store.save(flashes)
+        by_place.update()
+    return daily_history(by_place, boxes)
+
+
+def daily_history(store: PlaceStore | PlaceCopy, boxes: Sequence[Sequence[float]]) -> DataFrame:
     """Per box (north, south, west, east), numbered from 1, and UTC date: its flashes, their times and radiance."""
     if not boxes:
         raise ValueError("At least one box is needed")

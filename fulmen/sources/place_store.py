@@ -66,7 +66,11 @@ class PlaceStore:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "PlaceStore":
         """The newest complete version in a folder."""
-        path = latest_version(spark, folder, _NAME, "directory/_SUCCESS")
+        return cls.at(spark, latest_version(spark, folder, _NAME, "directory/_SUCCESS"))
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "PlaceStore":
+        """The version that was written to `path`."""
         return cls(spark, path, spark.read.parquet(f"{path}/rows").schema)
 
     def read(self) -> DataFrame:
