@@ -17,6 +17,7 @@ from fulmen.functions.times import time_summary, utc_timestamp
 from fulmen.jobs import all_jobs
 from fulmen.operators import raster
 from fulmen.operators.gridding import Grid
+from fulmen.operators.ledger import FetchLedger
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.revisions import last_save_changes
 from fulmen.operators.stored_map import StoredMap
@@ -77,6 +78,13 @@ def _remote_service(path: str) -> RemoteService:
     return RemoteService(**settings, **{name: os.environ[variable] for name, variable in CREDENTIALS.items()})
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a fetch ledger, and print the folders that it no longer needs."""
+    existing(spark, f"{options.ledger_dir}/n_buckets")
+    for folder in FetchLedger(spark, options.ledger_dir).compact(options.most_files):
+        print(folder)
+
+
 def _unpack(spark: SparkSession, options: argparse.Namespace) -> None:
     """Unpack those zip files of a folder that hold a product and period."""
     products = options.product and [options.product]
@@ -205,6 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--service", help="TOML file describing the remote service; default: use landed archives")
     fetch.add_argument("--ledger-dir", help="the ledger of fetch_backlog_ledger, in place of the local file list")
 
+    compact = command(_compact, reads_tables=False, writes=False)
+    compact.add_argument("ledger_dir", help="the ledger of fetch_backlog_ledger; no fetch may use it meanwhile")
+    compact.add_argument("--most-files", type=int, default=1, help="files per bucket that are left alone (default: 1)")
+
     command(_index, writes=False)
 
     load = command(_load, writes=False)

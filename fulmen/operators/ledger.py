@@ -108,6 +108,14 @@ class FetchLedger:
         }
         return daily.withColumns(states).where("is_day").select("as_of_date", "product", *states)
 
+    def compact(self, most_files: int = 1) -> list[str]:
+        """Merge the small files that batches leave in every bucket, and name the folders that are never read again.
+
+        A table whose buckets have at most `most_files` each stays as it is. No batch may be applied meanwhile.
+        """
+        tables = self._file_names, self._product_names, self._inventory, self._listings, self._days
+        return [idle for table in tables if (idle := table.compact(most_files))]
+
     def _held_cycles(self) -> DataFrame:
         return self._inventory.read().groupBy(CYCLE_KEY).agg(F.min("held_at").alias("held_at")).hint("merge")
 

@@ -1,7 +1,9 @@
 """A growing Parquet table that is stored by the hash of a key, so that joins on that key never move its rows."""
 
+import re
 import secrets
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,8 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fulmen.session import tuned
+from fulmen.sources.parts import publish_state, read_state
 from fulmen.sources.store import COMPRESSION
-from fulmen.sources.workspace import Folder
+from fulmen.sources.workspace import Folder, run_stamp
+
+# Where Spark writes the number of the bucket in a file's name.
+_BUCKET = re.compile(r"part-.*_([0-9]+)\.c[0-9]+\.")
 
 
 @dataclass(frozen=True)
@@ -56,9 +62,34 @@ class BucketedTable:
         with tuned(self.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
             self.append(offered.join(stored, same, "left_anti"))
 
+    def compact(self, most_files: int = 1) -> str | None:
+        """If a bucket has more than `most_files`, write each as one sorted file, and give the folder that falls idle.
+
+        Nothing is shuffled or deleted. The new files count only once all are written. No rows may be added meanwhile.
+        """
+        old, generation = self._location(), run_stamp()
+        files = Counter(found[1] for name in Folder(self.spark, old).names() if (found := _BUCKET.match(name)))
+        if max(files.values(), default=0) <= most_files:
+            return None
+        # Without a join or an aggregation, Spark would not read the table bucket by bucket.
+        by_bucket = tuned(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        with by_bucket, self._registered(f"{self._generations}/{generation}") as name:
+            self.read().write.insertInto(name)
+        publish_state(self.spark, self._generations, {"generation": generation})
+        return old
+
+    @property
+    def _generations(self) -> str:
+        return f"{self.path}.compacted"
+
+    def _location(self) -> str:
+        generation = read_state(self.spark, self._generations).get("generation")
+        return f"{self._generations}/{generation}" if generation else self.path
+
     @contextmanager
-    def _registered(self) -> Iterator[str]:
-        name, keys, folder = f"fulmen_{uuid.uuid4().hex}", ", ".join(self.keys), Folder(self.spark, self.path)
+    def _registered(self, path: str | None = None) -> Iterator[str]:
+        name, keys = f"fulmen_{uuid.uuid4().hex}", ", ".join(self.keys)
+        folder = Folder(self.spark, path or self._location())
         folder.make("")
         location = folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
         # An attempt number of its own keeps a write from committing what a crashed one left behind.

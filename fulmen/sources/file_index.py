@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fulmen.functions.times import combined_time_summary, time_summary, utc_date
 from fulmen.operators.skew import BY_ORIGIN, HotKeys
 from fulmen.sources.layouts import data_files, read_by_layout
-from fulmen.sources.store import append_whole, read_or_empty, spread_by_range
-from fulmen.sources.tables import FILE_INDEX, INDEX_ENTRY, Reach, in_reach, union_of
-from fulmen.sources.workspace import exists, materialize, tidy_scope
+from fulmen.sources.parts import due_for_merging, publish_state
+from fulmen.sources.store import COMPRESSION, append_whole, spread_by_range
+from fulmen.sources.tables import FILE_INDEX, MERGED_INDEX, IndexParts, Reach, in_reach, union_of
+from fulmen.sources.workspace import exists, materialize, run_stamp, tidy_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +31,14 @@ class IndexedTable:
     The index, in `<path>/_file_index`, has one entry for each stored file and each delivered file with rows in it.
     Rows and entries are only ever added, a whole batch at a time. Jobs find the index by themselves and read any
     file that it lacks as well; given `files` as the table's location, they trust it and do not even list the folder.
+
+    Whenever `merge_after` batches of entries have gathered they are merged, so the index itself stays a few files.
     """
 
     spark: SparkSession
     path: str
     time_ns: Column
+    merge_after: int = 16
 
     def add(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Store and index the rows of those delivered files that the table does not hold yet.
@@ -78,11 +82,12 @@ class IndexedTable:
         # Each file also gets an entry without a span, or every update would open those without rows again.
         entries = union_of([spans, self.spark.createDataFrame(pa.table({"stored_file": new}))])
         append_whole(entries.hint("rebalance").sortWithinPartitions("first_time_ns"), f"{self.path}/{FILE_INDEX}")
+        self._merge_entries()
         log.info("Indexed %d files of %s", len(new), self.path)
         return new
 
     def entries(self) -> DataFrame:
-        return read_or_empty(self.spark, [f"{self.path}/{FILE_INDEX}"], INDEX_ENTRY, recursiveFileLookup="true")
+        return IndexParts.of(self.spark, self.path).read(self.spark, self.path)
 
     def spans(self) -> DataFrame:
         """Per delivered `file_id`, its number of rows and their first and last raw time, from the index alone."""
@@ -93,6 +98,17 @@ class IndexedTable:
         entries = self.entries() if reach is None else self.entries().where(in_reach(reach))
         return sorted(f"{self.path}/{name}" for (name,) in entries.select("stored_file").distinct().collect())
 
+    def _merge_entries(self) -> None:
+        merged, batches = IndexParts.of(self.spark, self.path)
+        if len(batches) < self.merge_after:
+            return
+        taken = {name: merged.pop(name) for name in due_for_merging(merged, len(batches))}
+        folder, name = f"{self.path}/{MERGED_INDEX}", run_stamp()
+        entries = spread_by_range(IndexParts(taken, batches).read(self.spark, self.path), "first_time_ns", "stored_file")
+        entries.sortWithinPartitions("first_time_ns").write.parquet(f"{folder}/{name}", compression=COMPRESSION)
+        merged[name] = len(batches) + sum(taken.values())
+        publish_state(self.spark, folder, {"merged": merged, "last_batch": batches[-1]})
+
     @property
     def _root(self) -> str:
         """What precedes the stored files' names in their paths. Names are relative, so that the table can be moved."""

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulmen.sources.layouts import LayoutError, data_files, read_paths
+from fulmen.sources.parts import read_state
 from fulmen.sources.schemas import TABLES, ddl
-from fulmen.sources.workspace import existing, exists, matching
+from fulmen.sources.workspace import Folder, existing, exists, matching
 
 # Words by which the time and position columns of an observation file are found, and their names here.
 ROLES = {"time": "time_ns", "latitude": "latitude", "longitude": "longitude"}
 _ROLE_TYPES = {"time_ns": "bigint", "latitude": "double", "longitude": "double"}
 # Where, inside its folder, a table may have an index of the times that its files cover (see `file_index`).
 FILE_INDEX = "_file_index/entries"
+MERGED_INDEX = "_file_index/merged"
 INDEX_ENTRY = "stored_file string, file_id bigint, n_obs bigint, first_time_ns bigint, last_time_ns bigint"
 
 # The first and the last nanosecond of the raw times that are wanted; None for all.
@@ -55,6 +57,24 @@ class _Part(NamedTuple):
         return {"basePath": self.base} if self.base else {}
 
 
+class IndexParts(NamedTuple):
+    """What makes up a table's index: `merged` parts, with the number of batches in each, and the `batches` since."""
+
+    merged: dict[str, int]
+    batches: list[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "IndexParts":
+        state = read_state(spark, f"{path}/{MERGED_INDEX}")
+        complete = (name for name in Folder(spark, path).names(FILE_INDEX) if name.startswith("batch="))
+        return cls(state.get("merged", {}), sorted(name for name in complete if name > state.get("last_batch", "")))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        folders = [f"{path}/{MERGED_INDEX}/{name}" for name in self.merged]
+        folders += [f"{path}/{FILE_INDEX}/{name}" for name in self.batches]
+        return read_paths(spark, folders, INDEX_ENTRY, recursiveFileLookup="true")
+
+
 def _parts(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -> list[_Part]:
     """The one or more parts that make up a table, without the files that an index shows to be out of reach."""
     added = []
@@ -70,7 +90,7 @@ def _parts(spark: SparkSession, data_dir: str, name: str, reach: Reach = None) -
 def _part_at(spark: SparkSession, path: str, reach: Reach) -> _Part:
     if reach is None or not matching(spark, f"{path}/{FILE_INDEX}"):
         return _Part([path])
-    entries = read_paths(spark, [f"{path}/{FILE_INDEX}"], INDEX_ENTRY, recursiveFileLookup="true")
+    entries = IndexParts.of(spark, path).read(spark, path)
     wanted = dict(entries.groupBy("stored_file").agg(F.count_if(in_reach(reach)) > 0).collect())
     root = f"/{posixpath.basename(path)}/"
     return _Part([file for file in data_files(spark, [path]) if wanted.get(file.rpartition(root)[2], True)], path)

@@ -1,6 +1,7 @@
 """The index of the times that raw files really cover."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from fulmen.functions.periods import HOUR, Period
 from fulmen.plans.correction.products import NoInputError, Selection, correct_flashes_daily, load_corrected, load_raw
 from fulmen.plans.store.raw_files import indexed_table, raw_file_index, with_file_index
 from fulmen.sources.file_index import IndexedTable
+from fulmen.sources.tables import FILE_INDEX, IndexParts
 from tests.comparison import assert_same_rows
 from tests.samples import NOON, files_in, flash, land, ns, rows_of, table, write_tables
 
@@ -118,3 +120,18 @@ def test_the_correction_gives_the_same_rows_from_the_store(spark, sample_dir, ou
         )
         assert len(from_tables)
         assert_same_rows(from_store, from_tables)
+
+
+def test_the_index_stays_a_few_parts_however_often_it_is_updated(spark, tmp_path):
+    indexed, shapes = replace(indexed_table(spark, str(tmp_path), "raw_flashes"), merge_after=2), []
+    for number in range(8):
+        land(tmp_path, "raw_flashes", FLASHES[10 * number : 10 * number + 10])
+        assert indexed.update() == [f"{number}.parquet"]
+        merged, batches = IndexParts.of(spark, indexed.path)
+        shapes.append([*merged.values()] + [1] * len(batches))
+    assert shapes == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1], [8]]
+
+    spoil([*Path(indexed.path, FILE_INDEX).rglob("*.parquet"), *indexed.files()[4:]])
+    assert rows_of(indexed.spans(), "file_id", "n_obs") == [(number, 10) for number in range(8)]
+    minute = load_raw(spark, str(tmp_path), Selection("l2lfl"), Period.parse("202403251234").reach())
+    assert rows_of(minute, "flash_id") == [(34,)] and indexed.update() == []

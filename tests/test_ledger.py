@@ -2,18 +2,22 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fulmen.cli import main
 from fulmen.functions import names
 from fulmen.operators.ledger import FetchLedger
 from fulmen.plans.ingest.backlog import fetch_backlog_ledger
 from fulmen.plans.ingest.fetch import incremental_fetch
+from fulmen.sources.bucketed_table import BucketedTable
 from fulmen.sources.registry import Registry
 from fulmen.sources.store import read_latest
 from fulmen.sources.tables import read_table
+from fulmen.sources.workspace import Folder
 from tests.samples import NOON, body_name, files_in, product_name, rows_of, table, write_tables, zipped
 
 REGISTRY = Registry({"l2lfl": "C:1", "l2lgr": "C:2"}, {})
@@ -112,3 +116,40 @@ def test_the_fetch_skips_the_same_products_as_with_the_local_files(spark, sample
     FetchLedger(spark, out_dir).add_files(read_table(spark, sample_dir, "local_files"))
     with_ledger = rows_of(incremental_fetch(spark, sample_dir, ledger_dir=out_dir))
     assert with_ledger == rows_of(incremental_fetch(spark, sample_dir))
+
+
+def test_compaction_leaves_one_file_per_bucket_without_a_shuffle(spark, out_dir, monkeypatch, plans_run):
+    numbers = BucketedTable(spark, out_dir, "id bigint", ["id"], n_buckets=3)
+    for end in (100, 200, 300):
+        numbers.insert_missing(spark.range(end))
+    assert len(numbers.read().inputFiles()) == 9 and numbers.compact(most_files=3) is None
+
+    def break_off(*_: object) -> None:
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", break_off)
+        numbers.compact()
+    assert len(numbers.read().inputFiles()) == 9
+
+    plans_run()
+    assert numbers.compact() == out_dir and "Exchange" not in "".join(plans_run())
+    assert len(numbers.read().inputFiles()) == 3 and numbers.compact() is None
+    numbers.insert_missing(spark.range(400))
+    assert numbers.compact() not in (None, out_dir) and rows_of(numbers.read()) == rows_of(spark.range(400))
+
+
+def test_a_compacted_ledger_goes_on_without_its_old_files(spark, out_dir, capsys):
+    ledger = FetchLedger(spark, out_dir, n_buckets=1)
+    for file in FILES[:3]:
+        ledger.add_files(table(spark, "local_files", [file]))
+    assert main(["compact", f"{out_dir}/days"]) == 1 and main(["compact", out_dir]) == 0
+    idle = capsys.readouterr().out.splitlines()
+    assert [Path(folder).name for folder in idle] == ["file_names", "inventory", "days"]
+    # Made-up damage, so that the ledger fails if it opens a file from before the compaction.
+    for path in (path for folder in idle for path in Path(folder).glob("*.parquet")):
+        path.write_bytes(b"spoilt")
+
+    ledger.add_files(table(spark, "local_files", FILES))
+    ledger.add_listings(table(spark, "remote_products", LISTINGS), REGISTRY)
+    assert by_day(rows_of(ledger.backlog(["l2lfl"]))) == BACKLOG
