@@ -1,8 +1,13 @@
-WITH observed AS (SELECT *, flash_time AS time_ns, 86400000000000 AS unit_ns FROM raw_flashes),
+WITH observed AS (
+    SELECT *, flash_time AS time_ns, 86400000000000 AS unit_ns,
+           latitude + 'NaN'::DOUBLE AS undefined_lat, longitude + 'NaN'::DOUBLE AS undefined_lon
+    FROM raw_flashes
+),
 -- include: corrected_rows
 , new_rows AS MATERIALIZED (
     SELECT name_pattern || strftime(unit_start, '%Y%m%d') || '_corrected.nc' AS saved_file, flash_id, time_ns,
-           latitude, longitude, radiance, flash_duration, flash_footprint, number_of_groups, number_of_events
+           coalesce(latitude, undefined_lat) AS latitude, coalesce(longitude, undefined_lon) AS longitude,
+           radiance, flash_duration, flash_footprint, number_of_groups, number_of_events
     FROM corrected JOIN product_registry ON product = 'l2lfl'
 ),
 versions AS (
