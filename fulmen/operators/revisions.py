@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.sources.layouts import LayoutError, union_without_loss
-from fulmen.sources.schemas import ORIGIN
+from fulmen.sources.schemas import ORIGIN, ddl
 from fulmen.sources.store import DataSetStore, load_with_names, no_rows
 
 
@@ -45,17 +45,14 @@ def last_save_changes(store: DataSetStore, ids: Sequence[str]) -> DataFrame:
     `max_moved_ns` is the furthest that an id of both versions moved in time, and null without any. A row's origin is
     not compared. Only these data sets and those that they replaced are read; one that was and is empty is left out.
     """
-
-    def version(paths: list[str]) -> DataFrame:
-        if paths:
-            return load_with_names(store.spark, paths, store.key).drop(ORIGIN)
-        untyped = {name: F.lit(None) for name in ids if name != "time_ns"}
-        return no_rows(store.spark, f"{store.key} string, time_ns bigint").withColumns(untyped)
-
-    saved = store.last_saved()
-    old, new = version(list(filter(None, saved.values()))), version(list(map(store.path_of, saved)))
+    if saved := store.last_saved():
+        new = load_with_names(store.spark, list(map(store.path_of, saved)), store.key)
+    else:
+        new = no_rows(store.spark, ddl(dict.fromkeys((store.key, *ids), "string") | {"time_ns": "bigint"}))
+    replaced = list(filter(None, saved.values()))
+    old = load_with_names(store.spark, replaced, store.key) if replaced else new.limit(0)
     kinds = "added", "removed", "revised", "unchanged"
-    data_sets = revisions(old, new, [store.key, *ids]).groupBy(store.key)
+    data_sets = revisions(old.drop(ORIGIN), new.drop(ORIGIN), [store.key, *ids]).groupBy(store.key)
     return data_sets.agg(
         F.sum("n_old").alias("n_before"),
         F.sum("n_new").alias("n_after"),

@@ -31,7 +31,9 @@ log = logging.getLogger(__name__)
 type Names = Sequence[str] | None
 
 
-def read_saved(spark: SparkSession, data_dir: str, files: Names, data_sets: Names, near: Box | None = None) -> DataFrame:
+def read_saved(
+    spark: SparkSession, data_dir: str, files: Names, data_sets: Names, near: Box | None = None
+) -> DataFrame:
     """What a map shows: the `data_sets` (paths) that a save of any product wrote, or else `files` of saved flashes.
 
     Rows outside the box `near` may be left out.

@@ -104,8 +104,9 @@ class IndexedTable:
             return
         taken = {name: merged.pop(name) for name in due_for_merging(merged, len(batches))}
         folder, name = f"{self.path}/{MERGED_INDEX}", run_stamp()
-        entries = spread_by_range(IndexParts(taken, batches).read(self.spark, self.path), "first_time_ns", "stored_file")
-        entries.sortWithinPartitions("first_time_ns").write.parquet(f"{folder}/{name}", compression=COMPRESSION)
+        entries = IndexParts(taken, batches).read(self.spark, self.path)
+        ordered = spread_by_range(entries, "first_time_ns").sortWithinPartitions("first_time_ns")
+        ordered.write.parquet(f"{folder}/{name}", compression=COMPRESSION)
         merged[name] = len(batches) + sum(taken.values())
         publish_state(self.spark, folder, {"merged": merged, "last_batch": batches[-1]})
 

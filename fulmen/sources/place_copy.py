@@ -28,7 +28,7 @@ _DATA_SET = "_data_set"
 
 @dataclass(frozen=True)
 class _Segment:
-    """Per data set in a segment, the save that it was `copied` from and its number of rows; and those still `current`."""
+    """Per data set, the save that it was `copied` from and its number of rows; and those that are still `current`."""
 
     copied: dict[str, tuple[str | None, int]]
     current: set[str]

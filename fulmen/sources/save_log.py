@@ -13,7 +13,7 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from fnmatch import fnmatchcase
@@ -21,7 +21,7 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
-from fulmen.sources.workspace import Folder, read_note, run_stamp, write_note
+from fulmen.sources.workspace import Folder, matching, read_note, run_stamp, write_note
 
 _PENDING = "_pending"
 _exchanging = threading.Lock()
@@ -32,7 +32,6 @@ class _Exchange:
     save_id: str
     replaced: list[str]
     added: list[str]
-    exchanged_at: str = ""
 
     def place(self, *names: str) -> str:
         return "/".join(("_saves", self.save_id, *names))
@@ -61,7 +60,7 @@ class SaveLog:
     def commit(self, save_id: str, items: Iterable[str]) -> None:
         """Put the staged items in place of the live ones. It must be the caller's `turn`."""
         staged, live = set(items), set(self._folder.names())
-        exchange = _Exchange(save_id, sorted(staged & live), sorted(staged - live), run_stamp())
+        exchange = _Exchange(save_id, sorted(staged & live), sorted(staged - live))
         write_note(self._spark, f"{self._path}/{exchange.place('planned')}", json.dumps(asdict(exchange)))
         self._folder.make(exchange.place("old"))
         self._folder.rename(exchange.place("planned"), _PENDING)
@@ -70,24 +69,27 @@ class SaveLog:
             self._folder.rename(exchange.place("new", item), item)
         for item in exchange.added:
             self._folder.rename(exchange.place("new", item), item)
-        self._folder.rename(_PENDING, exchange.place("done"))
+        self._folder.rename(_PENDING, exchange.place(f"done-{run_stamp()}"))
 
     def last_exchange(self) -> dict[str, str | None]:
         """The items that the last save in effect wrote, each with the path of the one that it replaced, if any."""
-        if not (last := self._last()):
+        if not (note := self._last_note()):
             return {}
+        last = self._noted(note)
         return dict.fromkeys(last.added) | {item: f"{self._path}/{last.place('old', item)}" for item in last.replaced}
 
-    def take_back(self) -> list[str]:
-        """Undo the last save in effect, by declaring it pending again, and name its items."""
-        with self.turn():
-            if not (last := self._last()):
-                raise FileNotFoundError(f"{self._path} has no save to take back")
-            if gone := set(last.replaced) - set(self._folder.names(last.place("old"))):
-                raise FileNotFoundError(f"{self._path} no longer keeps the earlier {', '.join(sorted(gone))}")
-            self._folder.rename(last.place("done"), _PENDING)
-            self._undo(last)
-            return last.replaced + last.added
+    def take_back(self, live_save_ids: Set[str]) -> list[str]:
+        """Undo the last save by declaring it pending again, and name its items. It must be the caller's `turn`."""
+        if not (note := self._last_note()):
+            raise FileNotFoundError(f"{self._path} has no save to take back")
+        last = self._noted(note)
+        if any(save_id > last.save_id for save_id in live_save_ids - set(self._folder.names("_saves"))):
+            raise FileNotFoundError(f"{self._path} no longer keeps its last save")
+        if gone := set(last.replaced) - set(self._folder.names(last.place("old"))):
+            raise FileNotFoundError(f"{self._path} no longer keeps the earlier {', '.join(sorted(gone))}")
+        self._folder.rename(note, _PENDING)
+        self._undo(last)
+        return last.replaced + last.added
 
     def settled(self) -> dict[str, str] | None:
         """If a save is pending, the path of every item as it was before that save; else None."""
@@ -101,9 +103,10 @@ class SaveLog:
         note = read_note(self._spark, f"{self._path}/{name}")
         return _Exchange(**json.loads(note)) if note else None
 
-    def _last(self) -> _Exchange | None:
-        in_effect = filter(None, (self._noted(f"_saves/{save_id}/done") for save_id in self._folder.names("_saves")))
-        return max(in_effect, key=lambda exchange: (exchange.exchanged_at, exchange.save_id), default=None)
+    def _last_note(self) -> str | None:
+        """Of the saves in effect, the note of the one that ended last, which need not have begun last."""
+        notes = (path.split("/")[-3:] for path in matching(self._spark, f"{self._path}/_saves/*/done*"))
+        return "/".join(max(notes, key=lambda names: names[::-1], default=())) or None
 
     def _undo(self, exchange: _Exchange) -> None:
         set_aside = self._folder.names(exchange.place("old"))

@@ -290,7 +290,9 @@ class DataSetStore:
 
         No rows are read or written. Like a save, it takes effect as a whole. Called again, it goes one save further.
         """
-        return self._names_among(SaveLog(self.spark, self.path).take_back())
+        saves = SaveLog(self.spark, self.path)
+        with saves.turn():
+            return self._names_among(saves.take_back({data_set.save_id for data_set in self.manifest().values()}))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All data sets in the store."""

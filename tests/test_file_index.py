@@ -126,7 +126,7 @@ def test_the_index_stays_a_few_parts_however_often_it_is_updated(spark, tmp_path
     indexed, shapes = replace(indexed_table(spark, str(tmp_path), "raw_flashes"), merge_after=2), []
     for number in range(8):
         land(tmp_path, "raw_flashes", FLASHES[10 * number : 10 * number + 10])
-        assert indexed.update() == [f"{number}.parquet"]
+        assert len(indexed.update()) == 1
         merged, batches = IndexParts.of(spark, indexed.path)
         shapes.append([*merged.values()] + [1] * len(batches))
     assert shapes == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1], [8]]

@@ -122,6 +122,9 @@ def test_a_save_stays_if_what_it_replaced_has_been_moved_away(store, tmp_path):
     Path(store.last_saved()["a"]).rename(tmp_path / "archived")
     with pytest.raises(FileNotFoundError, match="no longer keeps the earlier day=a"):
         store.take_back()
+    Path(store.path, "_saves", store.manifest()["a"].save_id).rename(tmp_path / "archived save")
+    with pytest.raises(FileNotFoundError, match="no longer keeps its last save"):
+        store.take_back()
     assert rows_of(store.read(ROWS)) == [(2, 1, "a")]
 
 
@@ -174,6 +177,7 @@ def test_a_reprocessing_run_can_be_reviewed_and_undone(spark, tmp_path, out_dir,
 
     assert reprocess("first", 1.0, 2.0, 3.0) == [(0, 3, 3, 0, 0, 0, None)]
     assert reprocess("second", 1.0, 9.0) == [(3, 2, 0, 1, 1, 1, 0)]
+    assert reprocess("without flashes") == []
     assert main(["changes", f"{out_dir}/store"]) == main(["undo", f"{out_dir}/store"]) == 0
     assert "n_revised" in capsys.readouterr().out
     assert rows_of(spark.read.parquet(f"{out_dir}/store"), "radiance") == [(1.0,), (2.0,), (3.0,)]
