@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fulmen.llm.minhash import CirculantMinHash, Similarity
 from fulmen.llm.words import portions, usable_text
 from fulmen.operators.components import label_nodes, lowest_partners
+from fulmen.operators.sieve import Sieve
 from fulmen.operators.skew import HotKeys
 from fulmen.sources.workspace import materialize, tidy_scope
 
@@ -70,7 +71,7 @@ class NearDuplicates:
         """The rows, unchanged, that `components` keeps. Of rows with the same id and text, one stays."""
         verdicts = self.components(documents)
         rows = documents.select("doc_id", F.sha2(usable_text(), 256).alias("digest"), F.struct("*").alias("row"))
-        kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+        kept = Sieve(verdicts.where("NOT kept"), "doc_id").unlisted(rows)
         if not verdicts.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
             kept = kept.dropDuplicates(["doc_id", "digest"])
         return kept.select("row.*")
@@ -83,7 +84,8 @@ class NearDuplicates:
         members = HotKeys.among(buckets, ["bucket"]).join(entries, buckets, "node").select("pivot", "node").distinct()
         members = materialize(members.join(originals.select("node", "digest", "weight"), "node"), "neighbours")
 
-        wanted = texts.withColumnRenamed("doc_id", "node").join(members, ["node", "digest"], "left_semi")
+        likely = Sieve(members, "node").probably_listed(texts.withColumnRenamed("doc_id", "node"))
+        wanted = likely.join(members, ["node", "digest"], "left_semi")
         candidates = materialize(wanted.dropDuplicates(["node", "digest"]).drop("digest"), "candidate-texts")
 
         found = []
