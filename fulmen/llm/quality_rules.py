@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fulmen.llm.labels import quality_labels
 from fulmen.llm.words import STATISTICS, Words, portions, text_statistics, usable_text
+from fulmen.operators.sieve import Sieve
 from fulmen.operators.skew import salted_join
 from fulmen.sources.workspace import materialize, tidy_scope
 
@@ -133,9 +134,13 @@ def measure(documents: DataFrame, stratum: Column | str = "lang") -> DataFrame:
 def filter_by_quality(
     documents: DataFrame, labels: DataFrame, stratum: Column | str = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """The rows, unchanged, that pass the base rule and the cutoffs calibrated on the labelled ones among them."""
-    measured = materialize(measure(documents, stratum), "measured-documents")
-    return QualityRules.calibrate(measured, labels, limit).judge(measured).where("kept").select("row.*")
+    """The rows, unchanged, that pass the base rule and the cutoffs calibrated on the labelled ones among them.
+
+    Only those are measured beforehand. All rows are then judged in one pass, and no text is stored or shuffled for it.
+    """
+    labelled = Sieve(labels.where("quality IS NOT NULL"), "doc_id").probably_listed(documents)
+    rules = QualityRules.calibrate(measure(labelled, stratum), labels, limit)
+    return rules.judge(measure(documents, stratum)).where("kept").select("row.*")
 
 
 def binomial_tail(at_most: int, trials: int, chance: float) -> float:
