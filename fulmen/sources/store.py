@@ -129,13 +129,18 @@ def spread_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_range(rows: DataFrame, name: str, value: str, bounds: Sequence[int]) -> DataFrame:
-    """Add, by binary search, how many of the rising `bounds` lie below each row's value; 0 for null."""
+    """Add, by binary search, how many of the rising `bounds` lie below each row's value; 0 for null.
+
+    The search is one loop, which names the bounds once. Were each step a column, a filter on the result would make
+    Spark write every step into the next twice over, and the plan would grow with the square of the bounds.
+    """
     listed = number_array(bounds)
-    placed = rows.withColumn(name, F.lit(0))
-    for step in reversed([2**power for power in range(len(bounds).bit_length())]):
-        beyond = F.get(listed, F.col(name) + step - 1) < F.col(value)
-        placed = placed.withColumn(name, F.col(name) + F.when(beyond, step).otherwise(0))
-    return placed
+    steps = number_array(2**power for power in reversed(range(len(bounds).bit_length()))).cast("array<int>")
+
+    def advanced(below: Column, step: Column) -> Column:
+        return F.when(F.get(listed, below + step - 1) < F.col(value), below + step).otherwise(below)
+
+    return rows.withColumn(name, F.aggregate(steps, F.lit(0), advanced))
 
 
 def number_array(numbers: Iterable[int]) -> Column:

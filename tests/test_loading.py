@@ -108,5 +108,18 @@ def test_disjoint_days_are_numbered_without_a_shuffle(spark, out_dir, plans_run)
     assert not any("Exchange" in plan or "Sort" in plan for plan in plans_run())
 
 
+def test_the_plans_of_a_merge_grow_no_faster_than_its_files(spark, tmp_path, plans_run):
+    def longest_plan(n_files: int) -> int:
+        # Every second file overlaps the one before it.
+        times = [[10**18 + 100 * (n // 2) + n % 2 + step for step in (0, 10, 20)] for n in range(n_files)]
+        data_sets(tmp_path / str(n_files), *[{"time_ns": own} for own in times])
+        merged = number_in_time_order(spark, [str(tmp_path / str(n_files))])
+        in_order = sorted(time for own in times for time in own)
+        assert rows_of(merged, "seq_no", "time_ns") == list(enumerate(in_order, start=1))
+        return max(map(len, plans_run()))
+
+    assert longest_plan(64) < 4 * longest_plan(16)
+
+
 def test_an_empty_store_has_no_rows(spark, tmp_path):
     assert saved_run_merge(spark, write_tables(tmp_path, saved_flashes=[])).collect() == []
