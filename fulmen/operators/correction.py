@@ -41,8 +41,8 @@ class RawTimes:
     quantiles: list[int]
 
     @classmethod
-    def of(cls, observations: DataFrame, unit: Unit = DAY) -> "RawTimes":
-        tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def of(cls, observations: DataFrame, unit: Unit = DAY, tasks: int | None = None) -> "RawTimes":
+        tasks = tasks or int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shares = F.expr(f"array({', '.join(f'{task + 1} / {tasks}' for task in range(tasks))})")
         n_rows, numbers, quantiles = observations.agg(
             F.count("time_ns"),

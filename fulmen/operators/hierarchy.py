@@ -1,74 +1,119 @@
-"""One corrected record per flash, holding its groups and their events."""
+"""One corrected record per flash, holding its groups and their events.
 
+Events outweigh all else, so they are shuffled only twice: to their group, and to the task that writes their record.
+"""
+
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fulmen.functions.times import utc_date
-from fulmen.operators.correction import correct
+from fulmen.operators.correction import RawTimes, correct
 from fulmen.operators.events import PIXEL, assemble_events, event_count
 from fulmen.operators.lookup import ShiftLookup
-from fulmen.operators.ordering import last_per_key
+from fulmen.operators.ordering import last_per_key, top_per_group
 from fulmen.operators.skew import HotKeys, salted_join
 from fulmen.sources.schemas import DELIVERY_ORDER
+from fulmen.sources.store import with_range
+from fulmen.sources.tables import union_of
 from fulmen.sources.workspace import materialize
 
+# So many groups and events can be sorted and nested in a task's memory.
+ROWS_PER_TASK = 400_000
+
 _GROUP_KEY = ["cycle_id", "group_no"]
+_CHUNK_KEY = ["file_id", "chunk_no"]
+# The groups of a cycle go to their tasks in bundles of 2**8, as rows that lie side by side compress better.
+_BUNDLE_BITS = 8
+# What a group and its events take from their flash.
+_HOME = ["flash_id", "flash_date", "_range"]
 # Records are sorted by these fields in turn, so the time comes first.
 _EVENT_FIELDS = ["time_ns", "sector", *PIXEL, "latitude", "longitude", "radiance"]
-_GROUP_FIELDS = ["time_ns", "group_id", *_GROUP_KEY, "latitude", "longitude", "radiance", "events"]
+_GROUP_FIELDS = ["time_ns", "group_id", *_GROUP_KEY, "latitude", "longitude", "radiance"]
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """The latest version of every flash and group, and every event chunk once, with when its file landed."""
+    """The latest version of every flash and group, the event chunks as delivered, and when their files landed."""
 
     flashes: DataFrame
     groups: DataFrame
     chunks: DataFrame
+    files: DataFrame
+    large_flashes: HotKeys
+    n_groups: int
+    n_events: int
 
     @classmethod
     def of(cls, flashes: DataFrame, groups: DataFrame, chunks: DataFrame, files: DataFrame) -> "Hierarchy":
-        landed = HotKeys.of(chunks, ["file_id"]).join(chunks, files.select("file_id", "landed_at"), "chunk_no", "left")
+        distinct_chunks = chunks.select(*_CHUNK_KEY, event_count().alias("n")).dropDuplicates(_CHUNK_KEY)
         return cls(
             materialize(last_per_key(flashes, ["flash_id"], DELIVERY_ORDER), "current-flashes"),
-            materialize(last_per_key(groups, ["group_id"], DELIVERY_ORDER), "current-groups"),
-            materialize(landed.dropDuplicates(["file_id", "chunk_no"]), "distinct-chunks"),
+            last_per_key(groups.select("flash_id", *_GROUP_FIELDS, *DELIVERY_ORDER), ["group_id"], DELIVERY_ORDER),
+            chunks,
+            files.select("file_id", "landed_at"),
+            HotKeys.of(groups.where(F.isnotnull("flash_id")), ["flash_id"]),
+            groups.select("group_id").distinct().count(),
+            distinct_chunks.agg(F.sum("n")).first()[0] or 0,
         )
 
     def sizes(self) -> tuple[int, int]:
-        """How many groups and events there are, in a record or not."""
-        return self.groups.count(), self.chunks.agg(F.sum(event_count())).first()[0] or 0
+        """How many groups and events there are, in a record or not. Repeated chunks count once."""
+        return self.n_groups, self.n_events
 
     def records(self, lookup: ShiftLookup) -> DataFrame:
         """Each flash with its `groups`, and each of those with its `events`, both in corrected time order.
 
         All three levels are corrected for the date of their flash. A group takes its events from the latest file that
-        holds any. Whatever has no corrected time is left out, with all that belongs to it.
+        holds any. Whatever has no corrected time is left out, with all that belongs to it. The partitions are rising
+        ranges of the flashes' corrected time, so the records can be saved where they lie.
         """
 
         def corrected(rows: DataFrame) -> DataFrame:
             return correct(rows, lookup, F.col("flash_date")).where(F.isnotnull("time_ns"))
 
-        def nested(rows: DataFrame, parent: str, fields: list[str], name: str) -> DataFrame:
-            return corrected(rows).groupBy(parent).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-
-        def holding(parents: DataFrame, children: DataFrame) -> DataFrame:
-            key, name = children.columns
-            return parents.join(children, key, "left").withColumn(name, F.coalesce(name, F.array()))
-
-        flashes = self.flashes.withColumn("flash_date", utc_date("time_ns"))
-        adopted = self.groups.where(F.isnotnull("flash_id"))
-        groups = salted_join(adopted, flashes.select("flash_id", "flash_date"), ["flash_id"], "group_id")
-        events = nested(self._events_of(groups), "group_id", _EVENT_FIELDS, "events")
-        groups = nested(holding(groups, events), "flash_id", _GROUP_FIELDS, "groups")
-        return holding(corrected(flashes).drop("flash_date"), groups)
-
-    def _events_of(self, groups: DataFrame) -> DataFrame:
-        events = assemble_events(self.chunks).where(F.isnotnull("group_no"))
-        delivered = events.groupBy(*_GROUP_KEY, "file_id", "landed_at").agg(F.count("*").alias("n"))
-        latest = materialize(last_per_key(delivered, _GROUP_KEY, ["landed_at", "file_id"]), "latest-event-files")
-        source = [*_GROUP_KEY, "file_id"]
-        owners = groups.select(*_GROUP_KEY, "group_id", "flash_date").join(latest.select(source), _GROUP_KEY)
-        return HotKeys.among(latest, source).join(events, owners, "chunk_no, event_no")
+        def members(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
+            return corrected(rows).select("_range", "flash_id", "group_id", F.struct(*fields).alias(name))
+
+        usual_tasks = int(self.flashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(math.ceil(sum(self.sizes()) / ROWS_PER_TASK), usual_tasks)
+        bounds = RawTimes.of(self.flashes, tasks=tasks).corrected_bounds(lookup)
+        dated = self.flashes.withColumn("flash_date", utc_date("time_ns"))
+        flashes = with_range(corrected(dated), "_range", "time_ns", bounds)
+        homes = materialize(flashes.select(_HOME), "flash-homes")
+        groups = self.large_flashes.join(self.groups.where(F.isnotnull("flash_id")), homes, "group_id")
+        flash = F.struct(*[f"`{name}`" for name in self.flashes.columns])
+        levels = [
+            flashes.select("_range", "flash_id", flash.alias("flash")),
+            members(groups, _GROUP_FIELDS, "group"),
+            members(self._events_of(groups, tasks), _EVENT_FIELDS, "event"),
+        ]
+        return _nested(union_of(levels).repartitionById(len(bounds) + 1, "_range"))
+
+    def _events_of(self, groups: DataFrame, tasks: int) -> DataFrame:
+        """The events of each group's latest file. All that concerns a group meets in one task, and stays there."""
+        key = ["_task", *_GROUP_KEY]
+
+        def by_group(rows: DataFrame) -> DataFrame:
+            task = F.pmod(F.hash("cycle_id", F.shiftright("group_no", _BUNDLE_BITS)), F.lit(tasks))
+            return rows.dropna(subset=_GROUP_KEY).withColumn("_task", task).repartitionById(tasks, "_task")
+
+        events = assemble_events(self.chunks)
+        held = events.groupBy(*_CHUNK_KEY, "cycle_id").agg(F.collect_set("group_no").alias("group_no"))
+        landed = salted_join(materialize(held, "groups-of-chunks"), self.files, ["file_id"], "chunk_no", "left")
+        delivered = landed.select("cycle_id", "landed_at", "file_id", F.explode("group_no").alias("group_no"))
+        latest = last_per_key(by_group(delivered), key, ["landed_at", "file_id"])
+        owners = by_group(groups.select(*_GROUP_KEY, "group_id", *_HOME)).join(latest, key)
+        once = top_per_group(by_group(events), [*key, *_CHUNK_KEY, "sector", "event_no"], ["time_ns"], 1)
+        return once.join(owners, [*key, "file_id"])
+
+
+def _nested(levels: DataFrame) -> DataFrame:
+    """Records from rows that each hold a `flash`, a `group` or an `event`. No row leaves the task of its `_range`."""
+    flash, group = (F.any_value(name, True).alias(name) for name in ("flash", "group"))
+    events = F.sort_array(F.collect_list(F.when(F.isnotnull("group_id"), F.col("event")))).alias("events")
+    groups = F.sort_array(F.collect_list(F.col("group").withField("events", F.col("events")))).alias("groups")
+    by_group = levels.groupBy("_range", "flash_id", "group_id").agg(flash, group, events)
+    return by_group.groupBy("_range", "flash_id").agg(flash, groups).select("flash.*", "groups")

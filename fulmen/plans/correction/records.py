@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fulmen.functions.numbers import nans_as_nulls
 from fulmen.functions.times import utc_date
-from fulmen.operators.correction import RawTimes
 from fulmen.operators.hierarchy import Hierarchy
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.plans.correction.products import shift_lookup
@@ -35,11 +34,11 @@ def flash_hierarchy(
     """Save each corrected flash with its groups and events in `flash_records`, by day, and outline each record."""
     flashes, groups = (read_observations(spark, data_dir, name) for name in ("raw_flashes", "raw_groups"))
     chunks, files = (read_table(spark, data_dir, name) for name in ("raw_event_chunks", "local_files"))
-    hierarchy, lookup = Hierarchy.of(flashes, groups, chunks, files), lookup or shift_lookup(spark, data_dir)
+    hierarchy = Hierarchy.of(flashes, groups, chunks, files)
+    lookup = lookup or shift_lookup(spark, data_dir).materialized()
 
     store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/flash_records", "obs_date", keeps_lists=True)
-    bounds = RawTimes.of(hierarchy.flashes).corrected_bounds(lookup)
-    saved = store.read_back(store.save(hierarchy.records(lookup), utc_date("time_ns"), bounds))
+    saved = store.read_back(store.save(hierarchy.records(lookup), utc_date("time_ns"), is_spread=True))
     outlines = saved.withColumn("events", F.flatten("groups.events")).selectExpr(
         "flash_id",
         "time_ns",

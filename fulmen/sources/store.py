@@ -240,19 +240,21 @@ class DataSetStore:
         name_of_time: Column | None = None,
         time_bounds: Sequence[int] | None = None,
         replacement: Replacement | None = None,
+        is_spread: bool = False,
     ) -> Saved:
         """Save observations under their `key` column, or under a name derived from `time_ns`.
 
         Without a `replacement`, the data sets that get rows are replaced whole. Rows are spread by time range, so a
         busy period is written by many tasks. Its files, taken in name order, are in time order, and equal times have
         one order however the input is split. Without `time_bounds` the ranges are found by a first pass over the rows.
+        If the input `is_spread`, its partitions are rising ranges of time already, and it is written without a shuffle.
 
         Saves that overlap in time give what they would give in the order in which they end, or `SaveConflictError`.
         """
         saves = SaveLog(self.spark, self.path)
         save_id = saves.begin()
         staged = replace(self, path=saves.staging_path(save_id))
-        saved, origins = staged._write(self.storable(observations), name_of_time, time_bounds)
+        saved, origins = staged._write(self.storable(observations), name_of_time, time_bounds, is_spread)
         if replacement:
             with saves.turn():
                 planned_on, written = self.manifest(), set(origins)
@@ -327,11 +329,17 @@ class DataSetStore:
         return f"{self.key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", _as_text(name))
 
     def _write(
-        self, rows: DataFrame, name_of_time: Column | None = None, time_bounds: Sequence[int] | None = None
+        self,
+        rows: DataFrame,
+        name_of_time: Column | None = None,
+        time_bounds: Sequence[int] | None = None,
+        is_spread: bool = False,
     ) -> tuple[Saved, Origins]:
         """Write data sets straight into the folder. Also gives the origins of each."""
         ties = tie_breakers(rows.drop(self.key))
-        if time_bounds is not None:
+        if is_spread:
+            spread = rows
+        elif time_bounds is not None:
             spread = spread_at(rows, "time_ns", time_bounds)
         else:
             spread = spread_by_range(rows, *[self.key] * (name_of_time is None), "time_ns", *ties)

@@ -1,8 +1,10 @@
 """Fetching, loading, correcting and mapping as one chain, the event store, and nested flash records."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fulmen.operators.lookup import MissingMonthError
@@ -145,6 +147,24 @@ def test_a_flash_record_holds_its_current_groups_and_events(spark, tmp_path, out
     assert "2 groups and 4 events are in no record" in reports.text
 
 
+def test_events_are_shuffled_twice_on_their_way_into_time_ordered_records(
+    spark, tmp_path, out_dir, small_lookup, many_tasks, plans_run
+):
+    times = {n: 60_000 * (n * 7 % 3_000) for n in range(3_000)}
+    rows = [flash(ns(NOON, ms), flash_id=n, group_id=n, group_no=n) for n, ms in times.items()]
+    chunk = events(*[(ms, 0.0, n) for n, ms in times.items()])
+    data_dir = write_tables(tmp_path, raw_flashes=rows, raw_groups=rows, raw_event_chunks=[chunk] * 2, local_files=[])
+    found = flash_hierarchy(spark, data_dir, out_dir, small_lookup)
+    with_events = r"ShuffleQueryStage\nOutput .*\b(?:central_pixel_detector_row\w*|events?|groups)#"
+    assert sum(len(re.findall(with_events, plan)) for plan in plans_run()) == 2
+    assert rows_of(found, "flash_id", "group_ids", "n_events") == [(n, [n], 1) for n in times]
+
+    files = sorted(Path(out_dir).glob("flash_records/obs_date=*/*.parquet"))
+    saved_times = [time for file in files for time in pq.read_table(file)["time_ns"].to_pylist()]
+    assert saved_times == sorted(ns(NOON, ms - 120) for ms in times.values())
+    assert len(files) > len({file.parent for file in files})
+
+
 @pytest.mark.parametrize("job", [fetch_and_load, fetch_to_map, event_period_store, flash_hierarchy])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     empty = {name: [] for name in TABLES if name != "product_registry"}
