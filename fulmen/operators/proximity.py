@@ -3,12 +3,15 @@
 A storm can put a large share of all rows within reach of each other, so clusters are never built from pairs
 of rows. Rows are summarised in cells so small that all rows of a cell are neighbours, and cells are linked.
 See Gan and Tao, "DBSCAN Revisited" (2015), for the idea.
+
+Most chains are brief. They are settled where they lie once the rows are in time order (see `short_chains`), and
+only the loose ends of the others are linked by joins.
 """
 
 import itertools
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +20,17 @@ from fulmen.functions import extents
 from fulmen.functions.extents import AXES, as_extent, distance
 from fulmen.functions.geo import arc_km, cartesian, chord_km
 from fulmen.operators.components import connected_components, label_nodes
+from fulmen.operators.short_chains import label_short_chains
 from fulmen.operators.skew import HotKeys, salted_join
+from fulmen.sources.store import spread_by_range
 from fulmen.sources.workspace import materialize
 
 # Two cells are compared row by row only if one has at most this many rows; otherwise both are split first.
 SMALL_CELL = 256
 # A row of a pair join can have many partners, so crowded blocks are split sooner than in a plain join.
 PAIRING_ROWS_PER_SPLIT = 2_000
+# A task looks for whole chains among so many consecutive rows at a time.
+STRETCH_ROWS = 100_000
 
 _FIELDS = ("t", *AXES)
 # Neighbours meet in blocks of 2**4 cells along each axis.
@@ -109,10 +116,17 @@ def pairs_across(observations: DataFrame, id_column: str, side: str, reach: Reac
     )
 
 
-def chain_clusters(observations: DataFrame, id_column: str, reach: Reach, small_cell: int = SMALL_CELL) -> DataFrame:
+def chain_clusters(
+    observations: DataFrame,
+    id_column: str,
+    reach: Reach,
+    small_cell: int = SMALL_CELL,
+    stretch_rows: int = STRETCH_ROWS,
+) -> DataFrame:
     """Give each observation the `label` of its chain of neighbours, which is the lowest id in it."""
-    sites = _stored_sites(observations, id_column, reach)
-    return _Cells.of(sites, reach).label_sites(small_cell).drop("cell", "at").withColumnRenamed("node", id_column)
+    ordered = spread_by_range(observations, "time_ns").sortWithinPartitions("time_ns")
+    sites = as_sites(ordered).withColumnRenamed(id_column, "node")
+    return _label_chains(sites, reach, small_cell, stretch_rows).withColumnRenamed("node", id_column)
 
 
 def density_clusters(
@@ -133,14 +147,31 @@ def density_clusters(
     counted = _neighbours(sparse.drop("cell"), sites.drop("cell"), reach).groupBy("a.node", "a.at").count()
     loose = materialize(counted.where(F.col("count") < min_neighbours).drop("count"), "loose")
 
-    cores = materialize(sites.join(loose.select("node"), "node", "left_anti"), "cores")
-    labelled = materialize(_Cells.of(cores, reach).label_sites(small_cell).drop("cell"), "labelled-cores")
+    cores = sites.drop("cell").join(loose.select("node"), "node", "left_anti")
+    cores = spread_by_range(cores, "at.t").sortWithinPartitions("at.t").withColumn("point", F.col("at"))
+    chained = _label_chains(cores, reach, small_cell, STRETCH_ROWS)
+    labelled = materialize(chained.withColumnRenamed("point", "at"), "labelled-cores")
     borders = _neighbours(loose, labelled, reach).groupBy("a.node").agg(F.min("b.label").alias("label"))
     others = loose.join(borders, "node", "left").withColumn("kind", F.expr("IF(label IS NULL, 'noise', 'border')"))
     clustered = labelled.withColumn("kind", F.lit("core")).unionByName(others)
     return clustered.select(F.col("node").alias(id_column), "kind", "label")
 
 
+def _label_chains(sites: DataFrame, reach: Reach, small_cell: int, stretch_rows: int) -> DataFrame:
+    """Replace each site's point `at` by the `label` of its chain. The partitions must be sorted ranges of time."""
+    settle = partial(label_short_chains, chord=chord_km(reach.km), ns=reach.ns, stretch_rows=stretch_rows)
+    layout = sites.schema.toNullable().add("label", "long").add("_is_end", "boolean").add("_is_open", "boolean")
+    tried = sites.withColumn("cell", reach.cell("at")).mapInArrow(settle, layout)
+    tried = materialize(tried.withColumn("at", F.when(F.col("_is_end"), F.col("at"))), "short-chains")
+
+    ends = tried.where("_is_end").select("node", "at", reach.cell("at").alias("cell"), F.col("label").alias("piece"))
+    ties = _Cells.of(materialize(ends, "sites"), reach).label_sites(small_cell).selectExpr("piece AS a", "label AS b")
+    joined = connected_components(ties.distinct()).toDF("label", "_joined")
+    whole, pieces = (tried.where(kind).drop("at", "_is_end", "_is_open") for kind in ("NOT _is_open", "_is_open"))
+    pieces = salted_join(pieces, joined, ["label"], "node", "left")
+    return whole.unionByName(pieces.withColumn("label", F.coalesce("_joined", "label")).drop("_joined"))
+
+
 def _stored_sites(observations: DataFrame, id_column: str, reach: Reach) -> DataFrame:
     sites = as_sites(observations).withColumnRenamed(id_column, "node")
     return materialize(sites.withColumn("cell", reach.cell("at")), "sites")

@@ -7,9 +7,11 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from fulmen.operators import proximity
 from fulmen.operators.components import connected_components
 from fulmen.operators.proximity import Reach, chain_clusters, density_clusters, pairs_across
 from fulmen.plans.storms import clusters
+from fulmen.sources.workspace import materialize
 from tests import brute_force
 from tests.samples import NAN, NOON, flash, frame, ns, rows_of, write_tables
 
@@ -55,6 +57,41 @@ def test_chains_equal_brute_force(spark, small_cell):
     assert rows_of(chain_clusters(frame(spark, POINTS, points), "id", REACH, small_cell), "id", "label") == expected
 
 
+@pytest.mark.parametrize(("stretch_rows", "small_cell"), [(5, 3), (200, 256), (100_000, 256)])
+def test_chains_do_not_depend_on_where_the_time_axis_is_cut(spark, many_tasks, stretch_rows, small_cell):
+    scattered = cloud(np.random.default_rng(8), 1_500, 40, -70, 0.25, 200_000, start=10_000)
+    points = awkward_points(8) + [(node, *point) for node, point in enumerate(scattered, start=10_000)]
+    expected = [(node, label) for node, _, label in brute_force.dbscan(points, REACH.km, REACH.ns, 1)]
+    found = chain_clusters(frame(spark, POINTS, points), "id", REACH, small_cell, stretch_rows)
+    assert rows_of(found, "id", "label") == expected
+
+
+def test_one_row_links_two_cells_that_are_too_full_to_compare_in_a_task(spark):
+    crowds = [(0, 0.001, 0.001)] * 1_100 + [(1, 0.02, 0.001)] + [(2, 0.15, 0.001)] * 1_100
+    far_in_time = [(sign * 10 * REACH.ns, 0.0, 0.0) for sign in (-1, 1)]
+    points = [(node, *point) for node, point in enumerate(crowds + far_in_time)]
+    found = chain_clusters(frame(spark, POINTS, points), "id", REACH)
+    assert rows_of(found.groupBy("label").count()) == [(0, 2_201), (2_201, 1), (2_202, 1)]
+
+
+@pytest.mark.parametrize("job", [clusters.groups_to_flashes, clusters.storm_clusters])
+def test_brief_chains_are_settled_without_joining_their_cells(spark, tmp_path, many_tasks, monkeypatch, job):
+    stored = Counter()
+
+    def counted(rows, label):
+        table = materialize(rows, label)
+        stored[label] += table.count()
+        return table
+
+    monkeypatch.setattr(proximity, "materialize", counted)
+    times = [ns(NOON + timedelta(hours=n // 5), n % 5) for n in range(2_000)]
+    rows = [flash(time, n % 5 * 0.03, group_id=n, flash_id=n) for n, time in enumerate(times)]
+    found = job(spark, write_tables(tmp_path, raw_groups=rows, saved_flashes=rows))
+    label = next(name for name in found.columns if name.endswith("_label"))
+    assert rows_of(found, found.columns[0], label) == [(n, n - n % 5) for n in range(2_000)]
+    assert stored["cells"] < 100
+
+
 def test_no_observations_give_no_clusters(spark):
     assert density_clusters(frame(spark, POINTS, []), "id", REACH, 5).isEmpty()
 
