@@ -89,12 +89,13 @@ class Grid:
         """A box that holds every cell. The last ones reach beyond the area unless the resolution divides it."""
         return self.area.grown(2 * self.resolution)
 
-    def place(self, observations: DataFrame) -> DataFrame:
-        """The observations that lie on the grid, with their `iy` and `ix`."""
-        inside = observations.where(self.latitudes.holds("latitude") & self.longitudes.holds("longitude"))
-        return inside.withColumns(
-            {"iy": self.latitudes.index("latitude"), "ix": self.longitudes.index("longitude")}
-        )
+    def place(self, observations: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """The observations that lie on the grid, with their `iy` and `ix`. `keep_outside` adds the rest, with nulls."""
+        inside = self.latitudes.holds("latitude") & self.longitudes.holds("longitude")
+        cell = {"iy": self.latitudes.index("latitude"), "ix": self.longitudes.index("longitude")}
+        if keep_outside:
+            return observations.withColumns({name: F.when(inside, index) for name, index in cell.items()})
+        return observations.where(inside).withColumns(cell)
 
     def centres(self) -> list[Column]:
         return [self.latitudes.centre("iy").alias("lat_c"), self.longitudes.centre("ix").alias("lon_c")]

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulmen.functions.geo import GLOBE, MAP_AREA, Box, map_cell
@@ -69,8 +69,12 @@ def data_set_maps(spark: SparkSession, data_sets: Sequence[str]) -> DataFrame:
     saved, grid = load_named_data_sets(spark, data_sets, layout), Grid()
     n_obs, first, last = time_summary()
     counts = n_obs, F.count(FETCH_RUN).alias("n_fetched"), first, last
-    cells = grid.place(saved).groupBy("saved_name", *grid.centres()).agg(*counts)
-    return cells.join(saved.groupBy("saved_name").agg(F.count("*").alias("n_saved")), "saved_name")
+    # Rows off the map share a null cell, so a data set's total is a sum over at most the grid's cells and that one.
+    cells = grid.place(saved, keep_outside=True).groupBy("saved_name", "iy", "ix").agg(*counts)
+    totalled = cells.withColumn("n_saved", F.sum("n_obs").over(Window.partitionBy("saved_name")))
+    return totalled.dropna(subset=["saved_name", "iy"]).select(
+        "saved_name", *grid.centres(), "n_obs", "n_fetched", "first_time_ns", "last_time_ns", "n_saved"
+    )
 
 
 def grid_totals_area(

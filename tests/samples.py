@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -87,6 +88,11 @@ def files_in(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def scans_in(plans: list[str], column: str = "") -> int:
+    """How many scans of Parquet files the plans hold, or how many of those read a `column`."""
+    return sum(len(re.findall(rf"ReadSchema: struct<.*{column}", plan)) for plan in plans)
+
+
 def pixel(src_id: int, lat: float, lon: float, dlat=0.25, dlon=-0.5, dtime_ms=120.0, months=range(1, 13)) -> list[dict]:
     """One look-up pixel; `dtime_ms` may be a function of the month."""
     return [

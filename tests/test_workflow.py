@@ -1,5 +1,6 @@
 """Fetching, loading, correcting and mapping as one chain, the event store, and nested flash records."""
 
+import math
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -11,7 +12,7 @@ from fulmen.operators.lookup import MissingMonthError
 from fulmen.plans.correction.products import NoInputError, correct_events_hourly
 from fulmen.plans.correction.records import flash_hierarchy
 from fulmen.plans.ingest.workflow import fetch_and_load, fetch_to_map, with_fetched
-from fulmen.plans.maps.accumulation import accumulation_map
+from fulmen.plans.maps.accumulation import accumulation_map, data_set_maps
 from fulmen.plans.quality.deliveries import raw_flash_validation
 from fulmen.plans.requests.queue import run_request_batch
 from fulmen.plans.store.events import event_period_store, with_event_store
@@ -23,10 +24,12 @@ from tests.samples import (
     body_name,
     files_in,
     flash,
+    frame,
     ns,
     pixel,
     product_name,
     rows_of,
+    scans_in,
     sector_lists,
     write_tables,
     zipped,
@@ -101,6 +104,23 @@ def test_fetched_files_are_loaded_validated_requested_saved_and_mapped(spark, tm
     assert "Loaded 5 observations" in reports.text
 
 
+def test_one_scan_maps_data_sets_and_counts_their_rows_off_the_map(spark, out_dir, plans_run):
+    nowhere = [(None, 0.0), (0.0, None), (NAN, 0.0), (0.0, math.inf), (-1e300, 0.0), (0.0, 85.5)]
+    rows = [(1, 0.2, 0.2, None, "a"), (1, 0.2, 0.2, None, "a"), (3, 0.7, 0.7, "run", "a"), (None, 85.0, 0.0, None, "a")]
+    rows += [(9, *position, "run", name) for position in nowhere for name in ("a", "unmapped")]
+    rows += [(5, 0.2, 0.2, None, "b"), (5, 0.2, 0.2, None, None)]
+    layout = "time_ns bigint, latitude double, longitude double, fetch_run string, saved_name string"
+    frame(spark, layout, rows).write.partitionBy("saved_name").parquet(out_dir)
+    plans_run()
+
+    assert rows_of(data_set_maps(spark, [str(path) for path in Path(out_dir).glob("saved_name=*")])) == [
+        ("a", 0.5, 0.5, 3, 1, 1, 3, 10),
+        ("a", 84.5, 0.5, 1, 0, None, None, 10),
+        ("b", 0.5, 0.5, 1, 0, 5, 5, 1),
+    ]
+    assert scans_in(plans_run()) == 1
+
+
 def test_the_event_store_files_chunks_by_their_real_span(spark, tmp_path, out_dir, small_lookup, reports):
     day_ms = 86_400_000
     straddling = events((-day_ms, 0.0, 1), (60_999, 0.0, 1), (61_000, 0.0, 1), (None, 0.0, 1))
