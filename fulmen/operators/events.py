@@ -89,6 +89,13 @@ def event_count() -> Column:
     return sum(F.coalesce(F.array_size(offset), F.lit(0)) for _, offset in map(_time_lists, SECTORS))
 
 
+def event_groups() -> Column:
+    """The known group numbers of a chunk's events, each once."""
+    lists = [(sector_list("group_no", sector), sector_list("time_offset", sector)) for sector in SECTORS]
+    per_camera = [f"IF(array_size({groups}) = array_size({offset}), {groups}, array())" for groups, offset in lists]
+    return F.expr(f"array_compact(array_distinct(concat({', '.join(per_camera)})))")
+
+
 def filed_by_span(chunks: DataFrame) -> DataFrame:
     """Chunks with the `SPAN` of their events' times, ready to be written in partitions of `SPAN_DATES`.
 

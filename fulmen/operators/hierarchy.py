@@ -6,12 +6,12 @@ Events outweigh all else, so they are shuffled only twice: to their group, and t
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fulmen.functions.times import utc_date
 from fulmen.operators.correction import RawTimes, correct
-from fulmen.operators.events import PIXEL, assemble_events, event_count
+from fulmen.operators.events import PIXEL, assemble_events, event_count, event_groups
 from fulmen.operators.lookup import ShiftLookup
 from fulmen.operators.ordering import last_per_key, top_per_group
 from fulmen.operators.skew import HotKeys, salted_join
@@ -41,6 +41,7 @@ class Hierarchy:
     flashes: DataFrame
     groups: DataFrame
     chunks: DataFrame
+    groups_of_chunks: DataFrame
     files: DataFrame
     large_flashes: HotKeys
     n_groups: int
@@ -48,15 +49,17 @@ class Hierarchy:
 
     @classmethod
     def of(cls, flashes: DataFrame, groups: DataFrame, chunks: DataFrame, files: DataFrame) -> "Hierarchy":
-        distinct_chunks = chunks.select(*_CHUNK_KEY, event_count().alias("n")).dropDuplicates(_CHUNK_KEY)
+        large_flashes, n_groups = _size_up_groups(groups)
+        groups_of_chunks, n_events = _size_up_chunks(chunks)
         return cls(
             materialize(last_per_key(flashes, ["flash_id"], DELIVERY_ORDER), "current-flashes"),
             last_per_key(groups.select("flash_id", *_GROUP_FIELDS, *DELIVERY_ORDER), ["group_id"], DELIVERY_ORDER),
             chunks,
+            groups_of_chunks,
             files.select("file_id", "landed_at"),
-            HotKeys.of(groups.where(F.isnotnull("flash_id")), ["flash_id"]),
-            groups.select("group_id").distinct().count(),
-            distinct_chunks.agg(F.sum("n")).first()[0] or 0,
+            large_flashes,
+            n_groups,
+            n_events,
         )
 
     def sizes(self) -> tuple[int, int]:
@@ -81,9 +84,8 @@ class Hierarchy:
         tasks = max(math.ceil(sum(self.sizes()) / ROWS_PER_TASK), usual_tasks)
         bounds = RawTimes.of(self.flashes, tasks=tasks).corrected_bounds(lookup)
         dated = self.flashes.withColumn("flash_date", utc_date("time_ns"))
-        flashes = with_range(corrected(dated), "_range", "time_ns", bounds)
-        homes = materialize(flashes.select(_HOME), "flash-homes")
-        groups = self.large_flashes.join(self.groups.where(F.isnotnull("flash_id")), homes, "group_id")
+        flashes = materialize(with_range(corrected(dated), "_range", "time_ns", bounds), "corrected-flashes")
+        groups = self.large_flashes.join(self.groups.where(F.isnotnull("flash_id")), flashes.select(_HOME), "group_id")
         flash = F.struct(*[f"`{name}`" for name in self.flashes.columns])
         levels = [
             flashes.select("_range", "flash_id", flash.alias("flash")),
@@ -101,8 +103,7 @@ class Hierarchy:
             return rows.dropna(subset=_GROUP_KEY).withColumn("_task", task).repartitionById(tasks, "_task")
 
         events = assemble_events(self.chunks)
-        held = events.groupBy(*_CHUNK_KEY, "cycle_id").agg(F.collect_set("group_no").alias("group_no"))
-        landed = salted_join(materialize(held, "groups-of-chunks"), self.files, ["file_id"], "chunk_no", "left")
+        landed = salted_join(self.groups_of_chunks, self.files, ["file_id"], "chunk_no", "left")
         delivered = landed.select("cycle_id", "landed_at", "file_id", F.explode("group_no").alias("group_no"))
         latest = last_per_key(by_group(delivered), key, ["landed_at", "file_id"])
         owners = by_group(groups.select(*_GROUP_KEY, "group_id", *_HOME)).join(latest, key)
@@ -110,6 +111,23 @@ class Hierarchy:
         return once.join(owners, [*key, "file_id"])
 
 
+def _size_up_groups(groups: DataFrame) -> tuple[HotKeys, int]:
+    """The flashes with very many groups, and the number of distinct groups, from one pass."""
+    by_either_id = groups.groupingSets([["flash_id"], ["group_id"]], "flash_id", "group_id")
+    sizes = by_either_id.agg(F.count("*").alias("n"), F.grouping("flash_id").alias("is_group"))
+    total = Observation()
+    of_flashes = sizes.observe(total, F.sum("is_group").alias("n")).where(F.isnotnull("flash_id"))
+    return HotKeys.among(of_flashes, ["flash_id"]), total.get["n"] or 0
+
+
+def _size_up_chunks(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """The groups that each distinct chunk has events of, and the number of those chunks' events, from one pass."""
+    held = chunks.select(*_CHUNK_KEY, "cycle_id", event_groups().alias("group_no"), event_count().alias("n"))
+    total = Observation()
+    once = held.distinct().observe(total, F.sum("n").alias("n")).drop("n")
+    return materialize(once, "groups-of-chunks"), total.get["n"] or 0
+
+
 def _nested(levels: DataFrame) -> DataFrame:
     """Records from rows that each hold a `flash`, a `group` or an `event`. No row leaves the task of its `_range`."""
     flash, group = (F.any_value(name, True).alias(name) for name in ("flash", "group"))

@@ -25,6 +25,8 @@ _EXTREMES = [
         ("east", "max", "longitude"),
     )
 ]
+# Spark reads every field of a list within a list, unless the schema leaves some out. One is enough for counting.
+_COUNTED = "groups array<struct<cycle_id: {cycle_id}, group_no: {group_no}, events: array<struct<sector: string>>>>"
 
 
 @tidied
@@ -38,8 +40,8 @@ def flash_hierarchy(
     lookup = lookup or shift_lookup(spark, data_dir).materialized()
 
     store = DataSetStore(spark, f"{output_folder(spark, out_dir)}/flash_records", "obs_date", keeps_lists=True)
-    saved = store.read_back(store.save(hierarchy.records(lookup), utc_date("time_ns"), is_spread=True))
-    outlines = saved.withColumn("events", F.flatten("groups.events")).selectExpr(
+    saved = store.save(hierarchy.records(lookup), utc_date("time_ns"), is_spread=True)
+    outlines = store.read_back(saved).withColumn("events", F.flatten("groups.events")).selectExpr(
         "flash_id",
         "time_ns",
         "latitude",
@@ -50,7 +52,8 @@ def flash_hierarchy(
     )
 
     # Groups that share a cycle and a number hold the same events, which count once here.
-    held = saved.select(F.inline("groups")).groupBy("cycle_id", "group_no").agg(F.count("*"), F.max(F.size("events")))
+    members = store.read_named(saved.names, _COUNTED.format_map(dict(groups.dtypes))).select(F.inline("groups"))
+    held = members.groupBy("cycle_id", "group_no").agg(F.count("*"), F.max(F.size("events")))
     in_records = held.agg(*[F.sum(F.col(name)) for name in held.columns[2:]]).first()
     left_out = [total - (found or 0) for total, found in zip(hierarchy.sizes(), in_records)]
     log.info("%d groups and %d events are in no record", *left_out)

@@ -66,12 +66,15 @@ class FlashGroupJoin(StreamJob):
         if not days:
             return
         nearby_days = sorted({*before, *after})
-        self._arrivals.insert_missing(batch, days)
         in_reach = F.col("received_us").between(first - MAX_WAIT_US, last + MAX_WAIT_US)
-        waiting = self._arrivals.read(nearby_days).where(in_reach)
+        # The batch is paired before it is stored, so only the rows of earlier batches are read from the table.
+        waiting = self._arrivals.read(nearby_days).unionByName(batch).where(in_reach)
         flashes = waiting.where("is_flash").join(batch.select("flash_id").distinct(), "flash_id", "left_semi")
-        with cached(_pair(waiting.where(~F.col("is_flash")), flashes)) as pairs:
+        # Copies of a flash would multiply its groups. A copy of a group only repeats its pairs, which are stored once.
+        versions = flashes.dropDuplicates(["flash_id", "file_id"])
+        with cached(_pair(waiting.where(~F.col("is_flash")), versions)) as pairs:
             self._pairs.insert_missing(pairs, nearby_days)
+        self._arrivals.insert_missing(batch, days)
 
     def result(self) -> DataFrame:
         return self._pairs.read().drop("received_us", "received_on")

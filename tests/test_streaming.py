@@ -15,7 +15,20 @@ from fulmen.streaming.ingest import ArchiveIngest, NewProducts, stream_archive_i
 from fulmen.streaming.job import StreamJob
 from fulmen.streaming.pairs import FlashGroupJoin
 from fulmen.streaming.windows import GridAccumulation
-from tests.samples import NOON, body_name, files_in, flash, land, ns, product_name, rows_of, table, write_tables, zipped
+from tests.samples import (
+    NOON,
+    body_name,
+    files_in,
+    flash,
+    land,
+    ns,
+    product_name,
+    rows_of,
+    scans_in,
+    table,
+    write_tables,
+    zipped,
+)
 
 MINUTE = timedelta(minutes=1)
 
@@ -120,6 +133,17 @@ def test_flashes_and_groups_find_each_other_in_either_order(spark, tmp_path, out
     assert found == [(10, 1, 1, 1, 30, 4), (10, 1, 2, 1, 30, None), (20, 1, 1, 2, None, None)]
 
 
+def test_a_batch_with_copies_and_nulls_is_paired_without_reading_it_back(spark, tmp_path, out_dir, plans_run):
+    groups = [flash(130, group_id=10, flash_id=1), flash(None, group_id=11, flash_id=1), flash(5, group_id=12)]
+    land(tmp_path, "raw_groups", groups * 3)
+    land(tmp_path, "raw_flashes", [flash(100, flash_id=1, number_of_groups=2), flash(100, flash_id=2)] * 3)
+    job = FlashGroupJoin(spark, out_dir)
+    job.catch_up(str(tmp_path))
+    assert scans_in(plans_run(), "is_flash") == 0
+    assert rows_of(job.result()) == [(10, 1, 1, 1, 30, 2), (11, 1, 1, 1, None, 2)]
+    assert spark.read.parquet(f"{job.folder}/arrivals").count() == 4
+
+
 def test_a_cycle_is_queued_once_under_its_newest_issue(spark, tmp_path, out_dir):
     registry, held = Registry({"l2lfl": "C:1"}, {"l2lfl": "LI-2-LFL-"}), product_name(counter=1)
     files = table(spark, "local_files", [{"file_name": body_name(held)}])

@@ -16,7 +16,7 @@ from fulmen.plans.maps.accumulation import accumulation_map, data_set_maps
 from fulmen.plans.quality.deliveries import raw_flash_validation
 from fulmen.plans.requests.queue import run_request_batch
 from fulmen.plans.store.events import event_period_store, with_event_store
-from fulmen.sources.schemas import TABLES
+from fulmen.sources.schemas import SECTORS, TABLES, sector_list
 from fulmen.sources.store import read_latest
 from tests.samples import (
     NAN,
@@ -185,6 +185,28 @@ def test_events_are_shuffled_twice_on_their_way_into_time_ordered_records(
     assert len(files) > len({file.parent for file in files})
 
 
+def test_groups_and_chunks_with_copies_and_nulls_are_sized_up_in_one_pass(
+    spark, tmp_path, out_dir, small_lookup, reports, plans_run
+):
+    groups = [flash(ns(NOON), group_id=1, flash_id=1), flash(ns(NOON), group_id=2, group_no=2)]
+    first = events((1, 0.0, 1), (2, 0.0, None), file_id=1)
+    # Made up: a later file whose group numbers do not match its events, so it holds no group's events.
+    uneven = events((3, 0.0, 1), file_id=2) | {sector_list("group_no", sector): [1, 1] for sector in SECTORS}
+    data_dir = write_tables(
+        tmp_path,
+        raw_flashes=[flash(ns(NOON), flash_id=1)] * 2,
+        raw_groups=groups * 2,
+        raw_event_chunks=[first, first, uneven, {"file_id": 3}],
+        local_files=[],
+    )
+    found = flash_hierarchy(spark, data_dir, out_dir, small_lookup)
+    plans = plans_run()
+    assert [sum(f"{name}.parquet" in plan for plan in plans) for name in ("raw_groups", "raw_event_chunks")] == [2, 2]
+    assert scans_in(plans, "events:.*radiance") == 0
+    assert rows_of(found, "flash_id", "group_ids", "n_events") == [(1, [1], 1)]
+    assert "1 groups and 2 events are in no record" in reports.text
+
+
 @pytest.mark.parametrize("job", [fetch_and_load, fetch_to_map, event_period_store, flash_hierarchy])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     empty = {name: [] for name in TABLES if name != "product_registry"}
